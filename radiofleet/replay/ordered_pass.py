@@ -1,0 +1,157 @@
+"""Decisions for networks small enough for one task each: one shuffle and one pass over the sorted frames.
+
+Frames stream through in Arrow batches. Only the state of the network being passed is held in memory.
+"""
+
+import heapq
+import math
+from collections import OrderedDict, defaultdict, deque
+from collections.abc import Iterator
+from functools import partial
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from radiofleet.functions.clock import SECOND
+from radiofleet.functions.frames import device_address
+from radiofleet.protocol import ACK, COMMAND, DISCOVER
+
+Session = tuple[int, int, str]
+
+_INPUTS = ("network_id", "kind", "saved_target", "type_code", "target_address", "device_id", "address", "us", "seq")
+_DECISIONS = {
+    "target_device_id": (pa.string(), "string"),
+    "released_seq": (pa.int64(), "long"),
+    "session_us": (pa.int64(), "long"),
+    "session_seq": (pa.int64(), "long"),
+    "session_device_id": (pa.string(), "string"),
+}
+_NO_SESSION = (None, None, None)
+
+
+class _AddressBook:
+    """Who holds each address. A sweep only moves a cut-off; stale entries go when they are next met."""
+
+    def __init__(self) -> None:
+        self.evicted_through = -math.inf
+        self._last_seen: dict[int, OrderedDict[str, int]] = defaultdict(OrderedDict)
+
+    def hear(self, device: str, address: int, us: int) -> None:
+        holders = self._last_seen[address]
+        if holders.get(device, math.inf) <= self.evicted_through:
+            holders.move_to_end(device)
+        holders[device] = us
+
+    def holder(self, address: int | None) -> str | None:
+        holders = self._last_seen.get(address)
+        while holders and next(iter(holders.values())) <= self.evicted_through:
+            holders.popitem(last=False)
+        return next(iter(holders)) if holders else None
+
+
+class _Sessions:
+    """Open sessions by opener. Only an opener's oldest can have a target, so targets are kept by opener."""
+
+    def __init__(self) -> None:
+        self._open: dict[str, deque[Session]] = defaultdict(deque)
+        self._aim: dict[str, tuple[Session, str | None]] = {}
+        self._waiting: dict[str, list[Session]] = defaultdict(list)
+
+    def open(self, session: Session) -> Session:
+        self._open[session[2]].append(session)
+        return session
+
+    def aim(self, device: str, target: str | None) -> Session | None:
+        if not self._open.get(device):
+            return None
+        session = self._open[device][0]
+        self._aim[device] = (session, target)
+        if target is not None:
+            heapq.heappush(self._waiting[target], session)
+        return session
+
+    def close(self, target: str) -> Session | None:
+        waiting = self._waiting.get(target)
+        while waiting:
+            session = heapq.heappop(waiting)
+            if self._aim.get(session[2]) == (session, target):
+                del self._aim[session[2]]
+                return self._open[session[2]].popleft()
+        return None
+
+
+class _Network:
+    """One network's state, fed first with its saved items and then with its frames."""
+
+    def __init__(self, ttl_us: int) -> None:
+        self._ttl_us = ttl_us
+        self._addresses = _AddressBook()
+        self._sessions = _Sessions()
+        self._queues: dict[str, deque[int]] = defaultdict(deque)
+
+    def restore(self, kind: str, target: str | None, device: str, address: int | None, us: int, seq: int) -> None:
+        if kind == "command":
+            self._queues[target].append(seq)
+        elif kind == "session":
+            self._sessions.open((us, seq, device))
+            if target is not None:
+                self._sessions.aim(device, target)
+        elif address is not None:
+            self._addresses.hear(device, address, us)
+
+    def decide(self, code: int, aimed_at: int | None, device: str, address: int | None, us: int, seq: int) -> tuple:
+        if address is not None:
+            self._addresses.hear(device, address, us)
+        queue = self._queues.get(device)
+        released = queue.popleft() if queue else None
+        target = session = None
+        if code == DISCOVER:
+            session = self._sessions.open((us, seq, device))
+            if released is None:
+                self._addresses.evicted_through = us - self._ttl_us
+        elif code == COMMAND:
+            target = self._addresses.holder(aimed_at)
+            session = self._sessions.aim(device, target)
+            if target is not None:
+                self._queues[target].append(seq)
+        elif code == ACK:
+            session = self._sessions.close(device)
+        return (target, released, *(session or _NO_SESSION))
+
+
+def _decide_partition(batches: Iterator[pa.RecordBatch], ttl_us: int) -> Iterator[pa.RecordBatch]:
+    current_id, network = None, None
+    for batch in batches:
+        decisions = []
+        rows = zip(*(batch[name].to_pylist() for name in _INPUTS))
+        for network_id, kind, saved_target, code, aimed_at, *event in rows:
+            if network_id != current_id:
+                current_id, network = network_id, _Network(ttl_us)
+            if kind is None:
+                decisions.append(network.decide(code, aimed_at, *event))
+            else:
+                network.restore(kind, saved_target, *event)
+                decisions.append((None, None, *_NO_SESSION))
+        for (name, (arrow_type, _)), values in zip(_DECISIONS.items(), zip(*decisions)):
+            batch = batch.append_column(name, pa.array(values, arrow_type))
+        yield batch
+
+
+def decide_in_order(uplinks: DataFrame, state: DataFrame, ttl_s: int) -> DataFrame:
+    """Add the decision columns to ``uplinks``, starting each network from its rows in ``state``."""
+    saved = state.where("at IS NOT NULL").select(
+        "network_id", "kind", "device_id", "us", "at", "at.seq", F.col("target_device_id").alias("saved_target")
+    )
+    events = (
+        uplinks.unionByName(saved, allowMissingColumns=True)
+        .repartition("network_id")
+        .sortWithinPartitions("network_id", "at.us", "at.seq")
+        .withColumn("address", device_address(F.col("device_id")))
+    )
+    schema = StructType(list(events.schema.toNullable()))
+    for name, (_, spark_type) in _DECISIONS.items():
+        schema.add(name, spark_type)
+    decided = events.mapInArrow(partial(_decide_partition, ttl_us=ttl_s * SECOND), schema)
+    return decided.where("kind IS NULL").select(*uplinks.columns, *_DECISIONS)
