@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 # Beyond this many degrees of freedom the series in `critical_value` is good to about ten digits.
 _TABULATED_DOF = 200
+# Beyond this many, rounding in the integral outweighs what is left of the difference from a normal.
+_AS_GOOD_AS_NORMAL_DOF = 1e7
 _QUADRATURE_POINTS = 128
 _BISECTIONS = 60
 
@@ -70,7 +72,7 @@ def two_sided_p(t_value: Column, dof: Column) -> Column:
 
     @F.pandas_udf("double")
     def tail_mass(t_values: pd.Series, dofs: pd.Series) -> pd.Series:
-        freedom = dofs.to_numpy(float)
+        freedom = np.minimum(dofs.to_numpy(float), _AS_GOOD_AS_NORMAL_DOF)
         angle = np.arctan(np.abs(t_values.to_numpy(float)) / np.sqrt(freedom))
         rule = np.polynomial.legendre.leggauss(_QUADRATURE_POINTS)
         return pd.Series(np.clip(1 - _central_mass(angle, freedom, rule), 0, 1))

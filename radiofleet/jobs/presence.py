@@ -7,7 +7,7 @@ from radiofleet.protocol import PRESENCE_TTL_S
 from radiofleet.sources import schemas
 from radiofleet.sources.results import SnapshotTable
 from radiofleet.sources.scratch import materialize
-from radiofleet.sources.tables import read_files
+from radiofleet.sources.tables import no_rows, read_files
 
 
 def upsert_presence_registry(
@@ -21,7 +21,7 @@ def upsert_presence_registry(
     stored = SnapshotTable(spark, registry)
     if not stored.batches():
         schema = schemas.PRESENCE_REGISTRY
-        stored.write(read_files(spark, seed, schema) if seed else spark.createDataFrame([], schema))
+        stored.write(read_files(spark, seed, schema) if seed else no_rows(spark, schema))
     saved = stored.read()
     changes = materialize(merge_presence(saved, read_files(spark, archive, schemas.UPLINK_FRAMES), ttl_s))
     stored.write(changes.where("NOT evicted").select(*saved.columns))

@@ -34,7 +34,8 @@ def signal_statistics() -> list[Column]:
 
 def signal_quality(log: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Count, mean, sample standard deviation and range of RSSI and of SNR. The counts can differ."""
-    return log.where(_has_both_readings()).groupBy(*by).agg(*signal_statistics())
+    groups = log.where(_has_both_readings()).groupBy(*by).agg(*signal_statistics(), F.count("*").alias("samples"))
+    return groups.where("samples > 0").drop("samples")
 
 
 def rssi_uncertainty(log: DataFrame, runs: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from radiofleet.protocol import DEVICE
 from radiofleet.scale.running import NETWORK_SLICE_US, running, timeline, total
+from radiofleet.sources.tables import no_rows
 
 STATE_SCHEMA = """
     network_id STRING, kind STRING, device_id STRING, us BIGINT, at STRUCT<us: BIGINT, seq: BIGINT>,
@@ -22,8 +23,7 @@ STATE_SCHEMA = """
 
 def empty_state(spark: SparkSession) -> DataFrame:
     """The state of a server that has heard nothing."""
-    # The limit tells the optimizer that there are no rows, so that it drops the unions with them.
-    return spark.createDataFrame([], STATE_SCHEMA).limit(0)
+    return no_rows(spark, STATE_SCHEMA)
 
 
 def registered_devices(state: DataFrame) -> DataFrame:

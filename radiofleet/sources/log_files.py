@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from radiofleet.operators.messages import blank_like_the_log
-from radiofleet.sources.schemas import CSV_HEADER, CSV_TIME_PATTERN, LOG_FIELDS
+from radiofleet.sources.schemas import CSV_HEADER, CSV_TIME_PATTERN, LOG_FIELDS, LOG_LINE
 
 FORMATS = ("csv", "parquet")
 ROWS_PER_FILE = 1_000_000
@@ -62,8 +62,7 @@ def read_message_log(spark: SparkSession, path: str, file_format: str = "csv") -
     """Read exports back as ``run_id`` and the twelve typed fields. For foreign files see ``captures``."""
     _check(file_format)
     if file_format == "parquet":
-        fields = ", ".join(f"{name} {kind}" for name, kind in LOG_FIELDS.items())
-        rows = spark.read.schema(f"{fields}, run_id BIGINT").parquet(path)
+        rows = spark.read.schema(f"{LOG_LINE}, run_id BIGINT").parquet(path)
     else:
         rows = read_log_text(spark, path).withColumns(
             {

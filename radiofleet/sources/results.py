@@ -14,16 +14,21 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from radiofleet.sources.location import Location
+from radiofleet.sources.tables import no_rows
 
 _PREFIX = "batch="
 
 
 class AppendTable:
-    """A table whose content is all of its batches. ``spark.read.parquet(path)`` reads it too."""
+    """A table whose content is all of its batches. ``spark.read.parquet(path)`` reads it too.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    With a declared ``schema`` it reads as empty before its first batch; without one that is an error.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str | None = None) -> None:
         self.spark = spark
         self.path = path
+        self.schema = schema
 
     def batches(self) -> list[int]:
         """The numbers of the finished batches, ascending."""
@@ -50,24 +55,28 @@ class AppendTable:
 
     def read(self) -> DataFrame:
         """The table's content."""
-        return self._scan(self._required_batches()).drop("batch")
+        return self._read(self.batches())
 
     def read_batch(self, batch: int) -> DataFrame:
         """The rows of one batch."""
         return self.spark.read.parquet(self._folder(batch))
 
     def read_before(self, batch: int) -> DataFrame:
-        """The rows of all earlier batches, which are the same at every attempt to write this one."""
-        return self._scan([number for number in self._required_batches() if number < batch]).drop("batch")
+        """The content before a batch, which is the same at every attempt to write that batch."""
+        return self._read([number for number in self.batches() if number < batch])
 
     def _folder(self, batch: int) -> str:
         return f"{self.path}/{_PREFIX}{batch}"
 
-    def _required_batches(self) -> list[int]:
-        batches = self.batches()
-        if not batches:
+    def _read(self, batches: Sequence[int]) -> DataFrame:
+        if batches:
+            return self._content(batches)
+        if self.schema is None:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
-        return batches
+        return no_rows(self.spark, self.schema)
+
+    def _content(self, batches: Sequence[int]) -> DataFrame:
+        return self._scan(batches).drop("batch")
 
     def _scan(self, batches: Sequence[int]) -> DataFrame:
         return self.spark.read.option("basePath", self.path).parquet(*map(self._folder, batches))
@@ -76,9 +85,8 @@ class AppendTable:
 class SnapshotTable(AppendTable):
     """A table that each batch replaces. Older batches stay readable until their owner expires them."""
 
-    def read(self) -> DataFrame:
-        """The newest batch."""
-        return self.read_batch(self._required_batches()[-1])
+    def _content(self, batches: Sequence[int]) -> DataFrame:
+        return self.read_batch(batches[-1])
 
 
 class UpsertTable(AppendTable):
@@ -87,22 +95,18 @@ class UpsertTable(AppendTable):
     A write costs only its own rows, and the reader merges. ``compact`` spares readers the batches so far.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str]) -> None:
-        super().__init__(spark, path)
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], schema: str | None = None) -> None:
+        super().__init__(spark, path, schema)
         self.key = list(key)
         self._compacted = SnapshotTable(spark, f"{path}/_compacted")
 
-    def read(self) -> DataFrame:
-        """Each key's rows from the newest batch that has it."""
-        return self._merge(self._required_batches())
-
     def compact(self) -> None:
         """Store the merged content. It is safe to run beside the writer, and changes no result."""
-        batches = self._required_batches()
-        self._compacted.write(self._merge(batches), batches[-1])
+        if batches := self.batches():
+            self._compacted.write(self._content(batches), batches[-1])
 
-    def _merge(self, batches: Sequence[int]) -> DataFrame:
-        base = max(self._compacted.batches(), default=None)
+    def _content(self, batches: Sequence[int]) -> DataFrame:
+        base = max((batch for batch in self._compacted.batches() if batch <= batches[-1]), default=None)
         oldest = self.read_batch(batches[0]) if base is None else self._compacted.read_batch(base)
         newer = batches[1:] if base is None else [batch for batch in batches if batch > base]
         if not newer:

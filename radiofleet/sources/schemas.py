@@ -26,14 +26,13 @@ LOG_FIELDS = {
     "payload_size_bytes": "INT",
     "server_timestamp": "DOUBLE",
 }
+LOG_LINE = ", ".join(f"{name} {kind}" for name, kind in LOG_FIELDS.items())
 
 # In CSV the first field is headed "timestamp" and written in this pattern.
 CSV_HEADER = ("timestamp", *list(LOG_FIELDS)[1:])
 CSV_TIME_PATTERN = "yyyy-MM-dd HH:mm:ss.SSS"
 
-MESSAGE_LOG = "log_id BIGINT, run_id BIGINT, network_id STRING, " + ", ".join(
-    f"{name} {kind}" for name, kind in LOG_FIELDS.items()
-)
+MESSAGE_LOG = f"log_id BIGINT, run_id BIGINT, network_id STRING, {LOG_LINE}"
 
 EXPERIMENT_RUNS = "run_id BIGINT, network_id STRING, run_sf STRING, run_interval_s INT, device_count INT"
 

@@ -21,6 +21,11 @@ def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return stream_files(spark, table_path(data_dir, table), TABLES[table])
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table. The limit lets the optimizer see that, and drop unions and joins with it."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def read_files(spark: SparkSession, path: str, schema: str, file_format: str = "parquet") -> DataFrame:
     """Read a file or folder with a declared schema."""
     return spark.read.schema(schema).format(file_format).load(path)

@@ -9,6 +9,9 @@ from radiofleet.operators.exchanges import ACK_TIMEOUT_S, RECEIVER, answer_comma
 from radiofleet.sources.results import AppendTable, UpsertTable
 from radiofleet.streaming.job import StreamJob
 
+_ANSWERS = """
+    log_id BIGINT, run_id BIGINT, target_device_id STRING, ack_log_id BIGINT, ack_after_us BIGINT, timed_out BOOLEAN"""
+
 
 class AckTimeouts(StreamJob):
     """Each sent command with the ACK that answered it, or ``timed_out`` for as long as there is none.
@@ -20,7 +23,7 @@ class AckTimeouts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, timeout_s: int = ACK_TIMEOUT_S) -> None:
         super().__init__(spark, folder)
         self.timeout_s = timeout_s
-        self.table = UpsertTable(spark, f"{folder}/table", ["log_id"])
+        self.table = UpsertTable(spark, f"{folder}/table", ["log_id"], _ANSWERS)
         self._events = AppendTable(spark, f"{folder}/events")
 
     def prepare(self, stream: DataFrame) -> DataFrame:

@@ -17,6 +17,9 @@ from radiofleet.sources.results import AppendTable, UpsertTable
 from radiofleet.streaming.job import StreamJob
 
 _QUEUE_HOUR = [*TARGET, "hour"]
+_BACKLOGS = """
+    network_id STRING, target_device_id STRING, queued BIGINT, delivered BIGINT, pending BIGINT,
+    peak_depth BIGINT, oldest_pending_at TIMESTAMP"""
 
 
 def _summarise_hours(events: DataFrame) -> DataFrame:
@@ -68,7 +71,7 @@ class CommandBacklogs(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.table = UpsertTable(spark, f"{folder}/table", TARGET)
+        self.table = UpsertTable(spark, f"{folder}/table", TARGET, _BACKLOGS)
         self.hours = UpsertTable(spark, f"{folder}/hours", _QUEUE_HOUR)
         self._events = AppendTable(spark, f"{folder}/events")
 

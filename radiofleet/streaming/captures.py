@@ -8,6 +8,10 @@ from radiofleet.sources.results import AppendTable, UpsertTable, write_together
 from radiofleet.sources.scratch import materialize
 from radiofleet.streaming.job import StreamJob
 
+_MANIFEST = """
+    file_path STRING, loaded_rows BIGINT, rejected_rows BIGINT, has_sf_column BOOLEAN,
+    first_logged_at TIMESTAMP_NTZ, last_logged_at TIMESTAMP_NTZ"""
+
 
 class CaptureLoader(StreamJob):
     """Append the lines of new files to ``log`` or ``quarantine``, and keep a ``manifest`` of every file.
@@ -20,7 +24,7 @@ class CaptureLoader(StreamJob):
         self.capture_folder = capture_folder
         self.log = AppendTable(spark, f"{folder}/log")
         self.quarantine = AppendTable(spark, f"{folder}/quarantine")
-        self.manifest = UpsertTable(spark, f"{folder}/manifest", ["file_path"])
+        self.manifest = UpsertTable(spark, f"{folder}/manifest", ["file_path"], _MANIFEST)
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         parsed = materialize(captures.parse_lines(rows))
@@ -38,4 +42,4 @@ class CaptureLoader(StreamJob):
     def _new_empty_files(self, batch: int) -> DataFrame:
         """An empty file starts a micro-batch but adds no line to it, so it has to be looked for."""
         empty = empty_files(self.spark, self.capture_folder)
-        return empty.join(self.manifest.read_before(batch), "file_path", "left_anti") if batch else empty
+        return empty.join(self.manifest.read_before(batch), "file_path", "left_anti")

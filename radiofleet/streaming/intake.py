@@ -10,6 +10,8 @@ from radiofleet.sources.scratch import materialize
 from radiofleet.sources.tables import stream_files
 from radiofleet.streaming.job import StreamJob
 
+_COUNTS = "network_id STRING, day DATE, outcome STRING, records BIGINT"
+
 
 def read_uplink_stream(
     spark: SparkSession, landing: str, file_format: str = "json", files_per_batch: int | None = None
@@ -29,7 +31,7 @@ class UplinkIntake(StreamJob):
         super().__init__(spark, folder)
         self.accepted = AppendTable(spark, f"{folder}/accepted")
         self.rejected = AppendTable(spark, f"{folder}/rejected")
-        self.counts = AppendTable(spark, f"{folder}/counts")
+        self.counts = AppendTable(spark, f"{folder}/counts", _COUNTS)
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         checked = self._first_sightings(materialize(records.check_records(rows)), batch)

@@ -47,10 +47,11 @@ class AggregateJob(StreamJob):
 
     output_mode = "update"
     key: Sequence[str]
+    schema: str
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.table = UpsertTable(spark, f"{folder}/table", self.key)
+        self.table = UpsertTable(spark, f"{folder}/table", self.key, self.schema)
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         if self.table.has(batch):

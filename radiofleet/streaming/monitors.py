@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from radiofleet.functions.clock import SECOND
 from radiofleet.functions.numeric import reading
@@ -32,6 +33,9 @@ class TrafficWindows(FrameMonitor):
     """Frames by type, distinct senders and bytes, per network and five-minute window."""
 
     key = ("network_id", "window_start")
+    schema = """
+        network_id STRING, window_start TIMESTAMP, keepalives BIGINT, discovers BIGINT, commands BIGINT,
+        acks BIGINT, devices BIGINT, payload_bytes BIGINT"""
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         frames = with_frame_fields(self._valid(stream)).withColumn("window", F.window("ts", "5 minutes"))
@@ -56,6 +60,9 @@ class SignalWindows(FrameMonitor):
     """RSSI statistics per network and spreading factor, over an hour that slides by 15 minutes."""
 
     key = ("network_id", "spreading_factor", "window_start")
+    schema = """
+        network_id STRING, spreading_factor STRING, window_start TIMESTAMP, readings BIGINT,
+        rssi_mean DOUBLE, rssi_min DOUBLE, rssi_max DOUBLE"""
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return (
@@ -84,6 +91,9 @@ class PresenceTracker(FrameMonitor):
     """
 
     key = (*DEVICE, "border")
+    schema = """
+        network_id STRING, device_id STRING, border TIMESTAMP, last_seen TIMESTAMP,
+        inactive_at TIMESTAMP, active_at TIMESTAMP"""
 
     def __init__(
         self, spark: SparkSession, folder: str, max_lateness: str | None = None, ttl_s: int = PRESENCE_TTL_S
@@ -125,8 +135,10 @@ class RunReports(AggregateJob):
     """A report of every run that stays current while the message log grows. The state is one row per run."""
 
     key = ("run_id",)
+    schema = """
+        run_id BIGINT, log_rows BIGINT, discovers BIGINT, rosters BIGINT, commands BIGINT, acks BIGINT,
+        roster_rate_pct DOUBLE, delivery_rate_pct DOUBLE, delay_n BIGINT, delay_mean_s DOUBLE,
+        delay_sd_s DOUBLE, rssi_mean DOUBLE"""
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        counts = ["log_rows", "discovers", "rosters", "commands", "acks"]
-        figures = ["roster_rate_pct", "delivery_rate_pct", "delay_n", "delay_mean_s", "delay_sd_s", "rssi_mean"]
-        return log_totals(stream, self.key).select(*self.key, *counts, *figures)
+        return log_totals(stream, self.key).select(*StructType.fromDDL(self.schema).names)

@@ -21,10 +21,12 @@ from radiofleet.operators.messages import with_clocks
 from radiofleet.replay.server import replay
 from radiofleet.replay.state import empty_state
 from radiofleet.sources.results import AppendTable, SnapshotTable, UpsertTable, write_together
+from radiofleet.sources.schemas import LOG_FIELDS, LOG_LINE
 from radiofleet.streaming.intake import UplinkIntake
 from radiofleet.streaming.job import StreamJob
 
 _RESTORE_POINTS = 1000
+_LOG_SCHEMA = f"seq BIGINT, step INT, network_id STRING, ts TIMESTAMP, {LOG_LINE}"
 
 
 class _RestorePoint(NamedTuple):
@@ -53,7 +55,7 @@ class MessageServer(StreamJob):
         self.hold_s = hold_s
         self.zone = zone
         self.intake = UplinkIntake(spark, folder)
-        self.log = UpsertTable(spark, log, ["seq"])
+        self.log = UpsertTable(spark, log, ["seq"], _LOG_SCHEMA)
         self.outbox = AppendTable(spark, outbox)
         self.state = SnapshotTable(spark, f"{folder}/state")
         self._restore_points = SnapshotTable(spark, f"{folder}/restore_points")
@@ -93,7 +95,7 @@ class MessageServer(StreamJob):
         downlinks = with_broker_message(replayed.downlinks())
         if points and points[-1] not in intact:
             downlinks = downlinks.join(self.outbox.read_before(step), "seq", "left_anti")
-        log = with_clocks(replayed.message_log(), self.zone)
+        log = with_clocks(replayed.message_log(), self.zone).select("seq", "step", "network_id", "ts", *LOG_FIELDS)
         write_together({self.log: log, self.outbox: downlinks, self.state: replayed.state()}, step)
         self._finish(step, intact[-_RESTORE_POINTS:])
 

@@ -1,0 +1,17 @@
+"""Every query that SQL can state gives the same rows as its definition does in DuckDB."""
+
+import pytest
+
+from radiofleet.plans.catalog import QUERIES
+from radiofleet.plans.definitions import defined_queries, definition
+from tests.support.compare import assert_same_rows, duckdb_rows
+
+
+@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
+@pytest.mark.parametrize("name", defined_queries())
+def test_query_matches_its_definition(spark, request, name, folder):
+    data_dir = request.getfixturevalue(folder)
+    result, expected = QUERIES[name](spark, data_dir), duckdb_rows(data_dir, definition(name))
+    assert expected.num_rows > 0
+    assert result.columns == expected.column_names
+    assert_same_rows(result, expected)
