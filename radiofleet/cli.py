@@ -13,18 +13,19 @@ from radiofleet.plans.catalog import QUERIES
 from radiofleet.session import build_session
 from radiofleet.sources import log_files, schemas
 from radiofleet.sources.captures import stream_capture_lines
+from radiofleet.sources.landing import FORMATS as LANDING_FORMATS
+from radiofleet.sources.landing import read_uplink_stream
 from radiofleet.sources.tables import read_files, stream_files
 from radiofleet.streaming.ack_timeouts import AckTimeouts
 from radiofleet.streaming.backlogs import CommandBacklogs
 from radiofleet.streaming.captures import CaptureLoader
-from radiofleet.streaming.intake import UplinkIntake, read_uplink_stream
+from radiofleet.streaming.intake import UplinkIntake
 from radiofleet.streaming.job import StreamJob
 from radiofleet.streaming.monitors import PresenceTracker, RunReports, SignalWindows, TrafficWindows
 from radiofleet.streaming.server import MessageServer
 
 _FRAME_MONITORS = {"presence": PresenceTracker, "traffic": TrafficWindows, "signal": SignalWindows}
 _LOG_MONITORS = {"reports": RunReports, "acks": AckTimeouts}
-_LANDING_FORMATS = ("json", "parquet")
 
 
 def _query(spark: SparkSession, name: str, data: str, output: str | None) -> None:
@@ -126,7 +127,7 @@ def build_parser() -> ArgumentParser:
     query.formatter_class = RawDescriptionHelpFormatter
     query.epilog = "\n".join(f"{name:27}{function.__doc__}" for name, function in QUERIES.items())
 
-    add_format(add("ingest", ingest.ingest_uplinks, "landed", "output"), _LANDING_FORMATS)
+    add_format(add("ingest", ingest.ingest_uplinks, "landing", "output"), LANDING_FORMATS)
     add("publish-downlinks", ingest.publish_downlinks, "downlinks", "outbox")
     add("merge-presence", presence.upsert_presence_registry, "archive", "registry").add_argument(
         "--seed", help="the saved registry to start from"
@@ -143,9 +144,9 @@ def build_parser() -> ArgumentParser:
     add_format(add("export-log", _export_log, "log", "output"), log_files.FORMATS)
     add("fit-delay-model", delay_model.fit_delay_model, "log", "runs", "coefficients")
 
-    add_format(add_stream("intake", _intake, "landing", "output"), _LANDING_FORMATS)
+    add_format(add_stream("intake", _intake, "landing", "output"), LANDING_FORMATS)
     answer = add_stream("answer-uplinks", _answer_uplinks, "landing", "log", "outbox", "state")
-    add_format(answer, _LANDING_FORMATS)
+    add_format(answer, LANDING_FORMATS)
     answer.add_argument("--hold-s", type=int, default=0, help="seconds for which frames wait for earlier ones")
     answer.add_argument("--zone", default="UTC", help="the time zone of the log's local clock")
     answer.add_argument("--flush", action="store_true", help="handle the frames still held before stopping")
@@ -153,7 +154,8 @@ def build_parser() -> ArgumentParser:
     frames = add_stream("monitor-frames", _monitor_frames, "frames", "output")
     frames.add_argument("--kind", choices=_FRAME_MONITORS, required=True)
     frames.add_argument("--max-lateness", help='release state and ignore frames older than this, such as "1 day"')
-    add_stream("monitor-log", _monitor_log, "log", "output").add_argument("--kind", choices=_LOG_MONITORS, required=True)
+    log = add_stream("monitor-log", _monitor_log, "log", "output")
+    log.add_argument("--kind", choices=_LOG_MONITORS, required=True)
     add_stream("monitor-queues", _monitor_queues, "commands", "frames", "output")
     return parser
 

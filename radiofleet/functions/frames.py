@@ -56,10 +56,14 @@ def command_frame(body: Column) -> Column:
     return F.concat(_byte(protocol.COMMAND), F.coalesce(nonempty(body), F.lit(protocol.DEFAULT_COMMAND_BODY)))
 
 
-def roster_frame(addresses: Column) -> Column:
-    """The ROSTER frame that lists an array of addresses."""
-    digits = F.transform(addresses, lambda address: F.lpad(F.hex(address), 4, "0"))
-    return F.concat(_byte(protocol.ROSTER), F.unhex(F.array_join(digits, "")))
+def address_digits(address: Column) -> Column:
+    """The four hex digits of an address."""
+    return F.lpad(F.hex(address), 4, "0")
+
+
+def roster_frame(digits: Column) -> Column:
+    """The ROSTER frame that lists an array of ``address_digits``; a null array lists nobody."""
+    return F.concat(_byte(protocol.ROSTER), F.unhex(F.concat_ws("", digits)))
 
 
 def roster_size_bytes(peers: Column) -> Column:

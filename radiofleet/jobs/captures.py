@@ -21,7 +21,8 @@ DETAIL_TABLES = {
     "delay_boxes": distributions.delay_box_stats,
 }
 
-_ZERO_IF_EMPTY = ["log_rows", "roster_rate_pct", "successful_rosters", "delivery_rate_pct", "delay_n", "rssi_n", "snr_n"]
+_COUNTS = ["log_rows", "successful_rosters", "delay_n", "rssi_n", "snr_n"]
+_RATES = ["roster_rate_pct", "delivery_rate_pct"]
 
 
 def load_captures(spark: SparkSession, folder: str, output: str) -> DataFrame:
@@ -41,6 +42,6 @@ def analyze_captures(spark: SparkSession, folder: str, output: str) -> DataFrame
     """
     source = CaptureFolder(spark, folder)
     log = materialize(captures.measured_log(captures.parse_lines(source.lines())))
-    report = source.files().join(run_report(log, ["file_path"]), "file_path", "left").fillna(0, _ZERO_IF_EMPTY)
+    report = source.files().join(run_report(log, ["file_path"]), "file_path", "left").fillna(0, _COUNTS + _RATES)
     tables = {"report": report} | {name: build(log, ["file_path"]) for name, build in DETAIL_TABLES.items()}
     return write_together({SnapshotTable(spark, f"{output}/{name}"): rows for name, rows in tables.items()})[0]

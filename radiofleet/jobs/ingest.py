@@ -4,18 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from radiofleet.operators import commands, records
 from radiofleet.sources import schemas
+from radiofleet.sources.landing import read_landed_records
 from radiofleet.sources.results import AppendTable
 from radiofleet.sources.scratch import materialize
 from radiofleet.sources.tables import read_files
 
 
-def ingest_uplinks(spark: SparkSession, landed: str, output: str, file_format: str = "parquet") -> DataFrame:
+def ingest_uplinks(spark: SparkSession, landing: str, output: str, file_format: str = "json") -> DataFrame:
     """Add each new landed record to ``output/uplinks``, decoded, or to ``output/quarantine`` with a reason.
 
     Returns the uplinks table.
     """
-    checked = materialize(records.check_records(read_files(spark, landed, schemas.UPLINK_RECORDS, file_format)))
-    AppendTable(spark, f"{output}/quarantine").write_new(records.rejected(checked), ["seq"])
+    checked = materialize(records.check_records(read_landed_records(spark, landing, file_format)))
+    AppendTable(spark, f"{output}/quarantine").write_new(records.rejected(checked), ["seq", "envelope"])
     uplinks = AppendTable(spark, f"{output}/uplinks")
     uplinks.write_new(records.accepted(checked), ["seq"])
     return uplinks.read()

@@ -14,6 +14,7 @@ from functools import reduce
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from radiofleet.functions.numeric import band
 from radiofleet.operators.delays import completed_delays, seconds
@@ -77,7 +78,7 @@ def clipped_delay_means(
         raise ValueError("clipping at less than one standard deviation could remove every delay")
     delays = completed_delays(log).groupBy(*by, F.col("delay_ms").alias("value")).count()
     tally = materialize(delays.withColumn("band", band(F.col("value"))))
-    schema = ", ".join([*(f"`{field.name}` {field.dataType.simpleString()}" for field in log.select(*by).schema), _OUTCOME])
+    schema = StructType([*log.select(*by).schema, *StructType.fromDDL(_OUTCOME)])
 
     def clip_group(cells: pa.Table) -> pa.Table:
         outcome = {name: [value] for name, value in _clip(cells, Fraction(sigmas)).items()}

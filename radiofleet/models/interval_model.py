@@ -26,30 +26,31 @@ def _median_gaps(log: DataFrame) -> DataFrame:
 
 
 def _fit_centres(training: DataFrame) -> list[Row]:
-    """The label of each centre with its number of runs. There is at most one per band, so they are few."""
-    sizes = training.groupBy("run_interval_s").agg(F.count("*").alias("runs"))
-    centres = median(training, ["run_interval_s"], "gap_us", "centre_us")
+    """Each centre's ``band``, ``label`` and ``rarity``. A band keeps only its commonest label, so they are few."""
+    sizes = training.groupBy("run_interval_s").agg((-F.log(F.count("*"))).alias("rarity"))
     return (
-        sizes.join(centres, "run_interval_s", "left")
+        sizes.join(median(training, ["run_interval_s"], "gap_us", "centre_us"), "run_interval_s", "left")
         .groupBy(band(F.col("centre_us")).alias("band"))
-        .agg(F.min(F.struct(-F.log("runs"), "run_interval_s")).alias("best"))
-        .select("band", "best.*")
+        .agg(F.min(F.struct("rarity", F.col("run_interval_s").alias("label"))).alias("commonest"))
+        .select("band", "commonest.*")
         .collect()
     )
 
 
-def _nearest_label(centres: list[Row]) -> Column:
-    """The label at the least distance less its log frequency; without a distance, the most frequent."""
+def _predict(centres: list[Row]) -> Column:
+    """The label with the least distance in bands plus rarity. A run without gaps gets the commonest label."""
     if not centres:
         return F.lit(None).cast("int")
-    bands, rarities, labels = (F.lit(list(values)) for values in zip(*centres))
-    candidates = F.arrays_zip(bands.cast("array<long>").alias("band"), rarities.alias("rarity"), labels.alias("label"))
-
-    def cost(centre: Column) -> Column:
-        distance = F.abs(band(F.col("gap_us")) - centre["band"])
-        return F.struct(distance.isNull(), F.coalesce(distance, F.lit(0)) + centre["rarity"], centre["label"].alias("label"))
-
-    return F.array_min(F.transform(candidates, cost))["label"]
+    commonest = min(centres, key=lambda centre: (centre.rarity, centre.label)).label
+    candidates = [
+        F.struct(
+            (F.abs(band(F.col("gap_us")) - centre.band) + centre.rarity).alias("cost"),
+            F.lit(centre.label).alias("label"),
+        )
+        for centre in centres
+    ]
+    comparable = F.filter(F.array(*candidates), lambda candidate: candidate["cost"].isNotNull())
+    return F.coalesce(F.array_min(comparable)["label"], F.lit(commonest))
 
 
 def infer_run_interval(log: DataFrame, runs: DataFrame) -> DataFrame:
@@ -61,4 +62,4 @@ def infer_run_interval(log: DataFrame, runs: DataFrame) -> DataFrame:
         .select("run_id", role.alias("role"), "run_interval_s", "gap_us")
     )
     centres = _fit_centres(examples.where("role = 'train'"))
-    return examples.withColumn("predicted_interval_s", _nearest_label(centres)).drop("gap_us")
+    return examples.withColumn("predicted_interval_s", _predict(centres)).drop("gap_us")

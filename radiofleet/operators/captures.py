@@ -17,9 +17,9 @@ _CONDITION_NAME = r"(?:\A|/)(SF[0-9]{1,9})_([0-9]{1,9})\.csv\z"
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Split each non-blank line into the twelve fields, as text but for ``logged_at``.
+    """Split each line into the twelve fields, as text but for ``logged_at``.
 
-    A line that does not count has a ``reason`` and keeps its text. That includes each file's header.
+    A line that does not count has a ``reason`` and keeps its text. That includes headers and blank lines.
     """
     first_line = F.min_by("line", F.struct("offset", "number"))
     names = F.transform(split_fields(first_line), lambda name: F.trim(name))
@@ -37,12 +37,13 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
     fields = {name: field_at(F.col("fields"), F.col("places")[index]) for index, name in enumerate(LOG_FIELDS)}
     reason = (
-        F.when(F.col("line") == F.col("header"), "header")
+        F.when(F.trim("line") == "", "blank")
+        .when(F.col("line") == F.col("header"), "header")
         .when(F.size("fields") != F.col("width"), "field_count")
         .when(F.col("logged_at").isNull(), "bad_timestamp")
     )
     return (
-        join_groups(lines.where(F.trim("line") != ""), headers, ["file_path"])
+        join_groups(lines, headers, ["file_path"])
         .withColumn("fields", split_fields(F.col("line")))
         .withColumns(fields)
         .withColumn("logged_at", to_value(F.col("logged_at"), LOG_FIELDS["logged_at"]))
@@ -86,25 +87,25 @@ def measured_log(parsed: DataFrame) -> DataFrame:
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
-    """The lines that do not count, apart from each file's first, with their ``reason`` and number of ``copies``."""
+    """The non-blank lines after the first that do not count, with their ``reason`` and number of ``copies``."""
     return (
-        parsed.where("reason IS NOT NULL")
+        parsed.where("reason != 'blank'")
         .groupBy("file_path", "line", "reason")
         .agg((F.count("*") - (F.col("reason") == "header").cast("int")).alias("copies"))
         .where("copies > 0")
     )
 
 
-def manifest(parsed: DataFrame, files: DataFrame) -> DataFrame:
+def manifest(parsed: DataFrame, empty_files: DataFrame) -> DataFrame:
     """What each file held: lines loaded and rejected, whether it had spreading factors, and its time span."""
     reason = F.col("reason")
     loaded_at = F.when(reason.isNull(), F.col("logged_at"))
     return (
-        parsed.unionByName(files, allowMissingColumns=True)
+        parsed.unionByName(empty_files, allowMissingColumns=True)
         .groupBy("file_path")
         .agg(
             F.count(loaded_at).alias("loaded_rows"),
-            (F.count(reason) - F.least(F.count_if(reason == "header"), F.lit(1))).alias("rejected_rows"),
+            (F.count_if(reason != "blank") - F.least(F.count_if(reason == "header"), F.lit(1))).alias("rejected_rows"),
             (F.count_if("has_sf_column") > 0).alias("has_sf_column"),
             F.min(loaded_at).alias("first_logged_at"),
             F.max(loaded_at).alias("last_logged_at"),

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from radiofleet.functions.clock import SECOND, utc_day
 from radiofleet.functions.frames import type_code, type_name
 from radiofleet.functions.numeric import floor_div
+from radiofleet.operators.messages import from_device, log_events
 from radiofleet.operators.uplinks import as_events, valid_frames, valid_uplinks
 from radiofleet.protocol import DEVICE, PRESENCE_TTL_S
 from radiofleet.scale.joins import join_groups
 from radiofleet.scale.running import NETWORK_SLICE_US, as_of, timeline, total
+from radiofleet.sources.scratch import materialize
 
 
 def presence_periods(heard: DataFrame, device: Sequence[str] = DEVICE, ttl_s: int = PRESENCE_TTL_S) -> DataFrame:
@@ -47,8 +49,17 @@ def presence_periods(heard: DataFrame, device: Sequence[str] = DEVICE, ttl_s: in
 
 
 def frame_periods(frames: DataFrame, ttl_s: int = PRESENCE_TTL_S) -> DataFrame:
-    """The periods of archived frames, without their counts. Repeats move no boundary, so none is removed."""
-    return presence_periods(as_events(valid_frames(frames)), ttl_s=ttl_s).drop("frames")
+    """The periods of archived frames, stored, since they are few and every use reads them more than once.
+
+    They come without their counts. Repeats move no boundary, so no shuffle is spent on removing them.
+    """
+    return materialize(presence_periods(as_events(valid_frames(frames)), ttl_s=ttl_s).drop("frames"))
+
+
+def log_periods(log: DataFrame, ttl_s: int = PRESENCE_TTL_S) -> DataFrame:
+    """The periods of each ``run_id`` and ``device_id`` in a message log, stored likewise."""
+    heard = log_events(log.where(from_device())).withColumnRenamed("source_device_id", "device_id")
+    return materialize(presence_periods(heard, ["run_id", "device_id"], ttl_s))
 
 
 def count_active(

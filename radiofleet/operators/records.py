@@ -50,7 +50,8 @@ def check_records(records: DataFrame) -> DataFrame:
     Only rejected records keep their envelope.
     """
     reason = (
-        F.when(~F.col("well_formed"), "bad_json")
+        F.when(F.col("seq").isNull() | F.col("network_id").isNull() | F.col("ts").isNull(), "bad_record")
+        .when(~F.col("well_formed"), "bad_json")
         .when(F.col("device_id").isNull(), "no_device")
         .when(nonempty(F.col("frm_payload")).isNull(), "no_payload")
         .when(F.col("payload").isNull(), "bad_base64")

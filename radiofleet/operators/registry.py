@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from radiofleet.functions.clock import SECOND
 from radiofleet.functions.frames import device_address
 from radiofleet.functions.numeric import floor_div
-from radiofleet.operators.messages import from_device, from_server, log_events
-from radiofleet.operators.presence import frame_periods, presence_periods
+from radiofleet.operators.messages import from_server, log_events
+from radiofleet.operators.presence import frame_periods, log_periods
 from radiofleet.operators.uplinks import as_events, valid_frames, valid_uplinks
 from radiofleet.protocol import COMMAND, DEVICE, DISCOVER, PRESENCE_TTL_S
 from radiofleet.scale.running import NETWORK_SLICE_US, as_of, lowest, timeline
@@ -48,11 +48,8 @@ def periods_swept_by_every_discover(frames: DataFrame, ttl_s: int = PRESENCE_TTL
 
 def registry_spells(log: DataFrame, ttl_s: int = PRESENCE_TTL_S) -> DataFrame:
     """Each stay of a device in a run's registry: the rows that registered and evicted it, and its uplinks."""
-    events = log_events(log)
-    heard = events.where(from_device()).withColumnRenamed("source_device_id", "device_id")
-    periods = presence_periods(heard, ["run_id", "device_id"], ttl_s)
     return (
-        registered_periods(periods, events.where(from_server("ROSTER")), "run_id")
+        registered_periods(log_periods(log, ttl_s), log_events(log.where(from_server("ROSTER"))), "run_id")
         .groupBy(F.col("registered.seq").alias("registered_log_id"), "run_id", "device_id")
         .agg(F.max("evicted.seq").alias("evicted_log_id"), F.sum("frames").alias("uplinks"))
     )
@@ -95,6 +92,7 @@ def address_collisions(frames: DataFrame, ttl_s: int = PRESENCE_TTL_S) -> DataFr
     )
     shared = (
         device_addresses(frames)
+        .where("address IS NOT NULL")
         .groupBy(*ADDRESS)
         .agg(F.sort_array(F.collect_list("device_id")).alias("device_ids"))
         .where(F.size("device_ids") > 1)

@@ -1,53 +1,64 @@
 """Rosters: who is on them, how they are encoded, and how well the sent ones match who was there."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from radiofleet.functions.clock import SECOND
-from radiofleet.functions.frames import device_address, has_type, roster_addresses, roster_frame, roster_length
+from radiofleet.functions.frames import (
+    address_digits,
+    device_address,
+    has_type,
+    roster_addresses,
+    roster_frame,
+    roster_length,
+)
 from radiofleet.functions.numeric import floor_div
-from radiofleet.operators.messages import from_device, log_events
-from radiofleet.operators.presence import count_active, frame_periods, presence_periods
+from radiofleet.operators.presence import count_active, frame_periods, log_periods
 from radiofleet.operators.registry import periods_swept_by_every_discover
 from radiofleet.operators.uplinks import valid_uplinks
 from radiofleet.protocol import DEVICE, DISCOVER, PRESENCE_TTL_S, ROSTER, ROSTER_CAPACITY
 from radiofleet.scale.joins import join_groups
 
+_BUCKET = ["network_id", "bucket"]
 _BUCKET_US = PRESENCE_TTL_S * SECOND
 _REQUEST_NAMES = {"seq": "request_seq", "device_id": "requester_id"}
 
 
-def _active_at(requests: DataFrame, periods: DataFrame) -> DataFrame:
-    """Pair each sweeping request with the devices it leaves registered, its own sender included.
+def _bucketed(requests: DataFrame, periods: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The requests with their time bucket, and the periods as candidate peers in each bucket they reach.
 
-    The join is on time buckets, so a request meets only periods that are close to it, and the work
-    stays proportional to the size of the rosters.
+    Joined on the bucket, a request meets only periods close to it, so the work follows the rosters' size.
     """
     buckets = F.sequence(floor_div(F.col("first_us"), _BUCKET_US), floor_div(F.col("until_us") - 1, _BUCKET_US))
-    peers = periods.select(
-        "network_id",
-        F.col("device_id").alias("peer_device_id"),
-        device_address(F.col("device_id")).alias("address"),
-        "registered",
-        "first_us",
-        "until_us",
-        F.explode(buckets).alias("bucket"),
-    )
-    bucketed = requests.withColumn("bucket", floor_div(F.col("us"), _BUCKET_US))
-    return join_groups(bucketed, peers, ["network_id", "bucket"]).where(
-        "registered <= at AND first_us <= us AND us < until_us"
-    )
+    address = device_address(F.col("device_id")).alias("address")
+    peer = F.struct("registered", "device_id", address, "first_us", "until_us")
+    candidates = periods.select("network_id", peer.alias("peer"), F.explode(buckets).alias("bucket"))
+    return requests.withColumn("bucket", floor_div(F.col("us"), _BUCKET_US)), candidates
+
+
+def _is_member(peer: Column) -> Column:
+    """Whether a sweeping request leaves a candidate registered, and is not its own."""
+    us = F.col("us")
+    active = (peer["first_us"] <= us) & (us < peer["until_us"]) & (peer["registered"] <= F.col("at"))
+    return active & (peer["device_id"] != F.col("device_id"))
 
 
 def roster_frames(requests: DataFrame, periods: DataFrame) -> DataFrame:
-    """Add to each request its roster as ``payload``, given the ``registered_periods`` of its network."""
-    listed = (F.col("peer_device_id") != F.col("device_id")) & F.col("address").isNotNull()
-    peers = F.sort_array(F.collect_list(F.when(listed, F.struct("registered", "address"))))
-    return (
-        _active_at(requests, periods)
-        .groupBy("seq", *DEVICE, "ts")
-        .agg(roster_frame(peers["address"]).alias("payload"))
+    """Each sweeping request with its roster as ``payload``, given the network's ``registered_periods``.
+
+    A bucket's candidates are sorted and encoded once, into a list about as long as the frames made from
+    it, and each request filters that list.
+    """
+    requests, candidates = _bucketed(requests, periods)
+    encoded = F.col("peer").withField("digits", address_digits(F.col("peer.address")))
+    lists = (
+        candidates.where("peer.address IS NOT NULL")
+        .join(requests, _BUCKET, "left_semi")
+        .groupBy(*_BUCKET)
+        .agg(F.sort_array(F.collect_list(encoded)).alias("candidates"))
     )
+    payload = roster_frame(F.filter("candidates", _is_member)["digits"])
+    return join_groups(requests, lists, _BUCKET, "left").select("seq", *DEVICE, "ts", payload.alias("payload"))
 
 
 def roster_counts(requests: DataFrame, periods: DataFrame) -> DataFrame:
@@ -62,13 +73,19 @@ def roster_counts(requests: DataFrame, periods: DataFrame) -> DataFrame:
 
 def roster_members(frames: DataFrame, ttl_s: int = PRESENCE_TTL_S) -> DataFrame:
     """For every DISCOVER, the other active devices, numbered from 0 in order of registration."""
-    requests = valid_uplinks(frames, type_code=DISCOVER)
-    position = F.row_number().over(Window.partitionBy("seq").orderBy("registered")) - 1
-    return (
-        _active_at(requests, periods_swept_by_every_discover(frames, ttl_s))
-        .where("peer_device_id != device_id")
-        .select("seq", position.alias("position"), *DEVICE, "peer_device_id", "address")
-        .withColumnsRenamed(_REQUEST_NAMES)
+    requests, candidates = _bucketed(
+        valid_uplinks(frames, type_code=DISCOVER), periods_swept_by_every_discover(frames, ttl_s)
+    )
+    # With the bucket in its key, the window reuses the join's partitioning and the members are not shuffled.
+    position = F.row_number().over(Window.partitionBy(*_BUCKET, "seq").orderBy("peer.registered")) - 1
+    members = requests.join(candidates, _BUCKET).where(_is_member(F.col("peer")))
+    return members.select(
+        F.col("seq").alias("request_seq"),
+        position.alias("position"),
+        "network_id",
+        F.col("device_id").alias("requester_id"),
+        F.col("peer.device_id").alias("peer_device_id"),
+        "peer.address",
     )
 
 
@@ -134,10 +151,7 @@ def roster_missed_peers(downlinks: DataFrame, log: DataFrame, ttl_s: int = PRESE
     address_tally = F.coalesce(own_address.cast("string"), no_address)
     device_tally = F.concat(F.lit("device "), "device_id")
 
-    heard = log_events(log).where(from_device()).withColumnRenamed("source_device_id", "device_id")
-    periods = presence_periods(heard, ["run_id", "device_id"], ttl_s).withColumn(
-        "tally", F.explode(F.array(everyone, address_tally, device_tally))
-    )
+    periods = log_periods(log, ttl_s).withColumn("tally", F.explode(F.array(everyone, address_tally, device_tally)))
     addresses = F.array_distinct(roster_addresses(F.col("payload"))).cast("array<string>")
     lookups = _sent_rosters(downlinks, "run_id", "device_id", "ts").select(
         "downlink_id",

@@ -24,7 +24,7 @@ def validate_uplinks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_uplinks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of decoded, valid uplinks that loading the landed records gives, with frames in hex."""
-    loaded = ingest.ingest_uplinks(spark, table_path(data_dir, "uplink_records"), scratch_folder(spark))
+    loaded = ingest.ingest_uplinks(spark, table_path(data_dir, "uplink_records"), scratch_folder(spark), "parquet")
     return loaded.withColumn("payload", F.hex("payload")).withColumnRenamed("payload", "payload_hex")
 
 

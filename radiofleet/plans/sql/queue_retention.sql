@@ -1,6 +1,7 @@
 -- A command leaves with the first release after it, or one release after the command before it.
 WITH events AS (
-    SELECT *, count(*) FILTER (from_device) OVER queue AS place, count(*) FILTER (NOT from_device) OVER queue AS releases
+    SELECT *, count(*) FILTER (from_device) OVER queue AS place,
+           count(*) FILTER (NOT from_device) OVER queue AS releases
     FROM log_rows
     WHERE message_type = 'COMMAND' AND target_device_id IS NOT NULL AND (success OR NOT from_device)
     WINDOW queue AS (PARTITION BY run_id, target_device_id ORDER BY server_timestamp, log_id)

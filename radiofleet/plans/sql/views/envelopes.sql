@@ -2,7 +2,8 @@
 -- DuckDB would also accept NaN, Infinity and trailing commas, so those are looked for outside the strings.
 WITH opened AS (
     SELECT *, CASE WHEN json_valid(envelope) AND regexp_matches(envelope, '^\s*\{')
-                    AND NOT regexp_matches(regexp_replace(envelope, '"([^"\\]|\\.)*"', '0', 'g'), '(?i)nan|inf|,\s*[]}]')
+                    AND NOT regexp_matches(regexp_replace(envelope, '"([^"\\]|\\.)*"', '0', 'g'),
+                                           '(?i)nan|inf|,\s*[]}]')
                    THEN envelope END AS doc
     FROM (SELECT DISTINCT * FROM uplink_records)
 ), parts AS (

@@ -2,206 +2,56 @@
 
 Every decision depends only on earlier ones. So whatever the first guess, each iteration corrects at
 least the earliest wrong decision, and the only set of decisions that reproduces itself is the true one.
-An iteration corrects all independent errors at once, and few are needed in practice. All steps are cut
-by device or address and by time, so no network, device or address passes through a single task.
+All steps are cut by device or address and by time, so no network, device or address goes through one task.
+
+An iteration corrects all independent errors at once, and in ordinary traffic each leaves about a tenth
+as many. The exception is a handful of devices that compete for the same ACKs without pause. Such a
+history is one long chain, which no iteration shortens, and it is handed to the ordered pass after all.
 """
 
-import heapq
-from collections.abc import Callable, Iterator
-from itertools import groupby, islice
-from operator import itemgetter
+import logging
+from collections.abc import Iterator
+from itertools import islice
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from radiofleet.functions.clock import END_OF_TIME
-from radiofleet.functions.numeric import floor_div
-from radiofleet.operators.commands import TARGET, find_targets
-from radiofleet.operators.presence import presence_periods
-from radiofleet.operators.registry import registered_periods
-from radiofleet.protocol import ACK, COMMAND, DEVICE, DISCOVER
-from radiofleet.replay.state import queued_commands, registered_devices, unclosed_sessions
-from radiofleet.scale.queues import ARRIVAL, CHANCE, queue_states, serve_in_order
-from radiofleet.scale.running import as_of, lowest, running, timeline, total
+from radiofleet.protocol import KEEPALIVE
+from radiofleet.replay.ordered_pass import decide_in_order
+from radiofleet.replay.routing import FRAME, Iteration, iterate_routing
+from radiofleet.replay.sessions import iterate_sessions
 from radiofleet.sources.scratch import materialize
 
-_FRAME = ["network_id", "seq"]
-_ROWS_PER_BATCH = 10_000
-
-
-def _settle(guess: DataFrame, improve: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Apply ``improve``, which keeps the number of rows, until it returns the rows it was given."""
-    while True:
-        improved = materialize(improve(guess))
-        if improved.exceptAll(guess).isEmpty():
-            return improved
-        guess = improved
-
-
-def _of_type(uplinks: DataFrame, code: int, *columns: str) -> DataFrame:
-    return uplinks.where(F.col("type_code") == code).select(*DEVICE, "seq", "us", "at", *columns)
-
-
-def _route(uplinks: DataFrame, state: DataFrame, ttl_s: int) -> tuple[DataFrame, DataFrame]:
-    """Every command with its ``target_device_id``, and every releasing frame with its ``released_seq``."""
-    heard = uplinks.select(*DEVICE, "us", "at")
-    periods = materialize(presence_periods(heard.unionByName(registered_devices(state)), ttl_s=ttl_s))
-    commands, discovers = _of_type(uplinks, COMMAND, "target_address"), _of_type(uplinks, DISCOVER)
-    chances = heard.withColumnRenamed("device_id", "target_device_id")
-
-    def resolve(sweeps: DataFrame) -> DataFrame:
-        return find_targets(commands, registered_periods(periods, sweeps)).drop("target_address")
-
-    def release(targeted: DataFrame) -> DataFrame:
-        queued = targeted.unionByName(queued_commands(state), allowMissingColumns=True)
-        arrivals = queued.select(*chances.columns).where("target_device_id IS NOT NULL")
-        return (
-            serve_in_order(arrivals, chances, timeline(TARGET, ["at", "change"]))
-            .where("served_at IS NOT NULL")
-            .select("network_id", "served_at.seq", F.col("at.seq").alias("released_seq"))
-        )
+MAX_ITERATIONS = 40
 
-    # First guess that every DISCOVER sweeps; then leave out those found to have released a command.
-    targeted = _settle(
-        materialize(resolve(discovers)),
-        lambda guess: resolve(discovers.join(materialize(release(guess)), _FRAME, "left_anti")),
-    )
-    return targeted, release(targeted)
-
-
-def _numbered(events: DataFrame, keys: tuple[str, ...], name: str) -> DataFrame:
-    return materialize(running(events, timeline(keys), {name: total(F.lit(1))}))
-
-
-def _claims(commands: DataFrame, acks: DataFrame) -> DataFrame:
-    """Add the numbers of the first and last ACK of its target that could close a command's session.
-
-    A command claims one of the ACKs between itself and its sender's next command, which re-aims the session.
-    """
-    acks_so_far = {"acks": total(F.lit(1))}
-    next_command = {"next": lowest(F.col("at")).before()}
-    bounded = materialize(running(commands, timeline(DEVICE).backwards(), next_command))
-    ends = bounded.select(*TARGET, "seq", F.explode(F.array("at", "next")).alias("at")).withColumn(
-        "us", F.coalesce("at.us", F.lit(END_OF_TIME))
-    )
-    reach = (
-        as_of(ends.where("target_device_id IS NOT NULL"), acks, timeline(TARGET), acks_so_far)
-        .fillna(0, ["acks"])
-        .groupBy(*_FRAME)
-        .agg((F.min("acks") + 1).alias("first_ack"), F.max("acks").alias("last_ack"))
-        .where("first_ack <= last_ack")
-    )
-    return commands.join(reach, _FRAME, "left")
+_log = logging.getLogger(__name__)
 
 
-def _award_block(claims: list[tuple]) -> Iterator[tuple[int, int]]:
-    """Give each ACK in turn to the oldest session that claims it. Claims come sorted by their first ACK."""
-    waiting, position, ack = [], 0, 0
-    while waiting or position < len(claims):
-        if not waiting:
-            ack = claims[position][0]
-        while position < len(claims) and claims[position][0] <= ack:
-            heapq.heappush(waiting, claims[position][1:])
-            position += 1
-        *_, last_ack, seq = heapq.heappop(waiting)
-        if last_ack >= ack:
-            yield seq, ack
-            ack += 1
+def _settle(iterations: Iterator[Iteration], limit: int) -> tuple[DataFrame, DataFrame]:
+    """The decisions of the last iteration, and the networks in which it still changed any."""
+    for decisions, changes in islice(iterations, limit):
+        unsettled = materialize(changes.select("network_id").distinct())
+        if unsettled.isEmpty():
+            break
+    return decisions, unsettled
 
 
-def _award_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-    awards = (
-        (block[0], *award)
-        for block, claims in groupby(rows, itemgetter(0, 1, 2))
-        for award in _award_block([claim[3:] for claim in claims])
+def decide_by_fixed_point(
+    uplinks: DataFrame, state: DataFrame, ttl_s: int, block_rows: int, max_iterations: int
+) -> DataFrame:
+    """``Replay.decided`` for valid frames with their repeats, each network starting from its ``state``."""
+    uplinks, state = materialize(uplinks.distinct()), materialize(state)
+    events = uplinks.withColumn("at", F.struct("us", "seq"))
+    routes, unrouted = _settle(iterate_routing(events, state, ttl_s), max_iterations)
+    routed = materialize(
+        events.join(routes, FRAME, "left").where((F.col("type_code") != KEEPALIVE) | F.col("released_seq").isNotNull())
     )
-    while chunk := list(islice(awards, _ROWS_PER_BATCH)):
-        yield pa.record_batch(list(map(list, zip(*chunk))), names=["network_id", "seq", "ack_number"])
+    sessions, unmatched = _settle(iterate_sessions(routed, state, block_rows), max_iterations)
+    decided = routed.join(sessions, FRAME, "left").drop("at")
 
-
-def _award(claims: DataFrame, block_rows: int) -> DataFrame:
-    """The ``ack_number`` that each winning claim gets, given the sessions that the claims stand for.
-
-    A target's ACKs are dealt out in blocks. A claim competes in each block up to the one in which it
-    won last time, and keeps its earliest win. A claim without a session comes last: it can take only an
-    ACK that nobody wants, which marks it as one that would win if it had a session.
-    """
-    block = F.col("block")
-    furthest = F.coalesce("ack_number", "last_ack")
-    blocks = F.sequence(floor_div(F.col("first_ack"), block_rows), floor_div(furthest, block_rows))
-    return (
-        claims.where("first_ack IS NOT NULL")
-        .withColumn("block", F.explode(blocks))
-        .select(
-            *TARGET,
-            block,
-            F.greatest("first_ack", block * block_rows).alias("first_ack"),
-            F.coalesce("session_us", F.lit(END_OF_TIME)).alias("session_us"),
-            F.coalesce("session_seq", "seq").alias("session_seq"),
-            F.least("last_ack", (block + 1) * block_rows - 1).alias("last_ack"),
-            "seq",
-        )
-        .repartition(*TARGET, block)
-        .sortWithinPartitions(*TARGET, block, "first_ack")
-        .mapInArrow(_award_partition, "network_id STRING, seq BIGINT, ack_number BIGINT")
-        .groupBy(*_FRAME)
-        .agg(F.min("ack_number").alias("ack_number"))
-    )
-
-
-def _bind(claims: DataFrame, openings: DataFrame) -> DataFrame:
-    """Give each claim its sender's oldest open session, given which claims win an ACK and so close theirs."""
-    wins = F.when(F.col("ack_number").isNotNull(), CHANCE).otherwise(0)
-    unbound = claims.drop("session_us", "session_seq")
-    events = unbound.withColumn("change", wins).unionByName(
-        openings.select(*DEVICE, "us", "at", F.lit(ARRIVAL).alias("change")), allowMissingColumns=True
-    )
-    was_open = F.col("depth") + F.col("served").cast("int")
-    oldest = F.when(was_open > 0, F.col("arrived") - was_open + 1)
-    sessions = openings.select(
-        *DEVICE, "session_number", F.col("us").alias("session_us"), F.col("seq").alias("session_seq")
-    )
-    return (
-        queue_states(events, timeline(DEVICE, ["at", "seq"]))
-        .where(F.col("change") != ARRIVAL)
-        .withColumn("session_number", oldest)
-        .join(sessions, [*DEVICE, "session_number"], "left")
-        .select(*claims.columns)
-    )
-
-
-def _link_sessions(uplinks: DataFrame, targeted: DataFrame, state: DataFrame, block_rows: int) -> DataFrame:
-    """Every frame that opens, aims or closes a session, with that session."""
-    # A saved session stands for both its DISCOVER and the command that last aimed it.
-    saved = unclosed_sessions(state).withColumn("seq", F.col("at.seq"))
-    discovers = _of_type(uplinks, DISCOVER)
-    openings = _numbered(discovers.unionByName(saved.drop("target_device_id")), DEVICE, "session_number")
-    acks = _numbered(_of_type(uplinks, ACK).withColumnRenamed("device_id", "target_device_id"), TARGET, "ack_number")
-    claims = _claims(targeted.unionByName(saved.where("target_device_id IS NOT NULL")), acks)
-
-    def improve(guess: DataFrame) -> DataFrame:
-        bound = materialize(_bind(guess, openings))
-        return bound.drop("ack_number").join(_award(bound, block_rows), _FRAME, "left").select(*guess.columns)
-
-    # First guess that every claim wins the first ACK within its reach.
-    unknown = F.lit(None).cast("long")
-    guess = claims.withColumns({"ack_number": F.col("first_ack"), "session_us": unknown, "session_seq": unknown})
-    bound = _settle(materialize(guess), improve).where("session_seq IS NOT NULL")
-
-    link = [*_FRAME, "session_us", "session_seq", F.col("device_id").alias("session_device_id")]
-    opened = discovers.withColumns({"session_us": F.col("us"), "session_seq": F.col("seq")})
-    closed = bound.drop("seq").join(acks.select(*TARGET, "ack_number", "seq"), [*TARGET, "ack_number"])
-    return opened.select(*link).union(bound.select(*link)).union(closed.select(*link))
-
-
-def decide_by_fixed_point(uplinks: DataFrame, state: DataFrame, ttl_s: int, block_rows: int) -> DataFrame:
-    """Add the decision columns to ``uplinks``, starting each network from its rows in ``state``."""
-    uplinks, state = materialize(uplinks), materialize(state)
-    targeted, releases = _route(uplinks, state, ttl_s)
-    return (
-        uplinks.join(targeted.select(*_FRAME, "target_device_id"), _FRAME, "left")
-        .join(releases, _FRAME, "left")
-        .join(_link_sessions(uplinks, targeted, state, block_rows), _FRAME, "left")
-    )
+    unsettled = unrouted.union(unmatched)
+    if unsettled.isEmpty():
+        return decided
+    _log.warning("some networks did not settle in %d iterations and are replayed in one task each", max_iterations)
+    remainder = (rows.join(unsettled, "network_id", "left_semi") for rows in (uplinks, state))
+    return decided.join(unsettled, "network_id", "left_anti").unionByName(decide_in_order(*remainder, ttl_s))

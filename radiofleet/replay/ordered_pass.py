@@ -12,22 +12,26 @@ from functools import partial
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from radiofleet.functions.clock import SECOND
 from radiofleet.functions.frames import device_address
-from radiofleet.protocol import ACK, COMMAND, DISCOVER
+from radiofleet.protocol import ACK, COMMAND, DEVICE, DISCOVER
 
+# A session is known by the time, landing number and sender of its DISCOVER, so that older ones sort first.
 Session = tuple[int, int, str]
 
-_INPUTS = ("network_id", "kind", "saved_target", "type_code", "target_address", "device_id", "address", "us", "seq")
-_DECISIONS = {
-    "target_device_id": (pa.string(), "string"),
-    "released_seq": (pa.int64(), "long"),
-    "session_us": (pa.int64(), "long"),
-    "session_seq": (pa.int64(), "long"),
-    "session_device_id": (pa.string(), "string"),
-}
+_INPUTS = ("network_id", "saved", "type_code", "target_address", "device_id", "address", "us", "seq")
+_DECISIONS = pa.schema(
+    {
+        "target_device_id": pa.string(),
+        "released_seq": pa.int64(),
+        "session_us": pa.int64(),
+        "session_seq": pa.int64(),
+        "session_device_id": pa.string(),
+    }
+)
 _NO_SESSION = (None, None, None)
 
 
@@ -87,21 +91,28 @@ class _Network:
 
     def __init__(self, ttl_us: int) -> None:
         self._ttl_us = ttl_us
+        self._last_seq: int | None = None
         self._addresses = _AddressBook()
         self._sessions = _Sessions()
         self._queues: dict[str, deque[int]] = defaultdict(deque)
 
-    def restore(self, kind: str, target: str | None, device: str, address: int | None, us: int, seq: int) -> None:
-        if kind == "command":
-            self._queues[target].append(seq)
-        elif kind == "session":
+    def restore(self, saved: dict, device: str | None, address: int | None, us: int, seq: int) -> None:
+        if saved["kind"] == "command":
+            self._queues[saved["target_device_id"]].append(seq)
+        elif saved["kind"] == "session":
             self._sessions.open((us, seq, device))
-            if target is not None:
-                self._sessions.aim(device, target)
+            if saved["target_device_id"] is not None:
+                self._sessions.aim(device, saved["target_device_id"])
         elif address is not None:
-            self._addresses.hear(device, address, us)
+            self._addresses.hear(device, address, saved["us"])
 
-    def decide(self, code: int, aimed_at: int | None, device: str, address: int | None, us: int, seq: int) -> tuple:
+    def decide(
+        self, code: int, aimed_at: int | None, device: str, address: int | None, us: int, seq: int
+    ) -> tuple | None:
+        """The frame's decisions; None for a repeat or for a KEEPALIVE that releases nothing."""
+        if seq == self._last_seq:
+            return None
+        self._last_seq = seq
         if address is not None:
             self._addresses.hear(device, address, us)
         queue = self._queues.get(device)
@@ -118,40 +129,41 @@ class _Network:
                 self._queues[target].append(seq)
         elif code == ACK:
             session = self._sessions.close(device)
+        elif released is None:
+            return None
         return (target, released, *(session or _NO_SESSION))
 
 
 def _decide_partition(batches: Iterator[pa.RecordBatch], ttl_us: int) -> Iterator[pa.RecordBatch]:
     current_id, network = None, None
     for batch in batches:
-        decisions = []
-        rows = zip(*(batch[name].to_pylist() for name in _INPUTS))
-        for network_id, kind, saved_target, code, aimed_at, *event in rows:
+        decided = {}
+        # By way of pandas the conversion is several times faster, and equal ids share one string.
+        rows = zip(*(batch[name].to_pandas(integer_object_nulls=True).tolist() for name in _INPUTS))
+        for index, (network_id, saved, code, aimed_at, device, address, us, seq) in enumerate(rows):
             if network_id != current_id:
                 current_id, network = network_id, _Network(ttl_us)
-            if kind is None:
-                decisions.append(network.decide(code, aimed_at, *event))
-            else:
-                network.restore(kind, saved_target, *event)
-                decisions.append((None, None, *_NO_SESSION))
-        for (name, (arrow_type, _)), values in zip(_DECISIONS.items(), zip(*decisions)):
-            batch = batch.append_column(name, pa.array(values, arrow_type))
-        yield batch
+            if saved:
+                network.restore(saved, device, address, us, seq)
+            elif decisions := network.decide(code, aimed_at, device, address, us, seq):
+                decided[index] = decisions
+        if decided:
+            kept = batch.drop_columns(["saved", "address"]).take(list(decided))
+            for field, values in zip(_DECISIONS, zip(*decided.values())):
+                kept = kept.append_column(field, pa.array(values, field.type))
+            yield kept
 
 
 def decide_in_order(uplinks: DataFrame, state: DataFrame, ttl_s: int) -> DataFrame:
-    """Add the decision columns to ``uplinks``, starting each network from its rows in ``state``."""
+    """``Replay.decided`` for valid frames with their repeats, each network starting from its ``state``."""
     saved = state.where("at IS NOT NULL").select(
-        "network_id", "kind", "device_id", "us", "at", "at.seq", F.col("target_device_id").alias("saved_target")
+        *DEVICE, "at.us", "at.seq", F.struct("kind", "us", "target_device_id").alias("saved")
     )
-    events = (
+    schema = StructType([*uplinks.schema.toNullable(), *from_arrow_schema(_DECISIONS)])
+    return (
         uplinks.unionByName(saved, allowMissingColumns=True)
-        .repartition("network_id")
-        .sortWithinPartitions("network_id", "at.us", "at.seq")
         .withColumn("address", device_address(F.col("device_id")))
+        .repartition("network_id")
+        .sortWithinPartitions("network_id", "us", "seq")
+        .mapInArrow(partial(_decide_partition, ttl_us=ttl_s * SECOND), schema)
     )
-    schema = StructType(list(events.schema.toNullable()))
-    for name, (_, spark_type) in _DECISIONS.items():
-        schema.add(name, spark_type)
-    decided = events.mapInArrow(partial(_decide_partition, ttl_us=ttl_s * SECOND), schema)
-    return decided.where("kind IS NULL").select(*uplinks.columns, *_DECISIONS)

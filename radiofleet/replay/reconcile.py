@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from radiofleet.functions.clock import SECOND
-from radiofleet.functions.frames import device_address
+from radiofleet.functions.frames import address_digits, device_address
 from radiofleet.operators.audits import DELAY_TOLERANCE_MS
 from radiofleet.operators.messages import from_device, is_type, log_events
 from radiofleet.protocol import TYPE_NAMES
@@ -22,7 +22,7 @@ def logged_frames(log: DataFrame) -> DataFrame:
     has none, and its body is padded to the logged size.
     """
     first_byte = F.coalesce(*(F.when(is_type(name), F.lit(bytes([code]))) for code, name in TYPE_NAMES.items()))
-    address = F.unhex(F.lpad(F.hex(device_address(F.col("target_device_id"))), 4, "0"))
+    address = F.unhex(address_digits(device_address(F.col("target_device_id"))))
     body = F.unhex(F.repeat(F.lit("00"), F.coalesce(F.col("payload_size_bytes") - 3, F.lit(0))))
     aimed = F.when(is_type("COMMAND"), F.concat(first_byte, address, body))
     return log_events(log.where(from_device())).select(

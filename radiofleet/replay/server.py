@@ -1,6 +1,7 @@
 """Run a replay, and derive from its decisions everything the server would have produced."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,18 +13,19 @@ from radiofleet.operators.presence import presence_periods
 from radiofleet.operators.records import RADIO
 from radiofleet.operators.registry import registered_periods
 from radiofleet.operators.rosters import roster_counts, roster_frames
-from radiofleet.operators.uplinks import valid_uplinks
-from radiofleet.protocol import ACK, COMMAND, DEVICE, DISCOVER, PRESENCE_TTL_S, SERVER
-from radiofleet.replay.fixed_point import decide_by_fixed_point
+from radiofleet.operators.uplinks import as_events, valid_frames, valid_uplinks, with_frame_fields
+from radiofleet.protocol import ACK, COMMAND, DEVICE, DISCOVER, KEEPALIVE, PRESENCE_TTL_S, SERVER
+from radiofleet.replay.fixed_point import MAX_ITERATIONS, decide_by_fixed_point
 from radiofleet.replay.ordered_pass import decide_in_order
 from radiofleet.replay.state import empty_state, queued_commands, registered_devices, unclosed_sessions
 from radiofleet.sources.schemas import LOG_FIELDS
 from radiofleet.sources.scratch import materialize
 
-# One task passes this many rows in well under a minute, with a few hundred megabytes of state at most.
-ROWS_PER_TASK = 3_000_000
+# One task passes this many rows in seconds, and holds at most a few hundred bytes of state for each.
+ROWS_PER_TASK = 2_000_000
 
 LOG_COLUMNS = ("seq", "step", "network_id", "ts", *list(LOG_FIELDS)[1:-1])
+_LOGGED_FIELDS = ("type_code", "payload_size_bytes", *RADIO)
 
 
 def _is(code: int) -> Column:
@@ -42,18 +44,22 @@ def _session_age_ms() -> Column:
 class Replay:
     """The outcome of ``replay``.
 
-    ``decided`` has each valid frame once, with its decisions: a COMMAND's ``target_device_id``, the
-    ``released_seq`` of the command it released, and the ``session_us``, ``session_seq`` and
-    ``session_device_id`` of the DISCOVER whose session it opened, aimed or closed.
+    ``decided`` has each of the valid ``frames`` once, except for KEEPALIVEs that released nothing. Its
+    decision columns are a COMMAND's ``target_device_id``, the ``released_seq`` of the command that the
+    frame released, and the ``session_us``, ``session_seq`` and ``session_device_id`` of the DISCOVER whose
+    session it opened, aimed or closed.
     """
 
+    frames: DataFrame
     decided: DataFrame
     state_before: DataFrame
     ttl_s: int
 
     def message_log(self) -> DataFrame:
         """The log: step 0 for each frame, then step 1 for a released command or steps 1 and 2 for a roster."""
-        uplinks = self.decided.withColumns(
+        keepalives = valid_uplinks(self.frames, *_LOGGED_FIELDS, type_code=KEEPALIVE)
+        heard = self.decided.where(~_is(KEEPALIVE)).unionByName(keepalives, allowMissingColumns=True)
+        uplinks = heard.withColumns(
             {
                 "step": F.lit(0),
                 "message_type": type_name(F.col("type_code")),
@@ -68,7 +74,7 @@ class Replay:
         )
         # A roster is logged when it is sent, and again with its outcome.
         rosters = (
-            roster_counts(self._sweeps(), self._periods())
+            roster_counts(self._sweeps(), self._periods)
             .withColumn("step", F.explode(F.lit([1, 2])))
             .withColumns(
                 {
@@ -86,7 +92,7 @@ class Replay:
 
     def downlinks(self) -> DataFrame:
         """Each answered uplink with the ``message_type`` and ``payload`` of its answer."""
-        rosters = roster_frames(self._sweeps(), self._registered_periods())
+        rosters = roster_frames(self._sweeps(), self._registered_periods)
         return self._released().drop("session_id").unionByName(rosters.withColumn("message_type", F.lit("ROSTER")))
 
     def commands(self) -> DataFrame:
@@ -134,9 +140,9 @@ class Replay:
 
     def state(self) -> DataFrame:
         """The state after the last frame, from which a replay of later frames can start."""
+        registered = F.when(F.col("evicted").isNull(), F.col("registered"))
         devices = (
-            self._registered_periods()
-            .select(*DEVICE, F.col("last_us").alias("us"), F.expr("IF(evicted IS NULL, registered, NULL) AS at"))
+            self._registered_periods.select(*DEVICE, F.col("last_us").alias("us"), registered.alias("at"))
             .unionByName(self.state_before.where("kind = 'device' AND at IS NULL").select(*DEVICE, "us", "at"))
             .groupBy(*DEVICE)
             .agg(F.max("us").alias("us"), F.max_by("at", "us").alias("at"))
@@ -154,12 +160,15 @@ class Replay:
             "seq", *DEVICE, "ts", "us", "at"
         )
 
+    @cached_property
     def _periods(self) -> DataFrame:
-        heard = self.decided.select(*DEVICE, "us", "at").unionByName(registered_devices(self.state_before))
-        return presence_periods(heard, ttl_s=self.ttl_s)
+        saved = registered_devices(self.state_before)
+        heard = as_events(valid_frames(self.frames)).select(*saved.columns)
+        return materialize(presence_periods(heard.union(saved), ttl_s=self.ttl_s))
 
+    @cached_property
     def _registered_periods(self) -> DataFrame:
-        return registered_periods(self._periods(), self._sweeps())
+        return materialize(registered_periods(self._periods, self._sweeps()))
 
     def _queued(self) -> DataFrame:
         """Every command that was in a queue, with the ``released_seq`` by which a frame would name it."""
@@ -203,21 +212,28 @@ def replay(
     state: DataFrame | None = None,
     ttl_s: int = PRESENCE_TTL_S,
     rows_per_task: int = ROWS_PER_TASK,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> Replay:
     """Replay unchecked frames, from a saved ``state`` that precedes them all if one is given.
 
     Networks are measured first. Those with at most ``rows_per_task`` rows are decided in one ordered
-    pass each; larger ones are spread over the cluster and decided by iteration. Both give the same result.
+    pass each; larger ones are spread over the cluster and decided by iteration. The two limits
+    affect only how the work is done, never the result.
     """
     state = empty_state(frames.sparkSession) if state is None else state
-    uplinks = valid_uplinks(frames, "type_code", "target_address", "body", "payload_size_bytes", *RADIO)
+    uplinks = with_frame_fields(as_events(valid_frames(frames))).select(
+        *DEVICE, "us", "seq", "target_address", "body", *_LOGGED_FIELDS
+    )
     sizes = frames.select("network_id").union(state.select("network_id")).groupBy("network_id").count()
     large = sizes.where(F.col("count") > rows_per_task).select("network_id")
     if large.isEmpty():
-        return Replay(materialize(decide_in_order(uplinks, state, ttl_s)), state, ttl_s)
-
-    large = materialize(large)
-    of_small = [rows.join(large, "network_id", "left_anti") for rows in (uplinks, state)]
-    of_large = [rows.join(large, "network_id", "left_semi") for rows in (uplinks, state)]
-    decided = decide_in_order(*of_small, ttl_s).unionByName(decide_by_fixed_point(*of_large, ttl_s, rows_per_task))
-    return Replay(materialize(decided), state, ttl_s)
+        decided = decide_in_order(uplinks, state, ttl_s)
+    else:
+        large = materialize(large)
+        of_small = [rows.join(large, "network_id", "left_anti") for rows in (uplinks, state)]
+        of_large = [rows.join(large, "network_id", "left_semi") for rows in (uplinks, state)]
+        decided = decide_in_order(*of_small, ttl_s).unionByName(
+            decide_by_fixed_point(*of_large, ttl_s, rows_per_task, max_iterations)
+        )
+    events = materialize(decided).withColumns({"ts": F.timestamp_micros("us"), "at": F.struct("us", "seq")})
+    return Replay(frames, events, state, ttl_s)

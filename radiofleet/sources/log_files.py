@@ -46,7 +46,9 @@ def write_message_log(log: DataFrame, path: str, file_format: str = "csv") -> No
         .sortWithinPartitions("run_id", "server_timestamp", "log_id")
         .select("run_id", *LOG_FIELDS)
     )
-    writer = _as_text(rows).write.options(**_CSV_DIALECT, lineSep="\r\n") if file_format == "csv" else rows.write
+    writer = rows.write
+    if file_format == "csv":
+        writer = _as_text(rows).write.options(**_CSV_DIALECT, lineSep="\r\n", emptyValue="")
     writer.option("maxRecordsPerFile", ROWS_PER_FILE).save(path, file_format, mode="append", partitionBy="run_id")
 
 

@@ -13,6 +13,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from radiofleet.scale.joins import join_groups
 from radiofleet.sources.location import Location
 from radiofleet.sources.tables import no_rows
 
@@ -51,7 +52,7 @@ class AppendTable:
 
     def write_new(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Store, as the next batch, the rows whose key the table lacks."""
-        return self.write(rows.join(self.read(), list(key), "left_anti") if self.batches() else rows)
+        return self.write(join_groups(rows, self.read(), key, "left_anti") if self.batches() else rows)
 
     def read(self) -> DataFrame:
         """The table's content."""

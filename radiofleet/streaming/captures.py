@@ -28,11 +28,10 @@ class CaptureLoader(StreamJob):
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         parsed = materialize(captures.parse_lines(rows))
-        files = rows.select("file_path").distinct().union(self._new_empty_files(batch))
         contents = {
             self.log: captures.typed_log(parsed),
             self.quarantine: captures.rejected_lines(parsed),
-            self.manifest: captures.manifest(parsed, files),
+            self.manifest: captures.manifest(parsed, self._new_empty_files(batch)),
         }
         write_together(contents, batch)
 

@@ -4,22 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from radiofleet.operators import records
-from radiofleet.sources import schemas
 from radiofleet.sources.results import AppendTable, write_together
 from radiofleet.sources.scratch import materialize
-from radiofleet.sources.tables import stream_files
 from radiofleet.streaming.job import StreamJob
 
 _COUNTS = "network_id STRING, day DATE, outcome STRING, records BIGINT"
 
 
-def read_uplink_stream(
-    spark: SparkSession, landing: str, file_format: str = "json", files_per_batch: int | None = None
-) -> DataFrame:
-    """The landed records as a stream. A broker connector that gives the same columns serves as well."""
-    return stream_files(spark, landing, schemas.UPLINK_RECORDS, file_format, files_per_batch)
-
-
 class UplinkIntake(StreamJob):
     """Append records to ``accepted`` or ``rejected``, and keep daily counts per network and outcome.
 
@@ -35,7 +26,8 @@ class UplinkIntake(StreamJob):
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         checked = self._first_sightings(materialize(records.check_records(rows)), batch)
-        stored = write_together({self.accepted: records.accepted(checked), self.rejected: records.rejected(checked)}, batch)
+        contents = {self.accepted: records.accepted(checked), self.rejected: records.rejected(checked)}
+        stored = write_together(contents, batch)
         self.counts.write(records.intake_counts(*stored), batch)
 
     def result(self) -> DataFrame:

@@ -46,7 +46,8 @@ def awkward_frames(random: Random, count: int) -> list[dict]:
 
     def payload() -> bytes | None:
         command = "03" + random.choice(_ADDRESSES) + random.choice(["", "07", "ff" * 70])
-        chosen = random.choices(["01", "02", command, "04", "0300", "80", "00", "", None], [25, 20, 27, 22, 2, 1, 1, 1, 1])
+        weights = {"01": 25, "02": 20, command: 27, "04": 22, "0300": 2, "80": 1, "00": 1, "": 1, None: 1}
+        chosen = random.choices(list(weights), list(weights.values()))
         return None if chosen[0] is None else bytes.fromhex(chosen[0])
 
     rows = [
@@ -96,12 +97,14 @@ def _log(random: Random, count: int) -> list[dict]:
         kind = random.choices(["KEEPALIVE", "DISCOVER", "COMMAND", "ACK", "ROSTER", "ack"], [20, 10, 30, 28, 10, 2])[0]
         down = random.random() < {"COMMAND": 0.5, "ROSTER": 0.9}.get(kind, 0.01)
         run_id = random.choice([1] * 8 + list(range(2, 12)))
-        delay = random.choices([None, 0, -5000, 1000 * random.randint(1, 21), 10 ** random.randint(5, 9)], [4, 1, 1, 20, 1])
+        delays = [None, 0, -5000, 1000 * random.randint(1, 21), 10 ** random.randint(5, 9)]
+        delay = random.choices(delays, [4, 1, 1, 20, 1])
+        clock_offset = timedelta(seconds=random.choice([0, 0, -30, 30, -3600]))
         return {
             "log_id": log_id,
             "run_id": run_id,
             "network_id": NETWORKS[run_id % len(NETWORKS)],
-            "logged_at": at(round(seconds, 3)).replace(tzinfo=None) + timedelta(seconds=random.choice([0, 0, -30, 30, -3600])),
+            "logged_at": at(round(seconds, 3)).replace(tzinfo=None) + clock_offset,
             "message_type": kind,
             "source_device_id": "SERVER" if down else random.choice(DEVICES),
             "target_device_id": random.choice([*DEVICES, None, "", "SERVER"]),
@@ -120,7 +123,8 @@ def _log(random: Random, count: int) -> list[dict]:
 
 def _downlinks(random: Random, count: int) -> list[dict]:
     def payload() -> bytes | None:
-        roster = "80" + "".join(random.choices(_ADDRESSES, k=random.choice([0, 1, 2, 3, 40]))) + random.choice(["", "", "01"])
+        peers = random.choices(_ADDRESSES, k=random.choice([0, 1, 2, 3, 40]))
+        roster = "80" + "".join(peers) + random.choice(["", "", "01"])
         chosen = random.choices([roster, "0342", "81", "", None], [80, 14, 2, 2, 2])[0]
         return None if chosen is None else bytes.fromhex(chosen)
 
@@ -142,8 +146,10 @@ def _downlinks(random: Random, count: int) -> list[dict]:
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
     """All the input tables but the captures."""
     random = Random(seed)
-    fleet = [{"network_id": network, "device_id": device} for network in NETWORKS[2:] for device in [*DEVICES[4:], A, "gone"]]
-    settings = [("SF7", 60), ("SF7", 120), ("SF9", 60), ("SF12", 60), ("SF12", 120), ("SF10", 60), ("SF7", 0), ("SF9", None)]
+    listed = [*DEVICES[4:], A, "gone"]
+    fleet = [{"network_id": network, "device_id": device} for network in NETWORKS[2:] for device in listed]
+    settings = [("SF7", 60), ("SF7", 120), ("SF9", 60), ("SF12", 60), ("SF12", 120), ("SF10", 60)]
+    settings += [("SF7", 0), ("SF9", None), (None, None), ("SF7", 60)]
     commands = [
         {
             "command_id": number,
@@ -161,12 +167,15 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "presence_registry": [device | {"last_seen": at(random.randrange(0, 38_000, 10))} for device in fleet[::2]],
         "message_log": _log(random, 2000),
         "experiment_runs": [
-            {"run_id": run, "network_id": "busy", "run_sf": label, "run_interval_s": interval, "device_count": (run + 2) % 4}
-            for run, (label, interval) in enumerate([*settings, (None, None), ("SF7", 60)], 1)
+            {"run_id": run, "network_id": "busy", "device_count": (run + 2) % 4}
+            | {"run_sf": label, "run_interval_s": interval}
+            for run, (label, interval) in enumerate(settings, 1)
         ],
         "downlink_frames": _downlinks(random, 400),
         "fleet_devices": [
-            device | {"spreading_factor": random.choice([*LABELS, "sf7"]), "poll_interval_s": random.choice([None, 0, -5, 20, 60, 600])}
+            device
+            | {"spreading_factor": random.choice([*LABELS, "sf7"])}
+            | {"poll_interval_s": random.choice([None, 0, -5, 20, 60, 600])}
             for device in fleet[2:]
         ],
         "power_profiles": PROFILES,

@@ -74,10 +74,20 @@ def land(folder: Path, table: str, rows: Iterable[dict]) -> str:
     return str(folder)
 
 
+def land_json(folder: Path, records: Iterable[dict], *raw_lines: str) -> str:
+    """Add one file of JSON lines to a landing folder. Returns the folder."""
+    fields = ("seq", "network_id", "ts", "envelope")
+    lines = [json.dumps({field: record[field] for field in fields}, default=datetime.isoformat) for record in records]
+    folder.mkdir(exist_ok=True)
+    (folder / f"part-{len(list(folder.iterdir()))}.json").write_text("\n".join([*lines, *raw_lines]))
+    return str(folder)
+
+
 def frame_rows(script: Sequence[tuple], network_id: str = "net", first_seq: int = 0) -> list[dict]:
     """Frames from ``(seconds, device, payload in hex)`` and, optionally, a dictionary of further columns."""
     return [
-        {"seq": seq, "network_id": network_id, "ts": at(seconds), "device_id": device, "payload": bytes.fromhex(payload)}
+        {"seq": seq, "network_id": network_id, "ts": at(seconds), "device_id": device}
+        | {"payload": bytes.fromhex(payload)}
         | dict(*more)
         for seq, (seconds, device, payload, *more) in enumerate(script, first_seq)
     ]

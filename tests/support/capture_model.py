@@ -8,10 +8,12 @@ from datetime import datetime
 
 from radiofleet.sources.schemas import CSV_HEADER
 
+_TIMESTAMP = re.compile(r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\.\d{3}")
+
 
 def _time(text: str | None) -> datetime | None:
     try:
-        return datetime.fromisoformat(text) if re.fullmatch(r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\.\d{3}", text or "") else None
+        return datetime.fromisoformat(text) if _TIMESTAMP.fullmatch(text or "") else None
     except ValueError:
         return None
 

@@ -31,11 +31,6 @@ def rows_of(result: Result) -> list[tuple]:
     return sorted(map(tuple, result), key=_sort_key)
 
 
-def records_of(result: DataFrame) -> list[dict]:
-    """A result as dictionaries in a fixed order."""
-    return [dict(zip(result.columns, row)) for row in rows_of(result)]
-
-
 def _sort_key(row: tuple) -> tuple:
     exact = [str(value) for value in row if not isinstance(value, float)]
     return exact, [f"{value + 0.0:.6g}" if isinstance(value, float) else "" for value in row]

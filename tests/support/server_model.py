@@ -65,9 +65,10 @@ class ServerModel:
     @property
     def sessions(self) -> list[tuple]:
         return [
-            (s.discover["seq"], network, s.discover["device_id"], s.name, s.commands, s.target, s.ack and s.ack["seq"], s.delay_ms)
+            (each.discover["seq"], network, each.discover["device_id"], each.name)
+            + (each.commands, each.target, each.ack and each.ack["seq"], each.delay_ms)
             for network, history in self._networks.items()
-            for s in history.sessions
+            for each in history.sessions
         ]
 
     @property
@@ -135,4 +136,5 @@ class ServerModel:
         seq, network, ts, device = (frame[column] for column in ("seq", "network_id", "ts", "device_id"))
         self.downlinks.append((seq, network, ts, device, kind, payload))
         for step, success in enumerate(outcomes, 1):
-            self.log.append((seq, step, network, ts, kind, "SERVER", device, success, *[None] * 4, session, len(payload)))
+            outcome = (kind, "SERVER", device, success, *[None] * 4, session, len(payload))
+            self.log.append((seq, step, network, ts, *outcome))

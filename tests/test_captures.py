@@ -110,7 +110,8 @@ def test_each_arriving_file_is_loaded_once(spark, tmp_path):
 
 
 def test_an_export_is_in_the_exchange_format(spark, tmp_path):
-    fields = {"success": False, "rssi": -80.0, "snr": 0.0, "end_to_end_delay_ms": 0, "session_id": "", "payload_size_bytes": 1}
+    blanked = {"snr": 0.0, "end_to_end_delay_ms": 0, "session_id": ""}
+    fields = blanked | {"success": False, "rssi": -80.0, "payload_size_bytes": 1}
     write_message_log(log(spark, (2, "ACK", "b"), (1.000999, "COMMAND", ' tank "é", 7', fields)), str(tmp_path))
     (file,) = tmp_path.glob("run_id=1/*.csv")
     assert file.read_bytes().decode().split("\r\n") == [
@@ -128,3 +129,12 @@ def test_appended_exports_read_back_whole(spark, awkward_dir, tmp_path, file_for
         write_message_log(whole.where(half), str(tmp_path), file_format)
     expected = rows_of(blank_like_the_log(whole).select("run_id", *LOG_FIELDS))
     assert_same_rows(read_message_log(spark, str(tmp_path), file_format), expected)
+
+
+def test_any_text_and_any_number_survive_an_export(spark, tmp_path):
+    texts = [" ", '"', '""', "a\\", '\\"', "#note", "null", "two\nlines", "\ttab\t", "📡", "x" * 10_000]
+    numbers = [1e-9, 1e300, -0.1, 1 / 3, 123456789.1234567]
+    rows = [(0, "ACK", text, {"session_id": text, "rssi": number}) for text in texts for number in numbers]
+    write_message_log(log(spark, *rows), str(tmp_path))
+    read_back = read_message_log(spark, str(tmp_path)).select("source_device_id", "session_id", "rssi")
+    assert set(map(tuple, read_back.collect())) == {(text, text, number) for text in texts for number in numbers}

@@ -72,8 +72,8 @@ def test_bands_keep_the_order_of_values(evaluate):
 
 
 def test_critical_values_match_published_tables(evaluate):
-    expected = {1: 12.7062047, 2: 4.3026527, 3: 3.1824463, 18: 2.1009220, 30: 2.0422725, 200: 1.9718962, 1000: 1.9623391}
-    expected |= {201: 1.9718365, 10**12: 1.9599640}
+    expected = {1: 12.7062047, 2: 4.3026527, 3: 3.1824463, 18: 2.1009220, 30: 2.0422725, 200: 1.9718962}
+    expected |= {201: 1.9718365, 1000: 1.9623391, 10**12: 1.9599640}
     assert evaluate(student_t.critical_value, "long", expected) == pytest.approx(expected, abs=1e-7)
     assert evaluate(student_t.critical_value, "long", [0, -1, None]) == {0: None, -1: None, None: None}
     at_99 = evaluate(lambda dof: student_t.critical_value(dof, 0.99), "long", [1, 10])

@@ -13,21 +13,24 @@ from radiofleet.replay.state import device_states
 from radiofleet.sources.results import AppendTable, SnapshotTable, UpsertTable
 from radiofleet.sources.scratch import materialize
 from radiofleet.sources.tables import table_path
-from tests.support.builders import A, B, C, N, at, frame_rows, land, read_rows, record_rows
+from tests.support.builders import A, B, C, N, at, frame_rows, land, land_json, read_rows, record_rows
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.server_model import ServerModel
 
 
 def test_ingest_stores_every_record_once_over_reruns(spark, tmp_path):
     records = record_rows(frame_rows([(0, A, "01"), (1, A, "80"), (2, B, "0300a1"), (3, "", "01")]))
-    output = str(tmp_path / "output")
-    ingest.ingest_uplinks(spark, land(tmp_path / "landed", "uplink_records", records[:2] * 2), output)
-    uplinks = ingest.ingest_uplinks(spark, land(tmp_path / "landed", "uplink_records", records[1:]), output)
-
-    assert_same_rows(uplinks.select("seq", "message_type", "target_address"), [(0, "KEEPALIVE", None), (2, "COMMAND", 0xA1)])
+    # A made-up line, cut off while it was being landed.
+    damaged = '{"seq": 9, "network_id": "ne'
+    landing, output = tmp_path / "landing", str(tmp_path / "output")
+    ingest.ingest_uplinks(spark, land_json(landing, records[:2] * 2, damaged), output)
+    uplinks = ingest.ingest_uplinks(spark, land_json(landing, records[1:]), output)
+
+    decoded = uplinks.select("seq", "message_type", "target_address")
+    assert_same_rows(decoded, [(0, "KEEPALIVE", None), (2, "COMMAND", 0xA1)])
     assert_same_rows(
         spark.read.parquet(f"{output}/quarantine").select("reason", "envelope"),
-        [("unknown_type", records[1]["envelope"]), ("no_device", records[3]["envelope"])],
+        [("unknown_type", records[1]["envelope"]), ("no_device", records[3]["envelope"]), ("bad_record", damaged)],
     )
 
 
@@ -38,7 +41,8 @@ def test_publishing_again_adds_no_message(spark, awkward_dir, tmp_path):
 
 
 def test_the_stored_registry_holds_the_devices_not_evicted_and_merging_again_keeps_it(spark, tmp_path):
-    saved = [{"network_id": "net", "device_id": device, "last_seen": at(when)} for device, when in [(A, 0), (B, 900), (N, 700)]]
+    last_seen = {A: at(0), B: at(900), N: at(700)}
+    saved = [{"network_id": "net", "device_id": device, "last_seen": when} for device, when in last_seen.items()]
     seed = land(tmp_path / "seed", "presence_registry", saved)
     archive = land(tmp_path / "archive", "uplink_frames", frame_rows([(800, A, "01"), (800, B, "01"), (1000, C, "01")]))
     registry = SnapshotTable(spark, str(tmp_path / "registry"))
@@ -60,7 +64,9 @@ def test_deriving_the_log_again_replaces_it_even_when_a_late_frame_changes_it(sp
     replay.derive_message_log(spark, land(tmp_path / "archive", "uplink_frames", rows[:3]), output)
     replay.derive_message_log(spark, land(tmp_path / "archive", "uplink_frames", rows[2:]), output)
 
-    log, downlinks, quarantine = (SnapshotTable(spark, f"{output}/{name}").read() for name in ("log", "downlinks", "quarantine"))
+    log, downlinks, quarantine = (
+        SnapshotTable(spark, f"{output}/{name}").read() for name in ("log", "downlinks", "quarantine")
+    )
     assert_same_rows(log, ServerModel(rows).log)
     assert_same_rows(downlinks.select("seq", "payload"), [(1, b"\x03\x42")])
     assert_same_rows(quarantine.select("seq", "reason"), [(2, "no_device")])
@@ -69,14 +75,10 @@ def test_deriving_the_log_again_replaces_it_even_when_a_late_frame_changes_it(sp
 def test_the_outbox_gets_each_downlink_once_as_a_broker_message(spark, awkward_dir, tmp_path):
     for _ in range(2):
         outbox = replay.derive_downlinks(spark, table_path(awkward_dir, "uplink_frames"), str(tmp_path))
-    expected = [
-        (
-            seq,
-            f"v3/{network}@ttn/devices/{device}/down/push",
-            json.dumps({"downlinks": [{"f_port": 1, "frm_payload": base64.b64encode(frame).decode(), "priority": "NORMAL"}]}),
-        )
-        for seq, network, _, device, _, frame in ServerModel(read_rows(awkward_dir, "uplink_frames")).downlinks
-    ]
+    expected = []
+    for seq, network, _, device, _, frame in ServerModel(read_rows(awkward_dir, "uplink_frames")).downlinks:
+        downlink = {"f_port": 1, "frm_payload": base64.b64encode(frame).decode(), "priority": "NORMAL"}
+        expected.append((seq, f"v3/{network}@ttn/devices/{device}/down/push", json.dumps({"downlinks": [downlink]})))
     assert_same_rows(outbox.select("seq", "topic", "value"), expected)
 
 

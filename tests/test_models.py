@@ -5,7 +5,6 @@ from random import Random
 from statistics import fmean, stdev
 
 import numpy as np
-import pandas as pd
 import pytest
 
 from radiofleet.jobs.delay_model import fit_delay_model
@@ -79,7 +78,8 @@ def test_active_device_estimates_are_close_to_the_exact_counts(spark, large_dir)
         large_dir,
         """
         SELECT DISTINCT day, count(*) OVER (PARTITION BY day) AS daily_devices,
-               count(DISTINCT (network_id, device_id)) OVER (ORDER BY day RANGE INTERVAL 6 DAYS PRECEDING) AS weekly_devices
+               count(DISTINCT (network_id, device_id)) OVER (
+                   ORDER BY day RANGE INTERVAL 6 DAYS PRECEDING) AS weekly_devices
         FROM (SELECT DISTINCT day, network_id, device_id FROM valid_frames)
         """,
     )
@@ -94,7 +94,7 @@ def test_the_delay_model_is_the_least_squares_fit_even_when_underdetermined(spar
     random = Random(5)
     examples = [(run, random.randint(1, 90_000)) for run in range(len(conditions)) for _ in range(3 + run)]
     unusable = [(0, 0), (0, -5), (98, 1000), (99, 1000)]
-    acks = log_rows([(0, "ACK", A, {"run_id": run, "end_to_end_delay_ms": delay}) for run, delay in examples + unusable])
+    acks = log_rows([(0, "ACK", A, {"run_id": run, "end_to_end_delay_ms": ms}) for run, ms in examples + unusable])
     runs = [
         {"run_id": run, "run_sf": f"SF{factor}", "run_interval_s": interval}
         for run, (factor, interval) in [*enumerate(conditions), (98, (13, 60))]
@@ -103,7 +103,7 @@ def test_the_delay_model_is_the_least_squares_fit_even_when_underdetermined(spar
     result = fit_delay_model(spark, *paths, str(tmp_path / "model"))
 
     terms = np.array([[1, math.log(interval), factor] for factor, interval in conditions])
-    solution, *_ = np.linalg.lstsq(terms[[run for run, _ in examples]], [math.log(delay / 1000) for _, delay in examples])
+    solution, *_ = np.linalg.lstsq(terms[[run for run, _ in examples]], [math.log(ms / 1000) for _, ms in examples])
     expected = [(f"SF{factor}", interval, fit) for (factor, interval), fit in zip(conditions, np.exp(terms @ solution))]
     assert_same_rows(result.select("run_sf", "run_interval_s", "fitted_s"), expected)
     assert_same_rows(SnapshotTable(spark, str(tmp_path / "model")).read(), [solution])
@@ -117,7 +117,8 @@ def test_ack_predictions_do_as_well_as_rates_per_signal_band_on_held_out_runs(sp
                coalesce(ack.us - command.us <= 60000000, false) AS answered
         FROM (SELECT * FROM log_rows WHERE message_type = 'COMMAND' AND NOT from_device AND success) AS command
         ASOF LEFT JOIN log_rows AS uplink
-             ON uplink.run_id = command.run_id AND uplink.source_device_id = command.target_device_id AND uplink.us <= command.us
+             ON uplink.run_id = command.run_id AND uplink.source_device_id = command.target_device_id
+             AND uplink.us <= command.us
         ASOF LEFT JOIN (SELECT * FROM log_rows WHERE message_type = 'ACK') AS ack
              ON ack.run_id = command.run_id AND ack.source_device_id = command.target_device_id AND ack.us > command.us
         """,
@@ -141,7 +142,8 @@ def test_ack_features_do_not_look_ahead(spark, awkward_dir):
 
 def test_ack_predictions_need_no_variety_in_the_training_rows(spark):
     sent = {"target_device_id": B}
-    result = predict_command_ack(log(spark, (0, "COMMAND", "SERVER", sent), (60, "ACK", B), (0, "COMMAND", "SERVER", sent | {"run_id": 5})))
+    training = [(0, "COMMAND", "SERVER", sent), (60, "ACK", B)]
+    result = predict_command_ack(log(spark, *training, (0, "COMMAND", "SERVER", sent | {"run_id": 5})))
     assert_same_rows(result, [(0, 1, False, True, 1.0), (2, 5, True, False, 1.0)])
 
 
@@ -166,9 +168,11 @@ def test_inferred_intervals_come_only_from_training_labels(spark):
     gaps = {1: 66, 2: 66, 3: 126, 5: 186, 6: 120}
     keepalives = [(beat * gap, "KEEPALIVE", A, {"run_id": run}) for run, gap in gaps.items() for beat in range(3)]
     labels = {1: 60, 2: 60, 3: 120, 5: 180}
-    runs = dataframe(spark, "experiment_runs", [{"run_id": run, "run_interval_s": label} for run, label in labels.items()])
+    listed = [{"run_id": run, "run_interval_s": label} for run, label in labels.items()]
+    runs = dataframe(spark, "experiment_runs", listed)
     result = infer_run_interval(log(spark, *keepalives, (0, "ACK", A, {"run_id": 7})), runs)
-    assert_same_rows(result.where("role != 'train'"), [(5, "test", 180, 120), (6, "unlabelled", None, 120), (7, "unlabelled", None, 60)])
+    expected = [(5, "test", 180, 120), (6, "unlabelled", None, 120), (7, "unlabelled", None, 60)]
+    assert_same_rows(result.where("role != 'train'"), expected)
 
 
 def test_link_classes_are_ordered_stable_and_tighter_than_thirds(spark, large_dir):
@@ -200,15 +204,14 @@ def test_planted_oddities_are_flagged_with_the_trait_that_gives_them_away(spark)
     random = Random(6)
 
     def traffic(device, interval=60, payload="01", rssi=-85, count=40):
-        return [
-            (beat * interval + random.random(), device, payload, {"rssi": random.gauss(rssi, 3), "snr": random.gauss(8, 1)})
-            for beat in range(count)
-        ]
+        signals = ({"rssi": random.gauss(rssi, 3), "snr": random.gauss(8, 1)} for _ in range(count))
+        return [(beat * interval + random.random(), device, payload, signal) for beat, signal in enumerate(signals)]
 
     script = [frame for number in range(40) for frame in traffic(f"normal-{number}")]
     script += traffic("hasty", interval=5) + traffic("bossy", payload="0300a1") + traffic("faint", rssi=-125)
     script += traffic("barely heard", rssi=-125, count=3)
-    listed = [{"network_id": "net", "device_id": device, "poll_interval_s": 60} for device in {row[1] for row in script}]
+    devices = {device for _, device, *_ in script}
+    listed = [{"network_id": "net", "device_id": device, "poll_interval_s": 60} for device in devices]
     result = flag_unusual_devices(frames(spark, *script), dataframe(spark, "fleet_devices", listed)).collect()
 
     assert len(result) == 44
@@ -217,7 +220,8 @@ def test_planted_oddities_are_flagged_with_the_trait_that_gives_them_away(spark)
 
 
 @pytest.mark.parametrize(
-    "name", ["clipped_delay_means", "fit_delay_model", "predict_command_ack", "infer_run_interval", "cluster_link_profiles"]
+    "name",
+    ["clipped_delay_means", "fit_delay_model", "predict_command_ack", "infer_run_interval", "cluster_link_profiles"],
 )
 def test_nothing_to_learn_from_gives_no_rows(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).collect() == []

@@ -15,7 +15,8 @@ KEEPALIVE = frame_rows([(0, A, "01")])[0]
 
 
 def records(spark, envelopes):
-    return dataframe(spark, "uplink_records", [KEEPALIVE | {"seq": seq, "envelope": text} for seq, text in enumerate(envelopes)])
+    rows = [KEEPALIVE | {"seq": seq, "envelope": text} for seq, text in enumerate(envelopes)]
+    return dataframe(spark, "uplink_records", rows)
 
 
 def test_each_bad_envelope_gets_the_first_reason_that_applies(spark):
@@ -41,9 +42,10 @@ def test_each_bad_envelope_gets_the_first_reason_that_applies(spark):
 
 
 def test_signal_comes_from_the_first_gateway_and_only_from_numbers(spark):
+    stronger = {"rssi": -60, "snr": 9}
     envelopes = [
-        envelope(KEEPALIVE | {"spreading_factor": "SF9"}, rx_metadata=[{"rssi": -100, "snr": 0}, {"rssi": -60, "snr": 9}]),
-        envelope(KEEPALIVE | {"spreading_factor": "SF"}, rx_metadata=[{"rssi": "-80", "snr": True}, {"rssi": -60}]),
+        envelope(KEEPALIVE | {"spreading_factor": "SF9"}, rx_metadata=[{"rssi": -100, "snr": 0}, stronger]),
+        envelope(KEEPALIVE | {"spreading_factor": "SF"}, rx_metadata=[{"rssi": "-80", "snr": True}, stronger]),
         envelope(KEEPALIVE, rx_metadata=[]),
     ]
     parsed = parse_uplinks(records(spark, envelopes)).select("seq", "rssi", "snr", "spreading_factor")
@@ -115,10 +117,12 @@ def test_rates_are_given_both_as_logged_and_with_each_message_once(spark, one_ex
 
 
 def test_without_groups_a_report_covers_the_whole_log(one_exchange):
-    delay, rssi, snr = (1, 25.0, 25.0, None, 25.0, 25.0, None, None), (2, -80.0, 0.0, -80.0, -80.0), (3, 5.0, 0.0, 5.0, 5.0)
+    delay = (1, 25.0, 25.0, None, 25.0, 25.0, None, None)
+    rssi, snr = (2, -80.0, 0.0, -80.0, -80.0), (3, 5.0, 0.0, 5.0, 5.0)
     assert_same_rows(reports.run_report(one_exchange), [(7, 200.0, 2, 50.0, *delay, *rssi, *snr)])
     assert_same_rows(signal.signal_quality(one_exchange), [(*rssi, *snr)])
-    assert_same_rows(message_type_counts(select_messages(one_exchange, ["ACK", "ROSTER"])), [("ROSTER", 2, 1), ("ACK", 1, 2)])
+    selected = select_messages(one_exchange, ["ACK", "ROSTER"])
+    assert_same_rows(message_type_counts(selected), [("ROSTER", 2, 1), ("ACK", 1, 2)])
     assert_same_rows(clipped_delay_means(one_exchange), [(1, 1, 0, 25.0, None, 25.0, 25.0)])
 
 
@@ -141,7 +145,8 @@ def test_a_value_on_an_edge_falls_in_the_upper_bin_and_a_constant_in_the_middle(
     groups = delay_log(spark, {"edges": [-100, 0, 99, 100, 300], "constant": [2000, 2000]})
     bins = distributions.delay_histogram(groups, ["spreading_factor"], bins=4).orderBy("bin").collect()
     assert [row.n for row in bins if row.spreading_factor == "edges"] == [1, 2, 1, 1]
-    assert [(row.low_s, row.n) for row in bins if row.spreading_factor == "constant"] == [(1.5, 0), (1.75, 0), (2.0, 2), (2.25, 0)]
+    constant = {row.low_s: row.n for row in bins if row.spreading_factor == "constant"}
+    assert constant == {1.5: 0, 1.75: 0, 2.0: 2, 2.25: 0}
 
 
 def test_whiskers_include_the_fence_and_never_end_inside_the_box(spark):
@@ -168,6 +173,8 @@ def test_battery_life_follows_the_power_model_and_needs_a_profile(spark):
         ("sf7", 60): None,
         ("SF7", 0): None,
     }
-    devices = dataframe(spark, "fleet_devices", [{"spreading_factor": sf, "poll_interval_s": every} for sf, every in expected])
+    settings = [{"spreading_factor": label, "poll_interval_s": interval} for label, interval in expected]
+    devices = dataframe(spark, "fleet_devices", settings)
     rows = energy.estimate_battery_life(devices, dataframe(spark, "power_profiles", PROFILES)).collect()
-    assert {(row.spreading_factor, row.poll_interval_s): row.battery_days for row in rows} == pytest.approx(expected, abs=1e-4)
+    days = {(row.spreading_factor, row.poll_interval_s): row.battery_days for row in rows}
+    assert days == pytest.approx(expected, abs=1e-4)

@@ -11,6 +11,7 @@ from radiofleet.replay.reconcile import reconcile_log_with_replay
 from radiofleet.replay.server import LOG_COLUMNS, ROWS_PER_TASK, replay
 from radiofleet.replay.state import device_states
 from radiofleet.sources.scratch import materialize
+from radiofleet.sources.tables import read_table
 from tests.support.awkward import awkward_frames
 from tests.support.builders import B_TWIN, START_MS, A, B, C, N, at, dataframe, frame_rows, frames, read_rows
 from tests.support.compare import assert_same_rows
@@ -85,29 +86,39 @@ def test_an_ack_closes_the_oldest_session_rather_than_the_oldest_command(spark):
 
 
 def test_sample_traffic_matches_the_model(spark, sample_dir):
-    rows = read_rows(sample_dir, "uplink_frames")
-    assert_matches_model(replay(dataframe(spark, "uplink_frames", rows)), ServerModel(rows))
+    replayed = replay(read_table(spark, sample_dir, "uplink_frames"))
+    assert_matches_model(replayed, ServerModel(read_rows(sample_dir, "uplink_frames")))
 
 
 @pytest.mark.parametrize("rows_per_task", [ROWS_PER_TASK, 300], ids=["all networks small", "one network large"])
-def test_awkward_traffic_matches_the_model(spark, rows_per_task):
+def test_awkward_traffic_matches_the_model(spark, caplog, rows_per_task):
     rows = awkward_frames(Random(2), 900)
-    assert_matches_model(replay(dataframe(spark, "uplink_frames", rows), rows_per_task=rows_per_task), ServerModel(rows))
+    replayed = replay(dataframe(spark, "uplink_frames", rows), rows_per_task=rows_per_task)
+    assert "did not settle" not in caplog.text
+    assert_matches_model(replayed, ServerModel(rows))
 
 
 @pytest.mark.parametrize("rows_per_task", [ROWS_PER_TASK, 5], ids=["small networks", "large networks and targets"])
-def test_a_replay_resumed_from_saved_state_continues_the_same_history(spark, rows_per_task):
+def test_a_replay_resumed_from_saved_state_continues_the_same_history(spark, caplog, rows_per_task):
     rows = awkward_frames(Random(3), 500)
     archive, model, cut = dataframe(spark, "uplink_frames", rows), ServerModel(rows), at(8000)
     state = materialize(replay(archive.where(F.col("ts") <= cut)).state())
     assert {row.kind for row in state.where("target_device_id IS NOT NULL").collect()} == {"command", "session"}
 
     resumed = replay(archive.where(F.col("ts") > cut), state, rows_per_task=rows_per_task)
+    assert "did not settle" not in caplog.text
     assert_same_rows(resumed.message_log(), [row for row in model.log if row[3] > cut])
     assert_same_rows(resumed.downlinks(), [row for row in model.downlinks if row[2] > cut])
     assert_same_rows(device_states(resumed.state()), model.devices)
 
 
+def test_a_network_that_does_not_settle_is_still_replayed_exactly(spark, caplog):
+    rows = awkward_frames(Random(2), 300) + frame_rows([(0, B, "01"), (1, A, "0300b2")], "calm", first_seq=10**6)
+    replayed = replay(dataframe(spark, "uplink_frames", rows), rows_per_task=1, max_iterations=1)
+    assert "did not settle" in caplog.text
+    assert_same_rows(replayed.message_log(), ServerModel(rows).log)
+
+
 def test_the_network_report_agrees_with_the_model(spark, awkward_dir):
     model = ServerModel(read_rows(awkward_dir, "uplink_frames"))
     expected = []

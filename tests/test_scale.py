@@ -21,6 +21,7 @@ few_examples = settings(max_examples=4, deadline=None, database=None, derandomiz
 events = st.lists(
     st.tuples(st.sampled_from("aab"), st.integers(-20, 40), st.none() | st.integers(-5, 5)), min_size=40, max_size=150
 )
+spread_or_close_values = st.integers(-(10**7), 10**7) | st.integers(1000, 1020)
 
 
 def as_dataframe(spark, rows):
@@ -93,18 +94,15 @@ def test_queues_serve_first_in_first_out(spark, rows):
 
 
 @few_examples
-@given(
-    rows=st.lists(
-        st.tuples(st.sampled_from(["a", "a", None]), st.integers(-(10**7), 10**7) | st.integers(1000, 1020)), min_size=40
-    )
-)
+@given(rows=st.lists(st.tuples(st.sampled_from(["a", "a", None]), spread_or_close_values), min_size=40))
 def test_quantiles_are_exact_and_null_is_a_group(spark, rows):
     rows = [*rows, ("single", 7), ("void", None)]
     probabilities = {"least": 0.0, "q1": 0.25, "median": 0.5, "p95": 0.95, "greatest": 1.0}
     groups = defaultdict(list)
     for key, value in rows[:-1]:
         groups[key].append(value)
-    expected = [(key, len(values), *np.quantile(values, list(probabilities.values()))) for key, values in groups.items()]
+    shares = list(probabilities.values())
+    expected = [(key, len(values), *np.quantile(values, shares)) for key, values in groups.items()]
     values = as_dataframe(spark, [(key, 0, value) for key, value in rows])
     assert_same_rows(quantiles(values, ["key"], "value", probabilities), expected)
 

@@ -1,6 +1,5 @@
 """Streams give the batch result whatever the split, the order of arrival or the restarts."""
 
-import json
 from pathlib import Path
 from random import Random
 
@@ -10,14 +9,15 @@ from radiofleet.operators.uplinks import open_sessions
 from radiofleet.plans.definitions import definition
 from radiofleet.replay.server import LOG_COLUMNS
 from radiofleet.replay.state import device_states
+from radiofleet.sources.landing import read_uplink_stream
 from radiofleet.sources.schemas import TABLES
 from radiofleet.sources.tables import stream_files
 from radiofleet.streaming.ack_timeouts import AckTimeouts
 from radiofleet.streaming.backlogs import CommandBacklogs
-from radiofleet.streaming.intake import UplinkIntake, read_uplink_stream
+from radiofleet.streaming.intake import UplinkIntake
 from radiofleet.streaming.monitors import PresenceTracker, RunReports, SignalWindows, TrafficWindows
 from radiofleet.streaming.server import MessageServer
-from tests.support.builders import A, B, C, frame_rows, land, read_rows, record_rows
+from tests.support.builders import A, B, C, frame_rows, land, land_json, read_rows, record_rows
 from tests.support.compare import assert_same_rows, duckdb_rows
 from tests.support.server_model import ServerModel
 
@@ -76,9 +76,8 @@ def test_a_lateness_bound_releases_state_and_keeps_frames_within_it(spark, tmp_p
 
 def test_intake_stores_each_landed_json_record_once(spark, awkward_dir, tmp_path):
     rows, landing = read_rows(awkward_dir, "uplink_records"), tmp_path / "landing"
-    landing.mkdir()
-    for number, part in enumerate(random_parts(rows, 2)):
-        (landing / f"{number}.json").write_text("\n".join(json.dumps(row | {"ts": row["ts"].isoformat()}) for row in part))
+    for part in random_parts(rows, 2):
+        land_json(landing, part)
         intake = UplinkIntake(spark, str(tmp_path / "job"))
         counts = intake.catch_up(read_uplink_stream(spark, str(landing)))
         forget_last_commit(intake)
@@ -93,7 +92,8 @@ def test_sessions_open_the_same_way_on_a_stream(spark, awkward_dir, tmp_path):
     stream = arrive(spark, tmp_path, "uplink_frames", read_rows(awkward_dir, "uplink_frames"))
     writer = open_sessions(stream).writeStream.trigger(availableNow=True)
     writer.start(str(tmp_path / "sessions"), checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
-    assert_same_rows(spark.read.parquet(str(tmp_path / "sessions")), duckdb_rows(awkward_dir, definition("open_sessions")))
+    expected = duckdb_rows(awkward_dir, definition("open_sessions"))
+    assert_same_rows(spark.read.parquet(str(tmp_path / "sessions")), expected)
 
 
 def run_server(spark, folder, frames, hold_s=0):
@@ -103,8 +103,8 @@ def run_server(spark, folder, frames, hold_s=0):
 
 
 def test_the_server_carries_its_state_over_restarts_and_only_appends(spark, tmp_path):
-    script = [(0, C, "7f"), (0, B, "01"), (10, A, "02"), (20, A, "0300b207"), (100, B, "04"), (90, B, "01"), (200, A, "02")]
-    rows = frame_rows(script)
+    script = [(0, C, "7f"), (0, B, "01"), (10, A, "02"), (20, A, "0300b207"), (100, B, "04"), (90, B, "01")]
+    rows = frame_rows([*script, (200, A, "02")])
     run_server(spark, tmp_path, rows[:1], hold_s=30)
     forget_last_commit(run_server(spark, tmp_path, rows[:5], hold_s=30))
     server = run_server(spark, tmp_path, rows[3:], hold_s=30)
