@@ -38,18 +38,17 @@ def keepalive_loss(frames: DataFrame, devices: DataFrame) -> DataFrame:
 
     A gap of more than five intervals counts as one outage instead of as losses.
     """
-    interval_us = F.col("poll_interval_s").cast("long") * SECOND
-    intervals = F.col("intervals")
-    lost = F.when(intervals.between(1, OUTAGE_INTERVALS), intervals - 1).otherwise(0)
+    # Intervals are whole seconds, so whole half-seconds of a gap decide how it rounds. Few are distinct.
+    tally = keepalive_gaps(frames).groupBy(*DEVICE, floor_div(F.col("gap_us"), SECOND // 2).alias("halves")).count()
+    configured, spanned, gaps = F.col("poll_interval_s").cast("long"), F.col("spanned"), F.col("count")
     return (
-        keepalive_gaps(frames)
-        .join(devices.where("poll_interval_s > 0"), list(DEVICE))
-        .withColumn("intervals", floor_div(2 * F.col("gap_us") + interval_us, 2 * interval_us))
+        tally.join(devices.where("poll_interval_s > 0"), list(DEVICE))
+        .withColumn("spanned", floor_div(F.col("halves") + configured, 2 * configured))
         .groupBy(*DEVICE)
         .agg(
-            (F.count("*") + 1).alias("keepalives"),
-            F.sum(lost).alias("missed"),
-            F.count_if(intervals > OUTAGE_INTERVALS).alias("outages"),
+            (F.sum(gaps) + 1).alias("keepalives"),
+            F.sum(F.when(spanned.between(1, OUTAGE_INTERVALS), (spanned - 1) * gaps).otherwise(0)).alias("missed"),
+            F.sum(F.when(spanned > OUTAGE_INTERVALS, gaps).otherwise(0)).alias("outages"),
         )
         .withColumn("loss_pct", percent(F.col("missed"), F.col("missed") + F.col("keepalives")))
     )

@@ -1,7 +1,7 @@
 """Run a replay, and derive from its decisions everything the server would have produced."""
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from radiofleet.replay.fixed_point import MAX_ITERATIONS, decide_by_fixed_point
 from radiofleet.replay.ordered_pass import decide_in_order
 from radiofleet.replay.state import empty_state, queued_commands, registered_devices, unclosed_sessions
 from radiofleet.sources.schemas import LOG_FIELDS
-from radiofleet.sources.scratch import materialize
+from radiofleet.sources.scratch import materialize, materialize_outcome
 
 # One task passes this many rows in seconds, and holds at most a few hundred bytes of state for each.
 ROWS_PER_TASK = 2_000_000
@@ -207,6 +207,18 @@ class Replay:
         )
 
 
+def _decide(uplinks: DataFrame, state: DataFrame, ttl_s: int, rows_per_task: int, max_iterations: int) -> DataFrame:
+    sizes = uplinks.select("network_id").union(state.select("network_id")).groupBy("network_id").count()
+    large = sizes.where(F.col("count") > rows_per_task).select("network_id")
+    if large.isEmpty():
+        return decide_in_order(uplinks, state, ttl_s)
+    large = materialize(large)
+    of_small = [rows.join(large, "network_id", "left_anti") for rows in (uplinks, state)]
+    of_large = [rows.join(large, "network_id", "left_semi") for rows in (uplinks, state)]
+    iterated = decide_by_fixed_point(*of_large, ttl_s, rows_per_task, max_iterations)
+    return decide_in_order(*of_small, ttl_s).unionByName(iterated)
+
+
 def replay(
     frames: DataFrame,
     state: DataFrame | None = None,
@@ -224,16 +236,7 @@ def replay(
     uplinks = with_frame_fields(as_events(valid_frames(frames))).select(
         *DEVICE, "us", "seq", "target_address", "body", *_LOGGED_FIELDS
     )
-    sizes = frames.select("network_id").union(state.select("network_id")).groupBy("network_id").count()
-    large = sizes.where(F.col("count") > rows_per_task).select("network_id")
-    if large.isEmpty():
-        decided = decide_in_order(uplinks, state, ttl_s)
-    else:
-        large = materialize(large)
-        of_small = [rows.join(large, "network_id", "left_anti") for rows in (uplinks, state)]
-        of_large = [rows.join(large, "network_id", "left_semi") for rows in (uplinks, state)]
-        decided = decide_in_order(*of_small, ttl_s).unionByName(
-            decide_by_fixed_point(*of_large, ttl_s, rows_per_task, max_iterations)
-        )
-    events = materialize(decided).withColumns({"ts": F.timestamp_micros("us"), "at": F.struct("us", "seq")})
+    decide = partial(_decide, uplinks, state, ttl_s, rows_per_task, max_iterations)
+    decided = materialize_outcome(frames.sparkSession, decide)
+    events = decided.withColumns({"ts": F.timestamp_micros("us"), "at": F.struct("us", "seq")})
     return Replay(frames, events, state, ttl_s)

@@ -130,7 +130,7 @@ def as_of(probes: DataFrame, facts: DataFrame, order: Order, folds: Mapping[str,
 
 
 def trailing_sum(
-    rows: DataFrame, order: Order, value: str, length: int, name: str, block_rows: int = 100_000
+    rows: DataFrame, order: Order, value: str, length: int, name: str, block_rows: int = 20_000
 ) -> DataFrame:
     """Add the sum of ``value`` over the ``length`` rows before each row; null where there are fewer.
 

@@ -11,6 +11,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Iterations and micro-batches repeat more stages than the default cache of generated code holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM does not compile longer methods, which makes them slower than no code generation at all.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

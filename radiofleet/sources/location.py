@@ -1,5 +1,7 @@
 """Folder operations through Hadoop's file system API, so that every path Spark can read works."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -37,8 +39,18 @@ class Location:
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise OSError(f"cannot rename {self.qualified()} to {target.qualified()}")
 
-    def create_temporary(self) -> None:
-        """Create this folder, which must be new, and have it removed when the application ends."""
-        if self.exists() or not self._fs.mkdirs(self._path):
-            raise OSError(f"cannot create a new folder at {self.qualified()}")
+
+class TemporaryFolder(Location):
+    """A folder with a new random name, made here and removed at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.path = f"{parent.rstrip('/')}/radiofleet-{uuid.uuid4().hex}"
+        super().__init__(spark, self.path)
+        if not self._fs.mkdirs(self._path):
+            raise OSError(f"cannot create {self.path}")
         self._fs.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)

@@ -37,23 +37,27 @@ def _as_text(log: DataFrame) -> DataFrame:
     ).withColumnRenamed("logged_at", CSV_HEADER[0])
 
 
-def write_message_log(log: DataFrame, path: str, file_format: str = "csv") -> None:
-    """Append log rows under ``path/run_id=<run>``, each file in log order. A long run gets several files."""
+def write_message_log(log: DataFrame, path: str, file_format: str = "csv", by: str = "run_id") -> None:
+    """Append log rows under ``path/<by>=<value>``, each file in log order. A large group gets several files.
+
+    A replayed log has no runs; export it ``with_clocks`` and by ``network_id``.
+    """
     _check(file_format)
+    ties = [name for name in ("log_id", "seq", "step") if name in log.columns]
     rows = (
         blank_like_the_log(log)
-        .hint("rebalance", "run_id")
-        .sortWithinPartitions("run_id", "server_timestamp", "log_id")
-        .select("run_id", *LOG_FIELDS)
+        .hint("rebalance", by)
+        .sortWithinPartitions(by, "server_timestamp", *ties)
+        .select(by, *LOG_FIELDS)
     )
     writer = rows.write
     if file_format == "csv":
         writer = _as_text(rows).write.options(**_CSV_DIALECT, lineSep="\r\n", emptyValue="")
-    writer.option("maxRecordsPerFile", ROWS_PER_FILE).save(path, file_format, mode="append", partitionBy="run_id")
+    writer.option("maxRecordsPerFile", ROWS_PER_FILE).save(path, file_format, mode="append", partitionBy=by)
 
 
 def read_log_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV exports back with the timestamp and the success flag as they were written."""
+    """Read a CSV export by run back with the timestamp and the success flag as they were written."""
     as_written = {"logged_at": "timestamp_text STRING", "success": "success_text STRING"}
     fields = [as_written.get(name, f"{name} {kind}") for name, kind in LOG_FIELDS.items()]
     rows = spark.read.schema(", ".join([*fields, "run_id BIGINT"])).options(**_CSV_DIALECT).csv(path, multiLine=True)
@@ -61,7 +65,7 @@ def read_log_text(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_message_log(spark: SparkSession, path: str, file_format: str = "csv") -> DataFrame:
-    """Read exports back as ``run_id`` and the twelve typed fields. For foreign files see ``captures``."""
+    """Read an export by run back as ``run_id`` and the twelve typed fields. For other CSV logs see ``captures``."""
     _check(file_format)
     if file_format == "parquet":
         rows = spark.read.schema(f"{LOG_LINE}, run_id BIGINT").parquet(path)

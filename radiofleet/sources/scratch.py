@@ -1,14 +1,18 @@
 """Intermediate results on shared storage, where they survive the loss of any executor."""
 
 import tempfile
-import uuid
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from radiofleet.sources.location import Location
+from radiofleet.sources.location import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
@@ -19,11 +23,25 @@ def _shared_folder(spark: SparkSession) -> str:
     raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made within the block when it ends, so that a long job does not pile them up."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_scope.reset, _scope.set(cleanup))
+        yield
+
+
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder on shared storage that lasts until the application ends."""
-    path = f"{_shared_folder(spark).rstrip('/')}/radiofleet-{uuid.uuid4().hex}"
-    Location(spark, path).create_temporary()
-    return path
+    """A new, empty folder on shared storage. It lasts as long as its ``scratch_scope``, or else the application."""
+    folder = TemporaryFolder(spark, _shared_folder(spark))
+    if cleanup := _scope.get():
+        cleanup.callback(folder.remove)
+    return folder.path
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -32,6 +50,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage as a checkpoint does, and later steps also get column pruning and a true size
     from which Spark can choose its join strategy.
     """
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _store(rows, scratch_folder(rows.sparkSession))
+
+
+def materialize_outcome(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what an iterative computation returns, and remove the scratch tables it made on the way."""
+    folder = scratch_folder(spark)
+    with scratch_scope():
+        return _store(compute(), folder)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from radiofleet.sources.results import UpsertTable
+from radiofleet.sources.scratch import scratch_scope
 
 
 class StreamJob(ABC):
@@ -34,7 +35,8 @@ class StreamJob(ABC):
         """Take a micro-batch at each interval, such as ``"1 minute"``, or else stop at the end of the input."""
         writer = self.prepare(*streams).writeStream.outputMode(self.output_mode)
         triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return triggered.foreachBatch(self.write_batch).start(checkpointLocation=f"{self.folder}/checkpoint")
+        write_batch = scratch_scope()(self.write_batch)
+        return triggered.foreachBatch(write_batch).start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Process all the input that has arrived, stop, and return the result."""

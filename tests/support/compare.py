@@ -51,3 +51,8 @@ def assert_same_rows(actual: Result, expected: Result) -> None:
             f"got {got}, expected {wanted} ({len(actual_rows)} rows against {len(expected_rows)})"
         )
     assert len(actual_rows) == len(expected_rows), f"{len(actual_rows)} rows, expected {len(expected_rows)}"
+
+
+def physical_plan(result: DataFrame) -> str:
+    """The text that ``explain("formatted")`` prints."""
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")

@@ -5,14 +5,15 @@ from pathlib import Path
 import pytest
 
 from radiofleet.jobs.captures import DETAIL_TABLES, analyze_captures, load_captures
-from radiofleet.operators.messages import blank_like_the_log
+from radiofleet.operators.messages import blank_like_the_log, with_clocks
+from radiofleet.replay.server import replay
 from radiofleet.sources.captures import CaptureFolder, stream_capture_lines
 from radiofleet.sources.log_files import FORMATS, read_message_log, write_message_log
 from radiofleet.sources.results import SnapshotTable
 from radiofleet.sources.schemas import CSV_HEADER, LOG_FIELDS
 from radiofleet.sources.tables import read_table
 from radiofleet.streaming.captures import CaptureLoader
-from tests.support.builders import log
+from tests.support.builders import A, B, frames, log
 from tests.support.capture_model import CaptureModel
 from tests.support.compare import assert_same_rows, rows_of
 
@@ -122,6 +123,14 @@ def test_an_export_is_in_the_exchange_format(spark, tmp_path):
     ]
 
 
+def test_a_replayed_log_can_be_exported_and_loaded_as_captures(spark, tmp_path):
+    script = [(0, B, "01"), (1, A, "02", {"rssi": -80.5}), (2, A, "0300b2"), (60, B, "01"), (65.0019, B, "04")]
+    replayed = with_clocks(replay(frames(spark, *script)).message_log(), "-03:00")
+    write_message_log(replayed, str(tmp_path / "export"), by="network_id")
+    loaded = load_captures(spark, str(tmp_path / "export"), str(tmp_path / "output"))
+    assert_same_rows(loaded.select(*LOG_FIELDS), replayed.select(*LOG_FIELDS))
+
+
 @pytest.mark.parametrize("file_format", FORMATS)
 def test_appended_exports_read_back_whole(spark, awkward_dir, tmp_path, file_format):
     whole = read_table(spark, awkward_dir, "message_log")

@@ -1,17 +1,36 @@
 """Every query that SQL can state gives the same rows as its definition does in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from radiofleet.plans.catalog import QUERIES
 from radiofleet.plans.definitions import defined_queries, definition
-from tests.support.compare import assert_same_rows, duckdb_rows
+from tests.support.compare import assert_same_rows, duckdb_rows, physical_plan
+
+
+@pytest.fixture(scope="module")
+def outcomes(spark, request):
+    """Futures of the rows and plan of each selected case. One small query alone would leave most cores idle."""
+
+    def run(name, data_dir):
+        result = QUERIES[name](spark, data_dir)
+        return result.toArrow(), physical_plan(result)
+
+    selected = (item.callspec.params for item in request.session.items if item.module is request.module)
+    cases = [(case["name"], request.getfixturevalue(case["folder"])) for case in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
 @pytest.mark.parametrize("name", defined_queries())
-def test_query_matches_its_definition(spark, request, name, folder):
+def test_query_matches_its_definition_without_pairing_all_rows(outcomes, request, name, folder):
     data_dir = request.getfixturevalue(folder)
-    result, expected = QUERIES[name](spark, data_dir), duckdb_rows(data_dir, definition(name))
+    expected = duckdb_rows(data_dir, definition(name))
+    rows, plan = outcomes[name, data_dir].result()
     assert expected.num_rows > 0
-    assert result.columns == expected.column_names
-    assert_same_rows(result, expected)
+    assert rows.column_names == expected.column_names
+    assert_same_rows(rows, expected)
+    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan

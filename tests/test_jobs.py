@@ -3,6 +3,7 @@
 import base64
 import json
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from radiofleet.jobs import ingest, presence, replay
 from radiofleet.replay.state import device_states
 from radiofleet.sources.results import AppendTable, SnapshotTable, UpsertTable
-from radiofleet.sources.scratch import materialize
+from radiofleet.sources.scratch import materialize, materialize_outcome, scratch_folder
 from radiofleet.sources.tables import table_path
 from tests.support.builders import A, B, C, N, at, frame_rows, land, land_json, read_rows, record_rows
 from tests.support.compare import assert_same_rows, rows_of
@@ -132,3 +133,17 @@ def test_upserts_read_the_same_before_and_after_compaction(spark, tmp_path):
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir")).as_uri()
     assert all(file.startswith(shared) for file in materialize(spark.range(3)).inputFiles())
+
+
+def test_only_the_outcome_of_an_iteration_stays_in_the_shared_folder(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    outcome = materialize_outcome(spark, lambda: materialize(materialize(spark.range(3))))
+    assert outcome.count() == 3
+    assert before < set(shared.iterdir()) and len(list(shared.iterdir())) == len(before) + 1
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(SimpleNamespace(conf={}, sparkContext=context))
