@@ -16,9 +16,14 @@ def floor_div(value: Column, divisor: Column | int) -> Column:
     return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))
 
 
+def is_finite(value: Column) -> Column:
+    """Whether a value is neither NaN nor infinite."""
+    return F.abs(value) < math.inf
+
+
 def finite(value: Column) -> Column:
     """The value, or null if it is NaN or infinite."""
-    return F.when(F.abs(value) < math.inf, value)
+    return F.when(is_finite(value), value)
 
 
 def nonzero(value: Column) -> Column:
@@ -31,9 +36,9 @@ def nonempty(text: Column) -> Column:
     return F.when(F.octet_length(text) > 0, text)
 
 
-def reading(value: Column) -> Column:
-    """A usable radio reading. Gateways report zero when they have measured nothing."""
-    return finite(nonzero(value))
+def is_reading(value: Column) -> Column:
+    """Whether a radio reading is usable. Gateways report zero when they have measured nothing."""
+    return (value != 0) & is_finite(value)
 
 
 def percent(part: Column, whole: Column) -> Column:

@@ -12,6 +12,9 @@ RECEIVE_S = 0.1
 # Bytes the link layer adds to each frame.
 FRAME_OVERHEAD_BYTES = 13
 
+# The lowest SNR, in dB, at which a LoRa receiver can demodulate each spreading factor.
+SNR_FLOOR_DB = {"SF7": -7.5, "SF8": -10.0, "SF9": -12.5, "SF10": -15.0, "SF11": -17.5, "SF12": -20.0}
+
 
 def frame_charge_mas(tx_ma: Column, tx_s: Column) -> Column:
     """Milliampere-seconds for one transmission and its receive window."""

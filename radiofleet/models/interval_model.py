@@ -1,65 +1,64 @@
 """Telling a run's polling interval from its log, so that unlabelled runs can join the comparison.
 
-The model is a nearest-centre classifier on a logarithmic scale. A run's feature is its median gap between
-KEEPALIVEs, and a label's centre is the median feature of its training runs. Learning the centres, rather
-than taking the labels at face value, allows for the time a device spends awake between intervals.
+A run's own median gap between KEEPALIVEs misleads when one device was left at a shorter interval, since
+that device then supplies most of the gaps. So each device counts once, in a histogram of the devices'
+median gaps, and naive Bayes learns from the labelled runs which mixtures go with which planned interval.
 """
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import StringIndexer
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from radiofleet.functions.numeric import band
+from radiofleet.functions.clock import SECOND
 from radiofleet.models.holdout import is_held_out
 from radiofleet.operators.messages import is_type, log_events, with_condition
 from radiofleet.scale.quantiles import median
 from radiofleet.scale.running import highest, running, timeline
 from radiofleet.sources.scratch import materialize
 
+# Logarithmic bins, each 28% wider than the one before, from under a second to over five hours.
+_BINS = 40
+_BINS_PER_E_FOLD = 4
+# A device also counts a little in the bins around its own, so that a gap unseen in training goes to the
+# label with the closest ones. This is the power of the distance by which that share falls.
+_FALL_OFF = 6
+_SMOOTHING = 1e-4
 
-def _median_gaps(log: DataFrame) -> DataFrame:
-    keepalives = log_events(log.where(is_type("KEEPALIVE")))
-    previous = {"previous_us": highest(F.col("us")).before()}
-    gaps = running(keepalives, timeline(["run_id", "source_device_id"], []), previous).select(
-        "run_id", (F.col("us") - F.col("previous_us")).alias("gap_us")
-    )
-    return median(gaps, ["run_id"], "gap_us", "gap_us").drop("n")
+_SENDER = ("run_id", "source_device_id")
 
 
-def _fit_centres(training: DataFrame) -> list[Row]:
-    """Each centre's ``band``, ``label`` and ``rarity``. A band keeps only its commonest label, so they are few."""
-    sizes = training.groupBy("run_interval_s").agg((-F.log(F.count("*"))).alias("rarity"))
-    return (
-        sizes.join(median(training, ["run_interval_s"], "gap_us", "centre_us"), "run_interval_s", "left")
-        .groupBy(band(F.col("centre_us")).alias("band"))
-        .agg(F.min(F.struct("rarity", F.col("run_interval_s").alias("label"))).alias("commonest"))
-        .select("band", "commonest.*")
-        .collect()
+def _gap_histograms(log: DataFrame) -> DataFrame:
+    """Per run with KEEPALIVEs, the ``histogram`` of its devices by the bin of their median gap."""
+    keepalives = log_events(log.where(is_type("KEEPALIVE")))
+    gap_s = (F.col("us") - F.col("previous_us")) / SECOND
+    gaps = (
+        running(keepalives, timeline(_SENDER, []), {"previous_us": highest(F.col("us")).before()})
+        .where("previous_us IS NOT NULL")
+        .withColumn("bin", F.least(F.floor(F.log1p(gap_s) * _BINS_PER_E_FOLD), F.lit(_BINS - 1)))
     )
+    counts = [F.sum((1 + F.abs(F.col("bin") - each)) ** -_FALL_OFF) for each in range(_BINS)]
+    return median(gaps, _SENDER, "bin", "bin").groupBy("run_id").agg(F.array(*counts).alias("histogram"))
 
 
-def _predict(centres: list[Row]) -> Column:
-    """The label with the least distance in bands plus rarity. A run without gaps gets the commonest label."""
-    if not centres:
-        return F.lit(None).cast("int")
-    commonest = min(centres, key=lambda centre: (centre.rarity, centre.label)).label
-    candidates = [
-        F.struct(
-            (F.abs(band(F.col("gap_us")) - centre.band) + centre.rarity).alias("cost"),
-            F.lit(centre.label).alias("label"),
-        )
-        for centre in centres
-    ]
-    comparable = F.filter(F.array(*candidates), lambda candidate: candidate["cost"].isNotNull())
-    return F.coalesce(F.array_min(comparable)["label"], F.lit(commonest))
+def _with_predictions(examples: DataFrame) -> DataFrame:
+    training = examples.where("role = 'train'")
+    if training.isEmpty():
+        return examples.withColumn("predicted", F.lit(None))
+    classes = StringIndexer(inputCol="run_interval_s", outputCol="label").fit(training)
+    model = NaiveBayes(smoothing=_SMOOTHING).fit(classes.transform(training))
+    return model.transform(examples).withColumn("predicted", F.lit(classes.labels)[F.col("prediction").cast("int")])
 
 
 def infer_run_interval(log: DataFrame, runs: DataFrame) -> DataFrame:
     """Each logged run with its ``role`` (train, test or unlabelled), its label and the predicted interval."""
     role = F.when(F.col("run_interval_s").isNull(), "unlabelled").when(is_held_out(), "test").otherwise("train")
+    histogram = F.coalesce("histogram", F.array_repeat(F.lit(0), _BINS))
     examples = materialize(
         with_condition(log.select("run_id").distinct(), runs)
-        .join(_median_gaps(log), "run_id", "left")
-        .select("run_id", role.alias("role"), "run_interval_s", "gap_us")
+        .join(_gap_histograms(log), "run_id", "left")
+        .select("run_id", role.alias("role"), "run_interval_s", array_to_vector(histogram).alias("features"))
     )
-    centres = _fit_centres(examples.where("role = 'train'"))
-    return examples.withColumn("predicted_interval_s", _predict(centres)).drop("gap_us")
+    predicted = F.col("predicted").cast("int").alias("predicted_interval_s")
+    return _with_predictions(examples).select("run_id", "role", "run_interval_s", predicted)

@@ -9,7 +9,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from radiofleet.functions.numeric import reading
+from radiofleet.functions.numeric import is_reading
 from radiofleet.operators.delays import ENOUGH_SAMPLES
 from radiofleet.operators.uplinks import valid_uplinks
 from radiofleet.protocol import DEVICE
@@ -51,7 +51,7 @@ def _centres(assigned: DataFrame, classes: int) -> list[Point]:
 
 def cluster_link_profiles(frames: DataFrame, classes: int = 3, min_frames: int = ENOUGH_SAMPLES) -> DataFrame:
     """Each well-measured device with its mean readings and its ``cluster``, from 0 for the weakest."""
-    measured = frames.where(reading(F.col("rssi")).isNotNull() & reading(F.col("snr")).isNotNull())
+    measured = frames.where(is_reading(F.col("rssi")) & is_reading(F.col("snr")))
     profiles = materialize(
         valid_uplinks(measured, "rssi", "snr")
         .groupBy(*DEVICE)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from radiofleet.functions.clock import SECOND
-from radiofleet.functions.numeric import reading
+from radiofleet.functions.numeric import is_reading
 from radiofleet.operators.delays import ENOUGH_SAMPLES
 from radiofleet.operators.fleet import keepalive_gaps
 from radiofleet.operators.uplinks import valid_uplinks
@@ -39,7 +39,7 @@ def device_traits(frames: DataFrame, devices: DataFrame) -> DataFrame:
     ``interval_ratio`` is the median gap between KEEPALIVEs over the configured interval, and
     ``interval_jitter`` the gaps' interquartile range over their median.
     """
-    rssi, snr = reading(F.col("rssi")), reading(F.col("snr"))
+    rssi, snr = (F.when(is_reading(F.col(name)), F.col(name)) for name in ("rssi", "snr"))
     shares = {"discover_share": DISCOVER, "command_share": COMMAND, "ack_share": ACK}
     traffic = (
         valid_uplinks(frames, "type_code", "rssi", "snr")

@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from radiofleet.functions.clock import END_OF_TIME, whole_ms
 from radiofleet.functions.frames import command_frame, device_address, to_base64
-from radiofleet.operators.registry import periods_swept_by_every_discover
+from radiofleet.operators.presence import frame_periods
+from radiofleet.operators.registry import registered_periods
 from radiofleet.operators.uplinks import valid_uplinks
-from radiofleet.protocol import COMMAND, DEVICE, DOWNLINK_BODY, DOWNLINK_TOPIC, PRESENCE_TTL_S
+from radiofleet.protocol import COMMAND, DEVICE, DISCOVER, DOWNLINK_BODY, DOWNLINK_TOPIC, PRESENCE_TTL_S
 from radiofleet.scale.queues import serve_in_order
 from radiofleet.scale.running import as_of, highest, lowest, timeline
+from radiofleet.sources.scratch import materialize
 
 TARGET = ("network_id", "target_device_id")
 
@@ -39,7 +41,8 @@ def find_targets(commands: DataFrame, periods: DataFrame) -> DataFrame:
 def resolve_command_targets(frames: DataFrame, ttl_s: int = PRESENCE_TTL_S) -> DataFrame:
     """Resolve each COMMAND, taking every DISCOVER as a sweep, and say how long its target had been silent."""
     commands = valid_uplinks(frames, "target_address", type_code=COMMAND)
-    resolved = find_targets(commands, periods_swept_by_every_discover(frames, ttl_s))
+    periods = registered_periods(frame_periods(frames, ttl_s), valid_uplinks(frames, type_code=DISCOVER))
+    resolved = materialize(find_targets(commands, periods))
     heard = valid_uplinks(frames).withColumnRenamed("device_id", "target_device_id")
     return as_of(resolved, heard, timeline(TARGET), {"heard_us": highest(F.col("us"))}).select(
         "seq",
@@ -56,18 +59,19 @@ def deliver_commands(commands: DataFrame, frames: DataFrame) -> DataFrame:
 
     The delivery columns are null for a command that is still pending.
     """
-    queued_us = F.unix_micros("queued_at")
-    arrivals = (
+    frame_hex = F.hex(command_frame(F.col("body"))).alias("frame_hex")
+    queued = (
         commands.where("target_device_id IS NOT NULL")
-        .select("command_id", *TARGET, command_frame(F.col("body")).alias("frame"), queued_us.alias("us"))
+        .select("command_id", *TARGET, frame_hex, F.unix_micros("queued_at").alias("us"))
         .distinct()
-        .withColumn("at", F.struct("us", F.col("command_id").alias("seq")))
     )
-    chances = valid_uplinks(frames).withColumnRenamed("device_id", "target_device_id").select(*TARGET, "us", "at")
-    return serve_in_order(arrivals, chances, timeline(TARGET, ["change", "at"])).select(
+    arrivals = queued.withColumn("at", F.struct("us", F.col("command_id").alias("seq")))
+    chances = valid_uplinks(frames).withColumnRenamed("device_id", "target_device_id")
+    served = serve_in_order(arrivals, chances, timeline(TARGET, ["change", "at"]))
+    return queued.join(served.select(F.col("at.seq").alias("command_id"), "served_at"), "command_id").select(
         "command_id",
         *TARGET,
-        F.hex("frame").alias("frame_hex"),
+        "frame_hex",
         F.col("served_at.seq").alias("delivered_seq"),
         F.timestamp_micros("served_at.us").alias("delivered_at"),
         whole_ms(F.col("served_at.us") - F.col("us")).alias("wait_ms"),

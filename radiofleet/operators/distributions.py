@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from radiofleet.functions.numeric import finite
+from radiofleet.functions.numeric import is_finite
 from radiofleet.operators.delays import completed_delays, seconds
 from radiofleet.operators.messages import has_label, with_condition
 from radiofleet.protocol import CONDITION
@@ -23,7 +23,8 @@ def _histogram(tally: DataFrame, by: Sequence[str], bins: int, constant_margin:
     Bins include their lower edge, and the last one both. Empty bins are kept.
     """
     margin = F.when(F.min("value") == F.max("value"), constant_margin).otherwise(0.0)
-    ranges = tally.groupBy(*by).agg(
+    # Using the count keeps Spark from computing a second tally without it.
+    ranges = tally.where("count > 0").groupBy(*by).agg(
         (F.min("value") - margin).alias("start"),
         (F.max("value") - F.min("value").cast("double") + 2 * margin).alias("width"),
     )
@@ -55,7 +56,7 @@ def delay_histogram(log: DataFrame, by: Sequence[str] = (), bins: int = DELAY_BI
 
 
 def _rssi_tally(log: DataFrame, by: Sequence[str]) -> DataFrame:
-    return log.where(finite(F.col("rssi")).isNotNull()).groupBy(*by, F.col("rssi").alias("value")).count()
+    return log.where(is_finite(F.col("rssi"))).groupBy(*by, F.col("rssi").alias("value")).count()
 
 
 def _rssi_bins(tally: DataFrame, by: Sequence[str], bins: int) -> DataFrame:

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from radiofleet.functions import power
 from radiofleet.functions.clock import DAY, HOUR, SECOND, utc_day
-from radiofleet.functions.numeric import band, floor_div
-from radiofleet.operators.delays import median_delay
+from radiofleet.functions.numeric import band, floor_div, is_reading
+from radiofleet.operators.delays import ENOUGH_SAMPLES, median_delay
 from radiofleet.operators.fleet import observed_intervals
 from radiofleet.operators.uplinks import valid_frames, valid_uplinks
 from radiofleet.protocol import CONDITION, DEVICE
+from radiofleet.scale.quantiles import order_statistics
 from radiofleet.scale.running import Order, highest, running
 
 DUTY_CYCLE_LIMIT = 0.01
@@ -40,17 +41,18 @@ def estimate_battery_life(
     return _with_battery_life(settings, profiles, "spreading_factor", "poll_interval_s", capacity_mah)
 
 
+def _last_labels(frames: DataFrame) -> DataFrame:
+    """Each device heard, with the ``spreading_factor`` of the last of its frames that names one."""
+    labelled_at = F.when(F.col("spreading_factor").isNotNull(), F.struct("ts", "seq"))
+    last_label = F.max_by("spreading_factor", labelled_at).alias("spreading_factor")
+    return valid_frames(frames).groupBy(*DEVICE).agg(last_label)
+
+
 def observed_battery_life(
     frames: DataFrame, profiles: DataFrame, capacity_mah: float = power.BATTERY_MAH
 ) -> DataFrame:
     """The same at the spreading factor a device last used and its median gap between KEEPALIVEs."""
-    when_labelled = F.when(F.col("spreading_factor").isNotNull(), F.struct("ts", "seq"))
-    settings = (
-        valid_frames(frames)
-        .groupBy(*DEVICE)
-        .agg(F.max_by("spreading_factor", when_labelled).alias("spreading_factor"))
-        .join(observed_intervals(frames), list(DEVICE), "left")
-    )
+    settings = _last_labels(frames).join(observed_intervals(frames), list(DEVICE), "left")
     return _with_battery_life(settings, profiles, "spreading_factor", "observed_interval_s", capacity_mah)
 
 
@@ -83,6 +85,28 @@ def airtime_duty_cycle(frames: DataFrame, limit: float = DUTY_CYCLE_LIMIT) -> Da
     )
 
 
+def recommend_spreading_factor(
+    frames: DataFrame, margin_db: float = 10.0, min_readings: int = ENOUGH_SAMPLES
+) -> DataFrame:
+    """The fastest spreading factor at which nine in ten of a device's frames would keep ``margin_db`` of SNR.
+
+    If none would, the slowest is recommended. ``airtime_ratio`` compares a KEEPALIVE's time on air, and so
+    roughly its energy, at that factor and at the one the device last used.
+    """
+    readings = valid_uplinks(frames.where(is_reading(F.col("snr"))), "snr")
+    weak_snr = order_statistics(readings, DEVICE, "snr", {"snr_p10": lambda n: F.ceil(n / 10)})
+    viable = [F.when(F.col("snr_p10") >= floor + margin_db, label) for label, floor in power.SNR_FLOOR_DB.items()]
+    recommended, current = (
+        power.airtime_us(power.factor_number(F.col(name)), F.lit(1)) for name in ("recommended_sf", "spreading_factor")
+    )
+    return (
+        _last_labels(frames)
+        .join(weak_snr.where(F.col("n") >= min_readings).withColumnRenamed("n", "readings"), list(DEVICE))
+        .withColumn("recommended_sf", F.coalesce(*viable, F.lit("SF12")))
+        .withColumn("airtime_ratio", recommended / current)
+    )
+
+
 def latency_energy_tradeoff(
     log: DataFrame, profiles: DataFrame, capacity_mah: float = power.BATTERY_MAH
 ) -> DataFrame:

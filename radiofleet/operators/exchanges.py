@@ -1,10 +1,13 @@
 """Following logged exchanges from DISCOVER through the queue to the ACK."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from radiofleet.functions.clock import SECOND, log_time
 from radiofleet.functions.numeric import wilson_interval
+from radiofleet.operators.delays import delay_ms, seconds
 from radiofleet.operators.messages import (
     from_device,
     from_server,
@@ -18,7 +21,7 @@ from radiofleet.protocol import CONDITION
 from radiofleet.scale.joins import join_groups
 from radiofleet.scale.quantiles import quantiles
 from radiofleet.scale.queues import serve_in_order
-from radiofleet.scale.running import latest, running, timeline
+from radiofleet.scale.running import highest, latest, running, timeline
 from radiofleet.sources.scratch import materialize
 
 ACK_TIMEOUT_S = 60
@@ -142,3 +145,35 @@ def command_loss_funnel(log: DataFrame, runs: DataFrame) -> DataFrame:
         )
         .drop("acks")
     )
+
+
+def stale_session_delays(log: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """How much of the logged delay comes from commands binding to old sessions.
+
+    A closed session is *stale* if its sender had sent a newer DISCOVER before the session's last command.
+    The exchange really began with that DISCOVER, so the time between the two is ``excess``. Only sessions
+    whose DISCOVER, command and delay are all in the log are counted. ``by`` may not split a run.
+    """
+    requests = log_events(log.where(from_device("DISCOVER") | from_device("COMMAND")))
+    newest = {"newest_us": highest(F.when(is_type("DISCOVER"), F.col("us")))}
+    session = list(dict.fromkeys([*by, "run_id", "session_id"]))
+    sessions = (
+        running(requests, timeline(["run_id", "source_device_id"]), newest)
+        .unionByName(log.where(is_type("ACK")), allowMissingColumns=True)
+        .where("session_id IS NOT NULL")
+        .groupBy(*session)
+        .agg(
+            F.min(F.when(is_type("DISCOVER"), F.col("us"))).alias("opened_us"),
+            F.max(F.when(is_type("COMMAND"), F.col("newest_us"))).alias("begun_us"),
+            F.min(delay_ms()).alias("delay_ms"),
+        )
+        .dropna(subset=["opened_us", "begun_us", "delay_ms"])
+    )
+    excess_s = F.greatest(F.col("begun_us") - F.col("opened_us"), F.lit(0)) / SECOND
+    return sessions.groupBy(*by).agg(
+        F.count("*").alias("sessions"),
+        F.count_if(excess_s > 0).alias("stale"),
+        F.avg(seconds("delay_ms")).alias("logged_mean_s"),
+        F.avg(seconds("delay_ms") - excess_s).alias("corrected_mean_s"),
+        F.max(excess_s).alias("max_excess_s"),
+    )

@@ -10,6 +10,8 @@ from radiofleet.protocol import DEVICE
 from radiofleet.scale.joins import join_groups
 from radiofleet.sources.scratch import materialize
 
+_ITERATIONS_PER_PLAN = 4
+
 
 def first_gateway_bias(records: DataFrame) -> DataFrame:
     """Per network, how much is lost by logging the first gateway's RSSI instead of the strongest."""
@@ -69,7 +71,9 @@ def gateway_signal_offsets(records: DataFrame, iterations: int = 10) -> DataFram
         F.sum("n").alias("readings"), F.count("*").alias("devices"), (F.sum("total") / F.sum("n")).alias("mean_rssi")
     )
     offsets = gateways.select("gateway_id", F.lit(0.0).alias("effect"))
-    for _ in range(iterations):
+    for done in range(iterations):
+        if done and done % _ITERATIONS_PER_PLAN == 0:
+            offsets = materialize(offsets)
         levels = refit(offsets, ["gateway_id"], list(DEVICE))
         offsets = refit(levels, list(DEVICE), ["gateway_id"])
     return gateways.join(offsets.select("gateway_id", F.round("effect", 6).alias("offset_db")), "gateway_id")

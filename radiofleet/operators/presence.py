@@ -102,12 +102,12 @@ def _with_activity(devices: DataFrame, ttl_s: int, now: datetime | None = None)
 def device_last_seen(frames: DataFrame, now: datetime | None = None, ttl_s: int = PRESENCE_TTL_S) -> DataFrame:
     """Each device's latest valid frame, and whether it is active at ``now`` or at its network's last frame."""
     heard = valid_frames(frames if now is None else frames.where(F.col("ts") <= now))
-    last = heard.groupBy(*DEVICE).agg(
-        F.max("ts").alias("last_seen"),
-        F.max(F.struct("ts", "seq", F.substring("payload", 1, 1).alias("first_byte"))).alias("frame"),
+    last = F.max(F.struct("ts", "seq", F.substring("payload", 1, 1).alias("first_byte")))
+    devices = heard.groupBy(*DEVICE).agg(
+        last["ts"].alias("last_seen"),
+        last["seq"].alias("last_seq"),
+        type_name(type_code(last["first_byte"])).alias("last_type"),
     )
-    last_type = type_name(type_code(F.col("frame.first_byte")))
-    devices = last.select(*DEVICE, "last_seen", F.col("frame.seq").alias("last_seq"), last_type.alias("last_type"))
     return _with_activity(devices, ttl_s, now)
 
 

@@ -11,9 +11,9 @@ from radiofleet.functions.clock import SECOND
 from radiofleet.functions.frames import device_address
 from radiofleet.functions.numeric import floor_div
 from radiofleet.operators.messages import from_server, log_events
-from radiofleet.operators.presence import frame_periods, log_periods
+from radiofleet.operators.presence import log_periods
 from radiofleet.operators.uplinks import as_events, valid_frames, valid_uplinks
-from radiofleet.protocol import COMMAND, DEVICE, DISCOVER, PRESENCE_TTL_S
+from radiofleet.protocol import COMMAND, DEVICE, PRESENCE_TTL_S
 from radiofleet.scale.running import NETWORK_SLICE_US, as_of, lowest, timeline
 
 ADDRESS = ("network_id", "address")
@@ -41,11 +41,6 @@ def registered_periods(periods: DataFrame, sweeps: DataFrame, scope: str = "netw
     )
 
 
-def periods_swept_by_every_discover(frames: DataFrame, ttl_s: int = PRESENCE_TTL_S) -> DataFrame:
-    """``registered_periods`` of archived frames for a server that answers every DISCOVER with a roster."""
-    return registered_periods(frame_periods(frames, ttl_s), valid_uplinks(frames, type_code=DISCOVER))
-
-
 def registry_spells(log: DataFrame, ttl_s: int = PRESENCE_TTL_S) -> DataFrame:
     """Each stay of a device in a run's registry: the rows that registered and evicted it, and its uplinks."""
     return (

@@ -14,10 +14,11 @@ from radiofleet.functions.frames import (
 )
 from radiofleet.functions.numeric import floor_div
 from radiofleet.operators.presence import count_active, frame_periods, log_periods
-from radiofleet.operators.registry import periods_swept_by_every_discover
+from radiofleet.operators.registry import registered_periods
 from radiofleet.operators.uplinks import valid_uplinks
 from radiofleet.protocol import DEVICE, DISCOVER, PRESENCE_TTL_S, ROSTER, ROSTER_CAPACITY
 from radiofleet.scale.joins import join_groups
+from radiofleet.sources.scratch import materialize
 
 _BUCKET = ["network_id", "bucket"]
 _BUCKET_US = PRESENCE_TTL_S * SECOND
@@ -71,11 +72,15 @@ def roster_counts(requests: DataFrame, periods: DataFrame) -> DataFrame:
     ).withColumn("success", (F.col("expected") == 0) | (F.col("found") > 0))
 
 
+def _requests_and_periods(frames: DataFrame, ttl_s: int) -> tuple[DataFrame, DataFrame]:
+    """The DISCOVERs, and the ``registered_periods`` of a server that answers every one with a roster."""
+    requests = materialize(valid_uplinks(frames, type_code=DISCOVER))
+    return requests, registered_periods(frame_periods(frames, ttl_s), requests)
+
+
 def roster_members(frames: DataFrame, ttl_s: int = PRESENCE_TTL_S) -> DataFrame:
     """For every DISCOVER, the other active devices, numbered from 0 in order of registration."""
-    requests, candidates = _bucketed(
-        valid_uplinks(frames, type_code=DISCOVER), periods_swept_by_every_discover(frames, ttl_s)
-    )
+    requests, candidates = _bucketed(*_requests_and_periods(frames, ttl_s))
     # With the bucket in its key, the window reuses the join's partitioning and the members are not shuffled.
     position = F.row_number().over(Window.partitionBy(*_BUCKET, "seq").orderBy("peer.registered")) - 1
     members = requests.join(candidates, _BUCKET).where(_is_member(F.col("peer")))
@@ -91,9 +96,8 @@ def roster_members(frames: DataFrame, ttl_s: int = PRESENCE_TTL_S) -> DataFrame:
 
 def pack_rosters(frames: DataFrame, ttl_s: int = PRESENCE_TTL_S) -> DataFrame:
     """For every DISCOVER, the roster frame that answers it, in hex, and its length."""
-    requests = valid_uplinks(frames, type_code=DISCOVER)
     return (
-        roster_frames(requests, periods_swept_by_every_discover(frames, ttl_s))
+        roster_frames(*_requests_and_periods(frames, ttl_s))
         .withColumns({"frame_hex": F.hex("payload"), "payload_size_bytes": F.octet_length("payload")})
         .drop("ts", "payload")
         .withColumnsRenamed(_REQUEST_NAMES)

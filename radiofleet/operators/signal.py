@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from radiofleet.functions.numeric import describe, finite, pearson, reading
+from radiofleet.functions.numeric import describe, finite, is_finite, is_reading, pearson
 from radiofleet.functions.student_t import mean_interval
 from radiofleet.operators.delays import ENOUGH_SAMPLES, delay_ms
 from radiofleet.operators.messages import from_device, has_label, with_condition
@@ -42,7 +42,7 @@ def rssi_uncertainty(log: DataFrame, runs: DataFrame) -> DataFrame:
     """Per test condition: the mean RSSI with its 95% interval, and the spread within and between devices."""
     sender = ("network_id", "source_device_id")
     per_run = (
-        log.where(from_device() & finite(F.col("rssi")).isNotNull())
+        log.where(from_device() & is_finite(F.col("rssi")))
         .groupBy("run_id", *sender)
         .agg(F.count("*").alias("n"), F.avg("rssi").alias("mean"), F.regr_sxx("rssi", "rssi").alias("squares"))
     )
@@ -93,7 +93,7 @@ def metric_correlations(log: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def _rssi_readings(frames: DataFrame) -> DataFrame:
-    return valid_uplinks(frames.where(reading(F.col("rssi")).isNotNull()), "rssi")
+    return valid_uplinks(frames.where(is_reading(F.col("rssi"))), "rssi")
 
 
 def weakest_links(frames: DataFrame, per_network: int = 3, min_readings: int = ENOUGH_SAMPLES) -> DataFrame:

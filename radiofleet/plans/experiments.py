@@ -64,6 +64,11 @@ def clipped_delay_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return clipping.clipped_delay_means(_log_with_conditions(spark, data_dir), CONDITION)
 
 
+def stale_session_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean delay as logged, and without the time that stale sessions add to it."""
+    return exchanges.stale_session_delays(_log_with_conditions(spark, data_dir), CONDITION)
+
+
 def compare_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether changing just one setting changes the mean delay."""
     return delays.compare_conditions(_log_with_conditions(spark, data_dir))

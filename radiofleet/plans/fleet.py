@@ -67,6 +67,11 @@ def signal_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return signal.signal_drop_alerts(read_table(spark, data_dir, "uplink_frames"))
 
 
+def recommend_spreading_factor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fastest spreading factor that each device's link supports, and the airtime it would take."""
+    return energy.recommend_spreading_factor(read_table(spark, data_dir, "uplink_frames"))
+
+
 def cluster_link_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Devices in three classes of link quality."""
     return link_profiles.cluster_link_profiles(read_table(spark, data_dir, "uplink_frames"))

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from radiofleet.functions.numeric import band
-from radiofleet.scale.joins import join_groups
 
 RankRule = Callable[[Column], Column]
 
@@ -33,6 +32,8 @@ def order_statistics(
     )
     wanted = {name: _holds(rule(F.col("n"))) for name, rule in ranks.items()}
 
+    # As a struct, a key with nulls joins like any other, and the window below reuses the join's shuffle.
+    cell = F.struct(*keys, "_band")
     group = Window.partitionBy(*keys)
     wanted_bands = (
         tally.groupBy(*keys, "_band")
@@ -40,14 +41,18 @@ def order_statistics(
         .withColumn("_below", F.sum("_count").over(group.orderBy("_band")) - F.col("_count"))
         .withColumn("n", F.sum("_count").over(group))
         .where(reduce(or_, wanted.values()))
-        .drop("_count")
+        .select(cell.alias("_wanted"), "_below", "n")
     )
 
-    within_band = Window.partitionBy(*keys, "_band").orderBy("_value")
+    # Keys are read from both sides, or a caller's filter on them would reach one side only and so make
+    # Spark compute the tally twice.
+    group_keys = [F.coalesce(F.col("_cell")[key], F.col("_wanted")[key]).alias(key) for key in keys]
+    within_band = Window.partitionBy("_cell").orderBy("_value")
     return (
-        join_groups(tally, wanted_bands, [*keys, "_band"])
+        tally.select(cell.alias("_cell"), "_value", "_count")
+        .join(wanted_bands, F.col("_cell") == F.col("_wanted"))
         .withColumn("_below", F.col("_below") + F.sum("_count").over(within_band) - F.col("_count"))
-        .groupBy(*keys, "n")
+        .groupBy(*group_keys, "n")
         .agg(*(F.max(F.when(holds, F.col("_value"))).alias(name) for name, holds in wanted.items()))
     )
 

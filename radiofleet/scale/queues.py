@@ -24,7 +24,9 @@ def queue_states(events: DataFrame, order: Order) -> DataFrame:
     part = [*order.keys, "_slice"]
     within = Window.partitionBy(*part).orderBy(*order.columns)
     so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = events.withColumn("_slice", order.slice_by).withColumns(
+    # With nulls ruled out here rather than by the join, both readers of the events share one shuffle.
+    sliced = events.withColumn("_slice", order.slice_by).where(" AND ".join(f"{key} IS NOT NULL" for key in part))
+    local = sliced.withColumns(
         {
             "_balance": F.sum("change").over(so_far),
             "_arrived": F.count_if(F.col("change") == ARRIVAL).over(so_far),
@@ -59,13 +61,12 @@ def queue_states(events: DataFrame, order: Order) -> DataFrame:
 
 
 def serve_in_order(arrivals: DataFrame, chances: DataFrame, order: Order) -> DataFrame:
-    """Add ``served_at`` to each arrival: the ``at`` of the chance that served it, or null while it waits.
+    """Each arrival's keys, ``us`` and ``at``, and ``served_at``: the ``at`` of the chance that served it, or null.
 
     ``order`` may sort on ``change``, which puts a chance ahead of an arrival that it ties with.
     """
-    events = arrivals.withColumn("change", F.lit(ARRIVAL)).unionByName(
-        chances.withColumn("change", F.lit(CHANCE)), allowMissingColumns=True
-    )
+    columns = [*order.keys, "us", "at"]
+    events = arrivals.select(*columns, F.lit(ARRIVAL).alias("change")).union(chances.select(*columns, F.lit(CHANCE)))
     arrives = F.col("change") == ARRIVAL
     # The k-th item served is the k-th to arrive, so a ticket number pairs the two events.
     ticket = F.when(arrives, F.col("arrived")).otherwise(F.col("arrived") - F.col("depth"))
@@ -76,5 +77,5 @@ def serve_in_order(arrivals: DataFrame, chances: DataFrame, order: Order) -> Dat
         .withColumn("_ticket", ticket)
         .withColumn("served_at", F.lead("at").over(pair))
         .where(arrives)
-        .select(*arrivals.columns, "served_at")
+        .select(*columns, "served_at")
     )

@@ -16,7 +16,7 @@ from radiofleet.functions.numeric import floor_div
 
 # Slice widths. A network or run is far busier than one of its devices, so it is cut finer.
 DEVICE_SLICE_US = HOUR
-NETWORK_SLICE_US = 5 * MINUTE
+NETWORK_SLICE_US = MINUTE
 
 
 @dataclass(frozen=True)

@@ -43,11 +43,13 @@ def write_message_log(log: DataFrame, path: str, file_format: str = "csv", by: s
     A replayed log has no runs; export it ``with_clocks`` and by ``network_id``.
     """
     _check(file_format)
-    ties = [name for name in ("log_id", "seq", "step") if name in log.columns]
+    order = [by, "server_timestamp", *(name for name in ("log_id", "seq", "step") if name in log.columns)]
+    # Creating files is most of the work, so a small log is not left to be coalesced into fewer tasks.
+    tasks = int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = (
         blank_like_the_log(log)
-        .hint("rebalance", by)
-        .sortWithinPartitions(by, "server_timestamp", *ties)
+        .repartitionByRange(tasks, *order)
+        .sortWithinPartitions(*order)
         .select(by, *LOG_FIELDS)
     )
     writer = rows.write

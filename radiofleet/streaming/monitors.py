@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from radiofleet.functions.clock import SECOND
-from radiofleet.functions.numeric import reading
+from radiofleet.functions.numeric import is_reading
 from radiofleet.operators.reports import log_totals
 from radiofleet.operators.uplinks import valid_frames, with_frame_fields
 from radiofleet.protocol import ACK, COMMAND, DEVICE, DISCOVER, KEEPALIVE, PRESENCE_TTL_S
@@ -67,7 +67,7 @@ class SignalWindows(FrameMonitor):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return (
             self._valid(stream)
-            .where(reading(F.col("rssi")).isNotNull() & F.col("spreading_factor").isNotNull())
+            .where(is_reading(F.col("rssi")) & F.col("spreading_factor").isNotNull())
             .select("seq", "ts", "network_id", "spreading_factor", "rssi")
             .dropDuplicates(["seq", "ts"])
             .groupBy("network_id", "spreading_factor", F.window("ts", "1 hour", "15 minutes"))

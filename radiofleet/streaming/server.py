@@ -84,7 +84,8 @@ class MessageServer(StreamJob):
         points = self._points_before(step)
         earliest, newest = arrived.agg(F.min(F.unix_micros("ts")), F.max(F.unix_micros("ts"))).first()
         intact = [point for point in points if earliest is None or point.horizon_us < earliest]
-        frames, state = self._unhandled(arrived, max(points, default=None), max(intact, default=None))
+        start = max(intact, default=None)
+        frames, state = self._unhandled(arrived, max(points, default=None), start)
 
         horizons = [point.horizon_us for point in points] + ([] if newest is None else [newest - hold_s * SECOND])
         if horizons:
@@ -93,8 +94,8 @@ class MessageServer(StreamJob):
         replayed = replay(frames, state)
 
         downlinks = with_broker_message(replayed.downlinks())
-        if points and points[-1] not in intact:
-            downlinks = downlinks.join(self.outbox.read_before(step), "seq", "left_anti")
+        if step > 0:
+            downlinks = downlinks.join(self.outbox.read_before(step).where(_after(start)), "seq", "left_anti")
         log = with_clocks(replayed.message_log(), self.zone).select("seq", "step", "network_id", "ts", *LOG_FIELDS)
         write_together({self.log: log, self.outbox: downlinks, self.state: replayed.state()}, step)
         self._finish(step, intact[-_RESTORE_POINTS:])

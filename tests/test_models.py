@@ -147,7 +147,7 @@ def test_ack_predictions_need_no_variety_in_the_training_rows(spark):
     assert_same_rows(result, [(0, 1, False, True, 1.0), (2, 5, True, False, 1.0)])
 
 
-def test_inferred_intervals_do_as_well_as_the_nearest_label_on_held_out_runs(spark, large_dir):
+def test_inferred_intervals_beat_the_nearest_label_on_held_out_runs(spark, large_dir):
     gaps = sql(
         large_dir,
         """
@@ -161,7 +161,7 @@ def test_inferred_intervals_do_as_well_as_the_nearest_label_on_held_out_runs(spa
     labels, test = sorted(set(runs[runs.role == "train"].run_interval_s)), runs[runs.role == "test"]
     baseline = test.gap.fillna(0).map(lambda gap: min(labels, key=lambda label: abs(label - gap)))
     assert runs.predicted_interval_s.isin(labels).all()
-    assert (test.predicted_interval_s == test.run_interval_s).mean() >= (baseline == test.run_interval_s).mean() - 0.02
+    assert (test.predicted_interval_s == test.run_interval_s).mean() >= (baseline == test.run_interval_s).mean() + 0.05
 
 
 def test_inferred_intervals_come_only_from_training_labels(spark):

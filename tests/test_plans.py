@@ -33,6 +33,14 @@ def test_an_envelope_is_parsed_once_even_when_its_fields_are_filtered(spark, sam
     assert physical_plan(QUERIES["validate_uplinks"](spark, sample_dir)).count("parseJson") == 1
 
 
+@pytest.mark.parametrize(("name", "scans"), [("deliver_commands", 1), ("observed_battery_life", 2)])
+def test_steps_that_read_their_input_twice_share_its_shuffle(spark, sample_dir, name, scans):
+    session = spark.newSession()
+    # Without adaptive execution, reuse shows in the plan before it is run.
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    assert physical_plan(QUERIES[name](session, sample_dir)).count("uplink_frames.parquet") == scans
+
+
 def test_a_top_three_report_is_cut_down_before_its_shuffle(spark, sample_dir):
     assert re.search(r"row_number\(\), 3, Partial", physical_plan(QUERIES["weakest_links"](spark, sample_dir)))
 
@@ -46,7 +54,8 @@ def one_hot_key(spark):
     session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "8k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8k")
-    return session.range(40_000, numPartitions=8).selectExpr("if(id % 10 = 0, id, -1) AS key", "id AS us", "1 AS change")
+    numbers = session.range(40_000, numPartitions=8)
+    return numbers.selectExpr("if(id % 10 = 0, id, -1) AS key", "id AS us", "1 AS change")
 
 
 @pytest.mark.parametrize(
