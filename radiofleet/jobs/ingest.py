@@ -23,7 +23,10 @@ def ingest_uplinks(spark: SparkSession, landing: str, output: str, file_format:
 
 
 def publish_downlinks(spark: SparkSession, downlinks: str, outbox: str) -> DataFrame:
-    """Append a broker message to ``outbox`` for each frame that has none there yet. Returns the outbox."""
+    """Append a broker message to ``outbox`` for each frame that has none there yet.
+
+    Returns the whole outbox.
+    """
     table = AppendTable(spark, outbox)
     table.write_new(commands.downlink_outbox(read_files(spark, downlinks, schemas.DOWNLINK_FRAMES)), ["downlink_id"])
     return table.read()

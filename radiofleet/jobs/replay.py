@@ -38,24 +38,30 @@ def derive_message_log(spark: SparkSession, archive: str, output: str) -> DataFr
 
 
 def derive_downlinks(spark: SparkSession, archive: str, outbox: str) -> DataFrame:
-    """Append to ``outbox`` the roster or command owed to each uplink not yet answered. Returns the outbox."""
+    """Append to ``outbox`` the roster or command owed to each uplink not yet answered.
+
+    Returns the whole outbox.
+    """
     table = AppendTable(spark, outbox)
     table.write_new(with_broker_message(replay(_read_archive(spark, archive)).downlinks()), ["seq"])
     return table.read()
 
 
 def report_networks(spark: SparkSession, archive: str, output: str) -> DataFrame:
-    """Replay the archive into ``output/log`` and analyse that into ``output/report``. Returns the report."""
+    """Replay the archive into ``output/log`` and analyse that into ``output/report``.
+
+    Both are snapshots. Returns the report.
+    """
     log = SnapshotTable(spark, f"{output}/log").write(replay(_read_archive(spark, archive)).message_log())
     return SnapshotTable(spark, f"{output}/report").write(network_report(log))
 
 
 def advance_server_state(spark: SparkSession, archive: str, state: str, through: datetime) -> DataFrame:
-    """Bring the saved server state forward to include the frames up to ``through``, and return it.
+    """Bring the saved server state forward to include the frames up to ``through``.
 
     Each snapshot is numbered by its time in epoch microseconds. A pass starts from the newest one and
     reads only later frames, so ``through`` should lie behind the frames that are still to land. A time
-    that has been reached already changes nothing.
+    that has been reached already changes nothing. Returns the newest state.
     """
     saved = SnapshotTable(spark, state)
     through_us = (through.astimezone(UTC) - _EPOCH) // _MICROSECOND

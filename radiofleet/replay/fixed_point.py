@@ -20,6 +20,7 @@ from radiofleet.protocol import KEEPALIVE
 from radiofleet.replay.ordered_pass import decide_in_order
 from radiofleet.replay.routing import FRAME, Iteration, iterate_routing
 from radiofleet.replay.sessions import iterate_sessions
+from radiofleet.scale.joins import only_keys, without_keys
 from radiofleet.sources.scratch import materialize
 
 MAX_ITERATIONS = 40
@@ -30,10 +31,9 @@ _log = logging.getLogger(__name__)
 def _settle(iterations: Iterator[Iteration], limit: int) -> tuple[DataFrame, DataFrame]:
     """The decisions of the last iteration, and the networks in which it still changed any."""
     for decisions, changes in islice(iterations, limit):
-        unsettled = materialize(changes.select("network_id").distinct())
-        if unsettled.isEmpty():
+        if changes.isEmpty():
             break
-    return decisions, unsettled
+    return decisions, changes.select("network_id")
 
 
 def decide_by_fixed_point(
@@ -49,9 +49,9 @@ def decide_by_fixed_point(
     sessions, unmatched = _settle(iterate_sessions(routed, state, block_rows), max_iterations)
     decided = routed.join(sessions, FRAME, "left").drop("at")
 
-    unsettled = unrouted.union(unmatched)
+    unsettled = unrouted.union(unmatched).distinct()
     if unsettled.isEmpty():
         return decided
     _log.warning("some networks did not settle in %d iterations and are replayed in one task each", max_iterations)
-    remainder = (rows.join(unsettled, "network_id", "left_semi") for rows in (uplinks, state))
-    return decided.join(unsettled, "network_id", "left_anti").unionByName(decide_in_order(*remainder, ttl_s))
+    remainder = decide_in_order(only_keys(uplinks, unsettled), only_keys(state, unsettled), ttl_s)
+    return without_keys(decided, unsettled).unionByName(remainder)

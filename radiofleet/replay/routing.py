@@ -11,6 +11,7 @@ from radiofleet.operators.presence import presence_periods
 from radiofleet.operators.registry import registered_periods
 from radiofleet.protocol import COMMAND, DEVICE, DISCOVER
 from radiofleet.replay.state import queued_commands, registered_devices
+from radiofleet.scale.joins import only_keys, without_keys
 from radiofleet.scale.queues import serve_in_order
 from radiofleet.scale.running import timeline
 from radiofleet.sources.scratch import materialize
@@ -41,16 +42,20 @@ def iterate_routing(events: DataFrame, state: DataFrame, ttl_s: int) -> Iterator
         targeted = find_targets(commands, registered_periods(periods, sweeps))
         return materialize(targeted.select(*chances.columns))
 
-    def release(targeted: DataFrame) -> DataFrame:
-        arrivals = targeted.unionByName(queued_commands(state).drop("body")).where("target_device_id IS NOT NULL")
-        served = serve_in_order(arrivals, chances, timeline(TARGET, ["at", "change"])).where("served_at IS NOT NULL")
-        return materialize(served.select("network_id", "served_at.seq", F.col("at.seq").alias("released_seq")))
+    def release(targeted: DataFrame, queues: DataFrame | None = None) -> DataFrame:
+        arrivals = targeted.unionByName(queued_commands(state).drop("body"))
+        order = timeline(TARGET, ["at", "change"])
+        served = serve_in_order(only_keys(arrivals, queues), only_keys(chances, queues), order)
+        return served.select(*TARGET, "served_at.seq", F.col("at.seq").alias("released_seq")).where("seq IS NOT NULL")
 
     # First guess that every DISCOVER sweeps; then leave out those found to have released a command.
     guess = resolve(discovers)
+    releases = materialize(release(guess))
     while True:
-        releases = release(guess)
-        improved = resolve(discovers.join(releases, FRAME, "left_anti"))
+        improved = resolve(without_keys(discovers, releases.select(*FRAME)))
+        changes = guess.union(improved).groupBy(*guess.columns).count().where("count = 1")
+        queues = materialize(changes.select(*TARGET).distinct())
         targets = guess.select("network_id", "at.seq", "target_device_id")
-        yield Iteration(targets.join(releases, FRAME, "full"), improved.exceptAll(guess))
-        guess = improved
+        yield Iteration(targets.join(releases.drop("target_device_id"), FRAME, "full"), queues)
+        # Only the queues that gained or lost a command are followed again.
+        guess, releases = improved, materialize(without_keys(releases, queues).union(release(improved, queues)))

@@ -18,6 +18,7 @@ from radiofleet.protocol import ACK, COMMAND, DEVICE, DISCOVER, KEEPALIVE, PRESE
 from radiofleet.replay.fixed_point import MAX_ITERATIONS, decide_by_fixed_point
 from radiofleet.replay.ordered_pass import decide_in_order
 from radiofleet.replay.state import empty_state, queued_commands, registered_devices, unclosed_sessions
+from radiofleet.scale.joins import only_keys, without_keys
 from radiofleet.sources.schemas import LOG_FIELDS
 from radiofleet.sources.scratch import materialize, materialize_outcome
 
@@ -148,7 +149,7 @@ class Replay:
             .agg(F.max("us").alias("us"), F.max_by("at", "us").alias("at"))
         )
         releases = self.decided.select("network_id", "released_seq").where("released_seq IS NOT NULL")
-        commands = self._queued().join(releases, ["network_id", "released_seq"], "left_anti")
+        commands = without_keys(self._queued(), releases)
 
         state = empty_state(self.decided.sparkSession)
         for kind, items in {"device": devices, "command": commands, "session": self._unclosed()}.items():
@@ -213,8 +214,8 @@ def _decide(uplinks: DataFrame, state: DataFrame, ttl_s: int, rows_per_task: int
     if large.isEmpty():
         return decide_in_order(uplinks, state, ttl_s)
     large = materialize(large)
-    of_small = [rows.join(large, "network_id", "left_anti") for rows in (uplinks, state)]
-    of_large = [rows.join(large, "network_id", "left_semi") for rows in (uplinks, state)]
+    of_small = [without_keys(rows, large) for rows in (uplinks, state)]
+    of_large = [only_keys(rows, large) for rows in (uplinks, state)]
     iterated = decide_by_fixed_point(*of_large, ttl_s, rows_per_task, max_iterations)
     return decide_in_order(*of_small, ttl_s).unionByName(iterated)
 

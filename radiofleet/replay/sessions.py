@@ -20,6 +20,7 @@ from radiofleet.operators.commands import TARGET
 from radiofleet.protocol import ACK, COMMAND, DEVICE, DISCOVER
 from radiofleet.replay.routing import FRAME, Iteration, events_of_type
 from radiofleet.replay.state import unclosed_sessions
+from radiofleet.scale.joins import only_keys, without_keys
 from radiofleet.scale.queues import ARRIVAL, CHANCE, queue_states
 from radiofleet.scale.running import as_of, lowest, running, timeline, total
 from radiofleet.sources.scratch import materialize
@@ -55,8 +56,9 @@ def _claims(commands: DataFrame, acks: DataFrame) -> DataFrame:
 def _bind(claims: DataFrame, openings: DataFrame) -> DataFrame:
     """Give each claim its sender's oldest open session. Sessions queue up, and each winning claim takes one."""
     wins = F.when(F.col("ack_number").isNotNull(), CHANCE).otherwise(0)
+    unbound = claims.drop("session_us", "session_seq")
     # An opening has no seq here, so it sorts ahead of a claim that shares its moment.
-    events = claims.withColumn("change", wins).unionByName(
+    events = unbound.withColumn("change", wins).unionByName(
         openings.select(*DEVICE, "us", "at", F.lit(ARRIVAL).alias("change")), allowMissingColumns=True
     )
     were_open = F.col("depth") + F.col("served").cast("int")
@@ -66,7 +68,7 @@ def _bind(claims: DataFrame, openings: DataFrame) -> DataFrame:
         .where(F.col("change") != ARRIVAL)
         .withColumn("number", F.when(were_open > 0, F.col("arrived") - were_open + 1))
         .join(sessions, [*DEVICE, "number"], "left")
-        .select(*claims.columns, "session_us", "session_seq")
+        .select(*unbound.columns, "session_us", "session_seq")
     )
 
 
@@ -139,6 +141,14 @@ def _links(discovers: DataFrame, bound: DataFrame, acks: DataFrame) -> DataFrame
     return opened.select(*link).union(aimed.select(*link)).union(closed.select(*link))
 
 
+def _changes(claims: DataFrame, revised: DataFrame) -> DataFrame:
+    return materialize(revised.select(*claims.columns).exceptAll(claims))
+
+
+def _amend(claims: DataFrame, changes: DataFrame) -> DataFrame:
+    return without_keys(claims, changes.select(*FRAME)).union(changes)
+
+
 def iterate_sessions(routed: DataFrame, state: DataFrame, block_rows: int) -> Iterator[Iteration]:
     """Ever better guesses at the session columns of frames whose targets are known."""
     # A saved session stands for both its DISCOVER and the command that last aimed it.
@@ -151,8 +161,16 @@ def iterate_sessions(routed: DataFrame, state: DataFrame, block_rows: int) -> It
 
     # First guess that every claim wins the first ACK within its reach.
     guess = materialize(_claims(commands, acks).withColumn("ack_number", F.col("first_ack")))
+    claims, targets = materialize(_bind(guess, openings)), None
+    # After the first iteration, each step visits only the targets or senders that the last one affected.
     while True:
-        bound = materialize(_bind(guess, openings))
-        improved = materialize(guess.drop("ack_number").join(_award(bound, block_rows), FRAME, "left"))
-        yield Iteration(_links(discovers, bound, numbered_acks), improved.exceptAll(guess))
-        guess = improved
+        contested = only_keys(claims, targets)
+        awarded = contested.drop("ack_number").join(_award(contested, block_rows), FRAME, "left")
+        new_awards = _changes(contested, awarded)
+        yield Iteration(_links(discovers, claims, numbered_acks), new_awards)
+
+        claims, senders = _amend(claims, new_awards), new_awards.select(*DEVICE).distinct()
+        affected = materialize(only_keys(claims, senders))
+        new_sessions = _changes(affected, _bind(affected, only_keys(openings, senders)))
+        claims = materialize(_amend(claims, new_sessions))
+        targets = new_awards.union(new_sessions).select(*TARGET).distinct()

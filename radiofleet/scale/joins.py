@@ -15,3 +15,13 @@ def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     renamed = {key: f"_right_{key}" for key in keys}
     same_group = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), same_group or F.lit(True), how).drop(*renamed.values())
+
+
+def only_keys(rows: DataFrame, keys: DataFrame | None) -> DataFrame:
+    """The rows that match a row of ``keys`` in all its columns; every row if ``keys`` is None."""
+    return rows if keys is None else rows.join(keys, keys.columns, "left_semi").select(*rows.columns)
+
+
+def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match no row of ``keys`` in all its columns."""
+    return rows.join(keys, keys.columns, "left_anti").select(*rows.columns)

@@ -1,6 +1,6 @@
 """Result tables that can be written again after a failure without losing or repeating rows.
 
-A table is a folder of Parquet batches named ``batch=<number>``. A batch is written under a hidden name
+A table is a folder of numbered Parquet folders, its *batches*. A batch is written under a hidden name
 and then renamed, so readers see all of it or none, and a batch that exists is never touched again.
 Like a streaming checkpoint, this needs one writer at a time and a file system with atomic renames.
 """
@@ -17,8 +17,6 @@ from radiofleet.scale.joins import join_groups
 from radiofleet.sources.location import Location
 from radiofleet.sources.tables import no_rows
 
-_PREFIX = "batch="
-
 
 class AppendTable:
     """A table whose content is all of its batches. ``spark.read.parquet(path)`` reads it too.
@@ -26,6 +24,8 @@ class AppendTable:
     With a declared ``schema`` it reads as empty before its first batch; without one that is an error.
     """
 
+    _prefix = "batch="
+
     def __init__(self, spark: SparkSession, path: str, schema: str | None = None) -> None:
         self.spark = spark
         self.path = path
@@ -34,7 +34,7 @@ class AppendTable:
     def batches(self) -> list[int]:
         """The numbers of the finished batches, ascending."""
         names = Location(self.spark, self.path).children()
-        return sorted(int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX))
+        return sorted(int(name.removeprefix(self._prefix)) for name in names if name.startswith(self._prefix))
 
     def has(self, batch: int) -> bool:
         """Whether a batch is finished."""
@@ -67,7 +67,7 @@ class AppendTable:
         return self._read([number for number in self.batches() if number < batch])
 
     def _folder(self, batch: int) -> str:
-        return f"{self.path}/{_PREFIX}{batch}"
+        return f"{self.path}/{self._prefix}{batch}"
 
     def _read(self, batches: Sequence[int]) -> DataFrame:
         if batches:
@@ -86,6 +86,9 @@ class AppendTable:
 class SnapshotTable(AppendTable):
     """A table that each batch replaces. Older batches stay readable until their owner expires them."""
 
+    # Not a partition name, so that a plain read of the folder cannot return all the snapshots at once.
+    _prefix = "snapshot-"
+
     def _content(self, batches: Sequence[int]) -> DataFrame:
         return self.read_batch(batches[-1])
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from radiofleet.functions.clock import SECOND
 from radiofleet.functions.numeric import floor_div
 from radiofleet.operators.exchanges import ACK_TIMEOUT_S, RECEIVER, answer_commands, commands_and_acks
+from radiofleet.scale.joins import only_keys
 from radiofleet.sources.results import AppendTable, UpsertTable
 from radiofleet.streaming.job import StreamJob
 
@@ -49,4 +50,4 @@ class AckTimeouts(StreamJob):
     def _in_slots_around(self, events: DataFrame, arrived: DataFrame, after: int) -> DataFrame:
         slot = floor_div(F.col("us"), self.timeout_s * SECOND)
         slots = arrived.select(*RECEIVER, F.explode(F.sequence(slot - 1, slot + after)).alias("slot")).distinct()
-        return events.withColumn("slot", slot).join(slots, slots.columns, "left_semi").select(*events.columns)
+        return only_keys(events.withColumn("slot", slot), slots).drop("slot")

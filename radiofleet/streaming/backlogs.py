@@ -12,8 +12,10 @@ from radiofleet.functions.clock import HOUR
 from radiofleet.functions.numeric import floor_div
 from radiofleet.operators.commands import TARGET
 from radiofleet.operators.uplinks import valid_frames
+from radiofleet.scale.joins import only_keys
 from radiofleet.scale.queues import ARRIVAL, CHANCE
 from radiofleet.sources.results import AppendTable, UpsertTable
+from radiofleet.sources.scratch import materialize
 from radiofleet.streaming.job import StreamJob
 
 _QUEUE_HOUR = [*TARGET, "hour"]
@@ -85,11 +87,11 @@ class CommandBacklogs(StreamJob):
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         arrived = self._events.write(rows, batch)
         changed = self.hours.write(_summarise_hours(self._with_rest_of_hours(arrived, batch).distinct()), batch)
-        backlogs = _chain_hours(self.hours.read().join(changed.select(*TARGET).distinct(), list(TARGET), "left_semi"))
+        backlogs = materialize(_chain_hours(only_keys(self.hours.read(), changed.select(*TARGET).distinct())))
 
         commands = self._events.read().where(F.col("change") == ARRIVAL)
         places = (
-            commands.join(backlogs, _QUEUE_HOUR, "left_semi")
+            only_keys(commands, backlogs.select(*_QUEUE_HOUR))
             .distinct()
             .withColumn("place", F.row_number().over(Window.partitionBy(*_QUEUE_HOUR).orderBy("us")))
         )
@@ -111,4 +113,4 @@ class CommandBacklogs(StreamJob):
             return arrived
         span = arrived.agg(F.min("hour"), F.max("hour")).first()
         earlier = self._events.read_before(batch).where(F.col("hour").between(*span))
-        return arrived.unionByName(earlier.join(arrived.select(*_QUEUE_HOUR).distinct(), _QUEUE_HOUR, "left_semi"))
+        return arrived.unionByName(only_keys(earlier, arrived.select(*_QUEUE_HOUR).distinct()))

@@ -20,6 +20,7 @@ from radiofleet.operators.commands import with_broker_message
 from radiofleet.operators.messages import with_clocks
 from radiofleet.replay.server import replay
 from radiofleet.replay.state import empty_state
+from radiofleet.scale.joins import only_keys, without_keys
 from radiofleet.sources.results import AppendTable, SnapshotTable, UpsertTable, write_together
 from radiofleet.sources.schemas import LOG_FIELDS, LOG_LINE
 from radiofleet.streaming.intake import UplinkIntake
@@ -113,7 +114,7 @@ class MessageServer(StreamJob):
             return since(latest)
         late = arrived.where(~_after(latest)).select("network_id").distinct()
         frames, state = (
-            current.join(late, "network_id", "left_anti").unionByName(rewound.join(late, "network_id", "left_semi"))
+            without_keys(current, late).unionByName(only_keys(rewound, late))
             for current, rewound in zip(since(latest), since(intact))
         )
         return frames, state

@@ -66,6 +66,16 @@ def awkward_frames(random: Random, count: int) -> list[dict]:
     return _with_repeats(random, rows)
 
 
+def many_awkward_networks(seed: int, histories: int = 40, frames_each: int = 250) -> list[dict]:
+    """Frames of many independent histories, so that one replay meets many rare sequences of events."""
+    random = Random(seed)
+    return [
+        frame | {"network_id": f"{frame['network_id']} {number}", "seq": frame["seq"] * histories + number}
+        for number in range(histories)
+        for frame in awkward_frames(random, frames_each)
+    ]
+
+
 def _records(random: Random, count: int) -> list[dict]:
     def reception() -> object:
         entry = {

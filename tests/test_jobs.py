@@ -108,7 +108,7 @@ def test_a_failed_write_leaves_the_previous_snapshot_in_force(spark, tmp_path):
     with pytest.raises(PySparkException, match="stopped midway"):
         table.write(spark.range(100).where(F.assert_true(F.col("id") < 99, "stopped midway").isNull()))
     assert table.batches() == [0]
-    assert spark.read.parquet(table.path).count() == table.read().count() == 3
+    assert table.read().count() == 3
 
 
 def test_a_batch_is_written_only_once(spark, tmp_path):

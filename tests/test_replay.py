@@ -12,7 +12,7 @@ from radiofleet.replay.server import LOG_COLUMNS, ROWS_PER_TASK, replay
 from radiofleet.replay.state import device_states
 from radiofleet.sources.scratch import materialize
 from radiofleet.sources.tables import read_table
-from tests.support.awkward import awkward_frames
+from tests.support.awkward import awkward_frames, many_awkward_networks
 from tests.support.builders import B_TWIN, START_MS, A, B, C, N, at, dataframe, frame_rows, frames, read_rows
 from tests.support.compare import assert_same_rows
 from tests.support.server_model import ServerModel
@@ -90,9 +90,9 @@ def test_sample_traffic_matches_the_model(spark, sample_dir):
     assert_matches_model(replayed, ServerModel(read_rows(sample_dir, "uplink_frames")))
 
 
-@pytest.mark.parametrize("rows_per_task", [ROWS_PER_TASK, 300], ids=["all networks small", "one network large"])
+@pytest.mark.parametrize("rows_per_task", [ROWS_PER_TASK, 100], ids=["all networks small", "some networks large"])
 def test_awkward_traffic_matches_the_model(spark, caplog, rows_per_task):
-    rows = awkward_frames(Random(2), 900)
+    rows = many_awkward_networks(seed=2)
     replayed = replay(dataframe(spark, "uplink_frames", rows), rows_per_task=rows_per_task)
     assert "did not settle" not in caplog.text
     assert_matches_model(replayed, ServerModel(rows))
@@ -100,8 +100,8 @@ def test_awkward_traffic_matches_the_model(spark, caplog, rows_per_task):
 
 @pytest.mark.parametrize("rows_per_task", [ROWS_PER_TASK, 5], ids=["small networks", "large networks and targets"])
 def test_a_replay_resumed_from_saved_state_continues_the_same_history(spark, caplog, rows_per_task):
-    rows = awkward_frames(Random(3), 500)
-    archive, model, cut = dataframe(spark, "uplink_frames", rows), ServerModel(rows), at(8000)
+    rows = many_awkward_networks(seed=3)
+    archive, model, cut = dataframe(spark, "uplink_frames", rows), ServerModel(rows), at(4000)
     state = materialize(replay(archive.where(F.col("ts") <= cut)).state())
     assert {row.kind for row in state.where("target_device_id IS NOT NULL").collect()} == {"command", "session"}
 
