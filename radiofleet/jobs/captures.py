@@ -25,6 +25,11 @@ _COUNTS = ["log_rows", "successful_rosters", "delay_n", "rssi_n", "snr_n"]
 _RATES = ["roster_rate_pct", "delivery_rate_pct"]
 
 
+def read_captures(spark: SparkSession, path: str) -> DataFrame:
+    """The typed log of one capture or of a folder of them. Nothing is stored, and bad lines are left out."""
+    return captures.typed_log(captures.parse_lines(CaptureFolder(spark, path).lines()))
+
+
 def load_captures(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """Load all captures into the snapshot ``output/log``, and their bad lines into ``output/quarantine``.
 

@@ -70,7 +70,7 @@ def flag_unusual_devices(
     """Score each heard device by its most extreme trait, in robust standard deviations from the fleet.
 
     The row names that ``trait`` with the device's ``value`` and the ``fleet_median``, and is ``unusual``
-    above the threshold. A device with too few frames to judge has no score and is not unusual.
+    above the threshold. A device with too few frames has no score and is not unusual.
     """
     traits = materialize(device_traits(frames, devices))
     values = traits.where(F.col("frames") >= min_frames).unpivot(list(DEVICE), list(LEAST_SPREAD), "trait", "value")

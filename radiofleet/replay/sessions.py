@@ -142,10 +142,12 @@ def _links(discovers: DataFrame, bound: DataFrame, acks: DataFrame) -> DataFrame
 
 
 def _changes(claims: DataFrame, revised: DataFrame) -> DataFrame:
+    """The revised claims that differ from what they were."""
     return materialize(revised.select(*claims.columns).exceptAll(claims))
 
 
 def _amend(claims: DataFrame, changes: DataFrame) -> DataFrame:
+    """The claims with the changed ones replaced."""
     return without_keys(claims, changes.select(*FRAME)).union(changes)
 
 

@@ -1,4 +1,4 @@
-"""Connected components by star contraction.
+"""Connected components of a graph too large for one task.
 
 Large-star and small-star steps (Kiveris et al., "Connected components in MapReduce and beyond", 2014)
 turn every component into a star around its smallest node. They never add edges, need only a

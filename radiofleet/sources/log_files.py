@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from radiofleet.operators.messages import blank_like_the_log
 from radiofleet.sources.schemas import CSV_HEADER, CSV_TIME_PATTERN, LOG_FIELDS, LOG_LINE
+from radiofleet.sources.scratch import materialize
 
 FORMATS = ("csv", "parquet")
-ROWS_PER_FILE = 1_000_000
+ROWS_PER_FILE = 250_000
 
 # Quotes are doubled and spaces are kept, neither of which is Spark's default.
 _CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -37,25 +38,33 @@ def _as_text(log: DataFrame) -> DataFrame:
     ).withColumnRenamed("logged_at", CSV_HEADER[0])
 
 
-def write_message_log(log: DataFrame, path: str, file_format: str = "csv", by: str = "run_id") -> None:
-    """Append log rows under ``path/<by>=<value>``, each file in log order. A large group gets several files.
+def _in_file_order(log: DataFrame, by: str, rows_per_file: int) -> DataFrame:
+    """Spread the log over tasks in order. A group is cut, by time, only if it is too large for one file."""
+    large = materialize(log.groupBy(by).count().where(F.col("count") > rows_per_file))
+    piece = F.when(F.col("count").isNotNull(), F.col("server_timestamp"))
+    # Creating files is most of the work, so a small log is not left to be coalesced into fewer tasks.
+    tasks = int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ties = [name for name in ("log_id", "seq", "step") if name in log.columns]
+    return (
+        log.join(large, by, "left")
+        .repartitionByRange(tasks, by, piece)
+        .sortWithinPartitions(by, "server_timestamp", *ties)
+    )
+
+
+def write_message_log(
+    log: DataFrame, path: str, file_format: str = "csv", by: str = "run_id", rows_per_file: int = ROWS_PER_FILE
+) -> None:
+    """Append log rows under ``path/<by>=<value>``, in log order: one file per group, or several for a large one.
 
     A replayed log has no runs; export it ``with_clocks`` and by ``network_id``.
     """
     _check(file_format)
-    order = [by, "server_timestamp", *(name for name in ("log_id", "seq", "step") if name in log.columns)]
-    # Creating files is most of the work, so a small log is not left to be coalesced into fewer tasks.
-    tasks = int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = (
-        blank_like_the_log(log)
-        .repartitionByRange(tasks, *order)
-        .sortWithinPartitions(*order)
-        .select(by, *LOG_FIELDS)
-    )
+    rows = _in_file_order(blank_like_the_log(log), by, rows_per_file).select(by, *LOG_FIELDS)
     writer = rows.write
     if file_format == "csv":
         writer = _as_text(rows).write.options(**_CSV_DIALECT, lineSep="\r\n", emptyValue="")
-    writer.option("maxRecordsPerFile", ROWS_PER_FILE).save(path, file_format, mode="append", partitionBy=by)
+    writer.option("maxRecordsPerFile", rows_per_file).save(path, file_format, mode="append", partitionBy=by)
 
 
 def read_log_text(spark: SparkSession, path: str) -> DataFrame:

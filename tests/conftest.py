@@ -41,7 +41,7 @@ def sample_dir() -> str:
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
-    """A data folder large enough to judge a model on."""
+    """A data folder large enough to evaluate a model on."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 

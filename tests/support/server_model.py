@@ -1,9 +1,11 @@
 """The server's rules by brute force: every question is answered by searching the network's whole history."""
 
 import re
+from base64 import b64encode
 from collections import defaultdict
 from dataclasses import dataclass, field
 from datetime import UTC, datetime, timedelta
+from statistics import fmean, median
 
 TTL = timedelta(seconds=300)
 _MS = timedelta(milliseconds=1)
@@ -86,6 +88,30 @@ class ServerModel:
             for device, last_seen in history.last_seen.items()
         ]
 
+    @property
+    def outbox(self) -> list[tuple]:
+        return [
+            (seq, network, ts, device, kind, f"v3/{network}@ttn/devices/{device}/down/push", b64encode(frame).decode())
+            for seq, network, ts, device, kind, frame in self.downlinks
+        ]
+
+    @property
+    def network_reports(self) -> list[tuple]:
+        return [self._report(network) for network in self._networks]
+
+    def _report(self, network: str) -> tuple:
+        commands, acks, answers = (
+            [row for row in rows if row[1] == network] for rows in (self.commands, self.acks, self.downlinks)
+        )
+        history = self._networks[network]
+        released = sum(command.released for command in history.commands)
+        closed = [session for session in history.sessions if session.ack]
+        delays = [session.delay_ms / 1000 for session in closed if session.delay_ms]
+        requests = (len(history.sessions), len(answers) - released)
+        deliveries = (len(commands), len(history.commands), released, len(acks), len(closed))
+        rate = 100 * len(acks) / len(commands) if commands else 0.0
+        return network, *requests, *deliveries, rate, *((fmean(delays), median(delays)) if delays else (None, None))
+
     def _take(self, history: _History, frame: dict) -> None:
         device, payload, kind = frame["device_id"], frame["payload"], _NAMES[frame["payload"][0]]
         history.last_seen[device] = frame["ts"]

@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from radiofleet.jobs.captures import DETAIL_TABLES, analyze_captures, load_captures
+from radiofleet.jobs.captures import DETAIL_TABLES, analyze_captures, load_captures, read_captures
 from radiofleet.operators.messages import blank_like_the_log, with_clocks
 from radiofleet.replay.server import replay
 from radiofleet.sources.captures import CaptureFolder, stream_capture_lines
@@ -74,8 +74,13 @@ def test_a_file_split_between_tasks_keeps_its_own_header(spark, tmp_path):
     small_splits.conf.set("spark.sql.files.maxPartitionBytes", "200")
     folder = lay_out(tmp_path / "captures", FILES)
     assert CaptureFolder(small_splits, folder).lines().select("offset").distinct().count() > 3
-    loaded = load_captures(small_splits, folder, str(tmp_path / "output"))
-    assert_same_rows(loaded, [row for model in MODELS for row in model.typed_rows()])
+    assert_same_rows(read_captures(small_splits, folder), [row for model in MODELS for row in model.typed_rows()])
+
+
+def test_a_single_capture_can_be_read_by_its_own_path(spark, tmp_path):
+    folder = lay_out(tmp_path, {"SF12_180.csv": f"\ufeff{HEADER}\n{ACK}"})
+    rows = read_captures(spark, f"{folder}/SF12_180.csv").select("file_path", "run_sf", "run_interval_s", "rssi")
+    assert_same_rows(rows, [("SF12_180.csv", "SF12", 180, -90.0)])
 
 
 def test_the_analysis_reports_on_every_file_and_writes_the_chart_tables(spark, tmp_path):
@@ -103,7 +108,7 @@ def test_each_arriving_file_is_loaded_once(spark, tmp_path):
     for arriving in ([], ["net/x/empty.csv"], names[:2], [name for name in names[2:] if FILES[name]]):
         lay_out(folder, {name: FILES[name] for name in arriving})
         loader = CaptureLoader(spark, str(tmp_path / "job"), str(folder))
-        manifest = loader.catch_up(stream_capture_lines(spark, str(folder)))
+        manifest = loader.catch_up(stream_capture_lines(spark, str(folder), files_per_batch=2))
 
     assert_same_rows(manifest, [model.manifest_row() for model in MODELS])
     assert_same_rows(loader.log.read(), [row for model in MODELS for row in model.typed_rows()])
@@ -123,6 +128,15 @@ def test_an_export_is_in_the_exchange_format(spark, tmp_path):
     ]
 
 
+def test_only_a_long_run_is_exported_in_several_files_and_they_are_in_order(spark, tmp_path):
+    rows = [(second, "ACK", A, {"run_id": 1 if second % 10 else 2}) for second in reversed(range(100))]
+    write_message_log(log(spark, *rows), str(tmp_path), rows_per_file=10)
+    long_run, short_run = (sorted(tmp_path.glob(f"run_id={run}/*.csv")) for run in (1, 2))
+    lines = [line for file in long_run for line in file.read_text().splitlines()[1:]]
+    assert len(short_run) == 1 and len(long_run) >= 9
+    assert len(lines) == 90 and lines == sorted(lines)
+
+
 def test_a_replayed_log_can_be_exported_and_loaded_as_captures(spark, tmp_path):
     script = [(0, B, "01"), (1, A, "02", {"rssi": -80.5}), (2, A, "0300b2"), (60, B, "01"), (65.0019, B, "04")]
     replayed = with_clocks(replay(frames(spark, *script)).message_log(), "-03:00")

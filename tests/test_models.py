@@ -61,9 +61,14 @@ def test_the_bootstrap_interval_is_within_a_rank_of_real_resampling(spark):
         assert row.ci_low_s <= row.median_s == (row.n + 1) / 2 <= row.ci_high_s
 
 
-def test_approximate_quantiles_are_real_delays_close_to_their_rank(spark, large_dir):
-    delays = sql(large_dir, "SELECT CAST(make_timestamp(us) AS DATE) AS day, delay_ms FROM delays")
-    rows = logs.approx_delay_quantiles(spark, large_dir).collect()
+@pytest.fixture(params=["awkward_dir", "large_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+def test_approximate_quantiles_are_real_delays_close_to_their_rank(spark, data_dir):
+    delays = sql(data_dir, "SELECT CAST(make_timestamp(us) AS DATE) AS day, delay_ms FROM delays")
+    rows = logs.approx_delay_quantiles(spark, data_dir).collect()
     assert {row.day for row in rows} == {None, *delays.day}
     for row in rows:
         values = delays.delay_ms if row.day is None else delays.delay_ms[delays.day == row.day]
@@ -73,9 +78,9 @@ def test_approximate_quantiles_are_real_delays_close_to_their_rank(spark, large_
             assert np.abs(ranks - share * row.n).min() <= 0.005 * row.n + 1
 
 
-def test_active_device_estimates_are_close_to_the_exact_counts(spark, large_dir):
+def test_active_device_estimates_are_close_to_the_exact_counts(spark, data_dir):
     exact = sql(
-        large_dir,
+        data_dir,
         """
         SELECT DISTINCT day, count(*) OVER (PARTITION BY day) AS daily_devices,
                count(DISTINCT (network_id, device_id)) OVER (
@@ -83,7 +88,7 @@ def test_active_device_estimates_are_close_to_the_exact_counts(spark, large_dir)
         FROM (SELECT DISTINCT day, network_id, device_id FROM valid_frames)
         """,
     )
-    estimates = fleet.approx_active_devices(spark, large_dir).toPandas()
+    estimates = fleet.approx_active_devices(spark, data_dir).toPandas()
     exact, estimates = (table.set_index("day").sort_index() for table in (exact, estimates))
     assert list(estimates.index) == list(exact.index)
     assert estimates.to_numpy() == pytest.approx(exact.to_numpy(), rel=0.02, abs=2)

@@ -1,4 +1,4 @@
-"""Every query that SQL can state gives the same rows as its definition does in DuckDB."""
+"""The ready-made queries against their SQL definitions in DuckDB, or else against the brute-force server."""
 
 from concurrent.futures import ThreadPoolExecutor
 
@@ -6,7 +6,9 @@ import pytest
 
 from radiofleet.plans.catalog import QUERIES
 from radiofleet.plans.definitions import defined_queries, definition
+from tests.support.builders import read_rows
 from tests.support.compare import assert_same_rows, duckdb_rows, physical_plan
+from tests.support.server_model import ServerModel
 
 
 @pytest.fixture(scope="module")
@@ -34,3 +36,30 @@ def test_query_matches_its_definition_without_pairing_all_rows(outcomes, request
     assert rows.column_names == expected.column_names
     assert_same_rows(rows, expected)
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+
+
+@pytest.mark.parametrize("folder", ["awkward_dir"])
+@pytest.mark.parametrize(
+    ("name", "part"),
+    [
+        ("bind_command_sessions", "commands"),
+        ("match_acks", "acks"),
+        ("session_lifecycle", "sessions"),
+        ("derive_message_log", "log"),
+        ("derive_downlinks", "outbox"),
+        ("uplinks_to_network_report", "network_reports"),
+        ("resume_server_state", "devices"),
+    ],
+)
+def test_replay_query_matches_the_model(outcomes, request, name, part, folder):
+    data_dir = request.getfixturevalue(folder)
+    rows, _ = outcomes[name, data_dir].result()
+    assert_same_rows(rows, getattr(ServerModel(read_rows(data_dir, "uplink_frames")), part))
+
+
+@pytest.mark.parametrize(("name", "folder"), [("stream_message_log", "awkward_dir")])
+def test_streamed_log_matches_the_model_of_the_accepted_records(outcomes, request, name, folder):
+    data_dir = request.getfixturevalue(folder)
+    accepted = duckdb_rows(data_dir, definition("ingest_uplinks")).to_pylist()
+    rows, _ = outcomes[name, data_dir].result()
+    assert_same_rows(rows, ServerModel([row | {"payload": bytes.fromhex(row["payload_hex"])} for row in accepted]).log)

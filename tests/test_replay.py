@@ -1,12 +1,10 @@
 """Replays against hand-traced histories and against the brute-force model."""
 
 from random import Random
-from statistics import mean, median
 
 import pytest
 from pyspark.sql import functions as F
 
-from radiofleet.plans import server as queries
 from radiofleet.replay.reconcile import reconcile_log_with_replay
 from radiofleet.replay.server import LOG_COLUMNS, ROWS_PER_TASK, replay
 from radiofleet.replay.state import device_states
@@ -119,22 +117,6 @@ def test_a_network_that_does_not_settle_is_still_replayed_exactly(spark, caplog)
     assert_same_rows(replayed.message_log(), ServerModel(rows).log)
 
 
-def test_the_network_report_agrees_with_the_model(spark, awkward_dir):
-    model = ServerModel(read_rows(awkward_dir, "uplink_frames"))
-    expected = []
-    for network in {row[0] for row in model.devices}:
-        sessions, commands, acks, answers = (
-            [row for row in rows if row[1] == network]
-            for rows in (model.sessions, model.commands, model.acks, model.downlinks)
-        )
-        rosters = sum(answer[4] == "ROSTER" for answer in answers)
-        resolved, closed = sum(row[4] is not None for row in commands), sum(row[3] is not None for row in acks)
-        delays = [row[5] / 1000 for row in acks if row[5]]
-        counts = (len(sessions), rosters, len(commands), resolved, len(answers) - rosters, len(acks), closed)
-        expected.append((network, *counts, 100 * len(acks) / len(commands), mean(delays), median(delays)))
-    assert_same_rows(queries.uplinks_to_network_report(spark, awkward_dir), expected)
-
-
 def as_logged(model_rows, run_id):
     """The model's log as a real server would have written it, its clock moving on between rows."""
     return [

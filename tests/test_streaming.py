@@ -29,7 +29,7 @@ def random_parts(rows, count):
 
 def arrive(spark, folder, table, rows):
     """Land more rows, and open the stream anew as a restarted job would."""
-    return stream_files(spark, land(folder / table, table, rows), TABLES[table])
+    return stream_files(spark, land(folder / table, table, rows), TABLES[table], files_per_batch=1)
 
 
 def forget_last_commit(job):
