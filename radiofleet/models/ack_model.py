@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from radiofleet.functions.numeric import finite
 from radiofleet.models.holdout import is_held_out
 from radiofleet.operators.exchanges import RECEIVER, answer_commands, commands_and_acks
-from radiofleet.operators.messages import from_device, is_sent_command, is_type, log_events
+from radiofleet.operators.messages import from_device, is_sent_command, is_type, log_events, logged_device
 from radiofleet.scale.running import latest, running, timeline, total
 from radiofleet.sources.scratch import materialize
 
@@ -26,9 +26,7 @@ def command_examples(log: DataFrame) -> DataFrame:
     That is the ``rssi`` and ``snr`` of its latest uplink and its numbers of earlier ``commands`` and ``acks``.
     """
     uplink = from_device()
-    events = log_events(log.where(uplink | is_sent_command())).withColumn(
-        "target_device_id", F.when(uplink, F.col("source_device_id")).otherwise(F.col("target_device_id"))
-    )
+    events = log_events(log.where(uplink | is_sent_command())).withColumn("target_device_id", logged_device())
     history = {
         "signal": latest(F.when(uplink, F.struct(*(finite(F.col(name)).alias(name) for name in _RANGES)))),
         "commands": total(~uplink).before(),

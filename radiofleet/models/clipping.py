@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from radiofleet.functions.numeric import band
-from radiofleet.operators.delays import completed_delays, seconds
+from radiofleet.operators.delays import completed_delays, delay_statistics
 from radiofleet.scale.joins import join_groups
 from radiofleet.sources.scratch import materialize
 
@@ -102,10 +102,9 @@ def clipped_delay_means(
             F.min("high").alias("high"),
         )
     )
-    statistics = {"mean_s": F.avg, "sd_s": F.stddev_samp, "min_s": F.min, "max_s": F.max}
     return (
         _within(completed_delays(log).select(*by, F.col("delay_ms").alias("value")), ranges, by)
         .groupBy(*by, "n", "rounds")
-        .agg(F.count("*").alias("kept"), *(seconds(of("value")).alias(name) for name, of in statistics.items()))
-        .select(*by, "n", "kept", "rounds", *statistics)
+        .agg(F.count("*").alias("kept"), *delay_statistics("value"))
+        .select(*by, "n", "kept", "rounds", "mean_s", "sd_s", "min_s", "max_s")
     )

@@ -36,15 +36,15 @@ def completed_delays(log: DataFrame) -> DataFrame:
     return log.where(is_type("ACK") & logged.isNotNull()).withColumns({"delay_ms": logged, "delay_s": seconds(logged)})
 
 
+def delay_statistics(milliseconds: Column | str, prefix: str = "") -> list[Column]:
+    """The aggregates ``mean_s``, ``sd_s`` (sample), ``min_s`` and ``max_s``, named with a prefix."""
+    statistics = {"mean_s": F.avg, "sd_s": F.stddev_samp, "min_s": F.min, "max_s": F.max}
+    return [seconds(aggregate(milliseconds)).alias(prefix + name) for name, aggregate in statistics.items()]
+
+
 def delay_moments(log: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Count, mean, sample standard deviation and range of the delays, per group that has any."""
-    statistics = {"mean_s": F.avg, "sd_s": F.stddev_samp, "min_s": F.min, "max_s": F.max}
-    return (
-        completed_delays(log)
-        .groupBy(*by)
-        .agg(F.count("*").alias("n"), *(seconds(of("delay_ms")).alias(name) for name, of in statistics.items()))
-        .where("n > 0")
-    )
+    return completed_delays(log).groupBy(*by).agg(F.count("*").alias("n"), *delay_statistics("delay_ms")).where("n > 0")
 
 
 def median_delay(log: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -53,6 +53,12 @@ def median_delay(log: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return medians.select(*by, "n", seconds("median_ms").alias("median_s"))
 
 
+def with_median_delay(groups: DataFrame, log: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add ``delay_median_s`` to a table with one row per group of the log; null for a group without delays."""
+    medians = median_delay(log, by).select(*by, F.col("median_s").alias("delay_median_s"))
+    return join_groups(groups, medians, by, "left")
+
+
 def delay_summary(log: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Count, mean, median, sample standard deviation and range of the delays, per group that has any."""
     summary = join_groups(delay_moments(log, by), median_delay(log, by).drop("n"), by)

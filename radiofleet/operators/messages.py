@@ -41,6 +41,11 @@ def is_queued_command() -> Column:
     return from_device("COMMAND") & F.col("success") & F.col("target_device_id").isNotNull()
 
 
+def logged_device() -> Column:
+    """The device that a log row is about: the sender of an uplink, or the receiver of a downlink."""
+    return F.when(from_device(), F.col("source_device_id")).otherwise(F.col("target_device_id"))
+
+
 def has_label() -> Column:
     """Whether a row names its spreading factor."""
     return F.col("spreading_factor") != ""

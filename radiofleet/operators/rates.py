@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from radiofleet.functions.numeric import percent
-from radiofleet.operators.delays import delay_ms, median_delay, seconds
+from radiofleet.operators.delays import delay_ms, seconds, with_median_delay
 from radiofleet.operators.messages import from_device, has_label, is_type, with_condition
 from radiofleet.protocol import CONDITION
-from radiofleet.scale.joins import join_groups
 
 
 def roster_response_rate(log: DataFrame, runs: DataFrame, by: Sequence[str] = CONDITION) -> DataFrame:
@@ -64,5 +63,4 @@ def delivery_rate_by_sf(log: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         F.count(delay_ms()).alias("delay_n"),
         seconds(F.avg(delay_ms())).alias("delay_mean_s"),
     )
-    medians = median_delay(exchanges, keys).select(*keys, F.col("median_s").alias("delay_median_s"))
-    return join_groups(rates.where("commands > 0"), medians, keys, "left")
+    return with_median_delay(rates.where("commands > 0"), exchanges, keys)

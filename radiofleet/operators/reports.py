@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from radiofleet.functions.numeric import percent
 from radiofleet.functions.student_t import mean_interval
-from radiofleet.operators.delays import delay_ms, median_delay, seconds
+from radiofleet.operators.delays import delay_ms, delay_statistics, seconds, with_median_delay
 from radiofleet.operators.messages import is_type
 from radiofleet.operators.signal import MEASURES, signal_statistics
-from radiofleet.scale.joins import join_groups
 
 
 def log_totals(log: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -28,24 +27,16 @@ def log_totals(log: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         F.count_if(is_type("ROSTER") & F.col("success")).alias("successful_rosters"),
         percent(acks, commands).alias("delivery_rate_pct"),
         F.count(delay_ms()).alias("delay_n"),
-        seconds(F.avg(delay_ms())).alias("delay_mean_s"),
-        seconds(F.stddev_samp(delay_ms())).alias("delay_sd_s"),
-        seconds(F.min(delay_ms())).alias("delay_min_s"),
-        seconds(F.max(delay_ms())).alias("delay_max_s"),
+        *delay_statistics(delay_ms(), "delay_"),
         *signal_statistics(),
     )
 
 
-def _with_median_delay(report: DataFrame, log: DataFrame, by: Sequence[str]) -> DataFrame:
-    medians = median_delay(log, by).select(*by, F.col("median_s").alias("delay_median_s"))
-    return join_groups(report, medians, by, "left")
-
-
 def run_report(log: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The whole analysis in one row per group: rates as logged, delay statistics and signal statistics."""
     low, high = mean_interval(F.col("delay_n"), F.col("delay_mean_s"), F.col("delay_sd_s"))
     totals = log_totals(log, by)
-    return _with_median_delay(totals, log, by).select(
+    return with_median_delay(totals, log, by).select(
         *by,
         "log_rows",
         "roster_rate_pct",
@@ -73,4 +64,4 @@ def network_report(replayed_log: DataFrame) -> DataFrame:
         percent(acks, commands).alias("delivery_pct"),
         seconds(F.avg(delay_ms())).alias("delay_mean_s"),
     )
-    return _with_median_delay(totals, replayed_log, ["network_id"])
+    return with_median_delay(totals, replayed_log, ["network_id"])

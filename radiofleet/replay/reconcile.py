@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from radiofleet.functions.clock import SECOND
 from radiofleet.functions.frames import address_digits, device_address
 from radiofleet.operators.audits import DELAY_TOLERANCE_MS
-from radiofleet.operators.messages import from_device, is_type, log_events
+from radiofleet.operators.messages import from_device, is_type, log_events, logged_device
 from radiofleet.protocol import TYPE_NAMES
 from radiofleet.replay.server import ROWS_PER_TASK, replay
 from radiofleet.scale.running import latest, running, timeline
@@ -37,15 +37,11 @@ def logged_frames(log: DataFrame) -> DataFrame:
     )
 
 
-def _device() -> Column:
-    return F.when(from_device(), F.col("source_device_id")).otherwise(F.col("target_device_id"))
-
-
 def _handling(rows: DataFrame, name: str) -> DataFrame:
     """Gather what a log says about each uplink, ``uplink_id``, and the answer to it in one struct."""
     own, answer = from_device(), ~from_device()
     facts = {
-        "device_id": _device(),
+        "device_id": logged_device(),
         "message_type": F.when(own, F.col("message_type")),
         "target": F.when(own, F.col("target_device_id")),
         "session": F.when(own, F.col("session_id")),
@@ -59,7 +55,7 @@ def _handling(rows: DataFrame, name: str) -> DataFrame:
 
 def _logged_handling(log: DataFrame) -> DataFrame:
     """A SERVER row answers its target's latest uplink, if that is recent; otherwise it stands alone."""
-    events = log_events(log).withColumn("device_id", _device())
+    events = log_events(log).withColumn("device_id", logged_device())
     uplink = latest(F.when(from_device(), F.col("at")))
     answered = F.when(F.col("us") - F.col("uplink.us") <= ANSWER_WITHIN_US, F.col("uplink.seq"))
     attributed = running(events, timeline(["run_id", "device_id"]), {"uplink": uplink})

@@ -6,6 +6,7 @@ import pytest
 
 from radiofleet.models.clipping import clipped_delay_means
 from radiofleet.operators import commands, delays, distributions, energy, presence, rates, reports, rosters, signal
+from radiofleet.operators.exchanges import stale_session_delays
 from radiofleet.operators.messages import message_type_counts, select_messages
 from radiofleet.operators.records import check_records, parse_uplinks
 from tests.support.builders import PROFILES, A, B, C, N, at, dataframe, delay_log, envelope, frame_rows, frames, log
@@ -163,6 +164,27 @@ def test_a_drop_of_exactly_the_limit_is_flagged_once_there_is_a_baseline(spark):
     assert_same_rows(signal.signal_drop_alerts(heard, baseline_frames=2).select("seq", "baseline_rssi"), [(2, -80.0)])
 
 
+def test_a_stale_session_is_timed_from_the_discover_that_really_led_to_the_command(spark):
+    old, new = {"session_id": "old"}, {"session_id": "new"}
+    history = log(
+        spark,
+        (0, "DISCOVER", A, old),
+        (4000, "DISCOVER", A, new),
+        (4010, "COMMAND", A, old),
+        (4030, "ACK", B, old | {"end_to_end_delay_ms": 4_030_000}),
+        (4040, "COMMAND", A, new),
+        (4050, "ACK", B, new | {"end_to_end_delay_ms": 50_000}),
+    )
+    assert_same_rows(stale_session_delays(history), [(2, 1, 2040.0, 40.0, 4000.0)])
+
+
+def test_the_recommended_factor_is_the_fastest_that_keeps_the_margin(spark):
+    levels = {A: 2.5, B: 2.25, C: -19.0}
+    heard = frames(spark, *((0, device, "01", {"snr": snr}) for device, snr in levels.items()))
+    advice = energy.recommend_spreading_factor(heard, min_readings=1).select("device_id", "recommended_sf")
+    assert_same_rows(advice, [(A, "SF7"), (B, "SF8"), (C, "SF12")])
+
+
 def test_battery_life_follows_the_power_model_and_needs_a_profile(spark):
     expected = {
         ("SF7", 60): 793.9028,
