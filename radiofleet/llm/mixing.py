@@ -34,8 +34,8 @@ class Mix:
         """Per document: its ``size``, its source's size and ``target``, the words ``taken`` and its ``copies``."""
         copies = F.coalesce("copies", F.lit(0))
         counted = join_groups(self.sizes, self.targets, ["source"]).join(self._copies(), "document", "left")
-        taken = (copies * F.col("size")).alias("taken")
-        return counted.select("document.doc_id", "size", "source_size", "target", taken, "source", copies.alias("copies"))
+        used = counted.withColumns({"taken": copies * F.col("size"), "copies": copies})
+        return used.select("document.doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
     def documents(self) -> DataFrame:
         """The input's rows with all their columns, each as often as the mix takes it, in no particular order."""
@@ -80,9 +80,10 @@ def _schedule(sizes: DataFrame, targets: DataFrame, budget: int, max_epochs: int
         .withColumn("draw", F.xxhash64(F.lit(seed), "epoch", "document"))
     )
     queues = Order(["source", "epoch"], ["draw", "document"], F.shiftright("draw", 64 - _SLICE_BITS))
-    served = running(queued, queues, {"served": total(size)})
-    finish = (F.col("epoch") * F.col("source_size") + F.col("served")) / target
-    timed = served.select("document", "source", "epoch", "size", finish.alias("finish"))
+    served = F.col("epoch") * F.col("source_size") + F.col("served")
+    # A queue ends with the document that reaches its target, so no source makes up for another's shortfall.
+    admitted = running(queued, queues, {"served": total(size)}).where(served - size < target)
+    timed = admitted.select("document", "source", "epoch", "size", (served / target).alias("finish"))
     return with_totals_before(timed, ["finish", "document"], {"offset": size}).where(F.col("offset") + size <= budget)
 
 
@@ -92,8 +93,8 @@ def mix_sources(
     """Plan a mix of ``budget`` words, by default as many as there are, from a ``weight`` per ``source``.
 
     No document is taken more than ``max_epochs`` times, and what a source therefore cannot supply is shared
-    among the others by weight. Documents are taken whole, so the mix ends less than one document below the
-    budget. Only ids and sizes are sorted, and the plan depends on the seed but not on the partitioning.
+    among the others by weight. Documents are taken whole, so each source ends within one of its documents of
+    its target. Only ids and sizes are sorted, and the plan depends on the seed but not on the partitioning.
 
     - Null and empty texts have size 0 and are never taken. Long texts are counted and taken whole.
     - A null source is a source. One without a positive weight has target 0; one listed twice has the greater weight.
