@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from radiofleet.sources.scratch import materialize
 
-_BANDS_PER_LOG_UNIT = 128
+_BANDS_PER_LOG_UNIT = 32
 _REWEIGHTING_SHARE = 0.975
-# Steps end once no determinant falls by more than this share.
+# Steps end once no determinant changes by more than this share.
 _TOLERANCE = 0.01
 
 
@@ -73,8 +73,8 @@ def _inverted(matrix: Column, size: int) -> Column:
 class _Estimator:
     """The expressions of the steps for one number of dimensions. Building them once keeps planning short."""
 
-    def __init__(self, floors: Sequence[float], support: float) -> None:
-        self.floors, self.support, self.size = floors, support, len(floors)
+    def __init__(self, floors: Sequence[float]) -> None:
+        self.floors, self.size = floors, len(floors)
         axes = range(self.size)
         pairs = list(combinations_with_replacement(axes, 2))
         point = [F.col("vector")[i] for i in axes]
@@ -105,16 +105,16 @@ class _Estimator:
         plain = points.groupBy("group").agg(self.moments).withColumn("start", F.explode(F.lit([0, 1])))
         return self.estimate(plain, F.col("start"))
 
-    def concentrate(self, points: DataFrame, estimates: DataFrame) -> DataFrame:
+    def concentrate(self, points: DataFrame, estimates: DataFrame, support: float) -> DataFrame:
         """Estimate from the nearest points. The band at their edge counts with the weight that is left."""
         band = F.floor(F.log1p(self.squared_distance) * _BANDS_PER_LOG_UNIT).alias("band")
         before = F.col("scatter.log_determinant").alias("before")
         bands = points.join(estimates, "group").groupBy("group", "start", before, band).agg(self.moments)
         count, whole = F.col("moments")[0], Window.partitionBy("group", "start")
-        room = F.ceil(self.support * F.sum(count).over(whole)) - F.sum(count).over(whole.orderBy("band")) + count
+        room = F.ceil(support * F.sum(count).over(whole)) - F.sum(count).over(whole.orderBy("band")) + count
         nearest = bands.withColumn("taken", F.least(room / count, F.lit(1.0))).where("taken > 0")
         moments = nearest.groupBy("group", "start", "before").agg(self.taken_moments)
-        return self.estimate(moments, consistency_factor(self.support, self.size))
+        return self.estimate(moments, consistency_factor(support, self.size))
 
     def reweight(self, points: DataFrame, estimates: DataFrame) -> DataFrame:
         """Estimate from all the points that fit the better start, which is more precise than the raw MCD."""
@@ -134,12 +134,13 @@ def robust_distances(rows: DataFrame, floors: Sequence[float], support: float =
     """
     if not 0.5 <= support < 1 or min(floors) <= 0:
         raise ValueError("the support must be from 0.5 to below 1, and the floors positive")
-    estimator = _Estimator(floors, support)
+    estimator = _Estimator(floors)
     points = rows.where(F.col("vector").isNotNull()).select("group", "vector")
-    estimates = estimator.concentrate(points, estimator.starts(points))
+    # A first step to the nearer half sheds a cluster of outliers that would hold on to a larger share.
+    estimates = estimator.concentrate(points, estimator.starts(points), 0.5)
     while True:
-        estimates = estimator.concentrate(points, estimates)
-        if estimates.where(F.col("before") - F.col("scatter.log_determinant") > _TOLERANCE).isEmpty():
+        estimates = estimator.concentrate(points, estimates, support)
+        if estimates.where(F.abs(F.col("before") - F.col("scatter.log_determinant")) > _TOLERANCE).isEmpty():
             break
     fitted = rows.join(estimator.reweight(points, estimates), "group", "left")
     return fitted.select(*rows.columns, F.sqrt(estimator.squared_distance).alias("distance"))
