@@ -87,14 +87,18 @@ class Words:
         left = np.repeat(self.first[1:], self.counts()) - np.arange(len(self.starts))
         return np.flatnonzero(left >= length)
 
-    def prefixes(self, length: int) -> np.ndarray:
-        """Each word's first bytes, eight at most, as a number."""
-        return self._load(self.starts, np.minimum(self.ends - self.starts, length))
+    def beginnings(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """The words of at least ``length`` bytes, and a hash of those first bytes of each."""
+        chosen = np.flatnonzero(self.ends - self.starts >= length)
+        starts, hashes = self.starts[chosen], np.uint64(0)
+        for offset in range(0, length, 8):
+            hashes = salted(hashes + self._load(starts + offset, min(length - offset, 8)), np.array([length]))
+        return chosen, hashes
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each whole word."""
         lengths = self.ends - self.starts
-        hashes = salted(self.prefixes(8), -lengths)
+        hashes = salted(self._load(self.starts, np.minimum(lengths, 8)), -lengths)
         longer = np.flatnonzero(lengths > 8)
         owner, index = ragged((lengths[longer] - 1) // 8)
         word, offset = longer[owner], 8 * (index + 1)
@@ -113,6 +117,6 @@ class Words:
         ranges = zip(self.starts[first_words].tolist(), self.ends[end_words - 1].tolist())
         return pa.array([str(data[start:end], "utf-8", "replace") for start, end in ranges], pa.string())
 
-    def _load(self, positions: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    def _load(self, positions: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
         eights = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
         return eights[positions] & _LOW_BYTES[lengths]

@@ -23,7 +23,7 @@ from radiofleet.sources.scratch import materialize, scratch_scope
 TOKEN = r"[^\x00-\x23\x25-\x29\x2B-\x2F\x3A-\x3F\x5B-\x60\x7B-\x7F]+"
 SENTENCE_ENDS = b".!?\n"
 # Beginnings of these many bytes let a cue carry over to other forms of its word.
-PREFIX_BYTES = (4, 5, 6)
+PREFIX_BYTES = range(4, 12)
 
 _ENDS_SENTENCE = np.isin(np.arange(256), list(SENTENCE_ENDS))
 _LOOKUP_MASK = (1 << 20) - 1
@@ -54,12 +54,9 @@ class _Sentences:
     def features(self) -> tuple[np.ndarray, np.ndarray]:
         """The sentence and hash of every word, and of every beginning that a word is long enough for."""
         sentence = np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
-        sentences, hashes = [sentence], [self.words.hashes()]
-        for length in PREFIX_BYTES:
-            long_enough = self.words.ends - self.words.starts >= length
-            sentences.append(sentence[long_enough])
-            hashes.append(salted(self.words.prefixes(length)[long_enough], np.array([length])))
-        return np.concatenate(sentences), np.concatenate(hashes).view(np.int64)
+        whole = (np.arange(len(sentence)), self.words.hashes())
+        word, hashes = map(np.concatenate, zip(whole, *map(self.words.beginnings, PREFIX_BYTES)))
+        return sentence[word], hashes.view(np.int64)
 
     def occurrences(self, cues: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The distinct pairs of a sentence and the index of one of the sorted cues in it, by sentence."""
@@ -175,8 +172,8 @@ def fit_toxicity(
     documents_per_class: int = 10_000,
     max_cues: int = 20_000,
     max_occurrences: int = 2_000_000,
-    min_evidence: float = 9.0,
-    penalty: float = 0.1,
+    min_evidence: float = 6.0,
+    penalty: float = 0.8,
 ) -> ToxicityModel:
     """Learn from the texts of ``docs`` whose ``doc_id`` has a ``toxic`` of 0 or 1 in ``labels``.
 
