@@ -1,12 +1,12 @@
 """Quality rules: reject the documents whose text statistics are outliers for their language and source."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from radiofleet.llm.columns import WORD, indices, words_of
+from radiofleet.llm.columns import WORD, indices, let, words_of
 from radiofleet.llm.covariance import chi_square_quantile, robust_distances
 from radiofleet.sources.scratch import materialize
 
@@ -26,22 +26,37 @@ SHARES = (
 WORD_LENGTH_FLOOR = 0.08
 
 
-def _sorted_windows(words: Column) -> Column:
-    def window(start: Column) -> Column:
-        phrase = F.concat_ws(" ", *(words[start + offset] for offset in range(REPEAT_WINDOW)))
-        return F.struct(F.hash(phrase).alias("hash"), phrase.alias("phrase"), start.alias("start"))
+def _window(words: Column, start: Column) -> list[Column]:
+    return [words[start + offset] for offset in range(REPEAT_WINDOW)]
 
-    # The hash comes first only because numbers sort faster than strings.
-    return F.sort_array(F.transform(indices(F.size(words) - REPEAT_WINDOW + 1), window))
 
+def _twins(ordered: Column, key: Callable[[Column], Column]) -> Column:
+    """The elements of a sorted array that have the key of a neighbour."""
+    pairs = F.filter(indices(F.size(ordered) - 1), lambda i: key(ordered[i]) == key(ordered[i + 1]))
+    places = F.array_distinct(F.flatten(F.transform(pairs, lambda i: F.array(i, i + 1))))
+    return F.transform(places, lambda i: ordered[i])
 
-def _words_in_repeats(windows: Column) -> Column:
-    def covered(index: Column) -> Column:
-        starts = (windows[index + side]["start"] for side in (0, 1))
-        return F.array(*(start + offset for start in starts for offset in range(REPEAT_WINDOW)))
 
-    twins = F.filter(indices(F.size(windows) - 1), lambda i: windows[i]["phrase"] == windows[i + 1]["phrase"])
-    return F.size(F.array_distinct(F.flatten(F.transform(twins, covered))))
+def _hashed_windows(words: Column) -> Column:
+    """Each window as one number, its hash above its start, in order. Numbers sort many times faster than phrases."""
+
+    def packed(start: Column) -> Column:
+        return F.shiftleft(F.hash(*_window(words, start)).cast("long"), 32) + start
+
+    return F.sort_array(F.transform(indices(F.size(words) - REPEAT_WINDOW + 1), packed))
+
+
+def _words_in_repeats(words: Column, hashed_windows: Column) -> Column:
+    """Compare exactly the windows that share a hash, and count the words under those that are equal."""
+
+    def spelled_out(packed: Column) -> Column:
+        start = packed.bitwiseAND((1 << 32) - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *_window(words, start)).alias("phrase"), start.alias("start"))
+
+    suspects = F.transform(_twins(hashed_windows, lambda packed: F.shiftright(packed, 32)), spelled_out)
+    repeats = let(F.sort_array(suspects), lambda ordered: _twins(ordered, lambda window: window["phrase"]))
+    covered = F.transform(repeats["start"], lambda start: F.array(*(start + offset for offset in range(REPEAT_WINDOW))))
+    return F.size(F.array_distinct(F.flatten(covered)))
 
 
 def text_statistics(docs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -56,14 +71,14 @@ def text_statistics(docs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     parts = (
         docs.select("doc_id", group.alias("group"), F.coalesce(text, F.lit("")).alias("text"))
         .withColumns({"words": words_of(text), "lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))})
-        .withColumns({"windows": _sorted_windows(words), "marks": F.regexp_replace(text, r"[\s\p{Ll}]+", "")})
+        .withColumns({"windows": _hashed_windows(words), "marks": F.regexp_replace(text, r"[\s\p{Ll}]+", "")})
     )
     counts = {
         "n_words": F.size(words),
         "word_chars": F.length(F.array_join(words, "")),
         "n_symbols": F.regexp_count("marks", F.lit(SYMBOL)),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "n_repeat_words": _words_in_repeats(F.col("windows")),
+        "n_repeat_words": _words_in_repeats(words, F.col("windows")),
         "n_lines": F.size(lines),
         "n_capitals": F.length(F.regexp_replace("marks", r"\P{Lu}+", "")),
         "n_non_letters": F.length(F.regexp_replace("marks", r"[\p{L}\p{M}]+", "")),
