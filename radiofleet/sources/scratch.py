@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from radiofleet.sources.location import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
@@ -40,7 +41,13 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 def _store(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(f"{folder}/rows")
+    settings = rows.sparkSession.conf
+    with ExitStack() as restore:
+        # Nothing reads a stored table's shuffles again, but Spark would keep them until a garbage collection.
+        if settings.get(_FREE_SHUFFLES_SETTING) == "false":
+            settings.set(_FREE_SHUFFLES_SETTING, "true")
+            restore.callback(settings.set, _FREE_SHUFFLES_SETTING, "false")
+        rows.write.parquet(f"{folder}/rows")
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
