@@ -3,13 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from radiofleet.functions.clock import SECOND
+from radiofleet.functions.clock import SECOND, frame_moment, whole_ms
 from radiofleet.functions.frames import address_digits, device_address
 from radiofleet.operators.audits import DELAY_TOLERANCE_MS
 from radiofleet.operators.messages import from_device, is_type, log_events, logged_device
-from radiofleet.protocol import TYPE_NAMES
-from radiofleet.replay.server import ROWS_PER_TASK, replay
+from radiofleet.protocol import PRESENCE_TTL_S, TYPE_NAMES
+from radiofleet.replay.server import replay
+from radiofleet.scale.joins import join_groups
 from radiofleet.scale.running import latest, running, timeline
+from radiofleet.sources.scratch import materialize, materialize_outcome
 
 # The server answers while it handles the uplink, since the device listens only briefly.
 ANSWER_WITHIN_US = SECOND
@@ -37,7 +39,7 @@ def logged_frames(log: DataFrame) -> DataFrame:
     )
 
 
-def _handling(rows: DataFrame, name: str) -> DataFrame:
+def _handling(rows: DataFrame, name: str, *more: Column) -> DataFrame:
     """Gather what a log says about each uplink, ``uplink_id``, and the answer to it in one struct."""
     own, answer = from_device(), ~from_device()
     facts = {
@@ -50,7 +52,7 @@ def _handling(rows: DataFrame, name: str) -> DataFrame:
         "answer_size": F.when(answer, F.col("payload_size_bytes")),
     }
     gathered = F.struct(*(F.max(value).alias(fact) for fact, value in facts.items()))
-    return rows.groupBy("run_id", F.col("uplink_id").alias("log_id")).agg(gathered.alias(name))
+    return rows.groupBy("run_id", F.col("uplink_id").alias("log_id")).agg(gathered.alias(name), *more)
 
 
 def _logged_handling(log: DataFrame) -> DataFrame:
@@ -58,8 +60,10 @@ def _logged_handling(log: DataFrame) -> DataFrame:
     events = log_events(log).withColumn("device_id", logged_device())
     uplink = latest(F.when(from_device(), F.col("at")))
     answered = F.when(F.col("us") - F.col("uplink.us") <= ANSWER_WITHIN_US, F.col("uplink.seq"))
-    attributed = running(events, timeline(["run_id", "device_id"]), {"uplink": uplink})
-    return _handling(attributed.withColumn("uplink_id", F.coalesce(answered, "log_id")), "log")
+    preceded = running(events, timeline(["run_id", "device_id"]), {"uplink": uplink})
+    attributed = preceded.withColumn("uplink_id", F.coalesce(answered, "log_id"))
+    handled = _handling(attributed, "log", F.min("us").alias("us"))
+    return handled.withColumn("at", F.struct("us", F.col("log_id").alias("seq"))).drop("us")
 
 
 def _close(logged: Column, replayed: Column) -> Column:
@@ -67,22 +71,19 @@ def _close(logged: Column, replayed: Column) -> Column:
     return F.coalesce(within, logged.eqNullSafe(replayed))
 
 
+def _opened_ms(session: Column) -> Column:
+    return F.substring_index(session, "_", -1).try_cast("long")
+
+
 def _same_session(logged: Column, replayed: Column) -> Column:
     """Session names end in a clock reading, which may differ by as much as a delay may."""
     opener = [F.regexp_replace(name, r"-?\d+\z", "") for name in (logged, replayed)]
-    opened_ms = [F.substring_index(name, "_", -1).try_cast("long") for name in (logged, replayed)]
-    return opener[0].eqNullSafe(opener[1]) & _close(*opened_ms)
-
+    return opener[0].eqNullSafe(opener[1]) & _close(_opened_ms(logged), _opened_ms(replayed))
 
-def reconcile_log_with_replay(log: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
-    """List where a log departs from the server's rules, as it does after a restart or a lost line.
 
-    There is one row per uplink and ``aspect`` that differs, with the ``logged`` and ``replayed`` values:
-    its ``target``, its ``session``, the ``delay`` of the same session, the type of its ``answer``, or the
-    ``answer_size`` of an answer of the same type. An answer whose uplink is missing is listed under its
-    own ``log_id``. A faithful log gives no rows.
-    """
-    replayed_log = replay(logged_frames(log), rows_per_task=rows_per_task).message_log()
+def _departures(logged: DataFrame, frames: DataFrame) -> DataFrame:
+    """One row per logged handling and aspect in which a replay of the frames differs from it."""
+    replayed_log = replay(frames).message_log()
     replayed = _handling(
         replayed_log.withColumns({"run_id": F.col("network_id").cast("long"), "uplink_id": F.col("seq")}), "replay"
     )
@@ -108,8 +109,69 @@ def reconcile_log_with_replay(log: DataFrame, rows_per_task: int = ROWS_PER_TASK
         )
         for aspect, differs in departs.items()
     ]
+    return logged.join(replayed, ["run_id", "log_id"], "left").select(
+        "run_id", "log_id", "log.device_id", "log.message_type", F.inline(F.array_compact(F.array(*findings))), "at"
+    )
+
+
+def _log_knows_less() -> Column:
+    """Whether the logging server lacked a session, a queued command or a peer that the replay has."""
+    aspect, logged, replayed = F.col("aspect"), F.col("logged"), F.col("replayed")
     return (
-        _logged_handling(log)
-        .join(replayed, ["run_id", "log_id"], "left")
-        .select("run_id", "log_id", "log.device_id", "log.message_type", F.inline(F.array_compact(F.array(*findings))))
+        F.when(aspect == "session", logged.isNull() | (_opened_ms(logged) > _opened_ms(replayed)))
+        .when(aspect == "answer", replayed == "COMMAND")
+        .when(aspect == "answer_size", logged.try_cast("int") < replayed.try_cast("int"))
+    )
+
+
+def _with_restarts(findings: DataFrame, logged: DataFrame, frames: DataFrame) -> DataFrame:
+    """Replay each run from an empty state where its log first knows less, and keep that if it explains more."""
+    suspects = materialize(findings.where(_log_knows_less()).groupBy("run_id").agg(F.min("at").alias("restart")))
+
+    def since_restart(rows: DataFrame) -> DataFrame:
+        return rows.join(suspects, "run_id").where("at >= restart").drop("restart")
+
+    placed = frames.withColumns({"run_id": F.col("network_id").cast("long"), "at": frame_moment()})
+    retried = materialize_outcome(frames.sparkSession, lambda: _departures(*map(since_restart, (logged, placed))))
+    votes = since_restart(findings).select("run_id", F.lit(1).alias("vote")).union(retried.select("run_id", F.lit(-1)))
+    explained = votes.groupBy("run_id").agg(F.sum("vote").alias("vote")).where("vote > 0")
+    restarts = materialize(suspects.join(explained, "run_id", "left_semi"))
+    until_restart = findings.join(restarts, "run_id", "left").where("restart IS NULL OR at <= restart")
+    return until_restart.union(retried.join(restarts, "run_id").where("at > restart"))
+
+
+def reconcile_log_with_replay(log: DataFrame) -> DataFrame:
+    """List where a log departs from the server's rules, and why. A faithful log gives no rows.
+
+    There is one row per uplink and ``aspect`` that differs, with the ``logged`` and ``replayed`` values:
+    its ``target``, its ``session``, the ``delay`` of the same session, the type of its ``answer``, or the
+    ``answer_size`` of an answer of the same type. An answer whose uplink is missing is listed under its
+    own ``log_id``. ``is_first`` marks each run's first departure, and the likely ``cause`` is one of:
+
+    - ``restart``: a server that forgot everything here explains the rest better, which is then compared with
+      that server. One restart is looked for in each run.
+    - ``clock_change``: the right session has the wrong age.
+    - ``late_start``: the log knows a session or, in its first minutes, a peer or command from before it began.
+    - ``lost_line``: an uplink or a DISCOVER's answer is missing, or nothing else explains a first departure.
+    - null: a later departure, which may just follow from an earlier one.
+    """
+    logged, frames = materialize(_logged_handling(log)), logged_frames(log)
+    unexplained = materialize_outcome(log.sparkSession, lambda: _departures(logged, frames))
+    findings = _with_restarts(unexplained, logged, frames)
+    aspect, place = F.col("aspect"), F.struct("at", "aspect")
+    firsts = findings.groupBy("run_id").agg(F.min(place).alias("first"))
+    runs = firsts.join(logged.groupBy("run_id").agg(F.min("at.us").alias("start_us")), "run_id")
+
+    is_first, just_begun = place == F.col("first"), F.col("at.us") - F.col("start_us") < PRESENCE_TTL_S * SECOND
+    older_session = _opened_ms(F.col("logged")) < whole_ms(F.col("start_us")) - DELAY_TOLERANCE_MS
+    from_before = F.when(aspect == "session", older_session).otherwise(just_begun & F.col("logged").isNotNull())
+    unanswered = is_type("DISCOVER") & (aspect == "answer") & F.col("logged").isNull()
+    cause = (
+        F.when(F.col("at") == F.col("restart"), "restart")
+        .when(aspect == "delay", "clock_change")
+        .when(F.col("message_type").isNull() | unanswered, "lost_line")
+        .when(from_before, "late_start")
+        .when(is_first, "lost_line")
     )
+    labelled = join_groups(findings, runs, ["run_id"]).withColumns({"is_first": is_first, "cause": cause})
+    return labelled.drop("at", "restart", "first", "start_us")

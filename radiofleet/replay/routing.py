@@ -1,16 +1,17 @@
-"""Targets and releases as a loop of joins and windows: sweeps give targets, targets releases, releases sweeps."""
+"""Targets and releases as a loop of joins and windows: sweeps give targets, targets releases, releases sweeps.
 
-from collections.abc import Iterator
-from typing import NamedTuple
+Every decision depends only on earlier ones. So each iteration corrects at least the earliest wrong decision, and
+the only set of decisions that reproduces itself is the true one. Independent errors are corrected at once, and
+ordinary traffic needs two or three iterations. All steps are cut by device or address and by time.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from radiofleet.operators.commands import TARGET, find_targets
-from radiofleet.operators.presence import presence_periods
 from radiofleet.operators.registry import registered_periods
 from radiofleet.protocol import COMMAND, DEVICE, DISCOVER
-from radiofleet.replay.state import queued_commands, registered_devices
+from radiofleet.replay.state import queued_commands
 from radiofleet.scale.joins import only_keys, without_keys
 from radiofleet.scale.queues import serve_in_order
 from radiofleet.scale.running import timeline
@@ -19,31 +20,20 @@ from radiofleet.sources.scratch import materialize
 FRAME = ["network_id", "seq"]
 
 
-class Iteration(NamedTuple):
-    """Decisions by ``FRAME``, which are final for every network that has no row in ``changes``."""
+def _of_type(uplinks: DataFrame, code: int, *columns: str) -> DataFrame:
+    return uplinks.where(F.col("type_code") == code).select(*DEVICE, "seq", "us", "at", *columns)
 
-    decisions: DataFrame
-    changes: DataFrame
 
-
-def events_of_type(events: DataFrame, code: int, *columns: str) -> DataFrame:
-    """The frames of one type, with their sender, their place in time and the named columns."""
-    return events.where(F.col("type_code") == code).select(*DEVICE, "seq", "us", "at", *columns)
-
-
-def iterate_routing(events: DataFrame, state: DataFrame, ttl_s: int) -> Iterator[Iteration]:
-    """Ever better guesses at each frame's ``target_device_id`` and ``released_seq``."""
-    heard = events.select(*DEVICE, "us", "at")
-    periods = materialize(presence_periods(heard.unionByName(registered_devices(state)), ttl_s=ttl_s))
-    commands, discovers = events_of_type(events, COMMAND, "target_address"), events_of_type(events, DISCOVER)
-    chances = heard.withColumnRenamed("device_id", "target_device_id")
+def route(uplinks: DataFrame, periods: DataFrame, state: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each COMMAND with its ``target_device_id``, and each frame that releases one with that ``released_seq``."""
+    commands, discovers = _of_type(uplinks, COMMAND, "target_address"), _of_type(uplinks, DISCOVER)
+    chances = uplinks.select("network_id", F.col("device_id").alias("target_device_id"), "us", "at")
 
     def resolve(sweeps: DataFrame) -> DataFrame:
-        targeted = find_targets(commands, registered_periods(periods, sweeps))
-        return materialize(targeted.select(*chances.columns))
+        return materialize(find_targets(commands, registered_periods(periods, sweeps)).drop("target_address"))
 
     def release(targeted: DataFrame, queues: DataFrame | None = None) -> DataFrame:
-        arrivals = targeted.unionByName(queued_commands(state).drop("body"))
+        arrivals = targeted.select(*chances.columns).unionByName(queued_commands(state).drop("body"))
         order = timeline(TARGET, ["at", "change"])
         served = serve_in_order(only_keys(arrivals, queues), only_keys(chances, queues), order)
         return served.select(*TARGET, "served_at.seq", F.col("at.seq").alias("released_seq")).where("seq IS NOT NULL")
@@ -53,9 +43,9 @@ def iterate_routing(events: DataFrame, state: DataFrame, ttl_s: int) -> Iterator
     releases = materialize(release(guess))
     while True:
         improved = resolve(without_keys(discovers, releases.select(*FRAME)))
-        changes = guess.union(improved).groupBy(*guess.columns).count().where("count = 1")
-        queues = materialize(changes.select(*TARGET).distinct())
-        targets = guess.select("network_id", "at.seq", "target_device_id")
-        yield Iteration(targets.join(releases.drop("target_device_id"), FRAME, "full"), queues)
+        moved = guess.union(improved).groupBy(*TARGET, "seq").count().where("count = 1")
+        if moved.isEmpty():
+            return guess, releases.drop("target_device_id")
         # Only the queues that gained or lost a command are followed again.
+        queues = materialize(moved.select(*TARGET).distinct())
         guess, releases = improved, materialize(without_keys(releases, queues).union(release(improved, queues)))

@@ -1,30 +1,29 @@
 """Run a replay, and derive from its decisions everything the server would have produced."""
 
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from radiofleet.functions.clock import whole_ms
 from radiofleet.functions.frames import command_frame, roster_size_bytes, session_id, type_name
+from radiofleet.operators.commands import with_broker_message
 from radiofleet.operators.messages import blank_like_the_log
 from radiofleet.operators.presence import presence_periods
 from radiofleet.operators.records import RADIO
 from radiofleet.operators.registry import registered_periods
 from radiofleet.operators.rosters import roster_counts, roster_frames
-from radiofleet.operators.uplinks import as_events, valid_frames, valid_uplinks, with_frame_fields
+from radiofleet.operators.uplinks import as_events, valid_uplinks
 from radiofleet.protocol import ACK, COMMAND, DEVICE, DISCOVER, KEEPALIVE, PRESENCE_TTL_S, SERVER
-from radiofleet.replay.fixed_point import MAX_ITERATIONS, decide_by_fixed_point
-from radiofleet.replay.ordered_pass import decide_in_order
+from radiofleet.replay.routing import FRAME, route
+from radiofleet.replay.sessions import SLICE_FRAMES, left_open, link_sessions
 from radiofleet.replay.state import empty_state, queued_commands, registered_devices, unclosed_sessions
-from radiofleet.scale.joins import only_keys, without_keys
+from radiofleet.scale.joins import without_keys
+from radiofleet.scale.running import latest, running, timeline
 from radiofleet.sources.schemas import LOG_FIELDS
 from radiofleet.sources.scratch import materialize, materialize_outcome
 
-# One task passes this many rows in seconds, and holds at most a few hundred bytes of state for each.
-ROWS_PER_TASK = 2_000_000
-
 LOG_COLUMNS = ("seq", "step", "network_id", "ts", *list(LOG_FIELDS)[1:-1])
 _LOGGED_FIELDS = ("type_code", "payload_size_bytes", *RADIO)
 
@@ -45,20 +44,21 @@ def _session_age_ms() -> Column:
 class Replay:
     """The outcome of ``replay``.
 
-    ``decided`` has each of the valid ``frames`` once, except for KEEPALIVEs that released nothing. Its
-    decision columns are a COMMAND's ``target_device_id``, the ``released_seq`` of the command that the
-    frame released, and the ``session_us``, ``session_seq`` and ``session_device_id`` of the DISCOVER whose
-    session it opened, aimed or closed.
+    ``uplinks`` has each valid frame once, and ``periods`` the presence of their senders. ``decided`` has the
+    same frames, except for KEEPALIVEs that released nothing. Its decision columns are a COMMAND's
+    ``target_device_id``, the ``released_seq`` of the command that the frame released, and the ``session_us``,
+    ``session_seq`` and ``session_device_id`` of the DISCOVER whose session it opened, aimed or closed.
     """
 
-    frames: DataFrame
+    uplinks: DataFrame
+    periods: DataFrame
     decided: DataFrame
     state_before: DataFrame
     ttl_s: int
 
     def message_log(self) -> DataFrame:
         """The log: step 0 for each frame, then step 1 for a released command or steps 1 and 2 for a roster."""
-        keepalives = valid_uplinks(self.frames, *_LOGGED_FIELDS, type_code=KEEPALIVE)
+        keepalives = self.uplinks.where(_is(KEEPALIVE))
         heard = self.decided.where(~_is(KEEPALIVE)).unionByName(keepalives, allowMissingColumns=True)
         uplinks = heard.withColumns(
             {
@@ -75,7 +75,7 @@ class Replay:
         )
         # A roster is logged when it is sent, and again with its outcome.
         rosters = (
-            roster_counts(self._sweeps(), self._periods)
+            roster_counts(self._sweeps(), self.periods)
             .withColumn("step", F.explode(F.lit([1, 2])))
             .withColumns(
                 {
@@ -93,8 +93,18 @@ class Replay:
 
     def downlinks(self) -> DataFrame:
         """Each answered uplink with the ``message_type`` and ``payload`` of its answer."""
-        rosters = roster_frames(self._sweeps(), self._registered_periods)
-        return self._released().drop("session_id").unionByName(rosters.withColumn("message_type", F.lit("ROSTER")))
+        return self.outbox().select("seq", "network_id", "ts", "device_id", "message_type", "payload")
+
+    def outbox(self) -> DataFrame:
+        """The downlinks as broker messages, with the ``cause_seq`` and ``cause_ts`` of the frame that asked for each.
+
+        That is a roster's DISCOVER, or the COMMAND itself. It names the downlink for good, whereas a late frame
+        can change which uplink a command answers.
+        """
+        rosters = roster_frames(self._sweeps(), self._registered_periods).withColumns(
+            {"message_type": F.lit("ROSTER"), "cause_seq": F.col("seq"), "cause_ts": F.col("ts")}
+        )
+        return with_broker_message(self._released().drop("session_id").unionByName(rosters))
 
     def commands(self) -> DataFrame:
         """Each COMMAND with its target and the session it was bound to, where it has them."""
@@ -139,6 +149,48 @@ class Replay:
             .drop("opened_here")
         )
 
+    def traces(self) -> DataFrame:
+        """Each COMMAND with the frame that released it, the ACK that came next from its target, and its ``outcome``.
+
+        The outcome is the first that applies of ``unresolved``, ``pending``, ``unacknowledged``, ``uncredited``
+        (the ACK closed no session), ``credited`` (it closed the command's own) and ``miscredited``.
+        """
+        heard = self.uplinks.select(*DEVICE, "seq", "us", "at", "type_code")
+        preceded = running(heard, timeline(DEVICE), {"release_seq": latest(F.col("seq")).before()})
+        acks = (
+            preceded.where(_is(ACK))
+            .join(self.decided.where(_is(ACK)).select(*FRAME, "session_seq"), FRAME)
+            .selectExpr("network_id", "release_seq", "seq AS ack_seq", "us AS ack_us", "session_seq AS closed_seq")
+        )
+        releases = (
+            self.decided.where("released_seq IS NOT NULL")
+            .selectExpr("network_id", "seq AS release_seq", "released_seq AS seq")
+            .join(acks, ["network_id", "release_seq"], "left")
+        )
+        outcome = (
+            F.when(F.col("target_device_id").isNull(), "unresolved")
+            .when(F.col("release_seq").isNull(), "pending")
+            .when(F.col("ack_seq").isNull(), "unacknowledged")
+            .when(F.col("closed_seq").isNull(), "uncredited")
+            .when(F.col("closed_seq") == F.col("session_seq"), "credited")
+            .otherwise("miscredited")
+        )
+        waited = whole_ms(F.col("ack_us") - F.col("us")).alias("command_to_ack_ms")
+        return (
+            self.decided.where(_is(COMMAND))
+            .join(releases, FRAME, "left")
+            .select("seq", *DEVICE, "target_device_id", "release_seq", "ack_seq", waited, outcome.alias("outcome"))
+        )
+
+    def through(self, cuts: DataFrame) -> "Replay":
+        """The replay of some networks, each up to its ``through_us``. No decision depends on a later frame."""
+        uplinks, decided = (
+            rows.join(cuts, "network_id").where("us <= through_us").select(*rows.columns)
+            for rows in (self.uplinks, self.decided)
+        )
+        state = self.state_before.join(cuts, "network_id", "left_semi")
+        return Replay(uplinks, _periods(uplinks, state, self.ttl_s), decided, state, self.ttl_s)
+
     def state(self) -> DataFrame:
         """The state after the last frame, from which a replay of later frames can start."""
         registered = F.when(F.col("evicted").isNull(), F.col("registered"))
@@ -151,8 +203,9 @@ class Replay:
         releases = self.decided.select("network_id", "released_seq").where("released_seq IS NOT NULL")
         commands = without_keys(self._queued(), releases)
 
+        sessions = left_open(self.decided, unclosed_sessions(self.state_before))
         state = empty_state(self.decided.sparkSession)
-        for kind, items in {"device": devices, "command": commands, "session": self._unclosed()}.items():
+        for kind, items in {"device": devices, "command": commands, "session": sessions}.items():
             state = state.unionByName(items.withColumn("kind", F.lit(kind)), allowMissingColumns=True)
         return state.select(*self.state_before.columns)
 
@@ -161,15 +214,9 @@ class Replay:
             "seq", *DEVICE, "ts", "us", "at"
         )
 
-    @cached_property
-    def _periods(self) -> DataFrame:
-        saved = registered_devices(self.state_before)
-        heard = as_events(valid_frames(self.frames)).select(*saved.columns)
-        return materialize(presence_periods(heard.union(saved), ttl_s=self.ttl_s))
-
     @cached_property
     def _registered_periods(self) -> DataFrame:
-        return materialize(registered_periods(self._periods, self._sweeps()))
+        return materialize(registered_periods(self.periods, self._sweeps()))
 
     def _queued(self) -> DataFrame:
         """Every command that was in a queue, with the ``released_seq`` by which a frame would name it."""
@@ -178,7 +225,8 @@ class Replay:
         return saved.unionByName(resolved).withColumn("released_seq", F.col("at.seq"))
 
     def _released(self) -> DataFrame:
-        frames = self._queued().select("network_id", "released_seq", command_frame(F.col("body")).alias("payload"))
+        payload, queued_at = command_frame(F.col("body")).alias("payload"), F.timestamp_micros("us").alias("cause_ts")
+        frames = self._queued().select("network_id", "released_seq", payload, queued_at)
         return self.decided.join(frames, ["network_id", "released_seq"]).select(
             "seq",
             "network_id",
@@ -186,58 +234,37 @@ class Replay:
             "device_id",
             F.lit("COMMAND").alias("message_type"),
             "payload",
+            F.col("released_seq").alias("cause_seq"),
+            "cause_ts",
             F.when(_is(DISCOVER), _session_id()).alias("session_id"),
         )
 
-    def _unclosed(self) -> DataFrame:
-        touched = self.decided.where("session_seq IS NOT NULL").select(
-            "network_id",
-            F.col("session_device_id").alias("device_id"),
-            F.col("session_us").alias("us"),
-            F.struct(F.col("session_us").alias("us"), F.col("session_seq").alias("seq")).alias("at"),
-            "target_device_id",
-            F.col("at").alias("touched"),
-            _is(ACK).alias("closes"),
-        )
-        saved = unclosed_sessions(self.state_before).withColumns({"touched": F.col("at"), "closes": F.lit(False)})
-        return (
-            touched.unionByName(saved)
-            .groupBy(*DEVICE, "us", "at")
-            .agg(F.max_by("target_device_id", "touched").alias("target_device_id"), F.bool_or("closes").alias("closed"))
-            .where("NOT closed")
-        )
-
 
-def _decide(uplinks: DataFrame, state: DataFrame, ttl_s: int, rows_per_task: int, max_iterations: int) -> DataFrame:
-    sizes = uplinks.select("network_id").union(state.select("network_id")).groupBy("network_id").count()
-    large = sizes.where(F.col("count") > rows_per_task).select("network_id")
-    if large.isEmpty():
-        return decide_in_order(uplinks, state, ttl_s)
-    large = materialize(large)
-    of_small = [without_keys(rows, large) for rows in (uplinks, state)]
-    of_large = [only_keys(rows, large) for rows in (uplinks, state)]
-    iterated = decide_by_fixed_point(*of_large, ttl_s, rows_per_task, max_iterations)
-    return decide_in_order(*of_small, ttl_s).unionByName(iterated)
+def _periods(uplinks: DataFrame, state: DataFrame, ttl_s: int) -> DataFrame:
+    saved = registered_devices(state)
+    return materialize(presence_periods(uplinks.select(*saved.columns).union(saved), ttl_s=ttl_s))
 
 
 def replay(
-    frames: DataFrame,
-    state: DataFrame | None = None,
-    ttl_s: int = PRESENCE_TTL_S,
-    rows_per_task: int = ROWS_PER_TASK,
-    max_iterations: int = MAX_ITERATIONS,
+    frames: DataFrame, state: DataFrame | None = None, ttl_s: int = PRESENCE_TTL_S, slice_frames: int = SLICE_FRAMES
 ) -> Replay:
     """Replay unchecked frames, from a saved ``state`` that precedes them all if one is given.
 
-    Networks are measured first. Those with at most ``rows_per_task`` rows are decided in one ordered
-    pass each; larger ones are spread over the cluster and decided by iteration. The two limits
-    affect only how the work is done, never the result.
+    The frames are read once, and networks of every size take the same steps. ``slice_frames`` bounds the work of
+    a task and never affects the result.
     """
     state = empty_state(frames.sparkSession) if state is None else state
-    uplinks = with_frame_fields(as_events(valid_frames(frames))).select(
-        *DEVICE, "us", "seq", "target_address", "body", *_LOGGED_FIELDS
-    )
-    decide = partial(_decide, uplinks, state, ttl_s, rows_per_task, max_iterations)
-    decided = materialize_outcome(frames.sparkSession, decide)
-    events = decided.withColumns({"ts": F.timestamp_micros("us"), "at": F.struct("us", "seq")})
-    return Replay(frames, events, state, ttl_s)
+    uplinks = as_events(materialize(valid_uplinks(frames, "target_address", "body", *_LOGGED_FIELDS).drop("us", "at")))
+    periods = _periods(uplinks, state, ttl_s)
+
+    def decide() -> DataFrame:
+        commands, releases = route(uplinks, periods, state)
+        sessions = link_sessions(uplinks, commands, unclosed_sessions(state), slice_frames)
+        return (
+            uplinks.join(releases, FRAME, "left")
+            .where(~_is(KEEPALIVE) | F.col("released_seq").isNotNull())
+            .join(commands.select(*FRAME, "target_device_id"), FRAME, "left")
+            .join(sessions, FRAME, "left")
+        )
+
+    return Replay(uplinks, periods, materialize_outcome(frames.sparkSession, decide), state, ttl_s)

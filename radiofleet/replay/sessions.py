@@ -1,12 +1,14 @@
-"""Sessions as a loop of two steps, one by sender and one by target.
+"""Which session each frame opens, aims or closes, once the commands' targets are known.
 
-A command is a *claim* on one of its target's ACKs. Knowing which claims win tells each sender which of
-its sessions are closed, and so which session each claim stands for. Knowing that tells each target which
-claim is the oldest at every ACK, and so which claims win.
+An ACK consumes the session that it closes, which changes what the next command binds to, so these decisions have
+to be taken in order. But they connect only senders with their targets. Each connected *group* of devices is
+therefore passed on its own, without its KEEPALIVEs, and a network is shared between as many tasks as it has
+groups. A long history is passed in slices, each starting from the sessions that the one before left open.
 """
 
 import heapq
-from collections.abc import Iterable, Iterator, Sequence
+from collections import defaultdict, deque
+from collections.abc import Iterable, Iterator
 from itertools import groupby, islice
 from operator import itemgetter
 
@@ -14,165 +16,145 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from radiofleet.functions.clock import END_OF_TIME
 from radiofleet.functions.numeric import floor_div
-from radiofleet.operators.commands import TARGET
 from radiofleet.protocol import ACK, COMMAND, DEVICE, DISCOVER
-from radiofleet.replay.routing import FRAME, Iteration, events_of_type
-from radiofleet.replay.state import unclosed_sessions
-from radiofleet.scale.joins import only_keys, without_keys
-from radiofleet.scale.queues import ARRIVAL, CHANCE, queue_states
-from radiofleet.scale.running import as_of, lowest, running, timeline, total
+from radiofleet.replay.routing import FRAME
+from radiofleet.scale.components import component_roots, contract_locally
+from radiofleet.scale.joins import only_keys
+from radiofleet.scale.running import NETWORK_SLICE_US, running, timeline, total
 from radiofleet.sources.scratch import materialize
 
+# The frames of one group that a task passes at a time, which takes it a few seconds.
+SLICE_FRAMES = 2_000_000
+
+# A session is known by the time, landing number and sender of its DISCOVER, so that older ones sort first.
+Session = tuple[int, int, str]
+
+_GROUP = ["network_id", "group"]
+_EVENT = ["us", "seq", "device_id", "type_code", "target_device_id"]
+_LINK = {
+    "network_id": "STRING",
+    "seq": "BIGINT",
+    "session_us": "BIGINT",
+    "session_seq": "BIGINT",
+    "session_device_id": "STRING",
+}
 _ROWS_PER_BATCH = 10_000
 
 
-def _numbered(events: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    return materialize(running(events, timeline(keys), {name: total(F.lit(1))}))
-
-
-def _claims(commands: DataFrame, acks: DataFrame) -> DataFrame:
-    """Add the numbers of the first and last ACK of its target that a command can win, if there are any.
-
-    They lie between the command and its sender's next one, which aims the session anew.
-    """
-    bounded = materialize(running(commands, timeline(DEVICE).backwards(), {"next": lowest(F.col("at")).before()}))
-    ends = (
-        bounded.where("target_device_id IS NOT NULL")
-        .select(*TARGET, "seq", F.explode(F.array("at", "next")).alias("at"))
-        .withColumn("us", F.coalesce("at.us", F.lit(END_OF_TIME)))
+class _OpenSessions:
+    """Open sessions by opener. Only an opener's oldest can have a target, so targets are kept by opener."""
+
+    def __init__(self) -> None:
+        self._open: dict[str, deque[Session]] = defaultdict(deque)
+        self._aim: dict[str, tuple[Session, str | None]] = {}
+        self._waiting: dict[str, list[Session]] = defaultdict(list)
+
+    def open(self, session: Session) -> Session:
+        self._open[session[2]].append(session)
+        return session
+
+    def aim(self, device: str, target: str | None) -> Session | None:
+        if not self._open.get(device):
+            return None
+        session = self._open[device][0]
+        self._aim[device] = (session, target)
+        if target is not None:
+            heapq.heappush(self._waiting[target], session)
+        return session
+
+    def close(self, target: str) -> Session | None:
+        waiting = self._waiting.get(target)
+        while waiting:
+            session = heapq.heappop(waiting)
+            if self._aim.get(session[2]) == (session, target):
+                del self._aim[session[2]]
+                return self._open[session[2]].popleft()
+        return None
+
+
+def _pass_group(events: Iterable[tuple]) -> Iterator[tuple[int, Session | None]]:
+    """Each frame's ``seq`` and session. An event without a type is a session that was open before."""
+    sessions = _OpenSessions()
+    for *_, us, seq, device, code, target in events:
+        if code == DISCOVER:
+            yield seq, sessions.open((us, seq, device))
+        elif code == COMMAND:
+            yield seq, sessions.aim(device, target)
+        elif code == ACK:
+            yield seq, sessions.close(device)
+        else:
+            sessions.open((us, seq, device))
+            if target is not None:
+                sessions.aim(device, target)
+
+
+def _pass_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+    links = (
+        (network_id, seq, *session)
+        for (network_id, _), events in groupby(rows, itemgetter(0, 1))
+        for seq, session in _pass_group(events)
+        if session
     )
-    reach = (
-        as_of(ends, acks, timeline(TARGET), {"acks": total(F.lit(1))})
-        .fillna(0, ["acks"])
-        .groupBy(*FRAME)
-        .agg((F.min("acks") + 1).alias("first_ack"), F.max("acks").alias("last_ack"))
-        .where("first_ack <= last_ack")
-    )
-    return commands.join(reach, FRAME, "left")
+    while chunk := list(islice(links, _ROWS_PER_BATCH)):
+        yield pa.record_batch(list(map(list, zip(*chunk))), names=list(_LINK))
 
 
-def _bind(claims: DataFrame, openings: DataFrame) -> DataFrame:
-    """Give each claim its sender's oldest open session. Sessions queue up, and each winning claim takes one."""
-    wins = F.when(F.col("ack_number").isNotNull(), CHANCE).otherwise(0)
-    unbound = claims.drop("session_us", "session_seq")
-    # An opening has no seq here, so it sorts ahead of a claim that shares its moment.
-    events = unbound.withColumn("change", wins).unionByName(
-        openings.select(*DEVICE, "us", "at", F.lit(ARRIVAL).alias("change")), allowMissingColumns=True
-    )
-    were_open = F.col("depth") + F.col("served").cast("int")
-    sessions = openings.select(*DEVICE, "number", F.col("us").alias("session_us"), F.col("seq").alias("session_seq"))
+def _links(frames: DataFrame, carried: DataFrame) -> DataFrame:
     return (
-        queue_states(events, timeline(DEVICE, ["at", "seq"]))
-        .where(F.col("change") != ARRIVAL)
-        .withColumn("number", F.when(were_open > 0, F.col("arrived") - were_open + 1))
-        .join(sessions, [*DEVICE, "number"], "left")
-        .select(*unbound.columns, "session_us", "session_seq")
+        frames.unionByName(carried.withColumn("seq", F.col("at.seq")), allowMissingColumns=True)
+        .select(*_GROUP, *_EVENT)
+        .repartition(*_GROUP)
+        .sortWithinPartitions(*_GROUP, "us", "seq")
+        .mapInArrow(_pass_partition, ", ".join(map(" ".join, _LINK.items())))
     )
 
 
-def _award_block(claims: Iterable[tuple]) -> Iterator[tuple[int, int]]:
-    """Give each ACK in turn to the oldest session that claims it. Claims come in order of their first ACK."""
-    waiting, ack = [], 0
-
-    def award_before(limit: int) -> Iterator[tuple[int, int]]:
-        nonlocal ack
-        while waiting and ack < limit:
-            *_, last_ack, seq = heapq.heappop(waiting)
-            if ack <= last_ack:
-                yield seq, ack
-                ack += 1
-        ack = limit
-
-    for first_ack, *claim in claims:
-        yield from award_before(first_ack)
-        heapq.heappush(waiting, claim)
-    yield from award_before(END_OF_TIME)
-
-
-def _award_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for row in zip(*(column.to_pandas().tolist() for column in batch.columns)))
-    awards = (
-        (network_id, *award)
-        for (network_id, _, _), claims in groupby(rows, itemgetter(0, 1, 2))
-        for award in _award_block(claim[3:] for claim in claims)
+def left_open(linked: DataFrame, open_before: DataFrame) -> DataFrame:
+    """The sessions that are open after some frames, which carry their links, each with its current target."""
+    touched = linked.where("session_seq IS NOT NULL").select(
+        "network_id",
+        F.col("session_device_id").alias("device_id"),
+        F.col("session_us").alias("us"),
+        F.struct(F.col("session_us").alias("us"), F.col("session_seq").alias("seq")).alias("at"),
+        "target_device_id",
+        F.col("at").alias("touched"),
+        (F.col("type_code") == ACK).alias("closes"),
     )
-    while chunk := list(islice(awards, _ROWS_PER_BATCH)):
-        yield pa.record_batch(list(map(list, zip(*chunk))), names=[*FRAME, "ack_number"])
-
-
-def _award(claims: DataFrame, block_rows: int) -> DataFrame:
-    """The ``ack_number`` that each winning claim gets, given the sessions that the claims stand for.
-
-    A target's ACKs are dealt out in blocks. A claim competes in each block up to the one in which it
-    won last time, and keeps its earliest win. A claim without a session comes last: it can take only an
-    ACK that nobody wants, which marks it as one that would win if it had a session.
-    """
-    block = F.col("block")
-    furthest = F.coalesce("ack_number", "last_ack")
-    blocks = F.sequence(floor_div(F.col("first_ack"), block_rows), floor_div(furthest, block_rows))
+    untouched = open_before.withColumns({"touched": F.col("at"), "closes": F.lit(False)}).select(*touched.columns)
     return (
-        claims.where("first_ack IS NOT NULL")
-        .withColumn("block", F.explode(blocks))
-        .select(
-            *TARGET,
-            block,
-            F.greatest("first_ack", block * block_rows).alias("first_ack"),
-            F.coalesce("session_us", F.lit(END_OF_TIME)).alias("session_us"),
-            F.coalesce("session_seq", "seq").alias("session_seq"),
-            F.least("last_ack", (block + 1) * block_rows - 1).alias("last_ack"),
-            "seq",
-        )
-        .repartition(*TARGET, block)
-        .sortWithinPartitions(*TARGET, block, "first_ack")
-        .mapInArrow(_award_partition, "network_id STRING, seq BIGINT, ack_number BIGINT")
-        .groupBy(*FRAME)
-        .agg(F.min("ack_number").alias("ack_number"))
+        touched.union(untouched)
+        .groupBy(*DEVICE, "us", "at")
+        .agg(F.max_by("target_device_id", "touched").alias("target_device_id"), F.bool_or("closes").alias("closed"))
+        .where("NOT closed")
+        .drop("closed")
     )
 
 
-def _links(discovers: DataFrame, bound: DataFrame, acks: DataFrame) -> DataFrame:
-    """Every frame that opens, aims or closes a session, with that session."""
-    opened = discovers.withColumns({"session_us": F.col("us"), "session_seq": F.col("seq")})
-    aimed = bound.where("session_seq IS NOT NULL")
-    closed = aimed.drop("seq").join(acks.select(*TARGET, "ack_number", "seq"), [*TARGET, "ack_number"])
-    link = [*FRAME, "session_us", "session_seq", F.col("device_id").alias("session_device_id")]
-    return opened.select(*link).union(aimed.select(*link)).union(closed.select(*link))
-
-
-def _changes(claims: DataFrame, revised: DataFrame) -> DataFrame:
-    """The revised claims that differ from what they were."""
-    return materialize(revised.select(*claims.columns).exceptAll(claims))
-
-
-def _amend(claims: DataFrame, changes: DataFrame) -> DataFrame:
-    """The claims with the changed ones replaced."""
-    return without_keys(claims, changes.select(*FRAME)).union(changes)
-
-
-def iterate_sessions(routed: DataFrame, state: DataFrame, block_rows: int) -> Iterator[Iteration]:
-    """Ever better guesses at the session columns of frames whose targets are known."""
-    # A saved session stands for both its DISCOVER and the command that last aimed it.
-    saved = unclosed_sessions(state).withColumn("seq", F.col("at.seq"))
-    discovers = events_of_type(routed, DISCOVER)
-    commands = events_of_type(routed, COMMAND, "target_device_id").unionByName(saved.dropna(subset=TARGET))
-    acks = events_of_type(routed, ACK).withColumnRenamed("device_id", "target_device_id")
-    openings = _numbered(discovers.unionByName(saved.drop("target_device_id")), DEVICE, "number")
-    numbered_acks = _numbered(acks, TARGET, "ack_number")
-
-    # First guess that every claim wins the first ACK within its reach.
-    guess = materialize(_claims(commands, acks).withColumn("ack_number", F.col("first_ack")))
-    claims, targets = materialize(_bind(guess, openings)), None
-    # After the first iteration, each step visits only the targets or senders that the last one affected.
-    while True:
-        contested = only_keys(claims, targets)
-        awarded = contested.drop("ack_number").join(_award(contested, block_rows), FRAME, "left")
-        new_awards = _changes(contested, awarded)
-        yield Iteration(_links(discovers, claims, numbered_acks), new_awards)
-
-        claims, senders = _amend(claims, new_awards), new_awards.select(*DEVICE).distinct()
-        affected = materialize(only_keys(claims, senders))
-        new_sessions = _changes(affected, _bind(affected, only_keys(openings, senders)))
-        claims = materialize(_amend(claims, new_sessions))
-        targets = new_awards.union(new_sessions).select(*TARGET).distinct()
+def link_sessions(
+    uplinks: DataFrame, commands: DataFrame, open_before: DataFrame, slice_frames: int = SLICE_FRAMES
+) -> DataFrame:
+    """Per frame that touches a session: its ``session_us``, ``session_seq`` and ``session_device_id``."""
+    ends = [*DEVICE, "target_device_id"]
+    aims = commands.select(*ends).union(open_before.select(*ends)).dropna().distinct()
+    roots = component_roots(contract_locally(aims), ["network_id"], "device_id", "target_device_id")
+
+    def grouped(rows: DataFrame) -> DataFrame:
+        rooted = rows.join(roots.withColumnRenamed("node", "device_id"), list(DEVICE), "left")
+        return rooted.withColumn("group", F.coalesce("root", "device_id")).drop("root")
+
+    others = uplinks.where(F.col("type_code").isin(DISCOVER, ACK)).select(*DEVICE, "seq", "us", "at", "type_code")
+    frames = grouped(commands.withColumn("type_code", F.lit(COMMAND)).unionByName(others, allowMissingColumns=True))
+    numbered = running(frames, timeline(_GROUP, slice_us=NETWORK_SLICE_US), {"number": total(F.lit(1))})
+    sliced = materialize(numbered.withColumn("slice", floor_div(F.col("number") - 1, slice_frames)))
+
+    current, carried = sliced.where("slice = 0"), grouped(open_before)
+    links = latest = materialize(_links(current, carried))
+    for number in range(1, (sliced.agg(F.max("slice")).first()[0] or 0) + 1):
+        unclosed = grouped(left_open(current.join(latest, FRAME), carried))
+        current = sliced.where(F.col("slice") == number)
+        carried = materialize(only_keys(unclosed, current.select(*_GROUP).distinct()))
+        latest = materialize(_links(current, carried))
+        links = links.union(latest)
+    return links

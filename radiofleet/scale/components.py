@@ -7,6 +7,7 @@ logarithmic number of iterations in practice, and take a hub's minimum by partia
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,6 +53,30 @@ def _only_stars(edges: DataFrame, scope: Sequence[str]) -> bool:
     return nodes.agg(inner.alias("is_inner")).where("is_inner").isEmpty()
 
 
+def _spanning_stars(links: pa.RecordBatch) -> pa.RecordBatch:
+    parents: dict[tuple, tuple] = {}
+
+    def root_of(node: tuple) -> tuple:
+        while (parent := parents.setdefault(node, node)) != node:
+            parents[node] = parents[parent]
+            node = parent
+        return node
+
+    for *scope, one, other in zip(*(column.to_pylist() for column in links.columns)):
+        smaller, larger = sorted([root_of((*scope, one)), root_of((*scope, other))])
+        parents[larger] = smaller
+    stars = [dict(zip(links.schema.names, (*node, root_of(node)[-1]))) for node in parents]
+    return pa.RecordBatch.from_pylist(stars, links.schema)
+
+
+def contract_locally(links: DataFrame) -> DataFrame:
+    """Links with the same components, in which those that fit one Arrow batch are stars and need no iteration.
+
+    The last two columns are a link's ends, and any before them its scope. None may be null.
+    """
+    return links.orderBy(*links.columns).mapInArrow(lambda batches: map(_spanning_stars, batches), links.schema)
+
+
 def component_roots(links: DataFrame, scope: Sequence[str], one_end: str, other_end: str) -> DataFrame:
     """Give each linked ``node`` the smallest node of its component as ``root``. Roots get no row."""
     edges = materialize(

@@ -37,7 +37,12 @@ class _Session:
 class _Command:
     target: str
     frame: bytes
-    released: bool = False
+    seq: int
+    released_by: dict | None = None
+
+    @property
+    def released(self) -> bool:
+        return self.released_by is not None
 
 
 @dataclass
@@ -61,7 +66,8 @@ class ServerModel:
         self.log, self.downlinks, self.commands, self.acks = [], [], [], []
         self._networks: dict[str, _History] = defaultdict(_History)
         valid = {f["seq"]: f for f in frames if f["device_id"] and f["payload"] and f["payload"][0] in _NAMES}
-        for frame in sorted(valid.values(), key=lambda each: (each["ts"], each["seq"])):
+        self._frames = sorted(valid.values(), key=lambda each: (each["ts"], each["seq"]))
+        for frame in self._frames:
             self._take(self._networks[frame["network_id"]], frame)
 
     @property
@@ -95,6 +101,22 @@ class ServerModel:
             for seq, network, ts, device, kind, frame in self.downlinks
         ]
 
+    @property
+    def traces(self) -> list[tuple]:
+        return [self._trace(seq, *sender, target, session) for seq, *sender, _, target, session, _ in self.commands]
+
+    def _trace(self, seq: int, network: str, device: str, target: str | None, session: int | None) -> tuple:
+        release = next((each.released_by for each in self._networks[network].commands if each.seq == seq), None)
+        later = self._frames[self._frames.index(release) + 1 :] if release else []
+        following = next((each for each in later if (each["network_id"], each["device_id"]) == (network, target)), None)
+        if not following or _NAMES[following["payload"][0]] != "ACK":
+            outcome = "unacknowledged" if release else "pending" if target else "unresolved"
+            return seq, network, device, target, release and release["seq"], None, None, outcome
+        closed = next(row[3] for row in self.acks if row[0] == following["seq"])
+        outcome = "uncredited" if closed is None else "credited" if closed == session else "miscredited"
+        waited = (following["ts"] - next(each["ts"] for each in self._frames if each["seq"] == seq)) // _MS
+        return seq, network, device, target, release["seq"], following["seq"], waited, outcome
+
     @property
     def network_reports(self) -> list[tuple]:
         return [self._report(network) for network in self._networks]
@@ -120,7 +142,7 @@ class ServerModel:
 
         holders = [each for each in history.registry if len(payload) > 2 and _address(each) == payload[1:3]]
         target = holders[0] if kind == "COMMAND" and holders else None
-        history.commands += [_Command(target, b"\x03" + (payload[3:] or b"\x42"))] if target else []
+        history.commands += [_Command(target, b"\x03" + (payload[3:] or b"\x42"), frame["seq"])] if target else []
         session = self._touch_session(history, frame, kind, target)
 
         name = session and session.name
@@ -130,7 +152,7 @@ class ServerModel:
         self.log.append((frame["seq"], 0, frame["network_id"], frame["ts"], *outcome))
 
         if due:
-            due[0].released = True
+            due[0].released_by = frame
             self._answer(frame, "COMMAND", due[0].frame, name if kind == "DISCOVER" else None, [True])
         elif kind == "DISCOVER":
             history.registry = [each for each in history.registry if frame["ts"] - history.last_seen[each] < TTL]

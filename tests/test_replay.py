@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from radiofleet.replay.reconcile import reconcile_log_with_replay
-from radiofleet.replay.server import LOG_COLUMNS, ROWS_PER_TASK, replay
-from radiofleet.replay.state import device_states
+from radiofleet.replay.server import LOG_COLUMNS, replay
+from radiofleet.replay.sessions import SLICE_FRAMES, link_sessions
+from radiofleet.replay.state import device_states, empty_state, unclosed_sessions
 from radiofleet.sources.scratch import materialize
 from radiofleet.sources.tables import read_table
-from tests.support.awkward import awkward_frames, many_awkward_networks
+from tests.support.awkward import many_awkward_networks
 from tests.support.builders import B_TWIN, START_MS, A, B, C, N, at, dataframe, frame_rows, frames, read_rows
 from tests.support.compare import assert_same_rows
 from tests.support.server_model import ServerModel
@@ -62,6 +63,7 @@ def assert_matches_model(replayed, model):
     assert_same_rows(replayed.commands(), model.commands)
     assert_same_rows(replayed.acks(), model.acks)
     assert_same_rows(replayed.sessions(), model.sessions)
+    assert_same_rows(replayed.traces(), model.traces)
     assert_same_rows(device_states(replayed.state()), model.devices)
 
 
@@ -88,33 +90,50 @@ def test_sample_traffic_matches_the_model(spark, sample_dir):
     assert_matches_model(replayed, ServerModel(read_rows(sample_dir, "uplink_frames")))
 
 
-@pytest.mark.parametrize("rows_per_task", [ROWS_PER_TASK, 100], ids=["all networks small", "some networks large"])
-def test_awkward_traffic_matches_the_model(spark, caplog, rows_per_task):
+@pytest.mark.parametrize("slice_frames", [SLICE_FRAMES, 100], ids=["one slice", "several slices"])
+def test_awkward_traffic_matches_the_model(spark, slice_frames):
     rows = many_awkward_networks(seed=2)
-    replayed = replay(dataframe(spark, "uplink_frames", rows), rows_per_task=rows_per_task)
-    assert "did not settle" not in caplog.text
-    assert_matches_model(replayed, ServerModel(rows))
+    assert_matches_model(replay(dataframe(spark, "uplink_frames", rows), slice_frames=slice_frames), ServerModel(rows))
 
 
-@pytest.mark.parametrize("rows_per_task", [ROWS_PER_TASK, 5], ids=["small networks", "large networks and targets"])
-def test_a_replay_resumed_from_saved_state_continues_the_same_history(spark, caplog, rows_per_task):
+def test_a_replay_resumed_from_saved_state_continues_the_same_history(spark):
     rows = many_awkward_networks(seed=3)
     archive, model, cut = dataframe(spark, "uplink_frames", rows), ServerModel(rows), at(4000)
     state = materialize(replay(archive.where(F.col("ts") <= cut)).state())
     assert {row.kind for row in state.where("target_device_id IS NOT NULL").collect()} == {"command", "session"}
 
-    resumed = replay(archive.where(F.col("ts") > cut), state, rows_per_task=rows_per_task)
-    assert "did not settle" not in caplog.text
+    resumed = replay(archive.where(F.col("ts") > cut), state, slice_frames=100)
     assert_same_rows(resumed.message_log(), [row for row in model.log if row[3] > cut])
     assert_same_rows(resumed.downlinks(), [row for row in model.downlinks if row[2] > cut])
     assert_same_rows(device_states(resumed.state()), model.devices)
 
 
-def test_a_network_that_does_not_settle_is_still_replayed_exactly(spark, caplog):
-    rows = awkward_frames(Random(2), 300) + frame_rows([(0, B, "01"), (1, A, "0300b2")], "calm", first_seq=10**6)
-    replayed = replay(dataframe(spark, "uplink_frames", rows), rows_per_task=1, max_iterations=1)
-    assert "did not settle" in caplog.text
-    assert_same_rows(replayed.message_log(), ServerModel(rows).log)
+def chatter(random, addresses, n_frames):
+    """Devices that discover, command one another and acknowledge without pause."""
+    payloads = (random.choice(["02", f"03{random.choice(addresses):04x}", "04"]) for _ in range(n_frames))
+    return [(second, f"eui-{random.choice(addresses):016x}", payload) for second, payload in enumerate(payloads)]
+
+
+def test_thirty_devices_that_compete_for_acks_are_replayed_exactly_in_bounded_slices(spark):
+    rows = frame_rows(chatter(Random(0), range(30), 4000))
+    replayed = replay(dataframe(spark, "uplink_frames", rows), slice_frames=1500)
+    assert_same_rows(replayed.sessions(), ServerModel(rows).sessions)
+
+
+def test_a_network_with_nine_tenths_of_the_frames_is_shared_between_tasks(spark):
+    session, random = spark.newSession(), Random(1)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    busy = [frame for first in range(0, 135, 3) for frame in chatter(random, range(first, first + 3), 40)]
+    rows = frame_rows(busy, "busy") + frame_rows(chatter(random, range(3), 200), "quiet", first_seq=len(busy))
+    replayed = replay(dataframe(session, "uplink_frames", rows))
+    assert_same_rows(replayed.sessions(), ServerModel(rows).sessions)
+
+    commands = replayed.decided.where("type_code = 3")
+    links = link_sessions(replayed.uplinks, commands, unclosed_sessions(empty_state(session)))
+    # Each task of a step writes one file.
+    for stored in (replayed.uplinks, replayed.periods, links):
+        shares = stored.select(F.input_file_name().alias("task")).toPandas().task.value_counts(normalize=True)
+        assert shares.max() < 0.33
 
 
 def as_logged(model_rows, run_id):
@@ -132,14 +151,17 @@ def test_reconciling_finds_restarts_and_lost_lines_and_passes_a_faithful_log(spa
     faithful = as_logged(ServerModel(frame_rows(SCRIPT)).log, run_id=1)
     restarted = as_logged(ServerModel(script[:3]).log + ServerModel(script[3:]).log, run_id=2)
     lost_keepalive = as_logged([row for row in ServerModel(script).log if row[:2] != (3, 0)], run_id=3)
+    lost_answer = as_logged([row for row in ServerModel(script).log if row[:2] != (3, 1)], run_id=4)
+    begun_midway = as_logged([row for row in ServerModel(script).log if row[0] > 3], run_id=5)
 
-    findings = reconcile_log_with_replay(dataframe(spark, "message_log", faithful + restarted + lost_keepalive))
+    logs = faithful + restarted + lost_keepalive + lost_answer + begun_midway
     assert_same_rows(
-        findings,
+        reconcile_log_with_replay(dataframe(spark, "message_log", logs)),
         [
-            (2, 2030, B, "KEEPALIVE", "answer", None, "COMMAND"),
-            (2, 2040, B, "ACK", "session", None, f"{A}_{START_MS + 10_001}"),
-            (3, 3031, B, None, "answer", "COMMAND", None),
-            (3, 3040, B, "ACK", "answer", None, "COMMAND"),
+            (2, 2030, B, "KEEPALIVE", "answer", None, "COMMAND", True, "restart"),
+            (3, 3031, B, None, "answer", "COMMAND", None, True, "lost_line"),
+            (3, 3040, B, "ACK", "answer", None, "COMMAND", False, None),
+            (4, 4030, B, "KEEPALIVE", "answer", None, "COMMAND", True, "lost_line"),
+            (5, 5040, B, "ACK", "session", session(A, 10), None, True, "late_start"),
         ],
     )
