@@ -2,20 +2,29 @@
 
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from radiofleet.operators.commands import with_broker_message
 from radiofleet.operators.reports import network_report
-from radiofleet.operators.uplinks import invalid_frames
+from radiofleet.operators.uplinks import invalid_frames, valid_frames
+from radiofleet.replay.saved import SavedStates, arrival_spans
 from radiofleet.replay.server import replay
 from radiofleet.sources import schemas
 from radiofleet.sources.results import AppendTable, SnapshotTable, write_together
+from radiofleet.sources.scratch import materialize, scratch_scope
 from radiofleet.sources.tables import read_files
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 _MICROSECOND = timedelta(microseconds=1)
 
+# What a finished pass records: its time, and the highest landing number and file time that it has seen.
+_PASS = "through_us BIGINT, seq BIGINT, file_us BIGINT"
+_LANDING_MARKS = ("seq", "file_us")
+
+
+def _instant(us: int) -> Column:
+    return F.timestamp_micros(F.lit(us))
+
 
 def _read_archive(spark: SparkSession, archive: str) -> DataFrame:
     return read_files(spark, archive, schemas.UPLINK_FRAMES)
@@ -31,20 +40,21 @@ def derive_message_log(spark: SparkSession, archive: str, output: str) -> DataFr
     replayed = replay(frames)
     tables = {
         "log": replayed.message_log(),
-        "downlinks": with_broker_message(replayed.downlinks()),
+        "downlinks": replayed.outbox(),
         "quarantine": invalid_frames(frames),
     }
     return write_together({SnapshotTable(spark, f"{output}/{name}"): rows for name, rows in tables.items()})[0]
 
 
 def derive_downlinks(spark: SparkSession, archive: str, outbox: str) -> DataFrame:
-    """Append to ``outbox`` the roster or command owed to each uplink not yet answered.
+    """Append to ``outbox`` each roster and released command that it does not have yet.
 
-    Returns the whole outbox.
+    Returns the downlinks of the current replay. After a late frame a command may answer another uplink there
+    than in the outbox, which keeps what was sent.
     """
-    table = AppendTable(spark, outbox)
-    table.write_new(with_broker_message(replay(_read_archive(spark, archive)).downlinks()), ["seq"])
-    return table.read()
+    owed = materialize(replay(_read_archive(spark, archive)).outbox())
+    AppendTable(spark, outbox).write_new(owed, ["cause_seq"])
+    return owed
 
 
 def report_networks(spark: SparkSession, archive: str, output: str) -> DataFrame:
@@ -56,23 +66,35 @@ def report_networks(spark: SparkSession, archive: str, output: str) -> DataFrame
     return SnapshotTable(spark, f"{output}/report").write(network_report(log))
 
 
+def _run_pass(spark: SparkSession, archive: str, state: str, through_us: int) -> None:
+    saved, passes = SavedStates(spark, state), SnapshotTable(spark, state, _PASS)
+    last = passes.read().first()
+    frames = _read_archive(spark, archive).withColumn("file_us", F.unix_micros("_metadata.file_modification_time"))
+    landed = unhandled = frames
+    if last:
+        through_us = max(through_us, last.through_us)
+        # Three scans rather than one condition, so that each can skip whole files or row groups.
+        landed = frames.where(F.col("seq") > last.seq).union(frames.where(F.col("file_us") > last.file_us))
+        unhandled = landed.union(frames.where(F.col("ts") > _instant(last.through_us)))
+
+    with scratch_scope():
+        spans = arrival_spans(valid_frames(unhandled).where(F.col("ts") <= _instant(through_us)))
+        batch = max(saved.items.batches(), default=-1) + 1
+        if resumed := saved.resume(spans, lambda us: frames.where(F.col("ts") >= _instant(us)), batch):
+            saved.save(resumed, batch)
+            seen = (F.greatest(F.max(name), F.lit(last[name] if last else None)).alias(name) for name in _LANDING_MARKS)
+            passes.write(landed.agg(F.lit(through_us).cast("long").alias("through_us"), *seen))
+
+
 def advance_server_state(spark: SparkSession, archive: str, state: str, through: datetime) -> DataFrame:
     """Bring the saved server state forward to include the frames up to ``through``.
 
-    Each snapshot is numbered by its time in epoch microseconds. A pass starts from the newest one and
-    reads only later frames, so ``through`` should lie behind the frames that are still to land. A time
-    that has been reached already changes nothing. Returns the newest state.
+    A pass starts from the saved state and reads only later frames, and those that have landed since the last pass:
+    with a higher ``seq`` or in a newer file. If one of them is late, its network alone goes back to a state from
+    before it, and needs its frames from there on. A finished pass changes nothing. Returns the newest state.
     """
-    saved = SnapshotTable(spark, state)
-    through_us = (through.astimezone(UTC) - _EPOCH) // _MICROSECOND
-    reached_us = max(saved.batches(), default=None)
-    frames = _read_archive(spark, archive).where(F.col("ts") <= F.timestamp_micros(F.lit(through_us)))
-    if reached_us is None:
-        return saved.write(replay(frames).state(), through_us)
-    if through_us <= reached_us:
-        return saved.read()
-    new_frames = frames.where(F.col("ts") > F.timestamp_micros(F.lit(reached_us)))
-    return saved.write(replay(new_frames, saved.read()).state(), through_us)
+    _run_pass(spark, archive, state, (through.astimezone(UTC) - _EPOCH) // _MICROSECOND)
+    return SavedStates(spark, state).read()
 
 
 def replay_in_passes(spark: SparkSession, archive: str, state: str, passes: int = 2) -> DataFrame:
@@ -85,6 +107,5 @@ def replay_in_passes(spark: SparkSession, archive: str, state: str, passes: int
     times = F.unix_micros("ts")
     first, last = (us or 0 for us in _read_archive(spark, archive).agg(F.min(times), F.max(times)).first())
     for finished in range(1, passes + 1):
-        through = _EPOCH + (first + (last - first) * finished // passes) * _MICROSECOND
-        final_state = advance_server_state(spark, archive, state, through)
-    return final_state
+        _run_pass(spark, archive, state, first + (last - first) * finished // passes)
+    return SavedStates(spark, state).read()

@@ -45,6 +45,11 @@ def session_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(read_table(spark, data_dir, "uplink_frames")).sessions()
 
 
+def trace_commands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each command from its sender through the queue to its ACK, and the session that the ACK was credited to."""
+    return replay(read_table(spark, data_dir, "uplink_frames")).traces()
+
+
 def derive_message_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole message log of every network."""
     return replay_jobs.derive_message_log(spark, table_path(data_dir, "uplink_frames"), scratch_folder(spark))
@@ -53,7 +58,8 @@ def derive_message_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def derive_downlinks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every roster and command that the server owes, with its topic and its frame in base64."""
     outbox = replay_jobs.derive_downlinks(spark, table_path(data_dir, "uplink_frames"), scratch_folder(spark))
-    return outbox.withColumn("frm_payload", to_base64(F.col("payload"))).drop("payload", "value")
+    payload = to_base64(F.col("payload")).alias("frm_payload")
+    return outbox.select("seq", "network_id", "ts", "device_id", "message_type", "topic", payload)
 
 
 def uplinks_to_network_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,3 +25,9 @@ def only_keys(rows: DataFrame, keys: DataFrame | None) -> DataFrame:
 def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that match no row of ``keys`` in all its columns."""
     return rows.join(keys, keys.columns, "left_anti").select(*rows.columns)
+
+
+def changed_rows(current: DataFrame, before: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The current rows of the keys whose distinct rows are not what they were; nulls for a key that has none left."""
+    differences = current.unionByName(before).groupBy(*current.columns).count().where("count = 1")
+    return differences.select(*key).distinct().join(current, list(key), "left").select(*current.columns)

@@ -1,0 +1,87 @@
+"""A stream's table laid out by day, so that a micro-batch lists and reads only the days that it touches."""
+
+import uuid
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from radiofleet.functions.clock import DAY, END_OF_TIME
+from radiofleet.functions.numeric import floor_div
+from radiofleet.sources.location import Location
+from radiofleet.sources.results import newest_rows
+from radiofleet.sources.tables import no_rows
+
+
+class DailyTable:
+    """Write-once folders ``day=<d>/batch=<n>``, by the epoch day of the timestamp ``time``, or 0 if that is null.
+
+    With a ``key``, a batch replaces the rows of the keys that it holds, which must not move to another day.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str | StructType, time: str = "ts", key: Sequence[str] = ()
+    ) -> None:
+        self.spark = spark
+        self.path = path
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.time = time
+        self.key = key
+        self._us = F.coalesce(F.unix_micros(time), F.lit(0))
+
+    def has(self, batch: int) -> bool:
+        """Whether a batch is finished."""
+        return Location(self.spark, f"{self.path}/_finished/{batch}").exists()
+
+    def write(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Store a batch, or those of its days that an interrupted attempt left out. Returns the stored batch."""
+        if not self.has(batch):
+            hidden = f"{self.path}/_writing-{uuid.uuid4().hex}"
+            rows.withColumn("day", floor_div(self._us, DAY)).write.parquet(hidden, partitionBy="day")
+            for day in self._days(hidden):
+                if not (target := Location(self.spark, self._folder(day, batch))).exists():
+                    Location(self.spark, f"{hidden}/day={day}").rename_to(target)
+            Location(self.spark, hidden).rename_to(Location(self.spark, f"{self.path}/_finished/{batch}"))
+        folders = (self._folder(day, batch) for day in self._days(self.path))
+        return self._scan([folder for folder in folders if Location(self.spark, folder).exists()]).drop("batch")
+
+    def read(self) -> DataFrame:
+        """The table's content."""
+        return self._content(self._days(self.path), END_OF_TIME)
+
+    def read_since(self, us: int, before: int = END_OF_TIME) -> DataFrame:
+        """The rows from a time on, as they were before a batch."""
+        days = [day for day in self._days(self.path) if day >= us // DAY]
+        return self._content(days, before).where(F.col(self.time) >= F.timestamp_micros(F.lit(us)))
+
+    def read_around(self, rows: DataFrame, reach_us: int = 0, before: int = END_OF_TIME) -> DataFrame:
+        """At least the rows within reach of the times of some others, as they were before a batch."""
+        spans = [(first - reach_us, last + reach_us) for _, first, last in self._spans(rows)] if before else []
+        days = {day for first, last in spans for day in range(first // DAY, last // DAY + 1)}
+        ends = [us for span in spans for us in span] or [0]
+        within = F.col(self.time).between(*(F.timestamp_micros(F.lit(us)) for us in (min(ends), max(ends))))
+        return self._content(days.intersection(self._days(self.path)), before).where(within)
+
+    def read_days_of(self, rows: DataFrame) -> DataFrame:
+        """The whole days in which some of the stored rows lie."""
+        return self._content([day for day, _, _ in self._spans(rows)], END_OF_TIME)
+
+    def _spans(self, rows: DataFrame) -> list[Row]:
+        return rows.groupBy(floor_div(self._us, DAY)).agg(F.min(self._us), F.max(self._us)).collect()
+
+    def _days(self, folder: str) -> list[int]:
+        names = Location(self.spark, folder).children()
+        return [int(name.removeprefix("day=")) for name in names if name.startswith("day=")]
+
+    def _folder(self, day: int, batch: int) -> str:
+        return f"{self.path}/day={day}/batch={batch}"
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return no_rows(self.spark, self.schema).withColumn("batch", F.lit(0))
+        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders).drop("day")
+
+    def _content(self, days: Iterable[int], before: int) -> DataFrame:
+        rows = self._scan([f"{self.path}/day={day}" for day in days]).where(F.col("batch") < before)
+        return newest_rows(rows, sorted({*self.key, self.time})) if self.key else rows.drop("batch")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from radiofleet.sources.schemas import UPLINK_RECORDS
-from radiofleet.sources.tables import read_files, stream_files
+from radiofleet.sources.tables import FILES_PER_BATCH, read_files, stream_files
 
 FORMATS = ("json", "parquet")
 
@@ -28,7 +28,7 @@ def read_landed_records(spark: SparkSession, landing: str, file_format: str = "j
 
 
 def read_uplink_stream(
-    spark: SparkSession, landing: str, file_format: str = "json", files_per_batch: int | None = None
+    spark: SparkSession, landing: str, file_format: str = "json", files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The records as a stream of the files that land."""
     return _keep_damaged_lines(stream_files(spark, landing, _SCHEMA, file_format, files_per_batch))

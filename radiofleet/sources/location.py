@@ -2,6 +2,7 @@
 
 import uuid
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
@@ -9,7 +10,8 @@ class Location:
     """A path on a local, HDFS or object-store file system."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._path = self._hadoop.Path(path)
         self._fs = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def qualified(self) -> str:
@@ -34,8 +36,22 @@ class Location:
             return []
         return [status.getPath().getName() for status in self._fs.listStatus(self._path)]
 
+    def make_folder(self) -> None:
+        """Create this folder, unless it exists."""
+        if not self._fs.mkdirs(self._path):
+            raise OSError(f"cannot create {self.qualified()}")
+
+    def publish_as(self, target: "Location") -> None:
+        """Make this file the content of another, new or not. Readers see the old content or the new, never a mix."""
+        self._fs.mkdirs(target._path.getParent())
+        options = SparkContext._gateway.new_array(self._hadoop.Options.Rename, 1)
+        options[0] = self._hadoop.Options.Rename.OVERWRITE
+        files = self._hadoop.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf())
+        files.rename(self._path, target._path, options)
+
     def rename_to(self, target: "Location") -> None:
         """Rename this folder to a name that is not taken."""
+        self._fs.mkdirs(target._path.getParent())
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise OSError(f"cannot rename {self.qualified()} to {target.qualified()}")
 
@@ -46,8 +62,7 @@ class TemporaryFolder(Location):
     def __init__(self, spark: SparkSession, parent: str) -> None:
         self.path = f"{parent.rstrip('/')}/radiofleet-{uuid.uuid4().hex}"
         super().__init__(spark, self.path)
-        if not self._fs.mkdirs(self._path):
-            raise OSError(f"cannot create {self.path}")
+        self.make_folder()
         self._fs.deleteOnExit(self._path)
 
     def remove(self) -> None:

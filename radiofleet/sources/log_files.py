@@ -1,6 +1,6 @@
 """The message log in the server's exchange format: twelve fields, as CSV or Parquet, one folder per run."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from radiofleet.operators.messages import blank_like_the_log
@@ -38,6 +38,11 @@ def _as_text(log: DataFrame) -> DataFrame:
     ).withColumnRenamed("logged_at", CSV_HEADER[0])
 
 
+def csv_writer(log: DataFrame) -> DataFrameWriter:
+    """A writer of the log's fields as the server spells them."""
+    return _as_text(log).write.format("csv").options(**_CSV_DIALECT, lineSep="\r\n", emptyValue="")
+
+
 def _in_file_order(log: DataFrame, by: str, rows_per_file: int) -> DataFrame:
     """Spread the log over tasks in order. A group is cut, by time, only if it is too large for one file."""
     large = materialize(log.groupBy(by).count().where(F.col("count") > rows_per_file))
@@ -61,9 +66,7 @@ def write_message_log(
     """
     _check(file_format)
     rows = _in_file_order(blank_like_the_log(log), by, rows_per_file).select(by, *LOG_FIELDS)
-    writer = rows.write
-    if file_format == "csv":
-        writer = _as_text(rows).write.options(**_CSV_DIALECT, lineSep="\r\n", emptyValue="")
+    writer = csv_writer(rows) if file_format == "csv" else rows.write
     writer.option("maxRecordsPerFile", rows_per_file).save(path, file_format, mode="append", partitionBy=by)
 
 

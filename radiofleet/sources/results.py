@@ -8,6 +8,7 @@ Like a streaming checkpoint, this needs one writer at a time and a file system w
 import uuid
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from typing import Protocol
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -17,6 +18,8 @@ from radiofleet.scale.joins import join_groups
 from radiofleet.sources.location import Location
 from radiofleet.sources.tables import no_rows
 
+BATCHES_PER_COMPACTION = 8
+
 
 class AppendTable:
     """A table whose content is all of its batches. ``spark.read.parquet(path)`` reads it too.
@@ -66,6 +69,10 @@ class AppendTable:
         """The content before a batch, which is the same at every attempt to write that batch."""
         return self._read([number for number in self.batches() if number < batch])
 
+    def scan(self, batches: Sequence[int]) -> DataFrame:
+        """The rows of some batches, each with its ``batch``."""
+        return self.spark.read.option("basePath", self.path).parquet(*map(self._folder, batches))
+
     def _folder(self, batch: int) -> str:
         return f"{self.path}/{self._prefix}{batch}"
 
@@ -77,10 +84,7 @@ class AppendTable:
         return no_rows(self.spark, self.schema)
 
     def _content(self, batches: Sequence[int]) -> DataFrame:
-        return self._scan(batches).drop("batch")
-
-    def _scan(self, batches: Sequence[int]) -> DataFrame:
-        return self.spark.read.option("basePath", self.path).parquet(*map(self._folder, batches))
+        return self.scan(batches).drop("batch")
 
 
 class SnapshotTable(AppendTable):
@@ -109,18 +113,37 @@ class UpsertTable(AppendTable):
         if batches := self.batches():
             self._compacted.write(self._content(batches), batches[-1])
 
+    def compact_if_due(self) -> None:
+        """Compact once enough batches have piled up, which bounds what a job that reads its own table has to merge."""
+        base = max(self._compacted.batches(), default=-1)
+        if sum(batch > base for batch in self.batches()) >= BATCHES_PER_COMPACTION:
+            self.compact()
+
     def _content(self, batches: Sequence[int]) -> DataFrame:
         base = max((batch for batch in self._compacted.batches() if batch <= batches[-1]), default=None)
         oldest = self.read_batch(batches[0]) if base is None else self._compacted.read_batch(base)
         newer = batches[1:] if base is None else [batch for batch in batches if batch > base]
         if not newer:
             return oldest
-        age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc_nulls_last("batch")))
-        versions = oldest.unionByName(self._scan(newer), allowMissingColumns=True)
-        return versions.withColumn("_age", age).where("_age = 1").drop("_age", "batch")
+        return newest_rows(oldest.unionByName(self.scan(newer), allowMissingColumns=True), self.key)
+
+
+def newest_rows(versions: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Per key, the rows of the last ``batch`` that has any."""
+    age = F.rank().over(Window.partitionBy(*key).orderBy(F.desc_nulls_last("batch")))
+    return versions.withColumn("_age", age).where("_age = 1").drop("_age", "batch")
+
+
+class BatchSink(Protocol):
+    """A table that is written a batch at a time."""
+
+    spark: SparkSession
+
+    def write(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Store a batch and return it."""
 
 
-def write_together(contents: Mapping[AppendTable, DataFrame], batch: int | None = None) -> list[DataFrame]:
+def write_together(contents: Mapping[BatchSink, DataFrame], batch: int | None = None) -> list[DataFrame]:
     """Write a batch to each of several tables at once, so that one's last tasks do not idle the cluster."""
     with ThreadPoolExecutor(len(contents)) as pool:
         writes = [

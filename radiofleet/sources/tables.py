@@ -1,10 +1,14 @@
 """The input tables, each a Parquet file or folder named ``<table>.parquet`` in one data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from radiofleet.sources.location import Location
 from radiofleet.sources.schemas import TABLES
 
+# A stream works off a backlog in micro-batches of this many files, so that a failure repeats only one of them.
+FILES_PER_BATCH = 1000
+
 
 def table_path(data_dir: str, table: str) -> str:
     """Where a table lies in a data folder."""
@@ -21,7 +25,7 @@ def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return stream_files(spark, table_path(data_dir, table), TABLES[table])
 
 
-def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:
     """An empty table. The limit lets the optimizer see that, and drop unions and joins with it."""
     return spark.createDataFrame([], schema).limit(0)
 
@@ -36,12 +40,10 @@ def stream_files(
     path: str,
     schema: str,
     file_format: str = "parquet",
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Follow a folder, or read a single file, as a stream with a declared schema."""
-    reader = spark.readStream.schema(schema).format(file_format)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).format(file_format).option("maxFilesPerTrigger", files_per_batch)
     location = Location(spark, path)
     if location.is_file():
         # A file stream accepts only folders and patterns, so name the file by a pattern.

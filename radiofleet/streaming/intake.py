@@ -4,10 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from radiofleet.operators import records
+from radiofleet.sources.daily import DailyTable
 from radiofleet.sources.results import AppendTable, write_together
 from radiofleet.sources.scratch import materialize
 from radiofleet.streaming.job import StreamJob
 
+_ACCEPTED = """
+    seq BIGINT, network_id STRING, ts TIMESTAMP, device_id STRING, message_type STRING, payload BINARY,
+    payload_size_bytes INT, target_address INT, rssi DOUBLE, snr DOUBLE, spreading_factor STRING"""
+_REJECTED = "seq BIGINT, network_id STRING, ts TIMESTAMP, reason STRING, device_id STRING, envelope STRING"
 _COUNTS = "network_id STRING, day DATE, outcome STRING, records BIGINT"
 
 
@@ -15,28 +20,29 @@ class UplinkIntake(StreamJob):
     """Append records to ``accepted`` or ``rejected``, and keep daily counts per network and outcome.
 
     Repeats are found in the stored tables rather than in the state store, so one is recognised however
-    late it comes and no state grows. A repeat has its original's time, which narrows that lookup.
+    late it comes and no state grows. A repeat has its original's time, so only that day is searched.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.accepted = AppendTable(spark, f"{folder}/accepted")
-        self.rejected = AppendTable(spark, f"{folder}/rejected")
+        self.accepted = DailyTable(spark, f"{folder}/accepted", _ACCEPTED)
+        self.rejected = DailyTable(spark, f"{folder}/rejected", _REJECTED)
         self.counts = AppendTable(spark, f"{folder}/counts", _COUNTS)
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        checked = self._first_sightings(materialize(records.check_records(rows)), batch)
-        contents = {self.accepted: records.accepted(checked), self.rejected: records.rejected(checked)}
-        stored = write_together(contents, batch)
-        self.counts.write(records.intake_counts(*stored), batch)
+        self.store(rows, batch)
+
+    def store(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Store a micro-batch, and return the frames that it newly accepted."""
+        checked = materialize(records.check_records(rows))
+        outcomes = {self.accepted: records.accepted(checked), self.rejected: records.rejected(checked)}
+        unseen = {
+            table: found.join(table.read_around(found, before=batch), "seq", "left_anti")
+            for table, found in outcomes.items()
+        }
+        accepted, rejected = write_together(unseen, batch)
+        self.counts.write(records.intake_counts(accepted, rejected), batch)
+        return accepted
 
     def result(self) -> DataFrame:
         return self.counts.read().groupBy("network_id", "day", "outcome").agg(F.sum("records").alias("records"))
-
-    def _first_sightings(self, checked: DataFrame, batch: int) -> DataFrame:
-        if batch == 0:
-            return checked
-        times = F.unix_micros("ts")
-        span = [F.timestamp_micros(F.lit(us).cast("long")) for us in checked.agg(F.min(times), F.max(times)).first()]
-        accepted, rejected = (table.read_before(batch).select("seq", "ts") for table in (self.accepted, self.rejected))
-        return checked.join(accepted.union(rejected).where(F.col("ts").between(*span)), "seq", "left_anti")

@@ -18,6 +18,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
+        self.checkpoint = f"{folder}/checkpoint"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job."""
@@ -36,7 +37,7 @@ class StreamJob(ABC):
         writer = self.prepare(*streams).writeStream.outputMode(self.output_mode)
         triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         write_batch = scratch_scope()(self.write_batch)
-        return triggered.foreachBatch(write_batch).start(checkpointLocation=f"{self.folder}/checkpoint")
+        return triggered.foreachBatch(write_batch).start(checkpointLocation=self.checkpoint)
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Process all the input that has arrived, stop, and return the result."""

@@ -1,128 +1,107 @@
 """The messaging server as a streaming job: landed records in, message log and downlink outbox out.
 
-Each micro-batch is a ``replay`` from the state that the one before saved, so a large network is spread
-over the cluster here as it is in a batch job, which one state-store entry per network would not allow.
+Each micro-batch is a ``replay`` of the networks that got a frame, from their saved states. A large network is
+thereby spread over the cluster as it is in a batch job, which one state-store entry per network would not allow.
 
-Frames wait in the intake's table until the *horizon*, the newest time seen less a holding time, passes
-them; that absorbs ordinary disorder. A frame that lands behind the horizon is not dropped. Its network
-goes back to a saved state from before the frame and is replayed from there, and the new log rows
-supersede the old. The outbox alone is never revised, as its messages may have been sent.
+No frame is too late. Its network is replayed from before it, and the log gets corrections for just the uplinks
+whose rows change. The outbox is never revised, as its messages may have been sent, and it gets each roster and each
+released command once, even if the correction hands that command to another uplink.
 """
 
-from typing import NamedTuple
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from radiofleet.functions.clock import SECOND
-from radiofleet.operators.commands import with_broker_message
 from radiofleet.operators.messages import with_clocks
-from radiofleet.replay.server import replay
-from radiofleet.replay.state import empty_state
-from radiofleet.scale.joins import only_keys, without_keys
-from radiofleet.sources.results import AppendTable, SnapshotTable, UpsertTable, write_together
+from radiofleet.replay.saved import Resumed, SavedStates, arrival_spans
+from radiofleet.scale.joins import changed_rows, only_keys
+from radiofleet.sources.daily import DailyTable
+from radiofleet.sources.live_log import new_file_name, publish_files
+from radiofleet.sources.results import write_together
 from radiofleet.sources.schemas import LOG_FIELDS, LOG_LINE
+from radiofleet.sources.scratch import materialize
 from radiofleet.streaming.intake import UplinkIntake
 from radiofleet.streaming.job import StreamJob
 
-_RESTORE_POINTS = 1000
-_LOG_SCHEMA = f"seq BIGINT, step INT, network_id STRING, ts TIMESTAMP, {LOG_LINE}"
-
-
-class _RestorePoint(NamedTuple):
-    """The state saved by ``step`` holds exactly the frames up to ``horizon_us``."""
-
-    step: int
-    horizon_us: int
-
-
-def _after(point: _RestorePoint | None) -> Column:
-    return F.col("ts") > F.timestamp_micros(F.lit(point.horizon_us)) if point else F.lit(True)
+_LOG = f"seq BIGINT, step INT, network_id STRING, ts TIMESTAMP, {LOG_LINE}, file_name STRING"
+_OUTBOX = """
+    seq BIGINT, network_id STRING, ts TIMESTAMP, device_id STRING, message_type STRING, payload BINARY,
+    cause_seq BIGINT, cause_ts TIMESTAMP, topic STRING, value STRING"""
 
 
 class MessageServer(StreamJob):
     """Run the server's rules over a stream of landed records.
 
-    ``folder`` holds the state, the checkpoint and the intake's tables, of which ``rejected`` is the
-    quarantine. ``hold_s`` trades delay against rework and does not affect the final log. ``zone`` is the
-    time zone of the log's local clock.
+    ``folder`` holds the states, the checkpoint and the intake's tables, of which ``rejected`` is the quarantine.
+    A frame waits until its network has one that is ``hold_s`` newer, which trades delay against corrections and
+    does not affect the final log. ``zone`` is the time zone of the log's local clock. With ``csv_log``, the
+    current log is also kept in that folder as CSV files.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, log: str, outbox: str, hold_s: int = 0, zone: str = "UTC"
+        self,
+        spark: SparkSession,
+        folder: str,
+        log: str,
+        outbox: str,
+        hold_s: int = 0,
+        zone: str = "UTC",
+        csv_log: str | None = None,
     ) -> None:
         super().__init__(spark, folder)
         self.hold_s = hold_s
         self.zone = zone
+        self.csv_log = csv_log
         self.intake = UplinkIntake(spark, folder)
-        self.log = UpsertTable(spark, log, ["seq"], _LOG_SCHEMA)
-        self.outbox = AppendTable(spark, outbox)
-        self.state = SnapshotTable(spark, f"{folder}/state")
-        self._restore_points = SnapshotTable(spark, f"{folder}/restore_points")
+        self.log = DailyTable(spark, log, _LOG, key=["seq"])
+        self.outbox = DailyTable(spark, outbox, _OUTBOX, time="cause_ts")
+        self.state = SavedStates(spark, f"{folder}/state")
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        self.intake.write_batch(rows, batch)
         # Micro-batches take the even steps, which leaves room for a flush after each.
-        self._advance(2 * batch, self.intake.accepted.read_batch(batch), self.hold_s)
+        self._advance(2 * batch, arrival_spans(self.intake.store(rows, batch)), self.hold_s)
 
     def flush(self) -> None:
         """Handle the frames still held, as at the end of a stream. Call it while the job is stopped."""
-        finished = max(self._restore_points.batches(), default=None)
+        finished = max(self.state.networks.batches(), default=None)
         if finished is not None and finished % 2 == 0:
             if self.intake.accepted.has(finished // 2 + 1):
                 raise RuntimeError("a micro-batch was interrupted; run the job to finish it before flushing")
-            latest = max(self._points_before(finished + 1), default=None)
-            self._advance(finished + 1, self.intake.accepted.read().where(_after(latest)), hold_s=0)
+            held = self.state.networks.read().where("horizon_us < newest_us")
+            spans = held.selectExpr("network_id", "horizon_us + 1 AS earliest_us", "newest_us AS latest_us")
+            self._advance(finished + 1, spans, hold_s=0)
 
     def result(self) -> DataFrame:
         """The message log: ``seq``, ``step``, ``network_id``, ``ts`` and the twelve fields."""
-        return self.log.read()
+        return self.log.read().drop("file_name")
 
-    def _advance(self, step: int, arrived: DataFrame, hold_s: int) -> None:
-        if self._restore_points.has(step):
+    def _advance(self, step: int, spans: DataFrame, hold_s: int) -> None:
+        if self.state.networks.has(step):
             return
-        points = self._points_before(step)
-        earliest, newest = arrived.agg(F.min(F.unix_micros("ts")), F.max(F.unix_micros("ts"))).first()
-        intact = [point for point in points if earliest is None or point.horizon_us < earliest]
-        start = max(intact, default=None)
-        frames, state = self._unhandled(arrived, max(points, default=None), start)
-
-        horizons = [point.horizon_us for point in points] + ([] if newest is None else [newest - hold_s * SECOND])
-        if horizons:
-            intact.append(_RestorePoint(step, max(horizons)))
-            frames = frames.where(~_after(intact[-1]))
-        replayed = replay(frames, state)
-
-        downlinks = with_broker_message(replayed.downlinks())
-        if step > 0:
-            downlinks = downlinks.join(self.outbox.read_before(step).where(_after(start)), "seq", "left_anti")
-        log = with_clocks(replayed.message_log(), self.zone).select("seq", "step", "network_id", "ts", *LOG_FIELDS)
-        write_together({self.log: log, self.outbox: downlinks, self.state: replayed.state()}, step)
-        self._finish(step, intact[-_RESTORE_POINTS:])
-
-    def _unhandled(
-        self, arrived: DataFrame, latest: _RestorePoint | None, intact: _RestorePoint | None
-    ) -> tuple[DataFrame, DataFrame]:
-        """The frames to replay and the state to start from: ``intact`` for late networks, else ``latest``."""
-        journal = self.intake.accepted.read()
-
-        def since(point: _RestorePoint | None) -> tuple[DataFrame, DataFrame]:
-            return journal.where(_after(point)), self.state.read_batch(point.step) if point else empty_state(self.spark)
-
-        if latest == intact:
-            return since(latest)
-        late = arrived.where(~_after(latest)).select("network_id").distinct()
-        frames, state = (
-            without_keys(current, late).unionByName(only_keys(rewound, late))
-            for current, rewound in zip(since(latest), since(intact))
-        )
-        return frames, state
-
-    def _points_before(self, step: int) -> list[_RestorePoint]:
-        return sorted(_RestorePoint(*row) for row in self._restore_points.read().collect()) if step else []
-
-    def _finish(self, step: int, points: list[_RestorePoint]) -> None:
-        schema = pa.schema([(field, pa.int64()) for field in _RestorePoint._fields])
-        table = pa.Table.from_pylist([point._asdict() for point in points], schema)
-        self._restore_points.write(self.spark.createDataFrame(table), step)
+
+        def frames_since(us: int) -> DataFrame:
+            return self.intake.accepted.read_since(us, before=step // 2 + 1)
+
+        if resumed := self.state.resume(spans, frames_since, step, hold_s * SECOND):
+            additions = {self.log: self._new_log_rows(resumed, step), self.outbox: self._unsent(resumed, step)}
+            logged, _ = write_together(additions, step)
+            if self.csv_log:
+                files = logged.select("network_id", "file_name").distinct()
+                publish_files(only_keys(self.log.read_days_of(logged), files), self.csv_log)
+        self.state.save(resumed, step)
+
+    def _new_log_rows(self, resumed: Resumed, step: int) -> DataFrame:
+        """The rows of the uplinks that are new or logged differently now. A corrected uplink keeps its file."""
+        replayed = with_clocks(resumed.replayed.message_log(), self.zone)
+        current = replayed.select("seq", "step", "network_id", "ts", *LOG_FIELDS)
+        before = resumed.covered(self.log.read_since(resumed.since_us, before=step))
+        if before.isEmpty():
+            return current.withColumn("file_name", new_file_name(step))
+        before = materialize(before)
+        changed = changed_rows(materialize(current), before.drop("file_name"), ["seq"])
+        filed = changed.join(before.where("step = 0").select("seq", "file_name"), "seq", "left")
+        return filed.withColumn("file_name", F.coalesce("file_name", new_file_name(step)))
+
+    def _unsent(self, resumed: Resumed, step: int) -> DataFrame:
+        owed = materialize(resumed.replayed.outbox())
+        return owed.join(self.outbox.read_around(owed, before=step), "cause_seq", "left_anti")

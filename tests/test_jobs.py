@@ -10,7 +10,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from radiofleet.jobs import ingest, presence, replay
+from radiofleet.replay.saved import SavedStates
 from radiofleet.replay.state import device_states
+from radiofleet.sources.daily import DailyTable
 from radiofleet.sources.results import AppendTable, SnapshotTable, UpsertTable
 from radiofleet.sources.scratch import materialize, materialize_outcome, scratch_folder
 from radiofleet.sources.tables import table_path
@@ -102,6 +104,41 @@ def test_a_pass_needs_only_the_saved_state_and_later_frames(spark, tmp_path):
     assert_same_rows(device_states(final_state), [("net", B, at(50), 0, 1, 0), ("net", A, at(2), 1, 0, 0)])
 
 
+def test_a_late_frame_that_moves_commands_between_uplinks_sends_each_once(spark, tmp_path):
+    rows = frame_rows([(0, B, "01"), (10, A, "0300b207"), (11, A, "0300b208"), (30, B, "01"), (20, B, "01")])
+    outbox = str(tmp_path / "outbox")
+    for part in (rows[:4], rows[4:]):
+        owed = replay.derive_downlinks(spark, land(tmp_path / "archive", "uplink_frames", part), outbox)
+    assert_same_rows(owed.select("seq", F.hex("payload")), [(3, "0308"), (4, "0307")])
+    assert_same_rows(spark.read.parquet(outbox).select(F.hex("payload")), [("0307",), ("0308",)])
+
+
+def test_frames_that_land_behind_a_finished_pass_take_only_their_network_back(spark, tmp_path):
+    rows = frame_rows([(0, B, "01"), (10, A, "0300b207"), (100, A, "01"), (20, B, "01"), (25, C, "02"), (400, A, "01")])
+    # The idle network has the highest landing number, so only their file's age tells that the late frames are new.
+    idle, state = frame_rows([(5, A, "02")], "idle", first_seq=9), str(tmp_path / "state")
+    for part in (rows[:3] + idle, rows[3:]):
+        final_state = replay.replay_in_passes(spark, land(tmp_path / "archive", "uplink_frames", part), state, passes=1)
+    assert_same_rows(device_states(final_state), ServerModel(rows + idle).devices)
+    assert_same_rows(SavedStates(spark, state).items.read_batch(1).select("network_id").distinct(), [("net",)])
+
+
+def test_a_daily_table_finishes_an_interrupted_batch_and_reads_only_the_days_asked_for(spark, tmp_path):
+    table = DailyTable(spark, str(tmp_path), "id BIGINT, ts TIMESTAMP, version INT", key=["id"])
+
+    def rows(version, *days):
+        return spark.createDataFrame([(day, at(day * 86_400), version) for day in days], table.schema)
+
+    table.write(rows(0, 0, 1, 2), 0)
+    table.write(rows(1, 1), 1)
+    # As if the writer had stopped after the first of its two days.
+    (tmp_path / "_finished" / "1").rename(tmp_path / "_interrupted")
+    table.write(rows(1, 1, 2), 1)
+    assert_same_rows(table.read().drop("ts"), [(0, 0), (1, 1), (2, 1)])
+    assert_same_rows(table.read_around(rows(0, 2), before=1).drop("ts"), [(2, 0)])
+    assert len({Path(file).parent.parent for file in table.read_around(rows(0, 2)).inputFiles()}) == 1
+
+
 def test_a_failed_write_leaves_the_previous_snapshot_in_force(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path))
     table.write(spark.range(3))

@@ -45,6 +45,7 @@ def test_query_matches_its_definition_without_pairing_all_rows(outcomes, request
         ("bind_command_sessions", "commands"),
         ("match_acks", "acks"),
         ("session_lifecycle", "sessions"),
+        ("trace_commands", "traces"),
         ("derive_message_log", "log"),
         ("derive_downlinks", "outbox"),
         ("uplinks_to_network_report", "network_reports"),
