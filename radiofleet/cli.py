@@ -8,14 +8,14 @@ from datetime import datetime
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from radiofleet.jobs import captures, delay_model, ingest, presence, replay
+from radiofleet.jobs import captures, delay_model, ingest, live_analysis, presence, replay
 from radiofleet.plans.catalog import QUERIES
 from radiofleet.session import build_session
 from radiofleet.sources import log_files, schemas
 from radiofleet.sources.captures import stream_capture_lines
 from radiofleet.sources.landing import FORMATS as LANDING_FORMATS
 from radiofleet.sources.landing import read_uplink_stream
-from radiofleet.sources.tables import read_files, stream_files
+from radiofleet.sources.tables import FILES_PER_BATCH, read_files, stream_files
 from radiofleet.streaming.ack_timeouts import AckTimeouts
 from radiofleet.streaming.backlogs import CommandBacklogs
 from radiofleet.streaming.captures import CaptureLoader
@@ -46,9 +46,11 @@ def _follow(job: StreamJob, every: str | None, *streams: DataFrame) -> None:
     job.start(*streams, every=every).awaitTermination()
 
 
-def _intake(spark: SparkSession, landing: str, output: str, file_format: str, every: str | None) -> None:
+def _intake(
+    spark: SparkSession, landing: str, output: str, file_format: str, every: str | None, files_per_batch: int
+) -> None:
     """Follow the landing folder, and store each record once as accepted or rejected."""
-    _follow(UplinkIntake(spark, output), every, read_uplink_stream(spark, landing, file_format))
+    _follow(UplinkIntake(spark, output), every, read_uplink_stream(spark, landing, file_format, files_per_batch))
 
 
 def _answer_uplinks(
@@ -60,38 +62,46 @@ def _answer_uplinks(
     *,
     file_format: str,
     every: str | None,
+    files_per_batch: int,
     hold_s: int,
     zone: str,
+    csv_log: str | None,
     flush: bool,
 ) -> None:
     """Run the messaging server's rules over the landing folder, appending to a log and an outbox."""
-    server = MessageServer(spark, state, log, outbox, hold_s, zone)
-    _follow(server, every, read_uplink_stream(spark, landing, file_format))
+    server = MessageServer(spark, state, log, outbox, hold_s, zone, csv_log)
+    _follow(server, every, read_uplink_stream(spark, landing, file_format, files_per_batch))
     if flush:
         server.flush()
 
 
-def _follow_captures(spark: SparkSession, folder: str, output: str, every: str | None) -> None:
+def _follow_captures(spark: SparkSession, folder: str, output: str, every: str | None, files_per_batch: int) -> None:
     """Load each new capture file once, and keep a manifest."""
-    _follow(CaptureLoader(spark, output, folder), every, stream_capture_lines(spark, folder))
+    _follow(CaptureLoader(spark, output, folder), every, stream_capture_lines(spark, folder, files_per_batch))
 
 
 def _monitor_frames(
-    spark: SparkSession, frames: str, output: str, kind: str, every: str | None, max_lateness: str | None
+    spark: SparkSession, frames: str, output: str, kind: str, every: str | None, files_per_batch: int
 ) -> None:
     """Keep presence changes, traffic windows or signal windows current while frames arrive."""
-    monitor = _FRAME_MONITORS[kind](spark, output, max_lateness)
-    _follow(monitor, every, stream_files(spark, frames, schemas.UPLINK_FRAMES))
+    stream = stream_files(spark, frames, schemas.UPLINK_FRAMES, files_per_batch=files_per_batch)
+    _follow(_FRAME_MONITORS[kind](spark, output), every, stream)
 
 
-def _monitor_log(spark: SparkSession, log: str, output: str, kind: str, every: str | None) -> None:
+def _monitor_log(
+    spark: SparkSession, log: str, output: str, kind: str, every: str | None, files_per_batch: int
+) -> None:
     """Keep run reports or ACK timeouts current while the message log grows."""
-    _follow(_LOG_MONITORS[kind](spark, output), every, stream_files(spark, log, schemas.MESSAGE_LOG))
+    stream = stream_files(spark, log, schemas.MESSAGE_LOG, files_per_batch=files_per_batch)
+    _follow(_LOG_MONITORS[kind](spark, output), every, stream)
 
 
-def _monitor_queues(spark: SparkSession, commands: str, frames: str, output: str, every: str | None) -> None:
+def _monitor_queues(
+    spark: SparkSession, commands: str, frames: str, output: str, every: str | None, files_per_batch: int
+) -> None:
     """Keep every device's command backlog current."""
-    streams = stream_files(spark, commands, schemas.QUEUED_COMMANDS), stream_files(spark, frames, schemas.UPLINK_FRAMES)
+    inputs = (commands, schemas.QUEUED_COMMANDS), (frames, schemas.UPLINK_FRAMES)
+    streams = (stream_files(spark, path, schema, files_per_batch=files_per_batch) for path, schema in inputs)
     _follow(CommandBacklogs(spark, output), every, *streams)
 
 
@@ -111,8 +121,13 @@ def build_parser() -> ArgumentParser:
             command.add_argument(path)
         return command
 
-    def add_stream(name: str, run: Callable, *paths: str) -> ArgumentParser:
+    def add_batched(name: str, run: Callable, *paths: str) -> ArgumentParser:
         command = add(name, run, *paths)
+        command.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, help="the bound of a micro-batch")
+        return command
+
+    def add_stream(name: str, run: Callable, *paths: str) -> ArgumentParser:
+        command = add_batched(name, run, *paths)
         command.add_argument("--every", help='keep running, with a batch at this interval, such as "1 minute"')
         return command
 
@@ -150,10 +165,12 @@ def build_parser() -> ArgumentParser:
     answer.add_argument("--hold-s", type=int, default=0, help="seconds for which frames wait for earlier ones")
     answer.add_argument("--zone", default="UTC", help="the time zone of the log's local clock")
     answer.add_argument("--flush", action="store_true", help="handle the frames still held before stopping")
+    answer.add_argument("--csv-log", help="a folder in which to keep the current log as CSV files too")
+    served = add_batched("serve-and-analyze", live_analysis.serve_and_analyze, "landing", "csv_log", "state", "report")
+    add_format(served, LANDING_FORMATS)
     add_stream("follow-captures", _follow_captures, "folder", "output")
     frames = add_stream("monitor-frames", _monitor_frames, "frames", "output")
     frames.add_argument("--kind", choices=_FRAME_MONITORS, required=True)
-    frames.add_argument("--max-lateness", help='release state and ignore frames older than this, such as "1 day"')
     log = add_stream("monitor-log", _monitor_log, "log", "output")
     log.add_argument("--kind", choices=_LOG_MONITORS, required=True)
     add_stream("monitor-queues", _monitor_queues, "commands", "frames", "output")

@@ -7,7 +7,8 @@ from radiofleet.functions.clock import SECOND
 from radiofleet.functions.numeric import floor_div
 from radiofleet.operators.exchanges import ACK_TIMEOUT_S, RECEIVER, answer_commands, commands_and_acks
 from radiofleet.scale.joins import only_keys
-from radiofleet.sources.results import AppendTable, UpsertTable
+from radiofleet.sources.daily import DailyTable
+from radiofleet.sources.results import UpsertTable
 from radiofleet.streaming.job import StreamJob
 
 _ANSWERS = """
@@ -25,23 +26,18 @@ class AckTimeouts(StreamJob):
         super().__init__(spark, folder)
         self.timeout_s = timeout_s
         self.table = UpsertTable(spark, f"{folder}/table", ["log_id"], _ANSWERS)
-        self._events = AppendTable(spark, f"{folder}/events")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return commands_and_acks(stream).drop("at")
+        return commands_and_acks(stream).drop("at").withColumn("ts", F.timestamp_micros("us"))
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        arrived = self._events.write(rows, batch)
-        if batch == 0:
-            answers = answer_commands(arrived, self.timeout_s)
-        else:
-            # In slots as long as the timeout, an event affects the commands of its own slot and the one
-            # before, and their answers lie at most one slot later.
-            first, last = arrived.agg(F.min("us"), F.max("us")).first()
-            reach = F.lit(2 * self.timeout_s * SECOND).cast("long")
-            recent = self._events.read().where(F.col("us").between(F.lit(first) - reach, F.lit(last) + reach))
-            context = self._in_slots_around(recent, arrived, after=1)
-            answers = self._in_slots_around(answer_commands(context, self.timeout_s), arrived, after=0)
+        events = DailyTable(self.spark, f"{self.folder}/events", rows.schema)
+        arrived = events.write(rows, batch)
+        # In slots as long as the timeout, an event affects the commands of its own slot and the one
+        # before, and their answers lie at most one slot later.
+        earlier = events.read_around(arrived, 2 * self.timeout_s * SECOND, before=batch)
+        context = arrived.union(self._in_slots_around(earlier, arrived, after=1)).drop("ts")
+        answers = self._in_slots_around(answer_commands(context, self.timeout_s), arrived, after=0)
         self.table.write(answers.drop("us"), batch)
 
     def result(self) -> DataFrame:

@@ -2,31 +2,44 @@
 
 A late event changes all that follows it in its queue, so a running depth in the state store could not
 stay exact. Instead each hour of a queue is kept as a small summary, and summaries chain together (see
-``radiofleet.scale.queues``). A micro-batch summarises again only the hours it touches.
+``radiofleet.scale.queues``). A micro-batch summarises again only the hours it touches. Each hour also keeps the
+totals before it, so the chain is redone only from a queue's first touched hour on.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from radiofleet.functions.clock import HOUR
+from radiofleet.functions.clock import END_OF_TIME, HOUR
 from radiofleet.functions.numeric import floor_div
 from radiofleet.operators.commands import TARGET
 from radiofleet.operators.uplinks import valid_frames
 from radiofleet.scale.joins import only_keys
 from radiofleet.scale.queues import ARRIVAL, CHANCE
-from radiofleet.sources.results import AppendTable, UpsertTable
+from radiofleet.scale.running import Order, running, total
+from radiofleet.sources.daily import DailyTable
+from radiofleet.sources.results import UpsertTable, write_together
 from radiofleet.sources.scratch import materialize
 from radiofleet.streaming.job import StreamJob
 
 _QUEUE_HOUR = [*TARGET, "hour"]
 _BACKLOGS = """
     network_id STRING, target_device_id STRING, queued BIGINT, delivered BIGINT, pending BIGINT,
-    peak_depth BIGINT, oldest_pending_at TIMESTAMP"""
+    peak_depth BIGINT, oldest_pending_at TIMESTAMP, busy_since TIMESTAMP"""
+# ``busy_since`` is the last hour that began with an empty queue, so no pending command is older.
+_TOTALS = ("queued", "pending", "peak_depth", "busy_since")
+_HOURS = """
+    network_id STRING, target_device_id STRING, hour TIMESTAMP, arrivals BIGINT, net BIGINT, low BIGINT, high BIGINT,
+    peak BIGINT, before STRUCT<queued: BIGINT, pending: BIGINT, peak_depth: BIGINT, busy_since: TIMESTAMP>"""
+_EVENTS = "network_id STRING, target_device_id STRING, ts TIMESTAMP, change INT, id BIGINT, hour TIMESTAMP"
+
+
+def _earliest(rows: DataFrame, time: str) -> int:
+    return rows.agg(F.coalesce(F.min(F.unix_micros(time)), F.lit(END_OF_TIME))).first()[0]
 
 
 def _summarise_hours(events: DataFrame) -> DataFrame:
     """Per queue and hour: arrivals, the balance's net change and extremes, and the peak from an empty start."""
-    so_far = Window.partitionBy(*_QUEUE_HOUR).orderBy("us", "change", "id").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*_QUEUE_HOUR).orderBy("ts", "change", "id").rowsBetween(Window.unboundedPreceding, 0)
     return (
         events.withColumn("balance", F.sum("change").over(so_far))
         .withColumn("depth", F.col("balance") - F.least(F.min("balance").over(so_far), F.lit(0)))
@@ -41,30 +54,36 @@ def _summarise_hours(events: DataFrame) -> DataFrame:
     )
 
 
+def _as_first_hour(openings: DataFrame) -> DataFrame:
+    """A queue's totals ``before`` some hours, as the summary of one earlier hour that leads to them."""
+    return openings.where("before IS NOT NULL").selectExpr(
+        *TARGET,
+        "before.busy_since AS hour",
+        "before.queued AS arrivals",
+        "before.pending AS net",
+        "0 AS low",
+        "0 AS high",
+        "before.peak_depth AS peak",
+        "true AS carried",
+    )
+
+
 def _chain_hours(hours: DataFrame) -> DataFrame:
-    """Per queue with a command: its totals, and the ``hour`` and ``place`` in it of the oldest one pending."""
-    queue = Window.partitionBy(*TARGET)
-    earlier = queue.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    opening, low = F.col("opening"), F.col("opening") + F.col("low")
-    next_to_go = F.col("queued") - F.col("pending") + 1 - F.col("earlier_arrivals")
-    holds_next = next_to_go.between(1, F.col("arrivals"))
+    """Add the queue's totals ``before`` and ``after`` each hour."""
+    so_far = Window.partitionBy(*TARGET).orderBy("hour")
+    balance, opening_depth = F.col("balance"), F.col("opening_depth")
+    after = F.struct(
+        F.sum("arrivals").over(so_far).alias("queued"),
+        "pending",
+        F.max(F.greatest(opening_depth + F.col("high"), "peak")).over(so_far).alias("peak_depth"),
+        F.max(F.when(opening_depth == 0, F.col("hour"))).over(so_far).alias("busy_since"),
+    )
     return (
-        hours.withColumn("opening", F.coalesce(F.sum("net").over(earlier), F.lit(0)))
-        .withColumns(
-            {
-                "opening_depth": opening - F.least(F.min(low).over(earlier), F.lit(0)),
-                "earlier_arrivals": F.coalesce(F.sum("arrivals").over(earlier), F.lit(0)),
-                "queued": F.sum("arrivals").over(queue),
-                "pending": F.sum("net").over(queue) - F.least(F.min(low).over(queue), F.lit(0)),
-            }
-        )
-        .where("queued > 0")
-        .groupBy(*TARGET, "queued", "pending")
-        .agg(
-            F.max(F.greatest(F.col("opening_depth") + F.col("high"), "peak")).alias("peak_depth"),
-            F.max(F.when(holds_next, F.col("hour"))).alias("hour"),
-            F.max(F.when(holds_next, next_to_go)).alias("place"),
-        )
+        hours.withColumn("balance", F.sum("net").over(so_far))
+        .withColumn("pending", balance - F.least(F.min(balance - F.col("net") + F.col("low")).over(so_far), F.lit(0)))
+        .withColumn("opening_depth", F.lag("pending", default=0).over(so_far))
+        .withColumn("after", after)
+        .select(*hours.columns, F.lag("after").over(so_far).alias("before"), "after")
     )
 
 
@@ -74,43 +93,64 @@ class CommandBacklogs(StreamJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.table = UpsertTable(spark, f"{folder}/table", TARGET, _BACKLOGS)
-        self.hours = UpsertTable(spark, f"{folder}/hours", _QUEUE_HOUR)
-        self._events = AppendTable(spark, f"{folder}/events")
+        self.hours = DailyTable(spark, f"{folder}/hours", _HOURS, "hour", _QUEUE_HOUR)
+        self._commands = DailyTable(spark, f"{folder}/commands", _EVENTS, "hour")
+        self._frames = DailyTable(spark, f"{folder}/frames", _EVENTS, "hour")
 
     def prepare(self, commands: DataFrame, frames: DataFrame) -> DataFrame:
         arrivals = commands.dropna(subset=TARGET).select(*TARGET, "queued_at", F.lit(ARRIVAL), "command_id")
         chances = valid_frames(frames).select("network_id", "device_id", "ts", F.lit(CHANCE), "seq")
-        us = F.unix_micros("ts")
         events = arrivals.union(chances).toDF(*TARGET, "ts", "change", "id")
-        return events.select(*TARGET, floor_div(us, HOUR).alias("hour"), us.alias("us"), "change", "id")
+        return events.withColumn("hour", F.timestamp_micros(floor_div(F.unix_micros("ts"), HOUR) * HOUR))
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        arrived = self._events.write(rows, batch)
-        changed = self.hours.write(_summarise_hours(self._with_rest_of_hours(arrived, batch).distinct()), batch)
-        backlogs = materialize(_chain_hours(only_keys(self.hours.read(), changed.select(*TARGET).distinct())))
-
-        commands = self._events.read().where(F.col("change") == ARRIVAL)
-        places = (
-            only_keys(commands, backlogs.select(*_QUEUE_HOUR))
-            .distinct()
-            .withColumn("place", F.row_number().over(Window.partitionBy(*_QUEUE_HOUR).orderBy("us")))
+        journals = {self._commands: ARRIVAL, self._frames: CHANCE}
+        commands, frames = (table.write(rows.where(F.col("change") == kind), batch) for table, kind in journals.items())
+        events = arrived = commands.union(frames)
+        touched = arrived.select(*_QUEUE_HOUR).distinct()
+        for table in journals:
+            events = events.union(only_keys(table.read_around(arrived, before=batch), touched))
+
+        chained = materialize(_chain_hours(self._with_context(materialize(_summarise_hours(events.distinct())), batch)))
+        totals = chained.groupBy(*TARGET).agg(F.max_by("after", "hour").alias("after")).select(*TARGET, "after.*")
+        contents = {
+            self.hours: chained.where("carried IS NULL").select(*self.hours.schema.names),
+            self.table: self._describe(materialize(totals.where("queued > 0"))),
+        }
+        write_together(contents, batch)
+        self.table.compact_if_due()
+
+    def result(self) -> DataFrame:
+        return self.table.read().drop("busy_since")
+
+    def _with_context(self, changed: DataFrame, batch: int) -> DataFrame:
+        """Add to each queue's changed hours its other hours from the first of them on, and one for all before."""
+        firsts = changed.groupBy(*TARGET).agg(F.min("hour").alias("first_hour"))
+        stored = self.hours.read_since(_earliest(changed, "hour"), before=batch)
+        later = stored.join(firsts, list(TARGET)).where("hour >= first_hour").drop("first_hour")
+        # A queue without later hours goes on from its current totals.
+        ends = self.table.read_before(batch).join(firsts, list(TARGET), "left_semi")
+        openings = (
+            later.select(*TARGET, F.unix_micros("hour").alias("us"), "before")
+            .union(ends.select(*TARGET, F.lit(END_OF_TIME), F.struct(*_TOTALS)))
+            .groupBy(*TARGET)
+            .agg(F.min_by("before", "us").alias("before"))
         )
-        described = backlogs.join(places, [*_QUEUE_HOUR, "place"], "left").select(
+        unchanged = later.drop("before").join(changed, _QUEUE_HOUR, "left_anti")
+        return changed.unionByName(unchanged).unionByName(_as_first_hour(openings), allowMissingColumns=True)
+
+    def _describe(self, totals: DataFrame) -> DataFrame:
+        """The pending commands are a queue's last ones, so the oldest is found by counting back."""
+        waiting = totals.where("pending > 0")
+        commands = only_keys(self._commands.read_since(_earliest(waiting, "busy_since")), waiting.select(*TARGET))
+        newest_first = Order(TARGET, ["ts", "id"], F.col("hour"), descending=True)
+        places = running(commands.distinct(), newest_first, {"pending": total(F.lit(1))})
+        return totals.join(places, [*TARGET, "pending"], "left").select(
             *TARGET,
             "queued",
             (F.col("queued") - F.col("pending")).alias("delivered"),
             "pending",
             "peak_depth",
-            F.timestamp_micros("us").alias("oldest_pending_at"),
+            F.col("ts").alias("oldest_pending_at"),
+            "busy_since",
         )
-        self.table.write(described, batch)
-
-    def result(self) -> DataFrame:
-        return self.table.read()
-
-    def _with_rest_of_hours(self, arrived: DataFrame, batch: int) -> DataFrame:
-        if batch == 0:
-            return arrived
-        span = arrived.agg(F.min("hour"), F.max("hour")).first()
-        earlier = self._events.read_before(batch).where(F.col("hour").between(*span))
-        return arrived.unionByName(only_keys(earlier, arrived.select(*_QUEUE_HOUR).distinct()))

@@ -1,134 +1,148 @@
-"""Live aggregates over uplink frames and over the message log, kept in Spark's state store."""
+"""Live figures over uplink frames and over the message log.
 
-from pyspark.sql import DataFrame, SparkSession
+A frame counts however late it is, so no watermark could ever release its window from the state store. The frame
+monitors therefore keep no state there. They store the frames by day, and a micro-batch computes again, from the
+stored frames, just the windows that it touches.
+"""
+
+from abc import abstractmethod
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from radiofleet.functions.clock import SECOND
-from radiofleet.functions.numeric import is_reading
+from radiofleet.functions.numeric import floor_div, is_reading
+from radiofleet.operators.presence import presence_periods
 from radiofleet.operators.reports import log_totals
-from radiofleet.operators.uplinks import valid_frames, with_frame_fields
+from radiofleet.operators.uplinks import as_events, valid_frames, with_frame_fields
 from radiofleet.protocol import ACK, COMMAND, DEVICE, DISCOVER, KEEPALIVE, PRESENCE_TTL_S
-from radiofleet.streaming.job import AggregateJob
+from radiofleet.scale.joins import changed_rows, only_keys
+from radiofleet.sources.daily import DailyTable
+from radiofleet.sources.results import SnapshotTable, UpsertTable
+from radiofleet.sources.scratch import materialize
+from radiofleet.streaming.job import AggregateJob, StreamJob
 
 
-class FrameMonitor(AggregateJob):
-    """An aggregate over windows of valid frames.
+class WindowMonitor(StreamJob):
+    """Aggregates of the prepared frames, repeats once, per ``by`` and window of time."""
 
-    By default a frame counts however late it is, and so the state is never released. A job that runs
-    indefinitely should give ``max_lateness``, such as ``"1 day"``, which ``late_uplink_audit`` helps to
-    choose. State older than that is then released, and frames later than that are not counted.
-    """
+    by: Sequence[str]
+    schema: str
+    window_s: int
+    slide_s: int
 
-    def __init__(self, spark: SparkSession, folder: str, max_lateness: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.max_lateness = max_lateness
+        self.table = UpsertTable(spark, f"{folder}/table", [*self.by, "window_start"], self.schema)
 
-    def _valid(self, frames: DataFrame) -> DataFrame:
-        valid = valid_frames(frames)
-        return valid.withWatermark("ts", self.max_lateness) if self.max_lateness else valid
+    @abstractmethod
+    def aggregates(self) -> list[Column]:
+        """The figures of one window."""
 
+    def write_batch(self, rows: DataFrame, batch: int) -> None:
+        frames = DailyTable(self.spark, f"{self.folder}/frames", rows.schema)
+        arrived = frames.write(rows, batch)
+        earlier = frames.read_around(arrived, self.window_s * SECOND, before=batch)
+        touched = self._in_windows(arrived).select(*self.table.key).distinct()
+        members = self._in_windows(arrived).union(only_keys(self._in_windows(earlier), touched)).distinct()
+        self.table.write(members.groupBy(*self.table.key).agg(*self.aggregates()), batch)
+
+    def result(self) -> DataFrame:
+        return self.table.read()
 
-class TrafficWindows(FrameMonitor):
+    def _in_windows(self, frames: DataFrame) -> DataFrame:
+        window = F.window("ts", f"{self.window_s} seconds", f"{self.slide_s} seconds")
+        return frames.withColumn("window_start", window["start"])
+
+
+class TrafficWindows(WindowMonitor):
     """Frames by type, distinct senders and bytes, per network and five-minute window."""
 
-    key = ("network_id", "window_start")
+    by = ("network_id",)
+    window_s = slide_s = 300
     schema = """
         network_id STRING, window_start TIMESTAMP, keepalives BIGINT, discovers BIGINT, commands BIGINT,
         acks BIGINT, devices BIGINT, payload_bytes BIGINT"""
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        frames = with_frame_fields(self._valid(stream)).withColumn("window", F.window("ts", "5 minutes"))
-        # A stream cannot count distinct values, so each sender adds one extra row per window to be counted.
-        senders = frames.select(*DEVICE, "window").distinct()
-        traffic = frames.select("network_id", "window", "seq", "type_code", "payload_size_bytes").distinct()
+        return with_frame_fields(valid_frames(stream)).select("seq", "ts", *DEVICE, "type_code", "payload_size_bytes")
+
+    def aggregates(self) -> list[Column]:
         types = {"keepalives": KEEPALIVE, "discovers": DISCOVER, "commands": COMMAND, "acks": ACK}
-        return (
-            traffic.unionByName(senders, allowMissingColumns=True)
-            .groupBy("network_id", "window")
-            .agg(
-                F.col("window.start").alias("window_start"),
-                *(F.count_if(F.col("type_code") == code).alias(name) for name, code in types.items()),
-                F.count("device_id").alias("devices"),
-                F.sum("payload_size_bytes").alias("payload_bytes"),
-            )
-            .drop("window")
-        )
+        return [
+            *(F.count_if(F.col("type_code") == code).alias(name) for name, code in types.items()),
+            F.count_distinct("device_id").alias("devices"),
+            F.sum("payload_size_bytes").alias("payload_bytes"),
+        ]
 
 
-class SignalWindows(FrameMonitor):
+class SignalWindows(WindowMonitor):
     """RSSI statistics per network and spreading factor, over an hour that slides by 15 minutes."""
 
-    key = ("network_id", "spreading_factor", "window_start")
+    by = ("network_id", "spreading_factor")
+    window_s, slide_s = 3600, 900
     schema = """
         network_id STRING, spreading_factor STRING, window_start TIMESTAMP, readings BIGINT,
         rssi_mean DOUBLE, rssi_min DOUBLE, rssi_max DOUBLE"""
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return (
-            self._valid(stream)
-            .where(is_reading(F.col("rssi")) & F.col("spreading_factor").isNotNull())
-            .select("seq", "ts", "network_id", "spreading_factor", "rssi")
-            .dropDuplicates(["seq", "ts"])
-            .groupBy("network_id", "spreading_factor", F.window("ts", "1 hour", "15 minutes"))
-            .agg(
-                F.col("window.start").alias("window_start"),
-                F.count("*").alias("readings"),
-                F.avg("rssi").alias("rssi_mean"),
-                F.min("rssi").alias("rssi_min"),
-                F.max("rssi").alias("rssi_max"),
-            )
-            .drop("window")
-        )
+        usable = valid_frames(stream).where(is_reading(F.col("rssi")) & F.col("spreading_factor").isNotNull())
+        return usable.select("seq", "ts", *self.by, "rssi")
 
+    def aggregates(self) -> list[Column]:
+        statistics = {"readings": F.count, "rssi_mean": F.avg, "rssi_min": F.min, "rssi_max": F.max}
+        return [statistic("rssi").alias(name) for name, statistic in statistics.items()]
 
-class PresenceTracker(FrameMonitor):
-    """Devices turning active and inactive.
 
-    Cut time into slots as long as the time to live. A device can change state only across the border of
-    two slots, and whether it does depends on just its last frame before and its first frame after. So the
-    state is those two times per device and border, which a repeated or late frame simply merges into.
-    """
+class PresenceTracker(StreamJob):
+    """Devices turning active and inactive. A device turns inactive once some frame shows that the time has come.
 
-    key = (*DEVICE, "border")
-    schema = """
-        network_id STRING, device_id STRING, border TIMESTAMP, last_seen TIMESTAMP,
-        inactive_at TIMESTAMP, active_at TIMESTAMP"""
+    ``table`` gets each change when it is known. If a late frame undoes one, its moment is written again with a
+    null ``active``. ``last_seen`` holds the devices that are still active.
+    """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, max_lateness: str | None = None, ttl_s: int = PRESENCE_TTL_S
-    ) -> None:
-        super().__init__(spark, folder, max_lateness)
+    def __init__(self, spark: SparkSession, folder: str, ttl_s: int = PRESENCE_TTL_S) -> None:
+        super().__init__(spark, folder)
         self.ttl_s = ttl_s
+        device = "network_id STRING, device_id STRING"
+        changes = f"{device}, changed_at TIMESTAMP, active BOOLEAN"
+        self.table = DailyTable(spark, f"{folder}/table", changes, "changed_at", [*DEVICE, "changed_at"])
+        self.last_seen = SnapshotTable(spark, f"{folder}/last_seen", f"{device}, ts TIMESTAMP")
+        self._frames = DailyTable(spark, f"{folder}/frames", f"{device}, ts TIMESTAMP, seq BIGINT")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        us, ttl_us = F.col("us"), self.ttl_s * SECOND
-        border_us = F.unix_micros("window.start") + ttl_us
-        last_before, first_after = F.max(F.when(us < border_us, us)), F.min(F.when(us >= border_us, us))
-        interrupted = F.coalesce(first_after - last_before >= ttl_us, F.lit(True))
-        two_slots = F.window("ts", f"{2 * self.ttl_s} seconds", f"{self.ttl_s} seconds")
-        return (
-            self._valid(stream)
-            .select(*DEVICE, F.unix_micros("ts").alias("us"), two_slots)
-            .groupBy(*DEVICE, "window")
-            .agg(
-                F.timestamp_micros(border_us).alias("border"),
-                F.timestamp_micros(F.max(us)).alias("last_seen"),
-                F.timestamp_micros(F.when(interrupted, last_before + ttl_us)).alias("inactive_at"),
-                F.timestamp_micros(F.when(interrupted, first_after)).alias("active_at"),
-            )
-            .drop("window")
+        return valid_frames(stream).select(*DEVICE, "ts", "seq")
+
+    def write_batch(self, rows: DataFrame, batch: int) -> None:
+        ttl_us = self.ttl_s * SECOND
+        sightings = self._frames.write(rows, batch).drop("seq").union(self.last_seen.read_before(batch))
+        now_us = sightings.agg(F.max(F.unix_micros("ts"))).first()[0] or 0
+
+        # In slots as long as the time to live, a frame affects the changes of its own slot and the next,
+        # and those depend on no frame more than one slot earlier.
+        heard = self._near(self._frames.read_around(sightings, 2 * ttl_us), "ts", sightings, slots_before=1)
+        start, end = (
+            F.struct(F.timestamp_micros(us).alias("changed_at"), F.lit(active).alias("active"))
+            for us, active in (("first_us", True), ("until_us", False))
         )
+        changes = presence_periods(as_events(heard), ttl_s=self.ttl_s).select(*DEVICE, F.inline(F.array(start, end)))
+        due = changes.where(F.unix_micros("changed_at") <= now_us)
+        stored = self.table.read_around(sightings.withColumnRenamed("ts", "changed_at"), 2 * ttl_us, before=batch)
+        current, before = (self._near(found, "changed_at", sightings, slots_before=0) for found in (due, stored))
+        self.table.write(changed_rows(materialize(current), before, self.table.key), batch)
+
+        active = sightings.where(F.unix_micros("ts") > now_us - ttl_us)
+        self.last_seen.write(active.groupBy(*DEVICE).agg(F.max("ts").alias("ts")), batch)
 
     def result(self) -> DataFrame:
-        """One row per change. A device turns inactive only once some frame shows that the time has come."""
-        borders = self.table.read()
-        changes = [
-            F.struct(F.col(moment).alias("changed_at"), F.lit(active).alias("active"))
-            for moment, active in (("active_at", True), ("inactive_at", False))
-        ]
-        now = borders.agg(F.max("last_seen")).scalar()
-        return borders.select(*DEVICE, F.inline(F.array(*changes))).where(F.col("changed_at") <= now)
+        return self.table.read().where("active IS NOT NULL")
+
+    def _near(self, rows: DataFrame, time: str, sightings: DataFrame, slots_before: int) -> DataFrame:
+        own, sighted = (floor_div(F.unix_micros(name), self.ttl_s * SECOND) for name in (time, "ts"))
+        slots = sightings.select(*DEVICE, F.explode(F.sequence(sighted - slots_before, sighted + 1)).alias("slot"))
+        return only_keys(rows.withColumn("slot", own), slots.distinct()).drop("slot")
 
 
 class RunReports(AggregateJob):

@@ -26,6 +26,7 @@ COMMAND_LINES = [
     "fit-delay-model log runs model",
     "intake landing output",
     "answer-uplinks landing log outbox state --hold-s 600 --flush",
+    "serve-and-analyze landing csv state report --files-per-batch 10",
     "follow-captures captures output",
     "monitor-frames frames output --kind presence",
     "monitor-log log output --kind acks",

@@ -1,23 +1,40 @@
 """Streams give the batch result whatever the split, the order of arrival or the restarts."""
 
+import csv
 from pathlib import Path
 from random import Random
 
 import pytest
+from pyspark.sql import DataFrameReader
+from pyspark.sql import functions as F
 
+from radiofleet.jobs.live_analysis import serve_and_analyze
 from radiofleet.operators.uplinks import open_sessions
 from radiofleet.plans.definitions import definition
 from radiofleet.replay.server import LOG_COLUMNS
 from radiofleet.replay.state import device_states
+from radiofleet.sources import results
 from radiofleet.sources.landing import read_uplink_stream
-from radiofleet.sources.schemas import TABLES
+from radiofleet.sources.schemas import CSV_HEADER, TABLES
 from radiofleet.sources.tables import stream_files
 from radiofleet.streaming.ack_timeouts import AckTimeouts
 from radiofleet.streaming.backlogs import CommandBacklogs
 from radiofleet.streaming.intake import UplinkIntake
 from radiofleet.streaming.monitors import PresenceTracker, RunReports, SignalWindows, TrafficWindows
 from radiofleet.streaming.server import MessageServer
-from tests.support.builders import A, B, C, frame_rows, land, land_json, read_rows, record_rows
+from tests.support.builders import (
+    A,
+    B,
+    C,
+    at,
+    dataframe,
+    frame_rows,
+    land,
+    land_json,
+    read_rows,
+    record_rows,
+    write_tables,
+)
 from tests.support.compare import assert_same_rows, duckdb_rows
 from tests.support.server_model import ServerModel
 
@@ -60,18 +77,51 @@ def test_shuffled_arrivals_and_crashes_change_no_result(spark, awkward_dir, tmp_
     assert_same_rows(result, duckdb_rows(awkward_dir, definition(query)))
 
 
-@pytest.mark.parametrize("monitor", [PresenceTracker, TrafficWindows, SignalWindows])
-def test_a_lateness_bound_releases_state_and_keeps_frames_within_it(spark, tmp_path, monitor):
+@pytest.mark.parametrize(
+    ("monitor", "query"),
+    [
+        (PresenceTracker, "track_presence"),
+        (TrafficWindows, "stream_traffic_windows"),
+        (SignalWindows, "stream_signal_windows"),
+    ],
+)
+def test_a_monitor_keeps_no_state_per_frame_and_still_counts_a_very_late_one(spark, tmp_path, monitor, query):
     signal = {"rssi": -80.0, "spreading_factor": "SF7"}
-    rows = frame_rows([(seconds, A, "01", signal) for seconds in (0, 400, 200, 50_000)])
-    bounded = monitor(spark, str(tmp_path / "bounded"), max_lateness="10 minutes")
-    for part in (rows[:2], rows):
-        query = bounded.start(arrive(spark, tmp_path, "uplink_frames", part))
-        query.awaitTermination()
-    unbounded = monitor(spark, str(tmp_path / "unbounded")).catch_up(arrive(spark, tmp_path, "uplink_frames", []))
-
-    assert_same_rows(bounded.result(), unbounded)
-    assert all(operator.numRowsRemoved > 0 for operator in query.lastProgress.stateOperators)
+    rows = frame_rows([(seconds, A, "01", signal) for seconds in (0, 400, 5_000_000, 200)])
+    job = monitor(spark, str(tmp_path / "job"))
+    for part in (rows[:3], rows[1:]):
+        running = job.start(arrive(spark, tmp_path, "uplink_frames", part))
+        running.awaitTermination()
+    assert not running.lastProgress.stateOperators
+    assert_same_rows(job.result(), duckdb_rows(write_tables(tmp_path, uplink_frames=rows), definition(query)))
+
+
+def test_frames_in_order_store_exactly_the_presence_changes(spark, tmp_path):
+    tracker = PresenceTracker(spark, str(tmp_path / "job"))
+    for row in frame_rows([(0, A, "01"), (200, A, "01"), (9000, B, "01")]):
+        tracker.catch_up(arrive(spark, tmp_path, "uplink_frames", [row]))
+    changes = [("net", A, at(0), True), ("net", A, at(500), False), ("net", B, at(9000), True)]
+    assert_same_rows(spark.read.parquet(tracker.table.path).drop("day", "batch"), changes)
+
+
+def test_a_later_batch_reads_no_more_files_than_an_early_one(spark, tmp_path, monkeypatch):
+    job, files_read, scan = CommandBacklogs(spark, str(tmp_path / "job")), [], DataFrameReader.parquet
+
+    def counting_scan(reader, *paths):
+        rows = scan(reader, *paths)
+        files_read[-1].update(file for file in rows.inputFiles() if job.folder in file)
+        return rows
+
+    monkeypatch.setattr(DataFrameReader, "parquet", counting_scan)
+    monkeypatch.setattr(results, "BATCHES_PER_COMPACTION", 2)
+    for day in range(5):
+        command = {"command_id": day, "network_id": "net", "target_device_id": A, "queued_at": at(day * 86_400)}
+        frame = frame_rows([(day * 86_400 + 1, A, "01")], first_seq=day)
+        files_read.append(set())
+        events = job.prepare(dataframe(spark, "queued_commands", [command]), dataframe(spark, "uplink_frames", frame))
+        job.write_batch(events, day)
+    assert len(files_read[4]) == len(files_read[2])
+    assert_same_rows(job.result(), [("net", A, 5, 5, 0, 1, None)])
 
 
 def test_intake_stores_each_landed_json_record_once(spark, awkward_dir, tmp_path):
@@ -114,11 +164,11 @@ def test_the_server_carries_its_state_over_restarts_and_only_appends(spark, tmp_
 
     model = ServerModel(rows)
     assert_same_rows(spark.read.parquet(server.log.path).select(*LOG_COLUMNS), model.log)
-    assert_same_rows(server.outbox.read().drop("topic", "value"), model.downlinks)
+    assert_same_rows(server.outbox.read().drop("cause_seq", "cause_ts", "topic", "value"), model.downlinks)
     assert_same_rows(server.intake.rejected.read().select("seq", "reason"), [(0, "unknown_type")])
 
 
-def test_frames_behind_the_horizon_revise_the_log_and_answer_no_uplink_twice(spark, sample_dir, tmp_path):
+def test_frames_behind_the_horizon_revise_the_log_and_send_no_downlink_twice(spark, sample_dir, tmp_path):
     rows = [row | {"rssi": None, "snr": None} for row in read_rows(sample_dir, "uplink_frames")]
     rows.sort(key=lambda row: row["ts"])
     first, second, third = rows[:7000], rows[7000:14000], rows[14000:]
@@ -129,6 +179,42 @@ def test_frames_behind_the_horizon_revise_the_log_and_answer_no_uplink_twice(spa
     model = ServerModel(rows)
     assert_same_rows(server.result().select(*LOG_COLUMNS), model.log)
     assert_same_rows(device_states(server.state.read()), model.devices)
-    answered = [row.seq for row in server.outbox.read().select("seq").collect()]
-    assert len(answered) == len(set(answered))
-    assert set(answered) >= {row[0] for row in model.downlinks}
+    sent = server.outbox.read().collect()
+    payloads = {row.cause_seq: row.payload for row in sent}
+    owed = {seq: (kind, payload) for seq, *_, kind, payload in model.downlinks}
+    assert len(payloads) == len(sent)
+    assert all(seq in payloads for seq, (kind, _) in owed.items() if kind == "ROSTER")
+    assert all(payloads[row[0]] == owed[row[4]][1] for row in model.traces if row[4] is not None)
+
+
+def test_a_late_frame_corrects_only_what_changes_in_the_log_the_csv_files_and_the_outbox(spark, tmp_path):
+    script = [(0, B, "01"), (10, A, "0300b207"), (11, A, "0300b208"), (30, B, "01"), (40, B, "01"), (20, B, "01")]
+    rows, network = frame_rows(script, "a/b é%"), "a/b é%"
+    csv_log, state, report = (tmp_path / name for name in ("csv", "state", "report"))
+    for part in (rows[:5], rows[5:]):
+        landing = land_json(tmp_path / "landing", record_rows(part))
+        analysed = serve_and_analyze(spark, landing, str(csv_log), str(state), str(report))
+
+    assert_same_rows(spark.read.parquet(f"{state}/outbox").select(F.hex("payload")), [("0307",), ("0308",)])
+    corrections = spark.read.parquet(f"{state}/log").where("batch > 0")
+    assert_same_rows(corrections.select("seq", "step"), [(4, 0), (5, 0), (5, 1)])
+
+    files = [list(csv.reader(file.read_text().splitlines())) for file in csv_log.rglob("*.csv")]
+    log = ServerModel(rows).log
+    assert all(tuple(lines[0]) == tuple(CSV_HEADER) for lines in files)
+    lines = [(float(line[-1]), *line[1:3]) for lines in files for line in lines[1:]]
+    assert sorted(lines) == sorted((row[3].timestamp(), *row[4:6]) for row in log)
+    assert_same_rows(analysed.select("network_id", "log_rows"), [(network, len(log))])
+
+
+def test_a_batch_writes_what_arrived_even_beside_frames_dated_far_ahead(spark, tmp_path):
+    year = 365 * 86_400
+    run_server(spark, tmp_path, frame_rows([(year, C, "01")], "idle", 100) + frame_rows([(year, C, "01")], "net", 101))
+    rows = frame_rows([(second, A, "01") for second in range(10)])
+    for part in (rows[:5], rows[5:]):
+        server = run_server(spark, tmp_path, part)
+
+    assert_same_rows(spark.read.parquet(server.log.path).groupBy("batch").count(), [(0, 2), (2, 5), (4, 5)])
+    assert_same_rows(server.state.items.scan([2, 4]).select("network_id").distinct(), [("net",)])
+    saved = server.state.networks.read().where("network_id = 'net'").select(F.inline("versions"))
+    assert_same_rows(saved.select(F.timestamp_micros("through_us")), [(at(4),), (at(9),), (at(year),)])
