@@ -4,11 +4,11 @@ A file is known by its ``file_path`` below the folder. As everywhere in Spark, f
 with a dot or an underscore are hidden.
 """
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from radiofleet.sources.location import Location
+from radiofleet.sources.tables import FILES_PER_BATCH
 
 _TEXT_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
 _TEXT_SCHEMA = "value STRING"
@@ -26,26 +26,30 @@ class CaptureFolder:
         return _lines(self._text, self._depth)
 
     def files(self) -> DataFrame:
-        """Every ``file_path``. It comes from the listing, since a scan skips empty files."""
-        return _listing(self._text, self._depth)
-
-
-def empty_files(spark: SparkSession, path: str) -> DataFrame:
-    """The ``file_path`` of each empty file: those that are listed but not scanned. No content is read."""
-    depth = _existing(spark, path).depth()
-    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
-    scanned = files.select(_file_path(F.col("_metadata.file_path"), depth))
-    return _listing(files, depth).join(scanned, "file_path", "left_anti")
+        """Every ``file_path``. A scan skips empty files, so this reuses the listing that Spark holds in its JVM."""
+        spark = self._text.sparkSession
+        listing = spark._jvm.java.util.Arrays.asList(self._text._jdf.inputFiles())
+        uris = spark._jsparkSession.createDataset(listing, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+        return DataFrame(uris.toDF(), spark).select(_file_path(F.col("value"), self._depth))
+
+
+def files_of_batch(spark: SparkSession, path: str, checkpoint: str, batch: int) -> DataFrame:
+    """Each ``file_path`` that a micro-batch of ``stream_capture_lines`` took, empty or not, as its checkpoint says."""
+    offsets = spark.read.schema("logOffset BIGINT").json(f"{checkpoint}/offsets/{batch}")
+    number = offsets.dropna().first().logOffset
+    entries = f"{checkpoint}/sources/0/{number}"
+    taken = spark.read.schema("path STRING, batchId BIGINT").json(
+        entries if Location(spark, entries).exists() else f"{entries}.compact"
+    )
+    return taken.where(F.col("batchId") == number).select(_file_path(F.col("path"), _existing(spark, path).depth()))
 
 
-def stream_capture_lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_capture_lines(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """``CaptureFolder.lines`` as a stream of the files that arrive. A file must be whole when it appears."""
     depth = _existing(spark, path).depth()
     # Captures are often copied in long after they were written, so no file is too old to be new.
     reader = spark.readStream.schema(_TEXT_SCHEMA).options(**_TEXT_OPTIONS, maxFileAge="36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _lines(reader.text(path), depth)
+    return _lines(reader.option("maxFilesPerTrigger", files_per_batch).text(path), depth)
 
 
 def _existing(spark: SparkSession, path: str) -> Location:
@@ -61,11 +65,6 @@ def _file_path(uri: Column, depth: int) -> Column:
     return F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B"))).alias("file_path")
 
 
-def _listing(files: DataFrame, depth: int) -> DataFrame:
-    uris = pa.table({"uri": pa.array(files.inputFiles(), pa.string())})
-    return files.sparkSession.createDataFrame(uris).select(_file_path(F.col("uri"), depth))
-
-
 def _lines(text: DataFrame, depth: int) -> DataFrame:
     line = F.col("value")
     without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)

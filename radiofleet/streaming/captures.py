@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from radiofleet.operators import captures
-from radiofleet.sources.captures import empty_files
+from radiofleet.sources.captures import files_of_batch
 from radiofleet.sources.results import AppendTable, UpsertTable, write_together
 from radiofleet.sources.scratch import materialize
 from radiofleet.streaming.job import StreamJob
@@ -28,17 +28,13 @@ class CaptureLoader(StreamJob):
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         parsed = materialize(captures.parse_lines(rows))
+        files = files_of_batch(self.spark, self.capture_folder, self.checkpoint, batch)
         contents = {
             self.log: captures.typed_log(parsed),
             self.quarantine: captures.rejected_lines(parsed),
-            self.manifest: captures.manifest(parsed, self._new_empty_files(batch)),
+            self.manifest: captures.manifest(parsed, files),
         }
         write_together(contents, batch)
 
     def result(self) -> DataFrame:
         return self.manifest.read()
-
-    def _new_empty_files(self, batch: int) -> DataFrame:
-        """An empty file starts a micro-batch but adds no line to it, so it has to be looked for."""
-        empty = empty_files(self.spark, self.capture_folder)
-        return empty.join(self.manifest.read_before(batch), "file_path", "left_anti")
