@@ -70,7 +70,8 @@ def flag_unusual_devices(
     """Score each heard device by its most extreme trait, in robust standard deviations from the fleet.
 
     The row names that ``trait`` with the device's ``value`` and the ``fleet_median``, and is ``unusual``
-    above the threshold. A device with too few frames has no score and is not unusual.
+    above the threshold. ``unusual_traits`` lists every trait above it, so that one fault cannot hide another.
+    A device with too few frames has nulls in all of these, since nothing is known about it.
     """
     traits = materialize(device_traits(frames, devices))
     values = traits.where(F.col("frames") >= min_frames).unpivot(list(DEVICE), list(LEAST_SPREAD), "trait", "value")
@@ -83,10 +84,13 @@ def flag_unusual_devices(
     worst = (
         join_groups(values.where(value.isNotNull()), norms, ["trait"])
         .groupBy(*DEVICE)
-        .agg(F.max(F.struct(score.alias("score"), "trait", value, typical)).alias("worst"))
+        .agg(
+            F.max(F.struct(score.alias("score"), "trait", value, typical)).alias("worst"),
+            F.sort_array(F.collect_list(F.when(score > threshold, F.col("trait")))).alias("unusual_traits"),
+        )
     )
     return (
         traits.join(worst, list(DEVICE), "left")
-        .select(*DEVICE, "frames", "worst.*")
-        .withColumn("unusual", F.coalesce(F.col("score") > threshold, F.lit(False)))
+        .select(*DEVICE, "frames", "worst.*", "unusual_traits")
+        .withColumn("unusual", F.col("score") > threshold)
     )

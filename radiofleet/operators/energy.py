@@ -90,7 +90,8 @@ def recommend_spreading_factor(
 ) -> DataFrame:
     """The fastest spreading factor at which nine in ten of a device's frames would keep ``margin_db`` of SNR.
 
-    If none would, the slowest is recommended. ``airtime_ratio`` compares a KEEPALIVE's time on air, and so
+    If none would, the slowest is recommended and ``margin_met`` is false. Every heard device has a row, but with
+    fewer than ``min_readings`` its advice is null. ``airtime_ratio`` compares a KEEPALIVE's time on air, and so
     roughly its energy, at that factor and at the one the device last used.
     """
     readings = valid_uplinks(frames.where(is_reading(F.col("snr"))), "snr")
@@ -99,10 +100,13 @@ def recommend_spreading_factor(
     recommended, current = (
         power.airtime_us(power.factor_number(F.col(name)), F.lit(1)) for name in ("recommended_sf", "spreading_factor")
     )
+    enough = F.col("readings") >= max(min_readings, 1)
     return (
         _last_labels(frames)
-        .join(weak_snr.where(F.col("n") >= min_readings).withColumnRenamed("n", "readings"), list(DEVICE))
-        .withColumn("recommended_sf", F.coalesce(*viable, F.lit("SF12")))
+        .join(weak_snr.withColumnRenamed("n", "readings"), list(DEVICE), "left")
+        .fillna(0, ["readings"])
+        .withColumn("recommended_sf", F.when(enough, F.coalesce(*viable, F.lit("SF12"))))
+        .withColumn("margin_met", F.when(enough, F.coalesce(*viable).isNotNull()))
         .withColumn("airtime_ratio", recommended / current)
     )
 

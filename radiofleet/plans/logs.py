@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from radiofleet.operators import audits, delays, distributions, exchanges, messages, rates, reports, signal
+from radiofleet.operators import audits, delays, distributions, exchanges, messages, rates, reports, sends, signal
 from radiofleet.sources import log_files
 from radiofleet.sources.scratch import scratch_folder
 from radiofleet.sources.tables import read_table
@@ -101,3 +101,9 @@ def log_clock_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_logged_acks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logged ACK checked against its session's DISCOVER."""
     return audits.audit_logged_acks(read_table(spark, data_dir, "message_log"))
+
+
+def audit_downlink_sends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of the frames that the server had to send were sent, failed or never logged."""
+    downlinks, log = read_table(spark, data_dir, "downlink_frames"), read_table(spark, data_dir, "message_log")
+    return sends.audit_downlink_sends(downlinks, log)

@@ -222,6 +222,13 @@ def test_planted_oddities_are_flagged_with_the_trait_that_gives_them_away(spark)
     assert len(result) == 44
     flagged = {row.device_id: row.trait for row in result if row.unusual}
     assert flagged == {"hasty": "interval_ratio", "bossy": "command_share", "faint": "rssi_mean"}
+    assert all(row.trait in row.unusual_traits for row in result if row.unusual)
+
+
+def test_a_device_with_five_frames_is_not_called_usual(spark):
+    heard = frames(spark, *((second, A, "01") for second in range(5)))
+    result = flag_unusual_devices(heard, dataframe(spark, "fleet_devices", []))
+    assert_same_rows(result.select("device_id", "frames", "score", "unusual"), [(A, 5, None, None)])
 
 
 @pytest.mark.parametrize(

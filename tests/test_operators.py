@@ -9,6 +9,7 @@ from radiofleet.operators import commands, delays, distributions, energy, presen
 from radiofleet.operators.exchanges import stale_session_delays
 from radiofleet.operators.messages import message_type_counts, select_messages
 from radiofleet.operators.records import check_records, parse_uplinks
+from radiofleet.operators.sends import audit_downlink_sends
 from tests.support.builders import PROFILES, A, B, C, N, at, dataframe, delay_log, envelope, frame_rows, frames, log
 from tests.support.compare import assert_same_rows
 
@@ -181,8 +182,30 @@ def test_a_stale_session_is_timed_from_the_discover_that_really_led_to_the_comma
 def test_the_recommended_factor_is_the_fastest_that_keeps_the_margin(spark):
     levels = {A: 2.5, B: 2.25, C: -19.0}
     heard = frames(spark, *((0, device, "01", {"snr": snr}) for device, snr in levels.items()))
-    advice = energy.recommend_spreading_factor(heard, min_readings=1).select("device_id", "recommended_sf")
-    assert_same_rows(advice, [(A, "SF7"), (B, "SF8"), (C, "SF12")])
+    advice = energy.recommend_spreading_factor(heard, min_readings=1)
+    expected = [(A, "SF7", True), (B, "SF8", True), (C, "SF12", False)]
+    assert_same_rows(advice.select("device_id", "recommended_sf", "margin_met"), expected)
+
+
+def test_a_device_with_few_readings_has_a_row_but_no_recommendation(spark):
+    heard = frames(spark, *((second, A, "01", {"snr": 9.0}) for second in range(5)), (0, B, "01"))
+    advice = energy.recommend_spreading_factor(heard).select("device_id", "readings", "recommended_sf", "margin_met")
+    assert_same_rows(advice, [(A, 5, None, None), (B, 0, None, None)])
+
+
+def test_the_send_audit_finds_a_failed_send_an_unlogged_frame_and_a_send_without_one(spark):
+    to_a = {"target_device_id": A, "payload_size_bytes": 1}
+    rosters = [(0, "ROSTER", "SERVER", to_a), (0, "ROSTER", "SERVER", to_a | {"success": False})]
+    logged = log(spark, *rosters, (1, "COMMAND", "SERVER", to_a | {"success": False}), (3, "COMMAND", "SERVER", to_a))
+    owed = [
+        {"downlink_id": second, "run_id": 1, "device_id": A, "ts": at(second), "payload": payload}
+        for second, payload in enumerate([b"\x80", b"\x03\x42", b"\x80"])
+    ]
+    audit = audit_downlink_sends(dataframe(spark, "downlink_frames", owed * 2), logged)
+    assert_same_rows(
+        audit.select("downlink_id", "log_id", "status", "size_matches"),
+        [(0, 0, "sent", True), (1, 2, "failed", False), (2, None, "unlogged", None), (None, 3, "no_frame", None)],
+    )
 
 
 def test_battery_life_follows_the_power_model_and_needs_a_profile(spark):
