@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from radiofleet.functions.clock import SECOND, log_time
-from radiofleet.functions.numeric import wilson_interval
+from radiofleet.functions.numeric import floor_div, wilson_interval
 from radiofleet.operators.delays import delay_ms, seconds
 from radiofleet.operators.messages import (
     from_device,
@@ -177,3 +177,36 @@ def stale_session_delays(log: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         F.avg(seconds("delay_ms") - excess_s).alias("corrected_mean_s"),
         F.max(excess_s).alias("max_excess_s"),
     )
+
+
+def _exchange_durations(log: DataFrame) -> DataFrame:
+    """Per session with a DISCOVER: whether it ``completed``, and the whole seconds to its ACK or its run's last row."""
+    events, session = log_events(log), ["run_id", "session_id"]
+    discovers = events.where(is_type("DISCOVER") & F.col("session_id").isNotNull())
+    starts = materialize(discovers.groupBy(*session).agg(F.min("us").alias("start_us")))
+    acks = events.where(is_type("ACK")).select(*session, "us")
+    first_ack = F.min(F.when(F.col("us") >= F.col("start_us"), F.col("us"))).alias("ack_us")
+    # With the ACKs on the left, a session that is acknowledged endlessly can be split between tasks.
+    closings = join_groups(acks, starts, session).groupBy(*session).agg(first_ack)
+    ends = events.groupBy("run_id").agg(F.max("us").alias("end_us"))
+    elapsed = floor_div(F.coalesce("ack_us", "end_us") - F.col("start_us"), SECOND)
+    exchanges = join_groups(starts.join(closings, session, "left"), ends, ["run_id"])
+    return exchanges.select("run_id", F.col("ack_us").isNotNull().alias("completed"), elapsed.alias("elapsed_s"))
+
+
+def exchange_completion_curve(log: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per test condition and duration: the Kaplan-Meier estimate of the share of exchanges completed by then.
+
+    An exchange without an ACK is ``at_risk`` until its run's log ends, so it lowers the curve instead of being left
+    out. The windows see one row per condition and whole second, however many exchanges there are.
+    """
+    condition, completed = Window.partitionBy(*CONDITION), F.col("completed")
+    at_risk = F.sum(completed + F.col("unfinished")).over(condition.orderBy(F.desc("elapsed_s")))
+    still_open = F.product(1 - completed / F.col("at_risk")).over(condition.orderBy("elapsed_s"))
+    return (
+        with_condition(_exchange_durations(log), runs)
+        .groupBy(*CONDITION, "elapsed_s")
+        .agg(F.count_if(completed).alias("completed"), F.count_if(~completed).alias("unfinished"))
+        .select(*CONDITION, "elapsed_s", at_risk.alias("at_risk"), completed, "unfinished")
+        .withColumn("completed_share", 1 - still_open)
+    )

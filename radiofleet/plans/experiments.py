@@ -34,6 +34,11 @@ def queue_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return exchanges.queue_retention(*_log_and_runs(spark, data_dir))
 
 
+def exchange_completion_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that an exchange has completed by each second, counting the unfinished ones too."""
+    return exchanges.exchange_completion_curve(*_log_and_runs(spark, data_dir))
+
+
 def rssi_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """RSSI in fifteen bins."""
     return distributions.rssi_histogram_by_condition(*_log_and_runs(spark, data_dir))

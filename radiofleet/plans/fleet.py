@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from radiofleet.models import link_profiles, unusual_devices
-from radiofleet.operators import energy, fleet, signal
+from radiofleet.operators import energy, fleet, polling, signal
 from radiofleet.sources.tables import read_table
 
 
@@ -82,3 +82,9 @@ def flag_unusual_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     frames = read_table(spark, data_dir, "uplink_frames")
     devices = read_table(spark, data_dir, "fleet_devices")
     return unusual_devices.flag_unusual_devices(frames, devices)
+
+
+def plan_polling_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each target's waits, queue depth and battery life if it polled every 60, 120 or 180 seconds."""
+    tables = (read_table(spark, data_dir, name) for name in ("queued_commands", "fleet_devices", "power_profiles"))
+    return polling.plan_polling_intervals(*tables)
