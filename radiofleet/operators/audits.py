@@ -11,20 +11,15 @@ from radiofleet.operators.records import RECORD, open_envelopes
 from radiofleet.operators.uplinks import as_events
 from radiofleet.protocol import DEVICE, PRESENCE_TTL_S
 from radiofleet.scale.joins import join_groups
-from radiofleet.scale.running import NETWORK_SLICE_US, Order, highest, latest, running, timeline
+from radiofleet.scale.running import NETWORK_SLICE_US, Order, highest, latest, quantile_slices, running, timeline
 
 # The server reads its clock several times per message, so a right delay can be off by this much.
 DELAY_TOLERANCE_MS = 2
 
-_LANDING_SLICES = 8192
-
 
 def late_uplink_audit(frames: DataFrame, very_late_s: int = PRESENCE_TTL_S) -> DataFrame:
     """Per network: repeats, and how far frames land behind later ones, which is how long a stream must wait."""
-    first, last = frames.agg(F.min("seq"), F.max("seq")).first()
-    slice_width = ((last or 0) - (first or 0)) // _LANDING_SLICES + 1
-    landing_order = Order(["network_id"], ["seq"], floor_div(F.col("seq"), slice_width))
-
+    landing_order = Order(["network_id"], ["seq"], quantile_slices(frames, "seq"))
     landed = frames.groupBy("network_id", "seq", F.unix_micros("ts").alias("us")).count()
     lateness = F.greatest(F.col("newest_us") - F.col("us"), F.lit(0))
     return (

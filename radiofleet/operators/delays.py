@@ -15,7 +15,7 @@ from radiofleet.functions.student_t import mean_interval, two_sided_p
 from radiofleet.operators.messages import has_label, is_type
 from radiofleet.protocol import CONDITION
 from radiofleet.scale.joins import join_groups
-from radiofleet.scale.quantiles import median, quantiles
+from radiofleet.scale.quantiles import median, quantiles, summary
 
 ENOUGH_SAMPLES = 30
 
@@ -61,8 +61,8 @@ def with_median_delay(groups: DataFrame, log: DataFrame, by: Sequence[str]) -> D
 
 def delay_summary(log: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Count, mean, median, sample standard deviation and range of the delays, per group that has any."""
-    summary = join_groups(delay_moments(log, by), median_delay(log, by).drop("n"), by)
-    return summary.select(*by, "n", "mean_s", "median_s", "sd_s", "min_s", "max_s")
+    in_seconds = (seconds(name).alias(f"{name}_s") for name in ("mean", "median", "sd", "min", "max"))
+    return summary(completed_delays(log), by, "delay_ms").select(*by, "n", *in_seconds)
 
 
 def delay_confidence_interval(log: DataFrame, by: Sequence[str] = (), level: float = 0.95) -> DataFrame:

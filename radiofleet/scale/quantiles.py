@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from radiofleet.functions.numeric import band
+from radiofleet.scale.joins import join_groups
 
 RankRule = Callable[[Column], Column]
 
@@ -20,16 +21,16 @@ def _holds(rank: Column) -> Column:
     return (F.col("_below") < rank) & (rank <= F.col("_below") + F.col("_count"))
 
 
+def _tally(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    values = rows.where(F.col(value).isNotNull())
+    return values.groupBy(*keys, F.col(value).alias("_value")).agg(F.count("*").alias("_count"))
+
+
 def order_statistics(
     rows: DataFrame, keys: Sequence[str], value: str, ranks: Mapping[str, RankRule]
 ) -> DataFrame:
     """Per group with a value: their number ``n`` and, for each rule, the value of rank ``rule(n)`` from 1."""
-    tally = (
-        rows.where(F.col(value).isNotNull())
-        .groupBy(*keys, F.col(value).alias("_value"))
-        .agg(F.count("*").alias("_count"))
-        .withColumn("_band", band(F.col("_value")))
-    )
+    tally = _tally(rows, keys, value).withColumn("_band", band(F.col("_value")))
     wanted = {name: _holds(rule(F.col("n"))) for name, rule in ranks.items()}
 
     # As a struct, a key with nulls joins like any other, and the window below reuses the join's shuffle.
@@ -87,3 +88,22 @@ def quantiles(
 def median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """Per group with a value: ``n`` and the interpolated median, under ``name``."""
     return quantiles(rows, keys, value, {name: 0.5})
+
+
+def summary(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Per group with a value: ``n``, ``mean``, ``median``, the sample's ``sd``, ``min`` and ``max``, from one scan.
+
+    The moments come from the tally that the median needs anyway. Taken about the median, they lose no precision.
+    """
+    n, count, away = F.col("n"), F.col("_count"), F.col("_value") - F.col("median")
+    offset, squares = F.sum(count * away), F.sum(count * away**2)
+    return (
+        join_groups(_tally(rows, keys, value), median(rows, keys, value, "median"), keys)
+        .groupBy(*keys, n, "median")
+        .agg(
+            (F.sum(count * F.col("_value").cast("double")) / n).alias("mean"),
+            F.sqrt(F.try_divide(squares - offset**2 / n, n - 1)).alias("sd"),
+            F.min("_value").alias("min"),
+            F.max("_value").alias("max"),
+        )
+    )

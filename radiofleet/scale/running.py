@@ -7,6 +7,7 @@ per slice, starting from the inherited values. The result equals that of one win
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,6 +39,17 @@ def timeline(keys: Sequence[str], ties: Sequence[str] = ("at",), slice_us: int =
     return Order(keys, ["us", *ties], floor_div(F.col("us"), slice_us))
 
 
+def quantile_slices(rows: DataFrame, column: str, parts: int = 64, slices_per_part: int = 128) -> Column:
+    """A ``slice_by`` for a number of unknown spread: equal widths between its quantiles, which no outlier moves."""
+    value = F.col(column).cast("double")
+    estimates = rows.agg(F.percentile_approx(value, [part / parts for part in range(parts + 1)])).first()[0]
+    borders = sorted(set(estimates or []))
+    slices = F.when(value.isNull(), 0.0)
+    for part, (low, high) in enumerate(pairwise(borders)):
+        slices = slices.when(value < high, part + (value - low) / (high - low))
+    return F.floor(slices.otherwise(len(borders)) * slices_per_part)
+
+
 @dataclass(frozen=True)
 class Fold:
     """An associative summary of ``value`` over the rows up to the current one. Nulls are skipped."""

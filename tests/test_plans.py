@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from radiofleet.plans.catalog import QUERIES
 from radiofleet.scale.joins import join_groups
 from radiofleet.scale.queues import queue_states
-from radiofleet.scale.running import running, timeline, total
+from radiofleet.scale.running import quantile_slices, running, timeline, total
 from tests.support.compare import physical_plan
 
 
@@ -41,6 +41,18 @@ def test_steps_that_read_their_input_twice_share_its_shuffle(spark, sample_dir,
     assert physical_plan(QUERIES[name](session, sample_dir)).count("uplink_frames.parquet") == scans
 
 
+def test_the_delay_interval_scans_the_log_once(spark, sample_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    assert physical_plan(QUERIES["delay_confidence_interval"](session, sample_dir)).count("message_log.parquet") == 1
+
+
+def test_one_outlying_value_does_not_put_all_the_others_into_one_slice(spark):
+    rows = spark.range(5000).selectExpr("if(id = 0, 9000000000000000000, id) AS seq")
+    slices = rows.withColumn("slice", quantile_slices(rows, "seq")).orderBy("seq").toPandas()["slice"]
+    assert slices.is_monotonic_increasing and slices.value_counts().max() < 100
+
+
 def test_a_top_three_report_is_cut_down_before_its_shuffle(spark, sample_dir):
     assert re.search(r"row_number\(\), 3, Partial", physical_plan(QUERIES["weakest_links"](spark, sample_dir)))
 
