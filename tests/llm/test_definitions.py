@@ -1,0 +1,22 @@
+"""The exact queries against their SQL definitions."""
+
+import duckdb
+import pyarrow as pa
+import pytest
+
+from radiofleet.llm import queries
+from radiofleet.llm.definitions import definition
+from radiofleet.llm.tables import CORPUS_TABLES
+from radiofleet.sources.tables import table_path
+from tests.support.compare import assert_same_rows
+
+
+@pytest.mark.parametrize("query", [queries.benchmark_overlap, queries.repeated_lines, queries.repeated_passages])
+def test_a_query_matches_its_definition(spark, sample_dir, query):
+    with duckdb.connect() as connection:
+        for table in CORPUS_TABLES:
+            connection.read_parquet(table_path(sample_dir, table)).create_view(table)
+        expected = pa.table(connection.sql(definition(query.__name__)))
+    found = query(spark, sample_dir)
+    assert found.columns == expected.column_names
+    assert_same_rows(found, expected)
