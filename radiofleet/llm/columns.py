@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
-DOCUMENT_FIELD = "document struct<doc_id: long, version: long>"
+_DOCUMENT_TYPE = "struct<doc_id: long, version: long>"
+DOCUMENT_FIELD = f"document {_DOCUMENT_TYPE}"
 
 
 def words_of(text: Column) -> Column:
@@ -33,8 +34,8 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def document_key(*more: str) -> Column:
     """``document``: the id and a hash of the text, so that rows with a null or reused id are still told apart."""
-    version = F.xxhash64("text", *more)
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), version.alias("version")).alias("document")
+    # With the very type that a stored key has, a join needs no cast and so can reuse a shuffle on the key.
+    return F.struct("doc_id", F.xxhash64("text", *more)).cast(_DOCUMENT_TYPE).alias("document")
 
 
 def distinct_documents(docs: DataFrame, *more: str) -> DataFrame:
