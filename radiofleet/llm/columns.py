@@ -46,3 +46,11 @@ def distinct_documents(docs: DataFrame, *more: str) -> DataFrame:
 def distinct_texts(docs: DataFrame) -> DataFrame:
     """One ``text`` per ``document``."""
     return docs.select(document_key(), "text").dropDuplicates(["document"])
+
+
+def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
+    """Every row's ``doc_id`` and ``text`` beside the findings for its ``document``, if there are any.
+
+    Findings grow with the corpus, so they are never broadcast. A hash join spares sorting the texts.
+    """
+    return docs.select(document_key(), "doc_id", "text").join(findings.hint("shuffle_hash"), "document", "left")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from radiofleet.llm.columns import WORD, document_key, indices, let
+from radiofleet.llm.columns import WORD, document_key, indices, let, with_findings
 from radiofleet.sources.scratch import materialize, materialize_outcome
 
 
@@ -56,12 +56,7 @@ def dedup_lines(docs: DataFrame, window_lines: int = 3) -> DataFrame:
         _filled(lines), lambda filled: F.transform("starts", lambda start: F.slice(filled, start + 1, window_lines))
     )
     merged = F.when(F.col("starts").isNull(), F.array()).otherwise(F.sort_array(F.array_distinct(F.flatten(covered))))
-    marked = (
-        docs.select(document_key(), "doc_id", "text")
-        .join(later, "document", "left")
-        .withColumn("lines", F.split("text", "\n"))
-        .withColumn("removed_lines", merged)
-    )
+    marked = with_findings(docs, later).withColumn("lines", F.split("text", "\n")).withColumn("removed_lines", merged)
     remaining = F.transform(F.array_except(indices(F.size(lines)), removed), lambda number: lines[number])
     text = F.when(F.size(removed) > 0, F.array_join(remaining, "\n")).otherwise(F.col("text"))
     n_lines = F.coalesce(F.array_size(lines), F.lit(0)).cast("long")

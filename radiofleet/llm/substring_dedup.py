@@ -4,9 +4,9 @@ A window's minimiser is its n-gram with the least hash, so equal windows have th
 that share their minimiser form a *piece*, which travels as one packed string to the minimiser's bucket. There
 the windows are sorted by their words, which finds the equal ones exactly.
 
-Three things keep the buckets small. Minimisers are counted first, and a piece that would be alone in its bucket
-stays at home. Equal pieces travel once. A bucket with too many different pieces is split by growing the *core*,
-the words that all its windows share, from the minimiser towards the whole window.
+Three things keep the buckets small. Minimisers are compared first, and a piece that would meet no other
+document in its bucket stays at home. Equal pieces travel once. A bucket with too many different pieces is split by
+growing the *core*, the words that all its windows share, from the minimiser towards the whole window.
 """
 
 from functools import partial, reduce
@@ -19,7 +19,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from radiofleet.llm.batches import lists_by_row, map_groups, map_texts, ragged, run_borders, structs
-from radiofleet.llm.columns import DOCUMENT_FIELD, WORD, distinct_texts, document_key, let, word_count, words_of
+from radiofleet.llm.columns import (
+    DOCUMENT_FIELD,
+    WORD,
+    distinct_texts,
+    document_key,
+    let,
+    with_findings,
+    word_count,
+    words_of,
+)
 from radiofleet.llm.spans import merged_spans, span_of, span_words
 from radiofleet.llm.tokens import Words, gram_hashes
 from radiofleet.sources.scratch import materialize, materialize_outcome
@@ -55,13 +64,14 @@ def _piece(bucket: Column, start: Column, core: Column, words: Column) -> Column
 
 
 def _shared_pieces(docs: DataFrame, window: int, minimiser: int) -> DataFrame:
-    """The packed pieces whose minimiser occurs more than once."""
+    """The packed pieces whose minimiser occurs under more than one id."""
 
     def wanted() -> DataFrame:
         outline = partial(_outline_pieces, window=window, minimiser=minimiser)
         stored = materialize(map_texts(docs.select(document_key(), "text"), outline, _OUTLINES))
         outlines = stored.select("document", F.inline("outlines"))
-        shared = materialize(outlines.groupBy("bucket").count().where("count > 1").select("bucket"))
+        in_several = (F.min("document.doc_id") < F.max("document.doc_id")).alias("in_several")
+        shared = materialize(outlines.groupBy("bucket").agg(in_several).where("in_several").select("bucket"))
         gathered = F.collect_set(F.struct("bucket", "start", "n_windows", "core")).alias("outlines")
         return outlines.join(shared, "bucket", "left_semi").groupBy("document").agg(gathered)
 
@@ -163,14 +173,10 @@ def dedup_substrings(
     find = partial(_repeated_spans, named, window_words, minimiser_words, bucket_pieces)
     repeated = materialize_outcome(docs.sparkSession, find)
     text, spans = F.col("text"), F.coalesce("spans", F.array())
-    return (
-        docs.select(document_key(), "doc_id", "text")
-        .join(repeated, "document", "left")
-        .select(
-            "doc_id",
-            F.when(F.size(spans) > 0, _without(text, spans)).otherwise(text).alias("text"),
-            word_count(text).alias("n_words"),
-            span_words(spans).alias("n_removed"),
-            spans.alias("removed_spans"),
-        )
+    return with_findings(docs, repeated).select(
+        "doc_id",
+        F.when(F.size(spans) > 0, _without(text, spans)).otherwise(text).alias("text"),
+        word_count(text).alias("n_words"),
+        span_words(spans).alias("n_removed"),
+        spans.alias("removed_spans"),
     )
