@@ -28,7 +28,7 @@ class CaptureFolder:
     def files(self) -> DataFrame:
         """Every ``file_path``. A scan skips empty files, so this reuses the listing that Spark holds in its JVM."""
         spark = self._text.sparkSession
-        listing = spark._jvm.java.util.Arrays.asList(self._text._jdf.inputFiles())
+        listing = spark._jvm.scala.Predef.genericWrapArray(self._text._jdf.inputFiles()).toSeq()
         uris = spark._jsparkSession.createDataset(listing, spark._jvm.org.apache.spark.sql.Encoders.STRING())
         return DataFrame(uris.toDF(), spark).select(_file_path(F.col("value"), self._depth))
 
