@@ -24,6 +24,10 @@ def _of_type(uplinks: DataFrame, code: int, *columns: str) -> DataFrame:
     return uplinks.where(F.col("type_code") == code).select(*DEVICE, "seq", "us", "at", *columns)
 
 
+def _in_only_one(rows: DataFrame, others: DataFrame, *columns: str) -> DataFrame:
+    return rows.union(others).groupBy(*columns).count().where("count = 1")
+
+
 def route(uplinks: DataFrame, periods: DataFrame, state: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each COMMAND with its ``target_device_id``, and each frame that releases one with that ``released_seq``."""
     commands, discovers = _of_type(uplinks, COMMAND, "target_address"), _of_type(uplinks, DISCOVER)
@@ -39,13 +43,16 @@ def route(uplinks: DataFrame, periods: DataFrame, state: DataFrame) -> tuple[Dat
         return served.select(*TARGET, "served_at.seq", F.col("at.seq").alias("released_seq")).where("seq IS NOT NULL")
 
     # First guess that every DISCOVER sweeps; then leave out those found to have released a command.
-    guess = resolve(discovers)
-    releases = materialize(release(guess))
+    sweeps, targeted = discovers, resolve(discovers)
+    releases = materialize(release(targeted))
     while True:
-        improved = resolve(without_keys(discovers, releases.select(*FRAME)))
-        moved = guess.union(improved).groupBy(*TARGET, "seq").count().where("count = 1")
-        if moved.isEmpty():
-            return guess, releases.drop("target_device_id")
+        assumed, sweeps = sweeps, without_keys(discovers, releases.select(*FRAME))
+        if _in_only_one(assumed, sweeps, *FRAME).isEmpty():
+            break
+        guess, targeted = targeted, resolve(sweeps)
         # Only the queues that gained or lost a command are followed again.
-        queues = materialize(moved.select(*TARGET).distinct())
-        guess, releases = improved, materialize(without_keys(releases, queues).union(release(improved, queues)))
+        queues = materialize(_in_only_one(guess, targeted, *TARGET, "seq").select(*TARGET).distinct())
+        if queues.isEmpty():
+            break
+        releases = materialize(without_keys(releases, queues).union(release(targeted, queues)))
+    return targeted, releases.drop("target_device_id")
