@@ -9,6 +9,9 @@ from pyspark.sql import SparkSession
 from radiofleet.session import build_session
 from tests.support.awkward import awkward_tables
 from tests.support.builders import write_tables
+from tests.support.side_by_side import pytest_pyfunc_call, side_by_side
+
+__all__ = ["pytest_pyfunc_call", "side_by_side"]
 
 
 @pytest.fixture(scope="session")

@@ -17,6 +17,8 @@ from tests.support.builders import A, B, frames, log
 from tests.support.capture_model import CaptureModel
 from tests.support.compare import assert_same_rows, rows_of
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 HEADER = ",".join(CSV_HEADER)
 ACK = "2026-03-08 02:30:05.000,ACK,b,,True,SF9,-90,5,3500,a_1,1,1772937005"
 

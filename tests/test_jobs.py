@@ -20,6 +20,8 @@ from tests.support.builders import A, B, C, N, at, frame_rows, land, land_json,
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.server_model import ServerModel
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 
 def test_ingest_stores_every_record_once_over_reruns(spark, tmp_path):
     records = record_rows(frame_rows([(0, A, "01"), (1, A, "80"), (2, B, "0300a1"), (3, "", "01")]))
@@ -167,13 +169,16 @@ def test_upserts_read_the_same_before_and_after_compaction(spark, tmp_path):
     assert_same_rows(table.read_before(1), [(0, 0), (1, 0), (2, 0)])
 
 
-def test_scratch_tables_lie_in_the_shared_folder(spark):
-    shared = Path(spark.conf.get("spark.checkpoint.dir")).as_uri()
-    assert all(file.startswith(shared) for file in materialize(spark.range(3)).inputFiles())
+@pytest.fixture
+def shared(spark):
+    return Path(spark.conf.get("spark.checkpoint.dir"))
+
+
+def test_scratch_tables_lie_in_the_shared_folder(spark, shared):
+    assert all(file.startswith(shared.as_uri()) for file in materialize(spark.range(3)).inputFiles())
 
 
-def test_only_the_outcome_of_an_iteration_stays_in_the_shared_folder(spark):
-    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+def test_only_the_outcome_of_an_iteration_stays_in_the_shared_folder(spark, shared):
     before = set(shared.iterdir())
     outcome = materialize_outcome(spark, lambda: materialize(materialize(spark.range(3))))
     assert outcome.count() == 3

@@ -22,6 +22,8 @@ from radiofleet.sources.tables import read_table
 from tests.support.builders import A, B, at, dataframe, delay_log, frames, land, log, log_rows
 from tests.support.compare import assert_same_rows, duckdb_rows
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 
 def sql(data_dir, statement):
     return duckdb_rows(data_dir, with_views(statement)).to_pandas()

@@ -13,6 +13,8 @@ from radiofleet.operators.sends import audit_downlink_sends
 from tests.support.builders import PROFILES, A, B, C, N, at, dataframe, delay_log, envelope, frame_rows, frames, log
 from tests.support.compare import assert_same_rows
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 KEEPALIVE = frame_rows([(0, A, "01")])[0]
 
 

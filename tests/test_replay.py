@@ -16,6 +16,8 @@ from tests.support.builders import B_TWIN, START_MS, A, B, C, N, at, dataframe,
 from tests.support.compare import assert_same_rows
 from tests.support.server_model import ServerModel
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 
 def session(device, seconds):
     return f"{device}_{START_MS + seconds * 1000}"

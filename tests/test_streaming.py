@@ -38,6 +38,8 @@ from tests.support.builders import (
 from tests.support.compare import assert_same_rows, duckdb_rows
 from tests.support.server_model import ServerModel
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 
 def random_parts(rows, count):
     shuffled = Random(0).sample(rows, len(rows))
