@@ -43,7 +43,8 @@ def with_clashing_columns(docs):
 
 def stored_rows(data_dir, table, *columns):
     """Some columns of a stored table, as tuples."""
-    return [tuple(row.values()) for row in pq.read_table(table_path(data_dir, table), columns=list(columns)).to_pylist()]
+    stored = pq.read_table(table_path(data_dir, table), columns=list(columns))
+    return [tuple(row.values()) for row in stored.to_pylist()]
 
 
 def positions(spans):

@@ -50,7 +50,7 @@ def test_a_kernel_gets_every_group_whole_even_across_slices(spark):
     def sizes(batch):
         return pa.record_batch(list(np.unique(batch["key"].to_numpy(), return_counts=True)), names=["key", "rows"])
 
-    rows = spark.range(400).select(F.sqrt("id").cast("long").alias("key"), F.lit("x" * (SLICE_BYTES // 9)).alias("load"))
+    rows = spark.range(400).withColumns({"key": F.sqrt("id").cast("long"), "load": F.lit("x" * (SLICE_BYTES // 9))})
     counted = map_groups(rows, "key", "load", sizes, "key long, rows long")
     assert_same_rows(counted, [(key, 2 * key + 1) for key in range(20)])
 

@@ -11,6 +11,8 @@ from tests.llm import brute_force
 from tests.llm.corpus import documents, odd_texts, prose, stored_rows, with_clashing_columns
 from tests.support.compare import assert_same_rows
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 
 def crowded_rows():
     """Near copies on both sides of the threshold, exact copies, a chain, and many texts with one passage in common."""
@@ -52,7 +54,8 @@ def test_each_pair_of_different_texts_is_listed_once_at_another_threshold(spark)
 def odd_rows():
     twins = [(10 + number, text) for number, text in enumerate(odd_texts())]
     at_threshold = [(20, "a b c d e f g h"), (21, "A  b c d e f g h\ni"), (22, "a b c d e f g")]
-    return [*enumerate(odd_texts()), *twins, *at_threshold, (30, "twice"), (30, "twice"), (None, "twice"), (30, "other")]
+    reused_ids = [(30, "twice"), (30, "twice"), (None, "twice"), (30, "other")]
+    return [*enumerate(odd_texts()), *twins, *at_threshold, *reused_ids]
 
 
 def test_odd_rows_have_defined_classes(spark):

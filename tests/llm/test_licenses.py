@@ -11,6 +11,8 @@ from tests.llm import brute_force
 from tests.llm.corpus import documents, odd_texts, prose, with_clashing_columns
 from tests.support.compare import assert_same_rows
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 
 def files(spark, rows):
     """A table from tuples of an id, a text, a repository and a path."""
@@ -69,10 +71,11 @@ def test_similarity_is_the_cosine_of_tf_idf_vectors_and_ties_go_to_the_first_nam
 
     one, other = vector(notice), vector(templates["A"])
     product = sum(weight * other.get(term, 0) for term, weight in one.items())
+    cosine = product / math.hypot(*one.values()) / math.hypot(*other.values())
     given = spark.createDataFrame(list(templates.items()), "license string, text string")
     found = scan_licenses(files(spark, [(1, notice, "r", "f")]), given, min_similarity=0.1).first()
     assert found.license == "A"
-    assert found.similarity == pytest.approx(product / math.hypot(*one.values()) / math.hypot(*other.values()), abs=1e-6)
+    assert found.similarity == pytest.approx(cosine, abs=1e-6)
 
 
 def test_no_files_and_no_templates(spark):

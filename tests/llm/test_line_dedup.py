@@ -9,6 +9,8 @@ from tests.llm import brute_force
 from tests.llm.corpus import documents, odd_texts, with_clashing_columns
 from tests.support.compare import assert_same_rows
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 
 @pytest.mark.parametrize("window", [3, 1])
 def test_overlapping_windows_and_odd_texts_match_the_model(spark, window):
@@ -21,7 +23,8 @@ def test_overlapping_windows_and_odd_texts_match_the_model(spark, window):
 
 def test_repeated_rows_agree_and_a_null_id_comes_first(spark):
     rows = [(1, "a\nb\nc"), (1, "a\nb\nc"), (2, "x\na\n\nb\nc\ny"), (3, "p\nq\nr"), (None, "p\nq\nr")]
-    expected = [(1, "a\nb\nc", 3, [])] * 2 + [(2, "x\n\ny", 6, [1, 3, 4]), (3, "", 3, [0, 1, 2]), (None, "p\nq\nr", 3, [])]
+    expected = [(1, "a\nb\nc", 3, [])] * 2
+    expected += [(2, "x\n\ny", 6, [1, 3, 4]), (3, "", 3, [0, 1, 2]), (None, "p\nq\nr", 3, [])]
     assert_same_rows(dedup_lines(documents(spark, rows)), expected)
 
 

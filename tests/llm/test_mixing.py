@@ -11,6 +11,8 @@ from tests.llm import brute_force
 from tests.llm.corpus import documents, odd_texts, prose, with_clashing_columns
 from tests.support.compare import assert_same_rows
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 WEIGHTS = {"B": 1, "a": 2, "empty": 3, "hot": 1, "tiny": 2, "é": 3, None: 1}
 
 
@@ -32,7 +34,8 @@ def test_sources_reach_their_capped_targets_and_stay_in_proportion_throughout(sp
 
     usage = mix.usage().collect()
     assert len(usage) == len(rows) and all(row.taken <= 3 * row.size for row in usage)
-    assert all(row.target == pytest.approx(targets[row.source]) and row.source_size == sizes[row.source] for row in usage)
+    assert all(row.target == pytest.approx(targets[row.source]) for row in usage)
+    assert all(row.source_size == sizes[row.source] for row in usage)
     for source, target in targets.items():
         assert sum(row.taken for row in usage if row.source == source) == pytest.approx(target, abs=30)
 

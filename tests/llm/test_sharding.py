@@ -12,6 +12,8 @@ from radiofleet.llm.sharding import hilbert_index, hilbert_shards, shard_bounds,
 from tests.llm.corpus import documents, odd_texts, stored_rows, with_clashing_columns
 from tests.support.compare import assert_same_rows
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 
 def assert_even_and_gapless(rows, n_shards):
     sizes = Counter(row.shard for row in rows)
@@ -59,5 +61,6 @@ def test_fewer_rows_than_shards_and_no_rows(spark):
 def test_the_sample_corpus_is_sharded_whole(spark, sample_dir):
     placed = curve_shards(spark, sample_dir).collect()
     assert_even_and_gapless(placed, 8)
-    sizes = [(doc_id, len(text.encode()) + 1) for doc_id, text in stored_rows(sample_dir, "documents", "doc_id", "text")]
+    texts = stored_rows(sample_dir, "documents", "doc_id", "text")
+    sizes = [(doc_id, len(text.encode()) + 1) for doc_id, text in texts]
     assert_same_rows([(row.doc_id, row.size) for row in placed], sizes)
