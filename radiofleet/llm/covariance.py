@@ -18,6 +18,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from radiofleet.scale.joins import join_groups
 from radiofleet.sources.scratch import materialize
 
 _BANDS_PER_LOG_UNIT = 32
@@ -109,7 +110,7 @@ class _Estimator:
         """Estimate from the nearest points. The band at their edge counts with the weight that is left."""
         band = F.floor(F.log1p(self.squared_distance) * _BANDS_PER_LOG_UNIT).alias("band")
         before = F.col("scatter.log_determinant").alias("before")
-        bands = points.join(estimates, "group").groupBy("group", "start", before, band).agg(self.moments)
+        bands = join_groups(points, estimates, ["group"]).groupBy("group", "start", before, band).agg(self.moments)
         count, whole = F.col("moments")[0], Window.partitionBy("group", "start")
         room = F.ceil(support * F.sum(count).over(whole)) - F.sum(count).over(whole.orderBy("band")) + count
         nearest = bands.withColumn("taken", F.least(room / count, F.lit(1.0))).where("taken > 0")
@@ -121,7 +122,7 @@ class _Estimator:
         rank = F.row_number().over(Window.partitionBy("group").orderBy("scatter.log_determinant", "start"))
         best = materialize(estimates.withColumn("rank", rank).where("rank = 1"))
         fits = self.squared_distance <= chi_square_quantile(_REWEIGHTING_SHARE, self.size)
-        moments = points.join(best, "group").where(fits).groupBy("group").agg(self.moments)
+        moments = join_groups(points, best, ["group"]).where(fits).groupBy("group").agg(self.moments)
         return self.estimate(moments, consistency_factor(_REWEIGHTING_SHARE, self.size))
 
 
