@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from radiofleet.operators import commands, records
 from radiofleet.sources import schemas
 from radiofleet.sources.landing import read_landed_records
-from radiofleet.sources.results import AppendTable
+from radiofleet.sources.results import AppendTable, write_together
 from radiofleet.sources.scratch import materialize
 from radiofleet.sources.tables import read_files
 
@@ -15,10 +15,14 @@ def ingest_uplinks(spark: SparkSession, landing: str, output: str, file_format:
 
     Returns the uplinks table.
     """
-    checked = materialize(records.check_records(read_landed_records(spark, landing, file_format)))
-    AppendTable(spark, f"{output}/quarantine").write_new(records.rejected(checked), ["seq", "envelope"])
-    uplinks = AppendTable(spark, f"{output}/uplinks")
-    uplinks.write_new(records.accepted(checked), ["seq"])
+    uplinks, quarantine = AppendTable(spark, f"{output}/uplinks"), AppendTable(spark, f"{output}/quarantine")
+    landed = read_landed_records(spark, landing, file_format)
+    if uplinks.batches():
+        # Parsing is most of the work, so what was accepted before is left out first.
+        landed = landed.join(uplinks.read(), "seq", "left_anti")
+    checked = materialize(records.check_records(landed))
+    rejected = quarantine.lacking(records.rejected(checked), ["seq", "envelope"])
+    write_together({uplinks: records.accepted(checked), quarantine: rejected})
     return uplinks.read()
 
 

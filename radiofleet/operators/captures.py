@@ -21,10 +21,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     A line that does not count has a ``reason`` and keeps its text. That includes headers and blank lines.
     """
-    first_line = F.min_by("line", F.struct("offset", "number"))
+    first_line = F.min_by("line", "number")
     names = F.transform(split_fields(first_line), lambda name: F.trim(name))
     headers = (
-        lines.withColumn("number", F.monotonically_increasing_id())
+        lines.where("offset = 0")
+        .withColumn("number", F.monotonically_increasing_id())
         .groupBy("file_path")
         .agg(first_line.alias("header"), names.alias("names"))
         .select(

@@ -55,7 +55,11 @@ class AppendTable:
 
     def write_new(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Store, as the next batch, the rows whose key the table lacks."""
-        return self.write(join_groups(rows, self.read(), key, "left_anti") if self.batches() else rows)
+        return self.write(self.lacking(rows, key))
+
+    def lacking(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The rows whose key the table lacks."""
+        return join_groups(rows, self.read(), key, "left_anti") if self.batches() else rows
 
     def read(self) -> DataFrame:
         """The table's content."""
