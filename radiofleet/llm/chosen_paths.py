@@ -76,8 +76,8 @@ def _mean_similarity() -> Column:
     return 1 - 2 * differing / (SKETCH_BITS * len(pairs))
 
 
-def _run(sets: DataFrame, runs: range, branching: Branching, small_bucket: int) -> list[DataFrame]:
-    """The members of the leaves that several runs reach, one table per step."""
+def _run(sets: DataFrame, runs: range, branching: Branching, small_bucket: int) -> tuple[DataFrame, list[DataFrame]]:
+    """The sets that have company after the first step of several runs, and per step the members of its leaves."""
     n_sets = F.count("*")
     summary = [
         n_sets.alias("n_sets"),
@@ -86,29 +86,33 @@ def _run(sets: DataFrame, runs: range, branching: Branching, small_bucket: int)
         F.bit_xor(F.xxhash64("set_id")).alias("leaf"),
         ((n_sets <= small_bucket) | (_mean_similarity() >= _DENSE_SHARE * branching.threshold)).alias("is_leaf"),
     ]
-    going_on, leaves = sets.withColumn("path", F.explode(F.lit(list(runs)).cast("array<long>"))), []
+    members = _split(sets.withColumn("path", F.explode(F.lit(list(runs)).cast("array<long>"))), branching)
+    # Most sets are alone by now, and their signatures need not be shuffled again.
+    accompanied, leaves = materialize(sets.join(members.select("set_id").distinct(), "set_id", "left_semi")), []
     while True:
-        members = _split(going_on, branching)
         buckets = materialize(members.groupBy("path").agg(*summary))
-        leaves.append(members.join(buckets.where("is_leaf"), "path").select("set_id", "leaf", "n_sets", "volume"))
+        leaves.append(members.join(buckets.where("is_leaf"), "path"))
         crowded = buckets.where("NOT is_leaf")
         if crowded.isEmpty():
-            return leaves
-        going_on = members.join(materialize(crowded), "path", "left_semi").select("path", "set_id").join(sets, "set_id")
+            return accompanied, leaves
+        going_on = members.join(materialize(crowded), "path", "left_semi").select("path", "set_id")
+        members = _split(going_on.join(accompanied, "set_id"), branching)
 
 
-def leaf_members(sets: DataFrame, threshold: float, max_loss: float, small_bucket: int) -> DataFrame:
-    """Rows of ``set_id`` and ``leaf``, with the leaf's ``n_sets`` and its ``volume`` in shingles. Rows may repeat.
+def with_leaves(sets: DataFrame, threshold: float, max_loss: float, small_bucket: int) -> DataFrame:
+    """The sets that meet another, each with its ``leaves``: their ``n_sets``, ``leaf`` and ``volume``, largest first.
 
-    ``sets`` is a stored table of ``set_id``, ``n_shingles``, ``signature`` and ``sketch``. Two sets at the threshold
-    share no leaf with a chance of at most ``max_loss``, even in the deepest part of the recursion.
+    ``sets`` is a stored table with ``set_id``, ``n_shingles``, ``signature`` and ``sketch``. Two sets at the
+    threshold share no leaf with a chance of at most ``max_loss``, even in the deepest part of the recursion.
     """
     branching = Branching(threshold)
-    leaves, runs, depth, loss = [], range(0), _EXPECTED_DEPTH, 1.0
+    met, leaves, runs, depth, loss = None, [], range(0), _EXPECTED_DEPTH, 1.0
     while loss > max_loss:
         needed = math.log(max_loss / loss) / math.log(max(branching.loss(depth), max_loss))
         runs = range(runs.stop, runs.stop + math.ceil(needed))
-        steps = _run(sets, runs, branching, small_bucket)
+        accompanied, steps = _run(sets, runs, branching, small_bucket)
+        met = accompanied if met is None else met.union(accompanied).distinct()
         leaves, depth = leaves + steps, len(steps)
         loss *= branching.loss(depth) ** len(runs)
-    return reduce(DataFrame.unionByName, leaves)
+    gathered = F.sort_array(F.collect_set(F.struct("n_sets", "leaf", "volume")), asc=False)
+    return reduce(DataFrame.union, leaves).groupBy("set_id").agg(gathered.alias("leaves")).join(met, "set_id")

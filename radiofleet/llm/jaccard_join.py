@@ -2,7 +2,7 @@
 
 Documents with equal shingle sets are merged first. ``chosen_paths`` deals the sets into leaves, and each leaf is
 compared by brute force in tiles of bounded size: first the signatures, then exactly the shingles of the sets that
-still have a possible partner. A pair belongs to the first leaf that it shares, so it is counted once and nothing
+still have a possible partner. A pair belongs to the largest leaf that it shares, so it is counted once and nothing
 has to list pairs: a tile returns one row per set, however many links it holds.
 """
 
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from radiofleet.llm.batches import map_groups, map_texts, ragged, run_borders
-from radiofleet.llm.chosen_paths import SIGNATURE_TOKENS, SKETCH_BITS, leaf_members
+from radiofleet.llm.chosen_paths import SIGNATURE_TOKENS, SKETCH_BITS, with_leaves
 from radiofleet.llm.columns import DOCUMENT_FIELD, distinct_documents, distinct_texts, document_key, indices
 from radiofleet.llm.tokens import Words, gram_hashes, salted, scramble
 from radiofleet.scale.components import component_roots
@@ -205,15 +205,13 @@ def _candidates(docs: DataFrame, sets: DataFrame, settings: JoinSettings) -> Dat
     """Per tile, the sets that need an exact comparison, with their ``partners`` and ``text``."""
 
     def screened() -> DataFrame:
-        members = leaf_members(sets, settings.threshold, settings.max_loss, settings.small_bucket)
-        blocks = F.ceil(F.greatest(F.col("n_sets") / settings.block_sets, F.col("volume") / BLOCK_SHINGLES))
-        # Larger leaves come first, and so leave few pairs to the others.
-        leaf = F.struct((-F.col("n_sets")).alias("rank"), "leaf", F.least(blocks, "n_sets").cast("int").alias("blocks"))
-        placed = members.groupBy("set_id").agg(F.sort_array(F.collect_set(leaf)).alias("leaves")).join(sets, "set_id")
-        own, other = F.pmod(F.xxhash64("digest"), F.col("place.blocks")).cast("int"), F.col("other")
+        placed = with_leaves(sets, settings.threshold, settings.max_loss, settings.small_bucket)
+        n_sets, volume = F.col("place.n_sets"), F.col("place.volume")
+        blocks = F.least(F.ceil(F.greatest(n_sets / settings.block_sets, volume / BLOCK_SHINGLES)), n_sets)
+        own, other = F.pmod(F.xxhash64("digest"), blocks), F.col("other")
         tiles = (
             placed.select("*", F.posexplode("leaves").alias("index", "place"))
-            .withColumn("other", F.explode(indices(F.col("place.blocks"))))
+            .withColumn("other", F.explode(indices(blocks)))
             .select(
                 F.xxhash64("place.leaf", F.least(own, other), F.greatest(own, other)).alias("tile"),
                 F.signum(own - other).alias("side"),
