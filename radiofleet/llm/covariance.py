@@ -23,7 +23,7 @@ from radiofleet.sources.scratch import materialize
 
 _BANDS_PER_LOG_UNIT = 32
 _REWEIGHTING_SHARE = 0.975
-# Steps end once no determinant changes by more than this share.
+# Steps end once no determinant falls by more than this share.
 _TOLERANCE = 0.01
 
 
@@ -71,6 +71,10 @@ def _inverted(matrix: Column, size: int) -> Column:
     return F.aggregate(F.sequence(F.lit(0), F.lit(size - 1)), start, eliminate)
 
 
+def _without_history(estimates: DataFrame) -> DataFrame:
+    return estimates.withColumn("before", F.lit(None).cast("double"))
+
+
 class _Estimator:
     """The expressions of the steps for one number of dimensions. Building them once keeps planning short."""
 
@@ -104,12 +108,15 @@ class _Estimator:
     def starts(self, points: DataFrame) -> DataFrame:
         """Two first estimates per group: a sphere around the mean, and the plain covariance."""
         plain = points.groupBy("group").agg(self.moments).withColumn("start", F.explode(F.lit([0, 1])))
-        return self.estimate(plain, F.col("start"))
+        return self.estimate(_without_history(plain), F.col("start"))
 
     def concentrate(self, points: DataFrame, estimates: DataFrame, support: float) -> DataFrame:
-        """Estimate from the nearest points. The band at their edge counts with the weight that is left."""
+        """Estimate from the nearest points. The band at their edge counts with the weight that is left.
+
+        ``before`` keeps the least log determinant of the earlier steps, so that going round in a circle is no progress.
+        """
         band = F.floor(F.log1p(self.squared_distance) * _BANDS_PER_LOG_UNIT).alias("band")
-        before = F.col("scatter.log_determinant").alias("before")
+        before = F.least("before", "scatter.log_determinant").alias("before")
         bands = join_groups(points, estimates, ["group"]).groupBy("group", "start", before, band).agg(self.moments)
         count, whole = F.col("moments")[0], Window.partitionBy("group", "start")
         room = F.ceil(support * F.sum(count).over(whole)) - F.sum(count).over(whole.orderBy("band")) + count
@@ -138,10 +145,11 @@ def robust_distances(rows: DataFrame, floors: Sequence[float], support: float =
     estimator = _Estimator(floors)
     points = rows.where(F.col("vector").isNotNull()).select("group", "vector")
     # A first step to the nearer half sheds a cluster of outliers that would hold on to a larger share.
-    estimates = estimator.concentrate(points, estimator.starts(points), 0.5)
+    halves = estimator.concentrate(points, estimator.starts(points), 0.5)
+    estimates = _without_history(estimator.concentrate(points, halves, support))
     while True:
         estimates = estimator.concentrate(points, estimates, support)
-        if estimates.where(F.abs(F.col("before") - F.col("scatter.log_determinant")) > _TOLERANCE).isEmpty():
+        if estimates.where(F.col("before") - F.col("scatter.log_determinant") > _TOLERANCE).isEmpty():
             break
     fitted = rows.join(estimator.reweight(points, estimates), "group", "left")
     return fitted.select(*rows.columns, F.sqrt(estimator.squared_distance).alias("distance"))
