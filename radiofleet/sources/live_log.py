@@ -1,9 +1,10 @@
 """The running server's log as CSV files that always hold each current line once, a folder per network.
 
-A file has the lines of the uplinks of one network, day and range of landing numbers that were first logged in one
+A file has the lines of a bounded number of uplinks of one network and day that were first logged in the same
 step. So a step writes new files, and writes an old one anew only if a late frame has changed one of its lines.
 """
 
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
@@ -11,17 +12,20 @@ from pyspark.sql import functions as F
 
 from radiofleet.functions.clock import utc_day
 from radiofleet.functions.numeric import floor_div
+from radiofleet.scale.running import NETWORK_SLICE_US, running, timeline, total
 from radiofleet.sources.location import Location, TemporaryFolder
 from radiofleet.sources.log_files import ROWS_PER_FILE, csv_writer
 from radiofleet.sources.schemas import LOG_FIELDS
 
 _FOLDER_PREFIX = "network-"
+_RENAMES_AT_ONCE = 8
 
 
-def new_file_name(step: int) -> Column:
-    """The file for an uplink that is first logged in a step."""
-    day = utc_day(F.unix_micros("ts")).cast("string")
-    return F.format_string("%s_%d_%d.csv", day, F.lit(step), floor_div(F.col("seq"), ROWS_PER_FILE))
+def new_file_names(uplinks: DataFrame, step: int) -> DataFrame:
+    """Per ``seq``: the ``file_name`` for an uplink that is first logged in a step."""
+    numbered = running(uplinks, timeline(["network_id"], slice_us=NETWORK_SLICE_US), {"number": total(F.lit(1))})
+    day, piece = utc_day(F.col("us")).cast("string"), floor_div(F.col("number"), ROWS_PER_FILE)
+    return numbered.select("seq", F.format_string("%s_%06d_%04d.csv", day, F.lit(step), piece).alias("file_name"))
 
 
 def network_of(file_path: Column) -> Column:
@@ -41,10 +45,14 @@ def publish_files(lines: DataFrame, folder: str) -> None:
 
     staging = TemporaryFolder(spark, f"{folder}/_writing")
     csv_writer(ordered.select("target", *LOG_FIELDS)).save(f"{staging.path}/files", partitionBy="target")
-    for name in Location(spark, f"{staging.path}/files").children():
-        if name.startswith("target="):
-            written = f"{staging.path}/files/{name}"
-            (part,) = Location(spark, written).children()
-            relative = unquote(name.removeprefix("target="))
-            Location(spark, f"{written}/{part}").publish_as(Location(spark, f"{folder}/{relative}"))
+
+    def publish(partition: str) -> None:
+        written = f"{staging.path}/files/{partition}"
+        (part,) = Location(spark, written).children()
+        relative = unquote(partition.removeprefix("target="))
+        Location(spark, f"{written}/{part}").publish_as(Location(spark, f"{folder}/{relative}"))
+
+    names = Location(spark, f"{staging.path}/files").children()
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        list(pool.map(publish, (name for name in names if name.startswith("target="))))
     staging.remove()

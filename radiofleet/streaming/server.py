@@ -16,7 +16,7 @@ from radiofleet.operators.messages import with_clocks
 from radiofleet.replay.saved import Resumed, SavedStates, arrival_spans
 from radiofleet.scale.joins import changed_rows, only_keys
 from radiofleet.sources.daily import DailyTable
-from radiofleet.sources.live_log import new_file_name, publish_files
+from radiofleet.sources.live_log import new_file_names, publish_files
 from radiofleet.sources.results import write_together
 from radiofleet.sources.schemas import LOG_FIELDS, LOG_LINE
 from radiofleet.sources.scratch import materialize
@@ -34,8 +34,8 @@ class MessageServer(StreamJob):
 
     ``folder`` holds the states, the checkpoint and the intake's tables, of which ``rejected`` is the quarantine.
     A frame waits until its network has one that is ``hold_s`` newer, which trades delay against corrections and
-    does not affect the final log. ``zone`` is the time zone of the log's local clock. With ``csv_log``, the
-    current log is also kept in that folder as CSV files.
+    does not affect the final log. ``zone`` is the time zone of the log's local clock. With ``csv_log``, given
+    from the first run on, the current log is also kept in that folder as CSV files.
     """
 
     def __init__(
@@ -96,11 +96,15 @@ class MessageServer(StreamJob):
         current = replayed.select("seq", "step", "network_id", "ts", *LOG_FIELDS)
         before = resumed.covered(self.log.read_since(resumed.since_us, before=step))
         if before.isEmpty():
-            return current.withColumn("file_name", new_file_name(step))
-        before = materialize(before)
-        changed = changed_rows(materialize(current), before.drop("file_name"), ["seq"])
-        filed = changed.join(before.where("step = 0").select("seq", "file_name"), "seq", "left")
-        return filed.withColumn("file_name", F.coalesce("file_name", new_file_name(step)))
+            new = current.withColumn("file_name", F.lit(None).cast("string"))
+        else:
+            before = materialize(before)
+            changed = changed_rows(materialize(current), before.drop("file_name"), ["seq"])
+            new = changed.join(before.where("step = 0").select("seq", "file_name"), "seq", "left")
+        if not self.csv_log:
+            return new
+        names = new_file_names(resumed.replayed.uplinks, step).withColumnRenamed("file_name", "new_name")
+        return new.join(names, "seq").withColumn("file_name", F.coalesce("file_name", "new_name")).drop("new_name")
 
     def _unsent(self, resumed: Resumed, step: int) -> DataFrame:
         owed = materialize(resumed.replayed.outbox())

@@ -191,7 +191,8 @@ def test_frames_behind_the_horizon_revise_the_log_and_send_no_downlink_twice(spa
 
 def test_a_late_frame_corrects_only_what_changes_in_the_log_the_csv_files_and_the_outbox(spark, tmp_path):
     script = [(0, B, "01"), (10, A, "0300b207"), (11, A, "0300b208"), (30, B, "01"), (40, B, "01"), (20, B, "01")]
-    rows, network = frame_rows(script, "a/b é%"), "a/b é%"
+    network, gap = "a/b é%", 10**9
+    rows = [row | {"seq": row["seq"] * gap} for row in frame_rows(script, network)]
     csv_log, state, report = (tmp_path / name for name in ("csv", "state", "report"))
     for part in (rows[:5], rows[5:]):
         landing = land_json(tmp_path / "landing", record_rows(part))
@@ -199,11 +200,11 @@ def test_a_late_frame_corrects_only_what_changes_in_the_log_the_csv_files_and_th
 
     assert_same_rows(spark.read.parquet(f"{state}/outbox").select(F.hex("payload")), [("0307",), ("0308",)])
     corrections = spark.read.parquet(f"{state}/log").where("batch > 0")
-    assert_same_rows(corrections.select("seq", "step"), [(4, 0), (5, 0), (5, 1)])
+    assert_same_rows(corrections.select("seq", "step"), [(4 * gap, 0), (5 * gap, 0), (5 * gap, 1)])
 
     files = [list(csv.reader(file.read_text().splitlines())) for file in csv_log.rglob("*.csv")]
     log = ServerModel(rows).log
-    assert all(tuple(lines[0]) == tuple(CSV_HEADER) for lines in files)
+    assert len(files) == 2 and all(tuple(lines[0]) == tuple(CSV_HEADER) for lines in files)
     lines = [(float(line[-1]), *line[1:3]) for lines in files for line in lines[1:]]
     assert sorted(lines) == sorted((row[3].timestamp(), *row[4:6]) for row in log)
     assert_same_rows(analysed.select("network_id", "log_rows"), [(network, len(log))])
