@@ -12,7 +12,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from radiofleet.llm.batches import lists_by_row, map_texts, run_borders, structs, text_function
@@ -143,6 +143,14 @@ def _select_cues(sample: DataFrame, n_clean: int, n_toxic: int, max_cues: int, m
     return np.sort(ranked.orderBy(F.desc("evidence"), "feature").limit(max_cues).toArrow()["feature"].to_numpy())
 
 
+def _collect_bags(bags: DataFrame, max_occurrences: int) -> pa.Table:
+    """Whole bags up to a total size, in an order that has nothing to do with their labels."""
+    turn = F.xxhash64("draw").alias("turn")
+    sizes = bags.groupBy(turn).agg(F.sum(F.size("bag") + 1).alias("size")).toArrow().sort_by("turn")
+    left_out = sizes["turn"].to_numpy()[np.cumsum(sizes["size"].to_numpy()) > max_occurrences]
+    return (bags.where(turn < int(left_out[0])) if len(left_out) else bags).toArrow().sort_by("draw")
+
+
 def _maximise_likelihood(bags: pa.Table, cues: np.ndarray, class_weights: np.ndarray, penalty: float) -> ToxicityModel:
     """Fit non-negative cue weights and the leak by Adam, with an L1 penalty that gives up the cues not needed."""
     toxic, lists = bags["toxic"].to_numpy(), bags["bag"].combine_chunks()
@@ -198,11 +206,5 @@ def fit_toxicity(
 
         cues = _select_cues(sample, *n_sampled.tolist(), max_cues, min_evidence)
         schema = "draw long, toxic int, bag array<struct<opens: boolean, cue: int>>"
-        bags = materialize(map_texts(sample, partial(_bags, cues=cues), schema))
-        sizes = bags.groupBy("draw").agg(F.sum(F.size("bag") + 1).alias("size"), F.first(label).alias("toxic"))
-        # The classes take turns, so that the limit on occurrences leaves their proportions as they are.
-        turns = sizes.withColumn("turn", F.percent_rank().over(Window.partitionBy(label).orderBy("draw")))
-        gathered = turns.withColumn("gathered", F.sum("size").over(Window.orderBy("turn", "draw")))
-        fitting = F.broadcast(gathered.where(F.col("gathered") <= max_occurrences))
-        collected = bags.join(fitting, "draw", "left_semi").toArrow().sort_by("draw")
+        collected = _collect_bags(materialize(map_texts(sample, partial(_bags, cues=cues), schema)), max_occurrences)
     return _maximise_likelihood(collected, cues, n_labelled / n_sampled * n_sampled.sum() / n_labelled.sum(), penalty)
