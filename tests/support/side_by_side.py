@@ -22,8 +22,8 @@ def side_by_side(request: pytest.FixtureRequest, tmp_path_factory: pytest.TempPa
 
     pool = ThreadPoolExecutor(_THREADS)
     for item in request.session.items:
-        indirect = any(mark.kwargs.get("indirect") for mark in item.iter_markers("parametrize"))
-        parameters = item.callspec.params if hasattr(item, "callspec") and not indirect else {}
+        # The parameters of a fixture are not the test's own, so only those of a mark are passed on.
+        parameters = item.callspec.params if item.get_closest_marker("parametrize") else {}
         fixtures = inspect.signature(item.function).parameters.keys() - parameters.keys()
         if item.module is request.module and fixtures <= _SHAREABLE:
             _started[item] = pool.submit(item.function, **parameters, **{name: value_of(name) for name in fixtures})
