@@ -113,7 +113,7 @@ class _Estimator:
     def concentrate(self, points: DataFrame, estimates: DataFrame, support: float) -> DataFrame:
         """Estimate from the nearest points. The band at their edge counts with the weight that is left.
 
-        ``before`` keeps the least log determinant of the earlier steps, so that going round in a circle is no progress.
+        ``before`` keeps the least log determinant of the earlier steps, so that a cycle does not count as progress.
         """
         band = F.floor(F.log1p(self.squared_distance) * _BANDS_PER_LOG_UNIT).alias("band")
         before = F.least("before", "scatter.log_determinant").alias("before")

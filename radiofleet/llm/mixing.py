@@ -47,7 +47,7 @@ class Mix:
 
 
 def cycling_weights(docs: DataFrame, cycle: Sequence[float] = (1, 2, 3)) -> DataFrame:
-    """A ``weight`` per ``source``, going round the cycle with the sources in code point order and null last."""
+    """A ``weight`` per ``source``, repeating the cycle over the sources in code point order and null last."""
     sources, _ = with_position(docs.select("source").distinct(), [F.asc_nulls_last("source")])
     return sources.select("source", F.lit(list(cycle))[(F.col("position") % len(cycle)).cast("int")].alias("weight"))
 

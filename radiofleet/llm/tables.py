@@ -2,15 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from radiofleet.sources.tables import read_files, table_path
+from radiofleet.sources.tables import table_path
 
+# The columns that each table must have.
 CORPUS_TABLES = {
-    "documents": "doc_id long, text string, lang string, source string, n_chars long",
-    "benchmark": "item_id long, text string",
-    "labels": "doc_id long, quality int, toxic int",
+    "documents": ("doc_id", "text", "lang", "source", "n_chars"),
+    "benchmark": ("item_id", "text"),
+    "labels": ("doc_id", "toxic"),
 }
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read a corpus table from a data folder with its declared schema."""
-    return read_files(spark, table_path(data_dir, table), CORPUS_TABLES[table])
+    """Read a corpus table with all its columns, so that a corpus's own metadata reaches the shards."""
+    rows = spark.read.parquet(table_path(data_dir, table))
+    if missing := [name for name in CORPUS_TABLES[table] if name not in rows.columns]:
+        raise ValueError(f"the table {table} lacks the columns {missing}")
+    return rows

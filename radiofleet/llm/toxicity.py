@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from radiofleet.llm.batches import lists_by_row, map_texts, run_borders, structs, text_function
-from radiofleet.llm.tokens import Words, salted
+from radiofleet.llm.tokens import Words
 from radiofleet.sources.scratch import materialize, scratch_scope
 
 # Letters, digits, everything beyond ASCII, and the signs that stand in for letters in disguised words.
