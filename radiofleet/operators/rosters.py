@@ -37,18 +37,17 @@ def _bucketed(requests: DataFrame, periods: DataFrame) -> tuple[DataFrame, DataF
     return requests.withColumn("bucket", floor_div(F.col("us"), _BUCKET_US)), candidates
 
 
-def _is_member(peer: Column) -> Column:
-    """Whether a sweeping request leaves a candidate registered, and is not its own."""
+def _stays_registered(peer: Column) -> Column:
+    """Whether a sweeping request leaves a candidate registered."""
     us = F.col("us")
-    active = (peer["first_us"] <= us) & (us < peer["until_us"]) & (peer["registered"] <= F.col("at"))
-    return active & (peer["device_id"] != F.col("device_id"))
+    return (peer["first_us"] <= us) & (us < peer["until_us"]) & (peer["registered"] <= F.col("at"))
 
 
 def roster_frames(requests: DataFrame, periods: DataFrame) -> DataFrame:
     """Each sweeping request with its roster as ``payload``, given the network's ``registered_periods``.
 
     A bucket's candidates are sorted and encoded once, into a list about as long as the frames made from
-    it, and each request filters that list.
+    it, and each request filters that list. Ids can be long, so the list names devices by when they registered.
     """
     requests, candidates = _bucketed(requests, periods)
     encoded = F.col("peer").withField("digits", address_digits(F.col("peer.address")))
@@ -56,10 +55,13 @@ def roster_frames(requests: DataFrame, periods: DataFrame) -> DataFrame:
         candidates.where("peer.address IS NOT NULL")
         .join(requests, _BUCKET, "left_semi")
         .groupBy(*_BUCKET)
-        .agg(F.sort_array(F.collect_list(encoded)).alias("candidates"))
+        .agg(F.sort_array(F.collect_list(encoded.dropFields("device_id", "address"))).alias("candidates"))
     )
-    payload = roster_frame(F.filter("candidates", _is_member)["digits"])
-    return join_groups(requests, lists, _BUCKET, "left").select("seq", *DEVICE, "ts", payload.alias("payload"))
+    own = candidates.select(*_BUCKET, "peer.device_id", F.col("peer").alias("own"))
+    askers = requests.join(own, [*_BUCKET, "device_id"]).where(_stays_registered(F.col("own")))
+    peers = F.filter("candidates", lambda peer: _stays_registered(peer) & (peer.registered != F.col("own.registered")))
+    payload = roster_frame(peers["digits"]).alias("payload")
+    return join_groups(askers, lists, _BUCKET, "left").select("seq", *DEVICE, "ts", payload)
 
 
 def roster_counts(requests: DataFrame, periods: DataFrame) -> DataFrame:
@@ -83,7 +85,8 @@ def roster_members(frames: DataFrame, ttl_s: int = PRESENCE_TTL_S) -> DataFrame:
     requests, candidates = _bucketed(*_requests_and_periods(frames, ttl_s))
     # With the bucket in its key, the window reuses the join's partitioning and the members are not shuffled.
     position = F.row_number().over(Window.partitionBy(*_BUCKET, "seq").orderBy("peer.registered")) - 1
-    members = requests.join(candidates, _BUCKET).where(_is_member(F.col("peer")))
+    is_member = _stays_registered(F.col("peer")) & (F.col("peer.device_id") != F.col("device_id"))
+    members = requests.join(candidates, _BUCKET).where(is_member)
     return members.select(
         F.col("seq").alias("request_seq"),
         position.alias("position"),
@@ -96,8 +99,9 @@ def roster_members(frames: DataFrame, ttl_s: int = PRESENCE_TTL_S) -> DataFrame:
 
 def pack_rosters(frames: DataFrame, ttl_s: int = PRESENCE_TTL_S) -> DataFrame:
     """For every DISCOVER, the roster frame that answers it, in hex, and its length."""
+    requests, periods = _requests_and_periods(frames, ttl_s)
     return (
-        roster_frames(*_requests_and_periods(frames, ttl_s))
+        roster_frames(requests, materialize(periods))
         .withColumns({"frame_hex": F.hex("payload"), "payload_size_bytes": F.octet_length("payload")})
         .drop("ts", "payload")
         .withColumnsRenamed(_REQUEST_NAMES)
