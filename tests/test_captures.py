@@ -117,6 +117,15 @@ def test_each_arriving_file_is_loaded_once(spark, tmp_path):
     assert sum(row.copies for row in loader.quarantine.read().collect()) == sum(model.rejected for model in MODELS)
 
 
+def test_empty_files_are_found_also_when_spark_has_compacted_its_list_of_files(spark, tmp_path):
+    session, names = spark.newSession(), ["a.csv", "b c+%.csv", "é/d.csv"]
+    session.conf.set("spark.sql.streaming.fileSource.log.compactInterval", "2")
+    folder = lay_out(tmp_path / "captures", dict.fromkeys(names, ""))
+    loader = CaptureLoader(session, str(tmp_path / "job"), folder)
+    loader.catch_up(stream_capture_lines(session, folder, files_per_batch=1))
+    assert_same_rows(session.read.parquet(loader.manifest.path).select("file_path"), [(name,) for name in names])
+
+
 def test_an_export_is_in_the_exchange_format(spark, tmp_path):
     blanked = {"snr": 0.0, "end_to_end_delay_ms": 0, "session_id": ""}
     fields = blanked | {"success": False, "rssi": -80.0, "payload_size_bytes": 1}
