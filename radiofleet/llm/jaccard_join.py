@@ -54,15 +54,15 @@ class JoinSettings:
 
     @property
     def max_loss(self) -> float:
-        """The paths and the comparison of signatures may each lose half of what the recall allows."""
+        """The paths may lose half of what the recall allows, which leaves room for the signatures' own noise."""
         return (1 - self.recall) / 2
 
     @property
     def min_agreement(self) -> int:
-        """The number of equal signature tokens below which a pair is not compared exactly."""
+        """The equal signature tokens that earn an exact comparison. Leniency is cheap here, so it loses far less."""
         n, p = SIGNATURE_TOKENS, self.threshold
         at_most = accumulate(math.comb(n, k) * p**k * (1 - p) ** (n - k) for k in range(n))
-        return sum(chance <= self.max_loss for chance in at_most)
+        return sum(chance <= self.max_loss / 1000 for chance in at_most)
 
 
 def _shingle_sets(texts: pa.Array, length: int) -> list[np.ndarray]:
