@@ -4,18 +4,42 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from radiofleet.sources.scratch import materialize
+from radiofleet.sources.scratch import materialize, scratch_scope
 
 # ``monotonically_increasing_id`` counts a partition's rows in this many low bits.
 _ROW_BITS = 33
 
 
-def _range_sorted(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Sort into numbered ranges. Storing them fixes the borders, which Spark would draw anew for each reader."""
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+def borders_reached(value: Column, borders: Column, max_borders: int) -> Column:
+    """How many of a sorted array of borders are not above the value, by binary search. Null reaches none."""
+    strides = F.lit([1 << power for power in reversed(range(max_borders.bit_length()))])
+
+    def advance(passed: Column, stride: Column) -> Column:
+        return F.when(value >= F.get(borders, passed + stride - 1), passed + stride).otherwise(passed)
+
+    return F.aggregate(strides, F.lit(0), advance)
+
+
+def _numbered(ranges: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Sort and number each range. Storing them fixes the borders, which Spark would draw anew for each reader."""
     row = F.monotonically_increasing_id().bitwiseAND((1 << _ROW_BITS) - 1)
-    return materialize(ordered.withColumns({"_range": F.spark_partition_id(), "_row": row}))
+    return materialize(ranges.sortWithinPartitions(*order).withColumns({"_range": F.spark_partition_id(), "_row": row}))
+
+
+def _ranges_of_equal_weight(rows: DataFrame, order: Sequence[Column | str], weight: Column) -> DataFrame:
+    """Partition by range, with borders from the running weight of all keys. One key per partition is collected."""
+    n_ranges, key = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), F.struct(*order)
+    with scratch_scope():
+        keys = materialize(rows.groupBy(key.alias("key")).agg(F.sum(weight).alias("weight")))
+        range_weight = (keys.agg(F.sum("weight")).first()[0] or 1) / n_ranges
+        ranked = with_totals_before(keys, ["key"], {"before": F.col("weight")})
+        firsts = ranked.groupBy(F.floor(F.col("before") / range_weight).alias("range")).agg(F.min("key").alias("key"))
+        inner = firsts.where(F.col("range").between(1, n_ranges - 1))
+        listed = inner.agg(F.to_json(F.sort_array(F.collect_list("key")))).first()[0]
+    borders = F.from_json(F.lit(listed), ArrayType(keys.schema["key"].dataType))
+    return rows.withColumn("_range", borders_reached(key, borders, n_ranges)).repartitionById(n_ranges, "_range")
 
 
 def _with_earlier_ranges(ranges: DataFrame, values: Mapping[str, Column]) -> DataFrame:
@@ -26,9 +50,16 @@ def _with_earlier_ranges(ranges: DataFrame, values: Mapping[str, Column]) -> Dat
     return ranges.join(F.broadcast(offsets), "_range")
 
 
-def with_position(rows: DataFrame, order: Sequence[Column | str]) -> tuple[DataFrame, int]:
-    """The rows with their gapless ``position`` from 0, after one shuffle, and the number of rows."""
-    ranges = _range_sorted(rows, order)
+def with_position(
+    rows: DataFrame, order: Sequence[Column | str], weight: Column | None = None
+) -> tuple[DataFrame, int]:
+    """The rows with their gapless ``position`` from 0, after one shuffle, and the number of rows.
+
+    Tasks get equal numbers of rows, or equal shares of a positive ``weight``, for which the order must be ascending.
+    The positions are the same either way.
+    """
+    dealt = rows.repartitionByRange(*order) if weight is None else _ranges_of_equal_weight(rows, order, weight)
+    ranges = _numbered(dealt, order)
     placed = _with_earlier_ranges(ranges, {"position": F.lit(1)})
     return placed.withColumn("position", F.col("position") + F.col("_row")).drop("_range", "_row"), ranges.count()
 
@@ -37,4 +68,5 @@ def with_totals_before(rows: DataFrame, order: Sequence[Column | str], values: M
     """Add, under each name, the sum of a value over all the rows that come earlier in the order."""
     earlier = Window.partitionBy("_range").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
     totals = {name: F.col(name) + F.coalesce(F.sum(value).over(earlier), F.lit(0)) for name, value in values.items()}
-    return _with_earlier_ranges(_range_sorted(rows, order), values).withColumns(totals).drop("_range", "_row")
+    ranges = _numbered(rows.repartitionByRange(*order), order)
+    return _with_earlier_ranges(ranges, values).withColumns(totals).drop("_range", "_row")

@@ -8,7 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from radiofleet.llm.columns import let
-from radiofleet.llm.ordering import with_position, with_totals_before
+from radiofleet.llm.ordering import borders_reached, with_position, with_totals_before
+
+# What a row costs a sorting task besides its text.
+_ROW_BYTES = 128
 
 
 def _shifted(direction: str, value: Column, by: Column) -> Column:
@@ -62,13 +65,7 @@ def _cell(value: Column, borders: Sequence, cells: Sequence[int]) -> Column:
     """The cell of the last border that is not above the value, by binary search. Null is in cell 0."""
     if not borders:
         return F.lit(0)
-    strides = F.lit([1 << power for power in reversed(range(len(borders).bit_length()))])
-    sorted_borders = F.lit(list(borders))
-
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(value >= F.get(sorted_borders, passed + stride - 1), passed + stride).otherwise(passed)
-
-    return F.lit([0, *cells])[F.aggregate(strides, F.lit(0), advance)]
+    return F.lit([0, *cells])[borders_reached(value, F.lit(list(borders)), len(borders))]
 
 
 def _quantised(docs: DataFrame, dimensions: Sequence[str], bits: int) -> Column:
@@ -98,8 +95,8 @@ def hilbert_shards(
     """All rows and columns, with ``curve_index``, ``shard`` and the gapless ``slot`` within the shard.
 
     Each dimension, of any type that sorts, is quantised to ``bits`` bits. The rows are range-sorted by the Hilbert
-    index of their cell and cut into runs whose lengths differ by at most one. Texts are shuffled once, and a
-    crowded cell or a large shard is spread over many tasks.
+    index of their cell and cut into runs whose lengths differ by at most one. Texts are shuffled once, into tasks
+    of equal bytes, so a crowded cell, a large shard or the stretch with the longest texts is spread over many.
 
     - Null is the least value of a dimension. Null, empty and long texts are carried unchanged.
     - Within a cell, equal texts are adjacent and ordered by ``doc_id``, null first. Repeated rows each get a slot.
@@ -110,7 +107,8 @@ def hilbert_shards(
         raise ValueError("there must be at least one shard, and from 1 to 63 bits in all")
     index = hilbert_index(_quantised(docs, dimensions, bits), len(dimensions), bits)
     indexed = docs.select(F.struct("*").alias("row"), index.alias("curve_index"), F.xxhash64("text").alias("content"))
-    placed, n_rows = with_position(indexed, ["curve_index", "content", "row.doc_id"])
+    size = F.coalesce(F.octet_length("row.text"), F.lit(0)) + _ROW_BYTES
+    placed, n_rows = with_position(indexed, ["curve_index", "content", "row.doc_id"], size)
     shard = _quotient(F.col("position") * n_shards, max(n_rows, 1))
     slot = F.col("position") - _quotient(shard * n_rows + (n_shards - 1), n_shards)
     carried = (F.col("row")[name].alias(name) for name in docs.drop("curve_index", "shard", "slot").columns)

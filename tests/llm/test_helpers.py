@@ -71,3 +71,12 @@ def test_positions_and_totals_continue_from_range_to_range(spark, uncoalesced):
     assert_same_rows(placed, [(value, 499 - value) for value in range(500)])
     summed = with_totals_before(rows, ["id"], {"before": F.col("id")})
     assert_same_rows(summed, [(value, sum(range(value))) for value in range(500)])
+
+
+def test_weighted_ranges_share_a_heavy_stretch_and_keep_the_positions(spark):
+    rows = spark.range(1000).selectExpr("id div 500 AS half", "nullif(id, 500) AS id", "if(id < 900, 1, 200) AS size")
+    placed, n_rows = with_position(rows.repartition(5), ["half", "id"], F.col("size"))
+    assert n_rows == 1000
+    assert_same_rows(placed.select("id", "position"), [(None if n == 500 else n, n) for n in range(1000)])
+    loads = [spark.read.parquet(stored).agg(F.sum("size")).first()[0] for stored in placed.inputFiles()]
+    assert len(loads) > 4 and max(loads) <= sum(loads) / len(loads) + 200
