@@ -11,15 +11,15 @@ from radiofleet.sources.captures import CaptureFolder
 from radiofleet.sources.results import SnapshotTable, write_together
 from radiofleet.sources.scratch import materialize
 
-# The tables that an analysis writes beside its report.
-DETAIL_TABLES = {
-    "delivery_by_sf": delivery_rate_by_sf,
+_FROM_THE_LOG = {
     "delay_by_sf": delay_by_sf,
     "delay_histogram": distributions.delay_histogram,
     "rssi_histogram": distributions.rssi_histogram,
     "type_counts": message_type_counts,
     "delay_boxes": distributions.delay_box_stats,
 }
+# The tables that an analysis writes beside its report.
+DETAIL_TABLES = (*_FROM_THE_LOG, "delivery_by_sf")
 
 _COUNTS = ["log_rows", "successful_rosters", "delay_n", "rssi_n", "snr_n"]
 _RATES = ["roster_rate_pct", "delivery_rate_pct"]
@@ -48,5 +48,9 @@ def analyze_captures(spark: SparkSession, folder: str, output: str) -> DataFrame
     source = CaptureFolder(spark, folder)
     log = materialize(captures.measured_log(captures.parse_lines(source.lines())))
     report = source.files().join(run_report(log, ["file_path"]), "file_path", "left").fillna(0, _COUNTS + _RATES)
-    tables = {"report": report} | {name: build(log, ["file_path"]) for name, build in DETAIL_TABLES.items()}
-    return write_together({SnapshotTable(spark, f"{output}/{name}"): rows for name, rows in tables.items()})[0]
+    tables = {"report": report} | {name: build(log, ["file_path"]) for name, build in _FROM_THE_LOG.items()}
+    contents = {SnapshotTable(spark, f"{output}/{name}"): rows for name, rows in tables.items()}
+    written = dict(zip(tables, write_together(contents)))
+    delivery = delivery_rate_by_sf(log, ["file_path"], medians=written["delay_boxes"])
+    SnapshotTable(spark, f"{output}/delivery_by_sf").write(delivery)
+    return written["report"]

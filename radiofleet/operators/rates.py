@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from radiofleet.functions.numeric import percent
-from radiofleet.operators.delays import delay_ms, seconds, with_median_delay
+from radiofleet.operators.delays import delay_ms, seconds
 from radiofleet.operators.messages import from_device, has_label, is_type, with_condition
 from radiofleet.protocol import CONDITION
+from radiofleet.scale.joins import join_groups
+from radiofleet.scale.quantiles import median
 
 
 def roster_response_rate(log: DataFrame, runs: DataFrame, by: Sequence[str] = CONDITION) -> DataFrame:
@@ -48,19 +50,26 @@ def delivery_rate(log: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def delivery_rate_by_sf(log: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def delivery_rate_by_sf(log: DataFrame, by: Sequence[str] = (), medians: DataFrame | None = None) -> DataFrame:
     """ACKs per command, and the delay of an exchange, for each spreading factor that sent a command.
 
-    Downlinks have no spreading factor, so each command counts once here.
+    Downlinks have no spreading factor, so each command counts once here. All figures come from one tally of the
+    log. A caller who already has each group's ``median_s``, as ``delay_box_stats`` gives it, can pass ``medians``.
     """
-    keys = [*by, "spreading_factor"]
+    keys, count, delay = [*by, "spreading_factor"], F.col("count"), F.col("delay_ms")
     exchanges = log.where(has_label() & F.col("message_type").isin("COMMAND", "ACK"))
-    commands, acks = F.count_if(is_type("COMMAND")), F.count_if(is_type("ACK"))
-    rates = exchanges.groupBy(*keys).agg(
+    tally = exchanges.groupBy(*keys, "message_type", delay_ms().alias("delay_ms")).count()
+    if medians is None:
+        medians = median(tally, keys, "delay_ms", "median_ms", "count").withColumn("median_s", seconds("median_ms"))
+
+    kinds = (is_type("COMMAND"), is_type("ACK"), delay.isNotNull())
+    commands, acks, delays = (F.sum(F.when(kind, count).otherwise(0)) for kind in kinds)
+    rates = tally.groupBy(*keys).agg(
         commands.alias("commands"),
         acks.alias("acks"),
         percent(acks, commands).alias("rate_pct"),
-        F.count(delay_ms()).alias("delay_n"),
-        seconds(F.avg(delay_ms())).alias("delay_mean_s"),
+        delays.alias("delay_n"),
+        seconds(F.try_divide(F.sum(count * delay.cast("double")), delays)).alias("delay_mean_s"),
     )
-    return with_median_delay(rates.where("commands > 0"), exchanges, keys)
+    named = medians.select(*keys, F.col("median_s").alias("delay_median_s"))
+    return join_groups(rates.where("commands > 0"), named, keys, "left")

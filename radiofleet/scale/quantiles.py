@@ -21,16 +21,23 @@ def _holds(rank: Column) -> Column:
     return (F.col("_below") < rank) & (rank <= F.col("_below") + F.col("_count"))
 
 
-def _tally(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def _tally(rows: DataFrame, keys: Sequence[str], value: str, count: str | None = None) -> DataFrame:
+    if count:
+        # A filter on the nulls would be pushed below the caller's aggregate, whose shuffle could then not be shared.
+        weight = F.when(F.col(value).isNotNull(), F.col(count)).otherwise(0)
+        return rows.select(*keys, F.col(value).alias("_value"), weight.alias("_count"))
     values = rows.where(F.col(value).isNotNull())
     return values.groupBy(*keys, F.col(value).alias("_value")).agg(F.count("*").alias("_count"))
 
 
 def order_statistics(
-    rows: DataFrame, keys: Sequence[str], value: str, ranks: Mapping[str, RankRule]
+    rows: DataFrame, keys: Sequence[str], value: str, ranks: Mapping[str, RankRule], count: str | None = None
 ) -> DataFrame:
-    """Per group with a value: their number ``n`` and, for each rule, the value of rank ``rule(n)`` from 1."""
-    tally = _tally(rows, keys, value).withColumn("_band", band(F.col("_value")))
+    """Per group with a value: their number ``n`` and, for each rule, the value of rank ``rule(n)`` from 1.
+
+    If the rows already have each value of a group once, ``count`` names the column that says how often it occurs.
+    """
+    tally = _tally(rows, keys, value, count).withColumn("_band", band(F.col("_value")))
     wanted = {name: _holds(rule(F.col("n"))) for name, rule in ranks.items()}
 
     # As a struct, a key with nulls joins like any other, and the window below reuses the join's shuffle.
@@ -68,10 +75,11 @@ def quantiles(
     value: str,
     probabilities: Mapping[str, float],
     ranks: Mapping[str, RankRule] | None = None,
+    count: str | None = None,
 ) -> DataFrame:
     """Per group with a value: ``n`` and the quantiles, interpolated at position ``p * (n - 1)`` from 0.
 
-    ``ranks`` asks for plain order statistics from the same pass.
+    ``ranks`` asks for plain order statistics from the same pass. ``count`` is that of ``order_statistics``.
     """
     ranks = dict(ranks or {})
     neighbours, results = {}, []
@@ -82,12 +90,12 @@ def quantiles(
         weight = (probability * (F.col("n") - 1)) % 1
         step = F.col(upper).cast("double") - F.col(lower)
         results.append((F.col(lower) + weight * step).alias(name))
-    return order_statistics(rows, keys, value, neighbours | ranks).select(*keys, "n", *results, *ranks)
+    return order_statistics(rows, keys, value, neighbours | ranks, count).select(*keys, "n", *results, *ranks)
 
 
-def median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+def median(rows: DataFrame, keys: Sequence[str], value: str, name: str, count: str | None = None) -> DataFrame:
     """Per group with a value: ``n`` and the interpolated median, under ``name``."""
-    return quantiles(rows, keys, value, {name: 0.5})
+    return quantiles(rows, keys, value, {name: 0.5}, count=count)
 
 
 def summary(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

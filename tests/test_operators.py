@@ -10,6 +10,7 @@ from radiofleet.operators.exchanges import stale_session_delays
 from radiofleet.operators.messages import message_type_counts, select_messages
 from radiofleet.operators.records import check_records, parse_uplinks
 from radiofleet.operators.sends import audit_downlink_sends
+from radiofleet.sources.tables import read_table
 from tests.support.builders import PROFILES, A, B, C, N, at, dataframe, delay_log, envelope, frame_rows, frames, log
 from tests.support.compare import assert_same_rows
 
@@ -225,3 +226,9 @@ def test_battery_life_follows_the_power_model_and_needs_a_profile(spark):
     rows = energy.estimate_battery_life(devices, dataframe(spark, "power_profiles", PROFILES)).collect()
     days = {(row.spreading_factor, row.poll_interval_s): row.battery_days for row in rows}
     assert days == pytest.approx(expected, abs=1e-4)
+
+
+def test_delivery_by_spreading_factor_can_take_its_medians_from_the_box_plots(spark, awkward_dir):
+    lines, by = read_table(spark, awkward_dir, "message_log"), ["run_id"]
+    reused = rates.delivery_rate_by_sf(lines, by, medians=distributions.delay_box_stats(lines, by))
+    assert_same_rows(reused, [tuple(row) for row in rates.delivery_rate_by_sf(lines, by).collect()])

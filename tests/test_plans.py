@@ -41,10 +41,11 @@ def test_steps_that_read_their_input_twice_share_its_shuffle(spark, sample_dir,
     assert physical_plan(QUERIES[name](session, sample_dir)).count("uplink_frames.parquet") == scans
 
 
-def test_the_delay_interval_scans_the_log_once(spark, sample_dir):
+@pytest.mark.parametrize("name", ["delay_confidence_interval", "delivery_rate_by_sf"])
+def test_summaries_with_an_exact_median_scan_the_log_once(spark, sample_dir, name):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")
-    assert physical_plan(QUERIES["delay_confidence_interval"](session, sample_dir)).count("message_log.parquet") == 1
+    assert physical_plan(QUERIES[name](session, sample_dir)).count("message_log.parquet") == 1
 
 
 def test_one_outlying_value_does_not_put_all_the_others_into_one_slice(spark):
