@@ -2,7 +2,8 @@
 
 Every decision depends only on earlier ones. So each iteration corrects at least the earliest wrong decision, and
 the only set of decisions that reproduces itself is the true one. Independent errors are corrected at once, and
-ordinary traffic needs two or three iterations. All steps are cut by device or address and by time.
+ordinary traffic needs two or three iterations. A network whose targets stay the same is settled, and takes no part
+in the iterations that others still need. All steps are cut by device or address and by time.
 """
 
 from pyspark.sql import DataFrame
@@ -24,8 +25,13 @@ def _of_type(uplinks: DataFrame, code: int, *columns: str) -> DataFrame:
     return uplinks.where(F.col("type_code") == code).select(*DEVICE, "seq", "us", "at", *columns)
 
 
-def _in_only_one(rows: DataFrame, others: DataFrame, *columns: str) -> DataFrame:
-    return rows.union(others).groupBy(*columns).count().where("count = 1")
+def _in_only_one(rows: DataFrame, others: DataFrame, networks: DataFrame | None, *columns: str) -> DataFrame:
+    return only_keys(rows.union(others), networks).groupBy(*columns).count().where("count = 1")
+
+
+def _revised(rows: DataFrame, keys: DataFrame | None, revisions: DataFrame) -> DataFrame:
+    """Store the rows with those of some keys replaced; all are if ``keys`` is None."""
+    return materialize(revisions if keys is None else without_keys(rows, keys).union(revisions))
 
 
 def route(uplinks: DataFrame, periods: DataFrame, state: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -33,8 +39,9 @@ def route(uplinks: DataFrame, periods: DataFrame, state: DataFrame) -> tuple[Dat
     commands, discovers = _of_type(uplinks, COMMAND, "target_address"), _of_type(uplinks, DISCOVER)
     chances = uplinks.select("network_id", F.col("device_id").alias("target_device_id"), "us", "at")
 
-    def resolve(sweeps: DataFrame) -> DataFrame:
-        return materialize(find_targets(commands, registered_periods(periods, sweeps)).drop("target_address"))
+    def resolve(sweeps: DataFrame, networks: DataFrame | None = None) -> DataFrame:
+        registered = registered_periods(only_keys(periods, networks), only_keys(sweeps, networks))
+        return find_targets(only_keys(commands, networks), registered).drop("target_address")
 
     def release(targeted: DataFrame, queues: DataFrame | None = None) -> DataFrame:
         arrivals = targeted.select(*chances.columns).unionByName(queued_commands(state).drop("body"))
@@ -43,16 +50,16 @@ def route(uplinks: DataFrame, periods: DataFrame, state: DataFrame) -> tuple[Dat
         return served.select(*TARGET, "served_at.seq", F.col("at.seq").alias("released_seq")).where("seq IS NOT NULL")
 
     # First guess that every DISCOVER sweeps; then leave out those found to have released a command.
-    sweeps, targeted = discovers, resolve(discovers)
+    sweeps, targeted, unsettled = discovers, materialize(resolve(discovers)), None
     releases = materialize(release(targeted))
     while True:
         assumed, sweeps = sweeps, without_keys(discovers, releases.select(*FRAME))
-        if _in_only_one(assumed, sweeps, *FRAME).isEmpty():
+        if _in_only_one(assumed, sweeps, unsettled, *FRAME).isEmpty():
             break
-        guess, targeted = targeted, resolve(sweeps)
+        guess, targeted = targeted, _revised(targeted, unsettled, resolve(sweeps, unsettled))
         # Only the queues that gained or lost a command are followed again.
-        queues = materialize(_in_only_one(guess, targeted, *TARGET, "seq").select(*TARGET).distinct())
+        queues = materialize(_in_only_one(guess, targeted, unsettled, *TARGET, "seq").select(*TARGET).distinct())
         if queues.isEmpty():
             break
-        releases = materialize(without_keys(releases, queues).union(release(targeted, queues)))
+        releases, unsettled = _revised(releases, queues, release(targeted, queues)), queues.select("network_id")
     return targeted, releases.drop("target_device_id")
