@@ -39,8 +39,8 @@ def derive_message_log(spark: SparkSession, archive: str, output: str) -> DataFr
     frames = _read_archive(spark, archive)
     replayed = replay(frames)
     tables = {
-        "log": replayed.message_log(),
-        "downlinks": replayed.outbox(),
+        "log": replayed.message_log,
+        "downlinks": replayed.outbox,
         "quarantine": invalid_frames(frames),
     }
     return write_together({SnapshotTable(spark, f"{output}/{name}"): rows for name, rows in tables.items()})[0]

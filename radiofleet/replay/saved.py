@@ -53,6 +53,13 @@ class Resumed:
     since_us: int
     plan: DataFrame
 
+    def new_versions(self) -> DataFrame:
+        """The items of the states that the replay reached, each with its version's ``through_us``."""
+        ends = self.plan.select("network_id", F.col("horizon_us").alias("through_us"))
+        items = self.replayed.state().join(ends, "network_id")
+        cuts = self.plan.where("latest_us < horizon_us").select("network_id", F.col("latest_us").alias("through_us"))
+        return items if cuts.isEmpty() else items.union(self.replayed.through(cuts).state().join(cuts, "network_id"))
+
     def covered(self, rows: DataFrame) -> DataFrame:
         """Those of some rows with ``network_id`` and ``ts`` that lie in the stretches replayed."""
         return _within(rows, self.plan)
@@ -107,14 +114,9 @@ class SavedStates:
         """Store the versions that a replay reached. They count from the moment that ``networks`` has the batch."""
         known = self.networks.read_before(0)
         if resumed:
-            plan, replayed = resumed.plan, resumed.replayed
-            ends = plan.select("network_id", F.col("horizon_us").alias("through_us"))
-            items = replayed.state().join(ends, "network_id")
-            cuts = plan.where("latest_us < horizon_us").select("network_id", F.col("latest_us").alias("through_us"))
-            if not cuts.isEmpty():
-                items = items.union(replayed.through(cuts).state().join(cuts, "network_id"))
-            self.items.write(items, batch)
-            known = plan.select(*known.columns)
+            if not self.items.has(batch):
+                self.items.write(resumed.new_versions(), batch)
+            known = resumed.plan.select(*known.columns)
         self.networks.write(known, batch)
         self.networks.compact_if_due()
 

@@ -6,8 +6,9 @@ Like a streaming checkpoint, this needs one writer at a time and a file system w
 """
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Protocol
 
 from pyspark import inheritable_thread_target
@@ -147,11 +148,20 @@ class BatchSink(Protocol):
         """Store a batch and return it."""
 
 
-def write_together(contents: Mapping[BatchSink, DataFrame], batch: int | None = None) -> list[DataFrame]:
-    """Write a batch to each of several tables at once, so that one's last tasks do not idle the cluster."""
+def write_together(
+    contents: Mapping[BatchSink, DataFrame | Callable[[], DataFrame]], batch: int | None = None
+) -> list[DataFrame]:
+    """Write a batch to each of several tables at once, so that one's last tasks do not idle the cluster.
+
+    Rows that take jobs of their own to prepare can be given as a function, which runs in the caller's scratch scope.
+    """
+
+    def write(table: BatchSink) -> DataFrame:
+        rows = contents[table]
+        return table.write(rows() if callable(rows) else rows, batch)
+
     with ThreadPoolExecutor(len(contents)) as pool:
         writes = [
-            pool.submit(inheritable_thread_target(table.spark)(table.write), rows, batch)
-            for table, rows in contents.items()
+            pool.submit(copy_context().run, inheritable_thread_target(table.spark)(write), table) for table in contents
         ]
-        return [write.result() for write in writes]
+        return [written.result() for written in writes]

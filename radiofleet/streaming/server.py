@@ -8,6 +8,8 @@ whose rows change. The outbox is never revised, as its messages may have been se
 released command once, even if the correction hands that command to another uplink.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,8 +85,12 @@ class MessageServer(StreamJob):
             return self.intake.accepted.read_since(us, before=step // 2 + 1)
 
         if resumed := self.state.resume(spans, frames_since, step, hold_s * SECOND):
-            additions = {self.log: self._new_log_rows(resumed, step), self.outbox: self._unsent(resumed, step)}
-            logged, _ = write_together(additions, step)
+            additions = {
+                self.log: partial(self._new_log_rows, resumed, step),
+                self.outbox: partial(self._unsent, resumed, step),
+                self.state.items: resumed.new_versions(),
+            }
+            logged, *_ = write_together(additions, step)
             if self.csv_log:
                 files = logged.select("network_id", "file_name").distinct()
                 publish_files(only_keys(self.log.read_days_of(logged), files), self.csv_log)

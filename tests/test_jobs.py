@@ -13,8 +13,8 @@ from radiofleet.jobs import ingest, presence, replay
 from radiofleet.replay.saved import SavedStates
 from radiofleet.replay.state import device_states
 from radiofleet.sources.daily import DailyTable
-from radiofleet.sources.results import AppendTable, SnapshotTable, UpsertTable
-from radiofleet.sources.scratch import materialize, materialize_outcome, scratch_folder
+from radiofleet.sources.results import AppendTable, SnapshotTable, UpsertTable, write_together
+from radiofleet.sources.scratch import materialize, materialize_outcome, scratch_folder, scratch_scope
 from radiofleet.sources.tables import table_path
 from tests.support.builders import A, B, C, N, at, frame_rows, land, land_json, read_rows, record_rows
 from tests.support.compare import assert_same_rows, rows_of
@@ -189,3 +189,17 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_rows_prepared_beside_other_writes_use_the_callers_scratch_scope(spark, tmp_path):
+    folders = []
+
+    def prepare():
+        folders.append(Path(scratch_folder(spark)))
+        return materialize(spark.range(3))
+
+    ready, prepared = (AppendTable(spark, str(tmp_path / name)) for name in ("ready", "prepared"))
+    with scratch_scope():
+        written = write_together({ready: spark.range(2), prepared: prepare})
+        assert folders[0].exists()
+    assert [rows.count() for rows in written] == [2, 3] and not folders[0].exists()
