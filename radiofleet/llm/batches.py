@@ -6,12 +6,15 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A slice ends with the row that takes it past this size, so that working arrays stay near the processor's cache.
 SLICE_BYTES = 1 << 19
 _ROW_BYTES = 64
+# Spark holds several copies of a batch outside its heap, which at its default size take hundreds of megabytes a task.
+BATCH_BYTES = 4 * SLICE_BYTES
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Kernel = Callable[[pa.RecordBatch], pa.RecordBatch]
 
@@ -39,6 +42,12 @@ def structs(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.record_batch(fields).to_struct_array()
 
 
+def _bound_batches(spark: SparkSession) -> None:
+    """Have the session send Python small batches, unless it was given a limit of its own."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 def _slices(batches: Iterable[pa.RecordBatch], payload: str) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes = pc.binary_length(batch[payload]).fill_null(0).to_numpy() + _ROW_BYTES
@@ -62,6 +71,7 @@ def _whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Re
 
 def map_texts(rows: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
     """Apply a kernel to the rows where they lie, a bounded amount of ``text`` at a time."""
+    _bound_batches(rows.sparkSession)
     return rows.mapInArrow(lambda batches: map(kernel, _slices(batches, "text")), schema)
 
 
@@ -70,6 +80,7 @@ def map_groups(rows: DataFrame, key: str, payload: str, kernel: Kernel, schema:
 
     Unlike ``applyInArrow``, this passes many small groups in one call.
     """
+    _bound_batches(rows.sparkSession)
     grouped = rows.repartition(key).sortWithinPartitions(key)
     return grouped.mapInArrow(lambda batches: map(kernel, _whole_groups(_slices(batches, payload), key)), schema)
 
@@ -81,4 +92,5 @@ def text_function(kernel: Kernel, schema: str, text: Column) -> Column:
         parts = _slices([pa.record_batch({"text": texts})], "text")
         return pa.concat_arrays([kernel(part).to_struct_array() for part in parts])
 
+    _bound_batches(SparkSession.active())
     return F.arrow_udf(of_texts, schema)(F.make_valid_utf8(text))

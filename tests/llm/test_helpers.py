@@ -4,11 +4,12 @@ from random import Random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from radiofleet.llm.batches import SLICE_BYTES, map_groups
+from radiofleet.llm.batches import BATCH_BYTES, SLICE_BYTES, map_groups, map_texts
 from radiofleet.llm.columns import words_of
 from radiofleet.llm.ordering import with_position, with_totals_before
 from radiofleet.llm.spans import merged_spans
@@ -55,6 +56,19 @@ def test_a_kernel_gets_every_group_whole_even_across_slices(spark):
     assert_same_rows(counted, [(key, 2 * key + 1) for key in range(20)])
 
 
+@pytest.mark.parametrize("own_limit", [None, 4 * BATCH_BYTES])
+def test_texts_reach_python_in_small_batches_unless_the_session_sets_a_limit(spark, own_limit):
+    def held_bytes(batch):
+        return pa.record_batch({"held": [batch.get_total_buffer_size()] * len(batch)})
+
+    session = spark.newSession()
+    if own_limit:
+        session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", own_limit)
+    texts = session.range(2000, numPartitions=1).select(F.rpad(F.col("id").cast("string"), 10_000, "x").alias("text"))
+    n_rows, most = map_texts(texts, held_bytes, "held long").agg(F.count("*"), F.max("held")).first()
+    assert n_rows == 2000 and most == pytest.approx(own_limit or BATCH_BYTES, rel=0.1)
+
+
 def test_merged_spans_cover_the_same_words_with_gaps_between_them(spark):
     random = Random(0)
     cases = [[(at, at + random.randint(1, 9)) for at in random.choices(range(40), k=n % 8)] for n in range(80)]
