@@ -15,6 +15,7 @@ _ROW_BYTES = 64
 # Spark holds several copies of a batch outside its heap, which at its default size take hundreds of megabytes a task.
 BATCH_BYTES = 4 * SLICE_BYTES
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_WORKING_BYTES = 48 * SLICE_BYTES
 
 Kernel = Callable[[pa.RecordBatch], pa.RecordBatch]
 
@@ -49,6 +50,8 @@ def _bound_batches(spark: SparkSession) -> None:
 
 
 def _slices(batches: Iterable[pa.RecordBatch], payload: str) -> Iterator[pa.RecordBatch]:
+    # Having freed one block this large, glibc reuses a slice's working arrays instead of faulting in new pages.
+    np.empty(_WORKING_BYTES, np.uint8)
     for batch in batches:
         sizes = pc.binary_length(batch[payload]).fill_null(0).to_numpy() + _ROW_BYTES
         for start, end in pairwise(run_borders((np.cumsum(sizes) - sizes) // SLICE_BYTES)):
