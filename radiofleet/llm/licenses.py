@@ -12,6 +12,10 @@ LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)(-[^/]*|\.(txt|md|rst|lesser|
 CUE = r"licen[cs]|copyright|rights reserved|permission|public domain|creative commons|cc[ -]by|cc0|gpl"
 
 _COMMENT_BLOCK = r"(?m)(?:^[ \t]*+(?:#|//|/\*|\*|--|;|%).*+\R?)++"
+_DELIMITERS = (('"""', '"""'), ("'''", "'''"), (r"/\*", r"\*/"), ("<!--", "-->"))
+# Each kind is sought by itself, so that a stray opening hides no block of another kind. An unclosed block runs to
+# the end of the text, which keeps the search linear.
+_BLOCKS = (_COMMENT_BLOCK, *(rf"(?s){opening}.*?(?:{closing}|\z)" for opening, closing in _DELIMITERS))
 _BLANK_LINE = r"\n\s*\n"
 
 
@@ -70,15 +74,30 @@ def _best_templates(passages: DataFrame, templates: DataFrame, min_similarity: f
     return best.where(similarity >= min_similarity).select("passage", match.alias("match"))
 
 
+def _cued_runs(paragraphs: Column, cue: str) -> Column:
+    """Each run of consecutive paragraphs that have a cue, such as the clauses of one licence, as one text."""
+
+    def runs(cued: Column) -> Column:
+        places = indices(F.size(cued))
+        firsts, lasts = (
+            F.filter(places, lambda i: cued[i] & ~F.get(cued, i + step).eqNullSafe(True)) for step in (-1, 1)
+        )
+        return F.zip_with(firsts, lasts, lambda i, j: F.array_join(F.slice(paragraphs, i + 1, j - i + 1), "\n\n"))
+
+    return let(F.transform(paragraphs, lambda paragraph: paragraph.rlike(cue)), runs)
+
+
 def _notices(text: Column, is_license_file: Column, cue: str) -> Column:
-    """The lines and comment blocks that have a cue, anywhere in the text; of a licence file, its paragraphs and all."""
+    """The lines, paragraphs, runs of paragraphs, comments and docstrings that have a cue; a licence file also whole."""
     # Inline flags match without a lower-cased copy of the text.
     cue = f"(?i){cue}"
-    blocks = F.when(is_license_file, F.array_append(F.split(text, _BLANK_LINE), text)).otherwise(
-        F.regexp_extract_all(text, F.lit(_COMMENT_BLOCK), 0)
+    parts = F.concat(
+        F.split(text, "\n"),
+        let(F.split(text, _BLANK_LINE), lambda paragraphs: F.concat(paragraphs, _cued_runs(paragraphs, cue))),
+        *(F.regexp_extract_all(text, F.lit(block), 0) for block in _BLOCKS),
+        F.when(is_license_file, F.array(text)).otherwise(F.array()),
     )
-    parts = F.filter(F.concat(F.split(text, "\n"), blocks), lambda part: part.rlike(cue))
-    return F.when(text.rlike(cue), F.array_distinct(parts))
+    return F.when(text.rlike(cue), F.array_distinct(F.filter(parts, lambda part: part.rlike(cue))))
 
 
 def _nearest_license_files(files: DataFrame) -> DataFrame:
@@ -105,7 +124,7 @@ def scan_licenses(
     of a file is matched to the template with the highest cosine, and the match that covers the most wording decides.
     Then ``origin`` is ``license_file`` or ``header``. A file without a match has the licence of the nearest licence
     file in or above its folder, ``inherited``, or else ``none``. ``license_path`` names the file that decided.
-    Texts are read once and never shuffled, and a notice is scored once however many files have it.
+    Texts are read once, only their notices are shuffled, and a notice is scored once however many files have it.
 
     - A null or empty text has no notice and can inherit. Long texts are searched whole.
     - A null ``repo`` is a repository. A file with a null ``path`` inherits nothing, and a null ``doc_id`` is passed on.

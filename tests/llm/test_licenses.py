@@ -1,6 +1,8 @@
 """Notices against templates, and licences inherited down a made-up tree of files."""
 
 import math
+import re
+import textwrap
 from collections import Counter
 
 import pytest
@@ -50,6 +52,24 @@ def test_a_notice_wins_and_otherwise_the_nearest_licence_file_above(spark):
     assert_same_rows(scanned.drop("similarity"), [(row[0], *row[2:]) for row in rows])
 
 
+def test_wrapped_headers_without_line_markers_are_scored_whole(spark):
+    # Made-up files. Code touches the delimited headers, so that only their delimiters set them apart.
+    code = textwrap.fill(" ".join(f"call_{number}()" for number in range(2000)), 72)
+    borders = [('"""', '"""'), ("'''", "'''"), ("/*", "*/"), ("<!--", "-->"), ("", ""), ('glob("a/*")\n"""', '"""')]
+    headers = [(name, [WORDING[name]]) for name in ("MIT", "BSD-3-Clause")]
+    headers += [(name, re.split(r"(?<=[.:]) ", WORDING[name])) for name in ("BSD-2-Clause", "BSD-3-Clause")]
+    tree = [("Licensed under the ISC License", "r", "LICENSE", "ISC", "license_file")]
+    for name, clauses in headers:
+        header = "\n\n".join(textwrap.fill(clause, 72) for clause in clauses)
+        for opening, closing in borders:
+            text = "\n".join([code, opening, header, closing, code])
+            tree += [(text.replace("\n", line_end), "r", "file", name, "header") for line_end in ("\n", "\r\n")]
+    tree.append(("/* " * 50_000 + "\nAsk for permission\nbefore you enter.", "r", "file", "ISC", "inherited"))
+    scanned = scan_licenses(files(spark, [(number, *row[:3]) for number, row in enumerate(tree)]))
+    expected = [(number, *row[3:]) for number, row in enumerate(tree)]
+    assert_same_rows(scanned.select("doc_id", "license", "origin"), expected)
+
+
 def test_every_builtin_template_is_closest_to_itself(spark):
     templates = builtin_templates(spark).collect()
     scanned = scan_licenses(files(spark, [(number, row.text, "r", "f") for number, row in enumerate(templates)]))
