@@ -67,7 +67,8 @@ def _count_grams(batch: pa.RecordBatch) -> pa.RecordBatch:
     return pa.concat_batches(parts)
 
 
-def _identify(batch: pa.RecordBatch, languages: list[str], filters: Broadcast, errors: np.ndarray) -> pa.RecordBatch:
+def _shares(batch: pa.RecordBatch, filters: Broadcast, errors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per text: the share of its n-grams that each language has, and whether it has any n-gram."""
     planes = filters.value
     masks_seen = np.zeros((len(planes), len(batch), 256))
     for rows, hashes in _character_grams(batch["text"]):
@@ -78,19 +79,32 @@ def _identify(batch: pa.RecordBatch, languages: list[str], filters: Broadcast, e
 
     n_grams = masks_seen[0].sum(axis=1)
     found = np.hstack(masks_seen @ _BITS_OF_BYTE) / np.maximum(n_grams, 1)[:, None]
-    shares = np.clip((found - errors) / (1 - errors), 0, 1)
-    best = np.where(n_grams > 0, shares.argmax(axis=1), len(languages))
+    return np.clip((found - errors) / (1 - errors), 0, 1), n_grams > 0
+
+
+def _identify(batch: pa.RecordBatch, languages: list[str], filters: Broadcast, errors: np.ndarray) -> pa.RecordBatch:
+    shares, has_letters = _shares(batch, filters, errors)
+    best = np.where(has_letters, shares.argmax(axis=1), len(languages))
     names = pa.array([*languages, UNDETERMINED]).take(best)
-    return pa.record_batch({"lang": names, "score": shares.max(axis=1), "has_letters": n_grams > 0})
+    return pa.record_batch({"lang": names, "score": shares.max(axis=1), "has_letters": has_letters})
+
+
+def _accept(batch: pa.RecordBatch, thresholds: np.ndarray, filters: Broadcast, errors: np.ndarray) -> pa.RecordBatch:
+    shares, has_letters = _shares(batch, filters, errors)
+    return pa.record_batch({"accepted": has_letters & (shares[:, : len(thresholds)] >= thresholds).any(axis=1)})
 
 
 @dataclass(frozen=True)
 class LanguageFilters:
-    """Fitted filters: the sorted ``languages``, their ``filters`` in planes of eight, and each one's error rate."""
+    """Fitted filters: the sorted ``languages``, their ``filters`` in planes of eight, and each one's error rate.
+
+    ``coverage`` is the share of each language's training n-grams that its filter has: the score of a typical text.
+    """
 
     languages: list[str]
     filters: Broadcast
     false_positive_rates: np.ndarray
+    coverage: np.ndarray | float = 1.0
 
     def identify(self, text: Column) -> Column:
         """A struct of the best ``lang``, the share of the text's n-grams that it has, ``score``, and ``has_letters``.
@@ -103,9 +117,14 @@ class LanguageFilters:
         return text_function(kernel, "lang string, score double, has_letters boolean", text)
 
     def keep_identified(self, docs: DataFrame, min_score: float = 0.3) -> DataFrame:
-        """The rows whose text scores at least ``min_score``; if nothing was learned, those that have a letter."""
-        verdict = self.identify(F.col("text"))
-        return docs.where(verdict["has_letters"] & (verdict["score"] >= (min_score if self.languages else 0)))
+        """The rows whose text scores, in some language, at least ``min_score`` times that language's ``coverage``.
+
+        A script with thousands of letters has mostly rare n-grams, so even its clean texts score low.
+        If nothing was learned, or a language's filter is empty, all rows that have a letter are kept.
+        """
+        thresholds = np.full(len(self.languages), min_score * self.coverage) if self.languages else np.zeros(1)
+        kernel = partial(_accept, thresholds=thresholds, filters=self.filters, errors=self.false_positive_rates)
+        return docs.where(text_function(kernel, "accepted boolean", F.col("text"))["accepted"])
 
 
 def _filled_planes(members: DataFrame, n_languages: int) -> np.ndarray:
@@ -148,8 +167,11 @@ def fit_language_filters(
         frequency = F.col("count") / F.col("total")
         frequent = counts.join(totals, "language").where(frequency >= min_frequency)
         compared = frequent.withColumn("ratio", frequency / F.max(frequency).over(Window.partitionBy("gram")))
-        planes = _filled_planes(compared.where(F.col("ratio") >= min_ratio), len(languages))
+        members = materialize(compared.where(F.col("ratio") >= min_ratio))
+        planes = _filled_planes(members, len(languages))
+        covered = dict(members.groupBy("language").agg(F.sum(frequency)).collect())
 
     bits_set = np.concatenate([np.bincount(plane, minlength=256) @ _BITS_OF_BYTE for plane in planes])
     rates = (bits_set / (planes.shape[1] + 1)) ** N_PROBES
-    return LanguageFilters(languages, docs.sparkSession.sparkContext.broadcast(planes), rates)
+    coverage = np.array([covered.get(number, 0.0) for number in range(len(languages))])
+    return LanguageFilters(languages, docs.sparkSession.sparkContext.broadcast(planes), rates, coverage)

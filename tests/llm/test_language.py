@@ -66,6 +66,21 @@ def test_only_identified_rows_are_kept(spark, filters):
     assert filters.keep_identified(documents(spark, [])).isEmpty()
 
 
+def test_a_language_with_thousands_of_letters_is_kept_in_a_large_corpus(spark):
+    # A made-up script of 4,000 letters, most of whose n-grams are each too rare for a filter.
+    random = np.random.default_rng(0)
+    words = ["".join(map(chr, 0x4E00 + random.integers(4000, size=2))) for _ in range(30_000)]
+    weights = 1 / np.arange(1, len(words) + 1)
+    texts = ["".join(row) for row in random.choice(words, (400, 500), p=weights / weights.sum())]
+    clean = [(number, text, "large" if number < 350 else None) for number, text in enumerate(texts)]
+    clean += [(1000 + number, speak(0, number, 60), "small") for number in range(20)]
+    unknown = "".join(map(chr, 0x4E00 + random.integers(4000, size=1000)))
+    junk = [(2000, unknown, "large"), (2001, "qqq www zzz", None), (2002, f"{speak(0, 0, 20)}{' qw' * 160}", None)]
+    docs = documents(spark, clean + junk)
+    kept = fit_language_filters(docs).keep_identified(docs)
+    assert_same_rows(kept.select("doc_id"), [row[:1] for row in clean])
+
+
 def test_without_training_rows_everything_is_undetermined_and_letters_suffice(spark):
     untrained = fit_language_filters(documents(spark, []))
     assert verdicts(spark, untrained, ["words", None]) == [("und", 0.0, True), ("und", 0.0, False)]
