@@ -18,6 +18,7 @@ _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _WORKING_BYTES = 48 * SLICE_BYTES
 
 Kernel = Callable[[pa.RecordBatch], pa.RecordBatch]
+Task = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
 def run_borders(keys: np.ndarray) -> np.ndarray:
@@ -72,10 +73,15 @@ def _whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Re
         yield pa.concat_batches(held)
 
 
+def map_batches(rows: DataFrame, task: Task, schema: str) -> DataFrame:
+    """Apply a function to the batches of each partition, which are kept small."""
+    _bound_batches(rows.sparkSession)
+    return rows.mapInArrow(task, schema)
+
+
 def map_texts(rows: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
     """Apply a kernel to the rows where they lie, a bounded amount of ``text`` at a time."""
-    _bound_batches(rows.sparkSession)
-    return rows.mapInArrow(lambda batches: map(kernel, _slices(batches, "text")), schema)
+    return map_batches(rows, lambda batches: map(kernel, _slices(batches, "text")), schema)
 
 
 def map_groups(rows: DataFrame, key: str, payload: str, kernel: Kernel, schema: str) -> DataFrame:
@@ -83,9 +89,8 @@ def map_groups(rows: DataFrame, key: str, payload: str, kernel: Kernel, schema:
 
     Unlike ``applyInArrow``, this passes many small groups in one call.
     """
-    _bound_batches(rows.sparkSession)
     grouped = rows.repartition(key).sortWithinPartitions(key)
-    return grouped.mapInArrow(lambda batches: map(kernel, _whole_groups(_slices(batches, payload), key)), schema)
+    return map_batches(grouped, lambda batches: map(kernel, _whole_groups(_slices(batches, payload), key)), schema)
 
 
 def text_function(kernel: Kernel, schema: str, text: Column) -> Column:
