@@ -13,7 +13,7 @@ SCHEMA = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string
 # Names that the operators use for their own columns.
 CLASHING_NAMES = (
     "document row group vector words lines size count position shard slot score verdict spans starts bucket path "
-    "digest epoch weight target copies toxic language match folder _range _row"
+    "digest epoch weight target copies toxic language match folder _range _row part mask marks rows terms length item"
 ).split()
 
 
