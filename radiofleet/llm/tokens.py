@@ -106,6 +106,13 @@ class Words:
         np.add.at(hashes, word, salted(rest, offset))
         return hashes
 
+    def spellings(self) -> pa.Array:
+        """The bytes of each word."""
+        borders = np.append(0, np.column_stack([self.starts, self.ends]))
+        buffers = [None, pa.py_buffer(borders), pa.py_buffer(self.data)]
+        gaps_and_words = pa.Array.from_buffers(pa.large_binary(), len(borders) - 1, buffers)
+        return gaps_and_words.take(np.arange(1, len(gaps_and_words), 2))
+
     def minimisers(self, grams: np.ndarray, gram_words: int, window_words: int) -> tuple[np.ndarray, np.ndarray]:
         """Each window's first word, and that of its least n-gram. Equal windows choose the same n-gram."""
         starts = self.window_starts(window_words)
