@@ -4,5 +4,5 @@ from importlib.resources import files
 
 
 def definition(query: str) -> str:
-    """The statement for one of ``benchmark_overlap``, ``repeated_lines`` and ``repeated_passages``."""
+    """The statement for a query that has a file in the folder ``sql``."""
     return (files(__package__) / "sql" / f"{query}.sql").read_text(encoding="utf-8")

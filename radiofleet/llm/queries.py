@@ -1,20 +1,28 @@
 """Ready-made queries: each applies one operator to the whole ``documents`` table of a data folder."""
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from radiofleet.llm.columns import words_of
 from radiofleet.llm.decontamination import find_contamination
+from radiofleet.llm.filter_audit import audit_filters, standard_rules
 from radiofleet.llm.jaccard_join import similarity_classes
 from radiofleet.llm.language import fit_language_filters
+from radiofleet.llm.lexical_search import search
 from radiofleet.llm.line_dedup import dedup_lines
 from radiofleet.llm.mixing import cycling_weights, mix_sources
+from radiofleet.llm.piece_coding import decode_documents, encode_documents
+from radiofleet.llm.piece_model import read_piece_model
 from radiofleet.llm.quality import judge_quality
 from radiofleet.llm.sharding import hilbert_shards
 from radiofleet.llm.substring_dedup import dedup_substrings
 from radiofleet.llm.tables import read_corpus_table
 from radiofleet.llm.toxicity import fit_toxicity
 
+PIECE_MODEL = "piece_bpe_32k.model"
+
 
 def _in_fold(fold: int, n_folds: int) -> Column:
     """Whether a row is in a fold, by the checksum of its id. A null id is in none."""
@@ -104,3 +112,31 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = F.sha2(F.array_join(words_of(F.col("text")), " "), 256)
     deduplicated = dedup_substrings(read_corpus_table(spark, data_dir, "documents"))
     return deduplicated.select("doc_id", "n_words", "n_removed", kept.alias("kept_sha256"))
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode every text to SentencePiece ids with an end id, decode those again, and give a digest of both.
+
+    The model is in ``tokenizer_dir``, or else in the folder that the environment variable ``TOKENIZER_DIR`` names.
+    """
+    model = read_piece_model(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECE_MODEL))
+    encoded = encode_documents(read_corpus_table(spark, data_dir, "documents"), model, add_end=True)
+    return decode_documents(encoded, model).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per language what five filters remove in each of their orders: A to D the standard rules, E later copies."""
+    docs, labels = (read_corpus_table(spark, data_dir, table) for table in ("documents", "labels"))
+    marks = {"good": F.col("quality") == 1, "toxic": F.col("toxic") == 1}
+    return audit_filters(docs, dict(zip("ABCD", standard_rules().values())), "E", labels, marks).steps(separator="")
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find for each benchmark item the ten documents with the highest BM25 score."""
+    docs, benchmark = (read_corpus_table(spark, data_dir, table) for table in ("documents", "benchmark"))
+    return search(docs, benchmark)

@@ -16,7 +16,16 @@ from tests.support.compare import assert_same_rows
 pytestmark = pytest.mark.usefixtures("side_by_side")
 
 
-@pytest.mark.parametrize("query", [queries.benchmark_overlap, queries.repeated_lines, queries.repeated_passages])
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.benchmark_overlap,
+        queries.repeated_lines,
+        queries.repeated_passages,
+        queries.filter_interactions,
+        queries.benchmark_search,
+    ],
+)
 def test_a_query_matches_its_definition(spark, sample_dir, query):
     with duckdb.connect() as connection:
         for table in CORPUS_TABLES:
