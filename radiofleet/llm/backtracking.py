@@ -14,7 +14,7 @@ from math import inf
 
 import ahocorasick
 
-_REMEMBERED_PAIRS = 1 << 17
+_REMEMBERED_PAIRS = 1 << 18
 
 
 class Backtracker:

@@ -5,7 +5,7 @@ Both directions run where the rows lie, without a shuffle. The vocabulary is bro
 
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from functools import cached_property
 
 import numpy as np
@@ -18,14 +18,30 @@ from radiofleet.llm.backtracking import Backtracker
 from radiofleet.llm.batches import map_batches, map_texts, run_borders
 from radiofleet.llm.piece_model import SPACE_MARK, Kind, PieceModel
 
-# A worker remembers the ids of so many words, of at most so many characters.
-_REMEMBERED_WORDS = 340_000
+# A worker remembers the ids of so many words, of at most so many characters: about 120 MB.
+_REMEMBERED_WORDS = 690_000
 _REMEMBERED_LENGTH = 32
 
 _ID_TYPE = "i"
 _ESCAPED_BYTE = re.compile("[\udc80-\udcff]")
 
 
+def _word_pattern(pieces: Collection[str]) -> re.Pattern:
+    """A pattern that cuts a text only where no piece could lie across, so that each part merges by itself.
+
+    Vocabularies keep punctuation apart from letters. Cutting there too leaves far fewer different words to work out.
+    """
+    if any(" " in piece.lstrip(" ") for piece in pieces):
+        return re.compile("(?s).+")
+    families: dict[str, frozenset[str]] = {}
+    for piece in pieces:
+        if len(joined := {families.get(character, frozenset(character)) for character in piece.lstrip(" ")}) > 1:
+            family = frozenset().union(*joined)
+            families |= dict.fromkeys(family, family)
+    letters = re.escape("".join(max(families.values(), key=len, default="a")))
+    return re.compile(f" *[{letters}]+| *[^ {letters}]+| +")
+
+
 class _WordIds(dict):
     """The packed ids of each word, worked out when they are first asked for."""
 
@@ -34,9 +50,7 @@ class _WordIds(dict):
         self._ids = {model.pieces[id_].replace(SPACE_MARK, " "): id_ for id_ in normal}
         self._byte_ids = {value: id_ for id_, value in model.byte_values().items()}
         self._backtracker = Backtracker({piece: model.scores[id_] for piece, id_ in self._ids.items()})
-        # Unless a piece reaches from one word into the next, each word merges by itself with the spaces before it.
-        spans_words = any(" " in piece.lstrip(" ") for piece in self._ids)
-        self.words_of = re.compile("(?s).+" if spans_words else " +[^ ]*|[^ ]+").findall
+        self.words_of = _word_pattern(self._ids).findall
 
     def __missing__(self, word: str) -> bytes:
         ids = array(_ID_TYPE)
