@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+RESERVED = "All-Rights-Reserved"
+
 # SPDX identifiers, and the names by which notices call the licences.
 NAMES = {
     "0BSD": ["Zero-Clause BSD License"],
@@ -13,14 +15,17 @@ NAMES = {
     "BSL-1.0": ["Boost Software License, Version 1.0"],
     "CC-BY-4.0": ["Creative Commons Attribution 4.0 International License", "CC BY 4.0"],
     "CC-BY-NC-4.0": ["Creative Commons Attribution-NonCommercial 4.0 International License", "CC BY-NC 4.0"],
+    "CC-BY-NC-ND-4.0": ["Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 License", "CC BY-NC-ND 4.0"],
     "CC-BY-NC-SA-4.0": ["Creative Commons Attribution-NonCommercial-ShareAlike 4.0 License", "CC BY-NC-SA 4.0"],
     "CC-BY-ND-4.0": ["Creative Commons Attribution-NoDerivatives 4.0 International License", "CC BY-ND 4.0"],
     "CC-BY-SA-4.0": ["Creative Commons Attribution-ShareAlike 4.0 International License", "CC BY-SA 4.0"],
     "CC0-1.0": ["CC0 1.0 Universal Public Domain Dedication"],
     "EPL-2.0": ["Eclipse Public License, version 2.0"],
+    "GFDL-1.3": ["GNU Free Documentation License, version 1.3"],
     "GPL-2.0": ["GNU General Public License, version 2", "GPL v2"],
     "GPL-3.0": ["GNU General Public License, version 3", "GPL v3"],
     "ISC": ["ISC License"],
+    "LGPL-2.0": ["GNU Library General Public License, version 2"],
     "LGPL-2.1": ["GNU Lesser General Public License, version 2.1"],
     "LGPL-3.0": ["GNU Lesser General Public License, version 3", "LGPL v3"],
     "MIT": ["MIT License"],
@@ -28,6 +33,24 @@ NAMES = {
     "Unlicense": ["Unlicense"],
 }
 
+# What the identifier of a GNU licence may add about later versions.
+_SCOPES = ("only", "or-later")
+
+# The ways in which a one-line notice gives a name.
+PHRASES = ("{}", "Licensed under the {}", "This work is licensed under the {}", "This project is released under the {}")
+
+# The headings of the long licences' full texts.
+TITLES = {
+    "AGPL-3.0": "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
+    "Apache-2.0": "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
+    "GFDL-1.3": "GNU Free Documentation License Version 1.3, 3 November 2008",
+    "GPL-2.0": "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
+    "GPL-3.0": "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "LGPL-2.0": "GNU LIBRARY GENERAL PUBLIC LICENSE Version 2, June 1991",
+    "LGPL-2.1": "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999",
+    "LGPL-3.0": "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+}
+
 # The published notices and grants of permission.
 _GNU_NOTICE = (
     "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public "
@@ -43,7 +66,7 @@ _BSD_GRANT = (
 )
 WORDING = {
     "AGPL-3.0": _GNU_NOTICE.format("Affero General", "3"),
-    "All-Rights-Reserved": "All rights reserved.",
+    RESERVED: "All rights reserved.",
     "Apache-2.0": (
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
         "compliance with the License. You may obtain a copy of the License. Unless required by applicable law or "
@@ -60,6 +83,7 @@ WORDING = {
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
         "hereby granted, provided that the above copyright notice and this permission notice appear in all copies."
     ),
+    "LGPL-2.0": _GNU_NOTICE.format("Library General", "2"),
     "LGPL-2.1": _GNU_NOTICE.format("Lesser General", "2.1"),
     "LGPL-3.0": _GNU_NOTICE.format("Lesser General", "3"),
     "MIT": (
@@ -70,7 +94,7 @@ WORDING = {
     ),
     "MPL-2.0": (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL "
-        "was not distributed with this file, You can obtain one."
+        "was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."
     ),
     "Unlicense": (
         "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, "
@@ -79,13 +103,51 @@ WORDING = {
     ),
 }
 
+# The disclaimers that usually follow those notices and grants.
+_BSD_DISCLAIMER = (
+    'This software is provided by the copyright holders and contributors "as is" and any express or implied '
+    "warranties, including, but not limited to, the implied warranties of merchantability and fitness for a particular "
+    "purpose are disclaimed. In no event shall the copyright holder or contributors be liable for any direct, "
+    "indirect, incidental, special, exemplary, or consequential damages (including, but not limited to, procurement of "
+    "substitute goods or services; loss of use, data, or profits; or business interruption) however caused and on any "
+    "theory of liability, whether in contract, strict liability, or tort (including negligence or otherwise) arising "
+    "in any way out of the use of this software, even if advised of the possibility of such damage."
+)
+_GNU_DISCLAIMER = (
+    "This program is distributed in the hope that it will be useful, but without any warranty; without even the "
+    "implied warranty of merchantability or fitness for a particular purpose. See the License for more details. You "
+    "should have received a copy of the License along with this program; if not, write to the Free Software Foundation."
+)
+ENDINGS = {
+    **dict.fromkeys(("AGPL-3.0", "GPL-2.0", "GPL-3.0", "LGPL-2.0", "LGPL-2.1", "LGPL-3.0"), _GNU_DISCLAIMER),
+    **dict.fromkeys(("BSD-2-Clause", "BSD-3-Clause"), _BSD_DISCLAIMER),
+    "Apache-2.0": (
+        "Without warranties or conditions of any kind, either express or implied. See the License for the specific "
+        "language governing permissions and limitations under the License."
+    ),
+    "ISC": (
+        'The software is provided "as is" and the author disclaims all warranties with regard to this software '
+        "including all implied warranties of merchantability and fitness. In no event shall the author be liable for "
+        "any special, direct, indirect, or consequential damages or any damages whatsoever."
+    ),
+    "MIT": (
+        "The above copyright notice and this permission notice shall be included in all copies or substantial portions "
+        'of the Software. The software is provided "as is", without warranty of any kind, express or implied, '
+        "including but not limited to the warranties of merchantability, fitness for a particular purpose and "
+        "noninfringement. In no event shall the authors or copyright holders be liable for any claim."
+    ),
+}
+
 
 def builtin_templates(spark: SparkSession) -> DataFrame:
     """Rows of ``license`` and ``text``. Add the licences' full texts to match long licence files as a whole."""
     templates = [
         *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in NAMES),
-        *((spdx, f"Licensed under the {name}") for spdx, names in NAMES.items() for name in names),
+        *((spdx, f"SPDX-License-Identifier: {spdx}-{scope}") for spdx in NAMES if "GPL" in spdx for scope in _SCOPES),
+        *((spdx, phrase.format(name)) for spdx, names in NAMES.items() for name in names for phrase in PHRASES),
+        *TITLES.items(),
         *WORDING.items(),
+        *((spdx, f"{WORDING[spdx]} {ending}") for spdx, ending in ENDINGS.items()),
     ]
     licenses, texts = (F.lit(list(column)) for column in zip(*templates))
     return spark.range(1, numPartitions=1).select(F.inline(F.arrays_zip(licenses, texts))).toDF("license", "text")

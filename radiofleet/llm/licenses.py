@@ -1,15 +1,30 @@
 """Licence scans: match notices to templates by TF-IDF cosine, and inherit licence files down the directory tree."""
 
+import math
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from radiofleet.llm.columns import document_key, indices, let
-from radiofleet.llm.license_templates import builtin_templates
-from radiofleet.sources.scratch import materialize
+from radiofleet.llm.license_templates import RESERVED, builtin_templates
+from radiofleet.sources.scratch import materialize, materialize_outcome
 
 LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)(-[^/]*|\.(txt|md|rst|lesser|lib))?$"
 # Lower-case text is compared with the templates only if it has one of these.
-CUE = r"licen[cs]|copyright|rights reserved|permission|public domain|creative commons|cc[ -]by|cc0|gpl"
+CUE = (
+    r"licen[cs]|copyright|rights reserved|permission|redistribut|proprietary"
+    r"|public domain|creative commons|cc[ -]by|cc0|gpl"
+)
+# Wording that puts a file under some licence or none, whichever that may be, and wording that points to a licence file.
+DECLARATION = (
+    r"(?is)\b(?:licen[cs]ed|released|distributed|governed|subject)\W{1,9}(?:under|by|to)\b.{0,80}?(?:licen[cs]e|gpl)"
+    r"|\blicen[cs]ed\W{1,9}under\b|proprietary\W{1,9}and\W{1,9}confidential|confidential\W{1,9}and\W{1,9}proprietary"
+)
+POINTER = (
+    r"(?s)\b(?i:licen[cs]e|copying)(?:\.\w{2,3})?\W{1,9}file\b|\b(?i:see|file)\b.{0,40}?\b(?:LICEN[CS]E|COPYING)\b"
+)
+UNKNOWN = "unknown"
 
 _COMMENT_BLOCK = r"(?m)(?:^[ \t]*+(?:#|//|/\*|\*|--|;|%).*+\R?)++"
 _DELIMITERS = (('"""', '"""'), ("'''", "'''"), (r"/\*", r"\*/"), ("<!--", "-->"))
@@ -17,13 +32,23 @@ _DELIMITERS = (('"""', '"""'), ("'''", "'''"), (r"/\*", r"\*/"), ("<!--", "-->")
 # the end of the text, which keeps the search linear.
 _BLOCKS = (_COMMENT_BLOCK, *(rf"(?s){opening}.*?(?:{closing}|\z)" for opening, closing in _DELIMITERS))
 _BLANK_LINE = r"\n\s*\n"
+_SPDX_TAG = r"SPDX-License-Identifier:[ \t]*+[\w(][\w.+() -]*+"
+# In a licence file, a title with a version and a paragraph of some length each state terms.
+_STATES_TERMS = r"(?is)licen[cs]e\b.{0,40}?(?:\bv(?:ersion)?\W*+\d|\d\.\d)|\A\s*+(?:\S++\s++){25}"
+_VERSION = r"\d+(?:\.\d+)?"
+_LAST_PARAGRAPH = 2**31 - 1
+# A whole licence file that is less similar to a template may only be quoting it.
+_WHOLE_SIMILARITY = 0.9
+
+# What a notice can be, from the weakest to the strongest.
+_RESERVATION, _DECLARED, _POINTING, _RECOGNISED, _UNKNOWN_TAG = range(5)
 
 
 def _terms(text: Column) -> Column:
     """Words, version numbers without a trailing ``.0``, and the pairs of neighbours among them."""
     spelled = F.regexp_replace(F.replace(F.lower(text), F.lit("licenc"), F.lit("licens")), r"(?<=\d)\.0\b", "")
     return let(
-        F.regexp_extract_all(spelled, F.lit(r"\p{L}+|\d+(?:\.\d+)?"), 0),
+        F.regexp_extract_all(spelled, F.lit(rf"\p{{L}}+|{_VERSION}"), 0),
         lambda words: F.concat(
             words, F.transform(indices(F.size(words) - 1), lambda i: F.concat_ws(" ", words[i], words[i + 1]))
         ),
@@ -35,105 +60,185 @@ def _term_frequencies(texts: DataFrame, *key: str) -> DataFrame:
     return terms.groupBy(*key, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
 
 
-def _template_index(templates: DataFrame) -> DataFrame:
-    """Per ``term``: its ``idf`` among the templates, and ``postings`` with its weight in each one's unit vector."""
-    numbered = templates.select("license", "text").dropna().distinct().withColumn("template", F.xxhash64("*"))
-    idf = 1 + F.log((1 + numbered.count()) / (1 + F.count("*").over(Window.partitionBy("term"))))
+def _template_index(templates: DataFrame) -> tuple[DataFrame, float]:
+    """Per ``term``: its ``idf`` among the templates and its ``postings``. Also the idf of a term that none has.
+
+    A posting has the term's weight in a template's unit vector, and says if it is the template's first number.
+    """
+    version = F.get(F.filter(_terms(F.col("text")), lambda term: term.rlike(rf"\A{_VERSION}\z")), 0)
+    distinct = templates.select("license", "text").dropna().distinct()
+    numbered = distinct.withColumns({"template": F.xxhash64("license", "text"), "version": version})
+    greatest_idf = 1 + math.log(1 + distinct.count())
     weight = F.col("tf") * F.col("idf")
-    posting = F.struct("template", "license", "length", (weight / F.col("length")).alias("unit_weight"))
-    return materialize(
-        _term_frequencies(numbered, "template", "license")
-        .withColumn("idf", idf)
+    template = F.struct("template", "license", "length", F.col("version").isNotNull().alias("has_version"))
+    is_version = F.col("term").eqNullSafe(F.col("version")).alias("is_version")
+    posting = F.struct(template.alias("template"), (weight / F.col("length")).alias("unit_weight"), is_version)
+    index = (
+        _term_frequencies(numbered, "template", "license", "version")
+        .withColumn("idf", greatest_idf - F.log(1 + F.count("*").over(Window.partitionBy("term"))))
         .withColumn("length", F.sqrt(F.sum(weight**2).over(Window.partitionBy("template"))))
         .groupBy("term", "idf")
         .agg(F.collect_list(posting).alias("postings"))
     )
+    return materialize(index), greatest_idf
 
 
-def _best_templates(passages: DataFrame, templates: DataFrame, min_similarity: float) -> DataFrame:
-    """Per ``passage`` that is close to a template: the ``match`` with the closest.
+def _best_templates(passages: DataFrame, templates: DataFrame, min_similarity: float, min_margin: float) -> DataFrame:
+    """Per ``passage`` that is close to one licence and clearly less so to any other: its ``match``.
 
-    Vectors are sparse: a passage meets a template only in the terms that they share. A term of no template tells
-    nothing about licences, so it gets the least weight. ``evidence`` is the length of the template's matched part.
+    Vectors are sparse: a passage meets a template only in the terms that they share. A term of no template is what
+    marks some other licence, so it gets the greatest weight. ``evidence`` is the length of the template's matched part.
     """
-    weight = (F.col("tf") * F.coalesce("idf", F.lit(1.0))).alias("weight")
-    weighted = _term_frequencies(passages, "passage").join(_template_index(templates), "term", "left")
-    # The extra null posting gathers the passage's own length in the same aggregation as its products.
-    posting = F.explode(F.array_append(F.coalesce("postings", F.array()), F.get("postings", -1))).alias("posting")
-    sums = (
-        weighted.select("passage", weight, posting)
-        .groupBy("passage", "posting.template", "posting.license", "posting.length")
-        .agg(F.sum(F.col("weight") * F.coalesce("posting.unit_weight", "weight")).alias("product"))
+    index, greatest_idf = _template_index(templates)
+    weight = F.col("tf") * F.coalesce("idf", F.lit(greatest_idf))
+    terms = materialize(_term_frequencies(passages, "passage"))
+    squares = F.sum(weight**2).alias("square"), F.sum(F.when(F.col("idf").isNotNull(), weight**2)).alias("known")
+    # No cosine exceeds the share of a passage's length that lies in known terms, which rules out most prose.
+    lengths = terms.join(index.drop("postings"), "term", "left").groupBy("passage").agg(*squares)
+    hopeful = materialize(lengths.where(F.col("known") >= min_similarity**2 * F.col("square") - 1e-6))
+
+    similarity = F.round(F.sum(weight * F.col("unit_weight") / F.sqrt("square")), 6).alias("similarity")
+    evidence = F.round(F.col("similarity") * F.col("template.length"), 6).alias("evidence")
+    ranked = F.sort_array(F.collect_list("closest"), asc=False).alias("ranked")
+    best, runner_up = F.col("ranked")[0], F.coalesce(F.get("ranked", 1)["similarity"], F.lit(0.0))
+    match = F.struct(*(best[name].alias(name) for name in ("evidence", "license", "similarity")))
+    return (
+        terms.join(hopeful, "passage")
+        .join(index, "term")
+        .select("*", F.inline("postings"))
+        .groupBy("passage", "template")
+        .agg(similarity, F.bool_or("is_version").alias("names_version"))
+        .where("names_version OR NOT template.has_version")
+        .groupBy("passage", "template.license")
+        .agg(F.max(F.struct("similarity", evidence, "template.license")).alias("closest"))
+        .groupBy("passage")
+        .agg(ranked)
+        .where(best["similarity"] >= F.greatest(F.lit(min_similarity), runner_up + min_margin))
+        .select("passage", match.alias("match"))
     )
-    product, own = F.col("product"), F.col("template").isNull()
-    closest = F.min(F.when(~own, F.struct((-F.round(product, 9)).alias("rank"), "license", "length")))
-    best = sums.groupBy("passage").agg(closest.alias("closest"), F.sqrt(F.max(F.when(own, product))).alias("length"))
-    similarity = F.round(-F.col("closest.rank") / F.col("length"), 6)
-    evidence = F.round(similarity * F.col("closest.length"), 6)
-    match = F.struct(evidence.alias("evidence"), F.col("closest.license"), similarity.alias("similarity"))
-    return best.where(similarity >= min_similarity).select("passage", match.alias("match"))
-
-
-def _cued_runs(paragraphs: Column, cue: str) -> Column:
-    """Each run of consecutive paragraphs that have a cue, such as the clauses of one licence, as one text."""
-
-    def runs(cued: Column) -> Column:
-        places = indices(F.size(cued))
-        firsts, lasts = (
-            F.filter(places, lambda i: cued[i] & ~F.get(cued, i + step).eqNullSafe(True)) for step in (-1, 1)
-        )
-        return F.zip_with(firsts, lasts, lambda i, j: F.array_join(F.slice(paragraphs, i + 1, j - i + 1), "\n\n"))
 
-    return let(F.transform(paragraphs, lambda paragraph: paragraph.rlike(cue)), runs)
+
+def _notice(text: Column, first: Column, last: Column) -> Column:
+    return F.struct(text.alias("text"), first.alias("first"), last.alias("last"))
+
+
+def _in_paragraphs(paragraphs: Column, cue: str) -> Column:
+    """The paragraphs that have a cue, their lines, and each run of them, such as the clauses of one licence."""
+
+    def parts(cued: Column) -> Column:
+        places = F.filter(indices(F.size(cued)), lambda i: cued[i])
+        firsts, lasts = (F.filter(places, lambda i: ~F.get(cued, i + step).eqNullSafe(True)) for step in (-1, 1))
+
+        def run(i: Column, j: Column) -> Column:
+            return _notice(F.array_join(F.slice(paragraphs, i + 1, j - i + 1), "\n\n"), i, j)
+
+        def with_lines(i: Column) -> Column:
+            texts = F.array_append(F.split(paragraphs[i], "\n"), paragraphs[i])
+            return F.transform(texts, lambda text: _notice(text, i, i))
+
+        return F.concat(F.zip_with(firsts, lasts, run), F.flatten(F.transform(places, with_lines)))
+
+    return let(F.transform(paragraphs, lambda paragraph: paragraph.rlike(cue)), parts)
 
 
 def _notices(text: Column, is_license_file: Column, cue: str) -> Column:
-    """The lines, paragraphs, runs of paragraphs, comments and docstrings that have a cue; a licence file also whole."""
+    """The tags, lines, paragraphs, runs of paragraphs, comments and docstrings that have a cue.
+
+    A licence file is taken whole instead of by comments, and only in it do a notice's ``first`` and ``last``
+    paragraph matter.
+    """
     # Inline flags match without a lower-cased copy of the text.
     cue = f"(?i){cue}"
+    blocks = F.concat(*(F.regexp_extract_all(text, F.lit(block), 0) for block in (*_BLOCKS, _SPDX_TAG)))
+    unplaced = F.when(is_license_file, F.array(text)).otherwise(blocks)
     parts = F.concat(
-        F.split(text, "\n"),
-        let(F.split(text, _BLANK_LINE), lambda paragraphs: F.concat(paragraphs, _cued_runs(paragraphs, cue))),
-        *(F.regexp_extract_all(text, F.lit(block), 0) for block in _BLOCKS),
-        F.when(is_license_file, F.array(text)).otherwise(F.array()),
+        let(F.split(text, _BLANK_LINE), lambda paragraphs: _in_paragraphs(paragraphs, cue)),
+        F.transform(unplaced, lambda part: _notice(part, F.lit(0), F.lit(_LAST_PARAGRAPH))),
+    )
+    return F.when(text.rlike(cue), F.filter(parts, lambda part: part["text"].rlike(cue)))
+
+
+def _unknown() -> Column:
+    return F.expr(f"struct(0D AS evidence, '{UNKNOWN}' AS license, double(NULL) AS similarity)")
+
+
+def _own_licenses(notices: DataFrame) -> DataFrame:
+    """Per ``document``: the ``match`` that its notices come to, if any. They carry their own, or null."""
+    text, match, in_license_file = F.col("text"), F.col("match"), F.col("is_license_file")
+    is_tag, is_reserved = text.rlike(rf"\A{_SPDX_TAG}\z"), match["license"] == RESERVED
+    is_whole_file = in_license_file & (F.col("last") == _LAST_PARAGRAPH)
+    # Identifiers that differ in one letter are different licences, so nothing with a tag may be merely similar.
+    needed = F.when(text.contains("SPDX-License-Identifier"), 1).when(is_whole_file, _WHOLE_SIMILARITY).otherwise(0)
+    declares = is_tag | F.when(in_license_file, text.rlike(_STATES_TERMS)).otherwise(text.rlike(DECLARATION))
+    recognised = match.isNotNull() & (match["similarity"] >= needed) & ~is_reserved
+    strength = (
+        F.when(is_tag & ~recognised, _UNKNOWN_TAG)
+        .when(recognised, _RECOGNISED)
+        .when(~in_license_file & text.rlike(POINTER), _POINTING)
+        .when(declares, _DECLARED)
+        .when(is_reserved, _RESERVATION)
     )
-    return F.when(text.rlike(cue), F.array_distinct(F.filter(parts, lambda part: part.rlike(cue))))
+    outcome = F.when(strength.isin(_RECOGNISED, _RESERVATION), match).otherwise(_unknown())
+    first, last = (F.when(in_license_file, F.col(name)).otherwise(0).alias(name) for name in ("first", "last"))
+    finding = F.struct(strength.alias("strength"), outcome.alias("match"))
+    findings = (
+        notices.select("document", first, last, finding.alias("best"))
+        .where("best.strength IS NOT NULL")
+        .groupBy("document", "first", "last")
+        .agg(F.max("best").alias("best"))
+    )
+    # What a licence file says after its first statement of terms, such as the licences of others, is left out.
+    states_terms = F.col("best.strength") > _RESERVATION
+    lead = F.min(F.when(states_terms, F.col("last"))).over(Window.partitionBy("document"))
+    leading = findings.withColumn("lead", lead).where("lead IS NULL OR first <= lead")
+    decided = leading.groupBy("document").agg(F.max("best").alias("best"))
+    return decided.where(F.col("best.strength") != _POINTING).select("document", "best.match")
 
 
 def _nearest_license_files(files: DataFrame) -> DataFrame:
-    """Per ``folder`` with a recognised licence file in or above it: the best one of the nearest such, ``inherited``."""
-    grant = F.struct("match", "path")
+    """Per ``folder`` with a licence file in or above it: the most plainly named of the nearest such, ``inherited``."""
+    grant = F.max_by(F.struct("match", "path"), F.struct(-F.length("path"), "path", "match"))
     licensed = files.where("is_license_file AND match IS NOT NULL").groupBy(F.col("folder").alias("ancestor"))
     ancestor = F.col("folder").withField("names", F.slice("folder.names", 1, F.col("depth")))
     return (
         files.select("folder")
         .distinct()
         .withColumn("depth", F.explode(indices(F.array_size("folder.names") + 1)))
-        .join(materialize(licensed.agg(F.max(grant).alias("grant"))), ancestor == F.col("ancestor"))
+        .join(materialize(licensed.agg(grant.alias("grant"))), ancestor == F.col("ancestor"))
         .groupBy("folder")
         .agg(F.max_by("grant", "depth").alias("inherited"))
     )
 
 
 def scan_licenses(
-    files: DataFrame, templates: DataFrame | None = None, min_similarity: float = 0.6, cue: str = CUE
+    files: DataFrame,
+    templates: DataFrame | None = None,
+    min_similarity: float = 0.6,
+    min_margin: float = 0.005,
+    cue: str = CUE,
 ) -> DataFrame:
     """Per row: ``doc_id``, ``repo``, ``path``, ``license``, ``similarity``, ``origin`` and ``license_path``.
 
-    ``files`` has ``doc_id``, ``repo``, ``path`` and ``text``; ``templates`` has ``license`` and ``text``. Each notice
-    of a file is matched to the template with the highest cosine, and the match that covers the most wording decides.
-    Then ``origin`` is ``license_file`` or ``header``. A file without a match has the licence of the nearest licence
-    file in or above its folder, ``inherited``, or else ``none``. ``license_path`` names the file that decided.
-    Texts are read once, only their notices are shuffled, and a notice is scored once however many files have it.
+    ``files`` has ``doc_id``, ``repo``, ``path`` and ``text``; ``templates`` has ``license`` and ``text``. A notice
+    matches the template with the highest cosine, if it has that template's first number and no other licence comes
+    within ``min_margin``. Of a file's matches, the one that covers the most wording decides; in a licence file, only
+    those count that begin with its first statement of terms. Then ``origin`` is ``license_file`` or ``header``.
+
+    A licence file, SPDX tag or declaration that matches nothing gives the licence ``unknown``, which is inherited like
+    any other. A pointer to the licence file outweighs such a declaration, and a bare "All rights reserved".
+
+    A file without a licence of its own has that of the nearest licence file in or above its folder, ``inherited``, or
+    else ``none``. ``license_path`` names the file that decided. Texts are read once, only their notices are shuffled,
+    and a notice is scored once however many files have it.
 
-    - A null or empty text has no notice and can inherit. Long texts are searched whole.
+    - A null or empty text has no notice and can inherit, even in a licence file. Long texts are searched whole.
     - A null ``repo`` is a repository. A file with a null ``path`` inherits nothing, and a null ``doc_id`` is passed on.
-    - An unrecognised licence file is passed over. Of equally close templates the first licence by name wins, and
-      of notices or licence files with equal evidence the last. Repeated rows are each returned.
-    - An empty table gives an empty result, and with no templates nothing is licensed. Other columns are ignored.
+    - Equally close licences make no match. Of notices with equal evidence the last licence by name wins, and of a
+      folder's licence files that with the shortest name. Repeated rows are each returned.
+    - An empty table gives an empty result, and with no templates nothing is recognised. Other columns are ignored.
     """
     path, text = F.col("path"), F.col("text")
-    is_license_file = F.coalesce(path.rlike(LICENSE_FILE), F.lit(False))
+    is_license_file = F.coalesce(path.rlike(LICENSE_FILE) & text.rlike(r"\S"), F.lit(False))
     names = F.filter(F.split(F.regexp_replace(path, "[^/]*$", ""), "/"), lambda name: ~name.isin("", "."))
     scanned = materialize(
         files.select(
@@ -144,11 +249,14 @@ def scan_licenses(
             _notices(text, is_license_file, cue).alias("notices"),
         )
     )
-    notices = scanned.select("document", F.explode("notices").alias("text")).withColumn("passage", F.md5(text))
+    notices = scanned.select("document", "is_license_file", F.inline("notices")).withColumn("passage", F.md5(text))
     templates = builtin_templates(files.sparkSession) if templates is None else templates
-    matches = materialize(_best_templates(notices.select("passage", "text").distinct(), templates, min_similarity))
-    own = notices.join(matches, "passage").groupBy("document").agg(F.max("match").alias("match"))
-    matched = materialize(scanned.drop("notices").join(materialize(own), "document", "left"))
+    passages = notices.select("passage", "text").distinct()
+    scoring = partial(_best_templates, passages, templates, min_similarity, min_margin)
+    matches = materialize_outcome(files.sparkSession, scoring)
+    own = materialize(_own_licenses(notices.join(matches, "passage", "left")))
+    match = F.coalesce("match", F.when(F.col("is_license_file"), _unknown()))
+    matched = materialize(scanned.drop("notices").join(own, "document", "left").withColumn("match", match))
 
     has_match = F.col("match").isNotNull()
     grant = F.when(has_match, F.struct("match", "path")).otherwise(F.col("inherited"))

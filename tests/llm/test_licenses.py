@@ -4,10 +4,11 @@ import math
 import re
 import textwrap
 from collections import Counter
+from random import Random
 
 import pytest
 
-from radiofleet.llm.license_templates import WORDING, builtin_templates
+from radiofleet.llm.license_templates import ENDINGS, TITLES, WORDING, builtin_templates
 from radiofleet.llm.licenses import scan_licenses
 from tests.llm import brute_force
 from tests.llm.corpus import documents, odd_texts, prose, with_clashing_columns
@@ -37,7 +38,10 @@ def test_a_notice_wins_and_otherwise_the_nearest_licence_file_above(spark):
         ("Licensed under CC BY-NC 4.0.", "one", "docs/COPYING.md", "CC-BY-NC-4.0", "license_file", "docs/COPYING.md"),
         ("plain", "one", "/docs//./img/x.svg", "CC-BY-NC-4.0", "inherited", "docs/COPYING.md"),
         ("plain", "one", "docs-old/x.md", *from_root),
-        ("Ask us for a licence.", "one", "a/LICENSE", *from_root),
+        ("Ask us for a licence.", "one", "ask/LICENSE", "unknown", "license_file", "ask/LICENSE"),
+        (WORDING["MIT"], "one", "ask/LICENSE-others", "MIT", "license_file", "ask/LICENSE-others"),
+        ("plain", "one", "ask/b/x.py", "unknown", "inherited", "ask/LICENSE"),
+        (" \n", "one", "a/LICENSE", *from_root),
         (bsd, "one", "a/license.py", "BSD-3-Clause", "header", "a/license.py"),
         ("// SPDX-License-Identifier: Apache-2.0", "one", "b.c", "Apache-2.0", "header", "b.c"),
         (late, "one", "long.txt", "GPL-2.0", "header", "long.txt"),
@@ -77,28 +81,68 @@ def test_every_builtin_template_is_closest_to_itself(spark):
     assert_same_rows(scanned.select("doc_id", "license", "similarity"), expected)
 
 
-def test_similarity_is_the_cosine_of_tf_idf_vectors_and_ties_go_to_the_first_name(spark):
-    templates = {"B": "license to use use and share", "A": "license to use use and share", "C": "license to look only"}
-    notice = "a license to use and to share"
+def test_what_is_not_recognised_is_unknown_and_never_a_more_permissive_licence(spark):
+    # Made-up files, in the usual wording of real ones.
+    bsd = f"Copyright Nobody.\nAll rights reserved.\n\n{WORDING['BSD-3-Clause']}\n\n{ENDINGS['BSD-3-Clause'].upper()}"
+    tags = dict.fromkeys(["SSPL-1.0", "BUSL-1.1", "Zlib", "LicenseRef-Proprietary", "MIT-0", "BSD-4-Clause"], "unknown")
+    tags |= {"CC-BY-NC-ND-4.0": "CC-BY-NC-ND-4.0", "GPL-2.0-or-later": "GPL-2.0", "MIT AND Foo": "unknown"}
+    headers = {f"/* SPDX-License-Identifier: {tag} */\nint x;": name for tag, name in tags.items()} | {
+        "// Copyright 2009 Nobody. All rights reserved.\n// Use of this source code is governed by a BSD-style\n"
+        "// license that can be found in the LICENSE file.": "BSD-3-Clause",
+        "# Copyright Nobody.\n# All rights reserved.": "All-Rights-Reserved",
+        "# Licensed under the Apache License, Version 1.1": "unknown",
+        "Licensed under CC BY-NC 3.0": "unknown",
+        "# Released under the Frobnicator Community\n# License.": "unknown",
+        "/* Proprietary and confidential. */": "unknown",
+    }
+    titles = {
+        "MOZILLA PUBLIC LICENSE\nVersion 1.1": "unknown",
+        "GNU GENERAL PUBLIC LICENSE\nVersion 1, February 1989": "unknown",
+        "Server Side Public License\nVERSION 1, OCTOBER 16, 2018": "unknown",
+        f"No licence is given to {prose(0, 30)}": "unknown",
+        **{title.replace(" Version", "\n  Version"): name for name, title in TITLES.items()},
+    }
+    appendix = "\n\n----\n\n".join(["", WORDING["Apache-2.0"], WORDING["GPL-2.0"], bsd])
+    tree = [(bsd, "LICENSE", "BSD-3-Clause"), *((text, "file.c", name) for text, name in headers.items())]
+    tree += [(title + appendix, "vendor/COPYING", name) for title, name in titles.items()]
+    scanned = scan_licenses(files(spark, [(number, text, "r", path) for number, (text, path, _) in enumerate(tree)]))
+    assert_same_rows(scanned.select("doc_id", "license"), [(number, row[2]) for number, row in enumerate(tree)])
+
+
+def test_matches_are_those_of_plain_tf_idf_cosines_and_a_tie_is_no_match(spark):
+    random, words = Random(0), prose(0, 30).split()
+    templates = {name: " ".join(["license", *random.choices(words[:20], k=12)]) for name in "ABCDE"}
+    templates["twin of A"] = templates["A"]
+    notices = [
+        "license " + " ".join(word if random.random() > noise else random.choice(words) for word in text.split()[1:])
+        for text in templates.values()
+        for noise in (0, 0.05, 0.1, 0.15, 0.2, 0.3, 0.5, 0.9)
+    ]
 
     def terms(text):
         return Counter(brute_force.windows(text.split(), 1) + brute_force.windows(text.split(), 2))
 
-    def vector(text):
+    def unit_vector(text):
         holders = Counter(term for template in templates.values() for term in terms(template))
-        idf = {term: 1 + math.log((1 + len(templates)) / (1 + count)) for term, count in holders.items()}
-        return {term: (1 + math.log(count)) * idf.get(term, 1) for term, count in terms(text).items()}
+        idf = {term: 1 + math.log((1 + len(templates)) / (1 + holders[term])) for term in terms(text)}
+        weights = {term: (1 + math.log(count)) * idf[term] for term, count in terms(text).items()}
+        return Counter({term: weight / math.hypot(*weights.values()) for term, weight in weights.items()})
+
+    def match(notice):
+        def cosine(template):
+            return round(sum(weight * unit_vector(template)[term] for term, weight in unit_vector(notice).items()), 6)
+
+        (second, _), (best, name) = sorted((cosine(text), name) for name, text in templates.items())[-2:]
+        return (name, best) if best >= max(0.5, second + 0.005) else (None, None)
 
-    one, other = vector(notice), vector(templates["A"])
-    product = sum(weight * other.get(term, 0) for term, weight in one.items())
-    cosine = product / math.hypot(*one.values()) / math.hypot(*other.values())
     given = spark.createDataFrame(list(templates.items()), "license string, text string")
-    found = scan_licenses(files(spark, [(1, notice, "r", "f")]), given, min_similarity=0.1).first()
-    assert found.license == "A"
-    assert found.similarity == pytest.approx(cosine, abs=1e-6)
+    found = scan_licenses(files(spark, [(*row, "r", "f") for row in enumerate(notices)]), given, min_similarity=0.5)
+    expected = [(number, *match(notice)) for number, notice in enumerate(notices)]
+    assert {name for _, name, _ in expected} == {None, *"BCDE"}
+    assert_same_rows(found.select("doc_id", "license", "similarity"), expected)
 
 
 def test_no_files_and_no_templates(spark):
     assert scan_licenses(files(spark, [])).isEmpty()
     unmatched = scan_licenses(files(spark, [(1, "MIT License", "r", "LICENSE")]), builtin_templates(spark).limit(0))
-    assert_same_rows(unmatched.select("license", "origin"), [(None, "none")])
+    assert_same_rows(unmatched.select("license", "origin"), [("unknown", "license_file")])
