@@ -7,6 +7,9 @@ coordinate (Boudt, Rousseeuw, Vanduffel and Verdonck, 2020).
 
 A step is one aggregation over all points. Moments are summed per narrow band of distance, and the nearest
 bands are added up, so the shuffle holds a bounded number of rows per group and task whatever a group's size.
+
+A few points cannot show what is usual for them. Groups may therefore be nested, and each then also counts some
+imaginary points that are spread like the group around it. These decide for a small group and fade as it grows.
 """
 
 import math
@@ -25,6 +28,8 @@ _BANDS_PER_LOG_UNIT = 32
 _REWEIGHTING_SHARE = 0.975
 # Steps end once no determinant falls by more than this share.
 _TOLERANCE = 0.01
+# A group borrows this many points from the one around it, divided by the number of its own.
+PRIOR_POINTS = 200
 
 
 def chi_square_cdf(value: float, dof: int) -> float:
@@ -125,25 +130,46 @@ class _Estimator:
         return self.estimate(moments, consistency_factor(support, self.size))
 
     def reweight(self, points: DataFrame, estimates: DataFrame) -> DataFrame:
-        """Estimate from all the points that fit the better start, which is more precise than the raw MCD."""
+        """The moments of all the points that fit the better start, which are more precise than the raw MCD's."""
         rank = F.row_number().over(Window.partitionBy("group").orderBy("scatter.log_determinant", "start"))
         best = materialize(estimates.withColumn("rank", rank).where("rank = 1"))
         fits = self.squared_distance <= chi_square_quantile(_REWEIGHTING_SHARE, self.size)
-        moments = join_groups(points, best, ["group"]).where(fits).groupBy("group").agg(self.moments)
-        return self.estimate(moments, consistency_factor(_REWEIGHTING_SHARE, self.size))
+        return materialize(join_groups(points, best, ["group"]).where(fits).groupBy("group").agg(self.moments))
+
+
+def _cut_to(level: int, nesting: Sequence[str]) -> Column:
+    """The group of all that agree with a row's ``group`` in its first so many fields."""
+    fields = (F.when(F.lit(place < level), F.col("group")[name]).alias(name) for place, name in enumerate(nesting))
+    return F.struct(*fields, F.lit(level).alias("_level")) if nesting else F.col("group")
+
+
+def _with_priors(moments: DataFrame, nesting: Sequence[str]) -> DataFrame:
+    """The moments of the innermost groups, with those that each level borrows from the one around it."""
+    weight = PRIOR_POINTS / F.col("moments")[0] / F.col("prior")[0]
+    summed = F.zip_with("moments", "prior", lambda own, borrowed: own + weight * borrowed)
+    outer = moments.where("group._level = 0")
+    for level in range(1, len(nesting) + 1):
+        priors = outer.select(F.col("group").alias("outer"), F.col("moments").alias("prior"))
+        inner = moments.where(f"group._level = {level}").withColumn("outer", _cut_to(level - 1, nesting))
+        outer = inner.join(priors, "outer").select("group", summed.alias("moments"))
+    return outer
 
 
-def robust_distances(rows: DataFrame, floors: Sequence[float], support: float = 0.75) -> DataFrame:
+def robust_distances(
+    rows: DataFrame, floors: Sequence[float], support: float = 0.75, nesting: Sequence[str] = ()
+) -> DataFrame:
     """Add the Mahalanobis ``distance`` of each row's ``vector`` from the reweighted MCD of its ``group``.
 
     ``floors`` holds the least standard deviation of each coordinate, and ``support`` is the share of points
-    that the estimate rests on. A null vector takes no part and gets a null distance. The rows are read once
-    per step, so they should be a stored table.
+    that the estimate rests on. If ``group`` is a struct of nested groups, ``nesting`` names its fields from the
+    outermost on. A null vector takes no part and gets a null distance. The rows are read once per step, so they
+    should be a stored table.
     """
     if not 0.5 <= support < 1 or min(floors) <= 0:
         raise ValueError("the support must be from 0.5 to below 1, and the floors positive")
     estimator = _Estimator(floors)
-    points = rows.where(F.col("vector").isNotNull()).select("group", "vector")
+    levels = [_cut_to(level, nesting) for level in range(len(nesting) + 1)]
+    points = rows.where(F.col("vector").isNotNull()).select(F.explode(F.array(*levels)).alias("group"), "vector")
     # A first step to the nearer half sheds a cluster of outliers that would hold on to a larger share.
     halves = estimator.concentrate(points, estimator.starts(points), 0.5)
     estimates = _without_history(estimator.concentrate(points, halves, support))
@@ -151,5 +177,8 @@ def robust_distances(rows: DataFrame, floors: Sequence[float], support: float =
         estimates = estimator.concentrate(points, estimates, support)
         if estimates.where(F.col("before") - F.col("scatter.log_determinant") > _TOLERANCE).isEmpty():
             break
-    fitted = rows.join(estimator.reweight(points, estimates), "group", "left")
+    moments = estimator.reweight(points, estimates)
+    factor = consistency_factor(_REWEIGHTING_SHARE, len(floors))
+    final = estimator.estimate(_with_priors(moments, nesting) if nesting else moments, factor)
+    fitted = rows.join(final.withColumnRenamed("group", "_own"), levels[-1] == F.col("_own"), "left")
     return fitted.select(*rows.columns, F.sqrt(estimator.squared_distance).alias("distance"))

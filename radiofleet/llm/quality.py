@@ -103,7 +103,8 @@ def judge_quality(
 
     - Null and empty texts fail the base rules and have a null distance. Long texts are counted whole.
     - Null is a value of a ``by`` column like any other, and a null ``doc_id`` is passed on.
-    - Repeated rows all count, and equal vectors of a group get one verdict. A group of under four has no outliers.
+    - Repeated rows all count, and equal vectors of a group get one verdict.
+    - A small group is judged mostly by the one around it, as a new source by its language, and that by the corpus.
     - An empty table gives an empty result. Other columns are ignored.
     """
     n_words = F.col("n_words")
@@ -114,5 +115,5 @@ def judge_quality(
 
     floors = [WORD_LENGTH_FLOOR, *(floor for _, _, floor in SHARES)]
     limit = math.sqrt(chi_square_quantile(confidence, len(floors)))
-    judged = robust_distances(materialize(measured), floors, support)
+    judged = robust_distances(materialize(measured), floors, support, nesting=by)
     return judged.withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= limit)).drop("group", "vector")

@@ -1,11 +1,13 @@
 """Text statistics, robust estimates and the verdicts that follow from them."""
 
+from random import Random
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from radiofleet.llm.covariance import chi_square_quantile, consistency_factor, robust_distances
-from radiofleet.llm.quality import judge_quality
+from radiofleet.llm.quality import SHARES, WORD_LENGTH_FLOOR, judge_quality
 from radiofleet.llm.queries import quality_outliers
 from radiofleet.sources.scratch import materialize
 from tests.llm import brute_force
@@ -76,6 +78,37 @@ def test_odd_rows_are_counted_exactly_and_outliers_are_relative_to_their_group(s
     assert judged.where("kept IS NULL OR base_failed != (distance IS NULL)").isEmpty()
 
 
+def test_junk_is_rejected_in_a_source_of_one_or_three_and_plain_text_is_not(spark):
+    rows = [(number, prose(number, 80), "en", "large") for number in range(150)]
+    # Deliberately corrupted text, made up for the test.
+    junk = prose(0, 80).replace(" ", "###$$$%%%&&&*** ")
+    rows += [(200, junk, "en", "alone"), (201, junk, "en", "trio"), (202, junk, None, "unlabelled")]
+    rows += [(300 + number, prose(-number, 80), "en", source) for number, source in enumerate(["trio", "trio", "new"])]
+    assert_same_rows(judge_quality(documents(spark, rows)).where("NOT kept").select("doc_id"), [(200,), (201,), (202,)])
+
+
+def test_verdicts_match_a_plain_search_for_the_least_determinant(spark):
+    random = Random(0)
+    # Made-up texts, of which a fifth have a random share of their words in capitals or followed by symbols.
+    spoilers = [str.upper, "{}#&".format, *[str] * 8] * 30
+    texts = [
+        " ".join(spoil(word) if random.random() < share else word for word in prose(number, 90).split())
+        for number, (spoil, share) in enumerate((spoil, random.random() ** 2) for spoil in spoilers)
+    ]
+
+    def vector(text):
+        n_words, n_chars, n_symbols, _, n_repeated = brute_force.quality_counts(text)
+        symbols, capitals = n_symbols / n_chars, sum(map(str.isupper, text)) / n_chars
+        shares = symbols, capitals, symbols, n_repeated / n_words, 0
+        return np.log(n_chars / n_words), *np.arcsin(np.sqrt(shares))
+
+    floors = np.array([WORD_LENGTH_FLOOR, *(floor for _, _, floor in SHARES)])
+    excess = searched_distances(np.array(list(map(vector, texts))), floors) / np.sqrt(22.458) - 1
+    kept = judge_quality(documents(spark, enumerate(texts))).orderBy("doc_id").toPandas()["kept"].to_numpy()
+    is_clear = abs(excess) > 0.03
+    assert is_clear.mean() > 0.98 and 20 < (~kept).sum() < 60 and (kept == (excess < 0))[is_clear].all()
+
+
 def test_an_empty_table_gives_no_verdicts(spark):
     assert judge_quality(documents(spark, [])).isEmpty()
 
