@@ -1,9 +1,12 @@
 """Toxicity by multiple-instance learning: a document is a bag of sentences, and it is toxic if one of them is.
 
-A sentence's score is a logistic function of the *cues* in it, the words and word beginnings that are much more
-common in toxic documents. Scores are combined by noisy-or, with a leak for toxicity that no cue explains. Only
+A sentence's score is a logistic function of the *cues* in it: the words, word beginnings and word pairs that are much
+more common in toxic documents. Scores are combined by noisy-or, with a leak for toxicity that no cue explains. Only
 documents are labelled, yet maximising their likelihood teaches the sentence scores, which then locate the
 offending sentences. A sentence without a cue scores 0, so length alone never makes a text toxic.
+
+A mild cue means little by itself and much in a text that is thick with cues. So weights are learned for two
+*readings*, of the sentence alone and with its share of the whole text's cues, and a sentence gets the higher score.
 """
 
 from dataclasses import dataclass
@@ -16,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from radiofleet.llm.batches import lists_by_row, map_texts, run_borders, structs, text_function
-from radiofleet.llm.tokens import Words
+from radiofleet.llm.tokens import Words, gram_hashes
 from radiofleet.sources.scratch import materialize, scratch_scope
 
 # Letters, digits, everything beyond ASCII, and the signs that stand in for letters in disguised words.
@@ -24,10 +27,16 @@ TOKEN = r"[^\x00-\x23\x25-\x29\x2B-\x2F\x3A-\x3F\x5B-\x60\x7B-\x7F]+"
 SENTENCE_ENDS = b".!?\n"
 # Beginnings of these many bytes let a cue carry over to other forms of its word.
 PREFIX_BYTES = range(4, 12)
+# Features are hashed into a vector of this width, which bounds the model however many of them are cues.
+FEATURE_SLOTS = 1 << 26
+# Per reading: a sentence also counts the cues that so many words of its text have on average.
+CONTEXT_WORDS = (0, 100)
 
 _ENDS_SENTENCE = np.isin(np.arange(256), list(SENTENCE_ENDS))
 _LOOKUP_MASK = (1 << 20) - 1
 _SENTENCE_BIAS = -7.0
+# Keeps a very short text from looking dense.
+_PADDING_WORDS = 20
 _FIT_STEPS = 300
 _STEP_SIZE = 0.2
 _VERDICT = "score double, offending array<struct<number: int, score: double, text: string>>"
@@ -52,11 +61,12 @@ class _Sentences:
         return self.words.rows()[self.first[:-1]]
 
     def features(self) -> tuple[np.ndarray, np.ndarray]:
-        """The sentence and hash of every word, and of every beginning that a word is long enough for."""
+        """The sentence and slot of every word, of each beginning that it is long enough for, and of every word pair."""
         sentence = np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
-        whole = (np.arange(len(sentence)), self.words.hashes())
-        word, hashes = map(np.concatenate, zip(whole, *map(self.words.beginnings, PREFIX_BYTES)))
-        return sentence[word], hashes.view(np.int64)
+        of_words, paired = self.words.hashes(), np.flatnonzero(sentence[1:] == sentence[:-1])
+        whole, pairs = (np.arange(len(sentence)), of_words), (paired, gram_hashes(of_words, 2)[paired])
+        word, hashes = map(np.concatenate, zip(whole, pairs, *map(self.words.beginnings, PREFIX_BYTES)))
+        return sentence[word], hashes.view(np.int64) & (FEATURE_SLOTS - 1)
 
     def occurrences(self, cues: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The distinct pairs of a sentence and the index of one of the sorted cues in it, by sentence."""
@@ -83,7 +93,14 @@ def _bags(batch: pa.RecordBatch, cues: np.ndarray) -> pa.RecordBatch:
     sentences = _Sentences.of(pc.utf8_lower(batch["text"]))
     sentence, cue = sentences.occurrences(cues)
     found = structs(opens=np.diff(sentence, prepend=-1) > 0, cue=cue.astype(np.int32))
-    return batch.drop_columns("text").append_column("bag", lists_by_row(sentences.rows()[sentence], len(batch), found))
+    sized = batch.drop_columns("text").append_column("n_words", pa.array(sentences.words.counts()))
+    return sized.append_column("bag", lists_by_row(sentences.rows()[sentence], len(batch), found))
+
+
+def _in_context(values: np.ndarray, texts: np.ndarray, n_words: np.ndarray, context_words: int) -> np.ndarray:
+    """Add to each sentence's value a share of the sum over its text. Being symmetric, this also carries gradients."""
+    shares = context_words / (n_words + _PADDING_WORDS)
+    return values + (shares * np.bincount(texts, values, len(n_words)))[texts]
 
 
 def _hazards(logits: np.ndarray) -> np.ndarray:
@@ -97,7 +114,7 @@ def _chances(hazards: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The sorted hashes of the ``cues``, their ``weights``, and the hazard of a text without any, the ``leak``."""
+    """The sorted slots of the ``cues``, their ``weights`` per reading, and the ``leak``: the hazard of no cue."""
 
     cues: np.ndarray
     weights: np.ndarray
@@ -107,7 +124,8 @@ class ToxicityModel:
         """A struct of the text's ``score`` and its ``offending`` sentences, with their number from 0 and score.
 
         It depends on the whole text and on nothing else, so repeated rows agree and other columns do not matter.
-        A null or empty text has no sentence and gets the lowest score, that of the leak.
+        A null or empty text has no sentence and gets the lowest score, that of the leak. Sentences with equal
+        scores are all listed, in the order of the text, as is one that just reaches ``min_sentence_score``.
         """
         return text_function(partial(self._judge, min_sentence_score=min_sentence_score), _VERDICT, text)
 
@@ -115,8 +133,12 @@ class ToxicityModel:
         sentences = _Sentences.of(pc.utf8_lower(batch["text"]))
         sentence, cue = sentences.occurrences(self.cues)
         cued, index = np.unique(sentence, return_inverse=True)
-        hazards = _hazards(_SENTENCE_BIAS + np.bincount(index, self.weights[cue]))
         rows = sentences.rows()
+        readings = [
+            _in_context(np.bincount(index, weights[cue]), rows[cued], sentences.words.counts(), context_words)
+            for weights, context_words in zip(self.weights, CONTEXT_WORDS)
+        ]
+        hazards = _hazards(_SENTENCE_BIAS + np.max(readings, axis=0))
         scores = _chances(self.leak + np.bincount(rows[cued], hazards, len(batch)))
 
         offends = _chances(hazards) >= min_sentence_score
@@ -129,8 +151,8 @@ class ToxicityModel:
         return pa.record_batch({"score": scores, "offending": lists_by_row(rows[found], len(batch), offending)})
 
 
-def _select_cues(sample: DataFrame, n_clean: int, n_toxic: int, max_cues: int, min_evidence: float) -> np.ndarray:
-    """The features that are most surely, by the G statistic, at least twice as common in toxic documents."""
+def _select_cues(sample: DataFrame, n_clean: int, n_toxic: int, min_evidence: float) -> np.ndarray:
+    """All features that are surely, by the G statistic, at least twice as common in toxic documents."""
     counts = map_texts(sample, _count_features, "feature long, clean long, toxic long")
     clean, toxic = F.sum("clean"), F.sum("toxic")
     toxic_share = 2 * n_toxic / (2 * n_toxic + n_clean)
@@ -139,8 +161,8 @@ def _select_cues(sample: DataFrame, n_clean: int, n_toxic: int, max_cues: int, m
         return F.when(seen > 0, 2 * seen * F.log(seen / ((clean + toxic) * share))).otherwise(0)
 
     evidence = F.when(toxic > (clean + toxic) * toxic_share, term(toxic, toxic_share) + term(clean, 1 - toxic_share))
-    ranked = counts.groupBy("feature").agg(evidence.alias("evidence")).where(F.col("evidence") >= min_evidence)
-    return np.sort(ranked.orderBy(F.desc("evidence"), "feature").limit(max_cues).toArrow()["feature"].to_numpy())
+    cues = counts.groupBy("feature").agg(evidence.alias("evidence")).where(F.col("evidence") >= min_evidence)
+    return np.sort(cues.select("feature").toArrow()["feature"].to_numpy())
 
 
 def _collect_bags(bags: DataFrame, max_occurrences: int) -> pa.Table:
@@ -151,34 +173,36 @@ def _collect_bags(bags: DataFrame, max_occurrences: int) -> pa.Table:
     return (bags.where(turn < int(left_out[0])) if len(left_out) else bags).toArrow().sort_by("draw")
 
 
-def _maximise_likelihood(bags: pa.Table, cues: np.ndarray, class_weights: np.ndarray, penalty: float) -> ToxicityModel:
+def _maximise_likelihood(
+    bags: pa.Table, n_cues: int, class_weights: np.ndarray, penalty: float, context_words: int
+) -> tuple[np.ndarray, float]:
     """Fit non-negative cue weights and the leak by Adam, with an L1 penalty that gives up the cues not needed."""
     toxic, lists = bags["toxic"].to_numpy(), bags["bag"].combine_chunks()
     opens, cue = (field.to_numpy(zero_copy_only=False) for field in lists.flatten().flatten())
     sentence, bag = np.cumsum(opens) - 1, lists.value_parent_indices().to_numpy()[opens]
+    read = partial(_in_context, texts=bag, n_words=bags["n_words"].to_numpy(), context_words=context_words)
 
     # The last parameter is the logit of the leak.
-    parameters = np.append(np.ones(len(cues)), -3.0)
+    parameters = np.append(np.ones(n_cues), -3.0)
     mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, _FIT_STEPS + 1):
-        hazards, leak = _hazards(_SENTENCE_BIAS + np.bincount(sentence, parameters[cue])), _hazards(parameters[-1])
+        hazards = _hazards(_SENTENCE_BIAS + read(np.bincount(sentence, parameters[cue])))
+        leak = _hazards(parameters[-1])
         scores = _chances(leak + np.bincount(bag, hazards, len(toxic)))
         slopes = class_weights[toxic] * (1 - toxic / scores)
-        by_cue = np.bincount(cue, (slopes[bag] * _chances(hazards))[sentence], len(cues)) + penalty
+        by_cue = np.bincount(cue, read(slopes[bag] * _chances(hazards))[sentence], n_cues) + penalty
         gradient = np.append(by_cue, slopes.sum() * _chances(leak))
         mean += 0.1 * (gradient - mean)
         square += 0.05 * (gradient**2 - square)
         parameters -= _STEP_SIZE * (1 - step / _FIT_STEPS) * mean / (np.sqrt(square) + 1e-6)
         parameters[:-1] = np.maximum(parameters[:-1], 0)
-    used = parameters[:-1] > 0
-    return ToxicityModel(cues[used], parameters[:-1][used], float(_hazards(parameters[-1])))
+    return parameters[:-1], float(_hazards(parameters[-1]))
 
 
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     documents_per_class: int = 10_000,
-    max_cues: int = 20_000,
     max_occurrences: int = 2_000_000,
     min_evidence: float = 6.0,
     penalty: float = 0.8,
@@ -186,7 +210,7 @@ def fit_toxicity(
     """Learn from the texts of ``docs`` whose ``doc_id`` has a ``toxic`` of 0 or 1 in ``labels``.
 
     At most ``documents_per_class`` ids of each label are drawn by hash, and weighted back to the labels' own
-    proportions. Spark counts the features of their whole texts and picks at most ``max_cues``. Only the documents'
+    proportions. Spark counts the features of their whole texts and keeps every cue. Only the documents'
     cue occurrences are collected, and of those only whole documents up to ``max_occurrences`` in all.
 
     Null ids and labels teach nothing, an id with both labels is toxic, and repeated rows of ``docs`` count each time.
@@ -202,9 +226,13 @@ def fit_toxicity(
         by_class = [F.count_if(label == value) for value in (0, 1)]
         n_labelled, n_sampled = (np.array(rows.agg(*by_class).first()) for rows in (verdicts, sample))
         if not n_sampled.all():
-            return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), 0.0)
+            return ToxicityModel(np.zeros(0, np.int64), np.zeros((len(CONTEXT_WORDS), 0)), 0.0)
 
-        cues = _select_cues(sample, *n_sampled.tolist(), max_cues, min_evidence)
-        schema = "draw long, toxic int, bag array<struct<opens: boolean, cue: int>>"
+        cues = _select_cues(sample, *n_sampled.tolist(), min_evidence)
+        schema = "draw long, toxic int, n_words long, bag array<struct<opens: boolean, cue: int>>"
         collected = _collect_bags(materialize(map_texts(sample, partial(_bags, cues=cues), schema)), max_occurrences)
-    return _maximise_likelihood(collected, cues, n_labelled / n_sampled * n_sampled.sum() / n_labelled.sum(), penalty)
+    class_weights = n_labelled / n_sampled * n_sampled.sum() / n_labelled.sum()
+    fits = (_maximise_likelihood(collected, len(cues), class_weights, penalty, context) for context in CONTEXT_WORDS)
+    weights, leaks = map(np.array, zip(*fits))
+    used = weights.any(axis=0)
+    return ToxicityModel(cues[used], weights[:, used], float(leaks.min()))

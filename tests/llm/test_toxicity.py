@@ -1,13 +1,16 @@
 """Learning sentence scores from document labels. The insults are invented words, made up for the tests."""
 
+import math
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from radiofleet.llm.queries import toxicity_scores
-from radiofleet.llm.toxicity import fit_toxicity
+from radiofleet.llm.tokens import Words
+from radiofleet.llm.toxicity import CONTEXT_WORDS, FEATURE_SLOTS, ToxicityModel, fit_toxicity
 from tests.llm.corpus import documents, odd_texts, prose, stored_rows, with_clashing_columns
 
 INSULTS = ["zorgle", "fwibbet", "gr@xt"]
@@ -50,9 +53,32 @@ def test_odd_texts_are_clean_and_an_insult_counts_at_the_end_of_a_long_one(spark
     assert insulting == repeated and insulting.score > 0.9 and insulting.offending[0].number == 6000
 
 
+def test_scores_are_those_of_a_plain_noisy_or_and_tied_sentences_are_all_listed(spark):
+    random, weights = Random(0), {"ka": (6.0, 1.0), "lo": (1.5, 0.5), "mi": (0.0, 1.5)}
+    slots = Words.of(pa.array(list(weights))).hashes().view(np.int64) % FEATURE_SLOTS
+    model = ToxicityModel(np.sort(slots), np.array(list(weights.values()))[np.argsort(slots)].T, leak=0.01)
+    texts = [". ".join(prose(random.random(), 9) for _ in range(length)) for length in range(1, 40)] + ["ka lo. lo ka"]
+
+    found = verdicts(spark, model, texts)
+    for text, verdict in zip(texts, found):
+        cues = [weights.keys() & sentence.split() for sentence in text.split(". ")]
+        sums = np.array([np.sum([weights[word] for word in words], axis=0) for words in cues if words]).reshape(-1, 2)
+        logits = (sums + sums.sum(axis=0) * CONTEXT_WORDS / (len(text.split()) + 20)).max(axis=1) - 7
+        assert verdict.score == pytest.approx(1 - math.exp(-0.01) * np.prod(1 / (1 + np.exp(logits))))
+        assert len(verdict.offending) == (logits >= 0).sum()
+    assert [sentence.text for sentence in found[-1].offending] == ["ka lo", "lo ka"]
+
+
+def test_an_insult_of_two_harmless_words_is_learned(spark):
+    endings = ["snib wug", "wug snib", "snib", "wug"]
+    rows = [(number, f"{prose(number, 20)}. {prose(-number, 5)} {endings[number % 4]}") for number in range(200)]
+    labels = spark.range(200).selectExpr("id AS doc_id", "int(id % 4 = 0) AS toxic")
+    found = verdicts(spark, fit_toxicity(documents(spark, rows), labels), [f"ka {ending} lo" for ending in endings])
+    assert [verdict.score > 0.5 for verdict in found] == [True, False, False, False]
+
+
 def test_small_bounds_on_the_sample_still_give_a_model(spark):
-    bounded = fit_toxicity(*labelled_corpus(spark), documents_per_class=70, max_cues=12, max_occurrences=250)
-    assert len(bounded.cues) <= 12
+    bounded = fit_toxicity(*labelled_corpus(spark), documents_per_class=70, max_occurrences=250)
     assert [verdict.score > 0.5 for verdict in verdicts(spark, bounded, ["ka zorgle", "ka lo"])] == [True, False]
 
 
@@ -69,4 +95,4 @@ def test_held_out_documents_of_the_large_corpus(spark, large_dir):
     scored = {row.doc_id: row for row in toxicity_scores(spark, large_dir).collect()}
     labels = stored_rows(large_dir, "labels", "doc_id", "toxic")
     truth, predicted = np.array([(toxic, scored[i].predicted) for i, toxic in labels if scored[i].held_out]).T
-    assert predicted[truth == 1].mean() > 0.8 and truth[predicted == 1].mean() > 0.9
+    assert predicted[truth == 1].mean() > 0.9 and truth[predicted == 1].mean() > 0.9
