@@ -6,7 +6,7 @@ languages that contain it. A text's masks are counted per language, and each cou
 positives that the language's filter is expected to give.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -22,11 +22,15 @@ from radiofleet.sources.scratch import materialize, scratch_scope
 
 UNDETERMINED = "und"
 GRAM_LENGTHS = (2, 4)
-SLOT_BITS = 20
 N_PROBES = 3
-# With a bit per language and slot, this bounds the filters at 64 MB.
-MAX_LANGUAGES = 512
-
+# The filters have this many slots for each n-gram of the largest language, unless that would exceed their budget.
+SLOTS_PER_GRAM = 16
+MAX_FILTER_BYTES = 1 << 28
+# A language's low score is that which this share of its own texts do not reach.
+LOW_TAIL = 0.05
+
+_MIN_SLOT_BITS = 16
+_PROBE_BITS = 31
 _SPACE = ord(" ")
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(float)
 
@@ -57,54 +61,45 @@ def _character_grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]
 
 
 def _count_grams(batch: pa.RecordBatch) -> pa.RecordBatch:
-    languages, parts = batch["language"].to_numpy(), []
-    for language in np.unique(languages):
-        texts = batch["text"].filter(languages == language)
+    halves, parts = batch["half"].to_numpy(), []
+    for half in np.unique(halves):
+        texts = batch["text"].filter(halves == half)
         grams = np.sort(np.concatenate([hashes[rows < len(texts)] for rows, hashes in _character_grams(texts)]))
         borders = run_borders(grams)
-        labels = np.full(len(borders) - 1, language)
-        parts.append(pa.record_batch({"language": labels, "gram": grams[borders[:-1]], "count": np.diff(borders)}))
+        labels = np.full(len(borders) - 1, half)
+        parts.append(pa.record_batch({"half": labels, "gram": grams[borders[:-1]], "count": np.diff(borders)}))
     return pa.concat_batches(parts)
 
 
 def _shares(batch: pa.RecordBatch, filters: Broadcast, errors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per text: the share of its n-grams that each language has, and whether it has any n-gram."""
+    """Per text: the share of its n-grams that each language has, and that any has, which is NaN without n-grams."""
     planes = filters.value
-    masks_seen = np.zeros((len(planes), len(batch), 256))
+    masks_seen, n_unknown = np.zeros((len(planes), len(batch), 256)), np.zeros(len(batch))
     for rows, hashes in _character_grams(batch["text"]):
-        slots = [(hashes >> probe * SLOT_BITS) & ((1 << SLOT_BITS) - 1) for probe in range(N_PROBES)]
+        slots = [(hashes + probe * (hashes >> _PROBE_BITS)) & (planes.shape[1] - 1) for probe in range(N_PROBES)]
+        in_any = np.zeros(len(rows), np.uint8)
         for plane, seen in zip(planes, masks_seen):
             masks = np.bitwise_and.reduce([plane.take(slot) for slot in slots])
             seen += np.bincount(rows * 256 + masks, minlength=seen.size)[: seen.size].reshape(seen.shape)
+            in_any |= masks
+        n_unknown += np.bincount(rows[in_any == 0], minlength=len(batch))[: len(batch)]
 
-    n_grams = masks_seen[0].sum(axis=1)
-    found = np.hstack(masks_seen @ _BITS_OF_BYTE) / np.maximum(n_grams, 1)[:, None]
-    return np.clip((found - errors) / (1 - errors), 0, 1), n_grams > 0
-
-
-def _identify(batch: pa.RecordBatch, languages: list[str], filters: Broadcast, errors: np.ndarray) -> pa.RecordBatch:
-    shares, has_letters = _shares(batch, filters, errors)
-    best = np.where(has_letters, shares.argmax(axis=1), len(languages))
-    names = pa.array([*languages, UNDETERMINED]).take(best)
-    return pa.record_batch({"lang": names, "score": shares.max(axis=1), "has_letters": has_letters})
-
+    def corrected(found: np.ndarray, rates: np.ndarray) -> np.ndarray:
+        return np.clip((found - rates) / np.maximum(1 - rates, np.finfo(float).eps), 0, 1)
 
-def _accept(batch: pa.RecordBatch, thresholds: np.ndarray, filters: Broadcast, errors: np.ndarray) -> pa.RecordBatch:
-    shares, has_letters = _shares(batch, filters, errors)
-    return pa.record_batch({"accepted": has_letters & (shares[:, : len(thresholds)] >= thresholds).any(axis=1)})
+    n_grams = masks_seen[0].sum(axis=1)
+    each = corrected(np.hstack(masks_seen @ _BITS_OF_BYTE) / np.maximum(n_grams, 1)[:, None], errors)
+    known = corrected(1 - n_unknown / np.maximum(n_grams, 1), 1 - np.prod(1 - errors))
+    return each, np.where(n_grams > 0, known, np.nan)
 
 
 @dataclass(frozen=True)
 class LanguageFilters:
-    """Fitted filters: the sorted ``languages``, their ``filters`` in planes of eight, and each one's error rate.
-
-    ``coverage`` is the share of each language's training n-grams that its filter has: the score of a typical text.
-    """
+    """Fitted filters: the sorted ``languages``, their ``filters`` in planes of eight, and each one's error rate."""
 
     languages: list[str]
     filters: Broadcast
     false_positive_rates: np.ndarray
-    coverage: np.ndarray | float = 1.0
 
     def identify(self, text: Column) -> Column:
         """A struct of the best ``lang``, the share of the text's n-grams that it has, ``score``, and ``has_letters``.
@@ -113,65 +108,99 @@ class LanguageFilters:
         A null text or one without a letter is ``und`` with score 0, as is every text if nothing was learned.
         Of languages that tie, the first by code point wins.
         """
-        kernel = partial(_identify, languages=self.languages, filters=self.filters, errors=self.false_positive_rates)
-        return text_function(kernel, "lang string, score double, has_letters boolean", text)
+        return text_function(self._identify, "lang string, score double, has_letters boolean", text)
 
-    def keep_identified(self, docs: DataFrame, min_score: float = 0.3) -> DataFrame:
-        """The rows whose text scores, in some language, at least ``min_score`` times that language's ``coverage``.
+    def low_scores(self, docs: DataFrame, documents_per_language: int = 2000) -> dict[str, float]:
+        """Per language: the ``LOW_TAIL`` quantile of the scores of its own texts, in a sample of labelled rows.
 
         A script with thousands of letters has mostly rare n-grams, so even its clean texts score low.
-        If nothing was learned, or a language's filter is empty, all rows that have a letter are kept.
         """
-        thresholds = np.full(len(self.languages), min_score * self.coverage) if self.languages else np.zeros(1)
-        kernel = partial(_accept, thresholds=thresholds, filters=self.filters, errors=self.false_positive_rates)
-        return docs.where(text_function(kernel, "accepted boolean", F.col("text"))["accepted"])
+        _, sample = _sample(docs, documents_per_language)
+        judged = sample.select("lang", self.identify(F.col("text")).alias("verdict"))
+        own_score = F.when(F.col("verdict.lang") == F.col("lang"), F.round("verdict.score", 3))
+        return dict(judged.groupBy("lang").agg(F.percentile(own_score, LOW_TAIL).alias("low")).dropna().collect())
+
+    def keep_identified(self, docs: DataFrame, low_scores: Mapping[str, float], leniency: float = 0.7) -> DataFrame:
+        """The rows whose whole text is in the learned languages, with the best of those as their ``lang``.
+
+        A text must score ``leniency`` times its best language's low score. One that mixes languages is also kept if
+        the share of its n-grams that any of them has reaches that low score. A language without a low score takes
+        every text that it wins. If nothing was learned, the rows that have a letter are kept as they are.
+        """
+        lows = np.array([low_scores.get(language, 0.0) for language in self.languages] or [0.0])
+        verdict = text_function(partial(self._accept, lows, leniency), "lang string, accepted boolean", F.col("text"))
+        # Passing through a generator keeps the filter from being rewritten to score the text again.
+        judged = docs.select(F.struct("*").alias("row"), F.explode_outer(F.array(verdict)).alias("verdict"))
+        relabelled = F.col("row").withField("lang", F.coalesce("verdict.lang", "row.lang"))
+        return judged.where("verdict.accepted").select(relabelled.alias("row")).select("row.*")
+
+    def _identify(self, batch: pa.RecordBatch) -> pa.RecordBatch:
+        shares, known = _shares(batch, self.filters, self.false_positive_rates)
+        best = np.where(np.isnan(known), len(self.languages), shares.argmax(axis=1))
+        names = pa.array([*self.languages, UNDETERMINED]).take(best)
+        return pa.record_batch({"lang": names, "score": shares.max(axis=1), "has_letters": ~np.isnan(known)})
+
+    def _accept(self, lows: np.ndarray, leniency: float, batch: pa.RecordBatch) -> pa.RecordBatch:
+        shares, known = _shares(batch, self.filters, self.false_positive_rates)
+        best = shares.argmax(axis=1)
+        accepted = ~np.isnan(known) & ((shares.max(axis=1) >= leniency * lows[best]) | (known >= lows[best]))
+        names = pa.array(self.languages or [None], pa.string()).take(best)
+        return pa.record_batch({"lang": names, "accepted": accepted})
+
+
+def _sample(docs: DataFrame, documents_per_language: int) -> tuple[list[str], DataFrame]:
+    """The sorted languages, and a sample of each one's ``lang`` and ``text`` with its number as ``language``."""
+    labelled = docs.select("doc_id", "text", "lang").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    sizes = dict(sorted(labelled.groupBy("lang").count().collect()))
+    language = (F.array_position(F.lit(list(sizes)).cast("array<string>"), F.col("lang")) - 1).cast("int")
+    size = F.get(F.lit(list(sizes.values())).cast("array<long>"), language)
+    sample = labelled.where(F.pmod(F.xxhash64("doc_id", "text"), size) < documents_per_language)
+    return list(sizes), sample.select("lang", language.alias("language"), F.make_valid_utf8("text").alias("text"))
 
 
-def _filled_planes(members: DataFrame, n_languages: int) -> np.ndarray:
+def _filled_planes(members: DataFrame, n_languages: int, max_bytes: int) -> np.ndarray:
     """Set each language's bit in the slots of its n-grams. At most one row per byte of the filters is collected."""
-    slots = F.array(*(F.shiftright("gram", i * SLOT_BITS).bitwiseAND((1 << SLOT_BITS) - 1) for i in range(N_PROBES)))
-    byte = (F.shiftleft(F.shiftright("language", 3), SLOT_BITS) + F.col("slot")).cast("int").alias("byte")
+    n_planes = max(-(-n_languages // 8), 1)
+    most_grams = members.groupBy("language").count().agg(F.max("count")).first()[0] or 0
+    wanted_bits = max((most_grams * SLOTS_PER_GRAM).bit_length(), _MIN_SLOT_BITS)
+    n_slots = 1 << min(wanted_bits, max(max_bytes // n_planes, 1).bit_length() - 1, _PROBE_BITS)
+
+    first, stride = (F.shiftright("gram", shift).bitwiseAND(n_slots - 1) for shift in (0, _PROBE_BITS))
+    slots = F.array(*((first + probe * stride) % n_slots for probe in range(N_PROBES)))
+    byte = (F.shiftright("language", 3).cast("long") * n_slots + F.col("slot")).alias("byte")
     mask = F.bit_or(F.call_function("shiftleft", F.lit(1), F.col("language") % 8)).cast("short").alias("mask")
     filled = members.withColumn("slot", F.explode(slots)).groupBy(byte).agg(mask).toArrow()
-    planes = np.zeros((max(-(-n_languages // 8), 1), 1 << SLOT_BITS), np.uint8)
+    planes = np.zeros((n_planes, n_slots), np.uint8)
     planes.ravel()[filled["byte"].to_numpy()] = filled["mask"].to_numpy()
     return planes
 
 
 def fit_language_filters(
-    docs: DataFrame, documents_per_language: int = 10_000, min_frequency: float = 1e-5, min_ratio: float = 0.2
+    docs: DataFrame, documents_per_language: int = 10_000, min_ratio: float = 0.2, max_bytes: int = MAX_FILTER_BYTES
 ) -> LanguageFilters:
     """Learn the filters from ``text`` and ``lang`` of about ``documents_per_language`` rows of each language.
 
-    The sample is drawn by a hash of ``doc_id`` and ``text``, and its texts are read whole. A language contains an
-    n-gram that makes up ``min_frequency`` of its n-grams, which bounds the load of its filter, and that is at
-    least ``min_ratio`` times as frequent in it as in any other, so that quoted foreign passages do not count.
+    The sample is drawn by a hash of ``doc_id`` and ``text``, and its texts are read whole. A language's texts are
+    dealt into two halves, and it contains the n-grams that both have, so that no text vouches for itself. An n-gram
+    must also be at least ``min_ratio`` times as frequent in it as in any other language, so that quoted foreign
+    passages do not count. The filters are sized for these n-grams, of any number of languages. Where that would take
+    more than ``max_bytes`` they still get them all, and scores are corrected for the added false positives.
 
     Rows with a null ``lang`` or without a letter teach nothing, repeated rows count each time, and an empty table
     gives filters without languages. Other columns are ignored.
     """
-    labelled = docs.select("doc_id", "text", "lang").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    sizes = dict(labelled.groupBy("lang").count().orderBy("lang").limit(MAX_LANGUAGES + 1).collect())
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"the filters hold at most {MAX_LANGUAGES} languages")
-    languages = list(sizes)
-    language = (F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1).cast("int")
-    size = F.get(F.lit(list(sizes.values())).cast("array<long>"), language)
-    sample = labelled.where(F.pmod(F.xxhash64("doc_id", "text"), size) < documents_per_language)
-    texts = sample.select(language.alias("language"), F.make_valid_utf8("text").alias("text"))
-
+    languages, sample = _sample(docs, documents_per_language)
+    half = (2 * F.col("language") + F.pmod(F.xxhash64("text"), F.lit(2))).cast("int")
     with scratch_scope():
-        tallies = map_texts(texts, _count_grams, "language int, gram long, count long")
-        counts = materialize(tallies.groupBy("language", "gram").agg(F.sum("count").alias("count")))
-        totals = F.broadcast(counts.groupBy("language").agg(F.sum("count").alias("total")))
+        tallies = map_texts(sample.select(half.alias("half"), "text"), _count_grams, "half int, gram long, count long")
+        by_gram = tallies.groupBy(F.shiftright("half", 1).alias("language"), "gram")
+        counts = materialize(by_gram.agg(F.sum("count").alias("count"), F.expr("bit_or(1 + half % 2) AS halves")))
+        totals = counts.groupBy("language").agg(F.sum("count").alias("total"), F.bit_or("halves").alias("all_halves"))
         frequency = F.col("count") / F.col("total")
-        frequent = counts.join(totals, "language").where(frequency >= min_frequency)
-        compared = frequent.withColumn("ratio", frequency / F.max(frequency).over(Window.partitionBy("gram")))
-        members = materialize(compared.where(F.col("ratio") >= min_ratio))
-        planes = _filled_planes(members, len(languages))
-        covered = dict(members.groupBy("language").agg(F.sum(frequency)).collect())
+        attested = counts.join(materialize(totals), "language").where("halves = all_halves")
+        compared = attested.withColumn("ratio", frequency / F.max(frequency).over(Window.partitionBy("gram")))
+        planes = _filled_planes(materialize(compared.where(F.col("ratio") >= min_ratio)), len(languages), max_bytes)
 
-    bits_set = np.concatenate([np.bincount(plane, minlength=256) @ _BITS_OF_BYTE for plane in planes])
+    bits_set = np.array([np.count_nonzero(plane & (1 << bit)) for plane in planes for bit in range(8)])
     rates = (bits_set / (planes.shape[1] + 1)) ** N_PROBES
-    coverage = np.array([covered.get(number, 0.0) for number in range(len(languages))])
-    return LanguageFilters(languages, docs.sparkSession.sparkContext.broadcast(planes), rates, coverage)
+    return LanguageFilters(languages, docs.sparkSession.sparkContext.broadcast(planes), rates)

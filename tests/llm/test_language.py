@@ -1,13 +1,16 @@
 """Language filters on invented languages and on held-out documents."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from radiofleet.llm.language import N_PROBES, LanguageFilters, fit_language_filters
+from radiofleet.llm.language import GRAM_LENGTHS, N_PROBES, LanguageFilters, fit_language_filters
 from radiofleet.llm.queries import document_languages
+from tests.llm import brute_force
 from tests.llm.corpus import documents, odd_texts, prose, stored_rows, with_clashing_columns
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, physical_plan
 
 # Ten invented languages, so that the filters need more than one byte per slot.
 LETTERS = ["bdae", "kgae", "mnio", "rsio", "tvuy", "éèçl", "βγαω", "жшяю", "山川水火", "pfao"]
@@ -59,11 +62,39 @@ def test_a_crowded_filter_wins_nothing_by_its_false_positives(spark, filters):
     assert verdict.lang == "l7" and verdict.score < rates[0]
 
 
-def test_only_identified_rows_are_kept(spark, filters):
-    kept = [(1, speak(3, 1, 9))] * 2 + [(None, speak(8, 1, 9))]
-    docs = with_clashing_columns(documents(spark, [*kept, (2, None), (3, "42"), (4, "qqq www zzz")]))
-    assert_same_rows(filters.keep_identified(docs).select("doc_id", "text"), kept)
-    assert filters.keep_identified(documents(spark, [])).isEmpty()
+def test_only_identified_rows_are_kept_and_they_get_their_language(spark, filters):
+    mixed = f"{speak(6, 1, 40)} {speak(7, 1, 30)}"
+    kept = [(1, speak(3, 1, 9), "l3")] * 2 + [(None, speak(8, 1, 9), "l8"), (5, mixed, "l6")]
+    dropped = [(2, None), (3, "42"), (4, "qqq www zzz"), (6, f"{speak(6, 1, 40)} {'qqq www ' * 20}")]
+    docs = with_clashing_columns(documents(spark, [*(row[:2] for row in kept), *dropped]))
+    low_scores = dict.fromkeys(filters.languages, 0.95)
+    identified = filters.keep_identified(docs, low_scores)
+    assert identified.columns == docs.columns and physical_plan(identified).count(") ArrowEvalPython") == 1
+    assert_same_rows(identified.select("doc_id", "text", "lang"), kept)
+    assert filters.keep_identified(documents(spark, []), low_scores).isEmpty()
+
+
+def test_scores_are_those_of_plain_sets_of_n_grams_for_hundreds_of_languages(spark):
+    def grams(text):
+        return [gram for length in GRAM_LENGTHS for gram in brute_force.windows(f" {text} ", length)]
+
+    alphabets = [[chr(0x4E00 + 2 * language + offset) for offset in range(3)] for language in range(520)]
+    rows = [(number, prose(0, 60, letters), f"l{number:03}") for number, letters in enumerate(alphabets)]
+    known = [set(grams(text)) for _, text, _ in rows]
+    texts = [prose(1, 200, letters) for letters in alphabets[::47]]
+    for text, verdict in zip(texts, verdicts(spark, fit_language_filters(documents(spark, rows), min_ratio=0), texts)):
+        counts = Counter(grams(text))
+        shares = [sum(counts[gram] for gram in language) / counts.total() for language in known]
+        assert verdict.lang == rows[np.argmax(shares)][2] and verdict.score == pytest.approx(max(shares), abs=1e-3)
+
+
+def test_filters_grow_with_the_n_grams_and_a_small_budget_drops_none(spark):
+    text = prose(0, 20_000, [chr(0x4E00 + offset) for offset in range(3000)])
+    docs = documents(spark, [(1, text, "large"), (2, speak(0, 0, 60), "small")])
+    roomy, tight = fit_language_filters(docs), fit_language_filters(docs, max_bytes=1 << 18)
+    assert roomy.false_positive_rates.max() < 0.01 < tight.false_positive_rates.max()
+    assert tight.filters.value.nbytes == 1 << 18 < roomy.filters.value.nbytes
+    assert verdicts(spark, tight, [text]) == [("large", 1.0, True)]
 
 
 def test_a_language_with_thousands_of_letters_is_kept_in_a_large_corpus(spark):
@@ -77,14 +108,15 @@ def test_a_language_with_thousands_of_letters_is_kept_in_a_large_corpus(spark):
     unknown = "".join(map(chr, 0x4E00 + random.integers(4000, size=1000)))
     junk = [(2000, unknown, "large"), (2001, "qqq www zzz", None), (2002, f"{speak(0, 0, 20)}{' qw' * 160}", None)]
     docs = documents(spark, clean + junk)
-    kept = fit_language_filters(docs).keep_identified(docs)
+    filters = fit_language_filters(docs)
+    kept = filters.keep_identified(docs, filters.low_scores(docs))
     assert_same_rows(kept.select("doc_id"), [row[:1] for row in clean])
 
 
 def test_without_training_rows_everything_is_undetermined_and_letters_suffice(spark):
     untrained = fit_language_filters(documents(spark, []))
     assert verdicts(spark, untrained, ["words", None]) == [("und", 0.0, True), ("und", 0.0, False)]
-    assert untrained.keep_identified(documents(spark, [(1, "words"), (2, "42")])).count() == 1
+    assert untrained.keep_identified(documents(spark, [(1, "words"), (2, "42")]), {}).count() == 1
 
 
 def test_held_out_documents_of_the_sample_corpus(spark, sample_dir):
