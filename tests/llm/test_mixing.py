@@ -1,9 +1,11 @@
 """Targets, fairness along the schedule, and the documents that a mix takes."""
 
 from collections import Counter
+from itertools import accumulate
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from radiofleet.llm.mixing import cycling_weights, mix_sources
 from radiofleet.llm.queries import source_mix
@@ -48,6 +50,27 @@ def test_sources_reach_their_capped_targets_and_stay_in_proportion_throughout(sp
     assert_same_rows(mix_sources(docs.repartition(7), cycling_weights(docs)).usage(), usage)
 
 
+def test_the_schedule_is_that_of_serving_each_shuffled_queue_by_finish_time(spark):
+    docs = documents(spark, uneven_rows())
+    mix = mix_sources(docs, cycling_weights(docs), seed=7)
+    draws = F.array(*(F.xxhash64(F.lit(7), F.lit(epoch), "document") for epoch in range(3))).alias("draws")
+    sized = mix.sizes.select("document.doc_id", "source", "size", draws).collect()
+    sizes = Counter({source: sum(row.size for row in sized if row.source == source) for source in WEIGHTS})
+
+    timed = []
+    for source, target in brute_force.targets(sizes, WEIGHTS, sizes.total(), 3).items():
+        own, served = [row for row in sized if row.source == source and row.size], 0
+        for epoch, _, row in sorted((epoch, row.draws[epoch], row) for epoch in range(3) for row in own):
+            if served < target:
+                served += row.size
+                timed.append((round(served / target, 12), row.doc_id, epoch, row.size))
+    ends = accumulate(size for *_, size in sorted(timed))
+    expected = [turn[:3] for turn, end in zip(sorted(timed), ends) if end <= sizes.total()]
+    schedule = mix.schedule.orderBy("offset").select(F.round("finish", 12), "document.doc_id", "epoch").collect()
+    assert_same_rows(schedule, expected)
+    assert [turn[0] for turn in schedule] == sorted(turn[0] for turn in schedule)
+
+
 def test_odd_rows_are_taken_whole_and_repeated_rows_once(spark):
     texts = odd_texts()
     rows = [*enumerate(texts), (None, "no id"), (50, "said twice"), (50, "said twice"), (60, "left", "en", "unlisted")]

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from itertools import pairwise, product
+from operator import eq, lt
 from random import Random
 
 import pytest
@@ -45,6 +46,30 @@ def test_a_filter_on_either_dimension_skips_most_written_shards(spark, tmp_path,
         assert sum(shard[dimension]["min"] <= value <= shard[dimension]["max"] for shard in bounds) <= 6
 
 
+def plain_curve(bits):
+    """The cells of a square in Hilbert order, from four copies of the curve of a square half as wide."""
+    if not bits:
+        return [(0, 0)]
+    inner, half = plain_curve(bits - 1), 1 << (bits - 1)
+    upper = [(x + right, y + half) for right in (0, half) for x, y in inner]
+    return [(y, x) for x, y in inner] + upper + [(2 * half - 1 - y, half - 1 - x) for x, y in inner]
+
+
+def test_shards_are_equal_runs_of_the_rows_sorted_along_a_plainly_drawn_curve(spark):
+    random = Random(1)
+    rows = [(number, "same", f"l{random.randrange(30)}", f"s{int(random.expovariate(0.1))}") for number in range(500)]
+
+    def cell(row, column):
+        below, equal = (sum(test(other[column], row[column]) for other in rows) for test in (lt, eq))
+        return (below + equal // 2) * 16 // len(rows)
+
+    curve = plain_curve(4)
+    ordered = sorted((curve.index((cell(row, 3), cell(row, 2))), row[0]) for row in rows)
+    expected = [(doc_id, index, *divmod(place, 100)) for place, (index, doc_id) in enumerate(ordered)]
+    sharded = hilbert_shards(documents(spark, rows), 5, ["lang", "source"], bits=4)
+    assert_same_rows(sharded.select("doc_id", "curve_index", "shard", "slot"), expected)
+
+
 def test_odd_and_repeated_rows_each_get_a_slot(spark, uncoalesced):
     rows = [(number, text, None, "web") for number, text in enumerate(odd_texts())]
     rows += [(None, "no id", "de", None)] + [(99, "copy", "en", "web")] * 13
