@@ -1,6 +1,6 @@
 """Running NumPy code over Arrow batches in slices of bounded size."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -50,11 +50,12 @@ def _bound_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
 
-def _slices(batches: Iterable[pa.RecordBatch], payload: str) -> Iterator[pa.RecordBatch]:
+def _slices(batches: Iterable[pa.RecordBatch], payload: str | Sequence[str]) -> Iterator[pa.RecordBatch]:
     # Having freed one block this large, glibc reuses a slice's working arrays instead of faulting in new pages.
     np.empty(_WORKING_BYTES, np.uint8)
+    columns = [payload] if isinstance(payload, str) else payload
     for batch in batches:
-        sizes = pc.binary_length(batch[payload]).fill_null(0).to_numpy() + _ROW_BYTES
+        sizes = sum(pc.binary_length(batch[name]).fill_null(0).to_numpy() for name in columns) + _ROW_BYTES
         for start, end in pairwise(run_borders((np.cumsum(sizes) - sizes) // SLICE_BYTES)):
             yield batch.slice(start, end - start)
 
@@ -84,7 +85,7 @@ def map_texts(rows: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
     return map_batches(rows, lambda batches: map(kernel, _slices(batches, "text")), schema)
 
 
-def map_groups(rows: DataFrame, key: str, payload: str, kernel: Kernel, schema: str) -> DataFrame:
+def map_groups(rows: DataFrame, key: str, payload: str | Sequence[str], kernel: Kernel, schema: str) -> DataFrame:
     """Apply a kernel to batches of whole groups, sorted by their long ``key``. The caller bounds a group's size.
 
     Unlike ``applyInArrow``, this passes many small groups in one call.

@@ -3,82 +3,37 @@
 Documents with equal shingle sets are merged first. ``chosen_paths`` deals the sets into leaves, and each leaf is
 compared by brute force in tiles of bounded size: first the signatures, then exactly the shingles of the sets that
 still have a possible partner. A pair belongs to the largest leaf that it shares, so it is counted once and nothing
-has to list pairs: a tile returns one row per set, however many links it holds.
+has to list pairs: a tile returns one row per set, however many links it holds. Most pairs of a large group of near
+copies are not compared at all, since ``pivots`` proves them linked.
 """
 
 import hashlib
-import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from radiofleet.llm.batches import map_groups, map_texts, ragged, run_borders
 from radiofleet.llm.chosen_paths import SIGNATURE_TOKENS, SKETCH_BITS, with_leaves
 from radiofleet.llm.columns import DOCUMENT_FIELD, distinct_documents, distinct_texts, document_key, indices
-from radiofleet.llm.tokens import Words, gram_hashes, salted, scramble
+from radiofleet.llm.join_settings import JoinSettings
+from radiofleet.llm.pivots import core_links, family_members
+from radiofleet.llm.tokens import salted, scramble, shingle_sets
 from radiofleet.scale.components import component_roots
+from radiofleet.scale.joins import stacked
 from radiofleet.sources.scratch import materialize, materialize_outcome
 
-# A leaf is cut into blocks of about so many sets and shingles at most. A tile holds one or two blocks.
-BLOCK_SETS = 768
-BLOCK_SHINGLES = 1 << 19
-
+_SCREENED = f"tile long, is_large boolean, set_id long, {DOCUMENT_FIELD}, copies long, n_shingles long, partners binary"
+_COMPARED = ("text", "difference")
 _MATRIX_CELLS = 1 << 20
 _COORDINATES = np.arange(SIGNATURE_TOKENS)
 _MULTIPLIERS = scramble(_COORDINATES.astype(np.uint64) + 1).astype(np.uint32)[:, None] | 1
 
 
-@dataclass(frozen=True)
-class JoinSettings:
-    """``recall`` is the least chance of finding a pair at the ``threshold``; more similar pairs are found more surely.
-
-    A bucket of up to ``small_bucket`` sets is not split further.
-    """
-
-    threshold: float = 0.8
-    shingle_words: int = 5
-    recall: float = 0.999
-    small_bucket: int = 256
-    block_sets: int = BLOCK_SETS
-
-    def __post_init__(self) -> None:
-        if not (0 < self.threshold <= 1 and 0 < self.recall < 1 and self.shingle_words > 0):
-            raise ValueError("threshold and recall must lie between 0 and 1, and a shingle must have a word")
-
-    @property
-    def max_loss(self) -> float:
-        """The paths may lose half of what the recall allows, which leaves room for the signatures' own noise."""
-        return (1 - self.recall) / 2
-
-    @property
-    def min_agreement(self) -> int:
-        """The equal signature tokens that earn an exact comparison. Leniency is cheap here, so it loses far less."""
-        n, p = SIGNATURE_TOKENS, self.threshold
-        at_most = accumulate(math.comb(n, k) * p**k * (1 - p) ** (n - k) for k in range(n))
-        return sum(chance <= self.max_loss / 1000 for chance in at_most)
-
-
-def _shingle_sets(texts: pa.Array, length: int) -> list[np.ndarray]:
-    """Per text, the sorted distinct hashes of its shingles. A shorter text is padded to one shingle."""
-    words = Words.of(pc.utf8_lower(texts))
-    hashes = words.hashes()
-    grams, sets = gram_hashes(hashes, length), []
-    for first, end in pairwise(words.first.tolist()):
-        if end - first >= length:
-            shingles = np.sort(grams[first : end - length + 1])
-            sets.append(shingles[run_borders(shingles)[:-1]])
-        else:
-            sets.append(gram_hashes(np.pad(hashes[first:end], (0, -(end - first) % length)), length))
-    return sets
-
-
 def _minima(shingles: np.ndarray) -> np.ndarray:
     low, width = shingles.astype(np.uint32), _MATRIX_CELLS // SIGNATURE_TOKENS
     minima = np.full(SIGNATURE_TOKENS, np.iinfo(np.uint32).max, np.uint32)
@@ -88,7 +43,7 @@ def _minima(shingles: np.ndarray) -> np.ndarray:
 
 
 def _sign(batch: pa.RecordBatch, length: int) -> pa.RecordBatch:
-    sets = _shingle_sets(batch["text"], length)
+    sets = shingle_sets(batch["text"], length)
     tokens = salted(np.array([_minima(shingles) for shingles in sets], np.uint64), _COORDINATES).astype(np.uint16)
     digests = [hashlib.sha256(shingles).digest()[:16] if len(shingles) else None for shingles in sets]
     columns = {
@@ -137,18 +92,24 @@ def _screen(batch: pa.RecordBatch, min_agreement: int) -> pa.RecordBatch:
         active = possible.any(axis=0) | possible.any(axis=1)
         kept.append(rows[active])
         partners += map(bytes, np.packbits(possible[active][:, active], axis=1))
-    found = batch.select(["tile", "set_id", "document", "copies"]).take(np.concatenate(kept))
+    found = batch.drop_columns(["side", "earlier", "signature"]).take(np.concatenate(kept))
     return found.append_column("partners", pa.array(partners, pa.binary()))
 
 
 def _verified(batch: pa.RecordBatch, settings: JoinSettings) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Per tile: its rows, and an upper triangle with the similarity of its links and zero elsewhere."""
-    sets, partners = _shingle_sets(batch["text"], settings.shingle_words), batch["partners"].to_pylist()
-    sizes = np.array([len(shingles) for shingles in sets], np.int32)
+    """Per tile: its rows, and an upper triangle with the similarity of its links and zero elsewhere.
+
+    A tile has its sets as texts, or all as differences from one pivot, which differ just where the sets do.
+    """
+    given = zip(shingle_sets(batch["text"], settings.shingle_words), batch["difference"].to_pylist())
+    sets = [own if difference is None else np.frombuffer(difference, np.uint64) for own, difference in given]
+    lengths, sizes = np.array(list(map(len, sets)), np.int32), batch["n_shingles"].to_numpy().astype(np.int32)
+    partners = batch["partners"].to_pylist()
     for rows in _tiles(batch):
         bits = np.frombuffer(b"".join(partners[row] for row in rows), np.uint8).reshape(len(rows), -1)
-        shared = _overlaps([sets[row] for row in rows]) * np.unpackbits(bits, axis=1, count=len(rows))
-        similarity = shared / (sizes[rows, None] + sizes[rows] - shared)
+        differing = lengths[rows, None] + lengths[rows] - 2 * _overlaps([sets[row] for row in rows])
+        together = sizes[rows, None] + sizes[rows]
+        similarity = (together - differing) * np.unpackbits(bits, axis=1, count=len(rows)) / (together + differing)
         similarity[similarity < settings.threshold] = 0
         yield rows, similarity
 
@@ -201,38 +162,63 @@ def _first_document() -> Column:
     return F.min_by("document", F.struct(F.col("document.doc_id").isNull(), "document"))
 
 
-def _candidates(docs: DataFrame, sets: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Per tile, the sets that need an exact comparison, with their ``partners`` and ``text``."""
-
-    def screened() -> DataFrame:
-        placed = with_leaves(sets, settings.threshold, settings.max_loss, settings.small_bucket)
-        n_sets, volume = F.col("place.n_sets"), F.col("place.volume")
-        blocks = F.least(F.ceil(F.greatest(n_sets / settings.block_sets, volume / BLOCK_SHINGLES)), n_sets)
-        own, other = F.pmod(F.xxhash64("digest"), blocks), F.col("other")
-        tiles = (
-            placed.select("*", F.posexplode("leaves").alias("index", "place"))
-            .withColumn("other", F.explode(indices(blocks)))
-            .select(
-                F.xxhash64("place.leaf", F.least(own, other), F.greatest(own, other)).alias("tile"),
-                F.signum(own - other).alias("side"),
-                F.slice("leaves.leaf", 1, F.col("index")).alias("earlier"),
-                *("set_id", "document", "copies", "signature"),
-            )
+def _placed(docs: DataFrame, sets: DataFrame, settings: JoinSettings) -> tuple[DataFrame, DataFrame]:
+    """The sets that meet another, with their ``leaves``; and the ``text`` of each."""
+    paths = partial(with_leaves, sets, settings.threshold, settings.max_loss, settings.small_bucket)
+    placed = materialize_outcome(docs.sparkSession, paths)
+    texts = distinct_texts(docs).join(placed.select("document", "set_id"), "document")
+    return placed, materialize(texts.withColumn("text", F.make_valid_utf8("text")))
+
+
+def _tile_rows(placed: DataFrame, members: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Each set once per tile that it is in. The core's blocks come last in a leaf, and make no tile with each other."""
+    listed = placed.join(members.select("set_id", "family", "in_core"), "set_id", "left")
+    is_large = F.col("place.n_sets") > settings.block_sets
+    in_core, leaf = is_large & F.col("in_core"), F.col("place.leaf")
+    places = listed.select("*", F.posexplode("leaves").alias("index", "place"))
+    sizes = F.count("*").alias("core_sets"), F.sum("n_shingles").alias("core_volume")
+    cores = materialize(places.where(in_core).groupBy(leaf.alias("leaf")).agg(*sizes))
+
+    core_sets, core_volume = (F.coalesce(name, F.lit(0)) for name in ("core_sets", "core_volume"))
+    outer = settings.n_blocks(F.col("place.n_sets") - core_sets, F.col("place.volume") - core_volume)
+    inner, draw, other = settings.n_blocks(core_sets, core_volume), F.xxhash64("digest"), F.col("other")
+    own = F.when(in_core, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
+    # To its own pairs, a core is the first leaf that they share.
+    core = F.array_compact(F.array(F.when(F.col("in_core"), F.xxhash64("family"))))
+    return (
+        places.join(cores, leaf == F.col("leaf"), "left")
+        .withColumn("other", F.explode(indices(F.when(in_core, outer).otherwise(outer + inner))))
+        .select(
+            F.xxhash64(leaf, F.least(own, other), F.greatest(own, other)).alias("tile"),
+            F.signum(own - other).alias("side"),
+            F.concat(core, F.slice("leaves.leaf", 1, F.col("index"))).alias("earlier"),
+            is_large.alias("is_large"),
+            *("set_id", "document", "copies", "n_shingles", "signature"),
         )
-        schema = f"tile long, set_id long, {DOCUMENT_FIELD}, copies long, partners binary"
-        return map_groups(tiles, "tile", "signature", partial(_screen, min_agreement=settings.min_agreement), schema)
+    )
 
-    candidates = materialize_outcome(docs.sparkSession, screened).join(distinct_texts(docs), "document")
-    return candidates.withColumn("text", F.make_valid_utf8("text"))
+
+def _candidates(placed: DataFrame, texts: DataFrame, members: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Per tile, the sets that need an exact comparison, with their ``partners`` and ``text`` or ``difference``."""
+    screen = partial(_screen, min_agreement=settings.min_agreement)
+    screened = materialize(map_groups(_tile_rows(placed, members, settings), "tile", "signature", screen, _SCREENED))
+    # Both sides of these joins grow with the corpus, so neither is broadcast.
+    return stacked(
+        screened.where("NOT is_large").join(texts.select("set_id", "text").hint("merge"), "set_id"),
+        screened.where("is_large").join(members.select("set_id", "difference").hint("merge"), "set_id"),
+    )
 
 
-def _classes(docs: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Per row: its ``document``, the ``representative`` of its class and ``n_links``."""
+def _classes(docs: DataFrame, settings: JoinSettings, count_links: bool) -> DataFrame:
+    """Per row: its ``document``, the ``representative`` of its class and, if they are counted, its ``n_links``."""
 
     def classified() -> DataFrame:
         digests, sets = _signed(docs, settings)
+        placed, texts = _placed(docs, sets, settings)
+        members = family_members(placed, texts, settings, count_links)
         count, schema = partial(_count_links, settings=settings), "set_id long, reached long, n_links long"
-        links = materialize(map_groups(_candidates(docs, sets, settings), "tile", "text", count, schema))
+        compared = map_groups(_candidates(placed, texts, members, settings), "tile", _COMPARED, count, schema)
+        links = materialize(compared.union(core_links(members)))
         roots = component_roots(links, [], "set_id", "reached").withColumnRenamed("node", "set_id")
         n_links = F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1
         linked = materialize(
@@ -245,7 +231,7 @@ def _classes(docs: DataFrame, settings: JoinSettings) -> DataFrame:
         return digests.join(linked.join(firsts, "root").drop("document"), "digest", "left").select(
             "document",
             F.coalesce("representative", "document").alias("representative"),
-            F.coalesce("n_links", F.lit(0)).alias("n_links"),
+            *([F.coalesce("n_links", F.lit(0)).alias("n_links")] if count_links else []),
         )
 
     return materialize_outcome(docs.sparkSession, classified)
@@ -264,12 +250,12 @@ def similarity_classes(docs: DataFrame, settings: JoinSettings = JoinSettings())
     """
     is_first = (F.col("document") == F.col("representative")).alias("is_representative")
     class_id = F.col("representative.doc_id").alias("class_id")
-    return _classes(docs, settings).select("document.doc_id", class_id, "n_links", is_first)
+    return _classes(docs, settings, count_links=True).select("document.doc_id", class_id, "n_links", is_first)
 
 
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """One row, with all its columns, of the representative of each class of ``similarity_classes``."""
-    others = _classes(docs, settings).where(F.col("document") != F.col("representative"))
+    others = _classes(docs, settings, count_links=False).where(F.col("document") != F.col("representative"))
     return distinct_documents(docs).join(others.select("document").distinct(), "document", "left_anti").select("row.*")
 
 
@@ -279,8 +265,9 @@ def similar_pairs(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> D
     A set is named by the least ``doc_id`` that has it. This result, unlike that of ``similarity_classes``, grows
     with the square of a group of near copies. Odd rows are treated as they are there.
     """
-    _, sets = _signed(docs, settings)
+    placed, texts = _placed(docs, _signed(docs, settings)[1], settings)
+    members = family_members(placed, texts, settings, count_links=True).withColumn("in_core", F.lit(False))
     listed, schema = partial(_list_links, settings=settings), "one long, other long, similarity double"
-    pairs = map_groups(_candidates(docs, sets, settings), "tile", "text", listed, schema)
+    pairs = map_groups(_candidates(placed, texts, members, settings), "tile", _COMPARED, listed, schema)
     ids = F.array_sort(F.array("one", "other"))
     return pairs.select(ids[0].alias("doc_id"), ids[1].alias("other_id"), "similarity")

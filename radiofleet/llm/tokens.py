@@ -2,11 +2,13 @@
 
 import re
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from radiofleet.llm.batches import ragged
+from radiofleet.llm.batches import ragged, run_borders
 from radiofleet.llm.columns import WORD
 
 # The increment and the two multipliers of SplitMix64.
@@ -127,3 +129,17 @@ class Words:
     def _load(self, positions: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
         eights = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
         return eights[positions] & _LOW_BYTES[lengths]
+
+
+def shingle_sets(texts: pa.Array, length: int) -> list[np.ndarray]:
+    """Per text, the sorted distinct hashes of its shingles. A shorter text is padded to one shingle."""
+    words = Words.of(pc.utf8_lower(texts))
+    hashes = words.hashes()
+    grams, sets = gram_hashes(hashes, length), []
+    for first, end in pairwise(words.first.tolist()):
+        if end - first >= length:
+            shingles = np.sort(grams[first : end - length + 1])
+            sets.append(shingles[run_borders(shingles)[:-1]])
+        else:
+            sets.append(gram_hashes(np.pad(hashes[first:end], (0, -(end - first) % length)), length))
+    return sets

@@ -1,9 +1,12 @@
 """The chosen-path join against all pairs."""
 
+from collections import Counter
 from random import Random
 
 import pytest
 
+from radiofleet.llm import jaccard_join
+from radiofleet.llm.batches import map_groups
 from radiofleet.llm.chosen_paths import Branching
 from radiofleet.llm.jaccard_join import JoinSettings, drop_near_duplicates, similar_pairs, similarity_classes
 from radiofleet.llm.queries import near_duplicate_classes
@@ -51,6 +54,32 @@ def test_each_pair_of_different_texts_is_listed_once_at_another_threshold(spark)
     assert_same_rows(pairs, [(*pair, similarity) for pair, similarity in brute_force.links(rows, 0.6).items()])
 
 
+def test_twice_as_many_near_copies_send_about_twice_as_many_rows_to_the_tiles(spark, monkeypatch):
+    template, random, sent = prose("template", 200).split(), Random(0), Counter()
+
+    def counted(rows, key, payload, kernel, schema):
+        sent[size] += rows.count()
+        return map_groups(rows, key, payload, kernel, schema)
+
+    monkeypatch.setattr(jaccard_join, "map_groups", counted)
+    for size in (400, 800):
+        edits = [random.sample(range(200), 4 if number < 3 else 1) for number in range(size)]
+        rows = [
+            (number, " ".join(f"edit{number}" if place in edited else word for place, word in enumerate(template)))
+            for number, edited in enumerate(edits)
+        ]
+        found = similarity_classes(documents(spark, rows), JoinSettings(small_bucket=12, block_sets=20))
+        sets = [brute_force.shingles(text) for _, text in rows]
+        n_links = [sum(len(one & other) >= 0.8 * len(one | other) for other in sets) - 1 for one in sets[:20]]
+        assert_same_rows(found.where("doc_id < 20").select("doc_id", "n_links"), enumerate(n_links))
+    assert sent[800] < 2.5 * sent[400]
+
+
+def test_dropping_near_duplicates_finds_the_same_classes_with_wider_cores(spark):
+    kept = drop_near_duplicates(documents(spark, crowded_rows()), JoinSettings(small_bucket=12, block_sets=20))
+    assert_same_rows(kept.select("doc_id"), [row[:1] for row in brute_force.classes(crowded_rows()) if row[3]])
+
+
 def odd_rows():
     twins = [(10 + number, text) for number, text in enumerate(odd_texts())]
     at_threshold = [(20, "a b c d e f g h"), (21, "A  b c d e f g h\ni"), (22, "a b c d e f g")]
