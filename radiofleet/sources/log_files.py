@@ -2,16 +2,19 @@
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from radiofleet.operators.messages import blank_like_the_log
 from radiofleet.sources.schemas import CSV_HEADER, CSV_TIME_PATTERN, LOG_FIELDS, LOG_LINE
 from radiofleet.sources.scratch import materialize
+from radiofleet.sources.tables import triggered
 
 FORMATS = ("csv", "parquet")
 ROWS_PER_FILE = 250_000
 
 # Quotes are doubled and spaces are kept, neither of which is Spark's default.
 _CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_CSV_WRITING = _CSV_DIALECT | {"lineSep": "\r\n", "emptyValue": ""}
 
 
 def _check(file_format: str) -> None:
@@ -40,7 +43,7 @@ def _as_text(log: DataFrame) -> DataFrame:
 
 def csv_writer(log: DataFrame) -> DataFrameWriter:
     """A writer of the log's fields as the server spells them."""
-    return _as_text(log).write.format("csv").options(**_CSV_DIALECT, lineSep="\r\n", emptyValue="")
+    return _as_text(log).write.format("csv").options(**_CSV_WRITING)
 
 
 def _in_file_order(log: DataFrame, by: str, rows_per_file: int) -> DataFrame:
@@ -57,25 +60,54 @@ def _in_file_order(log: DataFrame, by: str, rows_per_file: int) -> DataFrame:
     )
 
 
+def append_log_stream(
+    log: DataFrame,
+    path: str,
+    state: str,
+    file_format: str = "csv",
+    by: str | None = None,
+    every: str | None = None,
+    rows_per_file: int = ROWS_PER_FILE,
+) -> StreamingQuery:
+    """Start appending a stream of log rows under ``path``, in a folder per value of ``by`` if that is given.
+
+    Each row is written exactly once, without a shuffle, and starting again with the same ``state`` resumes. A batch
+    only adds files, each with its own header. Spark's file sink lists those that count in ``path/_spark_metadata``,
+    so Spark never reads what a crashed attempt left behind; other readers should follow that list.
+    """
+    _check(file_format)
+    folders = [by] if by else []
+    rows = blank_like_the_log(log).select(*folders, *LOG_FIELDS)
+    writer = _as_text(rows).writeStream.options(**_CSV_WRITING) if file_format == "csv" else rows.writeStream
+    sink = triggered(writer, every).options(maxRecordsPerFile=rows_per_file, checkpointLocation=state)
+    return sink.start(path, file_format, partitionBy=folders)
+
+
 def write_message_log(
     log: DataFrame, path: str, file_format: str = "csv", by: str = "run_id", rows_per_file: int = ROWS_PER_FILE
 ) -> None:
     """Append log rows under ``path/<by>=<value>``, in log order: one file per group, or several for a large one.
 
-    A replayed log has no runs; export it ``with_clocks`` and by ``network_id``.
+    A replayed log has no runs; export it ``with_clocks`` and by ``network_id``. Of a stream, the rows that have
+    arrived since the last call are appended in the order of their arrival; see ``append_log_stream``.
     """
     _check(file_format)
+    if log.isStreaming:
+        appending = append_log_stream(log, path, f"{path}/_checkpoint", file_format, by, rows_per_file=rows_per_file)
+        appending.awaitTermination()
+        return
     rows = _in_file_order(blank_like_the_log(log), by, rows_per_file).select(by, *LOG_FIELDS)
     writer = csv_writer(rows) if file_format == "csv" else rows.write
     writer.option("maxRecordsPerFile", rows_per_file).save(path, file_format, mode="append", partitionBy=by)
 
 
-def read_log_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read a CSV export by run back with the timestamp and the success flag as they were written."""
+def read_log_text(spark: SparkSession, path: str, by_run: bool = True) -> DataFrame:
+    """Read a CSV log back with the timestamp and the success flag as they were written."""
     as_written = {"logged_at": "timestamp_text STRING", "success": "success_text STRING"}
     fields = [as_written.get(name, f"{name} {kind}") for name, kind in LOG_FIELDS.items()]
-    rows = spark.read.schema(", ".join([*fields, "run_id BIGINT"])).options(**_CSV_DIALECT).csv(path, multiLine=True)
-    return rows.select("run_id", *rows.columns[:-1])
+    schema = ", ".join(fields + ["run_id BIGINT"] * by_run)
+    rows = spark.read.schema(schema).options(**_CSV_DIALECT).csv(path, multiLine=True)
+    return rows.select("run_id", *rows.columns[:-1]) if by_run else rows
 
 
 def read_message_log(spark: SparkSession, path: str, file_format: str = "csv") -> DataFrame:

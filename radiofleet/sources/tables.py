@@ -1,6 +1,7 @@
 """The input tables, each a Parquet file or folder named ``<table>.parquet`` in one data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from radiofleet.sources.location import Location
@@ -8,6 +9,8 @@ from radiofleet.sources.schemas import TABLES
 
 # A stream works off a backlog in micro-batches of this many files, so that a failure repeats only one of them.
 FILES_PER_BATCH = 1000
+# A file that is copied or renamed into place keeps its time, so none may be too old to be new.
+ANY_FILE_AGE = "36500d"
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -43,10 +46,16 @@ def stream_files(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Follow a folder, or read a single file, as a stream with a declared schema."""
-    reader = spark.readStream.schema(schema).format(file_format).option("maxFilesPerTrigger", files_per_batch)
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": ANY_FILE_AGE}
+    reader = spark.readStream.schema(schema).format(file_format).options(**options)
     location = Location(spark, path)
     if location.is_file():
         # A file stream accepts only folders and patterns, so name the file by a pattern.
         folder, _, name = location.qualified().rpartition("/")
         return reader.load(f"{folder}/{{{name}}}")
     return reader.load(path)
+
+
+def triggered(writer: DataStreamWriter, every: str | None) -> DataStreamWriter:
+    """Take a micro-batch at each interval, such as ``"1 minute"``, or else stop at the end of the input."""
+    return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
