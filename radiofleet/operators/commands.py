@@ -1,6 +1,6 @@
 """Commands: finding their target, waiting in its queue, and leaving as downlinks."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from radiofleet.functions.clock import END_OF_TIME, whole_ms
@@ -23,10 +23,8 @@ def find_targets(commands: DataFrame, periods: DataFrame) -> DataFrame:
     target, and it is if it had begun by then. That is a running minimum, taken backwards in time, over
     the last of each stay's ``registered_periods``.
     """
-    is_last = F.lead("first_us").over(Window.partitionBy(*DEVICE).orderBy("first_us")).isNull()
     stays = (
-        periods.withColumn("ends_stay", F.col("evicted").isNotNull() | is_last)
-        .withColumn("target_address", device_address(F.col("device_id")))
+        periods.withColumn("target_address", device_address(F.col("device_id")))
         .where("ends_stay AND target_address IS NOT NULL")
         .withColumns({"us": F.coalesce("evicted.us", F.lit(END_OF_TIME)), "at": F.col("evicted")})
     )

@@ -4,6 +4,8 @@ A device registers with its first frame and stays registered, however silent, un
 inactive. The server sweeps whenever it builds a roster.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,16 +29,20 @@ def registered_periods(periods: DataFrame, sweeps: DataFrame, scope: str = "netw
     """
     ends = periods.withColumn("us", F.col("until_us"))
     backwards = timeline([scope], [], NETWORK_SLICE_US).backwards()
-    swept = as_of(ends, sweeps, backwards, {"next_sweep": lowest(F.col("at"))})
+    return with_registration(as_of(ends, sweeps, backwards, {"next_sweep": lowest("at")}), [scope, "device_id"])
+
 
+def with_registration(swept: DataFrame, device: Sequence[str]) -> DataFrame:
+    """The same for periods that already have their ``next_sweep``. ``ends_stay`` marks the last of each stay."""
     # Periods lie at least a time to live apart, which bounds their number per device.
-    in_order = Window.partitionBy(scope, "device_id").orderBy("first_us")
+    in_order = Window.partitionBy(*device).orderBy("first_us")
     back_first = F.lead("since").over(in_order) <= F.col("next_sweep")
     registers = F.lag(F.col("evicted").isNotNull(), default=True).over(in_order)
     return (
         swept.withColumn("evicted", F.when(back_first, None).otherwise(F.col("next_sweep")))
         .withColumn("registered", F.when(registers, F.col("since")))
         .withColumn("registered", F.last("registered", ignorenulls=True).over(in_order))
+        .withColumn("ends_stay", F.col("evicted").isNotNull() | F.lead("first_us").over(in_order).isNull())
         .drop("us", "next_sweep")
     )
 

@@ -8,7 +8,8 @@ The rules, for each valid frame of a network in order of ``(ts, seq)``:
   is none, overwrites the target of the sender's oldest open session.
 * An ACK closes the oldest open session whose target is its sender.
 
-These rules are circular: a target depends on sweeps, a sweep on an empty queue, and a queue on targets.
-So a replay first settles just three *decisions* per frame (its target, the command it releases and the
-session it touches). Log, rosters, downlinks and final state then follow by ordinary joins and windows.
+A replay settles three *decisions*: each command's target (``routing``), the frame that releases it (``releases``)
+and the session that it aims (``sessions``). Each is a fixed sequence of windows and joins, which leaves only the few
+frames that truly depend on each other to be taken in order (``doubts``, ``contests``). Log, rosters, downlinks and
+state then follow by ordinary joins and windows (``server``).
 """

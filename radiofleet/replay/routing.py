@@ -1,65 +1,162 @@
-"""Targets and releases as a loop of joins and windows: sweeps give targets, targets releases, releases sweeps.
+"""Each COMMAND's target, in three passes whatever the traffic.
 
-Every decision depends only on earlier ones. So each iteration corrects at least the earliest wrong decision, and
-the only set of decisions that reproduces itself is the true one. Independent errors are corrected at once, and
-ordinary traffic needs two or three iterations. A network whose targets stay the same is settled, and takes no part
-in the iterations that others still need. All steps are cut by device or address and by time.
+A target depends on sweeps, a sweep on an empty queue, and a queue on earlier targets. The circle is cut by bounds:
+
+1. A command is *plain* if one device has its address and is active, for no sweep can change that target. Following
+   every queue with only the plain commands, and with all commands for its address, shows which DISCOVERs certainly
+   sweep and which certainly do not. The others are *doubtful*.
+2. The other commands are looked up twice, with all the doubtful sweeps and with none. Where both agree, that is it.
+3. The few commands left are decided in order, by ``radiofleet.replay.doubts``.
 """
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from radiofleet.operators.commands import TARGET, find_targets
-from radiofleet.operators.registry import registered_periods
+from radiofleet.functions.clock import END_OF_TIME
+from radiofleet.functions.frames import device_address
+from radiofleet.operators.registry import with_registration
 from radiofleet.protocol import COMMAND, DEVICE, DISCOVER
-from radiofleet.replay.state import queued_commands
-from radiofleet.scale.joins import only_keys, without_keys
-from radiofleet.scale.queues import serve_in_order
-from radiofleet.scale.running import timeline
+from radiofleet.replay.doubts import ROUTED, settle_doubts
+from radiofleet.replay.state import queued_commands, registered_devices
+from radiofleet.scale.crowding import Crowding
+from radiofleet.scale.joins import stacked
+from radiofleet.scale.queues import ARRIVAL, CHANCE
+from radiofleet.scale.running import NETWORK_SLICE_US, as_of, highest, lowest, timeline, total
 from radiofleet.sources.scratch import materialize
 
-FRAME = ["network_id", "seq"]
+# The number comes first because Spark sorts fastest on a first key that tells many rows apart.
+_ADDRESS = ("address", "network_id")
+
+
+@dataclass(frozen=True)
+class Routes:
+    """``commands`` has each COMMAND with its ``target_device_id``, or null.
+
+    ``chances`` has, with their ``type_code``, the DISCOVERs and all other frames that may find a command waiting.
+    """
+
+    commands: DataFrame
+    chances: DataFrame
+
+
+def _address_events(uplinks: DataFrame, state: DataFrame) -> DataFrame:
+    """What happens at each address: its holders' frames and saved items, and the commands ``sent`` to it."""
+    holders = stacked(
+        uplinks.selectExpr(*DEVICE, "us", "seq", "type_code", f"{CHANCE} AS change"),
+        registered_devices(state).selectExpr(*DEVICE, "us", "at.seq", "0 AS change"),
+        queued_commands(state).selectExpr("network_id", "target_device_id device_id", "us", "seq", f"{ARRIVAL} change"),
+    )
+    commands = uplinks.where(f"type_code = {COMMAND}")
+    return stacked(
+        holders.withColumns({"address": device_address(F.col("device_id")), "sent": F.lit(False)}),
+        commands.selectExpr(*DEVICE, "us", "seq", "target_address AS address", "true AS sent"),
+    )
+
+
+def _bounded_queues(events: DataFrame, crowding: Crowding, ttl_us: int) -> DataFrame:
+    """Say of a command whether it is ``plain``, and of a frame whether it ``must_release`` or ``may_release`` one.
+
+    ``empty_us`` is when a frame's queue was last certainly empty. Commands are counted per address, and a queue needs
+    only that count at its device's own frames, so no command is paired with the many holders that it may have.
+    """
+    plain = f"sent AND holder = last_holder AND us - heard_us < {ttl_us}"
+    counted = crowding.running(
+        events,
+        timeline(_ADDRESS, ["seq", "sent"]),
+        {
+            "holder": lowest("IF(sent, NULL, device_id)"),
+            "last_holder": highest("IF(sent, NULL, device_id)"),
+            "heard_us": highest(f"IF(change != {ARRIVAL}, us, NULL)"),
+            "most": total("sent"),
+        },
+        {"fewest": total(f"({plain}) IS TRUE")},
+    )
+    # As in ``radiofleet.scale.queues``, a frame finds a command unless it takes the balance to a new low.
+    before_arrival = "own - greatest(change, 0)"
+    followed = crowding.running(
+        counted,
+        timeline([*_ADDRESS, "sent", "device_id"], ["seq"]),
+        {"own": total("change")},
+        {
+            "fewest_low": lowest(f"fewest + {before_arrival}").before(),
+            "most_low": lowest(f"struct(most + {before_arrival} AS balance, -us AS negative_us)").before(),
+        },
+    )
+    return followed.selectExpr(
+        *events.columns,
+        "holder",
+        "heard_us",
+        "holder != last_holder AS shared",
+        f"{plain} AS plain",
+        f"change = {CHANCE} AND fewest + own >= fewest_low AS must_release",
+        f"change = {CHANCE} AND most + own >= most_low.balance AS may_release",
+        "-most_low.negative_us AS empty_us",
+    )
 
 
-def _of_type(uplinks: DataFrame, code: int, *columns: str) -> DataFrame:
-    return uplinks.where(F.col("type_code") == code).select(*DEVICE, "seq", "us", "at", *columns)
+def _first_pass(uplinks: DataFrame, state: DataFrame, crowding: Crowding, ttl_us: int) -> DataFrame:
+    events = _address_events(uplinks, state)
+    bounded = _bounded_queues(events.where("address IS NOT NULL"), crowding, ttl_us)
+    judged = stacked(bounded, events.where("address IS NULL")).fillna(False)
+    return materialize(judged.where(f"sent OR may_release OR change = {ARRIVAL} OR type_code = {DISCOVER}"))
 
 
-def _in_only_one(rows: DataFrame, others: DataFrame, networks: DataFrame | None, *columns: str) -> DataFrame:
-    return only_keys(rows.union(others), networks).groupBy(*columns).count().where("count = 1")
+def _both_registries(periods: DataFrame, discovers: DataFrame) -> DataFrame:
+    """The ``registered_periods`` of addressable devices twice: ``eager`` with the doubtful sweeps, and without."""
+    ends = periods.withColumns({"us": F.col("until_us"), "address": device_address(F.col("device_id"))})
+    sweeps = {"possible": lowest("struct(us, seq)"), "certain": lowest("IF(may_release, NULL, struct(us, seq))")}
+    backwards = timeline(["network_id"], [], NETWORK_SLICE_US).backwards()
+    swept = as_of(ends.where("address IS NOT NULL"), discovers.where("NOT must_release"), backwards, sweeps)
+    twice = swept.selectExpr(*ends.columns, "stack(2, true, possible, false, certain) AS (eager, next_sweep)")
+    return with_registration(twice, [*DEVICE, "eager"])
 
 
-def _revised(rows: DataFrame, keys: DataFrame | None, revisions: DataFrame) -> DataFrame:
-    """Store the rows with those of some keys replaced; all are if ``keys`` is None."""
-    return materialize(revisions if keys is None else without_keys(rows, keys).union(revisions))
+def _second_pass(commands: DataFrame, registries: DataFrame, crowding: Crowding, ttl_us: int) -> DataFrame:
+    """The commands with their target, or with the ``doubt_us`` from which sweeps matter; and the periods not eager.
 
+    The lookup is that of ``find_targets``. More sweeps can only make a device register later, so a stay that comes
+    first in both registries does so in the true one.
+    """
+    stays = registries.withColumns({"us": F.coalesce("evicted.us", F.lit(END_OF_TIME)), "seq": F.col("evicted.seq")})
+    registry = {"eager_stay": "eager", "stay": "NOT eager"}
+    firsts = {
+        name: lowest(f"IF(ends_stay AND {chosen}, struct(registered, device_id), NULL)")
+        for name, chosen in registry.items()
+    }
+    found = crowding.running(stacked(commands, stays), timeline(_ADDRESS, ["seq"]).backwards(), firsts)
+    begun = {name: F.expr(f"IF({name}.registered <= struct(us, seq), {name}, NULL)") for name in registry}
+    doubt = f"""CASE WHEN shared AND NOT stay <=> eager_stay THEN stay.registered.us
+                     WHEN NOT stay.device_id <=> eager_stay.device_id THEN heard_us + {ttl_us} END AS doubt_us"""
+    kept = found.where("sent OR NOT eager").withColumns(begun)
+    target = "stay.device_id AS target_device_id"
+    return materialize(kept.selectExpr(*commands.columns, "since", "until_us", "evicted", target, doubt))
 
-def route(uplinks: DataFrame, periods: DataFrame, state: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each COMMAND with its ``target_device_id``, and each frame that releases one with that ``released_seq``."""
-    commands, discovers = _of_type(uplinks, COMMAND, "target_address"), _of_type(uplinks, DISCOVER)
-    chances = uplinks.select("network_id", F.col("device_id").alias("target_device_id"), "us", "at")
 
-    def resolve(sweeps: DataFrame, networks: DataFrame | None = None) -> DataFrame:
-        registered = registered_periods(only_keys(periods, networks), only_keys(sweeps, networks))
-        return find_targets(only_keys(commands, networks), registered).drop("target_address")
+def route(
+    uplinks: DataFrame, periods: Callable[[], DataFrame], state: DataFrame, crowding: Crowding, ttl_us: int
+) -> Routes:
+    """Route the valid frames that follow a state. ``periods`` gives their senders' presence when that is needed."""
+    bounded = _first_pass(uplinks, state, crowding, ttl_us)
+    sent, chances = bounded.where("sent"), bounded.where(f"change = {CHANCE}")
+    is_obvious = F.expr("plain OR holder IS NULL")
 
-    def release(targeted: DataFrame, queues: DataFrame | None = None) -> DataFrame:
-        arrivals = targeted.select(*chances.columns).unionByName(queued_commands(state).drop("body"))
-        order = timeline(TARGET, ["at", "change"])
-        served = serve_in_order(only_keys(arrivals, queues), only_keys(chances, queues), order)
-        return served.select(*TARGET, "served_at.seq", F.col("at.seq").alias("released_seq")).where("seq IS NOT NULL")
+    unclear = sent.where(~is_obvious).select(*DEVICE, "us", "seq", "address", "sent", "holder", "heard_us", "shared")
+    registries = _both_registries(periods(), chances.where(f"type_code = {DISCOVER}"))
+    looked_up = _second_pass(unclear, registries, crowding, ttl_us)
+    settled = stacked(
+        sent.where(is_obvious).withColumnRenamed("holder", "target_device_id").select(*ROUTED, "address"),
+        looked_up.where("sent AND doubt_us IS NULL").select(*ROUTED, "address"),
+    )
 
-    # First guess that every DISCOVER sweeps; then leave out those found to have released a command.
-    sweeps, targeted, unsettled = discovers, materialize(resolve(discovers)), None
-    releases = materialize(release(targeted))
-    while True:
-        assumed, sweeps = sweeps, without_keys(discovers, releases.select(*FRAME))
-        if _in_only_one(assumed, sweeps, unsettled, *FRAME).isEmpty():
-            break
-        guess, targeted = targeted, _revised(targeted, unsettled, resolve(sweeps, unsettled))
-        # Only the queues that gained or lost a command are followed again.
-        queues = materialize(_in_only_one(guess, targeted, unsettled, *TARGET, "seq").select(*TARGET).distinct())
-        if queues.isEmpty():
-            break
-        releases, unsettled = _revised(releases, queues, release(targeted, queues)), queues.select("network_id")
-    return targeted, releases.drop("target_device_id")
+    saved = bounded.where(f"change = {ARRIVAL}").withColumn("target_device_id", F.col("device_id"))
+    decided = settle_doubts(
+        looked_up.where("sent AND doubt_us IS NOT NULL"),
+        arrivals=settled.where("target_device_id IS NOT NULL").union(saved.select(*settled.columns)),
+        chances=chances.where("may_release"),
+        periods=looked_up.where("sent IS NULL"),
+    )
+    commands = settled.select(*ROUTED).union(materialize(decided))
+    return Routes(commands, chances.select(*DEVICE, "us", "seq", "type_code"))

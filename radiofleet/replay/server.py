@@ -1,13 +1,10 @@
 """Run a replay, and derive from its decisions everything the server would have produced."""
 
-from dataclasses import dataclass
-from functools import cached_property
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from radiofleet.functions.clock import whole_ms
-from radiofleet.functions.frames import command_frame, roster_size_bytes, session_id, type_name
+from radiofleet.functions.clock import SECOND, whole_ms
+from radiofleet.functions.frames import command_frame, device_address, roster_size_bytes, session_id, type_name
 from radiofleet.operators.commands import with_broker_message
 from radiofleet.operators.messages import blank_like_the_log
 from radiofleet.operators.presence import presence_periods
@@ -15,81 +12,105 @@ from radiofleet.operators.records import RADIO
 from radiofleet.operators.registry import registered_periods
 from radiofleet.operators.rosters import roster_counts, roster_frames
 from radiofleet.operators.uplinks import as_events, valid_uplinks
-from radiofleet.protocol import ACK, COMMAND, DEVICE, DISCOVER, KEEPALIVE, PRESENCE_TTL_S, SERVER
-from radiofleet.replay.routing import FRAME, route
-from radiofleet.replay.sessions import SLICE_FRAMES, left_open, link_sessions
-from radiofleet.replay.state import empty_state, queued_commands, registered_devices, unclosed_sessions
-from radiofleet.scale.joins import without_keys
-from radiofleet.scale.running import latest, running, timeline
+from radiofleet.protocol import ACK, COMMAND, DEVICE, DISCOVER, PRESENCE_TTL_S, SERVER
+from radiofleet.replay.releases import follow_queues
+from radiofleet.replay.routing import Routes, route
+from radiofleet.replay.sessions import link_sessions
+from radiofleet.replay.state import (
+    as_history,
+    empty_state,
+    evicted_devices,
+    final_state,
+    registered_devices,
+    standing_aims,
+    unclosed_sessions,
+)
+from radiofleet.scale.crowding import Crowding
+from radiofleet.scale.joins import stacked
+from radiofleet.scale.running import latest, timeline
 from radiofleet.sources.schemas import LOG_FIELDS
-from radiofleet.sources.scratch import materialize, materialize_outcome
+from radiofleet.sources.scratch import concurrently, materialize, on_demand
+from radiofleet.sources.tables import no_rows
 
 LOG_COLUMNS = ("seq", "step", "network_id", "ts", *list(LOG_FIELDS)[1:-1])
-_LOGGED_FIELDS = ("type_code", "payload_size_bytes", *RADIO)
+FRAME = ["network_id", "seq"]
+# The events of one device or address that a task sorts in a few seconds. One with more is cut into slices of time.
+SLICE_FRAMES = 2_000_000
+
+_DECODED_FIELDS = ("type_code", "payload_size_bytes", "target_address", "body", *RADIO)
+_TOUCHES = "network_id STRING, seq BIGINT, target_device_id STRING, opener STRING, session STRUCT<us: BIGINT>"
+
+
+def _is(*codes: int) -> Column:
+    return F.col("type_code").isin(*codes)
+
 
+def _session_id(opener: str) -> Column:
+    return session_id(F.col(opener), F.col("session.us")).alias("session_id")
 
-def _is(code: int) -> Column:
-    return F.col("type_code") == code
 
+def _session_age_ms(us: str) -> Column:
+    return whole_ms(F.col(us) - F.col("session.us"))
 
-def _session_id() -> Column:
-    return session_id(F.col("session_device_id"), F.col("session_us"))
 
+def decoded_uplinks(frames: DataFrame) -> DataFrame:
+    """Each valid frame once, with the fields that the server reads or logs."""
+    return valid_uplinks(frames, *_DECODED_FIELDS)
 
-def _session_age_ms() -> Column:
-    return whole_ms(F.col("us") - F.col("session_us"))
+
+def uplink_log(uplinks: DataFrame, touches: DataFrame | None = None) -> DataFrame:
+    """The log's own row for each of some ``decoded_uplinks``, given the target and session of those that have one."""
+    touches = no_rows(uplinks.sparkSession, _TOUCHES) if touches is None else touches
+    touching = uplinks.where(_is(COMMAND, ACK)).join(touches, FRAME, "left")
+    own_session = F.when(_is(DISCOVER), session_id(F.col("device_id"), F.col("us")))
+    rows = stacked(touching, uplinks.where(~_is(COMMAND, ACK))).withColumns(
+        {
+            "step": F.lit(0),
+            "message_type": type_name(F.col("type_code")),
+            "source_device_id": F.col("device_id"),
+            "success": ~_is(COMMAND) | F.col("target_device_id").isNotNull(),
+            "end_to_end_delay_ms": F.when(_is(ACK), _session_age_ms("us")),
+            "session_id": own_session.otherwise(_session_id("opener")),
+        }
+    )
+    return blank_like_the_log(rows.select(*LOG_COLUMNS))
+
+
+def _crowding(uplinks: DataFrame, state: DataFrame, slice_frames: int) -> Crowding:
+    """Count each frame and saved item for its device's address, or id if it has none, and a command for its target."""
+    owners = state.select("network_id", F.coalesce("device_id", "target_device_id").alias("device_id"))
+    own = F.coalesce(device_address(F.col("device_id")), F.hash("device_id"))
+    keys = stacked(uplinks, owners).select("network_id", F.explode(F.array(own, "target_address")).alias("key"))
+    return Crowding.of(keys.where("key IS NOT NULL"), "network_id", slice_frames)
 
 
-@dataclass(frozen=True)
 class Replay:
-    """The outcome of ``replay``.
+    """The outcome of ``replay``. Targets are decided at once; releases and sessions when a result first needs them.
 
-    ``uplinks`` has each valid frame once, and ``periods`` the presence of their senders. ``decided`` has the
-    same frames, except for KEEPALIVEs that released nothing. Its decision columns are a COMMAND's
-    ``target_device_id``, the ``released_seq`` of the command that the frame released, and the ``session_us``,
-    ``session_seq`` and ``session_device_id`` of the DISCOVER whose session it opened, aimed or closed.
+    ``uplinks`` is a stored table of ``decoded_uplinks``, and ``state`` precedes them all.
     """
 
-    uplinks: DataFrame
-    periods: DataFrame
-    decided: DataFrame
-    state_before: DataFrame
-    ttl_s: int
+    def __init__(
+        self, uplinks: DataFrame, state: DataFrame, ttl_s: int = PRESENCE_TTL_S, slice_frames: int = SLICE_FRAMES
+    ) -> None:
+        spark = uplinks.sparkSession
+        self.uplinks, self._state = uplinks, state
+        heard = uplinks.select(*DEVICE, "us", "at").union(registered_devices(state).drop("from_us"))
+        self._periods = on_demand(spark, lambda: presence_periods(heard, ttl_s=ttl_s).drop("frames"))
+
+        def routed() -> tuple[Crowding, Routes]:
+            crowding = _crowding(uplinks, state, slice_frames)
+            return crowding, route(uplinks, self._periods, state, crowding, ttl_s * SECOND)
+
+        (self._crowding, self._routes), _ = concurrently(spark, routed, self._periods)
+        self._queues = on_demand(spark, lambda: follow_queues(uplinks, self._routes, state, self._crowding))
+        self._registry = on_demand(spark, lambda: registered_periods(self._periods(), self._sweeps()))
+        self._links = on_demand(spark, self._link_sessions)
 
     def message_log(self) -> DataFrame:
         """The log: step 0 for each frame, then step 1 for a released command or steps 1 and 2 for a roster."""
-        keepalives = self.uplinks.where(_is(KEEPALIVE))
-        heard = self.decided.where(~_is(KEEPALIVE)).unionByName(keepalives, allowMissingColumns=True)
-        uplinks = heard.withColumns(
-            {
-                "step": F.lit(0),
-                "message_type": type_name(F.col("type_code")),
-                "source_device_id": F.col("device_id"),
-                "success": ~_is(COMMAND) | F.col("target_device_id").isNotNull(),
-                "end_to_end_delay_ms": F.when(_is(ACK), _session_age_ms()),
-                "session_id": _session_id(),
-            }
-        )
-        commands = self._released().withColumns(
-            {"step": F.lit(1), "success": F.lit(True), "payload_size_bytes": F.octet_length("payload")}
-        )
-        # A roster is logged when it is sent, and again with its outcome.
-        rosters = (
-            roster_counts(self._sweeps(), self.periods)
-            .withColumn("step", F.explode(F.lit([1, 2])))
-            .withColumns(
-                {
-                    "message_type": F.lit("ROSTER"),
-                    "success": (F.col("step") == 1) | F.col("success"),
-                    "payload_size_bytes": roster_size_bytes(F.col("found")),
-                    "session_id": session_id(F.col("device_id"), F.col("us")),
-                }
-            )
-        )
-        answers = commands.unionByName(rosters, allowMissingColumns=True).withColumns(
-            {"source_device_id": F.lit(SERVER), "target_device_id": F.col("device_id")}
-        )
-        return blank_like_the_log(uplinks.unionByName(answers, allowMissingColumns=True).select(*LOG_COLUMNS))
+        touches, answers = concurrently(self.uplinks.sparkSession, self._touches, self._answer_log)
+        return uplink_log(self.uplinks, touches).unionByName(answers, allowMissingColumns=True)
 
     def downlinks(self) -> DataFrame:
         """Each answered uplink with the ``message_type`` and ``payload`` of its answer."""
@@ -101,52 +122,34 @@ class Replay:
         That is a roster's DISCOVER, or the COMMAND itself. It names the downlink for good, whereas a late frame
         can change which uplink a command answers.
         """
-        rosters = roster_frames(self._sweeps(), self._registered_periods).withColumns(
+        rosters = roster_frames(self._sweeps(), self._registry()).withColumns(
             {"message_type": F.lit("ROSTER"), "cause_seq": F.col("seq"), "cause_ts": F.col("ts")}
         )
         return with_broker_message(self._released().drop("session_id").unionByName(rosters))
 
     def commands(self) -> DataFrame:
         """Each COMMAND with its target and the session it was bound to, where it has them."""
-        return self.decided.where(_is(COMMAND)).select(
-            "seq",
-            *DEVICE,
-            "target_address",
-            "target_device_id",
-            F.col("session_seq").alias("discover_seq"),
-            _session_id().alias("session_id"),
-        )
+        session = F.col("session.seq").alias("discover_seq"), _session_id("opener")
+        return self._touching(COMMAND).select("seq", *DEVICE, "target_address", "target_device_id", *session)
 
     def acks(self) -> DataFrame:
         """Each ACK with the session it closed and that session's age, or nulls if it closed none."""
-        return self.decided.where(_is(ACK)).select(
-            "seq",
-            *DEVICE,
-            F.col("session_seq").alias("discover_seq"),
-            _session_id().alias("session_id"),
-            _session_age_ms().alias("delay_ms"),
-        )
+        session = F.col("session.seq").alias("discover_seq"), _session_id("opener")
+        return self._touching(ACK).select("seq", *DEVICE, *session, _session_age_ms("us").alias("delay_ms"))
 
     def sessions(self) -> DataFrame:
-        """Each session opened in this replay: the commands bound to it, its last target and its closing ACK."""
-        last_target = F.max_by("target_device_id", F.when(_is(COMMAND), F.col("at")))
-        return (
-            self.decided.where("session_seq IS NOT NULL")
-            .groupBy(
-                F.col("session_seq").alias("discover_seq"),
-                "network_id",
-                F.col("session_device_id").alias("device_id"),
-                _session_id().alias("session_id"),
-            )
-            .agg(
-                F.bool_or(_is(DISCOVER)).alias("opened_here"),
-                F.count_if(_is(COMMAND)).alias("bound_commands"),
-                last_target.alias("target_device_id"),
-                F.max(F.when(_is(ACK), F.col("seq"))).alias("ack_seq"),
-                F.max(F.when(_is(ACK), _session_age_ms())).alias("delay_ms"),
-            )
-            .where("opened_here")
-            .drop("opened_here")
+        """Each session that was open in this replay: the commands bound to it, its last target and its closing ACK.
+
+        Of a session's commands before a saved state, only the last is counted.
+        """
+        return self._lifecycles().select(
+            F.col("session.seq").alias("discover_seq"),
+            *DEVICE,
+            _session_id("device_id"),
+            "bound_commands",
+            "target_device_id",
+            F.col("ack.seq").alias("ack_seq"),
+            _session_age_ms("ack.us").alias("delay_ms"),
         )
 
     def traces(self) -> DataFrame:
@@ -155,16 +158,17 @@ class Replay:
         The outcome is the first that applies of ``unresolved``, ``pending``, ``unacknowledged``, ``uncredited``
         (the ACK closed no session), ``credited`` (it closed the command's own) and ``miscredited``.
         """
-        heard = self.uplinks.select(*DEVICE, "seq", "us", "at", "type_code")
-        preceded = running(heard, timeline(DEVICE), {"release_seq": latest(F.col("seq")).before()})
+        touches, queues = concurrently(self.uplinks.sparkSession, self._touches, self._queues)
+        heard = self.uplinks.select(*DEVICE, "seq", "us", "type_code")
+        preceded = self._crowding.running(heard, timeline(DEVICE, ["seq"]), {"release_seq": latest("seq").before()})
         acks = (
             preceded.where(_is(ACK))
-            .join(self.decided.where(_is(ACK)).select(*FRAME, "session_seq"), FRAME)
-            .selectExpr("network_id", "release_seq", "seq AS ack_seq", "us AS ack_us", "session_seq AS closed_seq")
+            .join(touches, FRAME, "left")
+            .selectExpr("network_id", "release_seq", "seq AS ack_seq", "us AS ack_us", "session.seq AS closed_seq")
         )
         releases = (
-            self.decided.where("released_seq IS NOT NULL")
-            .selectExpr("network_id", "seq AS release_seq", "released_seq AS seq")
+            queues.where("release IS NOT NULL")
+            .selectExpr(*FRAME, "release.seq AS release_seq")
             .join(acks, ["network_id", "release_seq"], "left")
         )
         outcome = (
@@ -172,77 +176,117 @@ class Replay:
             .when(F.col("release_seq").isNull(), "pending")
             .when(F.col("ack_seq").isNull(), "unacknowledged")
             .when(F.col("closed_seq").isNull(), "uncredited")
-            .when(F.col("closed_seq") == F.col("session_seq"), "credited")
+            .when(F.col("closed_seq") == F.col("session.seq"), "credited")
             .otherwise("miscredited")
         )
         waited = whole_ms(F.col("ack_us") - F.col("us")).alias("command_to_ack_ms")
         return (
-            self.decided.where(_is(COMMAND))
+            self._touching(COMMAND)
             .join(releases, FRAME, "left")
             .select("seq", *DEVICE, "target_device_id", "release_seq", "ack_seq", waited, outcome.alias("outcome"))
         )
 
-    def through(self, cuts: DataFrame) -> "Replay":
-        """The replay of some networks, each up to its ``through_us``. No decision depends on a later frame."""
-        uplinks, decided = (
-            rows.join(cuts, "network_id").where("us <= through_us").select(*rows.columns)
-            for rows in (self.uplinks, self.decided)
-        )
-        state = self.state_before.join(cuts, "network_id", "left_semi")
-        return Replay(uplinks, _periods(uplinks, state, self.ttl_s), decided, state, self.ttl_s)
+    def history(self, with_sessions: bool = True) -> DataFrame:
+        """Every item that the state held at some time, with its ``until_us``. Answers do not depend on sessions."""
+        parts = [self._device_history, self._queue_history, *([self._session_history] if with_sessions else [])]
+        return stacked(*concurrently(self.uplinks.sparkSession, *parts))
 
-    def state(self) -> DataFrame:
+    def state(self, with_sessions: bool = True) -> DataFrame:
         """The state after the last frame, from which a replay of later frames can start."""
-        registered = F.when(F.col("evicted").isNull(), F.col("registered"))
-        devices = (
-            self._registered_periods.select(*DEVICE, F.col("last_us").alias("us"), registered.alias("at"))
-            .unionByName(self.state_before.where("kind = 'device' AND at IS NULL").select(*DEVICE, "us", "at"))
-            .groupBy(*DEVICE)
-            .agg(F.max("us").alias("us"), F.max_by("at", "us").alias("at"))
-        )
-        releases = self.decided.select("network_id", "released_seq").where("released_seq IS NOT NULL")
-        commands = without_keys(self._queued(), releases)
+        return final_state(self.history(with_sessions))
 
-        sessions = left_open(self.decided, unclosed_sessions(self.state_before))
-        state = empty_state(self.decided.sparkSession)
-        for kind, items in {"device": devices, "command": commands, "session": sessions}.items():
-            state = state.unionByName(items.withColumn("kind", F.lit(kind)), allowMissingColumns=True)
-        return state.select(*self.state_before.columns)
+    def _link_sessions(self) -> DataFrame:
+        discovers, acks = (self.uplinks.where(_is(code)).select(*DEVICE, "us", "seq") for code in (DISCOVER, ACK))
+        commands = self._routes.commands.unionByName(standing_aims(self._state))
+        return link_sessions(discovers.union(unclosed_sessions(self._state)), commands, acks, self._crowding)
 
-    def _sweeps(self) -> DataFrame:
-        return self.decided.where(_is(DISCOVER) & F.col("released_seq").isNull()).select(
-            "seq", *DEVICE, "ts", "us", "at"
-        )
+    def _touches(self) -> DataFrame:
+        """Per COMMAND, and per ACK that closed a session: its target, and that ``session`` with its ``opener``."""
+        both = "stack(2, seq, target_device_id, ack.seq, NULL) AS (seq, target_device_id)"
+        commands = self._links().where("NOT opens")
+        return commands.selectExpr("network_id", "device_id AS opener", "session", both).where("seq IS NOT NULL")
+
+    def _touching(self, code: int) -> DataFrame:
+        return self.uplinks.where(_is(code)).join(self._touches(), FRAME, "left")
 
-    @cached_property
-    def _registered_periods(self) -> DataFrame:
-        return materialize(registered_periods(self.periods, self._sweeps()))
+    def _lifecycles(self) -> DataFrame:
+        last = F.max(F.struct("us", "seq", "target_device_id", "ack"))
+        return (
+            self._links()
+            .where("session IS NOT NULL")
+            .groupBy(*DEVICE, "session")
+            .agg(F.expr("count_if(NOT opens) AS bound_commands"), last.alias("last"))
+            .select(*DEVICE, "session", "bound_commands", "last.target_device_id", "last.ack")
+        )
 
-    def _queued(self) -> DataFrame:
-        """Every command that was in a queue, with the ``released_seq`` by which a frame would name it."""
-        saved = queued_commands(self.state_before)
-        resolved = self.decided.where("target_device_id IS NOT NULL").select(*saved.columns)
-        return saved.unionByName(resolved).withColumn("released_seq", F.col("at.seq"))
+    def _sweeps(self) -> DataFrame:
+        sweeps = self._queues().where("NOT queued")
+        return sweeps.selectExpr("seq", *DEVICE, "timestamp_micros(us) AS ts", "us", "struct(us, seq) AS at")
 
     def _released(self) -> DataFrame:
-        payload, queued_at = command_frame(F.col("body")).alias("payload"), F.timestamp_micros("us").alias("cause_ts")
-        frames = self._queued().select("network_id", "released_seq", payload, queued_at)
-        return self.decided.join(frames, ["network_id", "released_seq"]).select(
-            "seq",
+        session = F.when(F.col("release.type_code") == DISCOVER, session_id(F.col("device_id"), F.col("release.us")))
+        released = self._queues().where("release IS NOT NULL")
+        return released.select(
+            "release.seq",
             "network_id",
-            "ts",
+            F.timestamp_micros("release.us").alias("ts"),
             "device_id",
             F.lit("COMMAND").alias("message_type"),
-            "payload",
-            F.col("released_seq").alias("cause_seq"),
-            "cause_ts",
-            F.when(_is(DISCOVER), _session_id()).alias("session_id"),
+            command_frame(F.col("body")).alias("payload"),
+            F.col("seq").alias("cause_seq"),
+            F.timestamp_micros("us").alias("cause_ts"),
+            session.alias("session_id"),
         )
 
+    def _answer_log(self) -> DataFrame:
+        commands = self._released().withColumns(
+            {"step": F.lit(1), "success": F.lit(True), "payload_size_bytes": F.octet_length("payload")}
+        )
+        # A roster is logged when it is sent, and again with its outcome.
+        rosters = (
+            roster_counts(self._sweeps(), self._periods())
+            .withColumn("step", F.explode(F.lit([1, 2])))
+            .withColumns(
+                {
+                    "message_type": F.lit("ROSTER"),
+                    "success": (F.col("step") == 1) | F.col("success"),
+                    "payload_size_bytes": roster_size_bytes(F.col("found")),
+                    "session_id": session_id(F.col("device_id"), F.col("us")),
+                }
+            )
+        )
+        sent = {"source_device_id": F.lit(SERVER), "target_device_id": F.col("device_id")}
+        answers = stacked(commands, rosters).withColumns(sent)
+        return answers.select(*(name for name in LOG_COLUMNS if name in answers.columns))
+
+    def _device_history(self) -> DataFrame:
+        """A device is registered from the start of each period, and evicted from a sweep until its next period."""
+        # A saved device's first period began before this replay.
+        saved = registered_devices(self._state).selectExpr(*DEVICE, "us AS first_us", "from_us")
+        periods = self._registry().join(saved, [*DEVICE, "first_us"], "left")
+        spells = stacked(
+            periods.selectExpr(
+                *DEVICE, "coalesce(from_us, first_us) AS first_us", "last_us AS us", "registered", "evicted.us AS out_us"
+            ),
+            evicted_devices(self._state).selectExpr(*DEVICE, "us", "from_us AS out_us"),
+        )
+        back = F.lead("first_us").over(Window.partitionBy(*DEVICE).orderBy("first_us"))
+        both = "stack(2, registered, first_us, coalesce(out_us, back_us), NULL, out_us, back_us)"
+        items = spells.withColumn("back_us", back).selectExpr(*DEVICE, "us", f"{both} AS (at, from_us, until_us)")
+        return as_history("device", items.where("from_us IS NOT NULL"))
+
+    def _queue_history(self) -> DataFrame:
+        commands = self._queues().where("queued").withColumnRenamed("device_id", "target_device_id")
+        return as_history("command", _begun_by_frame(commands, until="release.us"))
+
+    def _session_history(self) -> DataFrame:
+        sessions = _begun_by_frame(self._lifecycles().select(*DEVICE, "session.*", "ack"), until="ack.us")
+        aims = _begun_by_frame(self._links().where("NOT opens AND session IS NOT NULL"), "coalesce(ack.us, replaced_us)")
+        return as_history("session", sessions).union(as_history("aim", aims))
+
 
-def _periods(uplinks: DataFrame, state: DataFrame, ttl_s: int) -> DataFrame:
-    saved = registered_devices(state)
-    return materialize(presence_periods(uplinks.select(*saved.columns).union(saved), ttl_s=ttl_s))
+def _begun_by_frame(items: DataFrame, until: str) -> DataFrame:
+    return items.selectExpr("*", "struct(us, seq) AS at", "us AS from_us", f"{until} AS until_us")
 
 
 def replay(
@@ -250,21 +294,7 @@ def replay(
 ) -> Replay:
     """Replay unchecked frames, from a saved ``state`` that precedes them all if one is given.
 
-    The frames are read once, and networks of every size take the same steps. ``slice_frames`` bounds the work of
-    a task and never affects the result.
+    The frames are read once. ``slice_frames`` bounds the work of a task and never affects the result.
     """
-    state = empty_state(frames.sparkSession) if state is None else state
-    uplinks = as_events(materialize(valid_uplinks(frames, "target_address", "body", *_LOGGED_FIELDS).drop("us", "at")))
-    periods = _periods(uplinks, state, ttl_s)
-
-    def decide() -> DataFrame:
-        commands, releases = route(uplinks, periods, state)
-        sessions = link_sessions(uplinks, commands, unclosed_sessions(state), slice_frames)
-        return (
-            uplinks.join(releases, FRAME, "left")
-            .where(~_is(KEEPALIVE) | F.col("released_seq").isNotNull())
-            .join(commands.select(*FRAME, "target_device_id"), FRAME, "left")
-            .join(sessions, FRAME, "left")
-        )
-
-    return Replay(uplinks, periods, materialize_outcome(frames.sparkSession, decide), state, ttl_s)
+    uplinks = as_events(materialize(decoded_uplinks(frames).drop("us", "at")))
+    return Replay(uplinks, empty_state(frames.sparkSession) if state is None else state, ttl_s, slice_frames)

@@ -1,160 +1,94 @@
-"""Which session each frame opens, aims or closes, once the commands' targets are known.
+"""Which session each COMMAND aims and which ACK closes it, once the targets are known.
 
-An ACK consumes the session that it closes, which changes what the next command binds to, so these decisions have
-to be taken in order. But they connect only senders with their targets. Each connected *group* of devices is
-therefore passed on its own, without its KEEPALIVEs, and a network is shared between as many tasks as it has
-groups. A long history is passed in slices, each starting from the sessions that the one before left open.
-"""
+A command aims its sender's oldest open session until the sender's next command. If its target sends an ACK in that
+time, the command is a *claim* on it. Most claims are alone and get the first such ACK. Those that may be waiting
+together form a *contest*, which ``radiofleet.replay.contests`` decides.
 
-import heapq
-from collections import defaultdict, deque
-from collections.abc import Iterable, Iterator
-from itertools import groupby, islice
-from operator import itemgetter
+A sender's sessions close in the order in which they opened. So they are a queue that DISCOVERs fill and successful
+claims empty, and a command's session is the one whose rank is one more than the number closed before it.
+"""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from radiofleet.functions.numeric import floor_div
-from radiofleet.protocol import ACK, COMMAND, DEVICE, DISCOVER
-from radiofleet.replay.routing import FRAME
-from radiofleet.scale.components import component_roots, contract_locally
-from radiofleet.scale.joins import only_keys
-from radiofleet.scale.running import NETWORK_SLICE_US, running, timeline, total
-from radiofleet.sources.scratch import materialize
-
-# The frames of one group that a task passes at a time, which takes it a few seconds.
-SLICE_FRAMES = 2_000_000
-
-# A session is known by the time, landing number and sender of its DISCOVER, so that older ones sort first.
-Session = tuple[int, int, str]
-
-_GROUP = ["network_id", "group"]
-_EVENT = ["us", "seq", "device_id", "type_code", "target_device_id"]
-_LINK = {
-    "network_id": "STRING",
-    "seq": "BIGINT",
-    "session_us": "BIGINT",
-    "session_seq": "BIGINT",
-    "session_device_id": "STRING",
-}
-_ROWS_PER_BATCH = 10_000
-
-
-class _OpenSessions:
-    """Open sessions by opener. Only an opener's oldest can have a target, so targets are kept by opener."""
-
-    def __init__(self) -> None:
-        self._open: dict[str, deque[Session]] = defaultdict(deque)
-        self._aim: dict[str, tuple[Session, str | None]] = {}
-        self._waiting: dict[str, list[Session]] = defaultdict(list)
-
-    def open(self, session: Session) -> Session:
-        self._open[session[2]].append(session)
-        return session
-
-    def aim(self, device: str, target: str | None) -> Session | None:
-        if not self._open.get(device):
-            return None
-        session = self._open[device][0]
-        self._aim[device] = (session, target)
-        if target is not None:
-            heapq.heappush(self._waiting[target], session)
-        return session
-
-    def close(self, target: str) -> Session | None:
-        waiting = self._waiting.get(target)
-        while waiting:
-            session = heapq.heappop(waiting)
-            if self._aim.get(session[2]) == (session, target):
-                del self._aim[session[2]]
-                return self._open[session[2]].popleft()
-        return None
+from radiofleet.functions.clock import END_OF_TIME
+from radiofleet.operators.commands import TARGET
+from radiofleet.protocol import DEVICE
+from radiofleet.replay.contests import award_acks
+from radiofleet.scale.crowding import Crowding
+from radiofleet.scale.joins import stacked
+from radiofleet.scale.running import highest, latest, lowest, timeline, total
 
+_RESPONDER = ("responder", "network_id")
 
-def _pass_group(events: Iterable[tuple]) -> Iterator[tuple[int, Session | None]]:
-    """Each frame's ``seq`` and session. An event without a type is a session that was open before."""
-    sessions = _OpenSessions()
-    for *_, us, seq, device, code, target in events:
-        if code == DISCOVER:
-            yield seq, sessions.open((us, seq, device))
-        elif code == COMMAND:
-            yield seq, sessions.aim(device, target)
-        elif code == ACK:
-            yield seq, sessions.close(device)
-        else:
-            sessions.open((us, seq, device))
-            if target is not None:
-                sessions.aim(device, target)
 
-
-def _pass_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-    links = (
-        (network_id, seq, *session)
-        for (network_id, _), events in groupby(rows, itemgetter(0, 1))
-        for seq, session in _pass_group(events)
-        if session
-    )
-    while chunk := list(islice(links, _ROWS_PER_BATCH)):
-        yield pa.record_batch(list(map(list, zip(*chunk))), names=list(_LINK))
-
-
-def _links(frames: DataFrame, carried: DataFrame) -> DataFrame:
-    return (
-        frames.unionByName(carried.withColumn("seq", F.col("at.seq")), allowMissingColumns=True)
-        .select(*_GROUP, *_EVENT)
-        .repartition(*_GROUP)
-        .sortWithinPartitions(*_GROUP, "us", "seq")
-        .mapInArrow(_pass_partition, ", ".join(map(" ".join, _LINK.items())))
-    )
-
-
-def left_open(linked: DataFrame, open_before: DataFrame) -> DataFrame:
-    """The sessions that are open after some frames, which carry their links, each with its current target."""
-    touched = linked.where("session_seq IS NOT NULL").select(
+def _with_ack_ranges(commands: DataFrame, acks: DataFrame, crowding: Crowding) -> DataFrame:
+    """Add when each command is replaced, and the numbers of its target's ``first_ack`` and ``last_ack`` until then."""
+    next_command = {"replaced": latest("struct(us, seq)").before()}
+    aims = crowding.running(commands, timeline(DEVICE, ["seq"]).backwards(), next_command)
+    # A command without a target travels with its sender, so that such commands do not all meet under one key.
+    ends = aims.selectExpr(
         "network_id",
-        F.col("session_device_id").alias("device_id"),
-        F.col("session_us").alias("us"),
-        F.struct(F.col("session_us").alias("us"), F.col("session_seq").alias("seq")).alias("at"),
-        "target_device_id",
-        F.col("at").alias("touched"),
-        (F.col("type_code") == ACK).alias("closes"),
+        "coalesce(target_device_id, device_id) AS responder",
+        "struct(device_id, us, seq, target_device_id, replaced.us AS replaced_us) AS command",
+        f"stack(2, us, seq, coalesce(replaced.us, {END_OF_TIME}), replaced.seq) AS (us, seq)",
     )
-    untouched = open_before.withColumns({"touched": F.col("at"), "closes": F.lit(False)}).select(*touched.columns)
+    events = stacked(ends, acks.withColumnRenamed("device_id", "responder"))
+    counted = crowding.running(events, timeline(_RESPONDER, ["seq"]), {"acks": total("command IS NULL")})
     return (
-        touched.union(untouched)
-        .groupBy(*DEVICE, "us", "at")
-        .agg(F.max_by("target_device_id", "touched").alias("target_device_id"), F.bool_or("closes").alias("closed"))
-        .where("NOT closed")
-        .drop("closed")
+        counted.where("command IS NOT NULL")
+        .groupBy(*_RESPONDER, "command")
+        .agg((F.min("acks") + 1).alias("first_ack"), F.max("acks").alias("last_ack"))
+        .select(*_RESPONDER, "command.*", "first_ack", "last_ack")
+        .withColumn("claims", F.expr("target_device_id IS NOT NULL AND first_ack <= last_ack"))
     )
 
 
-def link_sessions(
-    uplinks: DataFrame, commands: DataFrame, open_before: DataFrame, slice_frames: int = SLICE_FRAMES
-) -> DataFrame:
-    """Per frame that touches a session: its ``session_us``, ``session_seq`` and ``session_device_id``."""
-    ends = [*DEVICE, "target_device_id"]
-    aims = commands.select(*ends).union(open_before.select(*ends)).dropna().distinct()
-    roots = component_roots(contract_locally(aims), ["network_id"], "device_id", "target_device_id")
+def _with_contests(commands: DataFrame, crowding: Crowding) -> DataFrame:
+    """Add a claim's ``contest``, null if it has no rival, and whether it is ``safe``: sure to get some ACK.
 
-    def grouped(rows: DataFrame) -> DataFrame:
-        rooted = rows.join(roots.withColumnRenamed("node", "device_id"), list(DEVICE), "left")
-        return rooted.withColumn("group", F.coalesce("root", "device_id")).drop("root")
+    A target's claims are a queue that its ACKs serve. A contest opens with a claim that finds that queue empty,
+    or all earlier claims replaced. At worst it then takes one ACK per claim, and a claim that lasts so long is safe.
+    """
+    by_responder = timeline(_RESPONDER, ["seq"])
+    opened = crowding.running(
+        commands,
+        by_responder,
+        {"place": total("claims"), "reach": highest("IF(claims, last_ack, NULL)").before()},
+        {"fresh_start": highest("IF(claims AND first_ack > coalesce(reach, 0), place, NULL)")},
+        {"opener": highest("IF(claims, struct(fresh_start, first_ack - place AS spare, place, seq), NULL)")},
+    )
+    last_of_contest = {"closer": highest("IF(claims, struct(-opener.place AS contest, place), NULL)")}
+    return crowding.running(opened, by_responder.backwards(), last_of_contest).selectExpr(
+        *commands.drop("responder").columns,
+        "IF(claims AND closer.place > opener.place, opener.seq, NULL) AS contest",
+        "claims AND last_ack >= opener.spare + closer.place AS safe",
+    )
 
-    others = uplinks.where(F.col("type_code").isin(DISCOVER, ACK)).select(*DEVICE, "seq", "us", "at", "type_code")
-    frames = grouped(commands.withColumn("type_code", F.lit(COMMAND)).unionByName(others, allowMissingColumns=True))
-    numbered = running(frames, timeline(_GROUP, slice_us=NETWORK_SLICE_US), {"number": total(F.lit(1))})
-    sliced = materialize(numbered.withColumn("slice", floor_div(F.col("number") - 1, slice_frames)))
 
-    current, carried = sliced.where("slice = 0"), grouped(open_before)
-    links = latest = materialize(_links(current, carried))
-    for number in range(1, (sliced.agg(F.max("slice")).first()[0] or 0) + 1):
-        unclosed = grouped(left_open(current.join(latest, FRAME), carried))
-        current = sliced.where(F.col("slice") == number)
-        carried = materialize(only_keys(unclosed, current.select(*_GROUP).distinct()))
-        latest = materialize(_links(current, carried))
-        links = links.union(latest)
-    return links
+def link_sessions(discovers: DataFrame, commands: DataFrame, acks: DataFrame, crowding: Crowding) -> DataFrame:
+    """Each DISCOVER, which ``opens`` a session, and each COMMAND, with the ``us`` and ``seq`` of its ``session``.
+
+    A command also has its ``target_device_id``, the time ``replaced_us`` of its sender's next command, and the ``us``
+    and ``seq`` of the ``ack`` that closed the session while it was aimed so.
+    """
+    claims = _with_contests(_with_ack_ranges(commands, acks, crowding), crowding)
+    events = stacked(discovers.withColumn("opens", F.lit(True)), claims).fillna(False)
+    by_sender = timeline(DEVICE, ["seq"])
+    counted = crowding.running(
+        award_acks(events, crowding),
+        by_sender,
+        {"opened": total("opens"), "awarded": total("ack_number IS NOT NULL")},
+        {"low": lowest("opened - awarded").before()},
+    )
+    rank = F.expr("IF(opens, opened, awarded - int(ack_number IS NOT NULL) + least(low, 0) + 1)")
+    # A command that comes before the DISCOVER of its rank finds no session open.
+    opening = {"session": latest("IF(opens, struct(us, seq), NULL)")}
+    bound = crowding.running(counted.withColumn("rank", rank), timeline([*DEVICE, "rank"], ["seq"]), opening)
+
+    numbered = crowding.running(acks, by_sender, {"ack_number": total("1")})
+    closings = numbered.selectExpr("network_id", "device_id AS target_device_id", "ack_number", "struct(us, seq) ack")
+    # Rows that close nothing get numbers that no ACK has, which spreads them over the join as nulls would not.
+    number = F.expr("IF(session IS NULL OR ack_number IS NULL, -abs(bigint(hash(seq))), ack_number)")
+    linked = bound.withColumn("ack_number", number).join(closings, [*TARGET, "ack_number"], "left")
+    return linked.select(*DEVICE, "us", "seq", "opens", "session", "target_device_id", "replaced_us", "ack")

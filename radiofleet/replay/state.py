@@ -1,12 +1,16 @@
-"""The server's state between two replays, as one table with a row per item.
+"""The server's state at some time, as one table with a row per item.
 
 =========== ============= ========== =========================== ==================== =========
 kind        device_id     us         at                          target_device_id     body
 =========== ============= ========== =========================== ==================== =========
 ``device``  the device    last seen  registered; null if evicted
 ``command``               queued     queued                      whose queue it is in its body
-``session`` who opened it opened     opened                      its current target
+``session`` who opened it opened     opened
+``aim``     the sender    sent       sent                        the session's target
 =========== ============= ========== =========================== ==================== =========
+
+An aim is the command that gave a sender's oldest session its present target. Every item has held since ``from_us``.
+A *history* has the items of all times, each with the ``until_us`` at which it ended, or null if it still holds.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +20,17 @@ from radiofleet.protocol import DEVICE
 from radiofleet.scale.running import NETWORK_SLICE_US, running, timeline, total
 from radiofleet.sources.tables import no_rows
 
-STATE_SCHEMA = """
-    network_id STRING, kind STRING, device_id STRING, us BIGINT, at STRUCT<us: BIGINT, seq: BIGINT>,
-    target_device_id STRING, body BINARY"""
+STATE_FIELDS = {
+    "network_id": "STRING",
+    "kind": "STRING",
+    "device_id": "STRING",
+    "us": "BIGINT",
+    "at": "STRUCT<us: BIGINT, seq: BIGINT>",
+    "target_device_id": "STRING",
+    "body": "BINARY",
+    "from_us": "BIGINT",
+}
+STATE_SCHEMA = ", ".join(map(" ".join, STATE_FIELDS.items()))
 
 
 def empty_state(spark: SparkSession) -> DataFrame:
@@ -26,19 +38,41 @@ def empty_state(spark: SparkSession) -> DataFrame:
     return no_rows(spark, STATE_SCHEMA)
 
 
+def as_history(kind: str, items: DataFrame) -> DataFrame:
+    """Items of one kind with just the columns of a history; those that they lack are null."""
+    named = items.withColumn("kind", F.lit(kind))
+    lacking = {name: f"CAST(NULL AS {type_}) {name}" for name, type_ in STATE_FIELDS.items() if name not in named.columns}
+    return named.selectExpr(*(lacking.get(name, name) for name in STATE_FIELDS), "until_us")
+
+
+def final_state(history: DataFrame) -> DataFrame:
+    """The state at the end of a history."""
+    return history.where("until_us IS NULL").drop("until_us")
+
+
 def registered_devices(state: DataFrame) -> DataFrame:
     """The registry, as events that stand for all that a device has sent since it registered."""
-    return state.where("kind = 'device' AND at IS NOT NULL").select(*DEVICE, "us", "at")
+    return state.where("kind = 'device' AND at IS NOT NULL").select(*DEVICE, "us", "at", "from_us")
+
+
+def evicted_devices(state: DataFrame) -> DataFrame:
+    """The devices that were heard once but are no longer registered."""
+    return state.where("kind = 'device' AND at IS NULL").select(*DEVICE, "us", "from_us")
 
 
 def queued_commands(state: DataFrame) -> DataFrame:
     """The commands still waiting."""
-    return state.where("kind = 'command'").select("network_id", "target_device_id", "us", "at", "body")
+    return state.where("kind = 'command'").select("network_id", "target_device_id", "us", "at.seq", "body")
 
 
 def unclosed_sessions(state: DataFrame) -> DataFrame:
-    """The sessions still open."""
-    return state.where("kind = 'session'").select(*DEVICE, "us", "at", "target_device_id")
+    """The sessions still open, as the DISCOVERs that opened them."""
+    return state.where("kind = 'session'").select(*DEVICE, "us", "at.seq")
+
+
+def standing_aims(state: DataFrame) -> DataFrame:
+    """The COMMANDs whose target an open session still has."""
+    return state.where("kind = 'aim'").select(*DEVICE, "us", "at.seq", "target_device_id")
 
 
 def device_states(state: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
-"""Joins on group keys."""
+"""Joins on group keys, and unions."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,3 +32,8 @@ def changed_rows(current: DataFrame, before: DataFrame, key: Sequence[str]) -> D
     """The current rows of the keys whose distinct rows are not what they were; nulls for a key that has none left."""
     differences = current.unionByName(before).groupBy(*current.columns).count().where("count = 1")
     return differences.select(*key).distinct().join(current, list(key), "left").select(*current.columns)
+
+
+def stacked(*tables: DataFrame) -> DataFrame:
+    """The rows of all the tables, with nulls in the columns that their own table lacks."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tables)

@@ -64,24 +64,28 @@ class Fold:
         return replace(self, last_row=-1)
 
 
-def total(value: Column) -> Fold:
-    """The sum so far."""
-    return Fold(value.cast("long"), F.sum)
+def _column(value: Column | str) -> Column:
+    return F.expr(value) if isinstance(value, str) else value
 
 
-def lowest(value: Column) -> Fold:
+def total(value: Column | str) -> Fold:
+    """The sum so far, of a column or an SQL expression."""
+    return Fold(_column(value).cast("long"), F.sum)
+
+
+def lowest(value: Column | str) -> Fold:
     """The least value so far."""
-    return Fold(value, F.min)
+    return Fold(_column(value), F.min)
 
 
-def highest(value: Column) -> Fold:
+def highest(value: Column | str) -> Fold:
     """The greatest value so far."""
-    return Fold(value, F.max)
+    return Fold(_column(value), F.max)
 
 
-def latest(value: Column) -> Fold:
+def latest(value: Column | str) -> Fold:
     """The last value so far that is not null."""
-    return Fold(value, lambda name: F.last(name, ignorenulls=True), depends_on_order=True)
+    return Fold(_column(value), lambda name: F.last(name, ignorenulls=True), depends_on_order=True)
 
 
 def _of_slice(name: str, fold: Fold, order: Order) -> Column:

@@ -2,9 +2,13 @@
 
 import tempfile
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from functools import cache, partial
+from threading import Lock
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from radiofleet.sources.location import TemporaryFolder
@@ -65,3 +69,21 @@ def materialize_outcome(spark: SparkSession, compute: Callable[[], DataFrame]) -
     folder = scratch_folder(spark)
     with scratch_scope():
         return _store(compute(), folder)
+
+
+def on_demand(spark: SparkSession, compute: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
+    """Put off a ``materialize_outcome`` until some thread asks for it. The table belongs to the present scope."""
+    outcome, lock = cache(partial(copy_context().run, materialize_outcome, spark, compute)), Lock()
+
+    def stored() -> DataFrame:
+        with lock:
+            return outcome()
+
+    return stored
+
+
+def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps at once, so that the last tasks of one do not idle the cluster. They share this scope."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in started]

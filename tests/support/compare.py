@@ -1,11 +1,12 @@
-"""Comparing results as multisets of rows."""
+"""Comparing results as multisets of rows, and measuring the work that they took."""
 
 import math
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Sequence
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from radiofleet.sources.schemas import TABLES
 from radiofleet.sources.tables import table_path
@@ -56,3 +57,21 @@ def assert_same_rows(actual: Result, expected: Result) -> None:
 def physical_plan(result: DataFrame) -> str:
     """The text that ``explain("formatted")`` prints."""
     return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+
+
+def rows_scanned(result: DataFrame) -> int:
+    """Compute a result, in a session without adaptive execution, and count the rows that it read from files."""
+    result.collect()
+    leaves = result._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaf for leaf in map(leaves.apply, range(leaves.size())) if "parquet" in leaf.nodeName())
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
+def count_jobs(spark: SparkSession, action: Callable[[], object]) -> tuple[object, int]:
+    """What an action returns, and the number of Spark jobs that it ran."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    outcome = action()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return outcome, len(context.statusTracker().getJobIdsForGroup(group))

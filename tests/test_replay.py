@@ -1,19 +1,24 @@
 """Replays against hand-traced histories and against the brute-force model."""
 
+from collections import Counter
+from functools import partial
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from radiofleet.protocol import COMMAND
+from radiofleet.replay import contests, doubts
 from radiofleet.replay.reconcile import reconcile_log_with_replay
-from radiofleet.replay.server import LOG_COLUMNS, replay
-from radiofleet.replay.sessions import SLICE_FRAMES, link_sessions
-from radiofleet.replay.state import device_states, empty_state, unclosed_sessions
+from radiofleet.replay.server import LOG_COLUMNS, SLICE_FRAMES, replay
+from radiofleet.replay.state import device_states
+from radiofleet.scale.ordered import decide_in_order
 from radiofleet.sources.scratch import materialize
 from radiofleet.sources.tables import read_table
 from tests.support.awkward import many_awkward_networks
 from tests.support.builders import B_TWIN, START_MS, A, B, C, N, at, dataframe, frame_rows, frames, read_rows
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, count_jobs
 from tests.support.server_model import ServerModel
 
 pytestmark = pytest.mark.usefixtures("side_by_side")
@@ -92,7 +97,7 @@ def test_sample_traffic_matches_the_model(spark, sample_dir):
     assert_matches_model(replayed, ServerModel(read_rows(sample_dir, "uplink_frames")))
 
 
-@pytest.mark.parametrize("slice_frames", [SLICE_FRAMES, 100], ids=["one slice", "several slices"])
+@pytest.mark.parametrize("slice_frames", [SLICE_FRAMES, 30], ids=["whole devices", "sliced devices"])
 def test_awkward_traffic_matches_the_model(spark, slice_frames):
     rows = many_awkward_networks(seed=2)
     assert_matches_model(replay(dataframe(spark, "uplink_frames", rows), slice_frames=slice_frames), ServerModel(rows))
@@ -102,9 +107,9 @@ def test_a_replay_resumed_from_saved_state_continues_the_same_history(spark):
     rows = many_awkward_networks(seed=3)
     archive, model, cut = dataframe(spark, "uplink_frames", rows), ServerModel(rows), at(4000)
     state = materialize(replay(archive.where(F.col("ts") <= cut)).state())
-    assert {row.kind for row in state.where("target_device_id IS NOT NULL").collect()} == {"command", "session"}
+    assert {row.kind for row in state.where("target_device_id IS NOT NULL").collect()} == {"command", "aim"}
 
-    resumed = replay(archive.where(F.col("ts") > cut), state, slice_frames=100)
+    resumed = replay(archive.where(F.col("ts") > cut), state, slice_frames=30)
     assert_same_rows(resumed.message_log(), [row for row in model.log if row[3] > cut])
     assert_same_rows(resumed.downlinks(), [row for row in model.downlinks if row[2] > cut])
     assert_same_rows(device_states(resumed.state()), model.devices)
@@ -118,24 +123,92 @@ def chatter(random, addresses, n_frames):
 
 def test_thirty_devices_that_compete_for_acks_are_replayed_exactly_in_bounded_slices(spark):
     rows = frame_rows(chatter(Random(0), range(30), 4000))
-    replayed = replay(dataframe(spark, "uplink_frames", rows), slice_frames=1500)
+    replayed = replay(dataframe(spark, "uplink_frames", rows), slice_frames=100)
     assert_same_rows(replayed.sessions(), ServerModel(rows).sessions)
 
 
-def test_a_network_with_nine_tenths_of_the_frames_is_shared_between_tasks(spark):
-    session, random = spark.newSession(), Random(1)
+@pytest.fixture
+def sent_to_python(monkeypatch):
+    """The rows that each ordered pass is given, and the sizes of their groups, by the name of its module."""
+    passes = {}
+
+    def watched(rows, group, order, decide, schema):
+        given = rows.collect()
+        passes[decide.__module__] = given, Counter(tuple(row[name] for name in group) for row in given)
+        return decide_in_order(rows, group, order, decide, schema)
+
+    for module in (contests, doubts):
+        monkeypatch.setattr(module, "decide_in_order", watched)
+    return passes
+
+
+def test_a_fully_connected_network_is_shared_between_tasks(spark, sent_to_python):
+    session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    busy = [frame for first in range(0, 135, 3) for frame in chatter(random, range(first, first + 3), 40)]
-    rows = frame_rows(busy, "busy") + frame_rows(chatter(random, range(3), 200), "quiet", first_seq=len(busy))
+    rows = frame_rows(chatter(Random(1), range(135), 5400))
     replayed = replay(dataframe(session, "uplink_frames", rows))
-    assert_same_rows(replayed.sessions(), ServerModel(rows).sessions)
+    sessions = replayed.sessions()
+    assert_same_rows(sessions, ServerModel(rows).sessions)
 
-    commands = replayed.decided.where("type_code = 3")
-    links = link_sessions(replayed.uplinks, commands, unclosed_sessions(empty_state(session)))
     # Each task of a step writes one file.
-    for stored in (replayed.uplinks, replayed.periods, links):
-        shares = stored.select(F.input_file_name().alias("task")).toPandas().task.value_counts(normalize=True)
-        assert shares.max() < 0.33
+    for stored in (replayed.uplinks, sessions):
+        assert max(pq.read_metadata(file).num_rows for file in stored.inputFiles()) < len(rows) / 3
+    claims, groups = sent_to_python[contests.__name__]
+    assert {rows[claim.seq]["payload"][0] for claim in claims} == {COMMAND}
+    assert max(groups.values()) < len(rows) / 5
+
+
+def test_only_claims_that_compete_reach_python_and_each_contest_is_a_group_of_its_own(spark, sent_to_python):
+    alone = [(0, B, "01"), (1, A, "02"), (2, A, "0300b2"), (3, B, "04")]
+    rivals = [(4, A, "02"), (5, C, "02"), (6, C, "0300b2"), (7, A, "0300b2"), (8, B, "04"), (9, B, "04")]
+    rows = frame_rows([(10 * turn + second, *frame) for turn in range(50) for second, *frame in alone + rivals])
+    assert_same_rows(replay(dataframe(spark, "uplink_frames", rows)).acks(), ServerModel(rows).acks)
+    claims, groups = sent_to_python[contests.__name__]
+    assert {claim.seq % 10 for claim in claims} == {6, 7}
+    assert list(groups.values()) == [2] * 50
+
+
+def sleepers(count, start=0):
+    """Devices fall silent. Each in turn is sent a command, which it gets only if no earlier one's DISCOVER swept."""
+    script = [(start + number, f"eui-{number:016x}", "01") for number in range(count)]
+    for number in range(count):
+        seconds = start + 1000 + 10 * number
+        script += [(seconds, A, f"03{number:04x}"), (seconds + 1, f"eui-{number:016x}", "02")]
+    return script
+
+
+def test_a_longer_chain_of_sleepers_takes_no_more_passes(spark):
+    session, jobs = spark.newSession(), set()
+    # Adaptive stages and broadcasts are jobs too, which Spark chooses by size. Without them each pass is one job.
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    for count in (3, 9, 150):
+        rows = frame_rows(sleepers(count))
+        replayed, n_jobs = count_jobs(session, partial(replay, dataframe(session, "uplink_frames", rows)))
+        assert_same_rows(replayed.message_log(), ServerModel(rows).log)
+        jobs.add(n_jobs)
+    assert len(jobs) == 1
+
+
+def test_doubts_at_different_times_are_decided_apart_and_without_the_other_devices(spark, sent_to_python):
+    bystanders = [(seconds, C, payload) for seconds in range(0, 20_000, 50) for payload in ("01", "0300c3")]
+    rows = frame_rows([frame for start in range(0, 20_000, 2000) for frame in sleepers(3, start)] + bystanders)
+    assert_same_rows(replay(dataframe(spark, "uplink_frames", rows)).downlinks(), ServerModel(rows).downlinks)
+    events, episodes = sent_to_python[doubts.__name__]
+    assert len(episodes) == 10 and {event.address for event in events} == {0, 1, 2}
+    assert contests.__name__ not in sent_to_python
+
+
+def test_drowsy_devices_that_share_addresses_match_the_model(spark):
+    random, rows = Random(4), []
+    for network in range(150):
+        devices, seconds, script = [f"eui-{twin}{address:015x}" for address in range(3) for twin in "ab"], 0, []
+        for device in random.choices(random.sample(devices, random.randint(3, 6)), k=80):
+            seconds += random.choice([0, 0, 20, 100, 150, 300])
+            payloads = ["02", f"03{random.randrange(3):04x}"] * 4 + ["030000", "04"]
+            script.append((seconds, device, random.choice(payloads)))
+        rows += frame_rows(script, f"net {network}", first_seq=len(rows))
+    assert_matches_model(replay(dataframe(spark, "uplink_frames", rows)), ServerModel(rows))
 
 
 def as_logged(model_rows, run_id):
@@ -167,3 +240,11 @@ def test_reconciling_finds_restarts_and_lost_lines_and_passes_a_faithful_log(spa
             (5, 5040, B, "ACK", "session", session(A, 10), None, True, "late_start"),
         ],
     )
+
+
+def test_reconciling_names_every_restart_of_a_run(spark):
+    exchange = [(0, B, "01"), (10, A, "02"), (20, A, "0300b2"), (60, B, "01"), (65, B, "04")]
+    script = frame_rows([(100 * turn + seconds, *frame) for turn in range(4) for seconds, *frame in exchange])
+    logged = [row for part in (script[:3], script[3:13], script[13:]) for row in ServerModel(part).log]
+    findings = reconcile_log_with_replay(dataframe(spark, "message_log", as_logged(logged, run_id=1)))
+    assert_same_rows(findings.select("log_id", "cause"), [(1030, "restart"), (1130, "restart")])
