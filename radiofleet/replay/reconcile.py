@@ -9,7 +9,7 @@ from radiofleet.operators.audits import DELAY_TOLERANCE_MS
 from radiofleet.operators.messages import from_device, is_type, log_events, logged_device
 from radiofleet.protocol import PRESENCE_TTL_S, TYPE_NAMES
 from radiofleet.replay.server import replay
-from radiofleet.scale.joins import join_groups
+from radiofleet.scale.joins import join_groups, stacked
 from radiofleet.scale.running import latest, running, timeline
 from radiofleet.sources.scratch import materialize, materialize_outcome
 
@@ -124,9 +124,10 @@ def _log_knows_less() -> Column:
     )
 
 
-def _with_restarts(findings: DataFrame, logged: DataFrame, frames: DataFrame) -> DataFrame:
-    """Replay each run from an empty state where its log first knows less, and keep that if it explains more."""
-    suspects = materialize(findings.where(_log_knows_less()).groupBy("run_id").agg(F.min("at").alias("restart")))
+def _retry(
+    findings: DataFrame, suspects: DataFrame, logged: DataFrame, frames: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Replay runs afresh from a suspected ``restart``. Returns those that explain more, and the findings after them."""
 
     def since_restart(rows: DataFrame) -> DataFrame:
         return rows.join(suspects, "run_id").where("at >= restart").drop("restart")
@@ -136,8 +137,19 @@ def _with_restarts(findings: DataFrame, logged: DataFrame, frames: DataFrame) ->
     votes = since_restart(findings).select("run_id", F.lit(1).alias("vote")).union(retried.select("run_id", F.lit(-1)))
     explained = votes.groupBy("run_id").agg(F.sum("vote").alias("vote")).where("vote > 0")
     restarts = materialize(suspects.join(explained, "run_id", "left_semi"))
-    until_restart = findings.join(restarts, "run_id", "left").where("restart IS NULL OR at <= restart")
-    return until_restart.union(retried.join(restarts, "run_id").where("at > restart"))
+    return restarts, retried.join(restarts, "run_id").where("at > restart").drop("restart")
+
+
+def _with_restarts(findings: DataFrame, logged: DataFrame, frames: DataFrame) -> DataFrame:
+    """Suspect a restart where a run's log first knows less, and go on after it for as long as that explains more."""
+    settled = []
+    while True:
+        suspects = materialize(findings.where(_log_knows_less()).groupBy("run_id").agg(F.min("at").alias("restart")))
+        if suspects.isEmpty():
+            return stacked(*settled, findings.join(suspects, "run_id", "left"))
+        restarts, later_findings = _retry(findings, suspects, logged, frames)
+        settled.append(findings.join(restarts, "run_id", "left").where("restart IS NULL OR at <= restart"))
+        findings = later_findings
 
 
 def reconcile_log_with_replay(log: DataFrame) -> DataFrame:
@@ -149,7 +161,7 @@ def reconcile_log_with_replay(log: DataFrame) -> DataFrame:
     own ``log_id``. ``is_first`` marks each run's first departure, and the likely ``cause`` is one of:
 
     - ``restart``: a server that forgot everything here explains the rest better, which is then compared with
-      that server. One restart is looked for in each run.
+      that server. A run may have any number of them.
     - ``clock_change``: the right session has the wrong age.
     - ``late_start``: the log knows a session or, in its first minutes, a peer or command from before it began.
     - ``lost_line``: an uplink or a DISCOVER's answer is missing, or nothing else explains a first departure.
