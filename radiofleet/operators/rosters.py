@@ -80,13 +80,25 @@ def _requests_and_periods(frames: DataFrame, ttl_s: int) -> tuple[DataFrame, Dat
     return requests, registered_periods(frame_periods(frames, ttl_s), requests)
 
 
-def roster_members(frames: DataFrame, ttl_s: int = PRESENCE_TTL_S) -> DataFrame:
-    """For every DISCOVER, the other active devices, numbered from 0 in order of registration."""
+def roster_members(frames: DataFrame, ttl_s: int = PRESENCE_TTL_S, requests_per_salt: int = 32) -> DataFrame:
+    """For every DISCOVER, the other active devices, numbered from 0 in order of registration.
+
+    A busy bucket's requests are dealt among salts, about ``requests_per_salt`` to each, and every salt gets a copy of
+    the bucket's peers. The copies are so many times fewer than the result's rows, and change no result.
+    """
     requests, candidates = _bucketed(*_requests_and_periods(frames, ttl_s))
-    # With the bucket in its key, the window reuses the join's partitioning and the members are not shuffled.
-    position = F.row_number().over(Window.partitionBy(*_BUCKET, "seq").orderBy("peer.registered")) - 1
+    salts = requests.groupBy(*_BUCKET).agg(F.ceil(F.count("*") / requests_per_salt).alias("salts"))
+    # The join multiplies its input, so its tasks are not left to be coalesced by the size of that input.
+    tasks, share = int(frames.sparkSession.conf.get("spark.sql.shuffle.partitions")), [*_BUCKET, "salt"]
+
+    def salted(rows: DataFrame, salt: str) -> DataFrame:
+        return join_groups(rows, salts, _BUCKET).selectExpr(*rows.columns, f"{salt} AS salt").repartition(tasks, *share)
+
+    # With the join's key in its own, the window reuses the join's partitioning and the members are not shuffled.
+    position = F.row_number().over(Window.partitionBy(*share, "seq").orderBy("peer.registered")) - 1
     is_member = _stays_registered(F.col("peer")) & (F.col("peer.device_id") != F.col("device_id"))
-    members = requests.join(candidates, _BUCKET).where(is_member)
+    peers = salted(candidates, "explode(sequence(0, salts - 1))")
+    members = salted(requests, "pmod(xxhash64(seq), salts)").join(peers, share).where(is_member)
     return members.select(
         F.col("seq").alias("request_seq"),
         position.alias("position"),

@@ -5,11 +5,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from radiofleet.operators.rosters import roster_members
 from radiofleet.plans.catalog import QUERIES
+from radiofleet.scale.crowding import Crowding
 from radiofleet.scale.joins import join_groups
 from radiofleet.scale.queues import queue_states
-from radiofleet.scale.running import quantile_slices, running, timeline, total
-from tests.support.compare import physical_plan
+from radiofleet.scale.running import lowest, quantile_slices, running, timeline, total
+from tests.support.builders import frames
+from tests.support.compare import assert_same_rows, physical_plan
 
 
 @pytest.mark.parametrize(
@@ -84,3 +87,23 @@ def test_a_hot_key_is_shared_between_tasks(one_hot_key, operation):
     rows = operation(one_hot_key).withColumn("task", F.spark_partition_id()).toPandas()
     assert rows.result.max() == 36_000
     assert rows.task.value_counts(normalize=True).max() < 0.25
+
+
+def test_only_a_crowded_key_is_sliced_and_every_level_of_folds_carries_over(one_hot_key):
+    crowding = Crowding.of(one_hot_key.select("key"), "key", rows_per_key=1000)
+    levels = {"place": total("change")}, {"result": lowest("-place").before()}
+    folded = crowding.running(one_hot_key, timeline(["key"], [], slice_us=200), *levels)
+    assert len(crowding.buckets) == 1
+    assert_same_rows(folded, Crowding("key", []).running(one_hot_key, timeline(["key"], []), *levels))
+    tasks = folded.select(F.spark_partition_id().alias("task")).toPandas().task
+    assert tasks.value_counts(normalize=True).max() < 0.25
+
+
+def test_the_rosters_of_one_networks_five_minutes_are_listed_by_several_tasks(spark):
+    devices = [f"eui-{number:016x}" for number in range(400)]
+    requests = frames(spark, *((place / 2, device, "02") for place, device in enumerate(devices)))
+    members = roster_members(requests, requests_per_salt=8)
+    rows = members.select("request_seq", "position", "peer_device_id", F.spark_partition_id().alias("task")).toPandas()
+    expected = [(request, position, devices[position]) for request in range(400) for position in range(request)]
+    assert_same_rows(rows.drop(columns="task").itertuples(index=False), expected)
+    assert rows.task.value_counts(normalize=True).max() < 0.33
