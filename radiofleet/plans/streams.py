@@ -7,7 +7,8 @@ from radiofleet.sources.scratch import scratch_folder
 from radiofleet.sources.tables import stream_table
 from radiofleet.streaming.ack_timeouts import AckTimeouts
 from radiofleet.streaming.backlogs import CommandBacklogs
-from radiofleet.streaming.monitors import PresenceTracker, RunReports, SignalWindows, TrafficWindows
+from radiofleet.streaming.monitors import RunReports, SignalWindows, TrafficWindows
+from radiofleet.streaming.presence import PresenceTracker
 from radiofleet.streaming.server import MessageServer
 
 

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from radiofleet.sources.results import UpsertTable
 from radiofleet.sources.scratch import scratch_scope
+from radiofleet.sources.tables import triggered
 
 
 class StreamJob(ABC):
@@ -35,9 +36,8 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Take a micro-batch at each interval, such as ``"1 minute"``, or else stop at the end of the input."""
         writer = self.prepare(*streams).writeStream.outputMode(self.output_mode)
-        triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         write_batch = scratch_scope()(self.write_batch)
-        return triggered.foreachBatch(write_batch).start(checkpointLocation=self.checkpoint)
+        return triggered(writer, every).foreachBatch(write_batch).start(checkpointLocation=self.checkpoint)
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Process all the input that has arrived, stop, and return the result."""
@@ -46,7 +46,7 @@ class StreamJob(ABC):
 
 
 class AggregateJob(StreamJob):
-    """A job whose ``prepare`` is a streaming aggregation by ``key``. Changed groups are upserted."""
+    """A job whose ``prepare`` keeps its state in Spark's state store. The rows that change are upserted by ``key``."""
 
     output_mode = "update"
     key: Sequence[str]
