@@ -1,26 +1,24 @@
 """Replaying the uplink archive into stored logs, outboxes, reports and server state."""
 
 from datetime import UTC, datetime, timedelta
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from radiofleet.operators.reports import network_report
 from radiofleet.operators.uplinks import invalid_frames, valid_frames
-from radiofleet.replay.saved import SavedStates, arrival_spans
+from radiofleet.replay.saved import SavedHistory, arrival_spans
 from radiofleet.replay.server import replay
 from radiofleet.sources import schemas
+from radiofleet.sources.location import Location
 from radiofleet.sources.results import AppendTable, SnapshotTable, write_together
 from radiofleet.sources.scratch import materialize, scratch_scope
-from radiofleet.sources.tables import read_files
+from radiofleet.sources.tables import read_files, stream_files
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 _MICROSECOND = timedelta(microseconds=1)
 
-# What a finished pass records: its time, and the highest landing number and file time that it has seen.
-_PASS = "through_us BIGINT, seq BIGINT, file_us BIGINT"
-_LANDING_MARKS = ("seq", "file_us")
-
 
 def _instant(us: int) -> Column:
     return F.timestamp_micros(F.lit(us))
@@ -66,35 +64,60 @@ def report_networks(spark: SparkSession, archive: str, output: str) -> DataFrame
     return SnapshotTable(spark, f"{output}/report").write(network_report(log))
 
 
-def _run_pass(spark: SparkSession, archive: str, state: str, through_us: int) -> None:
-    saved, passes = SavedStates(spark, state), SnapshotTable(spark, state, _PASS)
-    last = passes.read().first()
-    frames = _read_archive(spark, archive).withColumn("file_us", F.unix_micros("_metadata.file_modification_time"))
-    landed = unhandled = frames
-    if last:
-        through_us = max(through_us, last.through_us)
-        # Three scans rather than one condition, so that each can skip whole files or row groups.
-        landed = frames.where(F.col("seq") > last.seq).union(frames.where(F.col("file_us") > last.file_us))
-        unhandled = landed.union(frames.where(F.col("ts") > _instant(last.through_us)))
+class _Passes:
+    """Steps of a saved history over an archive. ``finished`` has a snapshot per pass, with the time that it reached."""
+
+    def __init__(self, spark: SparkSession, archive: str, state: str) -> None:
+        self.spark, self.archive = spark, archive
+        self.saved, self.finished = SavedHistory(spark, state), SnapshotTable(spark, state, "through_us BIGINT")
+        # A file stream cannot change its folder, so each archive has a checkpoint of its own.
+        self.checkpoint = f"{state}/files/{sha256(Location(spark, archive).qualified().encode()).hexdigest()}"
+
+    def advance(self, *ends_us: int) -> DataFrame:
+        """Take in the late frames of new files, make a pass to each time that lies ahead, and return the state."""
+        if (step := self.saved.unfinished_step()) is not None:
+            self._carry_out(step)
+        last = self.finished.read().first()
+        reached_us = last.through_us if last else None
+
+        def take_in_late_frames(landed: DataFrame, _: int) -> None:
+            if reached_us is not None:
+                self._take_in(landed.where(F.col("ts") <= _instant(reached_us)))
+
+        # Spark's file source remembers which files it has given, whatever their names, times and landing numbers.
+        writer = stream_files(self.spark, self.archive, schemas.UPLINK_FRAMES).writeStream.trigger(availableNow=True)
+        writer.foreachBatch(take_in_late_frames).start(checkpointLocation=self.checkpoint).awaitTermination()
+
+        for through_us in ends_us:
+            if reached_us is None or reached_us < through_us:
+                frames = self._frames_since(None if reached_us is None else reached_us + 1)
+                self._take_in(frames.where(F.col("ts") <= _instant(through_us)))
+                self.finished.write(self.spark.range(through_us, through_us + 1, numPartitions=1).toDF("through_us"))
+                reached_us = through_us
+        return self.saved.read()
+
+    def _frames_since(self, us: int | None) -> DataFrame:
+        frames = _read_archive(self.spark, self.archive)
+        return frames if us is None else frames.where(F.col("ts") >= _instant(us))
+
+    def _take_in(self, frames: DataFrame) -> None:
+        step = len(self.saved.networks.batches())
+        self.saved.plan(arrival_spans(valid_frames(frames)), step)
+        self._carry_out(step)
 
-    with scratch_scope():
-        spans = arrival_spans(valid_frames(unhandled).where(F.col("ts") <= _instant(through_us)))
-        batch = max(saved.items.batches(), default=-1) + 1
-        if resumed := saved.resume(spans, lambda us: frames.where(F.col("ts") >= _instant(us)), batch):
-            saved.save(resumed, batch)
-            seen = (F.greatest(F.max(name), F.lit(last[name] if last else None)).alias(name) for name in _LANDING_MARKS)
-            passes.write(landed.agg(F.lit(through_us).cast("long").alias("through_us"), *seen))
+    @scratch_scope()
+    def _carry_out(self, step: int) -> None:
+        self.saved.save(self.saved.new_items(self.saved.resume(self._frames_since, step)), step)
 
 
 def advance_server_state(spark: SparkSession, archive: str, state: str, through: datetime) -> DataFrame:
     """Bring the saved server state forward to include the frames up to ``through``.
 
-    A pass starts from the saved state and reads only later frames, and those that have landed since the last pass:
-    with a higher ``seq`` or in a newer file. If one of them is late, its network alone goes back to a state from
-    before it, and needs its frames from there on. A finished pass changes nothing. Returns the newest state.
+    A pass starts from the saved state and reads only later frames, and the files that no pass has seen. If one of
+    those holds a late frame, its network alone goes back to that frame, and needs its frames from there on. Files
+    must not change once they are in the archive. A finished pass changes nothing. Returns the newest state.
     """
-    _run_pass(spark, archive, state, (through.astimezone(UTC) - _EPOCH) // _MICROSECOND)
-    return SavedStates(spark, state).read()
+    return _Passes(spark, archive, state).advance((through.astimezone(UTC) - _EPOCH) // _MICROSECOND)
 
 
 def replay_in_passes(spark: SparkSession, archive: str, state: str, passes: int = 2) -> DataFrame:
@@ -106,6 +129,5 @@ def replay_in_passes(spark: SparkSession, archive: str, state: str, passes: int
         raise ValueError("there must be at least one pass")
     times = F.unix_micros("ts")
     first, last = (us or 0 for us in _read_archive(spark, archive).agg(F.min(times), F.max(times)).first())
-    for finished in range(1, passes + 1):
-        _run_pass(spark, archive, state, first + (last - first) * finished // passes)
-    return SavedStates(spark, state).read()
+    ends = (first + (last - first) * finished // passes for finished in range(1, passes + 1))
+    return _Passes(spark, archive, state).advance(*ends)

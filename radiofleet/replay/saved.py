@@ -1,25 +1,32 @@
-"""Each network's saved state, and how a replay resumes from it when more frames land, however late.
+"""The server's history as Parquet tables, from which a replay can resume at any microsecond of any network.
 
-A batch saves a new *version* of the state of the networks that got a frame, and leaves the others alone. A network
-resumes from its newest version that precedes all its new frames. Older versions are remembered ever more sparsely,
-so their number is logarithmic and a late frame costs a replay a few times as long as it is late.
+Each item of the history says from when to when it held, so the state at a time is a filter. A network therefore goes
+back exactly to its earliest new frame, and no earlier states have to be kept for that. Work proceeds in numbered
+*steps*: ``plan`` stores what a step will replay, ``resume`` replays that, and ``save`` ends the step.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from radiofleet.replay.server import Replay, replay
-from radiofleet.replay.state import empty_state
-from radiofleet.sources.results import AppendTable, UpsertTable
+from radiofleet.functions.clock import DAY, END_OF_TIME
+from radiofleet.protocol import ACK, DEVICE, KEEPALIVE
+from radiofleet.replay.server import Replay, decoded_uplinks, replay
+from radiofleet.replay.state import STATE_FIELDS, STATE_SCHEMA, empty_state
+from radiofleet.scale.joins import stacked
+from radiofleet.scale.running import as_of, highest, timeline
+from radiofleet.sources.journal import Journal
+from radiofleet.sources.results import SnapshotTable
 from radiofleet.sources.scratch import materialize
 
-# A network has frames from ``first_us`` to ``newest_us``, and those up to ``horizon_us`` are handled.
+# A network has frames up to ``newest_us``, and those up to ``horizon_us`` are handled. The step ``batch`` was the last
+# to replay it: from ``start_us``, ``rewound`` if that was handled before, and after the step ``earlier_batch``.
 _NETWORKS = """
-    network_id STRING, first_us BIGINT, newest_us BIGINT, horizon_us BIGINT,
-    versions ARRAY<STRUCT<number: BIGINT, batch: BIGINT, through_us: BIGINT>>"""
+    network_id STRING, newest_us BIGINT, horizon_us BIGINT, batch BIGINT, start_us BIGINT, rewound BOOLEAN,
+    earlier_batch BIGINT"""
+_ITEM = (*STATE_FIELDS, "until_us")
 
 
 def arrival_spans(frames: DataFrame) -> DataFrame:
@@ -28,102 +35,130 @@ def arrival_spans(frames: DataFrame) -> DataFrame:
     return frames.groupBy("network_id").agg(F.min(us).alias("earliest_us"), F.max(us).alias("latest_us"))
 
 
-def _with_new_versions(intact: Column, cuts: Column, batch: int) -> Column:
-    """Add a version per cut. An old one stays until twice as many follow it as its number's lowest bit says."""
-    last = F.coalesce(F.array_max(intact["number"]), F.lit(0))
-    kept = F.filter(intact, lambda old: last - old["number"] < 2 * old["number"].bitwiseAND(-old["number"]))
+def states_of(networks: DataFrame, scan: Callable[[list[int]], DataFrame]) -> DataFrame:
+    """The state that each ``network_id`` saved in its own ``batch``. Only the batch numbers are collected."""
+    wanted = networks.select("network_id", "batch")
+    if batches := wanted.agg(F.collect_set("batch")).first()[0]:
+        return scan(batches).join(wanted, wanted.columns, "left_semi").select(*STATE_FIELDS)
+    return empty_state(networks.sparkSession)
 
-    def version(cut: Column, index: Column) -> Column:
-        number = (last + index + 1).alias("number")
-        return F.struct(number, F.lit(batch).cast("long").alias("batch"), cut.alias("through_us"))
 
-    return F.concat(kept, F.transform(cuts, version))
-
-
-def _within(rows: DataFrame, plan: DataFrame) -> DataFrame:
-    bounded = rows.join(plan.select("network_id", "from_us", "horizon_us"), "network_id")
-    return bounded.where(F.unix_micros("ts").between(F.col("from_us"), F.col("horizon_us"))).select(*rows.columns)
+def _within(rows: DataFrame, plan: DataFrame, us: str = "unix_micros(ts)") -> DataFrame:
+    bounded = rows.join(plan.select("network_id", "start_us", "horizon_us"), "network_id")
+    return bounded.where(f"{us} BETWEEN start_us AND horizon_us").select(*rows.columns)
 
 
 @dataclass(frozen=True)
 class Resumed:
-    """The replay of the networks that got a frame. It reaches back to ``since_us`` at most."""
+    """The replay of a step. If it rewinds any network, ``redone`` is the first and last time that this concerns."""
 
     replayed: Replay
-    since_us: int
     plan: DataFrame
+    step: int
+    redone: tuple[int, int] | None
 
-    def new_versions(self) -> DataFrame:
-        """The items of the states that the replay reached, each with its version's ``through_us``."""
-        ends = self.plan.select("network_id", F.col("horizon_us").alias("through_us"))
-        items = self.replayed.state().join(ends, "network_id")
-        cuts = self.plan.where("latest_us < horizon_us").select("network_id", F.col("latest_us").alias("through_us"))
-        return items if cuts.isEmpty() else items.union(self.replayed.through(cuts).state().join(cuts, "network_id"))
+    def superseded(self, journal: Journal, us: str = "unix_micros(ts)") -> DataFrame | None:
+        """The rows that earlier steps wrote to a journal for the stretches that are replayed again, if any are."""
+        return _within(journal.read_range(*self.redone, before=self.step), self.plan, us) if self.redone else None
 
-    def covered(self, rows: DataFrame) -> DataFrame:
-        """Those of some rows with ``network_id`` and ``ts`` that lie in the stretches replayed."""
-        return _within(rows, self.plan)
 
+class SavedHistory:
+    """The history of all networks, in a folder.
 
-class SavedStates:
-    """The states of all networks, in a folder."""
+    A step adds to ``items`` those that ended in it, and those that still hold in the networks that it replayed.
+    An ended item that a late frame shows to be wrong is written again as ``undone``.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark = spark
-        self.networks = UpsertTable(spark, f"{path}/networks", ["network_id"], _NETWORKS)
-        self.items = AppendTable(spark, f"{path}/items")
+        self.networks = SnapshotTable(spark, f"{path}/networks", _NETWORKS)
+        schema = f"{STATE_SCHEMA}, until_us BIGINT, undone BOOLEAN"
+        self.items = Journal(spark, f"{path}/items", schema, f"coalesce(until_us, {END_OF_TIME})", _ITEM)
 
     def read(self) -> DataFrame:
-        """Every network's newest state."""
-        return self._restore(self.networks.read().withColumn("start", F.array_max("versions")))
+        """Every network's state after the last finished step."""
+        return self._holding(self.networks.read_before(max(self.items.batches(), default=-1) + 1))
+
+    def unfinished_step(self) -> int | None:
+        """The step that was planned but not saved, if a job stopped between the two."""
+        planned = max(self.networks.batches(), default=None)
+        return None if planned is None or self.items.has(planned) else planned
 
-    def resume(
-        self, spans: DataFrame, frames_since: Callable[[int], DataFrame], batch: int, hold_us: int = 0
-    ) -> Resumed | None:
-        """Replay what the frames of ``arrival_spans`` can change, but for the last ``hold_us`` of each network.
+    def inert_frames(self, frames: DataFrame, step: int) -> DataFrame:
+        """Those of a step's new frames that are late and change nothing, as ``decoded_uplinks``.
 
-        ``frames_since`` gives all the frames, old and new, from a time on. Without spans there is nothing to do.
+        Such a frame is a KEEPALIVE, or an ACK that no session is aimed at. It comes between two frames of one period
+        of its sender's presence, and finds the sender's queue empty.
         """
-        earliest, latest, start = F.col("earliest_us"), F.col("latest_us"), F.col("start")
-        intact = F.filter(F.coalesce("versions", F.array()), lambda version: version["through_us"] < earliest)
-        first, newest = F.least("first_us", earliest), F.greatest("newest_us", latest)
-        horizon = F.greatest("horizon_us", newest - hold_us)
-        caught_up = start["through_us"] >= F.col("newest_us")
-        # A version at the latest arrival spares a network with a frame dated far ahead from going back ever further.
-        cuts = F.array_distinct(F.array(F.least(latest, horizon), horizon))
-        plan = materialize(
-            spans.join(self.networks.read_before(batch), "network_id", "left")
-            .withColumns({"intact": intact, "start": F.array_max(intact)})
-            .select(
-                "network_id",
-                first.alias("first_us"),
-                newest.alias("newest_us"),
-                horizon.alias("horizon_us"),
-                _with_new_versions(F.col("intact"), cuts, batch).alias("versions"),
-                F.coalesce(F.when(caught_up, earliest), start["through_us"] + 1, first).alias("from_us"),
-                latest,
-                start,
-            )
+        uplinks, known = decoded_uplinks(frames), self.networks.read_before(step)
+        handled = uplinks.where(F.col("type_code").isin(KEEPALIVE, ACK)).join(known, "network_id")
+        late = handled.where("us <= horizon_us")
+        first_us, last_us = late.agg(F.min("us"), F.max("horizon_us")).first() if step else (None, None)
+        if first_us is None:
+            return uplinks.limit(0)
+
+        ended = self.items.read_range(first_us, last_us, before=step).where("NOT undone")
+        # Whatever shares a frame's microsecond is taken to be on the side of it on which the frame would matter.
+        facts = stacked(self._holding(late), ended).selectExpr(
+            "network_id",
+            "kind",
+            "IF(kind = 'device', device_id, target_device_id) AS device_id",
+            "IF(kind = 'device', from_us + 1, from_us) AS us",
+            f"IF(kind = 'device', us, coalesce(until_us, {END_OF_TIME})) AS end_us",
         )
-        since_us = plan.agg(F.min("from_us")).first()[0]
+        ends = {kind: highest(f"IF(kind = '{kind}', end_us, NULL)") for kind in ("device", "command", "aim")}
+        probes = materialize(late.select(*uplinks.columns))
+        found = as_of(probes, facts.join(probes, list(DEVICE), "left_semi"), timeline(DEVICE, []), ends)
+        takes_effect = f"command >= us OR (type_code = {ACK} AND aim >= us)"
+        return materialize(found.where(f"device >= us AND ({takes_effect}) IS NOT TRUE").drop(*ends))
+
+    def plan(self, spans: DataFrame, step: int, hold_us: int = 0) -> None:
+        """Store that a step replays the frames of some ``arrival_spans``, but for the last ``hold_us`` of a network."""
+        known = self.networks.read_before(step)
+        touched = spans.join(known, "network_id", "left").selectExpr(
+            "network_id",
+            "greatest(newest_us, latest_us)",
+            f"greatest(horizon_us, greatest(newest_us, latest_us) - {hold_us})",
+            f"{step}",
+            "least(earliest_us, IF(horizon_us < newest_us, horizon_us + 1, NULL))",
+            "(earliest_us <= horizon_us) IS TRUE",
+            "batch",
+        )
+        self.networks.write(known.join(spans, "network_id", "left_anti").union(touched), step)
+
+    def resume(self, frames_since: Callable[[int], DataFrame], step: int) -> Resumed | None:
+        """Replay what a step has planned, if anything. ``frames_since`` gives all the frames from a time on."""
+        plan = self.networks.read_batch(step).where(F.col("batch") == step)
+        since_us, first_us, last_us = plan.selectExpr(
+            "min(start_us)", "min(IF(rewound, start_us, NULL))", "max(IF(rewound, horizon_us, NULL))"
+        ).first()
         if since_us is None:
             return None
-        return Resumed(replay(_within(frames_since(since_us), plan), self._restore(plan)), since_us, plan)
-
-    def save(self, resumed: Resumed | None, batch: int) -> None:
-        """Store the versions that a replay reached. They count from the moment that ``networks`` has the batch."""
-        known = self.networks.read_before(0)
-        if resumed:
-            if not self.items.has(batch):
-                self.items.write(resumed.new_versions(), batch)
-            known = resumed.plan.select(*known.columns)
-        self.networks.write(known, batch)
-        self.networks.compact_if_due()
-
-    def _restore(self, networks: DataFrame) -> DataFrame:
-        """The state in each network's ``start`` version. Only the numbers of the batches to read are collected."""
-        state = empty_state(self.spark)
-        wanted = networks.select("network_id", "start.batch", "start.through_us")
-        if batches := wanted.agg(F.collect_set("batch")).first()[0]:
-            return materialize(self.items.scan(batches).join(wanted, wanted.columns).select(*state.columns))
-        return state
+
+        redone, state = None if first_us is None else (first_us, last_us), None
+        if step:
+            items = self._holding(plan.selectExpr("network_id", "earlier_batch AS batch"))
+            if redone:
+                ended = _within(self.items.read_range(*redone, before=step), plan, "until_us")
+                items = items.union(ended.where("NOT undone").select(*items.columns))
+            # A device whose period goes on is heard again in time, so it is enough that it was seen just before.
+            begun = items.join(plan, "network_id").where("from_us < start_us")
+            state = materialize(begun.withColumn("us", F.expr("least(us, start_us - 1)")).select(*items.columns))
+        return Resumed(replay(_within(frames_since(since_us), plan), state), plan, step, redone)
+
+    def new_items(self, resumed: Resumed | None) -> DataFrame:
+        """What a step has to ``save``."""
+        if not resumed:
+            return self.items.read_before(0)
+        items = resumed.replayed.history().withColumn("undone", F.lit(False))
+        if before := resumed.superseded(self.items, "until_us"):
+            both = items.unionByName(before.where("NOT undone").withColumn("undone", F.lit(True)))
+            compared = both.groupBy(*_ITEM).agg(F.max("undone").alias("undone"), F.count("*").alias("sides"))
+            return compared.where("sides = 1")
+        return items
+
+    def save(self, new_items: DataFrame, step: int) -> None:
+        """End a step."""
+        self.items.write(new_items, step)
+
+    def _holding(self, networks: DataFrame) -> DataFrame:
+        return states_of(networks, lambda batches: self.items.scan(batches).where(F.col("day") == END_OF_TIME // DAY))

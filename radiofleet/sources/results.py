@@ -7,20 +7,17 @@ Like a streaming checkpoint, this needs one writer at a time and a file system w
 
 import uuid
 from collections.abc import Callable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from contextvars import copy_context
-from typing import Protocol
+from functools import partial
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from radiofleet.scale.joins import join_groups
 from radiofleet.sources.location import Location
+from radiofleet.sources.scratch import concurrently
 from radiofleet.sources.tables import no_rows
 
-BATCHES_PER_COMPACTION = 8
-
 
 class AppendTable:
     """A table whose content is all of its batches. ``spark.read.parquet(path)`` reads it too.
@@ -30,7 +27,7 @@ class AppendTable:
 
     _prefix = "batch="
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: str | StructType | None = None) -> None:
         self.spark = spark
         self.path = path
         self.schema = schema
@@ -50,7 +47,7 @@ class AppendTable:
             batch = max(self.batches(), default=-1) + 1
         if not self.has(batch):
             hidden = f"{self.path}/_writing-{uuid.uuid4().hex}"
-            rows.write.parquet(hidden)
+            self._save(rows, hidden)
             Location(self.spark, hidden).rename_to(Location(self.spark, self._folder(batch)))
         return self.spark.read.schema(rows.schema).parquet(self._folder(batch))
 
@@ -68,7 +65,7 @@ class AppendTable:
 
     def read_batch(self, batch: int) -> DataFrame:
         """The rows of one batch."""
-        return self.spark.read.parquet(self._folder(batch))
+        return self._reader().parquet(self._folder(batch))
 
     def read_before(self, batch: int) -> DataFrame:
         """The content before a batch, which is the same at every attempt to write that batch."""
@@ -76,7 +73,13 @@ class AppendTable:
 
     def scan(self, batches: Sequence[int]) -> DataFrame:
         """The rows of some batches, each with its ``batch``."""
-        return self.spark.read.option("basePath", self.path).parquet(*map(self._folder, batches))
+        return self._reader().option("basePath", self.path).parquet(*map(self._folder, batches))
+
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read.schema(self.schema) if self.schema else self.spark.read
+
+    def _save(self, rows: DataFrame, folder: str) -> None:
+        rows.write.parquet(folder)
 
     def _folder(self, batch: int) -> str:
         return f"{self.path}/{self._prefix}{batch}"
@@ -103,65 +106,29 @@ class SnapshotTable(AppendTable):
 
 
 class UpsertTable(AppendTable):
-    """A table in which a batch replaces the rows of the keys it holds.
-
-    A write costs only its own rows, and the reader merges. ``compact`` spares readers the batches so far.
-    """
+    """A table in which a batch replaces the rows of the keys it holds. A write costs only its own rows."""
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], schema: str | None = None) -> None:
         super().__init__(spark, path, schema)
         self.key = list(key)
-        self._compacted = SnapshotTable(spark, f"{path}/_compacted")
-
-    def compact(self) -> None:
-        """Store the merged content. It is safe to run beside the writer, and changes no result."""
-        if batches := self.batches():
-            self._compacted.write(self._content(batches), batches[-1])
-
-    def compact_if_due(self) -> None:
-        """Compact once enough batches have piled up, which bounds what a job that reads its own table has to merge."""
-        base = max(self._compacted.batches(), default=-1)
-        if sum(batch > base for batch in self.batches()) >= BATCHES_PER_COMPACTION:
-            self.compact()
 
     def _content(self, batches: Sequence[int]) -> DataFrame:
-        base = max((batch for batch in self._compacted.batches() if batch <= batches[-1]), default=None)
-        oldest = self.read_batch(batches[0]) if base is None else self._compacted.read_batch(base)
-        newer = batches[1:] if base is None else [batch for batch in batches if batch > base]
-        if not newer:
-            return oldest
-        return newest_rows(oldest.unionByName(self.scan(newer), allowMissingColumns=True), self.key)
+        return newest_rows(self.scan(batches), self.key) if len(batches) > 1 else self.read_batch(batches[0])
 
 
 def newest_rows(versions: DataFrame, key: Sequence[str]) -> DataFrame:
     """Per key, the rows of the last ``batch`` that has any."""
-    age = F.rank().over(Window.partitionBy(*key).orderBy(F.desc_nulls_last("batch")))
+    age = F.rank().over(Window.partitionBy(*key).orderBy(F.desc("batch")))
     return versions.withColumn("_age", age).where("_age = 1").drop("_age", "batch")
 
 
-class BatchSink(Protocol):
-    """A table that is written a batch at a time."""
-
-    spark: SparkSession
-
-    def write(self, rows: DataFrame, batch: int) -> DataFrame:
-        """Store a batch and return it."""
-
-
 def write_together(
-    contents: Mapping[BatchSink, DataFrame | Callable[[], DataFrame]], batch: int | None = None
+    contents: Mapping[AppendTable, DataFrame | Callable[[], DataFrame]], batch: int | None = None
 ) -> list[DataFrame]:
-    """Write a batch to each of several tables at once, so that one's last tasks do not idle the cluster.
-
-    Rows that take jobs of their own to prepare can be given as a function, which runs in the caller's scratch scope.
-    """
+    """Write a batch to each of several tables at once. Rows that take jobs to prepare can be given as a function."""
 
-    def write(table: BatchSink) -> DataFrame:
+    def write(table: AppendTable) -> DataFrame:
         rows = contents[table]
         return table.write(rows() if callable(rows) else rows, batch)
 
-    with ThreadPoolExecutor(len(contents)) as pool:
-        writes = [
-            pool.submit(copy_context().run, inheritable_thread_target(table.spark)(write), table) for table in contents
-        ]
-        return [written.result() for written in writes]
+    return concurrently(next(iter(contents)).spark, *(partial(write, table) for table in contents))

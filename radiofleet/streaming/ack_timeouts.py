@@ -7,7 +7,7 @@ from radiofleet.functions.clock import SECOND
 from radiofleet.functions.numeric import floor_div
 from radiofleet.operators.exchanges import ACK_TIMEOUT_S, RECEIVER, answer_commands, commands_and_acks
 from radiofleet.scale.joins import only_keys
-from radiofleet.sources.daily import DailyTable
+from radiofleet.sources.journal import Journal
 from radiofleet.sources.results import UpsertTable
 from radiofleet.streaming.job import StreamJob
 
@@ -31,7 +31,7 @@ class AckTimeouts(StreamJob):
         return commands_and_acks(stream).drop("at").withColumn("ts", F.timestamp_micros("us"))
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        events = DailyTable(self.spark, f"{self.folder}/events", rows.schema)
+        events = Journal(self.spark, f"{self.folder}/events", rows.schema)
         arrived = events.write(rows, batch)
         # In slots as long as the timeout, an event affects the commands of its own slot and the one
         # before, and their answers lie at most one slot later.

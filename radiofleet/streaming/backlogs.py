@@ -13,11 +13,11 @@ from radiofleet.functions.clock import END_OF_TIME, HOUR
 from radiofleet.functions.numeric import floor_div
 from radiofleet.operators.commands import TARGET
 from radiofleet.operators.uplinks import valid_frames
-from radiofleet.scale.joins import only_keys
+from radiofleet.scale.joins import only_keys, without_keys
 from radiofleet.scale.queues import ARRIVAL, CHANCE
 from radiofleet.scale.running import Order, running, total
-from radiofleet.sources.daily import DailyTable
-from radiofleet.sources.results import UpsertTable, write_together
+from radiofleet.sources.journal import Journal
+from radiofleet.sources.results import SnapshotTable, write_together
 from radiofleet.sources.scratch import materialize
 from radiofleet.streaming.job import StreamJob
 
@@ -92,10 +92,10 @@ class CommandBacklogs(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.table = UpsertTable(spark, f"{folder}/table", TARGET, _BACKLOGS)
-        self.hours = DailyTable(spark, f"{folder}/hours", _HOURS, "hour", _QUEUE_HOUR)
-        self._commands = DailyTable(spark, f"{folder}/commands", _EVENTS, "hour")
-        self._frames = DailyTable(spark, f"{folder}/frames", _EVENTS, "hour")
+        self.table = SnapshotTable(spark, f"{folder}/table", _BACKLOGS)
+        self.hours = Journal(spark, f"{folder}/hours", _HOURS, "unix_micros(hour)", _QUEUE_HOUR)
+        self._commands = Journal(spark, f"{folder}/commands", _EVENTS)
+        self._frames = Journal(spark, f"{folder}/frames", _EVENTS)
 
     def prepare(self, commands: DataFrame, frames: DataFrame) -> DataFrame:
         arrivals = commands.dropna(subset=TARGET).select(*TARGET, "queued_at", F.lit(ARRIVAL), "command_id")
@@ -113,12 +113,13 @@ class CommandBacklogs(StreamJob):
 
         chained = materialize(_chain_hours(self._with_context(materialize(_summarise_hours(events.distinct())), batch)))
         totals = chained.groupBy(*TARGET).agg(F.max_by("after", "hour").alias("after")).select(*TARGET, "after.*")
+        changed = materialize(totals.where("queued > 0"))
+        unchanged = without_keys(self.table.read_before(batch), changed.select(*TARGET))
         contents = {
-            self.hours: chained.where("carried IS NULL").select(*self.hours.schema.names),
-            self.table: self._describe(materialize(totals.where("queued > 0"))),
+            self.hours: chained.where("carried IS NULL"),
+            self.table: self._describe(changed).union(unchanged),
         }
         write_together(contents, batch)
-        self.table.compact_if_due()
 
     def result(self) -> DataFrame:
         return self.table.read().drop("busy_since")
@@ -126,7 +127,7 @@ class CommandBacklogs(StreamJob):
     def _with_context(self, changed: DataFrame, batch: int) -> DataFrame:
         """Add to each queue's changed hours its other hours from the first of them on, and one for all before."""
         firsts = changed.groupBy(*TARGET).agg(F.min("hour").alias("first_hour"))
-        stored = self.hours.read_since(_earliest(changed, "hour"), before=batch)
+        stored = self.hours.read_range(_earliest(changed, "hour"), before=batch)
         later = stored.join(firsts, list(TARGET)).where("hour >= first_hour").drop("first_hour")
         # A queue without later hours goes on from its current totals.
         ends = self.table.read_before(batch).join(firsts, list(TARGET), "left_semi")
@@ -142,7 +143,7 @@ class CommandBacklogs(StreamJob):
     def _describe(self, totals: DataFrame) -> DataFrame:
         """The pending commands are a queue's last ones, so the oldest is found by counting back."""
         waiting = totals.where("pending > 0")
-        commands = only_keys(self._commands.read_since(_earliest(waiting, "busy_since")), waiting.select(*TARGET))
+        commands = only_keys(self._commands.read_range(_earliest(waiting, "busy_since")), waiting.select(*TARGET))
         newest_first = Order(TARGET, ["ts", "id"], F.col("hour"), descending=True)
         places = running(commands.distinct(), newest_first, {"pending": total(F.lit(1))})
         return totals.join(places, [*TARGET, "pending"], "left").select(

@@ -1,10 +1,12 @@
 """Following the landing folder: each broker message is checked once and stored as accepted or rejected."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from radiofleet.operators import records
-from radiofleet.sources.daily import DailyTable
+from radiofleet.sources.journal import Journal
 from radiofleet.sources.results import AppendTable, write_together
 from radiofleet.sources.scratch import materialize
 from radiofleet.streaming.job import StreamJob
@@ -12,7 +14,7 @@ from radiofleet.streaming.job import StreamJob
 _ACCEPTED = """
     seq BIGINT, network_id STRING, ts TIMESTAMP, device_id STRING, message_type STRING, payload BINARY,
     payload_size_bytes INT, target_address INT, rssi DOUBLE, snr DOUBLE, spreading_factor STRING"""
-_REJECTED = "seq BIGINT, network_id STRING, ts TIMESTAMP, reason STRING, device_id STRING, envelope STRING"
+REJECTED = "seq BIGINT, network_id STRING, ts TIMESTAMP, reason STRING, device_id STRING, envelope STRING"
 _COUNTS = "network_id STRING, day DATE, outcome STRING, records BIGINT"
 
 
@@ -20,13 +22,13 @@ class UplinkIntake(StreamJob):
     """Append records to ``accepted`` or ``rejected``, and keep daily counts per network and outcome.
 
     Repeats are found in the stored tables rather than in the state store, so one is recognised however
-    late it comes and no state grows. A repeat has its original's time, so only that day is searched.
+    late it comes and no state grows. A repeat has its original's time, so only that hour is searched.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.accepted = DailyTable(spark, f"{folder}/accepted", _ACCEPTED)
-        self.rejected = DailyTable(spark, f"{folder}/rejected", _REJECTED)
+        self.accepted = Journal(spark, f"{folder}/accepted", _ACCEPTED)
+        self.rejected = Journal(spark, f"{folder}/rejected", REJECTED)
         self.counts = AppendTable(spark, f"{folder}/counts", _COUNTS)
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
@@ -36,10 +38,7 @@ class UplinkIntake(StreamJob):
         """Store a micro-batch, and return the frames that it newly accepted."""
         checked = materialize(records.check_records(rows))
         outcomes = {self.accepted: records.accepted(checked), self.rejected: records.rejected(checked)}
-        unseen = {
-            table: found.join(table.read_around(found, before=batch), "seq", "left_anti")
-            for table, found in outcomes.items()
-        }
+        unseen = {table: partial(table.unseen, found, "seq", batch) for table, found in outcomes.items()}
         accepted, rejected = write_together(unseen, batch)
         self.counts.write(records.intake_counts(accepted, rejected), batch)
         return accepted

@@ -1,8 +1,8 @@
 """Live figures over uplink frames and over the message log.
 
-A frame counts however late it is, so no watermark could ever release its window from the state store. The frame
-monitors therefore keep no state there. They store the frames by day, and a micro-batch computes again, from the
-stored frames, just the windows that it touches.
+A frame counts however late it is, so no watermark could ever release its window from the state store. The window
+monitors therefore keep no state there. They store the frames, and a micro-batch computes again, from those of the
+hours around it, just the windows that it touches.
 """
 
 from abc import abstractmethod
@@ -13,15 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from radiofleet.functions.clock import SECOND
-from radiofleet.functions.numeric import floor_div, is_reading
-from radiofleet.operators.presence import presence_periods
+from radiofleet.functions.numeric import is_reading
 from radiofleet.operators.reports import log_totals
-from radiofleet.operators.uplinks import as_events, valid_frames, with_frame_fields
-from radiofleet.protocol import ACK, COMMAND, DEVICE, DISCOVER, KEEPALIVE, PRESENCE_TTL_S
-from radiofleet.scale.joins import changed_rows, only_keys
-from radiofleet.sources.daily import DailyTable
-from radiofleet.sources.results import SnapshotTable, UpsertTable
-from radiofleet.sources.scratch import materialize
+from radiofleet.operators.uplinks import valid_frames, with_frame_fields
+from radiofleet.protocol import ACK, COMMAND, DEVICE, DISCOVER, KEEPALIVE
+from radiofleet.scale.joins import only_keys
+from radiofleet.sources.journal import Journal
+from radiofleet.sources.results import UpsertTable
 from radiofleet.streaming.job import AggregateJob, StreamJob
 
 
@@ -42,7 +40,7 @@ class WindowMonitor(StreamJob):
         """The figures of one window."""
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        frames = DailyTable(self.spark, f"{self.folder}/frames", rows.schema)
+        frames = Journal(self.spark, f"{self.folder}/frames", rows.schema)
         arrived = frames.write(rows, batch)
         earlier = frames.read_around(arrived, self.window_s * SECOND, before=batch)
         touched = self._in_windows(arrived).select(*self.table.key).distinct()
@@ -96,55 +94,6 @@ class SignalWindows(WindowMonitor):
         return [statistic("rssi").alias(name) for name, statistic in statistics.items()]
 
 
-class PresenceTracker(StreamJob):
-    """Devices turning active and inactive. A device turns inactive once some frame shows that the time has come.
-
-    ``table`` gets each change when it is known. If a late frame undoes one, its moment is written again with a
-    null ``active``. ``last_seen`` holds the devices that are still active.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, ttl_s: int = PRESENCE_TTL_S) -> None:
-        super().__init__(spark, folder)
-        self.ttl_s = ttl_s
-        device = "network_id STRING, device_id STRING"
-        changes = f"{device}, changed_at TIMESTAMP, active BOOLEAN"
-        self.table = DailyTable(spark, f"{folder}/table", changes, "changed_at", [*DEVICE, "changed_at"])
-        self.last_seen = SnapshotTable(spark, f"{folder}/last_seen", f"{device}, ts TIMESTAMP")
-        self._frames = DailyTable(spark, f"{folder}/frames", f"{device}, ts TIMESTAMP, seq BIGINT")
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return valid_frames(stream).select(*DEVICE, "ts", "seq")
-
-    def write_batch(self, rows: DataFrame, batch: int) -> None:
-        ttl_us = self.ttl_s * SECOND
-        sightings = self._frames.write(rows, batch).drop("seq").union(self.last_seen.read_before(batch))
-        now_us = sightings.agg(F.max(F.unix_micros("ts"))).first()[0] or 0
-
-        # In slots as long as the time to live, a frame affects the changes of its own slot and the next,
-        # and those depend on no frame more than one slot earlier.
-        heard = self._near(self._frames.read_around(sightings, 2 * ttl_us), "ts", sightings, slots_before=1)
-        start, end = (
-            F.struct(F.timestamp_micros(us).alias("changed_at"), F.lit(active).alias("active"))
-            for us, active in (("first_us", True), ("until_us", False))
-        )
-        changes = presence_periods(as_events(heard), ttl_s=self.ttl_s).select(*DEVICE, F.inline(F.array(start, end)))
-        due = changes.where(F.unix_micros("changed_at") <= now_us)
-        stored = self.table.read_around(sightings.withColumnRenamed("ts", "changed_at"), 2 * ttl_us, before=batch)
-        current, before = (self._near(found, "changed_at", sightings, slots_before=0) for found in (due, stored))
-        self.table.write(changed_rows(materialize(current), before, self.table.key), batch)
-
-        active = sightings.where(F.unix_micros("ts") > now_us - ttl_us)
-        self.last_seen.write(active.groupBy(*DEVICE).agg(F.max("ts").alias("ts")), batch)
-
-    def result(self) -> DataFrame:
-        return self.table.read().where("active IS NOT NULL")
-
-    def _near(self, rows: DataFrame, time: str, sightings: DataFrame, slots_before: int) -> DataFrame:
-        own, sighted = (floor_div(F.unix_micros(name), self.ttl_s * SECOND) for name in (time, "ts"))
-        slots = sightings.select(*DEVICE, F.explode(F.sequence(sighted - slots_before, sighted + 1)).alias("slot"))
-        return only_keys(rows.withColumn("slot", own), slots.distinct()).drop("slot")
-
-
 class RunReports(AggregateJob):
     """A report of every run that stays current while the message log grows. The state is one row per run."""
 

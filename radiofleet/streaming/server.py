@@ -1,11 +1,12 @@
 """The messaging server as a streaming job: landed records in, message log and downlink outbox out.
 
-Each micro-batch is a ``replay`` of the networks that got a frame, from their saved states. A large network is
+Each micro-batch is a ``replay`` of the networks that got a frame, from their saved history. A large network is
 thereby spread over the cluster as it is in a batch job, which one state-store entry per network would not allow.
 
-No frame is too late. Its network is replayed from before it, and the log gets corrections for just the uplinks
-whose rows change. The outbox is never revised, as its messages may have been sent, and it gets each roster and each
-released command once, even if the correction hands that command to another uplink.
+No frame is too late. One that changes nothing is just logged. For any other, its network is replayed from that frame
+on, and the log gets corrections for just the uplinks whose rows change. The outbox is never revised, as its messages
+may have been sent, and it gets each roster and each released command once, even if the correction hands that command
+to another uplink. To answer frames in the order in which they land, see ``radiofleet.streaming.responder``.
 """
 
 from functools import partial
@@ -13,15 +14,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from radiofleet.functions.clock import SECOND
+from radiofleet.functions.clock import DAY, SECOND
 from radiofleet.operators.messages import with_clocks
-from radiofleet.replay.saved import Resumed, SavedStates, arrival_spans
+from radiofleet.replay.saved import Resumed, SavedHistory, arrival_spans
+from radiofleet.replay.server import decoded_uplinks, uplink_log
 from radiofleet.scale.joins import changed_rows, only_keys
-from radiofleet.sources.daily import DailyTable
+from radiofleet.sources.journal import Journal
 from radiofleet.sources.live_log import new_file_names, publish_files
-from radiofleet.sources.results import write_together
 from radiofleet.sources.schemas import LOG_FIELDS, LOG_LINE
-from radiofleet.sources.scratch import materialize
+from radiofleet.sources.scratch import concurrently, materialize, scratch_scope
 from radiofleet.streaming.intake import UplinkIntake
 from radiofleet.streaming.job import StreamJob
 
@@ -34,7 +35,7 @@ _OUTBOX = """
 class MessageServer(StreamJob):
     """Run the server's rules over a stream of landed records.
 
-    ``folder`` holds the states, the checkpoint and the intake's tables, of which ``rejected`` is the quarantine.
+    ``folder`` holds the history, the checkpoint and the intake's tables, of which ``rejected`` is the quarantine.
     A frame waits until its network has one that is ``hold_s`` newer, which trades delay against corrections and
     does not affect the final log. ``zone`` is the time zone of the log's local clock. With ``csv_log``, given
     from the first run on, the current log is also kept in that folder as CSV files.
@@ -55,63 +56,73 @@ class MessageServer(StreamJob):
         self.zone = zone
         self.csv_log = csv_log
         self.intake = UplinkIntake(spark, folder)
-        self.log = DailyTable(spark, log, _LOG, key=["seq"])
-        self.outbox = DailyTable(spark, outbox, _OUTBOX, time="cause_ts")
-        self.state = SavedStates(spark, f"{folder}/state")
+        self.log = Journal(spark, log, _LOG, key=["seq"])
+        self.outbox = Journal(spark, outbox, _OUTBOX, us="unix_micros(cause_ts)")
+        self.state = SavedHistory(spark, f"{folder}/state")
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         # Micro-batches take the even steps, which leaves room for a flush after each.
-        self._advance(2 * batch, arrival_spans(self.intake.store(rows, batch)), self.hold_s)
-
+        step, arrived = 2 * batch, self.intake.store(rows, batch)
+        if self.state.unfinished_step() == step - 1:
+            self._flush(step - 1)
+        if not self.state.items.has(step):
+            inert = self.state.inert_frames(arrived, step)
+            self.state.plan(arrival_spans(arrived.join(inert, "seq", "left_anti")), step, self.hold_s * SECOND)
+            self._carry_out(step, inert)
+
+    @scratch_scope()
     def flush(self) -> None:
         """Handle the frames still held, as at the end of a stream. Call it while the job is stopped."""
-        finished = max(self.state.networks.batches(), default=None)
-        if finished is not None and finished % 2 == 0:
-            if self.intake.accepted.has(finished // 2 + 1):
+        if batches := self.intake.accepted.batches():
+            if not self.state.items.has(2 * batches[-1]):
                 raise RuntimeError("a micro-batch was interrupted; run the job to finish it before flushing")
-            held = self.state.networks.read().where("horizon_us < newest_us")
-            spans = held.selectExpr("network_id", "horizon_us + 1 AS earliest_us", "newest_us AS latest_us")
-            self._advance(finished + 1, spans, hold_s=0)
+            if not self.state.items.has(2 * batches[-1] + 1):
+                self._flush(2 * batches[-1] + 1)
 
     def result(self) -> DataFrame:
         """The message log: ``seq``, ``step``, ``network_id``, ``ts`` and the twelve fields."""
         return self.log.read().drop("file_name")
 
-    def _advance(self, step: int, spans: DataFrame, hold_s: int) -> None:
-        if self.state.networks.has(step):
-            return
-
-        def frames_since(us: int) -> DataFrame:
-            return self.intake.accepted.read_since(us, before=step // 2 + 1)
-
-        if resumed := self.state.resume(spans, frames_since, step, hold_s * SECOND):
-            additions = {
-                self.log: partial(self._new_log_rows, resumed, step),
-                self.outbox: partial(self._unsent, resumed, step),
-                self.state.items: resumed.new_versions(),
-            }
-            logged, *_ = write_together(additions, step)
-            if self.csv_log:
-                files = logged.select("network_id", "file_name").distinct()
-                publish_files(only_keys(self.log.read_days_of(logged), files), self.csv_log)
-        self.state.save(resumed, step)
-
-    def _new_log_rows(self, resumed: Resumed, step: int) -> DataFrame:
-        """The rows of the uplinks that are new or logged differently now. A corrected uplink keeps its file."""
-        replayed = with_clocks(resumed.replayed.message_log(), self.zone)
-        current = replayed.select("seq", "step", "network_id", "ts", *LOG_FIELDS)
-        before = resumed.covered(self.log.read_since(resumed.since_us, before=step))
-        if before.isEmpty():
-            new = current.withColumn("file_name", F.lit(None).cast("string"))
-        else:
-            before = materialize(before)
-            changed = changed_rows(materialize(current), before.drop("file_name"), ["seq"])
+    def _flush(self, step: int) -> None:
+        held = self.state.networks.read_before(step).where("horizon_us < newest_us")
+        self.state.plan(held.selectExpr("network_id", "horizon_us + 1 AS earliest_us", "newest_us AS latest_us"), step)
+        self._carry_out(step, inert=decoded_uplinks(self.intake.accepted.read_before(0)))
+
+    def _carry_out(self, step: int, inert: DataFrame) -> None:
+        resumed = self.state.resume(partial(self.intake.accepted.read_range, before=step // 2 + 1), step)
+        *_, new_items = concurrently(
+            self.spark,
+            partial(self._write_log, resumed, inert, step),
+            partial(self._send, resumed, step),
+            partial(self.state.new_items, resumed),
+        )
+        self.state.save(new_items, step)
+
+    def _write_log(self, resumed: Resumed | None, inert: DataFrame, step: int) -> None:
+        """Append the rows of the uplinks that are new or logged differently now. A corrected uplink keeps its file."""
+        uplinks, rows, before = inert, uplink_log(inert), None
+        if resumed:
+            alone = inert.join(resumed.replayed.uplinks, "seq", "left_anti")
+            uplinks, before = alone.unionByName(resumed.replayed.uplinks), resumed.superseded(self.log)
+            rows = resumed.replayed.message_log().union(uplink_log(alone))
+
+        new = with_clocks(rows, self.zone).select("seq", "step", "network_id", "ts", *LOG_FIELDS)
+        if before:
+            new, before = concurrently(self.spark, partial(materialize, new), partial(materialize, before))
+            changed = changed_rows(new, before.drop("file_name"), ["seq"])
             new = changed.join(before.where("step = 0").select("seq", "file_name"), "seq", "left")
+        else:
+            new = new.withColumn("file_name", F.lit(None).cast("string"))
         if not self.csv_log:
-            return new
-        names = new_file_names(resumed.replayed.uplinks, step).withColumnRenamed("file_name", "new_name")
-        return new.join(names, "seq").withColumn("file_name", F.coalesce("file_name", "new_name")).drop("new_name")
+            self.log.write(new, step)
+            return
+
+        named = new.join(new_file_names(uplinks, step).withColumnRenamed("file_name", "new_name"), "seq")
+        logged = self.log.write(named.withColumn("file_name", F.coalesce("file_name", "new_name")), step)
+        files = logged.select("network_id", "file_name").distinct()
+        publish_files(only_keys(self.log.read_around(logged, reach_us=DAY), files), self.csv_log)
 
-    def _unsent(self, resumed: Resumed, step: int) -> DataFrame:
-        owed = materialize(resumed.replayed.outbox())
-        return owed.join(self.outbox.read_around(owed, before=step), "cause_seq", "left_anti")
+    def _send(self, resumed: Resumed | None, step: int) -> None:
+        if resumed:
+            owed = resumed.replayed.outbox()
+            self.outbox.write(self.outbox.unseen(materialize(owed), "cause_seq", step) if step else owed, step)

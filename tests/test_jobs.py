@@ -2,6 +2,7 @@
 
 import base64
 import json
+import os
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,14 +11,27 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from radiofleet.jobs import ingest, presence, replay
-from radiofleet.replay.saved import SavedStates
+from radiofleet.replay.saved import SavedHistory, arrival_spans
 from radiofleet.replay.state import device_states
-from radiofleet.sources.daily import DailyTable
+from radiofleet.sources.journal import Journal
 from radiofleet.sources.results import AppendTable, SnapshotTable, UpsertTable, write_together
 from radiofleet.sources.scratch import materialize, materialize_outcome, scratch_folder, scratch_scope
 from radiofleet.sources.tables import table_path
-from tests.support.builders import A, B, C, N, at, frame_rows, land, land_json, read_rows, record_rows
-from tests.support.compare import assert_same_rows, rows_of
+from tests.support.builders import (
+    START_MS,
+    A,
+    B,
+    C,
+    N,
+    at,
+    dataframe,
+    frame_rows,
+    land,
+    land_json,
+    read_rows,
+    record_rows,
+)
+from tests.support.compare import assert_same_rows, rows_of, rows_scanned
 from tests.support.server_model import ServerModel
 
 pytestmark = pytest.mark.usefixtures("side_by_side")
@@ -117,28 +131,56 @@ def test_a_late_frame_that_moves_commands_between_uplinks_sends_each_once(spark,
 
 def test_frames_that_land_behind_a_finished_pass_take_only_their_network_back(spark, tmp_path):
     rows = frame_rows([(0, B, "01"), (10, A, "0300b207"), (100, A, "01"), (20, B, "01"), (25, C, "02"), (400, A, "01")])
-    # The idle network has the highest landing number, so only their file's age tells that the late frames are new.
     idle, state = frame_rows([(5, A, "02")], "idle", first_seq=9), str(tmp_path / "state")
     for part in (rows[:3] + idle, rows[3:]):
         final_state = replay.replay_in_passes(spark, land(tmp_path / "archive", "uplink_frames", part), state, passes=1)
     assert_same_rows(device_states(final_state), ServerModel(rows + idle).devices)
-    assert_same_rows(SavedStates(spark, state).items.read_batch(1).select("network_id").distinct(), [("net",)])
+    assert_same_rows(SavedHistory(spark, state).items.scan([1, 2]).select("network_id").distinct(), [("net",)])
 
 
-def test_a_daily_table_finishes_an_interrupted_batch_and_reads_only_the_days_asked_for(spark, tmp_path):
-    table = DailyTable(spark, str(tmp_path), "id BIGINT, ts TIMESTAMP, version INT", key=["id"])
+def test_an_old_file_with_low_landing_numbers_that_is_renamed_into_place_is_taken_in(spark, tmp_path):
+    rows = frame_rows([(0, B, "01"), (10, A, "0300b207"), (20, B, "01"), (25, C, "02"), (100, A, "01"), (400, A, "01")])
+    archive, state = tmp_path / "archive", str(tmp_path / "state")
+    (slow,) = Path(land(tmp_path / "slow writer", "uplink_frames", rows[2:4])).iterdir()
+    os.utime(slow, (1, 1))
+    replay.replay_in_passes(spark, land(archive, "uplink_frames", [*rows[:2], rows[4]]), state)
+    slow.rename(archive / "slow.parquet")
+    final_state = replay.replay_in_passes(spark, land(archive, "uplink_frames", rows[5:]), state)
+    assert_same_rows(device_states(final_state), ServerModel(rows).devices)
+
+
+def test_a_pass_that_stopped_after_its_plan_is_finished_first(spark, tmp_path):
+    rows = frame_rows([(0, B, "01"), (1, A, "02"), (2, A, "0300b2"), (50, B, "04")])
+    SavedHistory(spark, str(tmp_path)).plan(arrival_spans(dataframe(spark, "uplink_frames", rows[:3])), step=0)
+    archive = land(tmp_path / "archive", "uplink_frames", rows)
+    final_state = replay.advance_server_state(spark, archive, str(tmp_path), at(50))
+    assert_same_rows(device_states(final_state), ServerModel(rows).devices)
+
+
+def test_a_journal_gives_the_newest_rows_of_the_times_asked_for(spark, tmp_path):
+    table = Journal(spark, str(tmp_path), "id BIGINT, ts TIMESTAMP, version INT", key=["id"])
 
     def rows(version, *days):
         return spark.createDataFrame([(day, at(day * 86_400), version) for day in days], table.schema)
 
-    table.write(rows(0, 0, 1, 2), 0)
-    table.write(rows(1, 1), 1)
-    # As if the writer had stopped after the first of its two days.
-    (tmp_path / "_finished" / "1").rename(tmp_path / "_interrupted")
-    table.write(rows(1, 1, 2), 1)
+    for batch, days in enumerate([(0, 1, 2), (1, 2), ()]):
+        table.write(rows(batch, *days), batch)
     assert_same_rows(table.read().drop("ts"), [(0, 0), (1, 1), (2, 1)])
     assert_same_rows(table.read_around(rows(0, 2), before=1).drop("ts"), [(2, 0)])
-    assert len({Path(file).parent.parent for file in table.read_around(rows(0, 2)).inputFiles()}) == 1
+    assert_same_rows(table.read_range(START_MS * 1000 + 1, (START_MS + 86_400_000) * 1000).drop("ts"), [(1, 1)])
+
+
+def test_a_repeat_that_is_six_hours_late_is_sought_in_its_own_hour_alone(spark, tmp_path):
+    session, per_hour = spark.newSession(), 7200
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    records = session.range(7 * per_hour + 1, numPartitions=1).selectExpr("id seq", "timestamp_millis(id * 500) ts")
+    table = Journal(session, str(tmp_path), records.schema)
+    table.write(records.where(F.col("seq") < 7 * per_hour), 0)
+
+    arrived = materialize(records.where(F.col("seq").isin(per_hour + 5, 7 * per_hour)))
+    unseen = table.unseen(arrived, "seq", before=1)
+    assert per_hour - 5 <= rows_scanned(unseen) < 1.3 * per_hour
+    assert_same_rows(unseen.select("seq"), [(7 * per_hour,)])
 
 
 def test_a_failed_write_leaves_the_previous_snapshot_in_force(spark, tmp_path):
@@ -158,11 +200,10 @@ def test_a_batch_is_written_only_once(spark, tmp_path):
     assert_same_rows(table.read(), [(0,), (1,)])
 
 
-def test_upserts_read_the_same_before_and_after_compaction(spark, tmp_path):
+def test_upserts_replace_the_rows_of_their_keys(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), ["id"])
     for version in range(2):
         table.write(spark.range(version, 3).withColumn("version", F.lit(version)))
-    table.compact()
     assert_same_rows(table.read(), [(0, 0), (1, 1), (2, 1)])
     table.write(spark.range(2, 4).withColumn("version", F.lit(2)))
     assert_same_rows(table.read(), [(0, 0), (1, 1), (2, 2), (3, 2)])

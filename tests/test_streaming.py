@@ -1,11 +1,9 @@
 """Streams give the batch result whatever the split, the order of arrival or the restarts."""
 
 import csv
-from pathlib import Path
 from random import Random
 
 import pytest
-from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from radiofleet.jobs.live_analysis import serve_and_analyze
@@ -13,15 +11,15 @@ from radiofleet.operators.uplinks import open_sessions
 from radiofleet.plans.definitions import definition
 from radiofleet.replay.server import LOG_COLUMNS
 from radiofleet.replay.state import device_states
-from radiofleet.sources import results
 from radiofleet.sources.landing import read_uplink_stream
-from radiofleet.sources.schemas import CSV_HEADER, TABLES
-from radiofleet.sources.tables import stream_files
+from radiofleet.sources.schemas import CSV_HEADER
 from radiofleet.streaming.ack_timeouts import AckTimeouts
 from radiofleet.streaming.backlogs import CommandBacklogs
 from radiofleet.streaming.intake import UplinkIntake
-from radiofleet.streaming.monitors import PresenceTracker, RunReports, SignalWindows, TrafficWindows
+from radiofleet.streaming.monitors import RunReports, SignalWindows, TrafficWindows
+from radiofleet.streaming.presence import PresenceTracker
 from radiofleet.streaming.server import MessageServer
+from tests.support.awkward import many_awkward_networks
 from tests.support.builders import (
     A,
     B,
@@ -37,6 +35,7 @@ from tests.support.builders import (
 )
 from tests.support.compare import assert_same_rows, duckdb_rows
 from tests.support.server_model import ServerModel
+from tests.support.streams import arrive, forget_last_commit, spoil
 
 pytestmark = pytest.mark.usefixtures("side_by_side")
 
@@ -46,19 +45,6 @@ def random_parts(rows, count):
     return [shuffled[start::count] for start in range(count)]
 
 
-def arrive(spark, folder, table, rows):
-    """Land more rows, and open the stream anew as a restarted job would."""
-    return stream_files(spark, land(folder / table, table, rows), TABLES[table], files_per_batch=1)
-
-
-def forget_last_commit(job):
-    """Leave the checkpoint as a crash just before its commit would, so that the batch is run again."""
-    commits = Path(job.folder, "checkpoint", "commits")
-    last = max(int(file.name) for file in commits.iterdir() if file.name.isdigit())
-    for name in (str(last), f".{last}.crc"):
-        (commits / name).unlink(missing_ok=True)
-
-
 @pytest.mark.parametrize(
     ("job_class", "tables", "query"),
     [
@@ -75,26 +61,26 @@ def test_shuffled_arrivals_and_crashes_change_no_result(spark, awkward_dir, tmp_
         job = job_class(spark, str(tmp_path / "job"))
         result = job.catch_up(*(arrive(spark, tmp_path, table, part) for table, part in zip(tables, parts)))
         if number == 1:
-            forget_last_commit(job)
+            forget_last_commit(job.checkpoint)
     assert_same_rows(result, duckdb_rows(awkward_dir, definition(query)))
 
 
 @pytest.mark.parametrize(
-    ("monitor", "query"),
+    ("monitor", "query", "entries"),
     [
-        (PresenceTracker, "track_presence"),
-        (TrafficWindows, "stream_traffic_windows"),
-        (SignalWindows, "stream_signal_windows"),
+        (PresenceTracker, "track_presence", 2),
+        (TrafficWindows, "stream_traffic_windows", 0),
+        (SignalWindows, "stream_signal_windows", 0),
     ],
 )
-def test_a_monitor_keeps_no_state_per_frame_and_still_counts_a_very_late_one(spark, tmp_path, monitor, query):
+def test_a_monitor_keeps_no_state_per_frame_and_still_counts_a_very_late_one(spark, tmp_path, monitor, query, entries):
     signal = {"rssi": -80.0, "spreading_factor": "SF7"}
     rows = frame_rows([(seconds, A, "01", signal) for seconds in (0, 400, 5_000_000, 200)])
     job = monitor(spark, str(tmp_path / "job"))
     for part in (rows[:3], rows[1:]):
         running = job.start(arrive(spark, tmp_path, "uplink_frames", part))
         running.awaitTermination()
-    assert not running.lastProgress.stateOperators
+    assert sum(state.numRowsTotal for state in running.lastProgress.stateOperators) == entries
     assert_same_rows(job.result(), duckdb_rows(write_tables(tmp_path, uplink_frames=rows), definition(query)))
 
 
@@ -103,27 +89,28 @@ def test_frames_in_order_store_exactly_the_presence_changes(spark, tmp_path):
     for row in frame_rows([(0, A, "01"), (200, A, "01"), (9000, B, "01")]):
         tracker.catch_up(arrive(spark, tmp_path, "uplink_frames", [row]))
     changes = [("net", A, at(0), True), ("net", A, at(500), False), ("net", B, at(9000), True)]
-    assert_same_rows(spark.read.parquet(tracker.table.path).drop("day", "batch"), changes)
+    assert_same_rows(spark.read.parquet(tracker.table.path).drop("batch"), changes)
 
 
-def test_a_later_batch_reads_no_more_files_than_an_early_one(spark, tmp_path, monkeypatch):
-    job, files_read, scan = CommandBacklogs(spark, str(tmp_path / "job")), [], DataFrameReader.parquet
+def test_a_device_turns_inactive_in_the_very_microsecond_and_a_late_frame_undoes_that(spark, tmp_path):
+    # The second period begins before midnight and ends after it.
+    script = [(3000, A, "01"), (3400, A, "01"), (3699.999999, B, "01"), (3700, B, "01"), (3200, A, "01")]
+    rows, tracker = frame_rows(script), PresenceTracker(spark, str(tmp_path / "job"))
+    start, pause, end = [(at(3000), True)], [(at(3300), False), (at(3400), True)], [(at(3700), False)]
+    for part, expected in ((rows[:3], start + pause), (rows[3:4], start + pause + end), (rows[4:], start + end)):
+        changes = tracker.catch_up(arrive(spark, tmp_path, "uplink_frames", part))
+        assert_same_rows(changes.where(F.col("device_id") == A).select("changed_at", "active"), expected)
 
-    def counting_scan(reader, *paths):
-        rows = scan(reader, *paths)
-        files_read[-1].update(file for file in rows.inputFiles() if job.folder in file)
-        return rows
 
-    monkeypatch.setattr(DataFrameReader, "parquet", counting_scan)
-    monkeypatch.setattr(results, "BATCHES_PER_COMPACTION", 2)
-    for day in range(5):
+def test_a_backlog_batch_reads_neither_earlier_days_nor_earlier_snapshots(spark, tmp_path):
+    job = CommandBacklogs(spark, str(tmp_path))
+    for day in range(4):
         command = {"command_id": day, "network_id": "net", "target_device_id": A, "queued_at": at(day * 86_400)}
         frame = frame_rows([(day * 86_400 + 1, A, "01")], first_seq=day)
-        files_read.append(set())
         events = job.prepare(dataframe(spark, "queued_commands", [command]), dataframe(spark, "uplink_frames", frame))
         job.write_batch(events, day)
-    assert len(files_read[4]) == len(files_read[2])
-    assert_same_rows(job.result(), [("net", A, 5, 5, 0, 1, None)])
+        spoil(file for file in tmp_path.rglob("*.parquet") if file.parent.name != f"snapshot-{day}")
+    assert_same_rows(job.result(), [("net", A, 4, 4, 0, 1, None)])
 
 
 def test_intake_stores_each_landed_json_record_once(spark, awkward_dir, tmp_path):
@@ -132,7 +119,7 @@ def test_intake_stores_each_landed_json_record_once(spark, awkward_dir, tmp_path
         land_json(landing, part)
         intake = UplinkIntake(spark, str(tmp_path / "job"))
         counts = intake.catch_up(read_uplink_stream(spark, str(landing)))
-        forget_last_commit(intake)
+        forget_last_commit(intake.checkpoint)
 
     accepted = duckdb_rows(awkward_dir, definition("ingest_uplinks"))
     assert_same_rows(intake.accepted.read().select("seq", "ts"), accepted.select(["seq", "ts"]))
@@ -158,7 +145,7 @@ def test_the_server_carries_its_state_over_restarts_and_only_appends(spark, tmp_
     script = [(0, C, "7f"), (0, B, "01"), (10, A, "02"), (20, A, "0300b207"), (100, B, "04"), (90, B, "01")]
     rows = frame_rows([*script, (200, A, "02")])
     run_server(spark, tmp_path, rows[:1], hold_s=30)
-    forget_last_commit(run_server(spark, tmp_path, rows[:5], hold_s=30))
+    forget_last_commit(run_server(spark, tmp_path, rows[:5], hold_s=30).checkpoint)
     server = run_server(spark, tmp_path, rows[3:], hold_s=30)
     assert server.result().where("seq = 6").isEmpty()
     server.flush()
@@ -219,5 +206,26 @@ def test_a_batch_writes_what_arrived_even_beside_frames_dated_far_ahead(spark, t
 
     assert_same_rows(spark.read.parquet(server.log.path).groupBy("batch").count(), [(0, 2), (2, 5), (4, 5)])
     assert_same_rows(server.state.items.scan([2, 4]).select("network_id").distinct(), [("net",)])
-    saved = server.state.networks.read().where("network_id = 'net'").select(F.inline("versions"))
-    assert_same_rows(saved.select(F.timestamp_micros("through_us")), [(at(4),), (at(9),), (at(year),)])
+    starts = [server.state.networks.read_batch(step).where("network_id = 'net'").first().start_us for step in (2, 4)]
+    assert starts == [at(seconds).timestamp() * 1e6 for seconds in (0, 5)]
+
+
+def test_a_late_keepalive_or_ack_that_changes_nothing_replays_nothing(spark, tmp_path):
+    script = [(0, B, "01"), (10, A, "02"), (20, A, "0300b2"), (60, B, "01"), (65, B, "04"), (200, B, "01")]
+    rows = frame_rows([*script, (15, B, "01"), (100, B, "01"), (110, B, "04")])
+    run_server(spark, tmp_path, rows[:6])
+    server = run_server(spark, tmp_path, rows[6:])
+    assert server.state.networks.read().first().batch == 0 and server.state.items.scan([2]).isEmpty()
+    assert_same_rows(server.log.scan([2]).select("seq", "step"), [(6, 0), (7, 0), (8, 0)])
+    assert_same_rows(server.result().select(*LOG_COLUMNS), ServerModel(rows).log)
+
+
+def test_networks_go_back_to_any_frame_however_awkward_its_time(spark, tmp_path):
+    unique = {row["seq"]: row | dict.fromkeys(("rssi", "snr")) for row in many_awkward_networks(5, 150, 60)}
+    # With under two late frames per network and batch, many networks get only frames that change nothing.
+    parts = random_parts(list(unique.values()), 16)
+    for part in ([row for part in parts[3:] for row in part], *parts[:3]):
+        server = run_server(spark, tmp_path, part)
+    model = ServerModel(list(unique.values()))
+    assert_same_rows(server.result().select(*LOG_COLUMNS), model.log)
+    assert_same_rows(device_states(server.state.read()), model.devices)
