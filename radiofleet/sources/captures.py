@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from radiofleet.sources.location import Location
-from radiofleet.sources.tables import FILES_PER_BATCH
+from radiofleet.sources.tables import ANY_FILE_AGE, FILES_PER_BATCH
 
 _TEXT_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
 _TEXT_SCHEMA = "value STRING"
@@ -18,6 +18,7 @@ class CaptureFolder:
     """A folder tree of captures, as it was listed when this object was made."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._path = path
         self._depth = _existing(spark, path).depth()
         self._text = spark.read.schema(_TEXT_SCHEMA).options(**_TEXT_OPTIONS).text(path)
 
@@ -32,23 +33,16 @@ class CaptureFolder:
         uris = spark._jsparkSession.createDataset(listing, spark._jvm.org.apache.spark.sql.Encoders.STRING())
         return DataFrame(uris.toDF(), spark).select(_file_path(F.col("value"), self._depth))
 
-
-def files_of_batch(spark: SparkSession, path: str, checkpoint: str, batch: int) -> DataFrame:
-    """Each ``file_path`` that a micro-batch of ``stream_capture_lines`` took, empty or not, as its checkpoint says."""
-    offsets = spark.read.schema("logOffset BIGINT").json(f"{checkpoint}/offsets/{batch}")
-    number = offsets.dropna().first().logOffset
-    entries = f"{checkpoint}/sources/0/{number}"
-    taken = spark.read.schema("path STRING, batchId BIGINT").json(
-        entries if Location(spark, entries).exists() else f"{entries}.compact"
-    )
-    return taken.where(F.col("batchId") == number).select(_file_path(F.col("path"), _existing(spark, path).depth()))
+    def empty_files(self) -> DataFrame:
+        """The ``file_path`` of the files without a byte. No file is opened to find them."""
+        others = self._text.sparkSession.read.format("binaryFile").option("recursiveFileLookup", True).load(self._path)
+        return self.files().subtract(others.select(_file_path(F.col("_metadata.file_path"), self._depth)))
 
 
 def stream_capture_lines(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """``CaptureFolder.lines`` as a stream of the files that arrive. A file must be whole when it appears."""
     depth = _existing(spark, path).depth()
-    # Captures are often copied in long after they were written, so no file is too old to be new.
-    reader = spark.readStream.schema(_TEXT_SCHEMA).options(**_TEXT_OPTIONS, maxFileAge="36500d")
+    reader = spark.readStream.schema(_TEXT_SCHEMA).options(**_TEXT_OPTIONS, maxFileAge=ANY_FILE_AGE)
     return _lines(reader.option("maxFilesPerTrigger", files_per_batch).text(path), depth)
 
 

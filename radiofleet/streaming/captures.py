@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from radiofleet.operators import captures
-from radiofleet.sources.captures import files_of_batch
+from radiofleet.sources.captures import CaptureFolder
 from radiofleet.sources.results import AppendTable, UpsertTable, write_together
 from radiofleet.sources.scratch import materialize
 from radiofleet.streaming.job import StreamJob
@@ -28,11 +28,13 @@ class CaptureLoader(StreamJob):
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         parsed = materialize(captures.parse_lines(rows))
-        files = files_of_batch(self.spark, self.capture_folder, self.checkpoint, batch)
+        # An empty file starts a micro-batch but gives it no line, so it has to be found by listing.
+        empty = CaptureFolder(self.spark, self.capture_folder).empty_files()
+        unlisted = empty.join(self.manifest.read_before(batch), "file_path", "left_anti")
         contents = {
             self.log: captures.typed_log(parsed),
             self.quarantine: captures.rejected_lines(parsed),
-            self.manifest: captures.manifest(parsed, files),
+            self.manifest: captures.manifest(parsed, unlisted),
         }
         write_together(contents, batch)
 
