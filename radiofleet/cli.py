@@ -19,9 +19,12 @@ from radiofleet.sources.tables import FILES_PER_BATCH, read_files, stream_files
 from radiofleet.streaming.ack_timeouts import AckTimeouts
 from radiofleet.streaming.backlogs import CommandBacklogs
 from radiofleet.streaming.captures import CaptureLoader
+from radiofleet.streaming.doubles import DoubleFilter
 from radiofleet.streaming.intake import UplinkIntake
 from radiofleet.streaming.job import StreamJob
-from radiofleet.streaming.monitors import PresenceTracker, RunReports, SignalWindows, TrafficWindows
+from radiofleet.streaming.monitors import RunReports, SignalWindows, TrafficWindows
+from radiofleet.streaming.presence import PresenceTracker
+from radiofleet.streaming.responder import UplinkResponder
 from radiofleet.streaming.server import MessageServer
 
 _FRAME_MONITORS = {"presence": PresenceTracker, "traffic": TrafficWindows, "signal": SignalWindows}
@@ -75,6 +78,28 @@ def _answer_uplinks(
         server.flush()
 
 
+def _answer_on_arrival(
+    spark: SparkSession, landing: str, outbox: str, state: str, every: str | None, **reading: str | int
+) -> None:
+    """Answer each landed frame at once and for good, in landing order, appending to an outbox."""
+    _follow(UplinkResponder(spark, state, outbox), every, read_uplink_stream(spark, landing, **reading))
+
+
+def _drop_doubles(
+    spark: SparkSession, landing: str, passed: str, state: str, every: str | None, **reading: str | int
+) -> None:
+    """Pass each transmission on once, to a Parquet landing folder, and measure how many land twice."""
+    _follow(DoubleFilter(spark, state, passed), every, read_uplink_stream(spark, landing, **reading))
+
+
+def _append_log(
+    spark: SparkSession, log: str, output: str, state: str, files_per_batch: int, **writing: str | None
+) -> None:
+    """Append the rows of a growing message log to a log in the server's exchange format, each exactly once."""
+    rows = stream_files(spark, log, schemas.MESSAGE_LOG, files_per_batch=files_per_batch)
+    log_files.append_log_stream(rows, output, state, **writing).awaitTermination()
+
+
 def _follow_captures(spark: SparkSession, folder: str, output: str, every: str | None, files_per_batch: int) -> None:
     """Load each new capture file once, and keep a manifest."""
     _follow(CaptureLoader(spark, output, folder), every, stream_capture_lines(spark, folder, files_per_batch))
@@ -166,6 +191,10 @@ def build_parser() -> ArgumentParser:
     answer.add_argument("--zone", default="UTC", help="the time zone of the log's local clock")
     answer.add_argument("--flush", action="store_true", help="handle the frames still held before stopping")
     answer.add_argument("--csv-log", help="a folder in which to keep the current log as CSV files too")
+    add_format(add_stream("answer-on-arrival", _answer_on_arrival, "landing", "outbox", "state"), LANDING_FORMATS)
+    add_format(add_stream("drop-doubles", _drop_doubles, "landing", "passed", "state"), LANDING_FORMATS)
+    appended = add_format(add_stream("append-log", _append_log, "log", "output", "state"), log_files.FORMATS)
+    appended.add_argument("--by", choices=("run_id", "network_id"), help="keep a folder per run or network")
     served = add_batched("serve-and-analyze", live_analysis.serve_and_analyze, "landing", "csv_log", "state", "report")
     add_format(served, LANDING_FORMATS)
     add_stream("follow-captures", _follow_captures, "folder", "output")

@@ -44,11 +44,7 @@ def parse_uplinks(records: DataFrame) -> DataFrame:
     return open_envelopes(records, _FRAME_FIELDS).select(*RECORD, *_FRAME_FIELDS).distinct()
 
 
-def check_records(records: DataFrame) -> DataFrame:
-    """Each record once, as a frame, with the ``reason`` why the server would ignore it, if there is one.
-
-    Only rejected records keep their envelope.
-    """
+def _with_reason(records: DataFrame, fields: Mapping[str, Callable[[Column], Column]]) -> DataFrame:
     reason = (
         F.when(F.col("seq").isNull() | F.col("network_id").isNull() | F.col("ts").isNull(), "bad_record")
         .when(~F.col("well_formed"), "bad_json")
@@ -58,15 +54,31 @@ def check_records(records: DataFrame) -> DataFrame:
         .when(~is_uplink(F.col("payload")), "unknown_type")
     )
     return (
-        open_envelopes(records, _FRAME_FIELDS)
+        open_envelopes(records, fields)
         .withColumns({"device_id": nonempty(F.col("device_id")), "payload": from_base64(F.col("frm_payload"))})
         .withColumn("reason", reason)
+    )
+
+
+def check_records(records: DataFrame) -> DataFrame:
+    """Each record once, as a frame, with the ``reason`` why the server would ignore it, if there is one.
+
+    Only rejected records keep their envelope.
+    """
+    return (
+        _with_reason(records, _FRAME_FIELDS)
         .withColumn("envelope", F.when(F.col("reason").isNotNull(), F.col("envelope")))
         .select(*RECORD, "device_id", "payload", *RADIO, "reason", "envelope")
         .distinct()
     )
 
 
+def check_whole_records(records: DataFrame) -> DataFrame:
+    """The same for records that are to be passed on: each with its envelope, ``message_type`` and ``f_cnt``."""
+    checked = with_frame_fields(_with_reason(records, _FRAME_FIELDS | {"f_cnt": envelope.frame_counter}))
+    return checked.select(*RECORD, "device_id", "message_type", "payload", "f_cnt", "reason", "envelope").distinct()
+
+
 def accepted(checked: DataFrame) -> DataFrame:
     """The valid records among ``check_records``' output, as decoded frames."""
     return with_frame_fields(checked.where("reason IS NULL")).select(

@@ -59,14 +59,29 @@ class _History:
         return [session for session in self.sessions if session.discover["device_id"] == device and not session.ack]
 
 
+def _valid(frames: list[dict]) -> list[dict]:
+    return list({f["seq"]: f for f in frames if f["device_id"] and f["payload"] and f["payload"][0] in _NAMES}.values())
+
+
+def answers_on_arrival(frames: list[dict]) -> list[tuple]:
+    """The answers of a server that takes the frames in the order given, each at the latest time of its network."""
+    valid, clocks, stamped = _valid(frames), {}, []
+    for turn, frame in enumerate(valid):
+        clocks[frame["network_id"]] = max(clocks.get(frame["network_id"], frame["ts"]), frame["ts"])
+        stamped.append(frame | {"seq": turn, "ts": clocks[frame["network_id"]]})
+    return [
+        (valid[turn]["seq"], network, device, ts, kind, frame)
+        for turn, network, ts, device, kind, _, frame in ServerModel(stamped).outbox
+    ]
+
+
 class ServerModel:
     """What a replay of some frames must give, as lists of rows in the library's column order."""
 
     def __init__(self, frames: list[dict]) -> None:
         self.log, self.downlinks, self.commands, self.acks = [], [], [], []
         self._networks: dict[str, _History] = defaultdict(_History)
-        valid = {f["seq"]: f for f in frames if f["device_id"] and f["payload"] and f["payload"][0] in _NAMES}
-        self._frames = sorted(valid.values(), key=lambda each: (each["ts"], each["seq"]))
+        self._frames = sorted(_valid(frames), key=lambda each: (each["ts"], each["seq"]))
         for frame in self._frames:
             self._take(self._networks[frame["network_id"]], frame)
 

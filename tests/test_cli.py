@@ -26,6 +26,9 @@ COMMAND_LINES = [
     "fit-delay-model log runs model",
     "intake landing output",
     "answer-uplinks landing log outbox state --hold-s 600 --flush",
+    "answer-on-arrival landing outbox state --format parquet",
+    "drop-doubles landing passed state",
+    "append-log log output state --by run_id",
     "serve-and-analyze landing csv state report --files-per-batch 10",
     "follow-captures captures output",
     "monitor-frames frames output --kind presence",
