@@ -59,7 +59,7 @@ def test_the_walk_finds_the_survivors_of_every_subset(n_filters):
 
 def test_every_step_of_every_order_matches_applying_the_filters(spark):
     random = Random(0)
-    bodies = [prose(0, 199), prose(1, 200), prose(2, 60) * 5, "a b a b", "a b a b a", "A" * 3 + "é" * 97, "A" + "😀" * 32]
+    bodies = [prose(0, 199), prose(1, 200), prose(2, 60) * 5, "a b a b", "a b a b a", "AAA" + "é" * 97, "A" + "😀" * 32]
     texts = [body + loud + symbol for body in bodies for loud in ("", "X" * 99) for symbol in ("", "|")] + odd_texts()
     rows = [(doc_id, text, random.choice(["en", "de", "", None])) for doc_id, text in enumerate(texts * 3)]
     rows += [rows[0], rows[1], rows[-1], (None, texts[0], "en"), (None, "alone", "fr"), (2, texts[3], "de")]

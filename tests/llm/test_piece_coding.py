@@ -21,7 +21,7 @@ from tests.llm.corpus import documents, odd_texts, prose, stored_rows, with_clas
 from tests.support.compare import assert_same_rows, physical_plan
 
 SPACES = [f"{start}{' ' * count}{end}" for count in range(1, 40) for start in ("", "a") for end in ("", "the", "\n")]
-UNUSUAL = ["<s> </s><unk><0x41>", "a▁b ▁▁ c▁", "�﻿​\U0010ffff", "=" * 333, "日本語のテキスト𠮷" * 50]
+UNUSUAL = ["<s> </s><unk><0x41>", "a▁b ▁▁ ▁", "\ufffd\ufeff\U0010ffff", "=" * 333, "日本語のテキスト𠮷" * 50]
 
 
 def model_path():
