@@ -264,10 +264,9 @@ class Replay:
         # A saved device's first period began before this replay.
         saved = registered_devices(self._state).selectExpr(*DEVICE, "us AS first_us", "from_us")
         periods = self._registry().join(saved, [*DEVICE, "first_us"], "left")
+        start = "coalesce(from_us, first_us) AS first_us"
         spells = stacked(
-            periods.selectExpr(
-                *DEVICE, "coalesce(from_us, first_us) AS first_us", "last_us AS us", "registered", "evicted.us AS out_us"
-            ),
+            periods.selectExpr(*DEVICE, start, "last_us AS us", "registered", "evicted.us AS out_us"),
             evicted_devices(self._state).selectExpr(*DEVICE, "us", "from_us AS out_us"),
         )
         back = F.lead("first_us").over(Window.partitionBy(*DEVICE).orderBy("first_us"))
@@ -281,7 +280,8 @@ class Replay:
 
     def _session_history(self) -> DataFrame:
         sessions = _begun_by_frame(self._lifecycles().select(*DEVICE, "session.*", "ack"), until="ack.us")
-        aims = _begun_by_frame(self._links().where("NOT opens AND session IS NOT NULL"), "coalesce(ack.us, replaced_us)")
+        bound = self._links().where("NOT opens AND session IS NOT NULL")
+        aims = _begun_by_frame(bound, until="coalesce(ack.us, replaced_us)")
         return as_history("session", sessions).union(as_history("aim", aims))
 
 

@@ -41,8 +41,8 @@ def empty_state(spark: SparkSession) -> DataFrame:
 def as_history(kind: str, items: DataFrame) -> DataFrame:
     """Items of one kind with just the columns of a history; those that they lack are null."""
     named = items.withColumn("kind", F.lit(kind))
-    lacking = {name: f"CAST(NULL AS {type_}) {name}" for name, type_ in STATE_FIELDS.items() if name not in named.columns}
-    return named.selectExpr(*(lacking.get(name, name) for name in STATE_FIELDS), "until_us")
+    fields = (name if name in named.columns else f"CAST(NULL AS {of}) AS {name}" for name, of in STATE_FIELDS.items())
+    return named.selectExpr(*fields, "until_us")
 
 
 def final_state(history: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -42,10 +42,6 @@ class Journal(AppendTable):
     def write(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
         return super().write(rows.select(*self.schema.names), batch).drop("day")
 
-    def scan(self, batches: Sequence[int]) -> DataFrame:
-        reader = self.spark.read.schema(StructType([*self.schema, *StructType.fromDDL(_LAYOUT)]))
-        return reader.parquet(self.path).where(_among("batch", batches))
-
     def read_range(self, first_us: int, last_us: int = END_OF_TIME, before: int = END_OF_TIME) -> DataFrame:
         """The rows from one time to another, both included."""
         days, hours = (f"BETWEEN {first_us // unit} AND {last_us // unit}" for unit in (DAY, HOUR))
@@ -61,10 +57,13 @@ class Journal(AppendTable):
         """The rows whose ``number`` no earlier batch has. Only their own hours and range of numbers are searched."""
         if not before:
             return rows
-        hours, least, greatest = rows.agg(F.collect_set(floor_div(self._us, HOUR)), F.min(number), F.max(number)).first()
-        known = self._in_hours(hours, before).where(F.col(number).between(F.lit(least), F.lit(greatest)))
+        hours, low, high = rows.agg(F.collect_set(floor_div(self._us, HOUR)), F.min(number), F.max(number)).first()
+        known = self._in_hours(hours, before).where(F.col(number).between(F.lit(low), F.lit(high)))
         return rows.join(known, number, "left_anti")
 
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read.schema(StructType([*self.schema, *StructType.fromDDL(_LAYOUT)]))
+
     def _save(self, rows: DataFrame, folder: str) -> None:
         dated = rows.withColumns({"epoch_hour": floor_div(self._us, HOUR), "day": floor_div(self._us, DAY)})
         writer = dated.sortWithinPartitions("day", "epoch_hour").write.partitionBy("day")
@@ -80,5 +79,5 @@ class Journal(AppendTable):
     def _where(self, condition: str, before: int) -> DataFrame:
         if not (batches := [batch for batch in self.batches() if batch < before]):
             return no_rows(self.spark, self.schema)
-        rows = self.scan(batches).where(condition)
+        rows = self._reader().parquet(self.path).where(f"batch < {before} AND {condition}")
         return (newest_rows(rows, self.key) if self.key and len(batches) > 1 else rows).select(*self.schema.names)

@@ -28,6 +28,11 @@ def new_file_names(uplinks: DataFrame, step: int) -> DataFrame:
     return numbered.select("seq", F.format_string("%s_%06d_%04d.csv", day, F.lit(step), piece).alias("file_name"))
 
 
+def step_of(file_name: Column) -> Column:
+    """The step that made a file."""
+    return F.split(file_name, "_")[1].cast("long")
+
+
 def network_of(file_path: Column) -> Column:
     """The network that a file belongs to, from its path below the log's folder."""
     return F.url_decode(F.regexp_extract(file_path, f"^{_FOLDER_PREFIX}([^/]*)/", 1))

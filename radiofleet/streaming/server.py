@@ -20,7 +20,7 @@ from radiofleet.replay.saved import Resumed, SavedHistory, arrival_spans
 from radiofleet.replay.server import decoded_uplinks, uplink_log
 from radiofleet.scale.joins import changed_rows, only_keys
 from radiofleet.sources.journal import Journal
-from radiofleet.sources.live_log import new_file_names, publish_files
+from radiofleet.sources.live_log import new_file_names, publish_files, step_of
 from radiofleet.sources.schemas import LOG_FIELDS, LOG_LINE
 from radiofleet.sources.scratch import concurrently, materialize, scratch_scope
 from radiofleet.streaming.intake import UplinkIntake
@@ -119,8 +119,11 @@ class MessageServer(StreamJob):
 
         named = new.join(new_file_names(uplinks, step).withColumnRenamed("file_name", "new_name"), "seq")
         logged = self.log.write(named.withColumn("file_name", F.coalesce("file_name", "new_name")), step)
-        files = logged.select("network_id", "file_name").distinct()
-        publish_files(only_keys(self.log.read_around(logged, reach_us=DAY), files), self.csv_log)
+        is_new = step_of(F.col("file_name")) == step
+        corrected = logged.where(~is_new)
+        files = corrected.select("network_id", "file_name").distinct()
+        rewritten = only_keys(self.log.read_around(corrected, reach_us=DAY), files)
+        publish_files(logged.where(is_new).union(rewritten), self.csv_log)
 
     def _send(self, resumed: Resumed | None, step: int) -> None:
         if resumed:

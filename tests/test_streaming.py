@@ -27,7 +27,6 @@ from tests.support.builders import (
     at,
     dataframe,
     frame_rows,
-    land,
     land_json,
     read_rows,
     record_rows,
