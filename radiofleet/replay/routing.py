@@ -1,4 +1,4 @@
-"""Each COMMAND's target, in three passes whatever the traffic.
+"""Each COMMAND's target, in at most three passes whatever the traffic.
 
 A target depends on sweeps, a sweep on an empty queue, and a queue on earlier targets. The circle is cut by bounds:
 
@@ -42,17 +42,26 @@ class Routes:
     chances: DataFrame
 
 
-def _address_events(uplinks: DataFrame, state: DataFrame) -> DataFrame:
-    """What happens at each address: its holders' frames and saved items, and the commands ``sent`` to it."""
+def address_events(uplinks: DataFrame, state: DataFrame, bystanders: DataFrame | None = None) -> DataFrame:
+    """What happens at each address: its holders' frames and saved items, and the commands ``sent`` to it.
+
+    Of ``bystanders``, whose frames are decided already, only each one's last frame counts, and those that ``swept``.
+    """
     holders = stacked(
         uplinks.selectExpr(*DEVICE, "us", "seq", "type_code", f"{CHANCE} AS change"),
         registered_devices(state).selectExpr(*DEVICE, "us", "at.seq", "0 AS change"),
         queued_commands(state).selectExpr("network_id", "target_device_id device_id", "us", "seq", f"{ARRIVAL} change"),
     )
+    known_sweeps = []
+    if bystanders:
+        holders = stacked(holders, bystanders.groupBy(*DEVICE).agg(F.max("us").alias("us"), F.lit(0).alias("change")))
+        # Without an address they meet no queue, and so are certain.
+        known_sweeps = [bystanders.where("swept").select("network_id", "us", "seq", "type_code")]
     commands = uplinks.where(f"type_code = {COMMAND}")
     return stacked(
         holders.withColumns({"address": device_address(F.col("device_id")), "sent": F.lit(False)}),
         commands.selectExpr(*DEVICE, "us", "seq", "target_address AS address", "true AS sent"),
+        *known_sweeps,
     )
 
 
@@ -97,8 +106,7 @@ def _bounded_queues(events: DataFrame, crowding: Crowding, ttl_us: int) -> DataF
     )
 
 
-def _first_pass(uplinks: DataFrame, state: DataFrame, crowding: Crowding, ttl_us: int) -> DataFrame:
-    events = _address_events(uplinks, state)
+def _first_pass(events: DataFrame, crowding: Crowding, ttl_us: int) -> DataFrame:
     bounded = _bounded_queues(events.where("address IS NOT NULL"), crowding, ttl_us)
     judged = stacked(bounded, events.where("address IS NULL")).fillna(False)
     return materialize(judged.where(f"sent OR may_release OR change = {ARRIVAL} OR type_code = {DISCOVER}"))
@@ -135,28 +143,24 @@ def _second_pass(commands: DataFrame, registries: DataFrame, crowding: Crowding,
     return materialize(kept.selectExpr(*commands.columns, "since", "until_us", "evicted", target, doubt))
 
 
-def route(
-    uplinks: DataFrame, periods: Callable[[], DataFrame], state: DataFrame, crowding: Crowding, ttl_us: int
-) -> Routes:
-    """Route the valid frames that follow a state. ``periods`` gives their senders' presence when that is needed."""
-    bounded = _first_pass(uplinks, state, crowding, ttl_us)
+def route(events: DataFrame, periods: Callable[[], DataFrame], crowding: Crowding, ttl_us: int) -> Routes:
+    """Route the commands among some ``address_events``. ``periods`` gives the devices' presence when it is needed."""
+    bounded = _first_pass(events, crowding, ttl_us)
     sent, chances = bounded.where("sent"), bounded.where(f"change = {CHANCE}")
     is_obvious = F.expr("plain OR holder IS NULL")
 
     unclear = sent.where(~is_obvious).select(*DEVICE, "us", "seq", "address", "sent", "holder", "heard_us", "shared")
-    registries = _both_registries(periods(), chances.where(f"type_code = {DISCOVER}"))
+    registries = _both_registries(periods(), bounded.where(f"type_code = {DISCOVER}"))
     looked_up = _second_pass(unclear, registries, crowding, ttl_us)
     settled = stacked(
         sent.where(is_obvious).withColumnRenamed("holder", "target_device_id").select(*ROUTED, "address"),
         looked_up.where("sent AND doubt_us IS NULL").select(*ROUTED, "address"),
     )
 
-    saved = bounded.where(f"change = {ARRIVAL}").withColumn("target_device_id", F.col("device_id"))
-    decided = settle_doubts(
-        looked_up.where("sent AND doubt_us IS NOT NULL"),
-        arrivals=settled.where("target_device_id IS NOT NULL").union(saved.select(*settled.columns)),
-        chances=chances.where("may_release"),
-        periods=looked_up.where("sent IS NULL"),
-    )
-    commands = settled.select(*ROUTED).union(materialize(decided))
+    commands, doubtful = settled.select(*ROUTED), looked_up.where("sent AND doubt_us IS NOT NULL")
+    if not doubtful.isEmpty():
+        saved = bounded.where(f"change = {ARRIVAL}").withColumn("target_device_id", F.col("device_id"))
+        arrivals = settled.where("target_device_id IS NOT NULL").union(saved.select(*settled.columns))
+        decided = settle_doubts(doubtful, arrivals, chances.where("may_release"), looked_up.where("sent IS NULL"))
+        commands = commands.union(materialize(decided))
     return Routes(commands, chances.select(*DEVICE, "us", "seq", "type_code"))

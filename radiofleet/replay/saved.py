@@ -13,18 +13,19 @@ from pyspark.sql import functions as F
 
 from radiofleet.functions.clock import DAY, END_OF_TIME
 from radiofleet.protocol import ACK, DEVICE, KEEPALIVE
+from radiofleet.replay.corrections import Stretch, items_in_reach
 from radiofleet.replay.server import Replay, decoded_uplinks, replay
 from radiofleet.replay.state import STATE_FIELDS, STATE_SCHEMA, empty_state
-from radiofleet.scale.joins import stacked
+from radiofleet.scale.joins import only_keys, stacked
 from radiofleet.scale.running import as_of, highest, timeline
 from radiofleet.sources.journal import Journal
 from radiofleet.sources.results import SnapshotTable
-from radiofleet.sources.scratch import materialize
+from radiofleet.sources.scratch import materialize, materialize_all
 
 # A network has frames up to ``newest_us``, and those up to ``horizon_us`` are handled. The step ``batch`` was the last
-# to replay it: from ``start_us``, ``rewound`` if that was handled before, and after the step ``earlier_batch``.
+# to replay it: from ``start_us`` on, after the step ``earlier_batch`` had handled it up to ``earlier_us``.
 _NETWORKS = """
-    network_id STRING, newest_us BIGINT, horizon_us BIGINT, batch BIGINT, start_us BIGINT, rewound BOOLEAN,
+    network_id STRING, newest_us BIGINT, horizon_us BIGINT, batch BIGINT, start_us BIGINT, earlier_us BIGINT,
     earlier_batch BIGINT"""
 _ITEM = (*STATE_FIELDS, "until_us")
 
@@ -43,23 +44,18 @@ def states_of(networks: DataFrame, scan: Callable[[list[int]], DataFrame]) -> Da
     return empty_state(networks.sparkSession)
 
 
-def _within(rows: DataFrame, plan: DataFrame, us: str = "unix_micros(ts)") -> DataFrame:
-    bounded = rows.join(plan.select("network_id", "start_us", "horizon_us"), "network_id")
-    return bounded.where(f"{us} BETWEEN start_us AND horizon_us").select(*rows.columns)
+def _within(rows: DataFrame, plan: DataFrame, end: str, us: str = "unix_micros(ts)") -> DataFrame:
+    bounded = rows.join(plan.select("network_id", "start_us", end), "network_id")
+    return bounded.where(f"{us} BETWEEN start_us AND {end}").select(*rows.columns)
 
 
 @dataclass(frozen=True)
 class Resumed:
-    """The replay of a step. If it rewinds any network, ``redone`` is the first and last time that this concerns."""
+    """The replay of a step. If it went back for late frames, it supersedes some ``old_items`` and ``old_log`` rows."""
 
     replayed: Replay
-    plan: DataFrame
-    step: int
-    redone: tuple[int, int] | None
-
-    def superseded(self, journal: Journal, us: str = "unix_micros(ts)") -> DataFrame | None:
-        """The rows that earlier steps wrote to a journal for the stretches that are replayed again, if any are."""
-        return _within(journal.read_range(*self.redone, before=self.step), self.plan, us) if self.redone else None
+    old_items: DataFrame | None = None
+    old_log: DataFrame | None = None
 
 
 class SavedHistory:
@@ -120,41 +116,61 @@ class SavedHistory:
             f"greatest(horizon_us, greatest(newest_us, latest_us) - {hold_us})",
             f"{step}",
             "least(earliest_us, IF(horizon_us < newest_us, horizon_us + 1, NULL))",
-            "(earliest_us <= horizon_us) IS TRUE",
+            "horizon_us",
             "batch",
         )
         self.networks.write(known.join(spans, "network_id", "left_anti").union(touched), step)
 
-    def resume(self, frames_since: Callable[[int], DataFrame], step: int) -> Resumed | None:
-        """Replay what a step has planned, if anything. ``frames_since`` gives all the frames from a time on."""
+    def resume(
+        self,
+        frames_since: Callable[[int], DataFrame],
+        step: int,
+        arrived: DataFrame | None = None,
+        log: Journal | None = None,
+    ) -> Resumed | None:
+        """Replay what a step has planned, if anything. ``frames_since`` gives all the frames from a time on.
+
+        Given the step's new frames and the log so far, only the devices that late frames can affect go back.
+        """
         plan = self.networks.read_batch(step).where(F.col("batch") == step)
-        since_us, first_us, last_us = plan.selectExpr(
-            "min(start_us)", "min(IF(rewound, start_us, NULL))", "max(IF(rewound, horizon_us, NULL))"
-        ).first()
+        first, last = (F.when(F.expr("start_us <= earlier_us"), F.col(end)) for end in ("start_us", "earlier_us"))
+        since_us, *redone = plan.agg(F.min("start_us"), F.min(first), F.max(last)).first()
         if since_us is None:
             return None
-
-        redone, state = None if first_us is None else (first_us, last_us), None
-        if step:
-            items = self._holding(plan.selectExpr("network_id", "earlier_batch AS batch"))
-            if redone:
-                ended = _within(self.items.read_range(*redone, before=step), plan, "until_us")
-                items = items.union(ended.where("NOT undone").select(*items.columns))
-            # A device whose period goes on is heard again in time, so it is enough that it was seen just before.
-            begun = items.join(plan, "network_id").where("from_us < start_us")
-            state = materialize(begun.withColumn("us", F.expr("least(us, start_us - 1)")).select(*items.columns))
-        return Resumed(replay(_within(frames_since(since_us), plan), state), plan, step, redone)
+        frames = _within(frames_since(since_us), plan, "horizon_us")
+        if not step:
+            return Resumed(replay(frames))
+        end_state = self._holding(plan.selectExpr("network_id", "earlier_batch AS batch"))
+        if None in redone:
+            return Resumed(replay(frames, materialize(end_state)))
+
+        ended = self.items.read_range(*redone, before=step).where("NOT undone")
+        end_state, old_items = materialize_all(end_state, _within(ended, plan, "earlier_us", "until_us"))
+        begun = stacked(end_state, old_items).join(plan, "network_id").where("from_us < start_us")
+        # A device whose period goes on is heard again in time, so it is enough that it was seen just before.
+        state = begun.withColumn("us", F.expr("least(us, start_us - 1)")).select(*STATE_FIELDS)
+        if not (arrived and log):
+            return Resumed(replay(frames, materialize(state)), old_items)
+
+        uplinks = decoded_uplinks(frames)
+        marked, state, old_log = materialize_all(
+            uplinks.join(plan, "network_id").selectExpr(*uplinks.columns, "(us <= earlier_us) IS TRUE AS past"),
+            state,
+            _within(log.read_range(*redone, before=step), plan, "earlier_us"),
+        )
+        replayed, reach = Stretch(marked, state, end_state, old_log).correct(arrived)
+        relogged = replayed.logged_uplinks().select("seq")
+        return Resumed(replayed, items_in_reach(old_items, reach), only_keys(old_log, relogged))
 
     def new_items(self, resumed: Resumed | None) -> DataFrame:
         """What a step has to ``save``."""
         if not resumed:
             return self.items.read_before(0)
         items = resumed.replayed.history().withColumn("undone", F.lit(False))
-        if before := resumed.superseded(self.items, "until_us"):
-            both = items.unionByName(before.where("NOT undone").withColumn("undone", F.lit(True)))
-            compared = both.groupBy(*_ITEM).agg(F.max("undone").alias("undone"), F.count("*").alias("sides"))
-            return compared.where("sides = 1")
-        return items
+        if not resumed.old_items:
+            return items
+        both = items.unionByName(resumed.old_items.withColumn("undone", F.lit(True)))
+        return both.groupBy(*_ITEM).agg(F.max("undone").alias("undone"), F.count("*").alias("sides")).where("sides = 1")
 
     def save(self, new_items: DataFrame, step: int) -> None:
         """End a step."""

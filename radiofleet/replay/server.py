@@ -14,7 +14,7 @@ from radiofleet.operators.rosters import roster_counts, roster_frames
 from radiofleet.operators.uplinks import as_events, valid_uplinks
 from radiofleet.protocol import ACK, COMMAND, DEVICE, DISCOVER, PRESENCE_TTL_S, SERVER
 from radiofleet.replay.releases import follow_queues
-from radiofleet.replay.routing import Routes, route
+from radiofleet.replay.routing import Routes, address_events, route
 from radiofleet.replay.sessions import link_sessions
 from radiofleet.replay.state import (
     as_history,
@@ -79,38 +79,55 @@ def uplink_log(uplinks: DataFrame, touches: DataFrame | None = None) -> DataFram
 def _crowding(uplinks: DataFrame, state: DataFrame, slice_frames: int) -> Crowding:
     """Count each frame and saved item for its device's address, or id if it has none, and a command for its target."""
     owners = state.select("network_id", F.coalesce("device_id", "target_device_id").alias("device_id"))
+    events = stacked(uplinks.select(*DEVICE, "target_address"), owners)
+    # Parquet knows its number of rows, and no key has more than all of them.
+    if events.count() <= slice_frames:
+        return Crowding("network_id", [])
     own = F.coalesce(device_address(F.col("device_id")), F.hash("device_id"))
-    keys = stacked(uplinks, owners).select("network_id", F.explode(F.array(own, "target_address")).alias("key"))
+    keys = events.select("network_id", F.explode(F.array_distinct(F.array(own, "target_address"))).alias("key"))
     return Crowding.of(keys.where("key IS NOT NULL"), "network_id", slice_frames)
 
 
 class Replay:
     """The outcome of ``replay``. Targets are decided at once; releases and sessions when a result first needs them.
 
-    ``uplinks`` is a stored table of ``decoded_uplinks``, and ``state`` precedes them all.
+    ``uplinks`` is a stored table of ``decoded_uplinks``, and ``state`` precedes each device's own. ``bystanders`` are
+    further frames whose decisions stand, as in ``radiofleet.replay.corrections``. ``registry()`` gives the
+    ``registered_periods``.
     """
 
     def __init__(
-        self, uplinks: DataFrame, state: DataFrame, ttl_s: int = PRESENCE_TTL_S, slice_frames: int = SLICE_FRAMES
+        self,
+        uplinks: DataFrame,
+        state: DataFrame,
+        ttl_s: int = PRESENCE_TTL_S,
+        slice_frames: int = SLICE_FRAMES,
+        bystanders: DataFrame | None = None,
     ) -> None:
         spark = uplinks.sparkSession
         self.uplinks, self._state = uplinks, state
-        heard = uplinks.select(*DEVICE, "us", "at").union(registered_devices(state).drop("from_us"))
+        others = [bystanders] if bystanders else []
+        self._other_sweeps = [frames.where("swept") for frames in others]
+        heard = stacked(*(rows.select(*DEVICE, "us", "at") for rows in (uplinks, registered_devices(state), *others)))
         self._periods = on_demand(spark, lambda: presence_periods(heard, ttl_s=ttl_s).drop("frames"))
 
         def routed() -> tuple[Crowding, Routes]:
             crowding = _crowding(uplinks, state, slice_frames)
-            return crowding, route(uplinks, self._periods, state, crowding, ttl_s * SECOND)
+            return crowding, route(address_events(uplinks, state, bystanders), self._periods, crowding, ttl_s * SECOND)
 
         (self._crowding, self._routes), _ = concurrently(spark, routed, self._periods)
         self._queues = on_demand(spark, lambda: follow_queues(uplinks, self._routes, state, self._crowding))
-        self._registry = on_demand(spark, lambda: registered_periods(self._periods(), self._sweeps()))
         self._links = on_demand(spark, self._link_sessions)
+        self.registry = on_demand(spark, lambda: registered_periods(self._periods(), self._all_sweeps()))
+
+    def logged_uplinks(self) -> DataFrame:
+        """The frames that the log covers. A bystander's roster is among them, since its size may have changed."""
+        return stacked(self.uplinks, *(sweeps.select(*self.uplinks.columns) for sweeps in self._other_sweeps))
 
     def message_log(self) -> DataFrame:
         """The log: step 0 for each frame, then step 1 for a released command or steps 1 and 2 for a roster."""
         touches, answers = concurrently(self.uplinks.sparkSession, self._touches, self._answer_log)
-        return uplink_log(self.uplinks, touches).unionByName(answers, allowMissingColumns=True)
+        return uplink_log(self.logged_uplinks(), touches).unionByName(answers, allowMissingColumns=True)
 
     def downlinks(self) -> DataFrame:
         """Each answered uplink with the ``message_type`` and ``payload`` of its answer."""
@@ -122,7 +139,7 @@ class Replay:
         That is a roster's DISCOVER, or the COMMAND itself. It names the downlink for good, whereas a late frame
         can change which uplink a command answers.
         """
-        rosters = roster_frames(self._sweeps(), self._registry()).withColumns(
+        rosters = roster_frames(self._sweeps(), self.registry()).withColumns(
             {"message_type": F.lit("ROSTER"), "cause_seq": F.col("seq"), "cause_ts": F.col("ts")}
         )
         return with_broker_message(self._released().drop("session_id").unionByName(rosters))
@@ -223,6 +240,10 @@ class Replay:
         sweeps = self._queues().where("NOT queued")
         return sweeps.selectExpr("seq", *DEVICE, "timestamp_micros(us) AS ts", "us", "struct(us, seq) AS at")
 
+    def _all_sweeps(self) -> DataFrame:
+        own = self._sweeps()
+        return stacked(own, *(sweeps.select(*own.columns) for sweeps in self._other_sweeps))
+
     def _released(self) -> DataFrame:
         session = F.when(F.col("release.type_code") == DISCOVER, session_id(F.col("device_id"), F.col("release.us")))
         released = self._queues().where("release IS NOT NULL")
@@ -244,7 +265,7 @@ class Replay:
         )
         # A roster is logged when it is sent, and again with its outcome.
         rosters = (
-            roster_counts(self._sweeps(), self._periods())
+            roster_counts(self._all_sweeps(), self._periods())
             .withColumn("step", F.explode(F.lit([1, 2])))
             .withColumns(
                 {
@@ -263,7 +284,7 @@ class Replay:
         """A device is registered from the start of each period, and evicted from a sweep until its next period."""
         # A saved device's first period began before this replay.
         saved = registered_devices(self._state).selectExpr(*DEVICE, "us AS first_us", "from_us")
-        periods = self._registry().join(saved, [*DEVICE, "first_us"], "left")
+        periods = self.registry().join(saved, [*DEVICE, "first_us"], "left")
         start = "coalesce(from_us, first_us) AS first_us"
         spells = stacked(
             periods.selectExpr(*DEVICE, start, "last_us AS us", "registered", "evicted.us AS out_us"),

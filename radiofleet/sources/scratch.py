@@ -87,3 +87,8 @@ def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
     with ThreadPoolExecutor(len(steps)) as pool:
         started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in started]
+
+
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    """Materialize several tables at once."""
+    return concurrently(tables[0].sparkSession, *(partial(materialize, rows) for rows in tables))

@@ -3,10 +3,12 @@
 Each micro-batch is a ``replay`` of the networks that got a frame, from their saved history. A large network is
 thereby spread over the cluster as it is in a batch job, which one state-store entry per network would not allow.
 
-No frame is too late. One that changes nothing is just logged. For any other, its network is replayed from that frame
-on, and the log gets corrections for just the uplinks whose rows change. The outbox is never revised, as its messages
-may have been sent, and it gets each roster and each released command once, even if the correction hands that command
-to another uplink. To answer frames in the order in which they land, see ``radiofleet.streaming.responder``.
+No frame is too late. One that changes nothing is just logged. For any other, the devices that it can affect are
+replayed from that frame on, and the log gets corrections for just the uplinks whose rows change. The outbox is never
+revised, as its messages may have been sent, and it gets each roster and each released command once, even if the
+correction hands that command to another uplink.
+
+To answer frames in the order in which they land, see ``radiofleet.streaming.responder``.
 """
 
 from functools import partial
@@ -18,11 +20,11 @@ from radiofleet.functions.clock import DAY, SECOND
 from radiofleet.operators.messages import with_clocks
 from radiofleet.replay.saved import Resumed, SavedHistory, arrival_spans
 from radiofleet.replay.server import decoded_uplinks, uplink_log
-from radiofleet.scale.joins import changed_rows, only_keys
+from radiofleet.scale.joins import changed_rows, only_keys, stacked
 from radiofleet.sources.journal import Journal
 from radiofleet.sources.live_log import new_file_names, publish_files, step_of
 from radiofleet.sources.schemas import LOG_FIELDS, LOG_LINE
-from radiofleet.sources.scratch import concurrently, materialize, scratch_scope
+from radiofleet.sources.scratch import concurrently, materialize, materialize_all, scratch_scope
 from radiofleet.streaming.intake import UplinkIntake
 from radiofleet.streaming.job import StreamJob
 
@@ -67,8 +69,9 @@ class MessageServer(StreamJob):
             self._flush(step - 1)
         if not self.state.items.has(step):
             inert = self.state.inert_frames(arrived, step)
-            self.state.plan(arrival_spans(arrived.join(inert, "seq", "left_anti")), step, self.hold_s * SECOND)
-            self._carry_out(step, inert)
+            effective = arrived.join(inert, "seq", "left_anti")
+            self.state.plan(arrival_spans(effective), step, self.hold_s * SECOND)
+            self._carry_out(step, inert, effective)
 
     @scratch_scope()
     def flush(self) -> None:
@@ -88,8 +91,9 @@ class MessageServer(StreamJob):
         self.state.plan(held.selectExpr("network_id", "horizon_us + 1 AS earliest_us", "newest_us AS latest_us"), step)
         self._carry_out(step, inert=decoded_uplinks(self.intake.accepted.read_before(0)))
 
-    def _carry_out(self, step: int, inert: DataFrame) -> None:
-        resumed = self.state.resume(partial(self.intake.accepted.read_range, before=step // 2 + 1), step)
+    def _carry_out(self, step: int, inert: DataFrame, effective: DataFrame | None = None) -> None:
+        frames_since = partial(self.intake.accepted.read_range, before=step // 2 + 1)
+        resumed = self.state.resume(frames_since, step, effective, self.log)
         *_, new_items = concurrently(
             self.spark,
             partial(self._write_log, resumed, inert, step),
@@ -103,12 +107,12 @@ class MessageServer(StreamJob):
         uplinks, rows, before = inert, uplink_log(inert), None
         if resumed:
             alone = inert.join(resumed.replayed.uplinks, "seq", "left_anti")
-            uplinks, before = alone.unionByName(resumed.replayed.uplinks), resumed.superseded(self.log)
+            uplinks, before = stacked(alone, resumed.replayed.uplinks), resumed.old_log
             rows = resumed.replayed.message_log().union(uplink_log(alone))
 
         new = with_clocks(rows, self.zone).select("seq", "step", "network_id", "ts", *LOG_FIELDS)
         if before:
-            new, before = concurrently(self.spark, partial(materialize, new), partial(materialize, before))
+            new, before = materialize_all(new, before)
             changed = changed_rows(new, before.drop("file_name"), ["seq"])
             new = changed.join(before.where("step = 0").select("seq", "file_name"), "seq", "left")
         else:

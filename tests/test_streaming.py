@@ -1,6 +1,7 @@
 """Streams give the batch result whatever the split, the order of arrival or the restarts."""
 
 import csv
+from itertools import product
 from random import Random
 
 import pytest
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 from radiofleet.jobs.live_analysis import serve_and_analyze
 from radiofleet.operators.uplinks import open_sessions
 from radiofleet.plans.definitions import definition
-from radiofleet.replay.server import LOG_COLUMNS
+from radiofleet.replay import corrections
+from radiofleet.replay.server import LOG_COLUMNS, Replay
 from radiofleet.replay.state import device_states
 from radiofleet.sources.landing import read_uplink_stream
 from radiofleet.sources.schemas import CSV_HEADER
@@ -21,9 +23,11 @@ from radiofleet.streaming.presence import PresenceTracker
 from radiofleet.streaming.server import MessageServer
 from tests.support.awkward import many_awkward_networks
 from tests.support.builders import (
+    B_TWIN,
     A,
     B,
     C,
+    N,
     at,
     dataframe,
     frame_rows,
@@ -185,8 +189,8 @@ def test_a_late_frame_corrects_only_what_changes_in_the_log_the_csv_files_and_th
         analysed = serve_and_analyze(spark, landing, str(csv_log), str(state), str(report))
 
     assert_same_rows(spark.read.parquet(f"{state}/outbox").select(F.hex("payload")), [("0307",), ("0308",)])
-    corrections = spark.read.parquet(f"{state}/log").where("batch > 0")
-    assert_same_rows(corrections.select("seq", "step"), [(4 * gap, 0), (5 * gap, 0), (5 * gap, 1)])
+    corrected = spark.read.parquet(f"{state}/log").where("batch > 0")
+    assert_same_rows(corrected.select("seq", "step"), [(4 * gap, 0), (5 * gap, 0), (5 * gap, 1)])
 
     files = [list(csv.reader(file.read_text().splitlines())) for file in csv_log.rglob("*.csv")]
     log = ServerModel(rows).log
@@ -228,3 +232,41 @@ def test_networks_go_back_to_any_frame_however_awkward_its_time(spark, tmp_path)
     model = ServerModel(list(unique.values()))
     assert_same_rows(server.result().select(*LOG_COLUMNS), model.log)
     assert_same_rows(device_states(server.state.read()), model.devices)
+
+
+def test_only_the_devices_in_a_late_frames_reach_go_back_unless_a_sweep_disturbs_others(spark, tmp_path, monkeypatch):
+    replayed = []
+
+    def watched(uplinks, state, bystanders):
+        replayed.append(set(map(tuple, uplinks.select("network_id", "device_id").collect())))
+        return Replay(uplinks, state, bystanders=bystanders)
+
+    monkeypatch.setattr(corrections, "Replay", watched)
+    script = [(0, C, "01"), (10, N, "02"), (400, B, "01"), (410, A, "0300b2"), (430, B, "02")]
+    script += [(440, N, "0300c3"), (450, N, "02"), (460, C, "04")]
+    rows = frame_rows(script, "calm") + frame_rows(script, "disturbed", 10)
+    # A late KEEPALIVE turns B's DISCOVER into a sweep, which evicts C before N's command unless C was heard lately.
+    late = frame_rows([(420, B, "01"), (445, B_TWIN, "01")], "calm", 20) + frame_rows([(420, B, "01")], "disturbed", 30)
+    rows += frame_rows([(200, C, "01")], "calm", 19)
+    for part in (rows, late):
+        server = run_server(spark, tmp_path, part)
+
+    calm = {("calm", device) for device in (B, B_TWIN)}
+    assert replayed == [calm | {("disturbed", device) for device in reach} for reach in ([B], [B, C, N])]
+    assert_same_rows(server.result().select(*LOG_COLUMNS), ServerModel(rows + late).log)
+    assert_same_rows(device_states(server.state.read()), ServerModel(rows + late).devices)
+
+
+def test_corrections_beside_new_frames_are_exact_in_networks_of_separate_circles(spark, tmp_path):
+    random, rows = Random(0), []
+    for network, circle in product(range(100), range(0, 8, 2)):
+        devices = [f"eui-{twin}{address:015x}" for address in (circle, circle + 1) for twin in "aab"]
+        payloads = ["01", "02", f"03{circle:04x}", f"03{circle + 1:04x}", "04"]
+        script = [(50 * random.randrange(90), random.choice(devices), random.choice(payloads)) for _ in range(30)]
+        rows += frame_rows(script, f"net {network}", len(rows))
+
+    batches = [(row["ts"] - at(0)).seconds // 1500 + (random.random() < 0.03) for row in rows]
+    for batch in range(4):
+        server = run_server(spark, tmp_path, [row for row, own in zip(rows, batches) if own == batch])
+    assert_same_rows(server.result().select(*LOG_COLUMNS), ServerModel(rows).log)
+    assert_same_rows(device_states(server.state.read()), ServerModel(rows).devices)
