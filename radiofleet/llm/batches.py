@@ -1,11 +1,14 @@
 """Running NumPy code over Arrow batches in slices of bounded size."""
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,6 +47,19 @@ def structs(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.record_batch(fields).to_struct_array()
 
 
+@dataclass(frozen=True)
+class _WithCode:
+    value: object
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self.value),)
+
+
+def broadcast_with_code(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object of this library's classes. A plain broadcast would need the library on the executors."""
+    return spark.sparkContext.broadcast(_WithCode(value))
+
+
 def _bound_batches(spark: SparkSession) -> None:
     """Have the session send Python small batches, unless it was given a limit of its own."""
     if spark.conf.get(_BATCH_SETTING, None) is None:

@@ -20,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from radiofleet.llm.batches import lists_by_row, map_batches, map_texts, run_borders
+from radiofleet.llm.batches import broadcast_with_code, lists_by_row, map_batches, map_texts, run_borders
 from radiofleet.llm.dual_tree import HIT, NO_HIT, ItemNode, Leaders
 from radiofleet.llm.tokens import Words
 from radiofleet.sources.scratch import materialize, materialize_outcome
@@ -154,7 +154,7 @@ def _search_block(texts: DataFrame, items: DataFrame, k: int, scoring: Bm25, fir
     for term, holders in vectors.select(F.explode("terms").alias("term")).groupBy("term").count().collect():
         weights[term] = scoring.weight(holders, n_documents)
     numbered = np.split(coded.indices.to_numpy(), np.cumsum(term_lists.value_lengths()))[:-1]
-    block = spark.sparkContext.broadcast(_Block(_item_trees(numbered, weights), weights, n_documents, n_terms, scoring))
+    block = broadcast_with_code(spark, _Block(_item_trees(numbered, weights), weights, n_documents, n_terms, scoring))
 
     rank = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("score"), F.asc_nulls_last("doc_id")))
     ranked = None

@@ -6,7 +6,6 @@ Both directions run where the rows lie, without a shuffle. The vocabulary is bro
 import re
 from array import array
 from collections.abc import Collection, Iterator
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from radiofleet.llm.backtracking import Backtracker
-from radiofleet.llm.batches import map_batches, map_texts, run_borders
+from radiofleet.llm.batches import broadcast_with_code, map_batches, map_texts, run_borders
 from radiofleet.llm.piece_model import SPACE_MARK, Kind, PieceModel
 
 # A worker remembers the ids of so many words, of at most so many characters: about 120 MB.
@@ -72,18 +71,17 @@ class Encoder:
             raise ValueError("the model lacks a begin or end id that was asked for")
         self._model = model
         self._before, self._after = (array(_ID_TYPE, ids).tobytes() for ids in (before, after))
+        self._word_ids: _WordIds | None = None
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text."""
+        """The ids of each text. The first call, in a worker, builds the automaton."""
+        if self._word_ids is None:
+            self._word_ids = _WordIds(self._model)
         packed = [self._before + self._packed_ids(text) + self._after for text in texts.to_pylist()]
         ids = np.frombuffer(b"".join(packed), _ID_TYPE)
         offsets = np.cumsum([0, *map(len, packed)]) // ids.itemsize
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids)
 
-    @cached_property
-    def _word_ids(self) -> _WordIds:
-        return _WordIds(self._model)
-
     def _packed_ids(self, text: str | None) -> bytes:
         if not text:
             return b""
@@ -144,9 +142,8 @@ def encode_documents(docs: DataFrame, model: PieceModel, add_begin: bool = False
     - Repeated rows are each returned, and a null ``doc_id`` is passed on.
     - An empty table gives an empty result. Other columns are ignored.
     """
-    encoder = docs.sparkSession.sparkContext.broadcast(
-        Encoder(model, [model.begin_id] * add_begin, [model.end_id] * add_end)
-    )
+    before, after = [model.begin_id] * add_begin, [model.end_id] * add_end
+    encoder = broadcast_with_code(docs.sparkSession, Encoder(model, before, after))
 
     def encode(batch: pa.RecordBatch) -> pa.RecordBatch:
         return pa.record_batch({"doc_id": batch["doc_id"], "ids": encoder.value.encode(batch["text"])})
@@ -164,7 +161,7 @@ def decode_documents(encoded: DataFrame, model: PieceModel) -> DataFrame:
     - An id that is null or not in the vocabulary is an error, since it shows that the ids are of another model.
     - Repeated rows are each returned. An empty table gives an empty result. Other columns are ignored.
     """
-    decoder = encoded.sparkSession.sparkContext.broadcast(Decoder(model))
+    decoder = broadcast_with_code(encoded.sparkSession, Decoder(model))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (batch.append_column("text", decoder.value.decode(batch["ids"])) for batch in batches)

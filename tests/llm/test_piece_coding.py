@@ -1,6 +1,8 @@
 """Backtracking against plain merging, and whole encodings against the SentencePiece library. Texts are made up."""
 
 import os
+import subprocess
+import sys
 from functools import cache
 from itertools import pairwise
 from pathlib import Path
@@ -13,6 +15,7 @@ from sentencepiece import SentencePieceProcessor
 
 from radiofleet.llm import piece_coding
 from radiofleet.llm.backtracking import Backtracker
+from radiofleet.llm.batches import broadcast_with_code
 from radiofleet.llm.piece_coding import Decoder, Encoder, decode_documents, encode_documents
 from radiofleet.llm.piece_model import Kind, PieceModel, read_piece_model
 from radiofleet.llm.queries import PIECE_MODEL, piece_round_trip
@@ -109,6 +112,14 @@ def test_odd_rows_are_encoded_and_decoded_without_a_shuffle(spark):
     assert "hashpartitioning" not in physical_plan(decoded)
 
 
+def test_a_broadcast_encoder_works_in_a_process_without_the_library(spark, tmp_path):
+    library, model, _, _ = codecs()
+    sent = Path(broadcast_with_code(spark, Encoder(model, [], []))._path).read_bytes()
+    worker = "import pickle, pyarrow, sys; print(pickle.load(sys.stdin.buffer).encode(pyarrow.array(['é'])).tolist())"
+    output = subprocess.check_output([sys.executable, "-E", "-c", worker], input=sent, cwd=tmp_path)
+    assert output.decode().strip() == str(library.encode(["é"]))
+
+
 def test_empty_tables_and_null_lists(spark):
     _, model, _, _ = codecs()
     assert decode_documents(encode_documents(documents(spark, []), model), model).isEmpty()
