@@ -62,8 +62,10 @@ class UplinkResponder(StreamJob):
         self.states = AppendTable(spark, f"{folder}/states", STATE_SCHEMA)
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        known = self.clocks.read_before(batch)
-        frames = materialize(in_landing_order(self.intake.store(rows, batch), known))
+        accepted, known = self.intake.store(rows, batch), self.clocks.read_before(batch)
+        if accepted.isEmpty():
+            return
+        frames = materialize(in_landing_order(accepted, known))
         state = states_of(known.join(frames, "network_id", "left_semi"), self.states.scan)
         served = Replay(as_events(with_frame_fields(frames)), materialize(state) if batch else state)
 
