@@ -8,7 +8,7 @@ import pytest
 
 # A test that needs any other fixture might change or watch the shared session, and runs alone.
 _SHAREABLE = {"spark", "sample_dir", "large_dir", "awkward_dir", "empty_dir", "tmp_path"}
-_THREADS = 4
+_THREADS = 8
 
 _started: dict[pytest.Item, Future] = {}
 

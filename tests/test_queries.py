@@ -21,7 +21,7 @@ def outcomes(spark, request):
 
     selected = (item.callspec.params for item in request.session.items if item.module is request.module)
     cases = [(case["name"], request.getfixturevalue(case["folder"])) for case in selected]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(8)
     yield {case: pool.submit(run, *case) for case in cases}
     pool.shutdown(cancel_futures=True)
 
