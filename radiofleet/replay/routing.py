@@ -148,19 +148,22 @@ def route(events: DataFrame, periods: Callable[[], DataFrame], crowding: Crowdin
     bounded = _first_pass(events, crowding, ttl_us)
     sent, chances = bounded.where("sent"), bounded.where(f"change = {CHANCE}")
     is_obvious = F.expr("plain OR holder IS NULL")
-
+    obvious = sent.where(is_obvious).withColumnRenamed("holder", "target_device_id").select(*ROUTED, "address")
     unclear = sent.where(~is_obvious).select(*DEVICE, "us", "seq", "address", "sent", "holder", "heard_us", "shared")
+
+    def routes(*commands: DataFrame) -> Routes:
+        return Routes(stacked(*commands).select(*ROUTED), chances.select(*DEVICE, "us", "seq", "type_code"))
+
+    if unclear.isEmpty():
+        return routes(obvious)
     registries = _both_registries(periods(), bounded.where(f"type_code = {DISCOVER}"))
     looked_up = _second_pass(unclear, registries, crowding, ttl_us)
-    settled = stacked(
-        sent.where(is_obvious).withColumnRenamed("holder", "target_device_id").select(*ROUTED, "address"),
-        looked_up.where("sent AND doubt_us IS NULL").select(*ROUTED, "address"),
-    )
-
-    commands, doubtful = settled.select(*ROUTED), looked_up.where("sent AND doubt_us IS NOT NULL")
-    if not doubtful.isEmpty():
-        saved = bounded.where(f"change = {ARRIVAL}").withColumn("target_device_id", F.col("device_id"))
-        arrivals = settled.where("target_device_id IS NOT NULL").union(saved.select(*settled.columns))
-        decided = settle_doubts(doubtful, arrivals, chances.where("may_release"), looked_up.where("sent IS NULL"))
-        commands = commands.union(materialize(decided))
-    return Routes(commands, chances.select(*DEVICE, "us", "seq", "type_code"))
+    settled = obvious.union(looked_up.where("sent AND doubt_us IS NULL").select(*obvious.columns))
+    doubtful = looked_up.where("sent AND doubt_us IS NOT NULL")
+
+    if doubtful.isEmpty():
+        return routes(settled)
+    saved = bounded.where(f"change = {ARRIVAL}").withColumn("target_device_id", F.col("device_id"))
+    arrivals = settled.where("target_device_id IS NOT NULL").union(saved.select(*settled.columns))
+    decided = settle_doubts(doubtful, arrivals, chances.where("may_release"), looked_up.where("sent IS NULL"))
+    return routes(settled, materialize(decided))
