@@ -60,6 +60,11 @@ def evicted_devices(state: DataFrame) -> DataFrame:
     return state.where("kind = 'device' AND at IS NULL").select(*DEVICE, "us", "from_us")
 
 
+def without_evicted_devices(items: DataFrame) -> DataFrame:
+    """The items of a state or history on which a decision can depend. An evicted device counts as one never heard."""
+    return items.where("kind != 'device' OR at IS NOT NULL")
+
+
 def queued_commands(state: DataFrame) -> DataFrame:
     """The commands still waiting."""
     return state.where("kind = 'command'").select("network_id", "target_device_id", "us", "at.seq", "body")
@@ -70,6 +75,12 @@ def unclosed_sessions(state: DataFrame) -> DataFrame:
     return state.where("kind = 'session'").select(*DEVICE, "us", "at.seq")
 
 
+def session_items(discovers: DataFrame) -> DataFrame:
+    """The sessions of some DISCOVERs, each given by its sender and moment ``at``, as items of a history that hold."""
+    times = "at.us AS us", "at.us AS from_us", "bigint(NULL) AS until_us"
+    return as_history("session", discovers.selectExpr(*DEVICE, "at", *times))
+
+
 def standing_aims(state: DataFrame) -> DataFrame:
     """The COMMANDs whose target an open session still has."""
     return state.where("kind = 'aim'").select(*DEVICE, "us", "at.seq", "target_device_id")

@@ -17,7 +17,7 @@ from radiofleet.operators.uplinks import as_events, with_frame_fields
 from radiofleet.protocol import DEVICE
 from radiofleet.replay.saved import states_of
 from radiofleet.replay.server import FRAME, Replay
-from radiofleet.replay.state import STATE_SCHEMA
+from radiofleet.replay.state import STATE_SCHEMA, without_evicted_devices
 from radiofleet.scale.running import Order, highest, running, total
 from radiofleet.sources.results import AppendTable, SnapshotTable, write_together
 from radiofleet.sources.scratch import materialize
@@ -72,7 +72,7 @@ class UplinkResponder(StreamJob):
         advanced = frames.groupBy("network_id").agg(F.unix_micros(F.max("ts")), F.max("seq"), F.lit(batch))
         contents = {
             self.outbox: partial(_answers, served, frames),
-            self.states: partial(served.state, with_sessions=False),
+            self.states: lambda: without_evicted_devices(served.state(with_sessions=False)),
             self.clocks: known.join(frames, "network_id", "left_anti").union(advanced),
         }
         write_together(contents, batch)

@@ -68,6 +68,13 @@ def test_an_answer_needs_neither_earlier_frames_nor_the_state_of_idle_networks(s
     assert_same_rows(respond(spark, tmp_path, rows[2:]).result(), answers_on_arrival(rows))
 
 
+def test_an_evicted_device_leaves_the_saved_state_but_its_queue_does_not(spark, tmp_path):
+    rows = frame_rows([(0, B, "01"), (0, C, "01"), (1, A, "0300b207"), (400, A, "02"), (500, B, "01")])
+    saved = respond(spark, tmp_path, rows[:4]).states.read().select("kind", "device_id", "target_device_id")
+    assert_same_rows(saved, [("device", A, None), ("command", None, B)])
+    assert_same_rows(respond(spark, tmp_path, rows[4:]).result(), answers_on_arrival(rows))
+
+
 def test_doubles_are_those_of_comparing_all_pairs(spark):
     random = Random(0)
     rows = [
