@@ -80,9 +80,11 @@ class _Passes:
         last = self.finished.read().first()
         reached_us = last.through_us if last else None
 
+        @scratch_scope()
         def take_in_late_frames(landed: DataFrame, _: int) -> None:
             if reached_us is not None:
-                self._take_in(landed.where(F.col("ts") <= _instant(reached_us)))
+                late = landed.where(F.col("ts") <= _instant(reached_us))
+                self._take_in(late.join(self.saved.inert_frames(late, self._next_step()), "seq", "left_anti"))
 
         # Spark's file source remembers which files it has given, whatever their names, times and landing numbers.
         writer = stream_files(self.spark, self.archive, schemas.UPLINK_FRAMES).writeStream.trigger(availableNow=True)
@@ -100,22 +102,26 @@ class _Passes:
         frames = _read_archive(self.spark, self.archive)
         return frames if us is None else frames.where(F.col("ts") >= _instant(us))
 
+    def _next_step(self) -> int:
+        return len(self.saved.networks.batches())
+
     def _take_in(self, frames: DataFrame) -> None:
-        step = len(self.saved.networks.batches())
+        step = self._next_step()
         self.saved.plan(arrival_spans(valid_frames(frames)), step)
         self._carry_out(step)
 
     @scratch_scope()
     def _carry_out(self, step: int) -> None:
-        self.saved.save(self.saved.new_items(self.saved.resume(self._frames_since, step)), step)
+        self.saved.save(self.saved.prepare(self.saved.resume(self._frames_since, step), step), step)
 
 
 def advance_server_state(spark: SparkSession, archive: str, state: str, through: datetime) -> DataFrame:
     """Bring the saved server state forward to include the frames up to ``through``.
 
     A pass starts from the saved state and reads only later frames, and the files that no pass has seen. If one of
-    those holds a late frame, its network alone goes back to that frame, and needs its frames from there on. Files
-    must not change once they are in the archive. A finished pass changes nothing. Returns the newest state.
+    those holds a late frame that can change a decision, its network alone goes back to that frame, and needs its
+    frames from there on. Files must not change once they are in the archive. A finished pass changes nothing.
+    Returns the newest state.
     """
     return _Passes(spark, archive, state).advance((through.astimezone(UTC) - _EPOCH) // _MICROSECOND)
 

@@ -2,7 +2,11 @@
 
 Each item of the history says from when to when it held, so the state at a time is a filter. A network therefore goes
 back exactly to its earliest new frame, and no earlier states have to be kept for that. Work proceeds in numbered
-*steps*: ``plan`` stores what a step will replay, ``resume`` replays that, and ``save`` ends the step.
+*steps*: ``plan`` stores what a step will replay, ``resume`` replays that, and ``prepare`` and ``save`` end the step.
+
+Two parts of a state grow for as long as a network runs, and no step copies them. Evicted devices follow from the stays
+that ended. A device's sessions close in the order in which they opened, so the open ones are its oldest and all after
+it: each DISCOVER is stored when it comes, and a step fetches the later ones only of the devices that may close one.
 """
 
 from collections.abc import Callable
@@ -12,11 +16,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from radiofleet.functions.clock import DAY, END_OF_TIME
-from radiofleet.protocol import ACK, DEVICE, KEEPALIVE
+from radiofleet.operators.uplinks import valid_frames
+from radiofleet.protocol import ACK, COMMAND, DEVICE, DISCOVER, KEEPALIVE
 from radiofleet.replay.corrections import Stretch, items_in_reach
 from radiofleet.replay.server import Replay, decoded_uplinks, replay
-from radiofleet.replay.state import STATE_FIELDS, STATE_SCHEMA, empty_state
-from radiofleet.scale.joins import only_keys, stacked
+from radiofleet.replay.state import (
+    STATE_FIELDS,
+    STATE_SCHEMA,
+    empty_state,
+    final_state,
+    registered_devices,
+    session_items,
+    standing_aims,
+    without_evicted_devices,
+)
+from radiofleet.scale.joins import only_keys, stacked, without_keys
 from radiofleet.scale.running import as_of, highest, timeline
 from radiofleet.sources.journal import Journal
 from radiofleet.sources.results import SnapshotTable
@@ -28,6 +42,7 @@ _NETWORKS = """
     network_id STRING, newest_us BIGINT, horizon_us BIGINT, batch BIGINT, start_us BIGINT, earlier_us BIGINT,
     earlier_batch BIGINT"""
 _ITEM = (*STATE_FIELDS, "until_us")
+_DISCOVERS = f"network_id STRING, device_id STRING, at {STATE_FIELDS['at']}"
 
 
 def arrival_spans(frames: DataFrame) -> DataFrame:
@@ -49,6 +64,20 @@ def _within(rows: DataFrame, plan: DataFrame, end: str, us: str = "unix_micros(t
     return bounded.where(f"{us} BETWEEN start_us AND {end}").select(*rows.columns)
 
 
+def _abridged(history: DataFrame) -> DataFrame:
+    """A history without its evicted devices, and with only the oldest of each device's open sessions."""
+    is_open_session = F.expr("kind = 'session' AND until_us IS NULL")
+    oldest = history.where(is_open_session).groupBy(*DEVICE).agg(F.min("at").alias("at"))
+    return without_evicted_devices(history.where(~is_open_session)).union(session_items(oldest))
+
+
+def _may_close_sessions(frames: DataFrame, state: DataFrame) -> DataFrame:
+    """The devices that send a COMMAND among some frames, or have a session aimed at one that sends an ACK."""
+    acknowledging = valid_frames(frames, ACK).selectExpr("network_id", "device_id AS target_device_id")
+    answered = only_keys(standing_aims(state), acknowledging)
+    return valid_frames(frames, COMMAND).select(*DEVICE).union(answered.select(*DEVICE))
+
+
 @dataclass(frozen=True)
 class Resumed:
     """The replay of a step. If it went back for late frames, it supersedes some ``old_items`` and ``old_log`` rows."""
@@ -62,17 +91,21 @@ class SavedHistory:
     """The history of all networks, in a folder.
 
     A step adds to ``items`` those that ended in it, and those that still hold in the networks that it replayed.
-    An ended item that a late frame shows to be wrong is written again as ``undone``.
+    An ended item that a late frame shows to be wrong is written again as ``undone``. Of a device's open sessions
+    ``items`` has only the oldest; ``discovers`` has the DISCOVERs that each step replayed.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.networks = SnapshotTable(spark, f"{path}/networks", _NETWORKS)
         schema = f"{STATE_SCHEMA}, until_us BIGINT, undone BOOLEAN"
         self.items = Journal(spark, f"{path}/items", schema, f"coalesce(until_us, {END_OF_TIME})", _ITEM)
+        self.discovers = Journal(spark, f"{path}/discovers", _DISCOVERS, "at.us")
 
     def read(self) -> DataFrame:
-        """Every network's state after the last finished step."""
-        return self._holding(self.networks.read_before(max(self.items.batches(), default=-1) + 1))
+        """Every network's whole state after the last finished step."""
+        step = max(self.items.batches(), default=-1) + 1
+        saved = self._holding(self.networks.read_before(step))
+        return stacked(saved, self._later_sessions(saved, step), self._evicted_devices(saved, step))
 
     def unfinished_step(self) -> int | None:
         """The step that was planned but not saved, if a job stopped between the two."""
@@ -140,7 +173,8 @@ class SavedHistory:
         frames = _within(frames_since(since_us), plan, "horizon_us")
         if not step:
             return Resumed(replay(frames))
-        end_state = self._holding(plan.selectExpr("network_id", "earlier_batch AS batch"))
+        saved = self._holding(plan.selectExpr("network_id", "earlier_batch AS batch"))
+        end_state = saved.union(self._later_sessions(only_keys(saved, _may_close_sessions(frames, saved)), step))
         if None in redone:
             return Resumed(replay(frames, materialize(end_state)))
 
@@ -162,11 +196,12 @@ class SavedHistory:
         relogged = replayed.logged_uplinks().select("seq")
         return Resumed(replayed, items_in_reach(old_items, reach), only_keys(old_log, relogged))
 
-    def new_items(self, resumed: Resumed | None) -> DataFrame:
-        """What a step has to ``save``."""
+    def prepare(self, resumed: Resumed | None, step: int) -> DataFrame:
+        """Store a step's DISCOVERs, which count once it has ended, and return the items that it has to ``save``."""
         if not resumed:
             return self.items.read_before(0)
-        items = resumed.replayed.history().withColumn("undone", F.lit(False))
+        self.discovers.write(resumed.replayed.uplinks.where(f"type_code = {DISCOVER}"), step)
+        items = _abridged(resumed.replayed.history()).withColumn("undone", F.lit(False))
         if not resumed.old_items:
             return items
         both = items.unionByName(resumed.old_items.withColumn("undone", F.lit(True)))
@@ -176,5 +211,20 @@ class SavedHistory:
         """End a step."""
         self.items.write(new_items, step)
 
+    def _later_sessions(self, saved: DataFrame, step: int) -> DataFrame:
+        """The sessions that wait behind those of a saved state. Hours before the first of these are not read."""
+        oldest = materialize(saved.where("kind = 'session'").select(*DEVICE, F.col("at").alias("oldest")))
+        if (first_us := oldest.agg(F.min("oldest.us")).first()[0]) is None:
+            return saved.limit(0)
+        later = self.discovers.read_range(first_us, before=step).join(oldest, list(DEVICE)).where("at > oldest")
+        # A DISCOVER is stored again when a late frame has it replayed.
+        return final_state(session_items(later.drop("oldest").distinct()))
+
+    def _evicted_devices(self, saved: DataFrame, step: int) -> DataFrame:
+        ended = self.items.read_range(-END_OF_TIME, END_OF_TIME - DAY, before=step)
+        stays = ended.where("kind = 'device' AND NOT undone").groupBy("kind", *DEVICE)
+        last_stays = stays.agg(F.max("us").alias("us"), F.max("until_us").alias("from_us"))
+        return without_keys(last_stays, registered_devices(saved).select(*DEVICE))
+
     def _holding(self, networks: DataFrame) -> DataFrame:
         return states_of(networks, lambda batches: self.items.scan(batches).where(F.col("day") == END_OF_TIME // DAY))

@@ -98,7 +98,7 @@ class MessageServer(StreamJob):
             self.spark,
             partial(self._write_log, resumed, inert, step),
             partial(self._send, resumed, step),
-            partial(self.state.new_items, resumed),
+            partial(self.state.prepare, resumed, step),
         )
         self.state.save(new_items, step)
 

@@ -138,6 +138,15 @@ def test_frames_that_land_behind_a_finished_pass_take_only_their_network_back(sp
     assert_same_rows(SavedHistory(spark, state).items.scan([1, 2]).select("network_id").distinct(), [("net",)])
 
 
+def test_a_late_keepalive_that_changes_nothing_takes_no_network_back(spark, tmp_path):
+    script = [(0, B, "01"), (10, A, "02"), (20, A, "0300b2"), (60, B, "01"), (200, B, "01"), (100, B, "01")]
+    rows, state = frame_rows(script), str(tmp_path / "state")
+    for part in (rows[:5], rows[5:]):
+        final_state = replay.replay_in_passes(spark, land(tmp_path / "archive", "uplink_frames", part), state, passes=1)
+    assert_same_rows(device_states(final_state), ServerModel(rows).devices)
+    assert SavedHistory(spark, state).networks.read().first().batch == 0
+
+
 def test_an_old_file_with_low_landing_numbers_that_is_renamed_into_place_is_taken_in(spark, tmp_path):
     rows = frame_rows([(0, B, "01"), (10, A, "0300b207"), (20, B, "01"), (25, C, "02"), (100, A, "01"), (400, A, "01")])
     archive, state = tmp_path / "archive", str(tmp_path / "state")

@@ -1,6 +1,7 @@
 """Streams give the batch result whatever the split, the order of arrival or the restarts."""
 
 import csv
+from functools import partial
 from itertools import product
 from random import Random
 
@@ -213,6 +214,26 @@ def test_a_batch_writes_what_arrived_even_beside_frames_dated_far_ahead(spark, t
     assert starts == [at(seconds).timestamp() * 1e6 for seconds in (0, 5)]
 
 
+def test_a_batch_copies_neither_old_sessions_nor_evicted_devices(spark, tmp_path):
+    visitors = [(number, f"visitor {number}", "01") for number in range(100)]
+    unanswered = [(1000 + number, device, "02") for number in range(100) for device in (A, C, N)]
+    # N's command is still waiting when the first batch ends, and C's sessions are of no concern to the second.
+    first = [*visitors, *unanswered, (1100, B, "01"), (1101, N, "0300b2")]
+    exchanges = [(1200, B, "04"), *[(1201, A, "0300b2"), (1201, B, "04")] * 3]
+    # The late command withdraws N's aim, which opens its oldest session again.
+    rows = frame_rows([*first, *exchanges, (1150, N, "03")])
+    for step, end in zip((0, 2, 4), (len(first), len(rows) - 1, len(rows))):
+        server = run_server(spark, tmp_path, rows[:end])
+        holding = server.state.items.scan([step]).where("until_us IS NULL AND kind IN ('device', 'session')")
+        assert_same_rows(holding.groupBy("kind").count(), [("device", 4), ("session", 3)])
+        assert_same_rows(device_states(server.state.read()), ServerModel(rows[:end]).devices)
+
+    assert server.state.discovers.read().count() == len(unanswered)
+    assert_same_rows(server.result().select(*LOG_COLUMNS), ServerModel(rows).log)
+    again = server.state.resume(partial(server.intake.accepted.read_range, before=2), step=2).replayed
+    assert_same_rows(again.sessions().groupBy("device_id").count(), [(A, 100), (C, 1), (N, 100)])
+
+
 def test_a_late_keepalive_or_ack_that_changes_nothing_replays_nothing(spark, tmp_path):
     script = [(0, B, "01"), (10, A, "02"), (20, A, "0300b2"), (60, B, "01"), (65, B, "04"), (200, B, "01")]
     rows = frame_rows([*script, (15, B, "01"), (100, B, "01"), (110, B, "04")])
