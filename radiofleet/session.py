@@ -1,10 +1,20 @@
 """A Spark session with the settings the jobs are tuned for. Any other session gives the same results."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from contextlib import ExitStack
+from functools import wraps
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# Spark holds several copies of a batch outside its heap, which at its default size take hundreds of megabytes a task.
+BATCH_BYTES = 1 << 21
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# Nothing reads a stored table's shuffles again, but Spark would keep them on disk until a garbage collection.
+FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 RECOMMENDED_SETTINGS = {
+    BATCH_SETTING: str(BATCH_BYTES),
+    FREE_SHUFFLES_SETTING: "true",
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every expression about doubles the time taken to build a plan.
@@ -33,3 +43,23 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     if master:
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def entry_point(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Have a job bound its memory and disk also in a session that ``build_session`` did not make.
+
+    Shuffles are freed for as long as the call lasts. Small batches outlast it, since its result is computed later,
+    unless the session has a limit of its own. Nothing else in the library changes a session.
+    """
+
+    @wraps(job)
+    def tuned(spark: SparkSession, *arguments: object, **options: object) -> DataFrame:
+        if spark.conf.get(BATCH_SETTING, None) is None:
+            spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+        with ExitStack() as restore:
+            if spark.conf.get(FREE_SHUFFLES_SETTING, None) is None:
+                spark.conf.set(FREE_SHUFFLES_SETTING, "true")
+                restore.callback(spark.conf.unset, FREE_SHUFFLES_SETTING)
+            return job(spark, *arguments, **options)
+
+    return tuned
