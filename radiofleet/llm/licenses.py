@@ -10,11 +10,15 @@ from radiofleet.llm.columns import document_key, indices, let
 from radiofleet.llm.license_templates import RESERVED, builtin_templates
 from radiofleet.sources.scratch import materialize, materialize_outcome
 
-LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)(-[^/]*|\.(txt|md|rst|lesser|lib))?$"
+LICENSE_FILE = (
+    r"(?i)(^|/)((apache|bsd|mit)[-_])?((un)?licen[cs]e|copying)([-_]([\w+-]|\.\d)*+)?"
+    r"(\.(lesser|lib|apache|bsd|mit|gpl))?(\.(txt|md|rst))?$"
+)
 # Lower-case text is compared with the templates only if it has one of these.
 CUE = (
     r"licen[cs]|copyright|rights reserved|permission|redistribut|proprietary"
     r"|public domain|creative commons|cc[ -]by|cc0|gpl"
+    r"|commercial|(?:use|purposes)\W{1,9}only|not\W{1,9}evil|advertising\W{1,9}materials|commons clause"
 )
 # Wording that puts a file under some licence or none, whichever that may be, and wording that points to a licence file.
 DECLARATION = (
@@ -24,6 +28,13 @@ DECLARATION = (
 POINTER = (
     r"(?s)\b(?i:licen[cs]e|copying)(?:\.\w{2,3})?\W{1,9}file\b|\b(?i:see|file)\b.{0,40}?\b(?:LICEN[CS]E|COPYING)\b"
 )
+# Wording that limits who may use a work or how. One such sentence added to a licence hardly moves its cosine.
+RIDER = (
+    r"(?i)\b(?:commons clause|good not evil|advertising materials mentioning|attribution non-?commercial"
+    r"|(?:non-?commercial|academic|educational|evaluation|personal|research) (?:use|purposes) only"
+    r"|(?:only|solely) for non-?commercial (?:use|purposes)|(?:not (?:be )?(?:used )?(?:for|in) (?:any )?|no )commercial"
+    r"|commercial use (?:\w+ ){0,5}(?:forbidden|prohibited|not allowed|not permitted|requires))\b"
+).replace(" ", r"\W{1,9}")
 UNKNOWN = "unknown"
 
 _COMMENT_BLOCK = r"(?m)(?:^[ \t]*+(?:#|//|/\*|\*|--|;|%).*+\R?)++"
@@ -162,7 +173,24 @@ def _unknown() -> Column:
     return F.expr(f"struct(0D AS evidence, '{UNKNOWN}' AS license, double(NULL) AS similarity)")
 
 
-def _own_licenses(notices: DataFrame) -> DataFrame:
+def _leading_findings(findings: DataFrame) -> DataFrame:
+    """Per ``document``: the ``best`` finding of its first statement of terms, and whether it ``has_rider``.
+
+    A licence file may go on with the licences of others. From the first of those on, riders are theirs too.
+    """
+    in_file, first, strength = Window.partitionBy("document"), F.col("first"), F.col("best.strength")
+    is_other = (strength == _RECOGNISED) & F.expr("first > lead AND best.match.license != own.match.license")
+    return (
+        findings.withColumn("lead", F.min(F.when(strength > _RESERVATION, F.col("last"))).over(in_file))
+        .withColumn("own", F.expr("max(IF(lead IS NULL OR first <= lead, best, NULL))").over(in_file))
+        .withColumn("appendix", F.min(F.when(is_other, first)).over(in_file))
+        .where("appendix IS NULL OR last < appendix")
+        .groupBy("document")
+        .agg(F.max("own").alias("best"), F.bool_or("has_rider").alias("has_rider"))
+    )
+
+
+def _own_licenses(notices: DataFrame, templates: DataFrame) -> DataFrame:
     """Per ``document``: the ``match`` that its notices come to, if any. They carry their own, or null."""
     text, match, in_license_file = F.col("text"), F.col("match"), F.col("is_license_file")
     is_tag, is_reserved = text.rlike(rf"\A{_SPDX_TAG}\z"), match["license"] == RESERVED
@@ -182,17 +210,19 @@ def _own_licenses(notices: DataFrame) -> DataFrame:
     first, last = (F.when(in_license_file, F.col(name)).otherwise(0).alias(name) for name in ("first", "last"))
     finding = F.struct(strength.alias("strength"), outcome.alias("match"))
     findings = (
-        notices.select("document", first, last, finding.alias("best"))
-        .where("best.strength IS NOT NULL")
+        notices.select("document", first, last, finding.alias("best"), text.rlike(RIDER).alias("has_rider"))
+        .where("best.strength IS NOT NULL OR has_rider")
         .groupBy("document", "first", "last")
-        .agg(F.max("best").alias("best"))
+        .agg(F.max("best").alias("best"), F.bool_or("has_rider").alias("has_rider"))
+    )
+    restrictive = templates.where(text.rlike(RIDER)).select(F.col("license").alias("restrictive")).distinct()
+    return (
+        _leading_findings(findings)
+        .where(F.col("has_rider") | (F.col("best.strength") != _POINTING))
+        .join(restrictive, F.col("best.match.license") == F.col("restrictive"), "left")
+        .withColumn("overruled", F.expr("has_rider AND restrictive IS NULL"))
+        .select("document", F.when(F.col("overruled"), _unknown()).otherwise(F.col("best.match")).alias("match"))
     )
-    # What a licence file says after its first statement of terms, such as the licences of others, is left out.
-    states_terms = F.col("best.strength") > _RESERVATION
-    lead = F.min(F.when(states_terms, F.col("last"))).over(Window.partitionBy("document"))
-    leading = findings.withColumn("lead", lead).where("lead IS NULL OR first <= lead")
-    decided = leading.groupBy("document").agg(F.max("best").alias("best"))
-    return decided.where(F.col("best.strength") != _POINTING).select("document", "best.match")
 
 
 def _nearest_license_files(files: DataFrame) -> DataFrame:
@@ -225,7 +255,9 @@ def scan_licenses(
     those count that begin with its first statement of terms. Then ``origin`` is ``license_file`` or ``header``.
 
     A licence file, SPDX tag or declaration that matches nothing gives the licence ``unknown``, which is inherited like
-    any other. A pointer to the licence file outweighs such a declaration, and a bare "All rights reserved".
+    any other. A pointer to the licence file outweighs such a declaration, and a bare "All rights reserved". A ``RIDER``
+    such as "for non-commercial use only" also gives ``unknown``, unless the file matches a licence whose own templates
+    have one, or the rider follows another licence that a licence file appends.
 
     A file without a licence of its own has that of the nearest licence file in or above its folder, ``inherited``, or
     else ``none``. ``license_path`` names the file that decided. Texts are read once, only their notices are shuffled,
@@ -254,7 +286,7 @@ def scan_licenses(
     passages = notices.select("passage", "text").distinct()
     scoring = partial(_best_templates, passages, templates, min_similarity, min_margin)
     matches = materialize_outcome(files.sparkSession, scoring)
-    own = materialize(_own_licenses(notices.join(matches, "passage", "left")))
+    own = materialize(_own_licenses(notices.join(matches, "passage", "left"), templates))
     match = F.coalesce("match", F.when(F.col("is_license_file"), _unknown()))
     matched = materialize(scanned.drop("notices").join(own, "document", "left").withColumn("match", match))
 

@@ -109,6 +109,39 @@ def test_what_is_not_recognised_is_unknown_and_never_a_more_permissive_licence(s
     assert_same_rows(scanned.select("doc_id", "license"), [(number, row[2]) for number, row in enumerate(tree)])
 
 
+def test_a_known_licence_with_an_added_restriction_is_unknown(spark):
+    # Made-up files, in the usual wording of real ones.
+    mit = f"{WORDING['MIT']}\n\n{ENDINGS['MIT']}"
+    riders = [
+        "The Software shall be used for Good, not Evil.",
+        '"Commons Clause" License Condition v1.0',
+        "This software may not be used for commercial purposes.",
+        "Commercial use of this code is strictly prohibited.",
+        "The weights and the code are provided for research purposes only.",
+        "All advertising materials mentioning features or use of this software must display an acknowledgement.",
+    ]
+    harmless = ["Commercial support is available.", "This alternative is allowed for commercial use."]
+    tree = [(mit, "LICENSE", "MIT")]
+    for sentences, name in ((riders, "unknown"), (harmless, "MIT")):
+        for sentence in sentences:
+            headers = [f"{mit} {sentence}", sentence, f"See the LICENSE file. {sentence}"]
+            tree += [(f"{mit}\n\n{sentence}", "a/LICENSE", name), *((commented(text), "f", name) for text in headers)]
+    tree += [
+        ("Licensed under CC BY-NC 4.0.\n\nFor non-commercial use only.", "f", "CC-BY-NC-4.0"),
+        (f"{TITLES['GPL-2.0']}\n\nThis is allowed only for noncommercial distribution.", "a/COPYING", "GPL-2.0"),
+        (f"{TITLES['Apache-2.0']}\n\n{prose(0, 300)}\n\n{mit}\n\n{riders[0]}", "a/LICENSE", "Apache-2.0"),
+    ]
+    scanned = scan_licenses(files(spark, [(number, text, "r", path) for number, (text, path, _) in enumerate(tree)]))
+    assert_same_rows(scanned.select("doc_id", "license"), [(number, row[2]) for number, row in enumerate(tree)])
+
+
+def test_licence_files_are_told_from_code_by_their_names(spark):
+    names = dict.fromkeys(["LICENSE.APACHE", "LICENSE_MIT.md", "MIT-LICENSE", "COPYING-GPL-2.0.txt"], "license_file")
+    names |= dict.fromkeys(["license-checker.js", "license_test.py", "check-license", "licenses.txt"], "header")
+    scanned = scan_licenses(files(spark, [(1, "MIT License", "r", name) for name in names]))
+    assert_same_rows(scanned.select("path", "origin"), names.items())
+
+
 def test_matches_are_those_of_plain_tf_idf_cosines_and_a_tie_is_no_match(spark):
     random, words = Random(0), prose(0, 30).split()
     templates = {name: " ".join(["license", *random.choices(words[:20], k=12)]) for name in "ABCDE"}
