@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from radiofleet.llm.backtracking import Backtracker
-from radiofleet.llm.batches import broadcast_with_code, map_batches, map_texts, run_borders
+from radiofleet.llm.batches import broadcast_with_code, map_texts
 from radiofleet.llm.piece_model import SPACE_MARK, Kind, PieceModel
 
 # A worker remembers the ids of so many words, of at most so many characters: about 120 MB.
@@ -45,19 +45,34 @@ class _WordIds(dict):
     """The packed ids of each word, worked out when they are first asked for."""
 
     def __init__(self, model: PieceModel) -> None:
-        normal = [id_ for id_, kind in enumerate(model.kinds) if kind == Kind.NORMAL]
-        self._ids = {model.pieces[id_].replace(SPACE_MARK, " "): id_ for id_ in normal}
+        self._ids = model.ids_of(Kind.NORMAL)
         self._byte_ids = {value: id_ for id_, value in model.byte_values().items()}
+        self._unknown_id = next(iter(model.ids_of(Kind.UNKNOWN).values()), None)
         self._backtracker = Backtracker({piece: model.scores[id_] for piece, id_ in self._ids.items()})
-        self.words_of = _word_pattern(self._ids).findall
+        self._words_of = _word_pattern(self._ids).findall
+        self._symbols = {symbol: array(_ID_TYPE, [id_]) for symbol, id_ in model.ids_of(Kind.USER_DEFINED).items()}
+        longest_first = sorted(self._symbols, key=len, reverse=True)
+        self._cut_at_symbols = re.compile(f"({'|'.join(map(re.escape, longest_first))})").split
+
+    def of_text(self, text: str) -> bytes:
+        """The packed ids of a text. User-defined symbols are found first, and nothing merges with them."""
+        parts = self._cut_at_symbols(text) if self._symbols else [text]
+        parts[::2] = (b"".join(map(self.__getitem__, self._words_of(part))) for part in parts[::2])
+        parts[1::2] = map(self._symbols.get, parts[1::2])
+        if self._byte_ids:
+            return b"".join(parts)
+        ids = np.frombuffer(b"".join(parts), _ID_TYPE)
+        return ids[(ids != self._unknown_id) | (np.diff(ids, prepend=-1) != 0)].tobytes()
 
     def __missing__(self, word: str) -> bytes:
         ids = array(_ID_TYPE)
         for piece in self._backtracker.split(word):
             if piece in self._ids:
                 ids.append(self._ids[piece])
-            else:
+            elif self._byte_ids:
                 ids.extend(self._byte_ids[byte] for byte in piece.encode())
+            else:
+                ids.append(self._unknown_id)
         if len(self) >= _REMEMBERED_WORDS:
             self.clear()
         return self.setdefault(word, ids.tobytes()) if len(word) <= _REMEMBERED_LENGTH else ids.tobytes()
@@ -77,16 +92,18 @@ class Encoder:
         """The ids of each text. The first call, in a worker, builds the automaton."""
         if self._word_ids is None:
             self._word_ids = _WordIds(self._model)
-        packed = [self._before + self._packed_ids(text) + self._after for text in texts.to_pylist()]
+        spaced = map(self._spaced, texts.to_pylist())
+        packed = [self._before + self._word_ids.of_text(text) + self._after for text in spaced]
         ids = np.frombuffer(b"".join(packed), _ID_TYPE)
         offsets = np.cumsum([0, *map(len, packed)]) // ids.itemsize
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids)
 
-    def _packed_ids(self, text: str | None) -> bytes:
-        if not text:
-            return b""
-        spaced = " " * self._model.dummy_prefix + text.replace(SPACE_MARK, " ")
-        return b"".join(map(self._word_ids.__getitem__, self._word_ids.words_of(spaced)))
+    def _spaced(self, text: str | None) -> str:
+        """The text as it is merged. A space mark in it becomes a space, but is trimmed only at the end."""
+        if text and self._model.trims_spaces:
+            text = " ".join(filter(None, text.split(" ")))
+        spaced = " " * self._model.dummy_prefix + text.replace(SPACE_MARK, " ") if text else ""
+        return spaced.rstrip(" ") if self._model.trims_spaces else spaced
 
 
 class Decoder:
@@ -100,10 +117,13 @@ class Decoder:
         for id_, value in model.byte_values().items():
             spellings[id_], self._bytes[id_] = bytes([value]), value
         # After the pieces come their spellings at the start of a text, and then that of a stray byte.
-        prefixed = (model.dummy_prefix and piece.startswith(SPACE_MARK) for piece in model.pieces)
+        drops_prefix = model.dummy_prefix or model.trims_spaces
+        prefixed = (drops_prefix and piece.startswith(SPACE_MARK) for piece in model.pieces)
         openings = [spelling[1:] if has_prefix else spelling for spelling, has_prefix in zip(spellings, prefixed)]
         self._spellings = pa.array([*spellings, *openings, "\N{REPLACEMENT CHARACTER}".encode()])
-        self._visible = np.array(model.kinds) != Kind.CONTROL
+        # A text is at its start until a visible piece has come.
+        trimmed = np.array([model.trims_spaces and piece == SPACE_MARK for piece in model.pieces])
+        self._visible = (np.array(model.kinds) != Kind.CONTROL) & ~trimmed
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
         """The text of each list of ids."""
@@ -114,10 +134,10 @@ class Decoder:
         lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
         rows = np.repeat(np.arange(len(lists)), lengths)
 
-        spellings, visible = ids.copy(), np.flatnonzero(self._visible[ids])
-        spellings[visible[run_borders(rows[visible])[:-1]]] += size
+        offsets = np.append(0, np.cumsum(lengths)).astype(np.int32)
+        seen = np.append(0, np.cumsum(self._visible[ids]))
+        spellings = np.where(seen[:-1] == np.repeat(seen[offsets[:-1]], lengths), ids + size, ids)
         spellings[list(self._stray_bytes(ids, rows))] = 2 * size
-        offsets = pa.array(np.append(0, np.cumsum(lengths)), pa.int32())
         return pc.binary_join(pa.ListArray.from_arrays(offsets, self._spellings.take(spellings)), b"").cast(pa.string())
 
     def _stray_bytes(self, ids: np.ndarray, rows: np.ndarray) -> Iterator[int]:
@@ -136,8 +156,9 @@ class Decoder:
 def encode_documents(docs: DataFrame, model: PieceModel, add_begin: bool = False, add_end: bool = False) -> DataFrame:
     """Per row: ``doc_id`` and the ``ids`` of its whole ``text``, between the begin and end id if those are asked for.
 
-    - A null or empty text has no ids of its own. A character that the vocabulary lacks gives the ids of its bytes.
-    - The name of a special piece, such as ``</s>``, is ordinary text. Invalid UTF-8 is read as U+FFFD.
+    - A null or empty text has no ids of its own. A character that the vocabulary lacks gives the ids of its bytes,
+      or, if the model has none for bytes, each run of such characters gives the unknown id.
+    - The name of a control piece, such as ``</s>``, is ordinary text. Invalid UTF-8 is read as U+FFFD.
     - Of merges with equal scores the leftmost comes first. A long text takes time and memory in proportion to it.
     - Repeated rows are each returned, and a null ``doc_id`` is passed on.
     - An empty table gives an empty result. Other columns are ignored.
@@ -155,7 +176,8 @@ def encode_documents(docs: DataFrame, model: PieceModel, add_begin: bool = False
 def decode_documents(encoded: DataFrame, model: PieceModel) -> DataFrame:
     """Per row: ``doc_id``, ``ids`` and the ``text`` that they spell.
 
-    This undoes ``encode_documents``, except that a space mark (U+2581) in the original comes back as a space.
+    This undoes ``encode_documents``, except that a space mark (U+2581) in the original comes back as a space, and that
+    what a model trims or does not know stays lost.
 
     - A null or empty list gives an empty text. Begin and end ids spell nothing, and each stray byte spells U+FFFD.
     - An id that is null or not in the vocabulary is an error, since it shows that the ids are of another model.
@@ -167,4 +189,4 @@ def decode_documents(encoded: DataFrame, model: PieceModel) -> DataFrame:
         return (batch.append_column("text", decoder.value.decode(batch["ids"])) for batch in batches)
 
     lists = encoded.select(F.col("doc_id").cast("long"), F.col("ids").cast("array<int>"))
-    return map_batches(lists, decode, "doc_id long, ids array<int>, text string")
+    return lists.mapInArrow(decode, "doc_id long, ids array<int>, text string")

@@ -12,7 +12,7 @@ SPACE_MARK = "▁"
 # Field numbers of the model's protocol buffer: the top level, a piece, the trainer's and the normaliser's settings.
 _PIECE, _TRAINER, _NORMALISER, _DENORMALISER = 1, 2, 3, 5
 _TEXT, _SCORE, _KIND = 1, 2, 3
-_MODEL_TYPE, _SPACE_AS_SUFFIX, _BYTE_FALLBACK, _BEGIN_ID, _END_ID, _UNKNOWN_TEXT = 3, 24, 35, 41, 42, 44
+_MODEL_TYPE, _SPACE_AS_SUFFIX, _BEGIN_ID, _END_ID, _UNKNOWN_TEXT = 3, 24, 41, 42, 44
 _CHARACTER_MAP, _DUMMY_PREFIX, _TRIM_SPACES, _ESCAPE_SPACES = 2, 3, 4, 5
 _MERGE_TYPE = 2
 
@@ -34,7 +34,10 @@ class Kind(IntEnum):
 
 @dataclass(frozen=True)
 class PieceModel:
-    """A vocabulary: the ``pieces``, ``scores`` and ``kinds`` by id. ``dummy_prefix`` puts a space before a text."""
+    """A vocabulary: the ``pieces``, ``scores`` and ``kinds`` by id.
+
+    ``trims_spaces`` removes a text's leading, trailing and repeated spaces, and ``dummy_prefix`` puts one before it.
+    """
 
     pieces: list[str]
     scores: list[float]
@@ -42,8 +45,13 @@ class PieceModel:
     begin_id: int | None = 1
     end_id: int | None = 2
     dummy_prefix: bool = True
+    trims_spaces: bool = False
     unknown_text: str = " ⁇ "
 
+    def ids_of(self, wanted: Kind) -> dict[str, int]:
+        """The ids of the pieces of one kind, by their text with plain spaces."""
+        return {self.pieces[id_].replace(SPACE_MARK, " "): id_ for id_, kind in enumerate(self.kinds) if kind == wanted}
+
     def byte_values(self) -> dict[int, int]:
         """The byte that each piece such as ``<0x0A>`` stands for, by id."""
         return {id_: int(self.pieces[id_][1:-1], 16) for id_, kind in enumerate(self.kinds) if kind == Kind.BYTE}
@@ -77,17 +85,18 @@ def read_piece_model(path: str) -> PieceModel:
     """Read a local model file. One whose settings could not be followed exactly raises ``ValueError``."""
     fields = list(_fields(Path(path).read_bytes()))
     entries = [dict(_fields(value)) for number, value in fields if number == _PIECE]
+    # The parts of a message that is given several times add up.
     trainer, normaliser, denormaliser = (
-        dict(_fields(dict(fields).get(number, b""))) for number in (_TRAINER, _NORMALISER, _DENORMALISER)
+        dict(_fields(b"".join(value for number, value in fields if number == wanted)))
+        for wanted in (_TRAINER, _NORMALISER, _DENORMALISER)
     )
     kinds = [entry.get(_KIND, int(Kind.NORMAL)) for entry in entries]
     unsupported = {
         "is not of the merge (BPE) type": trainer.get(_MODEL_TYPE) != _MERGE_TYPE,
-        "has no byte fallback": not trainer.get(_BYTE_FALLBACK),
         "rewrites characters": normaliser.get(_CHARACTER_MAP) or denormaliser.get(_CHARACTER_MAP),
-        "trims spaces": normaliser.get(_TRIM_SPACES, True),
         "does not mark spaces before words": trainer.get(_SPACE_AS_SUFFIX) or not normaliser.get(_ESCAPE_SPACES, True),
-        "has user-defined or unused pieces": Kind.USER_DEFINED in kinds or Kind.UNUSED in kinds,
+        "has unused pieces": Kind.UNUSED in kinds,
+        "has pieces with unmarked spaces": any(b" " in entry[_TEXT] for entry in entries),
     }
     if faults := [fault for fault, applies in unsupported.items() if applies]:
         raise ValueError(f"the model {path} {' and '.join(faults)}")
@@ -103,5 +112,6 @@ def read_piece_model(path: str) -> PieceModel:
         begin_id=special_id(_BEGIN_ID, PieceModel.begin_id),
         end_id=special_id(_END_ID, PieceModel.end_id),
         dummy_prefix=bool(normaliser.get(_DUMMY_PREFIX, True)),
+        trims_spaces=bool(normaliser.get(_TRIM_SPACES, True)),
         unknown_text=trainer.get(_UNKNOWN_TEXT, PieceModel.unknown_text.encode()).decode(),
     )

@@ -3,9 +3,10 @@
 import os
 import subprocess
 import sys
-from functools import cache
+from functools import cache, reduce
 from itertools import pairwise
 from pathlib import Path
+from random import Random
 
 import pyarrow as pa
 import pytest
@@ -25,6 +26,7 @@ from tests.support.compare import assert_same_rows, physical_plan
 
 SPACES = [f"{start}{' ' * count}{end}" for count in range(1, 40) for start in ("", "a") for end in ("", "the", "\n")]
 UNUSUAL = ["<s> </s><unk><0x41>", "a▁b ▁▁ ▁", "\ufffd\ufeff\U0010ffff", "=" * 333, "日本語のテキスト𠮷" * 50]
+SYMBOLS = ["<turn>", "<turn>▁a", "\n\n", "▁<x", "he▁i"]
 
 
 def model_path():
@@ -38,6 +40,23 @@ def codecs():
     return SentencePieceProcessor(model_file=model_path()), model, Encoder(model, [], []), Decoder(model)
 
 
+def with_symbols(content):
+    """Append user-defined pieces, of which some begin alike and some hold space marks."""
+    for symbol in map(str.encode, SYMBOLS):
+        piece = b"\x0a%c%b\x18%c" % (len(symbol), symbol, Kind.USER_DEFINED)
+        content += b"\x0a%c%b" % (len(piece), piece)
+    return content
+
+
+# Changes to the model's file. Settings that are appended to it replace those that it has.
+EDITS = {
+    "trimming": lambda content: content + b"\x1a\x02\x20\x01",
+    "unprefixed": lambda content: content + b"\x1a\x02\x18\x00",
+    "byteless": lambda content: content.replace(b"\0\0\x18\x06", b"\0\0\x18\x03") + b"\x12\x03\x98\x02\x00",
+    "symbols": with_symbols,
+}
+
+
 def merged(text, scores):
     """Join the best two neighbours, the leftmost of equals, for as long as any two make a piece."""
     parts = list(text)
@@ -77,6 +96,22 @@ def test_any_ids_are_decoded_as_the_library_does(lists):
     assert decoder.decode(pa.array(lists, pa.list_(pa.int32()))).to_pylist() == [library.decode(ids) for ids in lists]
 
 
+@pytest.mark.parametrize("edits", [*EDITS, "trimming symbols", " ".join(EDITS)])
+def test_models_with_other_settings_are_followed_as_the_library_does(edits, tmp_path):
+    content = reduce(lambda edited, name: EDITS[name](edited), edits.split(), Path(model_path()).read_bytes())
+    (tmp_path / "model").write_bytes(content)
+    library, model = SentencePieceProcessor(model_proto=content), read_piece_model(str(tmp_path / "model"))
+
+    random, parts = Random(0), [*SYMBOLS, *"    ▁▁a\n\t𠮷\U0010ffff", "the", "in", "<tu", "<s>"]
+    texts = ["".join(random.choices(parts, k=random.randrange(12))) for _ in range(5000)] + SPACES + UNUSUAL
+    lists = library.encode(texts)
+    assert Encoder(model, [], []).encode(pa.array(texts)).to_pylist() == lists != codecs()[0].encode(texts)
+
+    ids = [0, 1, 2, len(model.pieces) - 1, *map(model.pieces.index, ["▁", "▁", "▁▁", "▁the", "a", "<0x20>", "<0xE2>"])]
+    lists += [random.choices(ids, k=random.randrange(6)) for _ in range(5000)]
+    assert Decoder(model).decode(pa.array(lists, pa.list_(pa.int32()))).to_pylist() == list(map(library.decode, lists))
+
+
 def test_the_bytes_of_a_character_join_neither_across_rows_nor_across_an_end_id():
     library, model, _, decoder = codecs()
     first, second, third = (model.pieces.index(f"<0x{byte:02X}>") for byte in "€".encode())
