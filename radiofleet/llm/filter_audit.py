@@ -19,7 +19,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from radiofleet.llm.batches import map_batches
 from radiofleet.llm.columns import words_of
 from radiofleet.sources.scratch import materialize
 
@@ -216,5 +215,5 @@ def audit_filters(
     cells = rows.groupBy("part", "mask").agg(counts.alias("counts"))
     parts = cells.groupBy("part").agg(F.collect_list(F.struct("mask", "counts")).alias("cells"))
     walk = partial(_walk_parts, n_filters=len(filters), n_tallies=n_tallies)
-    states = materialize(map_batches(parts, walk, "part string, states array<array<long>>"))
+    states = materialize(parts.mapInArrow(walk, "part string, states array<array<long>>"))
     return FilterAudit(states, filters, list(marks))

@@ -20,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from radiofleet.llm.batches import broadcast_with_code, lists_by_row, map_batches, map_texts, run_borders
+from radiofleet.llm.batches import broadcast_with_code, lists_by_row, map_texts, run_borders
 from radiofleet.llm.dual_tree import HIT, NO_HIT, ItemNode, Leaders
 from radiofleet.llm.tokens import Words
 from radiofleet.sources.scratch import materialize, materialize_outcome
@@ -160,7 +160,7 @@ def _search_block(texts: DataFrame, items: DataFrame, k: int, scoring: Bm25, fir
     ranked = None
     for wave in _waves(vectors, n_documents, first_wave):
         task = partial(_search_partition, block=block, floors=_floors(ranked, len(listed), k), k=k)
-        hits = map_batches(wave, task, _HITS)
+        hits = wave.mapInArrow(task, _HITS)
         rivals = hits.union(ranked.drop("rank")) if ranked else hits
         ranked = materialize(rivals.withColumn("rank", rank).where(F.col("rank") <= k))
 

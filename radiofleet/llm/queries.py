@@ -20,6 +20,7 @@ from radiofleet.llm.sharding import hilbert_shards
 from radiofleet.llm.substring_dedup import dedup_substrings
 from radiofleet.llm.tables import read_corpus_table
 from radiofleet.llm.toxicity import fit_toxicity
+from radiofleet.session import entry_point
 
 PIECE_MODEL = "piece_bpe_32k.model"
 
@@ -29,6 +30,7 @@ def _in_fold(fold: int, n_folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % n_folds).eqNullSafe(fold)
 
 
+@entry_point
 def quality_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every text, and keep it unless it fails the base rules or is an outlier in its language and source."""
     judged = judge_quality(read_corpus_table(spark, data_dir, "documents"))
@@ -36,12 +38,14 @@ def quality_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", "distance")
 
 
+@entry_point
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the words taken of each document when the sources weigh 1, 2 and 3 in turn, for at most three epochs."""
     docs = read_corpus_table(spark, data_dir, "documents")
     return mix_sources(docs, cycling_weights(docs)).usage()
 
 
+@entry_point
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's words that lie in 13-word windows of the benchmark, and the items that they come from."""
     docs, benchmark = (read_corpus_table(spark, data_dir, table) for table in ("documents", "benchmark"))
@@ -55,6 +59,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@entry_point
 def curve_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place every document in one of eight shards of equal row counts, clustered by language, source and length."""
     content = F.coalesce("text", F.lit("")).cast("binary")
@@ -70,6 +75,7 @@ def curve_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@entry_point
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language, with filters learned from the two thirds that are not held out."""
     docs = read_corpus_table(spark, data_dir, "documents").withColumn("held_out", _in_fold(1, 3))
@@ -78,6 +84,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", "held_out", F.col("verdict.lang").alias("lang_pred"), "verdict.score")
 
 
+@entry_point
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity and number its offending sentences, learning from four fifths of the labels."""
     docs, labels = (read_corpus_table(spark, data_dir, table) for table in ("documents", "labels"))
@@ -92,11 +99,13 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@entry_point
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its class and number of links, at a Jaccard similarity of 0.8 on five-word shingles."""
     return similarity_classes(read_corpus_table(spark, data_dir, "documents"))
 
 
+@entry_point
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the later occurrences of every three consecutive lines, and give a digest of each remaining text."""
     return dedup_lines(read_corpus_table(spark, data_dir, "documents")).select(
@@ -107,6 +116,7 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@entry_point
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove every 50 consecutive words that an earlier document has, and give a digest of the remaining words."""
     kept = F.sha2(F.array_join(words_of(F.col("text")), " "), 256)
@@ -114,6 +124,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return deduplicated.select("doc_id", "n_words", "n_removed", kept.alias("kept_sha256"))
 
 
+@entry_point
 def piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every text to SentencePiece ids with an end id, decode those again, and give a digest of both.
 
@@ -129,6 +140,7 @@ def piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     )
 
 
+@entry_point
 def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per language what five filters remove in each of their orders: A to D the standard rules, E later copies."""
     docs, labels = (read_corpus_table(spark, data_dir, table) for table in ("documents", "labels"))
@@ -136,6 +148,7 @@ def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_filters(docs, dict(zip("ABCD", standard_rules().values())), "E", labels, marks).steps(separator="")
 
 
+@entry_point
 def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find for each benchmark item the ten documents with the highest BM25 score."""
     docs, benchmark = (read_corpus_table(spark, data_dir, table) for table in ("documents", "benchmark"))

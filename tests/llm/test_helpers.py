@@ -9,11 +9,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from radiofleet.llm.batches import BATCH_BYTES, SLICE_BYTES, map_groups, map_texts
+from radiofleet.llm.batches import SLICE_BYTES, map_groups, map_texts
 from radiofleet.llm.columns import words_of
 from radiofleet.llm.ordering import with_position, with_totals_before
 from radiofleet.llm.spans import merged_spans
 from radiofleet.llm.tokens import Words, gram_hashes
+from radiofleet.session import BATCH_BYTES
 from tests.llm import brute_force
 from tests.llm.corpus import documents, odd_texts, positions
 from tests.support.compare import assert_same_rows
