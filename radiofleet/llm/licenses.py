@@ -32,7 +32,8 @@ POINTER = (
 RIDER = (
     r"(?i)\b(?:commons clause|good not evil|advertising materials mentioning|attribution non-?commercial"
     r"|(?:non-?commercial|academic|educational|evaluation|personal|research) (?:use|purposes) only"
-    r"|(?:only|solely) for non-?commercial (?:use|purposes)|(?:not (?:be )?(?:used )?(?:for|in) (?:any )?|no )commercial"
+    r"|(?:only|solely) for non-?commercial (?:use|purposes)"
+    r"|(?:not (?:be )?(?:used )?(?:for|in) (?:any )?|no )commercial (?:use|purpose|product|application)s?"
     r"|commercial use (?:\w+ ){0,5}(?:forbidden|prohibited|not allowed|not permitted|requires))\b"
 ).replace(" ", r"\W{1,9}")
 UNKNOWN = "unknown"

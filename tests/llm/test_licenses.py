@@ -120,7 +120,7 @@ def test_a_known_licence_with_an_added_restriction_is_unknown(spark):
         "The weights and the code are provided for research purposes only.",
         "All advertising materials mentioning features or use of this software must display an acknowledgement.",
     ]
-    harmless = ["Commercial support is available.", "This alternative is allowed for commercial use."]
+    harmless = ["There is no commercial support.", "This alternative is allowed for commercial use."]
     tree = [(mit, "LICENSE", "MIT")]
     for sentences, name in ((riders, "unknown"), (harmless, "MIT")):
         for sentence in sentences:

@@ -107,7 +107,8 @@ def test_models_with_other_settings_are_followed_as_the_library_does(edits, tmp_
     lists = library.encode(texts)
     assert Encoder(model, [], []).encode(pa.array(texts)).to_pylist() == lists != codecs()[0].encode(texts)
 
-    ids = [0, 1, 2, len(model.pieces) - 1, *map(model.pieces.index, ["▁", "▁", "▁▁", "▁the", "a", "<0x20>", "<0xE2>"])]
+    pieces = ["<unk>", "<s>", "</s>", model.pieces[-1], "▁", "▁", "▁▁", "▁the", "a", "<0x20>", "<0xE2>"]
+    ids = list(map(model.pieces.index, pieces))
     lists += [random.choices(ids, k=random.randrange(6)) for _ in range(5000)]
     assert Decoder(model).decode(pa.array(lists, pa.list_(pa.int32()))).to_pylist() == list(map(library.decode, lists))
 
