@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from radiofleet.operators.captures import measured_log, parse_lines
 from radiofleet.operators.reports import run_report
+from radiofleet.session import many_small_files
 from radiofleet.sources.captures import CaptureFolder
 from radiofleet.sources.landing import read_uplink_stream
 from radiofleet.sources.live_log import network_of
@@ -31,6 +32,7 @@ def serve_and_analyze(
     Location(spark, csv_log).make_folder()
     server = MessageServer(spark, state, f"{state}/log", f"{state}/outbox", csv_log=csv_log)
     server.start(read_uplink_stream(spark, landing, file_format, files_per_batch)).awaitTermination()
-    lines = measured_log(parse_lines(CaptureFolder(spark, csv_log).lines()))
-    log = materialize(lines.withColumn("network_id", network_of(F.col("file_path"))).drop("file_path"))
+    with many_small_files(spark):
+        lines = measured_log(parse_lines(CaptureFolder(spark, csv_log).lines()))
+        log = materialize(lines.withColumn("network_id", network_of(F.col("file_path"))).drop("file_path"))
     return SnapshotTable(spark, report).write(run_report(log, ["network_id"]))

@@ -1,7 +1,7 @@
 """A Spark session with the settings the jobs are tuned for. Any other session gives the same results."""
 
-from collections.abc import Callable, Mapping
-from contextlib import ExitStack
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +11,10 @@ BATCH_BYTES = 1 << 21
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # Nothing reads a stored table's shuffles again, but Spark would keep them on disk until a garbage collection.
 FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Spark counts every file as 4 MB more than it is, and lists every folder in a task of its own, up to 10,000 tasks.
+OPEN_COST_BYTES = 1 << 15
+OPEN_COST_SETTING = "spark.sql.files.openCostInBytes"
+LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 RECOMMENDED_SETTINGS = {
     BATCH_SETTING: str(BATCH_BYTES),
@@ -49,7 +53,7 @@ def entry_point(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Have a job bound its memory and disk also in a session that ``build_session`` did not make.
 
     Shuffles are freed for as long as the call lasts. Small batches outlast it, since its result is computed later,
-    unless the session has a limit of its own. Nothing else in the library changes a session.
+    unless the session has a limit of its own. Only this and ``many_small_files`` change a session.
     """
 
     @wraps(job)
@@ -63,3 +67,15 @@ def entry_point(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
             return job(spark, *arguments, **options)
 
     return tuned
+
+
+@contextmanager
+def many_small_files(spark: SparkSession) -> Iterator[None]:
+    """Within the block, have a task list many folders and read many small files. The owner's settings are kept."""
+    settings = {OPEN_COST_SETTING: OPEN_COST_BYTES, LISTING_TASKS_SETTING: 2 * spark.sparkContext.defaultParallelism}
+    with ExitStack() as restore:
+        for name, value in settings.items():
+            if spark.conf.get(name, None) is None:
+                spark.conf.set(name, value)
+                restore.callback(spark.conf.unset, name)
+        yield

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from radiofleet.functions.clock import utc_day
 from radiofleet.functions.numeric import floor_div
 from radiofleet.scale.running import NETWORK_SLICE_US, running, timeline, total
+from radiofleet.sources.line_files import write_line_files
 from radiofleet.sources.location import Location, TemporaryFolder
-from radiofleet.sources.log_files import ROWS_PER_FILE, csv_writer
+from radiofleet.sources.log_files import HEADER_LINE, ROWS_PER_FILE, csv_lines, csv_writer
 from radiofleet.sources.schemas import LOG_FIELDS
 
 _FOLDER_PREFIX = "network-"
@@ -46,10 +47,17 @@ def publish_files(lines: DataFrame, folder: str) -> None:
     target = F.concat(F.lit(_FOLDER_PREFIX), F.url_encode("network_id"), F.lit("/"), "file_name")
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     dealt = lines.withColumns({"target": target, **unbroken}).repartition(tasks, "target")
-    ordered = dealt.sortWithinPartitions("target", "ts", "seq", "step")
+    ordered = dealt.sortWithinPartitions("target", "ts", "seq", "step").select("target", *LOG_FIELDS)
+    if mounted := Location(spark, folder).mounted_path():
+        write_line_files(csv_lines(ordered, "target"), mounted, HEADER_LINE, lambda target, _: target)
+    else:
+        _publish_through_hadoop(ordered, folder)
 
+
+def _publish_through_hadoop(ordered: DataFrame, folder: str) -> None:
+    spark = ordered.sparkSession
     staging = TemporaryFolder(spark, f"{folder}/_writing")
-    csv_writer(ordered.select("target", *LOG_FIELDS)).save(f"{staging.path}/files", partitionBy="target")
+    csv_writer(ordered).save(f"{staging.path}/files", partitionBy="target")
 
     def publish(partition: str) -> None:
         written = f"{staging.path}/files/{partition}"

@@ -18,6 +18,11 @@ class Location:
         """The absolute path, with its scheme."""
         return self._fs.makeQualified(self._path).toString()
 
+    def mounted_path(self) -> str | None:
+        """The path by which the operating system knows this place; None if only Hadoop can reach it."""
+        uri = self._fs.makeQualified(self._path).toUri()
+        return uri.getPath() if uri.getScheme() == "file" else None
+
     def depth(self) -> int:
         """The number of names in the absolute path."""
         return self._fs.makeQualified(self._path).depth()
@@ -59,8 +64,8 @@ class Location:
 class TemporaryFolder(Location):
     """A folder with a new random name, made here and removed at the latest when the application ends."""
 
-    def __init__(self, spark: SparkSession, parent: str) -> None:
-        self.path = f"{parent.rstrip('/')}/radiofleet-{uuid.uuid4().hex}"
+    def __init__(self, spark: SparkSession, parent: str, hidden: bool = False) -> None:
+        self.path = f"{parent.rstrip('/')}/{'_' * hidden}radiofleet-{uuid.uuid4().hex}"
         super().__init__(spark, self.path)
         self.make_folder()
         self._fs.deleteOnExit(self._path)

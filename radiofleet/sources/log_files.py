@@ -11,10 +11,12 @@ from radiofleet.sources.tables import triggered
 
 FORMATS = ("csv", "parquet")
 ROWS_PER_FILE = 250_000
+LINE_END = "\r\n"
+HEADER_LINE = ",".join(CSV_HEADER) + LINE_END
 
 # Quotes are doubled and spaces are kept, neither of which is Spark's default.
 _CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-_CSV_WRITING = _CSV_DIALECT | {"lineSep": "\r\n", "emptyValue": ""}
+_CSV_WRITING = _CSV_DIALECT | {"lineSep": LINE_END, "emptyValue": ""}
 
 
 def _check(file_format: str) -> None:
@@ -46,6 +48,14 @@ def csv_writer(log: DataFrame) -> DataFrameWriter:
     return _as_text(log).write.format("csv").options(**_CSV_WRITING)
 
 
+def csv_lines(log: DataFrame, key: str) -> DataFrame:
+    """Each row as the ``line`` that ``csv_writer`` would write, with one other column, as text, for its ``key``."""
+    options = {name: str(value) for name, value in _CSV_WRITING.items() if name != "header"}
+    text = _as_text(log)
+    line = F.concat(F.to_csv(F.struct(*text.drop(key).columns), options), F.lit(LINE_END))
+    return text.select(F.col(key).cast("string").alias("key"), line.alias("line"))
+
+
 def _in_file_order(log: DataFrame, by: str, rows_per_file: int) -> DataFrame:
     """Spread the log over tasks in order. A group is cut, by time, only if it is too large for one file."""
     large = materialize(log.groupBy(by).count().where(F.col("count") > rows_per_file))
