@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from radiofleet.jobs import captures, delay_model, ingest, live_analysis, presence, replay
 from radiofleet.plans.catalog import QUERIES
-from radiofleet.session import build_session
+from radiofleet.session import build_session, many_small_files
 from radiofleet.sources import log_files, schemas
 from radiofleet.sources.captures import stream_capture_lines
 from radiofleet.sources.landing import FORMATS as LANDING_FORMATS
@@ -102,7 +102,8 @@ def _append_log(
 
 def _follow_captures(spark: SparkSession, folder: str, output: str, every: str | None, files_per_batch: int) -> None:
     """Load each new capture file once, and keep a manifest."""
-    _follow(CaptureLoader(spark, output, folder), every, stream_capture_lines(spark, folder, files_per_batch))
+    with many_small_files(spark):
+        _follow(CaptureLoader(spark, output, folder), every, stream_capture_lines(spark, folder, files_per_batch))
 
 
 def _monitor_frames(
@@ -197,7 +198,7 @@ def build_parser() -> ArgumentParser:
     appended.add_argument("--by", choices=("run_id", "network_id"), help="keep a folder per run or network")
     served = add_batched("serve-and-analyze", live_analysis.serve_and_analyze, "landing", "csv_log", "state", "report")
     add_format(served, LANDING_FORMATS)
-    add_stream("follow-captures", _follow_captures, "folder", "output")
+    add_stream("follow-captures", _follow_captures, "folder", "output").set_defaults(files_per_batch=None)
     frames = add_stream("monitor-frames", _monitor_frames, "frames", "output")
     frames.add_argument("--kind", choices=_FRAME_MONITORS, required=True)
     log = add_stream("monitor-log", _monitor_log, "log", "output")

@@ -7,8 +7,12 @@ with a dot or an underscore are hidden.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from radiofleet.session import many_small_files
 from radiofleet.sources.location import Location
-from radiofleet.sources.tables import ANY_FILE_AGE, FILES_PER_BATCH
+from radiofleet.sources.tables import ANY_FILE_AGE
+
+# Captures range from a few lines to many megabytes, so their number says little about the work of a micro-batch.
+BYTES_PER_BATCH = 1 << 27
 
 _TEXT_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
 _TEXT_SCHEMA = "value STRING"
@@ -39,11 +43,16 @@ class CaptureFolder:
         return self.files().subtract(others.select(_file_path(F.col("_metadata.file_path"), self._depth)))
 
 
-def stream_capture_lines(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """``CaptureFolder.lines`` as a stream of the files that arrive. A file must be whole when it appears."""
+def stream_capture_lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """``CaptureFolder.lines`` as a stream of the files that arrive. A file must be whole when it appears.
+
+    A backlog is worked off in micro-batches of ``BYTES_PER_BATCH``, or of ``files_per_batch`` if that is given.
+    """
     depth = _existing(spark, path).depth()
     reader = spark.readStream.schema(_TEXT_SCHEMA).options(**_TEXT_OPTIONS, maxFileAge=ANY_FILE_AGE)
-    return _lines(reader.option("maxFilesPerTrigger", files_per_batch).text(path), depth)
+    bound = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BYTES_PER_BATCH)
+    with many_small_files(spark):
+        return _lines(reader.option(*bound).text(path), depth)
 
 
 def _existing(spark: SparkSession, path: str) -> Location:

@@ -1,11 +1,14 @@
 """Loading capture files as they arrive, each exactly once."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from radiofleet.operators import captures
+from radiofleet.session import many_small_files
 from radiofleet.sources.captures import CaptureFolder
 from radiofleet.sources.results import AppendTable, UpsertTable, write_together
 from radiofleet.sources.scratch import materialize
+from radiofleet.sources.tables import no_rows
 from radiofleet.streaming.job import StreamJob
 
 _MANIFEST = """
@@ -25,18 +28,35 @@ class CaptureLoader(StreamJob):
         self.log = AppendTable(spark, f"{folder}/log")
         self.quarantine = AppendTable(spark, f"{folder}/quarantine")
         self.manifest = UpsertTable(spark, f"{folder}/manifest", ["file_path"], _MANIFEST)
+        self._input_is_fixed = self._listed = False
+
+    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
+        self._input_is_fixed, self._listed = not every, False
+        return super().start(*streams, every=every)
+
+    def catch_up(self, *streams: DataFrame) -> DataFrame:
+        with many_small_files(self.spark):
+            return super().catch_up(*streams)
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         parsed = materialize(captures.parse_lines(rows))
-        # An empty file starts a micro-batch but gives it no line, so it has to be found by listing.
-        empty = CaptureFolder(self.spark, self.capture_folder).empty_files()
-        unlisted = empty.join(self.manifest.read_before(batch), "file_path", "left_anti")
         contents = {
             self.log: captures.typed_log(parsed),
             self.quarantine: captures.rejected_lines(parsed),
-            self.manifest: captures.manifest(parsed, unlisted),
+            self.manifest: captures.manifest(parsed, self._new_empty_files(batch)),
         }
         write_together(contents, batch)
 
     def result(self) -> DataFrame:
         return self.manifest.read()
+
+    def _new_empty_files(self, batch: int) -> DataFrame:
+        """An empty file starts a micro-batch but gives it no line, so it has to be found by listing.
+
+        A run that stops at the end of its input takes only the files that were there at its start, and lists once.
+        """
+        if self.manifest.has(batch) or (self._input_is_fixed and self._listed):
+            return no_rows(self.spark, "file_path STRING")
+        self._listed = True
+        empty = CaptureFolder(self.spark, self.capture_folder).empty_files()
+        return empty.join(self.manifest.read_before(batch), "file_path", "left_anti")

@@ -16,6 +16,7 @@ from radiofleet.streaming.captures import CaptureLoader
 from tests.support.builders import A, B, frames, log
 from tests.support.capture_model import CaptureModel
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.streams import forget_last_commit
 
 pytestmark = pytest.mark.usefixtures("side_by_side")
 
@@ -126,6 +127,26 @@ def test_empty_files_are_found_also_when_spark_has_compacted_its_list_of_files(s
     assert_same_rows(session.read.parquet(loader.manifest.path).select("file_path"), [(name,) for name in names])
 
 
+def test_a_backlog_is_listed_once_per_run_however_many_batches_it_takes(spark, tmp_path, monkeypatch):
+    listings, empty_files = [], CaptureFolder.empty_files
+    monkeypatch.setattr(CaptureFolder, "empty_files", lambda folder: listings.append(folder) or empty_files(folder))
+    folder = tmp_path / "captures"
+    loader = CaptureLoader(spark, str(tmp_path / "job"), str(folder))
+    for names in ("ab", "c"):
+        lay_out(folder, dict.fromkeys(names, ""))
+        manifest = loader.catch_up(stream_capture_lines(spark, str(folder), files_per_batch=1))
+        forget_last_commit(loader.checkpoint)
+    assert len(listings) == 2
+    assert_same_rows(manifest.select("file_path"), [("a",), ("b",), ("c",)])
+
+
+def test_small_captures_share_a_micro_batch(spark, tmp_path):
+    folder = lay_out(tmp_path / "captures", {f"{number}.csv": f"{HEADER}\n{ACK}" for number in range(1001)})
+    loader = CaptureLoader(spark, str(tmp_path / "job"), folder)
+    assert loader.catch_up(stream_capture_lines(spark, folder)).where("loaded_rows = 1").count() == 1001
+    assert loader.log.batches() == [0]
+
+
 def test_an_export_is_in_the_exchange_format(spark, tmp_path):
     blanked = {"snr": 0.0, "end_to_end_delay_ms": 0, "session_id": ""}
     fields = blanked | {"success": False, "rssi": -80.0, "payload_size_bytes": 1}
