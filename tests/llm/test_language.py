@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from radiofleet.llm.language import GRAM_LENGTHS, N_PROBES, LanguageFilters, fit_language_filters
+from radiofleet.llm.language import GRAM_LENGTHS, LOW_TAIL, N_PROBES, LanguageFilters, fit_language_filters
 from radiofleet.llm.queries import document_languages
 from tests.llm import brute_force
 from tests.llm.corpus import documents, odd_texts, prose, stored_rows, with_clashing_columns
@@ -113,6 +113,25 @@ def test_a_language_with_thousands_of_letters_is_kept_in_a_large_corpus(spark):
     assert_same_rows(kept.select("doc_id"), [row[:1] for row in clean])
 
 
+def test_the_low_score_is_the_quantile_of_every_labelled_text(spark, filters):
+    # The quantile lies between the last noisy text and the first clean one, so it moves if texts are left out.
+    clean = speak(0, 0, 8)
+    texts = [f"{clean} qqq www zzz", clean]
+    docs = documents(spark, [(number, texts[number >= 300], "l0") for number in range(6000)])
+    scores = np.repeat([round(verdict.score, 3) for verdict in verdicts(spark, filters, texts)], [300, 5700])
+    assert filters.low_scores(docs) == {"l0": pytest.approx(np.quantile(scores, LOW_TAIL))}
+
+
+def test_every_labelled_text_of_a_large_language_is_learned(spark):
+    rare = [chr(0x4E00 + number) * 3 for number in range(40)]
+    copies = [(None, f"{word} {number}", "large") for word in rare for number in range(20)]
+    # A language learns the n-grams that both of its halves have, so each word gets just one text in each.
+    halved = documents(spark, copies).selectExpr("*", "left(text, 3) AS word", "pmod(xxhash64(text), 2) AS half")
+    common = documents(spark, [(number, "ba de", "large") for number in range(30_000)])
+    learned = fit_language_filters(common.union(halved.dropDuplicates(["word", "half"]).select(*common.columns)))
+    assert verdicts(spark, learned, rare) == [("large", 1.0, True)] * len(rare)
+
+
 def test_without_training_rows_everything_is_undetermined_and_letters_suffice(spark):
     untrained = fit_language_filters(documents(spark, []))
     assert verdicts(spark, untrained, ["words", None]) == [("und", 0.0, True), ("und", 0.0, False)]
