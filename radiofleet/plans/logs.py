@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from radiofleet.operators import audits, delays, distributions, exchanges, messages, rates, reports, sends, signal
+from radiofleet.session import many_small_files
 from radiofleet.sources import log_files
-from radiofleet.sources.scratch import scratch_folder
+from radiofleet.sources.scratch import materialize, scratch_folder
 from radiofleet.sources.tables import read_table
 
 
@@ -30,7 +31,8 @@ def write_message_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the files hold after the log is exported as CSV."""
     export = scratch_folder(spark)
     log_files.write_message_log(read_table(spark, data_dir, "message_log"), export)
-    return log_files.read_log_text(spark, export)
+    with many_small_files(spark):
+        return materialize(log_files.read_log_text(spark, export))
 
 
 def message_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,18 @@
 """The message log in the server's exchange format: twelve fields, as CSV or Parquet, one folder per run."""
 
+import re
+import uuid
+from functools import partial
+from pathlib import Path
+
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from radiofleet.operators.messages import blank_like_the_log
+from radiofleet.sources.line_files import write_line_files
+from radiofleet.sources.location import Location
 from radiofleet.sources.schemas import CSV_HEADER, CSV_TIME_PATTERN, LOG_FIELDS, LOG_LINE
 from radiofleet.sources.scratch import materialize
 from radiofleet.sources.tables import triggered
@@ -17,6 +25,9 @@ HEADER_LINE = ",".join(CSV_HEADER) + LINE_END
 # Quotes are doubled and spaces are kept, neither of which is Spark's default.
 _CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _CSV_WRITING = _CSV_DIALECT | {"lineSep": LINE_END, "emptyValue": ""}
+# The name of a partition's folder has these characters percent-encoded, and this word for a missing value.
+_ESCAPED = re.compile(r"""[\x00-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 def _check(file_format: str) -> None:
@@ -70,6 +81,12 @@ def _in_file_order(log: DataFrame, by: str, rows_per_file: int) -> DataFrame:
     )
 
 
+def _export_path(by: str, export: str, value: str | None, piece: int) -> str:
+    """A name that no other export uses. Those of a group sort in the order of their lines."""
+    names = (_ESCAPED.sub(lambda found: f"%{ord(found[0]):02X}", name) for name in (by, value or _NO_VALUE))
+    return f"{'='.join(names)}/part-{TaskContext.get().partitionId():05d}-{export}.c{piece:05d}.csv"
+
+
 def append_log_stream(
     log: DataFrame,
     path: str,
@@ -107,6 +124,11 @@ def write_message_log(
         appending.awaitTermination()
         return
     rows = _in_file_order(blank_like_the_log(log), by, rows_per_file).select(by, *LOG_FIELDS)
+    if file_format == "csv" and (mounted := Location(log.sparkSession, path).mounted_path()):
+        path_of = partial(_export_path, by, uuid.uuid4().hex)
+        write_line_files(csv_lines(rows, by), mounted, HEADER_LINE, path_of, rows_per_file)
+        Path(mounted, "_SUCCESS").touch()
+        return
     writer = csv_writer(rows) if file_format == "csv" else rows.write
     writer.option("maxRecordsPerFile", rows_per_file).save(path, file_format, mode="append", partitionBy=by)
 

@@ -8,6 +8,7 @@ from radiofleet.jobs.captures import DETAIL_TABLES, analyze_captures, load_captu
 from radiofleet.operators.messages import blank_like_the_log, with_clocks
 from radiofleet.replay.server import replay
 from radiofleet.sources.captures import CaptureFolder, stream_capture_lines
+from radiofleet.sources.location import Location
 from radiofleet.sources.log_files import FORMATS, read_message_log, write_message_log
 from radiofleet.sources.results import SnapshotTable
 from radiofleet.sources.schemas import CSV_HEADER, LOG_FIELDS
@@ -193,3 +194,15 @@ def test_any_text_and_any_number_survive_an_export(spark, tmp_path):
     write_message_log(log(spark, *rows), str(tmp_path))
     read_back = read_message_log(spark, str(tmp_path)).select("source_device_id", "session_id", "rssi")
     assert set(map(tuple, read_back.collect())) == {(text, text, number) for text in texts for number in numbers}
+
+
+def test_tasks_export_the_same_folders_and_bytes_as_hadoop_with_one_file_per_group(spark, tmp_path, monkeypatch):
+    def exported(folder, pattern):
+        write_message_log(log(spark, *rows), str(folder), by="network_id")
+        return sorted((file.parent.name, file.read_bytes()) for file in folder.glob(pattern))
+
+    texts = [None, " a ", "é📡", "two\nlines", "cr\rlf\r\n", "".join(map(chr, range(33, 65))), "[\\]^_`{|}~\x7f"]
+    rows = [(second, "ACK", text, {"network_id": text, "rssi": float("nan")}) for text in texts for second in (1, 0)]
+    by_tasks = exported(tmp_path / "tasks", "*/*")
+    monkeypatch.setattr(Location, "mounted_path", lambda _: None)
+    assert by_tasks == exported(tmp_path / "hadoop", "*/*.csv") and len(by_tasks) == len(texts)
