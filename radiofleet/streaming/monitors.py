@@ -17,7 +17,7 @@ from radiofleet.functions.numeric import is_reading
 from radiofleet.operators.reports import log_totals
 from radiofleet.operators.uplinks import valid_frames, with_frame_fields
 from radiofleet.protocol import ACK, COMMAND, DEVICE, DISCOVER, KEEPALIVE
-from radiofleet.scale.joins import only_keys
+from radiofleet.scale.ranges import ROWS_PER_TASK, in_ranges
 from radiofleet.sources.journal import Journal
 from radiofleet.sources.results import UpsertTable
 from radiofleet.streaming.job import AggregateJob, StreamJob
@@ -30,6 +30,7 @@ class WindowMonitor(StreamJob):
     schema: str
     window_s: int
     slide_s: int
+    frames_per_task = ROWS_PER_TASK
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
@@ -43,9 +44,13 @@ class WindowMonitor(StreamJob):
         frames = Journal(self.spark, f"{self.folder}/frames", rows.schema)
         arrived = frames.write(rows, batch)
         earlier = frames.read_around(arrived, self.window_s * SECOND, before=batch)
-        touched = self._in_windows(arrived).select(*self.table.key).distinct()
-        members = self._in_windows(arrived).union(only_keys(self._in_windows(earlier), touched)).distinct()
-        self.table.write(members.groupBy(*self.table.key).agg(*self.aggregates()), batch)
+        nearby = arrived.withColumn("touched", F.lit(True)).unionByName(earlier.withColumn("touched", F.lit(False)))
+        touched = F.max("touched").alias("touched")
+        # Repeats go before a frame is copied into its windows, and the copies are aggregated in the same task.
+        dealt = in_ranges(nearby, *self.by, "ts", "seq", rows_per_task=self.frames_per_task)
+        members = self._in_windows(dealt.groupBy(*rows.columns).agg(touched))
+        windows = members.groupBy(*self.table.key).agg(*self.aggregates(), touched)
+        self.table.write(windows.where("touched").drop("touched"), batch)
 
     def result(self) -> DataFrame:
         return self.table.read()
