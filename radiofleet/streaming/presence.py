@@ -1,15 +1,17 @@
 """Devices turning active and inactive, from periods of presence that Spark's state store keeps per device and day.
 
 A frame decides only what happens between its own time and one time to live later. So it goes to the one or two days
-that this stretch touches, and each day reports its own changes. An entry of the state then holds a few hundred periods
-at most, a micro-batch rewrites only the entries that it touches, and a frame finds its day however late it is.
+that this stretch touches, and each day reports its own changes. A device then has a few hundred periods at most in an
+entry of the state, a micro-batch rewrites only the entries that it touches, and a frame finds its day however late.
+
+Handing an entry to Python takes milliseconds, far longer than following a device. So the devices are dealt into shards
+by a hash, and an entry holds one day of one shard.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 
-import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -22,10 +24,14 @@ from radiofleet.operators.uplinks import valid_frames
 from radiofleet.protocol import DEVICE, PRESENCE_TTL_S
 from radiofleet.streaming.job import AggregateJob
 
+SHARDS = 256
+
 _SIGHTINGS = "network_id STRING, device_id STRING, us_min BIGINT, us_max BIGINT"
 _CHANGES = "network_id STRING, device_id STRING, us BIGINT, active BOOLEAN"
-# The first and last frame of each period, and the time up to which the changes have been reported.
-_STATE = "firsts ARRAY<BIGINT>, lasts ARRAY<BIGINT>, reported_us BIGINT"
+# Each period's device, first and last frame, and the time up to which the changes have been reported.
+_STATE = "networks ARRAY<STRING>, devices ARRAY<STRING>, firsts ARRAY<BIGINT>, lasts ARRAY<BIGINT>, reported_us BIGINT"
+
+_Periods = dict[tuple[str, str], list[tuple[int, int]]]
 
 
 def _thin_out(batches: Iterator[pa.RecordBatch], ttl_us: int) -> Iterator[pa.RecordBatch]:
@@ -49,37 +55,49 @@ def _with_clock(sightings: DataFrame) -> DataFrame:
     return watched.select(*sightings.columns, blank)
 
 
-def _merged(firsts: np.ndarray, lasts: np.ndarray, ttl_us: int) -> tuple[list[int], list[int]]:
-    order = np.argsort(firsts)
-    firsts, lasts = firsts[order], np.maximum.accumulate(lasts[order])
-    gaps = firsts[1:] - lasts[:-1] >= ttl_us
-    return firsts[np.append(True, gaps)].tolist(), lasts[np.append(gaps, True)].tolist()
+def _merge_into(periods: _Periods, sightings: Iterable[tuple], ttl_us: int) -> None:
+    arrived = defaultdict(list)
+    for network, device, first, last in sightings:
+        arrived[network, device].append((first, last))
+    for device, spans in arrived.items():
+        merged = []
+        for first, last in sorted(periods.get(device, []) + spans):
+            if not merged or first - merged[-1][1] >= ttl_us:
+                merged.append((first, last))
+            elif last > merged[-1][1]:
+                merged[-1] = merged[-1][0], last
+        periods[device] = merged
 
 
 def _follow_day(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState, ttl_us: int) -> Iterator[pd.DataFrame]:
-    *device, day = key
-    firsts, lasts, reported_us = state.get if state.exists else ([], [], 0)
+    _, day = key
+    *saved, reported_us = state.get if state.exists else (0,)
+    periods: _Periods = {}
+    _merge_into(periods, zip(*saved), ttl_us)
 
-    def changes_until(now_us: int) -> dict[int, list[bool]]:
+    def changes_until(now_us: int) -> dict[tuple, list[bool]]:
         changes = defaultdict(list)
-        for us, active in [*((us, True) for us in firsts), *((us + ttl_us, False) for us in lasts)]:
-            if us <= now_us and us // DAY == day:
-                changes[us].append(active)
+        for device, spans in periods.items():
+            for first, last in spans:
+                for us, active in ((first, True), (last + ttl_us, False)):
+                    if us <= now_us and us // DAY == day:
+                        changes[(*device, us)].append(active)
         return changes
 
     reported = changes_until(reported_us)
     for batch in [] if state.hasTimedOut else batches:
-        known = zip((firsts, lasts), ("us_min", "us_max"))
-        firsts, lasts = _merged(*(np.append(np.array(old, np.int64), batch[name]) for old, name in known), ttl_us)
+        names = (batch[name].to_numpy(object, na_value=None) for name in DEVICE)
+        _merge_into(periods, zip(*names, batch["us_min"].tolist(), batch["us_max"].tolist()), ttl_us)
 
-    now_us = max(state.getCurrentWatermarkMs(), lasts[-1], reported_us)
-    state.update((firsts, lasts, now_us))
-    if lasts[-1] + ttl_us > now_us:
-        state.setTimeoutTimestamp(lasts[-1] + ttl_us - 1)
+    networks, devices, firsts, lasts = zip(*((*device, *span) for device, spans in periods.items() for span in spans))
+    now_us = max(state.getCurrentWatermarkMs(), max(lasts), reported_us)
+    state.update((*map(list, (networks, devices, firsts, lasts)), now_us))
+    if ends := [last + ttl_us for last in lasts if last + ttl_us > now_us]:
+        state.setTimeoutTimestamp(min(ends) - 1)
 
     due = changes_until(now_us)
-    revised = [us for us in due.keys() | reported.keys() if due.get(us) != reported.get(us)]
-    if rows := [(*device, us, active) for us in revised for active in due.get(us, [None])]:
+    revised = [moment for moment in due | reported if due.get(moment) != reported.get(moment)]
+    if rows := [(*moment, active) for moment in revised for active in due.get(moment, [None])]:
         yield pd.DataFrame(rows, columns=[*DEVICE, "us", "active"])
 
 
@@ -87,15 +105,17 @@ class PresenceTracker(AggregateJob):
     """Devices turning active and inactive. A device turns inactive once some frame shows that the time has come.
 
     ``table`` gets each change when it is known. If a late frame undoes one, its moment is written again with a
-    null ``active``.
+    null ``active``. More ``shards`` make the state's entries smaller and change no result, but a folder must keep the
+    number that it was started with.
     """
 
     key = (*DEVICE, "changed_at")
     schema = "network_id STRING, device_id STRING, changed_at TIMESTAMP, active BOOLEAN"
 
-    def __init__(self, spark: SparkSession, folder: str, ttl_s: int = PRESENCE_TTL_S) -> None:
+    def __init__(self, spark: SparkSession, folder: str, ttl_s: int = PRESENCE_TTL_S, shards: int = SHARDS) -> None:
         super().__init__(spark, folder)
         self.ttl_s = ttl_s
+        self.shards = shards
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         ttl_us = self.ttl_s * SECOND
@@ -104,7 +124,8 @@ class PresenceTracker(AggregateJob):
         days = F.sequence(floor_div(F.col("us_min"), DAY), floor_div(F.col("us_max") + ttl_us, DAY))
         changes = (
             sightings.withColumn("day", F.explode(days))
-            .groupBy(*DEVICE, "day")
+            .withColumn("shard", F.pmod(F.xxhash64(*DEVICE), F.lit(self.shards)))
+            .groupBy("shard", "day")
             .applyInPandasWithState(
                 partial(_follow_day, ttl_us=ttl_us), _CHANGES, _STATE, "update", GroupStateTimeout.EventTimeTimeout
             )

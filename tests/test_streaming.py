@@ -88,6 +88,18 @@ def test_a_monitor_keeps_no_state_per_frame_and_still_counts_a_very_late_one(spa
     assert_same_rows(job.result(), duckdb_rows(write_tables(tmp_path, uplink_frames=rows), definition(query)))
 
 
+def test_devices_share_state_entries_and_each_still_times_out_and_is_corrected_alone(spark, tmp_path):
+    fleet = [(number, f"device {number}", "01") for number in range(200)]
+    rows = frame_rows([*fleet, (350, A, "01"), (420, A, "01"), (250, "device 7", "01")])
+    tracker = PresenceTracker(spark, str(tmp_path / "job"), shards=4)
+    for part in (rows[:201], rows[201:]):
+        running = tracker.start(arrive(spark, tmp_path, "uplink_frames", part))
+        running.awaitTermination()
+    assert sum(state.numRowsTotal for state in running.lastProgress.stateOperators) == 4
+    expected = duckdb_rows(write_tables(tmp_path, uplink_frames=rows), definition("track_presence"))
+    assert_same_rows(tracker.result(), expected)
+
+
 def test_frames_in_order_store_exactly_the_presence_changes(spark, tmp_path):
     tracker = PresenceTracker(spark, str(tmp_path / "job"))
     for row in frame_rows([(0, A, "01"), (200, A, "01"), (9000, B, "01")]):
