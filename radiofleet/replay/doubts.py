@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from radiofleet.functions.numeric import floor_div
 from radiofleet.protocol import DEVICE, DISCOVER
-from radiofleet.scale.joins import stacked
+from radiofleet.scale.joins import only_keys, stacked
 from radiofleet.scale.ordered import decide_in_order
 from radiofleet.scale.running import NETWORK_SLICE_US
+from radiofleet.sources.scratch import materialize
 
 ROUTED = (*DEVICE, "us", "seq", "target_device_id")
 
@@ -88,6 +89,9 @@ def settle_doubts(commands: DataFrame, arrivals: DataFrame, chances: DataFrame,
         _ARRIVAL: arrivals.selectExpr(*place, "target_device_id AS device_id", "us", "seq"),
         _DOUBT: commands.select(*place, "device_id", "us", "seq", "holder", "shared", "doubt_us"),
     }
-    needed = _in_episodes(stacked(*(rows.withColumn("kind", F.lit(kind)) for kind, rows in events.items())))
+    # Few networks have a doubt. Stored, their list has a known size, and Spark drops the others before any shuffle.
+    networks = materialize(commands.select("network_id").distinct())
+    marked = stacked(*(rows.withColumn("kind", F.lit(kind)) for kind, rows in events.items()))
+    needed = _in_episodes(only_keys(marked, networks))
     schema = "network_id STRING, device_id STRING, us BIGINT, seq BIGINT, target_device_id STRING"
     return decide_in_order(needed, _EPISODE, ["us", "seq", "kind"], _decide_episode, schema)

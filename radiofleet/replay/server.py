@@ -27,6 +27,7 @@ from radiofleet.replay.state import (
 )
 from radiofleet.scale.crowding import Crowding
 from radiofleet.scale.joins import stacked
+from radiofleet.scale.ranges import in_ranges
 from radiofleet.scale.running import latest, timeline
 from radiofleet.sources.schemas import LOG_FIELDS
 from radiofleet.sources.scratch import concurrently, materialize, on_demand
@@ -315,7 +316,11 @@ def replay(
 ) -> Replay:
     """Replay unchecked frames, from a saved ``state`` that precedes them all if one is given.
 
-    The frames are read once. ``slice_frames`` bounds the work of a task and never affects the result.
+    The frames are decoded once, and stored by device and time. In that order a device's frames aggregate before they
+    are shuffled, and what is shuffled or stored compresses well. ``slice_frames`` bounds the work of a task and never
+    affects the result.
     """
-    uplinks = as_events(materialize(decoded_uplinks(frames).drop("us", "at")))
+    order = (*DEVICE, "ts", "seq")
+    decoded = decoded_uplinks(in_ranges(frames, *order)).drop("us", "at")
+    uplinks = as_events(materialize(decoded.sortWithinPartitions(*order)))
     return Replay(uplinks, empty_state(frames.sparkSession) if state is None else state, ttl_s, slice_frames)

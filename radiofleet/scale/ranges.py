@@ -5,8 +5,6 @@ from math import ceil
 from pyspark.sql import DataFrame
 
 ROWS_PER_TASK = 400_000
-# Fewer rows than these are not worth a task of their own, even if a core is idle.
-_FEW_ROWS = 10_000
 
 
 def in_ranges(rows: DataFrame, *columns: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
@@ -16,6 +14,9 @@ def in_ranges(rows: DataFrame, *columns: str, rows_per_task: int = ROWS_PER_TASK
     the next shuffle, while a large one is cut by the later columns. The rows are also read to count them and to find
     the borders, so they should be a scan.
     """
-    n_rows, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(ceil(n_rows / rows_per_task), min(ceil(n_rows / _FEW_ROWS), cores), 1)
+    needed = ceil(rows.count() / rows_per_task)
+    if needed <= 1:
+        # However Spark splits or merges so few rows, no task gets too many.
+        return rows.repartitionByRange(*columns)
+    tasks = max(needed, rows.sparkSession.sparkContext.defaultParallelism)
     return rows.repartitionByRange(tasks, *columns)
