@@ -47,22 +47,24 @@ def items_in_reach(items: DataFrame, reach: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Stretch:
-    """What a step has to replay: ``decoded_uplinks``, which are ``past`` if their time was handled before.
+    """What a step has to replay: the ``decoded_uplinks`` of ``past`` times, handled before, and the ``fresh`` ones.
 
     ``start_state`` precedes them all, ``end_state`` followed the past ones, and ``log`` has what was logged of those.
+    All are stored tables but ``fresh``, which is as a rule read only once.
     """
 
-    uplinks: DataFrame
+    past: DataFrame
+    fresh: DataFrame
     start_state: DataFrame
     end_state: DataFrame
     log: DataFrame
 
     def correct(self, arrived: DataFrame) -> tuple[Replay, DataFrame]:
-        """Replay the frames that are not past, and those within reach of the late arrivals. Also returns that reach."""
-        reach = self._reach(only_keys(self.uplinks.where("past"), arrived.select(*FRAME)))
+        """Replay the fresh frames, and the past ones within reach of the late arrivals. Also returns that reach."""
+        reach = self._reach(only_keys(self.past, arrived.select(*FRAME)))
         replayed, disturbed = self._attempt(reach)
         if not disturbed.isEmpty():
-            everyone = only_keys(_with_node(stacked(self.uplinks, self.start_state)), disturbed)
+            everyone = only_keys(_with_node(stacked(self.past, self.fresh, self.start_state)), disturbed)
             reach = materialize(reach.union(everyone.select(*reach.columns)).distinct())
             replayed, _ = self._attempt(reach)
         return replayed, reach
@@ -72,7 +74,7 @@ class Stretch:
         # The late senders hang on the empty name, which is the least, and so the root of all that they reach.
         links = (
             late.select("network_id", sender, F.lit("").alias("other"))
-            .union(self.uplinks.where("past").select("network_id", sender, F.col("target_address").cast("string")))
+            .union(self.past.select("network_id", sender, F.col("target_address").cast("string")))
             .union(standing_aims(self.start_state).select("network_id", sender, _node(F.col("target_device_id"))))
         )
         roots = component_roots(contract_locally(links.dropna().distinct()), ["network_id"], "node", "other")
@@ -80,13 +82,12 @@ class Stretch:
 
     def _attempt(self, reach: DataFrame) -> tuple[Replay, DataFrame]:
         """The replay if the bystanders keep their decisions, and the networks in which they cannot."""
-        past = self.uplinks.where("past")
         decisions = self.log.where("step = 2 OR (step = 0 AND target_device_id IS NOT NULL)")
         logged = decisions.selectExpr(*FRAME, "step = 2 AS swept", "target_device_id AS logged_target")
         kept = _select(self.end_state.where("kind != 'device'"), reach, without_keys)
         uplinks, bystanders, state = materialize_all(
-            self.uplinks.where("NOT past").union(_select(past, reach, only_keys)),
-            _select(past, reach, without_keys).join(logged, FRAME, "left"),
+            self.fresh.union(_select(self.past, reach, only_keys)),
+            _select(self.past, reach, without_keys).join(logged, FRAME, "left"),
             items_in_reach(self.start_state, reach).union(kept),
         )
         replayed = Replay(uplinks, state, bystanders=bystanders)

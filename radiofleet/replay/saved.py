@@ -30,7 +30,7 @@ from radiofleet.replay.state import (
     standing_aims,
     without_evicted_devices,
 )
-from radiofleet.scale.joins import only_keys, stacked, without_keys
+from radiofleet.scale.joins import join_groups, only_keys, stacked, without_keys
 from radiofleet.scale.running import as_of, highest, timeline
 from radiofleet.sources.journal import Journal
 from radiofleet.sources.results import SnapshotTable
@@ -118,10 +118,12 @@ class SavedHistory:
         Such a frame is a KEEPALIVE, or an ACK that no session is aimed at. It comes between two frames of one period
         of its sender's presence, and finds the sender's queue empty.
         """
-        uplinks, known = decoded_uplinks(frames), self.networks.read_before(step)
-        handled = uplinks.where(F.col("type_code").isin(KEEPALIVE, ACK)).join(known, "network_id")
-        late = handled.where("us <= horizon_us")
-        first_us, last_us = late.agg(F.min("us"), F.max("horizon_us")).first() if step else (None, None)
+        known = self.networks.read_before(step).select("network_id", "horizon_us", "batch")
+        uplinks = decoded_uplinks(join_groups(frames, known, ["network_id"]).where("unix_micros(ts) <= horizon_us"))
+        if not step:
+            return uplinks.limit(0)
+        late = materialize(uplinks.where(F.col("type_code").isin(KEEPALIVE, ACK)).join(known, "network_id"))
+        first_us, last_us = late.agg(F.min("us"), F.max("horizon_us")).first()
         if first_us is None:
             return uplinks.limit(0)
 
@@ -135,7 +137,7 @@ class SavedHistory:
             f"IF(kind = 'device', us, coalesce(until_us, {END_OF_TIME})) AS end_us",
         )
         ends = {kind: highest(f"IF(kind = '{kind}', end_us, NULL)") for kind in ("device", "command", "aim")}
-        probes = materialize(late.select(*uplinks.columns))
+        probes = late.select(*uplinks.columns)
         found = as_of(probes, facts.join(probes, list(DEVICE), "left_semi"), timeline(DEVICE, []), ends)
         takes_effect = f"command >= us OR (type_code = {ACK} AND aim >= us)"
         return materialize(found.where(f"device >= us AND ({takes_effect}) IS NOT TRUE").drop(*ends))
@@ -186,13 +188,14 @@ class SavedHistory:
         if not (arrived and log):
             return Resumed(replay(frames, materialize(state)), old_items)
 
-        uplinks = decoded_uplinks(frames)
-        marked, state, old_log = materialize_all(
-            uplinks.join(plan, "network_id").selectExpr(*uplinks.columns, "(us <= earlier_us) IS TRUE AS past"),
+        ahead = plan.withColumn("start_us", F.expr("greatest(start_us, earlier_us + 1)"))
+        fresh = decoded_uplinks(_within(frames_since(since_us), ahead, "horizon_us"))
+        past, state, old_log = materialize_all(
+            decoded_uplinks(_within(frames_since(redone[0]), plan, "earlier_us")),
             state,
             _within(log.read_range(*redone, before=step), plan, "earlier_us"),
         )
-        replayed, reach = Stretch(marked, state, end_state, old_log).correct(arrived)
+        replayed, reach = Stretch(past, fresh, state, end_state, old_log).correct(arrived)
         relogged = replayed.logged_uplinks().select("seq")
         return Resumed(replayed, items_in_reach(old_items, reach), only_keys(old_log, relogged))
 

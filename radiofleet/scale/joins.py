@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -29,9 +29,27 @@ def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def changed_rows(current: DataFrame, before: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The current rows of the keys whose distinct rows are not what they were; nulls for a key that has none left."""
-    differences = current.unionByName(before).groupBy(*current.columns).count().where("count = 1")
-    return differences.select(*key).distinct().join(current, list(key), "left").select(*current.columns)
+    """The current rows of the keys whose distinct rows are not what they were; nulls for a key that has none left.
+
+    A null key has no rows. Both tables are read once and shuffled once, by the key, which should have few rows.
+    """
+    values = [name for name in current.columns if name not in key]
+    has_key = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in key))
+    both = current.withColumn("_current", has_key).unionByName(before.withColumn("_current", F.lit(False)))
+    of_key = Window.partitionBy(*key).orderBy(*key)
+    return (
+        both.repartition(*key)
+        .withColumn("_single", F.count("*").over(Window.partitionBy(*key, *values)) == 1)
+        .withColumns(
+            {
+                "_changed": F.bool_or("_single").over(of_key),
+                "_gone": ~F.bool_or("_current").over(of_key) & (F.row_number().over(of_key) == 1),
+            }
+        )
+        .where("_changed AND (_current OR _gone)")
+        .withColumns({name: F.when(F.col("_current"), F.col(name)) for name in values})
+        .select(*current.columns)
+    )
 
 
 def stacked(*tables: DataFrame) -> DataFrame:

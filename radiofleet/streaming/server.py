@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from radiofleet.functions.clock import DAY, SECOND
+from radiofleet.functions.numeric import floor_div
 from radiofleet.operators.messages import with_clocks
 from radiofleet.replay.saved import Resumed, SavedHistory, arrival_spans
 from radiofleet.replay.server import decoded_uplinks, uplink_log
@@ -24,7 +25,7 @@ from radiofleet.scale.joins import changed_rows, only_keys, stacked
 from radiofleet.sources.journal import Journal
 from radiofleet.sources.live_log import new_file_names, publish_files, step_of
 from radiofleet.sources.schemas import LOG_FIELDS, LOG_LINE
-from radiofleet.sources.scratch import concurrently, materialize, materialize_all, scratch_scope
+from radiofleet.sources.scratch import concurrently, materialize, scratch_scope
 from radiofleet.streaming.intake import UplinkIntake
 from radiofleet.streaming.job import StreamJob
 
@@ -107,12 +108,13 @@ class MessageServer(StreamJob):
         uplinks, rows, before = inert, uplink_log(inert), None
         if resumed:
             alone = inert.join(resumed.replayed.uplinks, "seq", "left_anti")
+            alone = materialize(alone) if step else alone
             uplinks, before = stacked(alone, resumed.replayed.uplinks), resumed.old_log
             rows = resumed.replayed.message_log().union(uplink_log(alone))
 
         new = with_clocks(rows, self.zone).select("seq", "step", "network_id", "ts", *LOG_FIELDS)
         if before:
-            new, before = materialize_all(new, before)
+            before = materialize(before)
             changed = changed_rows(new, before.drop("file_name"), ["seq"])
             new = changed.join(before.where("step = 0").select("seq", "file_name"), "seq", "left")
         else:
@@ -123,11 +125,19 @@ class MessageServer(StreamJob):
 
         named = new.join(new_file_names(uplinks, step).withColumnRenamed("file_name", "new_name"), "seq")
         logged = self.log.write(named.withColumn("file_name", F.coalesce("file_name", "new_name")), step)
-        is_new = step_of(F.col("file_name")) == step
-        corrected = logged.where(~is_new)
-        files = corrected.select("network_id", "file_name").distinct()
-        rewritten = only_keys(self.log.read_around(corrected, reach_us=DAY), files)
-        publish_files(logged.where(is_new).union(rewritten), self.csv_log)
+        if before:
+            is_new = step_of(F.col("file_name")) == step
+            logged = logged.where(is_new).union(self._whole_files(logged.where(~is_new)))
+        publish_files(logged, self.csv_log)
+
+    def _whole_files(self, lines: DataFrame) -> DataFrame:
+        """All the current lines of the files that hold some lines. Only the days of those files are read."""
+        file = ["network_id", "file_name"]
+        noon = F.timestamp_micros(floor_div(F.unix_micros("ts"), DAY) * DAY + DAY // 2)
+        files = materialize(lines.select(*file, noon.alias("ts")).distinct())
+        # An uplink keeps its file. With that in the key, Spark drops other files before it seeks the newest lines.
+        by_file = Journal(self.spark, self.log.path, _LOG, key=["seq", *file])
+        return only_keys(by_file.read_around(files, reach_us=DAY // 2), files.select(*file))
 
     def _send(self, resumed: Resumed | None, step: int) -> None:
         if resumed:
