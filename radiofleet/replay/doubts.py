@@ -92,6 +92,6 @@ def settle_doubts(commands: DataFrame, arrivals: DataFrame, chances: DataFrame,
     # Few networks have a doubt. Stored, their list has a known size, and Spark drops the others before any shuffle.
     networks = materialize(commands.select("network_id").distinct())
     marked = stacked(*(rows.withColumn("kind", F.lit(kind)) for kind, rows in events.items()))
-    needed = _in_episodes(only_keys(marked, networks))
+    needed = _in_episodes(materialize(only_keys(marked, networks)))
     schema = "network_id STRING, device_id STRING, us BIGINT, seq BIGINT, target_device_id STRING"
     return decide_in_order(needed, _EPISODE, ["us", "seq", "kind"], _decide_episode, schema)

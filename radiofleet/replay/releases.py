@@ -32,7 +32,9 @@ def follow_queues(uplinks: DataFrame, routes: Routes, state: DataFrame, crowding
     )
     # The k-th command released is the k-th that arrived, so a ticket number pairs the two. A sweep stays alone.
     ticket = "IF(queued, arrived, arrived - depth) AS ticket"
-    pair = Window.partitionBy(*DEVICE, "ticket", F.expr("IF(depth < 0, seq, NULL)")).orderBy(F.desc("change"))
+    sweep = F.expr("IF(depth < 0, seq, NULL)")
+    # The first key sorts the sweeps apart from the commands, so that a reader of either skips the other once stored.
+    pair = Window.partitionBy(sweep.isNull(), *DEVICE, "ticket", sweep).orderBy(F.desc("change"))
     return (
         followed.withColumn("depth", F.expr("balance - least(low, 0)"))
         .where(f"depth >= 0 OR type_code = {DISCOVER}")

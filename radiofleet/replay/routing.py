@@ -47,8 +47,23 @@ def address_events(uplinks: DataFrame, state: DataFrame, bystanders: DataFrame |
 
     Of ``bystanders``, whose frames are decided already, only each one's last frame counts, and those that ``swept``.
     """
+    own_address = device_address(F.col("device_id"))
+    # A COMMAND happens twice: as a frame at its sender's address, and at the address that it is sent to.
+    sides = F.explode(F.expr(f"IF(type_code = {COMMAND}, array(false, true), array(false))"))
+    frames = (
+        uplinks.withColumn("address", own_address)
+        .withColumn("sent", sides)
+        .selectExpr(
+            *DEVICE,
+            "us",
+            "seq",
+            "IF(sent, NULL, type_code) AS type_code",
+            f"IF(sent, NULL, {CHANCE}) AS change",
+            "IF(sent, target_address, address) AS address",
+            "sent",
+        )
+    )
     holders = stacked(
-        uplinks.selectExpr(*DEVICE, "us", "seq", "type_code", f"{CHANCE} AS change"),
         registered_devices(state).selectExpr(*DEVICE, "us", "at.seq", "0 AS change"),
         queued_commands(state).selectExpr("network_id", "target_device_id device_id", "us", "seq", f"{ARRIVAL} change"),
     )
@@ -57,12 +72,7 @@ def address_events(uplinks: DataFrame, state: DataFrame, bystanders: DataFrame |
         holders = stacked(holders, bystanders.groupBy(*DEVICE).agg(F.max("us").alias("us"), F.lit(0).alias("change")))
         # Without an address they meet no queue, and so are certain.
         known_sweeps = [bystanders.where("swept").select("network_id", "us", "seq", "type_code")]
-    commands = uplinks.where(f"type_code = {COMMAND}")
-    return stacked(
-        holders.withColumns({"address": device_address(F.col("device_id")), "sent": F.lit(False)}),
-        commands.selectExpr(*DEVICE, "us", "seq", "target_address AS address", "true AS sent"),
-        *known_sweeps,
-    )
+    return stacked(frames, holders.withColumns({"address": own_address, "sent": F.lit(False)}), *known_sweeps)
 
 
 def _bounded_queues(events: DataFrame, crowding: Crowding, ttl_us: int) -> DataFrame:
@@ -70,13 +80,15 @@ def _bounded_queues(events: DataFrame, crowding: Crowding, ttl_us: int) -> DataF
 
     ``empty_us`` is when a frame's queue was last certainly empty. Commands are counted per address, and a queue needs
     only that count at its device's own frames, so no command is paired with the many holders that it may have.
+    A negative address has no holder and no queue.
     """
+    is_chance = f"change = {CHANCE} AND address >= 0"
     plain = f"sent AND holder = last_holder AND us - heard_us < {ttl_us}"
     counted = crowding.running(
         events,
         timeline(_ADDRESS, ["seq", "sent"]),
         {
-            "holder": lowest("IF(sent, NULL, device_id)"),
+            "holder": lowest("IF(sent OR address < 0, NULL, device_id)"),
             "last_holder": highest("IF(sent, NULL, device_id)"),
             "heard_us": highest(f"IF(change != {ARRIVAL}, us, NULL)"),
             "most": total("sent"),
@@ -100,16 +112,18 @@ def _bounded_queues(events: DataFrame, crowding: Crowding, ttl_us: int) -> DataF
         "heard_us",
         "holder != last_holder AS shared",
         f"{plain} AS plain",
-        f"change = {CHANCE} AND fewest + own >= fewest_low AS must_release",
-        f"change = {CHANCE} AND most + own >= most_low.balance AS may_release",
+        f"{is_chance} AND fewest + own >= fewest_low AS must_release",
+        f"{is_chance} AND most + own >= most_low.balance AS may_release",
         "-most_low.negative_us AS empty_us",
     )
 
 
 def _first_pass(events: DataFrame, crowding: Crowding, ttl_us: int) -> DataFrame:
-    bounded = _bounded_queues(events.where("address IS NOT NULL"), crowding, ttl_us)
-    judged = stacked(bounded, events.where("address IS NULL")).fillna(False)
-    return materialize(judged.where(f"sent OR may_release OR change = {ARRIVAL} OR type_code = {DISCOVER}"))
+    matters = f"sent OR change = {ARRIVAL} OR type_code = {DISCOVER}"
+    # Events without an address get negative ones, which spreads them over the tasks as nulls would not.
+    address = F.expr("coalesce(address, -1 - pmod(hash(us, seq), 65536))")
+    placed = events.where(f"address IS NOT NULL OR {matters}").withColumn("address", address)
+    return materialize(_bounded_queues(placed, crowding, ttl_us).fillna(False).where(f"may_release OR {matters}"))
 
 
 def _both_registries(periods: DataFrame, discovers: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ from radiofleet.scale.joins import stacked
 from radiofleet.scale.ranges import in_ranges
 from radiofleet.scale.running import latest, timeline
 from radiofleet.sources.schemas import LOG_FIELDS
-from radiofleet.sources.scratch import concurrently, materialize, on_demand
+from radiofleet.sources.scratch import concurrently, materialize_sorted, on_demand
 from radiofleet.sources.tables import no_rows
 
 LOG_COLUMNS = ("seq", "step", "network_id", "ts", *list(LOG_FIELDS)[1:-1])
@@ -247,7 +247,7 @@ class Replay:
 
     def _released(self) -> DataFrame:
         session = F.when(F.col("release.type_code") == DISCOVER, session_id(F.col("device_id"), F.col("release.us")))
-        released = self._queues().where("release IS NOT NULL")
+        released = self._queues().where("queued AND release IS NOT NULL")
         return released.select(
             "release.seq",
             "network_id",
@@ -316,11 +316,11 @@ def replay(
 ) -> Replay:
     """Replay unchecked frames, from a saved ``state`` that precedes them all if one is given.
 
-    The frames are decoded once, and stored by device and time. In that order a device's frames aggregate before they
-    are shuffled, and what is shuffled or stored compresses well. ``slice_frames`` bounds the work of a task and never
-    affects the result.
+    The frames are decoded once, and dealt into files by device and time. So a device's frames aggregate before they
+    are shuffled, and what is shuffled or stored compresses well. Within a file each type lies together, since most
+    steps read only one. ``slice_frames`` bounds the work of a task and never affects the result.
     """
     order = (*DEVICE, "ts", "seq")
     decoded = decoded_uplinks(in_ranges(frames, *order)).drop("us", "at")
-    uplinks = as_events(materialize(decoded.sortWithinPartitions(*order)))
+    uplinks = as_events(materialize_sorted(decoded, "type_code", *order))
     return Replay(uplinks, empty_state(frames.sparkSession) if state is None else state, ttl_s, slice_frames)

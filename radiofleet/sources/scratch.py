@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from radiofleet.sources.location import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Parquet skips by page, and its default of 20,000 rows is as much as a sorted file may have of a rare value.
+_ROWS_PER_PAGE = 4000
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
@@ -57,6 +59,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _store(rows, scratch_folder(rows.sparkSession))
 
 
+def materialize_sorted(rows: DataFrame, *columns: str) -> DataFrame:
+    """Materialize with each file sorted, so that a filter on the first column reads little more than its own rows."""
+    path = f"{scratch_folder(rows.sparkSession)}/rows"
+    rows.sortWithinPartitions(*columns).write.option("parquet.page.row.count.limit", _ROWS_PER_PAGE).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize_outcome(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """Materialize what an iterative computation returns, and remove the scratch tables it made on the way."""
     folder = scratch_folder(spark)

@@ -3,12 +3,18 @@
 import pytest
 from pyspark.sql import functions as F
 
+from radiofleet.functions.clock import SECOND
 from radiofleet.jobs.live_analysis import serve_and_analyze
 from radiofleet.jobs.replay import replay_in_passes
+from radiofleet.protocol import ACK
+from radiofleet.replay.routing import address_events, route
 from radiofleet.replay.saved import SavedHistory
+from radiofleet.replay.server import decoded_uplinks, replay
+from radiofleet.replay.state import empty_state
+from radiofleet.scale.crowding import Crowding
 from radiofleet.scale.joins import changed_rows
 from radiofleet.sources.scratch import materialize
-from tests.support.builders import A, B, dataframe, frame_rows, land, land_json, record_rows
+from tests.support.builders import A, B, N, dataframe, frame_rows, land, land_json, record_rows
 from tests.support.compare import assert_same_rows, rows_scanned
 from tests.support.server_model import ServerModel
 
@@ -71,3 +77,25 @@ def test_a_corrected_file_keeps_its_whole_day_and_no_other_file_is_rewritten(spa
     lines = [line.split(",") for file in after for line in file.read_text().splitlines()[1:]]
     expected = [(row[3].timestamp(), *row[4:6]) for row in ServerModel(rows + late).log]
     assert sorted((float(line[-1]), *line[1:3]) for line in lines) == sorted(expected)
+
+
+def test_a_step_that_needs_one_type_of_frame_skips_the_others(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    rows = frame_rows([(second, A, "01" if second % 10 else "04") for second in range(20_000)])
+    uplinks = replay(dataframe(session, "uplink_frames", rows)).uplinks
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    assert len(rows) / 10 <= rows_scanned(uplinks.where(F.col("type_code") == ACK)) < len(rows) / 4
+
+
+def test_plain_commands_are_routed_in_one_scan_with_or_without_addresses(spark):
+    script = [(0, B, "01"), (1, N, "01"), (2, N, "02"), (3, N, "0300b2"), (4, N, "03"), (5, A, "0300"), (6, N, "02")]
+    rows = frame_rows([*script, (7, B, "01")])
+    archive = dataframe(spark, "uplink_frames", rows * 2 + frame_rows([(8, None, "02"), (9, A, "")], first_seq=8))
+
+    uplinks, count = counted(materialize(decoded_uplinks(archive)))
+    routes = route(address_events(uplinks, empty_state(spark)), pytest.fail, Crowding("network_id", []), 300 * SECOND)
+    assert_same_rows(routes.commands.select("seq", "target_device_id"), [(3, B), (4, None), (5, None)])
+    assert_same_rows(routes.chances.select("seq"), [(2,), (6,), (7,)])
+    assert_same_rows(replay(archive).message_log(), ServerModel(rows).log)
+    assert count.value == len(rows)
