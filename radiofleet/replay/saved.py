@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from radiofleet.functions.clock import DAY, END_OF_TIME
-from radiofleet.operators.uplinks import valid_frames
+from radiofleet.operators.uplinks import valid_frames, with_frame_fields
 from radiofleet.protocol import ACK, COMMAND, DEVICE, DISCOVER, KEEPALIVE
 from radiofleet.replay.corrections import Stretch, items_in_reach
-from radiofleet.replay.server import Replay, decoded_uplinks, replay
+from radiofleet.replay.server import Replay, decoded_uplinks, replay, stored_uplinks
 from radiofleet.replay.state import (
     STATE_FIELDS,
     STATE_SCHEMA,
@@ -38,17 +38,18 @@ from radiofleet.sources.scratch import materialize, materialize_all
 
 # A network has frames up to ``newest_us``, and those up to ``horizon_us`` are handled. The step ``batch`` was the last
 # to replay it: from ``start_us`` on, after the step ``earlier_batch`` had handled it up to ``earlier_us``.
+# If it replayed only frames that had just arrived, ``frames`` is their number.
 _NETWORKS = """
     network_id STRING, newest_us BIGINT, horizon_us BIGINT, batch BIGINT, start_us BIGINT, earlier_us BIGINT,
-    earlier_batch BIGINT"""
+    earlier_batch BIGINT, frames BIGINT"""
 _ITEM = (*STATE_FIELDS, "until_us")
 _DISCOVERS = f"network_id STRING, device_id STRING, at {STATE_FIELDS['at']}"
 
 
 def arrival_spans(frames: DataFrame) -> DataFrame:
-    """Per network: the ``earliest_us`` and ``latest_us`` of some frames."""
-    us = F.unix_micros("ts")
-    return frames.groupBy("network_id").agg(F.min(us).alias("earliest_us"), F.max(us).alias("latest_us"))
+    """Per network: the ``earliest_us`` and ``latest_us`` of some frames, and how many ``arrived``."""
+    us, arrived = F.unix_micros("ts"), F.count("*").alias("arrived")
+    return frames.groupBy("network_id").agg(F.min(us).alias("earliest_us"), F.max(us).alias("latest_us"), arrived)
 
 
 def states_of(networks: DataFrame, scan: Callable[[list[int]], DataFrame]) -> DataFrame:
@@ -71,11 +72,11 @@ def _abridged(history: DataFrame) -> DataFrame:
     return without_evicted_devices(history.where(~is_open_session)).union(session_items(oldest))
 
 
-def _may_close_sessions(frames: DataFrame, state: DataFrame) -> DataFrame:
-    """The devices that send a COMMAND among some frames, or have a session aimed at one that sends an ACK."""
-    acknowledging = valid_frames(frames, ACK).selectExpr("network_id", "device_id AS target_device_id")
+def _may_close_sessions(uplinks: DataFrame, state: DataFrame) -> DataFrame:
+    """The devices that send a COMMAND among some valid frames, or have a session aimed at one that sends an ACK."""
+    acknowledging = uplinks.where(f"type_code = {ACK}").selectExpr("network_id", "device_id AS target_device_id")
     answered = only_keys(standing_aims(state), acknowledging)
-    return valid_frames(frames, COMMAND).select(*DEVICE).union(answered.select(*DEVICE))
+    return uplinks.where(f"type_code = {COMMAND}").select(*DEVICE).union(answered.select(*DEVICE))
 
 
 @dataclass(frozen=True)
@@ -144,54 +145,59 @@ class SavedHistory:
 
     def plan(self, spans: DataFrame, step: int, hold_us: int = 0) -> None:
         """Store that a step replays the frames of some ``arrival_spans``, but for the last ``hold_us`` of a network."""
-        known = self.networks.read_before(step)
-        touched = spans.join(known, "network_id", "left").selectExpr(
-            "network_id",
-            "greatest(newest_us, latest_us)",
-            f"greatest(horizon_us, greatest(newest_us, latest_us) - {hold_us})",
-            f"{step}",
-            "least(earliest_us, IF(horizon_us < newest_us, horizon_us + 1, NULL))",
-            "horizon_us",
-            "batch",
-        )
-        self.networks.write(known.join(spans, "network_id", "left_anti").union(touched), step)
+        planned = {
+            "newest_us": "greatest(newest_us, latest_us)",
+            "horizon_us": f"greatest(horizon_us, greatest(newest_us, latest_us) - {hold_us})",
+            "batch": f"{step}",
+            "start_us": "least(earliest_us, IF(horizon_us < newest_us, horizon_us + 1, NULL))",
+            "earlier_us": "horizon_us",
+            "earlier_batch": "batch",
+            "frames": "IF(earliest_us <= horizon_us OR horizon_us < newest_us, NULL, arrived)",
+        }
+        networks = spans.join(self.networks.read_before(step), "network_id", "full")
+        updated = (f"IF(arrived IS NULL, {name}, {value}) AS {name}" for name, value in planned.items())
+        self.networks.write(networks.selectExpr("network_id", *updated), step)
 
     def resume(
         self,
-        frames_since: Callable[[int], DataFrame],
+        frames_between: Callable[[int, int], DataFrame],
         step: int,
         arrived: DataFrame | None = None,
         log: Journal | None = None,
     ) -> Resumed | None:
-        """Replay what a step has planned, if anything. ``frames_since`` gives all the frames from a time on.
+        """Replay what a step has planned, if anything. ``frames_between`` two times includes the frames at both.
 
         Given the step's new frames and the log so far, only the devices that late frames can affect go back.
         """
         plan = self.networks.read_batch(step).where(F.col("batch") == step)
         first, last = (F.when(F.expr("start_us <= earlier_us"), F.col(end)) for end in ("start_us", "earlier_us"))
-        since_us, *redone = plan.agg(F.min("start_us"), F.min(first), F.max(last)).first()
+        total = F.expr("IF(every(frames IS NOT NULL), sum(frames), NULL)")
+        extent = plan.agg(total, F.min("start_us"), F.max("horizon_us"), F.min(first), F.max(last))
+        count, since_us, through_us, *redone = extent.first()
         if since_us is None:
             return None
-        frames = _within(frames_since(since_us), plan, "horizon_us")
+        frames = _within(frames_between(since_us, through_us), plan, "horizon_us")
         if not step:
-            return Resumed(replay(frames))
+            return Resumed(replay(frames, count=count))
+        replays_all = None in redone or not (arrived and log)
+        uplinks = stored_uplinks(frames, count) if replays_all else with_frame_fields(valid_frames(frames))
         saved = self._holding(plan.selectExpr("network_id", "earlier_batch AS batch"))
-        end_state = saved.union(self._later_sessions(only_keys(saved, _may_close_sessions(frames, saved)), step))
+        end_state = saved.union(self._later_sessions(only_keys(saved, _may_close_sessions(uplinks, saved)), step))
         if None in redone:
-            return Resumed(replay(frames, materialize(end_state)))
+            return Resumed(Replay(uplinks, materialize(end_state)))
 
         ended = self.items.read_range(*redone, before=step).where("NOT undone")
         end_state, old_items = materialize_all(end_state, _within(ended, plan, "earlier_us", "until_us"))
         begun = stacked(end_state, old_items).join(plan, "network_id").where("from_us < start_us")
         # A device whose period goes on is heard again in time, so it is enough that it was seen just before.
         state = begun.withColumn("us", F.expr("least(us, start_us - 1)")).select(*STATE_FIELDS)
-        if not (arrived and log):
-            return Resumed(replay(frames, materialize(state)), old_items)
+        if replays_all:
+            return Resumed(Replay(uplinks, materialize(state)), old_items)
 
         ahead = plan.withColumn("start_us", F.expr("greatest(start_us, earlier_us + 1)"))
-        fresh = decoded_uplinks(_within(frames_since(since_us), ahead, "horizon_us"))
+        fresh = decoded_uplinks(_within(frames_between(since_us, through_us), ahead, "horizon_us"))
         past, state, old_log = materialize_all(
-            decoded_uplinks(_within(frames_since(redone[0]), plan, "earlier_us")),
+            decoded_uplinks(_within(frames_between(*redone), plan, "earlier_us")),
             state,
             _within(log.read_range(*redone, before=step), plan, "earlier_us"),
         )

@@ -311,16 +311,28 @@ def _begun_by_frame(items: DataFrame, until: str) -> DataFrame:
     return items.selectExpr("*", "struct(us, seq) AS at", "us AS from_us", f"{until} AS until_us")
 
 
-def replay(
-    frames: DataFrame, state: DataFrame | None = None, ttl_s: int = PRESENCE_TTL_S, slice_frames: int = SLICE_FRAMES
-) -> Replay:
-    """Replay unchecked frames, from a saved ``state`` that precedes them all if one is given.
+def stored_uplinks(frames: DataFrame, count: int | None = None) -> DataFrame:
+    """The ``decoded_uplinks`` of unchecked frames as a stored table. Their ``count``, if known, saves a scan.
 
     The frames are decoded once, and dealt into files by device and time. So a device's frames aggregate before they
     are shuffled, and what is shuffled or stored compresses well. Within a file each type lies together, since most
-    steps read only one. ``slice_frames`` bounds the work of a task and never affects the result.
+    steps read only one.
     """
     order = (*DEVICE, "ts", "seq")
-    decoded = decoded_uplinks(in_ranges(frames, *order)).drop("us", "at")
-    uplinks = as_events(materialize_sorted(decoded, "type_code", *order))
+    decoded = decoded_uplinks(in_ranges(frames, *order, count=count)).drop("us", "at")
+    return as_events(materialize_sorted(decoded, "type_code", *order))
+
+
+def replay(
+    frames: DataFrame,
+    state: DataFrame | None = None,
+    ttl_s: int = PRESENCE_TTL_S,
+    slice_frames: int = SLICE_FRAMES,
+    count: int | None = None,
+) -> Replay:
+    """Replay unchecked frames, from a saved ``state`` that precedes them all if one is given.
+
+    ``slice_frames``, and the ``count`` of ``stored_uplinks``, bound the work of a task and never affect the result.
+    """
+    uplinks = stored_uplinks(frames, count)
     return Replay(uplinks, empty_state(frames.sparkSession) if state is None else state, ttl_s, slice_frames)

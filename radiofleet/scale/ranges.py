@@ -7,14 +7,16 @@ from pyspark.sql import DataFrame
 ROWS_PER_TASK = 400_000
 
 
-def in_ranges(rows: DataFrame, *columns: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+def in_ranges(
+    rows: DataFrame, *columns: str, rows_per_task: int = ROWS_PER_TASK, count: int | None = None
+) -> DataFrame:
     """Deal the rows by ranges of some columns, to as many tasks as keep each within about ``rows_per_task``.
 
     Copies meet in one task, so ``distinct`` needs no further shuffle. A small group stays whole and aggregates before
-    the next shuffle, while a large one is cut by the later columns. The rows are also read to count them and to find
-    the borders, so they should be a scan.
+    the next shuffle, while a large one is cut by the later columns. The rows are also read to find the borders, and to
+    ``count`` them unless that is given, so they should be a scan.
     """
-    needed = ceil(rows.count() / rows_per_task)
+    needed = ceil((rows.count() if count is None else count) / rows_per_task)
     if needed <= 1:
         # However Spark splits or merges so few rows, no task gets too many.
         return rows.repartitionByRange(*columns)

@@ -89,12 +89,13 @@ class MessageServer(StreamJob):
 
     def _flush(self, step: int) -> None:
         held = self.state.networks.read_before(step).where("horizon_us < newest_us")
-        self.state.plan(held.selectExpr("network_id", "horizon_us + 1 AS earliest_us", "newest_us AS latest_us"), step)
+        spans = held.selectExpr("network_id", "horizon_us + 1 AS earliest_us", "newest_us AS latest_us", "0 AS arrived")
+        self.state.plan(spans, step)
         self._carry_out(step, inert=decoded_uplinks(self.intake.accepted.read_before(0)))
 
     def _carry_out(self, step: int, inert: DataFrame, effective: DataFrame | None = None) -> None:
-        frames_since = partial(self.intake.accepted.read_range, before=step // 2 + 1)
-        resumed = self.state.resume(frames_since, step, effective, self.log)
+        frames_between = partial(self.intake.accepted.read_range, before=step // 2 + 1)
+        resumed = self.state.resume(frames_between, step, effective, self.log)
         *_, new_items = concurrently(
             self.spark,
             partial(self._write_log, resumed, inert, step),

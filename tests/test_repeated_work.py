@@ -6,15 +6,16 @@ from pyspark.sql import functions as F
 from radiofleet.functions.clock import SECOND
 from radiofleet.jobs.live_analysis import serve_and_analyze
 from radiofleet.jobs.replay import replay_in_passes
+from radiofleet.operators.uplinks import valid_frames
 from radiofleet.protocol import ACK
 from radiofleet.replay.routing import address_events, route
-from radiofleet.replay.saved import SavedHistory
+from radiofleet.replay.saved import SavedHistory, arrival_spans
 from radiofleet.replay.server import decoded_uplinks, replay
-from radiofleet.replay.state import empty_state
+from radiofleet.replay.state import device_states, empty_state
 from radiofleet.scale.crowding import Crowding
 from radiofleet.scale.joins import changed_rows
 from radiofleet.sources.scratch import materialize
-from tests.support.builders import A, B, N, dataframe, frame_rows, land, land_json, record_rows
+from tests.support.builders import A, B, N, at, dataframe, frame_rows, land, land_json, record_rows
 from tests.support.compare import assert_same_rows, rows_scanned
 from tests.support.server_model import ServerModel
 
@@ -99,3 +100,22 @@ def test_plain_commands_are_routed_in_one_scan_with_or_without_addresses(spark):
     assert_same_rows(routes.chances.select("seq"), [(2,), (6,), (7,)])
     assert_same_rows(replay(archive).message_log(), ServerModel(rows).log)
     assert count.value == len(rows)
+
+
+def test_a_later_pass_reads_only_its_own_times_and_only_to_plan_split_and_decode_them(spark, tmp_path):
+    first = frame_rows([(0, B, "01"), (1, A, "02"), (2, A, "02"), (3, A, "02"), (4, A, "0300b2")])
+    first += frame_rows([(0, A, "02")], "idle", 10)
+    replay_in_passes(spark, land(tmp_path / "archive", "uplink_frames", first), str(tmp_path / "state"), passes=1)
+    second = frame_rows([(10, B, "04"), (11, A, "0300b2"), (12, B, "04"), (12, None, "04"), (12, B, "")], first_seq=20)
+    second += [second[0], *frame_rows([(13, N, "02")], "new", 30)]
+    unplaced = frame_rows([(11, A, "02")], None, 40) + frame_rows([(11, A, "02", {"ts": None})], first_seq=41)
+    (frames, count), asked = counted(dataframe(spark, "uplink_frames", second + unplaced)), []
+
+    saved = SavedHistory(spark, str(tmp_path / "state"))
+    saved.plan(arrival_spans(valid_frames(frames)), step=1)
+    saved.save(saved.prepare(saved.resume(lambda *times: asked.append(times) or frames, step=1), step=1), step=1)
+    assert_same_rows(device_states(saved.read()), ServerModel(first + second).devices)
+    steps = saved.networks.read().select("network_id", "batch")
+    assert_same_rows(steps, [("net", 1), ("idle", 0), ("new", 1), (None, 1)])
+    assert count.value <= 3 * len(second + unplaced)
+    assert asked == [(at(10).timestamp() * SECOND, at(13).timestamp() * SECOND)]
